@@ -1,0 +1,2 @@
+-- uses: routed_farms
+SELECT farm_id, farm_node, hub_node, total_cost FROM routed_farms

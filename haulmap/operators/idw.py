@@ -154,7 +154,7 @@ def _weigh_in_area(samples: Samples, grid: Grid, weighting: Weighting) -> DataFr
         spots = spots.withColumn(index, F.explode(F.sequence(first, last)))
     centre_x, centre_y = grid.centre(F.col("i"), F.col("j"))
     pairs = spots.withColumns({"dx": x - centre_x, "dy": y - centre_y})
-    pairs = pairs.where(weighting.area.touches(F.col("dx"), F.col("dy")))
+    pairs = pairs.where(weighting.area.contains(F.col("dx"), F.col("dy")))
     pairs = pairs.selectExpr("*", f"dx * dx + dy * dy + {weighting.smoothing**2}D AS d2")
     weights = f"double(d2 < {COINCIDENT})", f"pow(greatest(d2, {COINCIDENT}), {-weighting.power / 2}D)"
     means = (F.expr(f"try_divide(sum({weight} * z), sum({weight} * n))") for weight in weights)

@@ -30,15 +30,21 @@ class Ellipse:
         """The distance to its farthest point."""
         return max(self.radius1, self.radius2)
 
-    def touches(self, dx, dy, half_width=0.0, half_height=0.0):
-        """Whether the point at offset ``dx, dy``, or possibly a box around it, lies in the area.
+    def contains(self, dx, dy):
+        """Whether the point at offset ``dx, dy`` lies in the area, for NumPy arrays or Spark columns."""
+        return self._within(*self._turned(dx, dy))
 
-        The arguments may be NumPy arrays or Spark columns.
-        """
+    def may_touch(self, dx: np.ndarray, dy: np.ndarray, half_width: np.ndarray, half_height: np.ndarray) -> np.ndarray:
+        """False only where the box centred at offset ``dx, dy`` lies wholly outside the area."""
+        spans = np.abs(self._turned(half_width, 0)) + np.abs(self._turned(0, half_height))
+        return self._within(*np.maximum(np.abs(self._turned(dx, dy)) - spans - 1e-6 * self.reach, 0))
+
+    def _turned(self, dx, dy):
         cos, sin = math.cos(math.radians(self.angle)), math.sin(math.radians(self.angle))
-        along = abs(dx * cos + dy * sin) - (half_width * abs(cos) + half_height * abs(sin))
-        across = abs(dy * cos - dx * sin) - (half_width * abs(sin) + half_height * abs(cos))
-        along, across = (along + abs(along)) / 2 * self.radius2, (across + abs(across)) / 2 * self.radius1
+        return dx * cos + dy * sin, dy * cos - dx * sin
+
+    def _within(self, along, across):
+        along, across = along * self.radius2, across * self.radius1
         return along * along + across * across <= (self.radius1 * self.radius2) ** 2
 
 
@@ -113,10 +119,9 @@ class PointTree:
         box = [side[node] for side in self.boxes]
         distance2 = box_distance2(x, y, box)
         if area.radius1 != area.radius2:
-            slack = 1e-6 * area.reach
             half_width, half_height = (box[2] - box[0]) / 2, (box[3] - box[1]) / 2
             dx, dy = box[0] + half_width - x, box[1] + half_height - y
-            distance2[~area.touches(dx, dy, half_width + slack, half_height + slack)] = np.inf
+            distance2[~area.may_touch(dx, dy, half_width, half_height)] = np.inf
         return paired(distance2, self.first[node])
 
     def _scan(self, leaf: np.ndarray, x: np.ndarray, y: np.ndarray, area: Ellipse, owner) -> np.ndarray:
@@ -124,7 +129,7 @@ class PointTree:
         members, dx, dy = self.leaves[leaf], self.leaf_x[leaf] - x[:, None], self.leaf_y[leaf] - y[:, None]
         barred = members >= len(self.x)
         if area.radius1 != area.radius2:
-            barred |= ~area.touches(dx, dy)
+            barred |= ~area.contains(dx, dy)
         if owner is not None:
             barred |= self.owner[members % len(self.x)] == owner[:, None]
         ranks = paired(dx * dx + dy * dy, members)

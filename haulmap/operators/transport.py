@@ -3,32 +3,44 @@
 This is the transportation problem, solved without ever listing all node and depot pairs. Each pass
 has two steps. A path search, with every depot starting at its current price, finds the few options
 worth considering per node; by duality its labels also give a lower bound on the best possible cost.
-Then each block of the network shares its own depots out among the units that were sent to it, which
+Then each region of the network shares its own depots out among the units that were sent to it, which
 sets new prices. The passes end when the cost is proven to be close enough to the bound.
 """
 
 import logging
+import math
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulmap.functions.values import array_literal
+from haulmap.operators.market import Market
 from haulmap.operators.network import Network
 from haulmap.operators.ordered import OrderedGroups
 from haulmap.operators.shortest_paths import cheapest_sources
-from haulmap.runtime.scratch import counted, measured, spill
-from haulmap.runtime.tasks import Columns, apply_per_block, arrays, run_starts, task_rows
+from haulmap.runtime.scratch import measured, spill
+from haulmap.runtime.tasks import Columns, apply_per_block, arrays
 
 log = logging.getLogger(__name__)
 
 OPTIONS_PER_PASS = 4
-# A pass that saves less than this share of the cost has found all that its blocks can.
-MIN_SAVING = 0.002
-# How sharply units prefer their best option, relative to the dearest one, from the first step to the last.
-_SOFTNESS = np.geomspace(0.25, 0.0005, 300)
-# A row without a node carries a depot's price; one without a depot holds units that still wait.
-_PLAN = "node bigint, depot bigint, units bigint, cost double, price double"
+BLOCKS_PER_REGION = 4
+# The search gives up once this many complete plans in a row together save less than this share.
+PATIENCE, MIN_SAVING = 3, 0.002
+
+
+@dataclass(frozen=True)
+class _Plan:
+    """``node, depot, units, cost`` as placed, ``node, units`` still waiting, and ``depot, price``."""
+
+    placed: DataFrame
+    waiting: DataFrame
+    prices: DataFrame
+    # Infinite while any unit waits or any depot is overbooked.
+    cost: float = math.inf
 
 
 def share_out(network: Network, supply: DataFrame, depots: DataFrame, tolerance: float) -> DataFrame:
@@ -38,138 +50,114 @@ def share_out(network: Network, supply: DataFrame, depots: DataFrame, tolerance:
     the network, and each connected piece must have room for its units. The summed cost is at most
     ``1 + tolerance`` times the lowest possible; if that cannot be proven, a warning gives the bound.
     """
-    depots = spill(network.locate(depots).groupBy(F.col("node").alias("depot"), "capacity").agg(F.min("block").alias("block")))
-    prices = depots.selectExpr("depot", "0D AS price")
-    waiting = supply.where(F.col("units") > F.lit(depots.agg(F.avg("capacity")).first()[0]))
-    options = plan = None
-    keep, merged, bound, costs = OPTIONS_PER_PASS, 1, 0.0, []
+    homes = network.locate(depots).groupBy(F.col("node").alias("depot"), "capacity").agg(F.min("block").alias("block"))
+    depots, typical = measured(homes, spill, capacity="avg(capacity)")
+    crowded, free = supply.where(F.col("units") > F.lit(typical["capacity"])), depots.selectExpr("depot", "0D AS price")
+    keep = OPTIONS_PER_PASS
+    options, best, bound = _find_options(network, supply, depots.join(free, "depot"), crowded, keep)
+    plan, costs = _Plan(best.join(crowded, "node", "left_anti").drop("charge"), crowded, free), []
+    regions = depots
     while True:
-        found, pass_bound = _price_options(network, supply, depots.join(prices, "depot"), waiting, keep)
-        bound = max(bound, pass_bound)
-        if costs and costs[-1] <= (1 + tolerance) * bound:
-            break
-        options = found.drop("is_best") if options is None else options.union(found.drop("is_best"))
-        options, n_options = counted(options.groupBy("node", "depot").agg(F.min("cost").alias("cost")), spill)
-        if len(costs) > 1 and costs[-1] > (1 - MIN_SAVING) * costs[-2]:
-            if merged >= network.n_blocks or 2 * merged * n_options > network.n_blocks * task_rows(supply.sparkSession):
-                log.warning("the assignment costs %s, and the lowest possible cost is at least %s", costs[-1], bound)
-                break
-            merged *= 2
-        if plan is None:
-            nearest = found.where("is_best").join(supply, "node").join(waiting, "node", "left_anti")
-            plan = nearest.select("node", "depot", "units")
-        regions = depots.withColumn("block", F.expr(f"int(block DIV {merged})"))
-        result = apply_per_block(
-            _share_block,
-            _PLAN,
-            network.n_blocks // merged,
-            depots=regions,
-            options=options.join(regions.drop("capacity"), "depot"),
-            loads=_with_applications(plan, waiting, options, depots).join(regions.drop("capacity"), "depot"),
-        )
-        result, totals = measured(result, cost="coalesce(sum(units * cost), 0)", waiting="count_if(depot IS NULL)")
-        plan = result.where("node IS NOT NULL AND depot IS NOT NULL").drop("price")
-        waiting, prices = result.where("depot IS NULL").select("node", "units"), result.where("node IS NULL").select("depot", "price")
-        if totals["waiting"]:
+        options = spill(options.groupBy("node", "depot").agg(F.min("cost").alias("cost")))
+        plan = _improve(plan, options, regions, network.n_blocks)
+        if plan.cost == math.inf:
             keep *= 2
         else:
-            costs.append(totals["cost"])
-    return plan
-
-
-def _price_options(network: Network, supply: DataFrame, depots: DataFrame, waiting: DataFrame, keep: int) -> tuple[DataFrame, float]:
-    """``node, depot, cost, is_best`` of promising pairs, and the lower bound that the prices prove.
-
-    The pairs are each node's best depots at these prices, and each depot's nearest waiting nodes. The
-    latter give a crowded node as many options as it could need in one search.
+            costs.append(plan.cost)
+        if plan.cost > (1 + tolerance) * bound:
+            found, best, proven = _find_options(network, supply, depots.join(plan.prices, "depot"), plan.waiting, keep)
+            options, bound = options.union(found), max(bound, proven)
+        log.info("the plan costs %s, and the lowest possible cost is at least %s", plan.cost, bound)
+        if plan.cost <= (1 + tolerance) * bound:
+            return plan.placed
+        if len(costs) > PATIENCE and plan.cost > (1 - MIN_SAVING) * costs[-1 - PATIENCE]:
+            log.warning("the plan costs %s, but only a lower bound of %s could be proven", plan.cost, bound)
+            return plan.placed
+        regions = _regroup(plan, best, depots, network.n_blocks)
+
+
+def _find_options(
+    network: Network, supply: DataFrame, depots: DataFrame, waiting: DataFrame, keep: int
+) -> tuple[DataFrame, DataFrame, float]:
+    """Promising ``node, depot, cost``; each node's best with ``units`` and ``charge``; and the lower bound.
+
+    The options are each node's best depots at these prices, and each depot's nearest waiting nodes.
+    The latter give a crowded node as many options as it could need in one search.
     """
     sources = depots.selectExpr("0 AS search", "depot AS node", "price AS cost").union(waiting.selectExpr("1", "node", "0D"))
     wanted = supply.selectExpr("0 AS search", "node").union(depots.selectExpr("1", "depot"))
-    found = cheapest_sources(network, sources, keep, wanted)
-    labels = spill(found.selectExpr("search", "node", "posexplode(labels) AS (rank, label)").select("*", "label.*").drop("label"))
-    priced = labels.where("search = 0").withColumnRenamed("source", "depot")
-    paid = priced.where("rank = 0").join(supply, "node").selectExpr("units * cost AS amount")
-    bound = paid.union(depots.selectExpr("-price * capacity")).selectExpr("coalesce(sum(amount), 0)").first()[0]
-    pairs = priced.join(depots, "depot").selectExpr("node", "depot", "cost - price AS cost", "rank = 0 AS is_best")
-    return pairs.union(labels.where("search = 1").selectExpr("source", "node", "cost", "false")), bound
-
+    found = spill(cheapest_sources(network, sources, keep, wanted))
+    priced = found.where("search = 0").selectExpr("node", "posexplode(labels) AS (rank, label)")
+    priced = priced.join(depots, F.expr("label.source = depot"))
+    priced = priced.selectExpr("node", "depot", "label.cost - price AS cost", "label.cost AS charge", "rank")
+    best = priced.where("rank = 0").drop("rank").join(supply, "node")
+    balance = best.selectExpr("units * charge AS amount").union(depots.selectExpr("-price * capacity"))
+    nearby = found.where("search = 1").selectExpr("node", "inline(labels)").select("source", "node", "cost")
+    return priced.select("node", "depot", "cost").union(nearby), best, balance.agg(F.sum("amount")).first()[0] or 0.0
+
+
+def _regroup(plan: _Plan, best: DataFrame, depots: DataFrame, n_blocks: int) -> DataFrame:
+    """``depots`` with a few blocks renumbered as one wherever many units would rather be across the border."""
+    here = plan.placed.join(plan.prices, "depot").join(depots, "depot")
+    there = best.join(depots, "depot").selectExpr("node", "charge", "block AS other")
+    borders = here.join(there, "node").where("block != other").groupBy("block", "other")
+    strongest = borders.agg(F.expr("sum(units * (cost + price - charge)) AS regret")).orderBy(F.desc("regret"), "block")
+    regions = [{block} for block in range(n_blocks)]
+    for block, other, _ in strongest.take(BLOCKS_PER_REGION * n_blocks):
+        if len(joined := regions[block] | regions[other]) <= BLOCKS_PER_REGION:
+            for member in joined:
+                regions[member] = joined
+    return depots.withColumn("block", F.expr(f"{array_literal(map(min, regions), 'int')}[block]"))
+
+
+def _improve(plan: _Plan, options: DataFrame, depots: DataFrame, n_blocks: int) -> _Plan:
+    blocks = depots.drop("capacity")
+    loads = plan.placed.select("node", "depot", "units").union(_applications(plan, options, depots))
+    tables = {"depots": depots, "options": options.join(blocks, "depot"), "loads": loads.join(blocks, "depot")}
+    # A row without a node carries a depot's price; one without a depot holds units that still wait.
+    schema = "node bigint, depot bigint, units bigint, cost double, price double"
+    result = apply_per_block(_share_region, schema, n_blocks, **tables)
+    result, totals = measured(result, spill, cost="coalesce(sum(units * cost), 0)", waiting="count_if(depot IS NULL)")
+    return _Plan(
+        result.where("cost IS NOT NULL").drop("price"),
+        result.where("depot IS NULL").groupBy("node").agg(F.sum("units").alias("units")),
+        result.where("node IS NULL").select("depot", "price"),
+        math.inf if totals["waiting"] else totals["cost"],
+    )
 
-def _with_applications(plan: DataFrame, waiting: DataFrame, options: DataFrame, depots: DataFrame) -> DataFrame:
-    """``node, depot, units, is_placed``: the plan, and the waiting units applying to their nearest vacancies.
 
-    Units for which no option has room apply to the last one.
-    """
-    taken = plan.groupBy("depot").agg(F.sum("units").alias("taken"))
-    vacancies = depots.join(taken, "depot", "left").selectExpr("depot", "greatest(capacity - coalesce(taken, 0), 0) AS room")
-    queues = OrderedGroups.of(options.join(waiting, "node").join(vacancies, "depot"), ["node"], ["cost", "depot"])
+def _applications(plan: _Plan, options: DataFrame, depots: DataFrame) -> DataFrame:
+    """``node, depot, units``: waiting units apply to their nearest vacancies, and any rest to the last option."""
+    taken = plan.placed.groupBy("depot").agg(F.sum("units").alias("taken"))
+    vacancies = depots.join(taken, "depot", "left").selectExpr("depot", "greatest(capacity - nvl(taken, 0), 0) AS room")
+    queues = OrderedGroups.of(options.join(plan.waiting, "node").join(vacancies, "depot"), ["node"], ["cost", "depot"])
     left = "units - (running_room - room)"
     applications = queues.with_totals(room=F.col("room"), options=F.lit(1)).rows.selectExpr(
-        "node", "depot", f"if(running_options = total_options, {left}, least(room, {left})) AS units", "false"
+        "node", "depot", f"if(running_options = total_options, {left}, least(room, {left})) AS units"
     )
-    return plan.selectExpr("node", "depot", "units", "true AS is_placed").union(applications.where("units > 0"))
+    return applications.where("units > 0")
 
 
-def _share_block(_: int, depots: pa.Table, options: pa.Table, loads: pa.Table) -> Columns:
-    """Assign a block's units afresh, or only fill vacancies if that is better, so no pass does harm."""
+def _share_region(_: int, depots: pa.Table, options: pa.Table, loads: pa.Table) -> Columns:
+    """Assign a region's units afresh, or keep them where they are if that is better, so no pass does harm."""
     depot_ids, capacity = arrays(depots.sort_by("depot"), "depot", "capacity")
-    load_node, load_depot, load_units, is_placed = arrays(loads, "node", "depot", "units", "is_placed")
+    load_node, load_depot, load_units = arrays(loads, "node", "depot", "units")
     node_ids, load_node = np.unique(load_node, return_inverse=True)
-    options = options.filter(np.isin(*arrays(options, "node"), node_ids)).sort_by([("node", "ascending"), ("depot", "ascending")])
+    options = options.filter(np.isin(*arrays(options, "node"), node_ids))
+    options = options.sort_by([("node", "ascending"), ("depot", "ascending")])
     node, depot, cost = arrays(options, "node", "depot", "cost")
-    market = _Market(node_ids.searchsorted(node), depot_ids.searchsorted(depot), cost, np.bincount(load_node, load_units), capacity)
+    node, depot = node_ids.searchsorted(node), depot_ids.searchsorted(depot)
+    market = Market(node, depot, cost, np.bincount(load_node, load_units), capacity)
 
-    pairs = market.node * len(depot_ids) + market.depot
-    held = pairs.searchsorted(load_node * len(depot_ids) + depot_ids.searchsorted(load_depot))
+    loaded = np.searchsorted(node * len(depots) + depot, load_node * len(depots) + depot_ids.searchsorted(load_depot))
     prices, wishes = market.clear()
-    plans = [market.fill(np.bincount(held, load_units * is_placed, len(cost)), cost), market.fill(wishes, cost + prices[market.depot])]
+    plans = (market.settle(start, prices) for start in (np.bincount(loaded, load_units, len(cost)), wishes))
     units = min(plans, key=lambda plan: (-plan.sum(), plan @ cost))
-    left = market.units - np.bincount(market.node, units)
+    waiting = market.waiting(units)
     parts = [
-        pa.table({"node": node, "depot": depot, "units": units.astype(np.int64), "cost": cost}).filter(units > 0),
-        pa.table({"node": node_ids, "units": left.astype(np.int64)}).filter(left > 0),
+        options.append_column("units", [units]).filter(units > 0),
+        pa.table({"node": node_ids, "units": waiting.astype(float)}).filter(waiting > 0),
         pa.table({"depot": depot_ids, "price": prices}),
     ]
     result = pa.concat_tables(parts, promote_options="default")
     return dict(zip(result.column_names, result.columns))
-
-
-class _Market:
-    """One block's options, sorted by ``node``, with ``units`` per node and ``capacity`` per depot."""
-
-    def __init__(self, node: np.ndarray, depot: np.ndarray, cost: np.ndarray, units: np.ndarray, capacity: np.ndarray):
-        self.node, self.depot, self.cost, self.units, self.capacity = node, depot, cost, units, capacity
-        self.first = np.flatnonzero(run_starts(node))
-
-    def clear(self) -> tuple[np.ndarray, np.ndarray]:
-        """Prices at which no depot is overbooked, and the fractional units then wishing for each option.
-
-        This is Sinkhorn's scaling with a falling temperature. Waiting counts as one more, very dear option.
-        """
-        prices, wishes = np.zeros(len(self.capacity)), np.zeros(len(self.cost))
-        scale = self.cost.max(initial=0) or 1.0
-        for softness in scale * _SOFTNESS if len(self.cost) else ():
-            charge = self.cost + prices[self.depot]
-            best = np.minimum(np.minimum.reduceat(charge, self.first), 2 * scale)
-            appeal = np.exp(np.maximum((best[self.node] - charge) / softness, -50))
-            total = np.add.reduceat(appeal, self.first) + np.exp(np.maximum((best - 2 * scale) / softness, -50))
-            wishes = appeal * (self.units / total)[self.node]
-            prices = np.maximum(0, prices + softness * np.log(self._booked(wishes) / self.capacity + 1e-9))
-        # A binary grid lets a price be added to a path cost and taken off again without rounding.
-        step = 2.0 ** np.floor(np.log2(scale) - 16)
-        return np.round(prices / step) * step, wishes
-
-    def fill(self, wishes: np.ndarray, charge: np.ndarray) -> np.ndarray:
-        """Whole units per option: the ``wishes`` as far as they fit, then the rest greedily by ``charge``."""
-        units = np.floor(wishes + 0.1 / np.bincount(self.node)[self.node])
-        units = units * self.capacity[self.depot] // np.maximum(self._booked(units), self.capacity)[self.depot]
-        left, room = self.units - np.bincount(self.node, units), self.capacity - self._booked(units)
-        open_options = np.flatnonzero((left[self.node] > 0) & (room[self.depot] > 0))
-        for option in open_options[np.lexsort([charge[open_options], np.round(units - wishes, 2)[open_options]])]:
-            moved = min(left[self.node[option]], room[self.depot[option]])
-            units[option] += moved
-            left[self.node[option]] -= moved
-            room[self.depot[option]] -= moved
-        return units
-
-    def _booked(self, units: np.ndarray) -> np.ndarray:
-        return np.bincount(self.depot, units, len(self.capacity))
