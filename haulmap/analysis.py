@@ -4,7 +4,7 @@ import logging
 import re
 import uuid
 from collections.abc import Sequence
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -15,6 +15,7 @@ from haulmap.plans.catchments import outline_hubs, unoutlined_hubs, with_measure
 from haulmap.plans.chain import SupplyChain
 from haulmap.plans.surfaces import cost_samples
 from haulmap.runtime.scratch import counted, materialize
+from haulmap.runtime.threads import together
 from haulmap.sources import files
 from haulmap.sources.point_export import read_points, write_points
 from haulmap.sources.rasters import pack_tiles, unpack_tiles
@@ -67,7 +68,7 @@ class AnalysisRun:
         self._settings = repr((chain.cost, tuple(chain.stages), chain.same_node_legs, tuple(raster_size), weighting))
 
     def write(self, names: Sequence[str] = OUTPUTS) -> "AnalysisRun":
-        """Write those of the named outputs that this run hasn't finished yet."""
+        """Write those of the named outputs that this run hasn't finished yet, side by side."""
         writers = {
             POINT_EXPORT: lambda chain: write_points(chain.farm_costs, self.outputs.path(POINT_EXPORT)),
             FARM_COSTS: lambda chain: self.outputs.replace(FARM_COSTS, with_srid(chain.farm_costs)),
@@ -80,10 +81,12 @@ class AnalysisRun:
         if self._is_done(self._own_folder):
             return self
         routed = self._chain.with_routes(self.routes)
-        for name in names:
-            if not self._is_done(self._folder(name)):
-                writers[name](routed)
-                self._sign(self._folder(name))
+
+        def finish(name: str) -> None:
+            writers[name](routed)
+            self._sign(self._folder(name))
+
+        together(self.spark, *(partial(finish, name) for name in set(names) if not self._is_done(self._folder(name))))
         if all(self._is_done(self._folder(name)) for name in OUTPUTS):
             self._sign(self._own_folder)
         return self

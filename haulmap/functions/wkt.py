@@ -25,7 +25,8 @@ def plain_decimal(number: Column) -> Column:
     large = F.overlay(padded, F.lit("."), exponent + 2, 0)
     sign = F.when(number < 0, "-").otherwise("")
     expanded = F.concat(sign, F.when(exponent < 0, small).otherwise(large))
-    return F.when(text.contains("E"), expanded).otherwise(text)
+    # Spark writes an exponent exactly for the numbers outside this range.
+    return F.when((number == 0) | ((F.abs(number) >= 1e-3) & (F.abs(number) < 1e7)), text).otherwise(expanded)
 
 
 def multipoint_text(points: Column | str) -> Column:

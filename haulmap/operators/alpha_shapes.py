@@ -17,8 +17,9 @@ from haulmap.operators import delaunay
 from haulmap.operators.components import lowest_connected
 from haulmap.operators.rings import SIDE, multipolygons
 from haulmap.operators.spatial_blocks import SpatialBlocks
+from haulmap.runtime.columns import Columns, arrays, columns_of, dense_ids, paired
 from haulmap.runtime.scratch import counted, materialize, measured
-from haulmap.runtime.tasks import Columns, arrays, dense_ids, map_whole_groups, paired, task_count, task_rows
+from haulmap.runtime.tasks import map_whole_groups, task_count, task_rows
 
 # A chosen alpha also keeps triangles this much larger, so equal circles stand or fall together.
 ALPHA_SLACK = 1 + 1e-9
@@ -128,8 +129,7 @@ def _dissolve(sides: pa.Table) -> Columns:
     patch, radius2, floor = arrays(sides, "patch", "radius2", "floor")
     inner = (mesh.opposite >= 0) & (radius2 == floor) & (radius2[mesh.opposite] == floor)
     root = lowest_connected(len(mesh.radius2), mesh.patch[inner], mesh.patch[mesh.opposite[inner]])
-    outer = sides.filter(~inner)
-    return dict(zip(outer.column_names, outer.columns), patch=np.unique(patch)[root[mesh.patch[~inner]]])
+    return columns_of(sides.filter(~inner)) | {"patch": np.unique(patch)[root[mesh.patch[~inner]]]}
 
 
 def _outline_patches(sides: pa.Table, alpha: float | None) -> Columns:

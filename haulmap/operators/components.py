@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulmap.runtime.columns import arrays
 from haulmap.runtime.scratch import counted, materialize
-from haulmap.runtime.tasks import arrays, task_count
+from haulmap.runtime.tasks import task_count
 
 
 def connected_components(links: DataFrame) -> DataFrame:

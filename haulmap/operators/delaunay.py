@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from haulmap.operators.predicates import in_circle, orientation
 from haulmap.operators.spatial_blocks import SpatialBlocks
+from haulmap.runtime.columns import Columns, arrays, dense_ids, paired, run_starts
 from haulmap.runtime.scratch import materialize
-from haulmap.runtime.tasks import Columns, arrays, dense_ids, map_whole_groups, paired, run_starts
+from haulmap.runtime.tasks import map_whole_groups
 
 CORNERS = ("x1", "y1", "x2", "y2", "x3", "y3")
 # Each merge joins the 16 cells that lie this many levels below their common ancestor.

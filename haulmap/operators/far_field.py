@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 from haulmap.operators.grid import Extent, Grid
-from haulmap.runtime.tasks import runs
+from haulmap.runtime.columns import runs
 
 # A sample whose smoothed squared distance is below this lies on the cell's centre.
 COINCIDENT = 1e-13

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 
 from haulmap.functions.geometry import POINTS
 from haulmap.operators.predicates import orientation
-from haulmap.runtime.tasks import Columns, arrays, map_whole_groups, nested, paired, run_starts
+from haulmap.runtime.columns import Columns, arrays, nested, paired, run_starts
+from haulmap.runtime.tasks import map_whole_groups
 
 
 def convex_hulls(points: DataFrame) -> DataFrame:

@@ -13,8 +13,9 @@ from haulmap.operators.far_field import COINCIDENT, BoxLayout, WeightSums
 from haulmap.operators.grid import Extent, Grid
 from haulmap.operators.nearest import NeighbourIndex
 from haulmap.operators.point_tree import EVERYWHERE, Ellipse
+from haulmap.runtime.columns import Columns, arrays
 from haulmap.runtime.scratch import counted, measured
-from haulmap.runtime.tasks import arrays, task_count
+from haulmap.runtime.tasks import task_count
 
 # Stand-ins per axis for distant samples: as good as summing them one by one, or within 0.1 percent.
 FULL_PRECISION = 16
@@ -83,19 +84,27 @@ def interpolate(
 
 def nearest_weighted(samples: DataFrame, order: Sequence[str], places: DataFrame, weighting: Weighting) -> DataFrame:
     """Add ``n_used`` and ``value`` to any ``places`` with ``x, y``, from their nearest samples."""
+
+    def weigh(_, neighbours: pa.ListArray) -> Columns:
+        value = weighted_means(neighbours, weighting.power, weighting.smoothing)
+        return {"n_used": neighbours.value_lengths(), "value": value}
+
     index = NeighbourIndex(samples.select("x", "y", *order, "value"), order, weighting.max_points, weighting.area)
-    value = weighted_mean(weighting.power, weighting.smoothing)
-    return index.join(places).withColumns({"n_used": F.size("neighbours"), "value": value}).drop("neighbours")
+    return index.summarise(places, weigh, "n_used int, value double")
 
 
-def weighted_mean(power: float, smoothing: float = 0.0) -> Column:
-    """The weighted mean ``value`` of a row's ``neighbours``, nearest first; null without any."""
-    distance2, nearest = (f"({sample}.distance2 + {smoothing**2}D)" for sample in ("n", "neighbours[0]"))
-    ratio = f"{nearest} / {distance2}" if power == 2 else f"pow({nearest} / {distance2}, {power / 2}D)"
-    weight = f"if({nearest} < {COINCIDENT}, double({distance2} < {COINCIDENT}), {ratio})"
+def weighted_means(neighbours: pa.ListArray, power: float, smoothing: float = 0.0) -> pa.Array:
+    """The weighted mean ``value`` of each list of neighbours, nearest first; null for an empty list."""
+    sizes, found = neighbours.value_lengths().to_numpy(), neighbours.flatten()
+    distance2, value = found.field("distance2").to_numpy() + smoothing**2, found.field("value").to_numpy()
+    place, nearest = np.repeat(np.arange(len(sizes)), sizes), np.repeat(np.cumsum(sizes) - sizes, sizes)
+    falling = (distance2[nearest] / np.maximum(distance2, COINCIDENT)) ** (power / 2)
+    weight = np.where(distance2[nearest] < COINCIDENT, distance2 < COINCIDENT, falling)
     # Summing differences from the nearest value keeps a stretch of equal samples exactly level.
-    add = f"(s, n) -> (s.w + {weight} AS w, s.z + {weight} * (n.value - neighbours[0].value) AS z)"
-    return F.expr(f"aggregate(neighbours, (0D AS w, 0D AS z), {add}, s -> get(neighbours, 0).value + try_divide(s.z, s.w))")
+    means = np.zeros(len(sizes))
+    means[place] = value[nearest]
+    means += np.bincount(place, weight / np.bincount(place, weight)[place] * (value - value[nearest]), len(sizes))
+    return pa.array(means, mask=sizes == 0)
 
 
 def cells_near(points: DataFrame, cell_size: float, reach: float) -> DataFrame:

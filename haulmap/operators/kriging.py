@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulmap.operators.nearest import NeighbourIndex
+from haulmap.runtime.columns import Columns, arrays, paired
 from haulmap.runtime.scratch import materialize
-from haulmap.runtime.tasks import paired
 
 # A crowded cell is cut into chunks of about this many positions, and chunks are compared pairwise.
 CHUNK_POSITIONS = 1_000
@@ -85,22 +85,26 @@ def krige(samples: DataFrame, places: DataFrame, model: ExponentialVariogram, n_
 
     The error is that of predicting a new sample at the place, so it includes the nugget.
     """
+    located = samples.selectExpr("x", "y", "x AS at_x", "y AS at_y", "value")
+    index = NeighbourIndex(located, ["at_x", "at_y"], n_neighbours)
+    k, variance = min(n_neighbours, index.n_points), model.nugget + model.sill
 
-    def estimate(x: pa.Array, y: pa.Array, neighbours: pa.Array) -> pa.Array:
+    def semivariance(offset: np.ndarray) -> np.ndarray:
+        return model(np.abs(offset)) / (variance or 1.0) + MIN_NUGGET_SHARE
+
+    def estimate(batch: pa.RecordBatch, neighbours: pa.ListArray) -> Columns:
         found = neighbours.flatten()
-        at_x, at_y, value = (found.field(name).to_numpy().reshape(len(x), -1) for name in ("at_x", "at_y", "value"))
-        offset = paired(at_x, at_y) - paired(x.to_numpy(), y.to_numpy())[:, None]
-        k, unit = offset.shape[1], (model.nugget + model.sill) or 1.0
-        system, target = np.ones((len(x), k + 1, k + 1)), np.ones((len(x), k + 1, 1))
-        system[:, :k, :k] = model(np.abs(offset[:, :, None] - offset[:, None, :])) / unit + MIN_NUGGET_SHARE
+        x, y, value = (found.field(name).to_numpy().reshape(-1, k) for name in ("at_x", "at_y", "value"))
+        offset = paired(x, y) - paired(*arrays(batch, "x", "y"))[:, None]
+        system, target = np.ones((len(batch), k + 1, k + 1)), np.ones((len(batch), k + 1, 1))
+        system[:, :k, :k] = semivariance(offset[:, :, None] - offset[:, None, :])
         system[:, np.arange(k + 1), np.arange(k + 1)] = 0
-        target[:, :k, 0] = model(np.abs(offset)) / unit + MIN_NUGGET_SHARE
+        target[:, :k, 0] = semivariance(offset)
         weights = np.linalg.solve(system, target)
-        variance = np.maximum((weights * target).sum(axis=(1, 2)), 0) * (model.nugget + model.sill)
-        columns = [(weights[:, :k, 0] * value).sum(axis=1), np.sqrt(variance)]
-        return pa.StructArray.from_arrays(columns, names=["value", "std_error"])
-
-    index = NeighbourIndex(samples.selectExpr("x", "y", "x AS at_x", "y AS at_y", "value"), ["at_x", "at_y"], n_neighbours)
-    kriged = F.arrow_udf(estimate, "value double, std_error double")("x", "y", "neighbours")
-    estimated = index.join(places).withColumns({"n_used": F.size("neighbours"), "kriged": kriged})
-    return estimated.select(*places.columns, "n_used", "kriged.*")
+        return {
+            "n_used": neighbours.value_lengths(),
+            "value": (weights[:, :k, 0] * value).sum(axis=1),
+            "std_error": np.sqrt(np.maximum((weights * target).sum(axis=(1, 2)), 0) * variance),
+        }
+
+    return index.summarise(places, estimate, "n_used int, value double, std_error double")

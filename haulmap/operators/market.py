@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from haulmap.runtime.tasks import run_starts
+from haulmap.runtime.columns import run_starts
 
 # How sharply units prefer their best option, relative to the dearest one, from the first step to the last.
 _SOFTNESS = np.geomspace(0.25, 0.0005, 300)

@@ -5,7 +5,7 @@ is cut into spatial blocks. Each query is first answered from its own block, whi
 away its neighbours can be, and then visits only the other blocks within that bound.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +18,12 @@ from haulmap.functions.geometry import is_located
 from haulmap.functions.values import array_literal, as_column
 from haulmap.operators.point_tree import EVERYWHERE, Ellipse, PointTree, box_distance2
 from haulmap.operators.spatial_blocks import SpatialBlocks
+from haulmap.runtime.columns import Columns, arrays, columns_of, nested
 from haulmap.runtime.scratch import counted, materialize
-from haulmap.runtime.tasks import Columns, apply_per_block, arrays, nested, task_count, task_rows
+from haulmap.runtime.tasks import apply_per_block, map_batches, task_count, task_rows
+
+# Takes some queries and the list of neighbours of each, and returns new columns for those queries.
+Summary = Callable[[pa.Table | pa.RecordBatch, pa.ListArray], Columns]
 
 
 class NeighbourIndex:
@@ -63,45 +67,64 @@ class NeighbourIndex:
 
         Every query keeps exactly one row. Its coordinates must be finite.
         """
-        probes = queries.withColumns({"_x": as_column(x).cast("double"), "_y": as_column(y).cast("double")})
-        found = self._join_by_blocks(probes) if self._broadcast is None else self._join_broadcast(probes)
-        return found.drop("_x", "_y")
+        return self.summarise(queries, lambda _, found: {"neighbours": found}, StructType([self._field]), x, y)
 
-    def _join_broadcast(self, queries: DataFrame) -> DataFrame:
+    def summarise(
+        self,
+        queries: DataFrame,
+        summary: Summary,
+        schema: StructType | str,
+        x: Column | str = "x",
+        y: Column | str = "y",
+    ) -> DataFrame:
+        """Like ``join``, but add the columns of ``schema`` that ``summary`` makes of the neighbours.
+
+        The neighbours then mostly never leave the task that found them.
+        """
+        added = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        probes = queries.withColumns({"_x": as_column(x).cast("double"), "_y": as_column(y).cast("double")})
+        if self._broadcast is None:
+            return self._join_by_blocks(probes, summary, added).drop("_x", "_y", "_query", "_home")
         search, points = self._search, self._broadcast
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             finder = None
             for batch in batches:
                 finder = finder or _Finder(points.value, search)
-                yield batch.append_column("neighbours", finder.neighbours(batch)[0])
+                yield columns_of(batch) | summary(batch, finder.neighbours(batch)[0])
 
-        return queries.mapInArrow(run, StructType([*queries.schema, self._field]))
+        return map_batches(probes, run, StructType([*queries.schema, *added]))
 
-    def _join_by_blocks(self, queries: DataFrame) -> DataFrame:
+    def _join_by_blocks(self, queries: DataFrame, summary: Summary, added: StructType) -> DataFrame:
         search, boxes = self._search, self._boxes
-        keys = ["query", "_x", "_y", *filter(None, [search.owner])]
-
-        def look(_: int, points: pa.Table, queries: pa.Table) -> Columns:
-            neighbours, bound = _Finder(points, search).neighbours(queries)
-            x, y, home = arrays(queries, "_x", "_y", "home")
-            rivals = _blocks_within(boxes, x, y, np.where(home < 0, -1, bound), home)
-            return dict(zip(queries.column_names, queries.columns), neighbours=neighbours, rivals=rivals)
-
-        numbered = queries.select(
-            F.monotonically_increasing_id().alias("query"),
-            *keys[1:],
-            F.expr("struct(* EXCEPT (_x, _y)) AS row"),
-            self._layout.block("_x", "_y").alias("home"),
-        )
-        at_home = materialize(self._visit(materialize(numbered).withColumn("block", F.col("home")), look))
-        visits = at_home.selectExpr(*keys, "-1 AS home", "explode(rivals) AS block")
-        abroad = self._visit(visits, look).groupBy("query").agg(F.collect_list("neighbours").alias("abroad"))
-        merged = F.slice(F.sort_array(F.concat("neighbours", F.flatten("abroad"))), 1, search.k)
-        contested = at_home.where("size(rivals) > 0").join(abroad, "query").select("row.*", merged)
-        return at_home.where("size(rivals) = 0").select("row.*", "neighbours").union(contested)
-
-    def _visit(self, queries: DataFrame, look) -> DataFrame:
+
+        def look_at_home(_: int, points: pa.Table, queries: pa.Table) -> Columns:
+            found, bound = _Finder(points, search).neighbours(queries)
+            rivals = _blocks_within(boxes, *arrays(queries, "_x", "_y", "_home"), bound)
+            provisional = found.take(pa.array(np.arange(len(found)), mask=rivals.value_lengths().to_numpy() == 0))
+            return columns_of(queries) | summary(queries, found) | {"_found": provisional, "_rivals": rivals}
+
+        def look_abroad(_: int, points: pa.Table, queries: pa.Table) -> Columns:
+            return {"_query": queries["_query"], "_found": _Finder(points, search).neighbours(queries)[0]}
+
+        def conclude(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            return (columns_of(batch) | summary(batch, batch["_found"]) for batch in batches)
+
+        addresses = {"_query": F.monotonically_increasing_id(), "_home": self._layout.block("_x", "_y")}
+        queries = materialize(queries.withColumns(addresses))
+        result, found = StructType([*queries.schema, *added]), StructField("_found", self._field.dataType)
+        first_answer = StructType([*result, found]).add("_rivals", ArrayType(IntegerType()))
+        at_home = materialize(self._visit(queries.selectExpr("*", "_home AS block"), look_at_home, first_answer))
+
+        visits = at_home.select("_query", "_x", "_y", *filter(None, [search.owner]), F.explode("_rivals").alias("block"))
+        abroad = self._visit(visits, look_abroad, StructType([result["_query"], found]))
+        abroad = abroad.groupBy("_query").agg(F.flatten(F.collect_list("_found")).alias("_abroad"))
+        merged = F.slice(F.sort_array(F.concat("_found", "_abroad")), 1, search.k)
+        contested = at_home.where("size(_rivals) > 0").join(abroad, "_query").withColumn("_found", merged)
+        contested = map_batches(contested.drop("_rivals", "_abroad", *added.names), conclude, result)
+        return at_home.where("size(_rivals) = 0").drop("_found", "_rivals").union(contested)
+
+    def _visit(self, queries: DataFrame, look: Callable[..., Columns], schema: StructType) -> DataFrame:
         """Run ``look`` block by block. A block with too many queries is copied and shares them out."""
         copies = np.zeros(self._layout.n_blocks, dtype=int)
         block, n_queries = arrays(queries.groupBy("block").count().toArrow(), "block", "count")
@@ -110,9 +133,7 @@ class NeighbourIndex:
         start, stop = f"{first}[block]", f"{first}[block + 1]"
         points = self._points.where(f"{stop} > {start}")
         points = points.withColumn("block", F.expr(f"explode(sequence({start}, {stop} - 1))"))
-        queries = queries.withColumn("block", F.expr(f"{start} + pmod(hash(query), {stop} - {start})"))
-        rivals = StructField("rivals", ArrayType(IntegerType()))
-        schema = StructType([*queries.drop("block").schema, self._field, rivals])
+        queries = queries.withColumn("block", F.expr(f"{start} + pmod(hash(_query), {stop} - {start})"))
         return apply_per_block(look, schema, max(1, int(copies.sum())), points=points, queries=queries)
 
 
@@ -175,7 +196,7 @@ def _tight_boxes(points: DataFrame, layout: SpatialBlocks) -> np.ndarray:
     return boxes
 
 
-def _blocks_within(boxes: np.ndarray, x, y, distance2: np.ndarray, home: np.ndarray) -> pa.Array:
+def _blocks_within(boxes: np.ndarray, x: np.ndarray, y: np.ndarray, home: np.ndarray, distance2: np.ndarray) -> pa.Array:
     """Per query, the blocks other than its ``home`` that come within ``distance2`` of it."""
     n_blocks = boxes.shape[1] // 2
     query, cell = np.arange(len(x)), np.ones(len(x), dtype=int)

@@ -13,12 +13,14 @@ from pyspark.sql.types import NumericType
 from haulmap.functions.geometry import is_located
 from haulmap.functions.values import open_cost
 from haulmap.operators.spatial_blocks import SpatialBlocks
+from haulmap.runtime.columns import Columns, arrays, nested
 from haulmap.runtime.scratch import materialize, measured
-from haulmap.runtime.tasks import Columns, apply_per_block, arrays, nested, task_count
+from haulmap.runtime.tasks import apply_per_block, task_count
 
 # Links without a position borrow one from a neighbour while more than this share lacks one.
 UNPLACED_SHARE = 0.01
 MAX_BORROWING_STEPS = 8
+MANY_BLOCKS = 32
 
 _PACKED = "block int, nodes array<bigint>, a array<int>, b array<int>, cost array<double>"
 
@@ -62,7 +64,7 @@ def both_ways(links: DataFrame) -> DataFrame:
 
 
 def divide_links(links: DataFrame, positions: DataFrame | None, n_copies: int = 1) -> tuple[DataFrame, int]:
-    """Add ``block`` to ``a, b, cost`` so that blocks are compact and even; also returns their number.
+    """Add ``block`` to ``edge_id, a, b, cost`` so that blocks are compact and even; also returns their number.
 
     ``positions`` holds ``vertex_id, x, y``, once per vertex. It only decides which links are worked
     on together, never a result, so it may be rough, incomplete or absent. Links that no position
@@ -97,8 +99,9 @@ def _place_links(links: DataFrame, positions: DataFrame | None) -> tuple[DataFra
         placed, counts = measured(_borrow_positions(placed), **tally)
         if counts["unplaced"] == unplaced:
             break
-    lined_up = {"x": F.expr("coalesce(x, a)"), "y": F.expr("coalesce(y, b)")}
-    return placed.withColumns(lined_up), counts["links"]
+    # A few millimetres of jitter let the cuts pass between links that lie on one spot.
+    final = {axis: F.expr(f"coalesce({axis}, {end}) + hash(edge_id, '{axis}') * 1e-12") for axis, end in ("xa", "yb")}
+    return placed.withColumns(final), counts["links"]
 
 
 def _borrow_positions(links: DataFrame) -> DataFrame:
@@ -139,13 +142,13 @@ class Network:
         """Lay out the ``open_roads`` of each scenario, numbered from 0, to be searched together."""
         n_scenarios = len(scenarios)
         numbered = (roads.withColumn("scenario", F.lit(number)) for number, roads in enumerate(scenarios))
-        roads = reduce(DataFrame.unionByName, numbered).where("a != b")
-        links = roads.groupBy("scenario", "a", "b").agg(F.min("cost").alias("cost"))
-        links, blocks_each = divide_links(links, positions, n_scenarios)
+        links, blocks_each = divide_links(reduce(DataFrame.union, numbered).where("a != b"), positions, n_scenarios)
         n_blocks = blocks_each * n_scenarios
         links = links.selectExpr(f"block * {n_scenarios} + scenario AS block", "a", "b", "cost")
         packed = apply_per_block(_pack, _PACKED, n_blocks, links=links)
-        network = cls(materialize(packed), None, n_blocks, n_scenarios)
+        # Parquet lets a pass skip its idle blocks, which pays once there are many.
+        store = spill if n_blocks > MANY_BLOCKS else materialize
+        network = cls(store(packed), None, n_blocks, n_scenarios)
         if blocks_each == 1:
             return network
         shared = network.nodes.selectExpr("*", "count(*) OVER (PARTITION BY scenario, node) AS n").where("n > 1")

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from haulmap.functions.polygons import corner_count, sides_of
 from haulmap.operators.predicates import orientation
 from haulmap.operators.rings import SIDE, polygonize
+from haulmap.runtime.columns import paired
 from haulmap.runtime.scratch import materialize, measured, spill
-from haulmap.runtime.tasks import paired
 
 
 class PolygonIndex:

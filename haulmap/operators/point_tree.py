@@ -5,7 +5,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from haulmap.runtime.tasks import paired
+from haulmap.runtime.columns import paired
+
+# Enough to spread the cost of each array operation, and few enough to stay in the processor's cache.
+_QUERIES_AT_ONCE = 10_000
 
 
 @dataclass(frozen=True)
@@ -85,8 +88,16 @@ class PointTree:
         """Per query its up to ``k`` nearest points in ``area`` that have a different ``owner``.
 
         Returns the number found per query, then their positions and squared distances, nearest first.
-        All queries walk the tree depth first in step, each with a stack of its own.
         """
+        best = np.empty((len(x), k), dtype=complex)
+        for first in range(0, len(x), _QUERIES_AT_ONCE):
+            some = slice(first, first + _QUERIES_AT_ONCE)
+            best[some] = self._walk(x[some], y[some], k, area, None if owner is None else owner[some])
+        found = best.imag < len(self.x)
+        return found.sum(1), best.imag[found].astype(np.int64), best.real[found]
+
+    def _walk(self, x: np.ndarray, y: np.ndarray, k: int, area: Ellipse, owner: np.ndarray | None) -> np.ndarray:
+        """The best ranks per query. All queries walk the tree depth first in step, each with its own stack."""
         best = np.full((len(x), k), complex(area.reach**2, len(self.x)))
         room = self.depth + 2
         stack, promise = np.ones(len(x) * room, dtype=np.int64), np.zeros(len(x) * room, dtype=complex)
@@ -111,8 +122,7 @@ class PointTree:
             promise[above] = np.where(left_first, of_left, of_right)
             top[query] = above
             live = live[top[live] >= live * room]
-        found = best.imag < len(self.x)
-        return found.sum(1), best.imag[found].astype(np.int64), best.real[found]
+        return best
 
     def _promise(self, node: np.ndarray, x: np.ndarray, y: np.ndarray, area: Ellipse) -> np.ndarray:
         """A rank that no point under ``node`` can beat."""

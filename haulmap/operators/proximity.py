@@ -21,7 +21,8 @@ def proximity_groups(points: DataFrame, key: str, radius: float) -> DataFrame:
     decided by one point of each or by their bounding boxes; only the rest compare their points.
     """
     side = radius / CELLS_PER_RADIUS
-    points = points.withColumn("cell", F.expr(f"(rint(x / {side}D) AS i, rint(y / {side}D) AS j)"))
+    cell = F.expr(f"(rint(x / {side}D) AS i, rint(y / {side}D) AS j)")
+    points = materialize(points.hint("rebalance")).withColumn("cell", cell)
     summaries = [f"min({key}) AS id", f"min_by(x, {key}) AS x", f"min_by(y, {key}) AS y"]
     summaries += ["min(x) AS xmin", "max(x) AS xmax", "min(y) AS ymin", "max(y) AS ymax"]
     cells = materialize(points.groupBy("cell.i", "cell.j").agg(*map(F.expr, summaries)))

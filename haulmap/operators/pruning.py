@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from haulmap.operators.components import connected_components
 from haulmap.operators.network import cheapest_links, divide_links
+from haulmap.runtime.columns import Columns, arrays, columns_of
 from haulmap.runtime.scratch import materialize, measured
-from haulmap.runtime.tasks import Columns, apply_per_block, arrays
+from haulmap.runtime.tasks import apply_per_block
 
 
 def contract_network(links: DataFrame, protected: DataFrame, positions: DataFrame | None = None) -> DataFrame:
@@ -45,7 +46,7 @@ def _peel(block: int, links: pa.Table, inner: pa.Table) -> Columns:
         np.subtract.at(degree, touched, 1)
         np.subtract.at(link_sum, touched, np.tile(dead, 2))
     links = links.filter(kept)
-    return dict(zip(links.column_names, links.columns), block=np.full(len(links), block))
+    return columns_of(links) | {"block": np.full(len(links), block)}
 
 
 def _merge_runs(links: DataFrame, through: DataFrame) -> DataFrame:

@@ -1,13 +1,13 @@
 """The task-side step of the path search: vectorised label relaxation over one block of links."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from haulmap.runtime.tasks import arrays
+from haulmap.runtime.columns import arrays, runs
 
 # Searches run side by side while their label table stays below this many entries.
 TABLE_ENTRIES = 2_000_000
@@ -70,16 +70,36 @@ class BlockSearch:
             node, ceiling = arrays(ceilings, "node", "ceiling")
             np.minimum.at(self.ceiling, np.searchsorted(nodes, node), ceiling)
 
-    def settle(self, offers: Labels, travel: bool = True) -> Labels:
+    def spread(self, offers: Labels, bounds: Mapping[int, np.ndarray]) -> Labels:
         """The best labels that ``offers`` lead to, grouped by search and node, best first.
 
-        Without ``travel`` the offers only compete at their own nodes.
+        ``bounds`` holds, for some searches, the cost per node above which a label is known to lose.
         """
+        parts = [self._settle(offers.take(~np.isin(offers.search, list(bounds))), self.ceiling)]
+        parts += [self._settle(offers.take(offers.search == s), np.minimum(self.ceiling, b)) for s, b in bounds.items()]
+        return Labels.concat(parts)
+
+    def best_of(self, offers: Labels) -> Labels:
+        """The ``offers`` that win at their own nodes, without travelling."""
+        return self._settle(offers, self.ceiling, travel=False)
+
+    def tightened(self, bounds: Mapping[int, np.ndarray], spread: Labels) -> dict[int, np.ndarray]:
+        """``bounds`` lowered to the last label of every full node, for searches that cover much of the block."""
+        bounds, behind = dict(bounds), self.keep - 1
+        for run in runs(spread.search):
+            search, node, cost = int(spread.search[run.start]), spread.node[run], spread.rank[0][run]
+            if search in bounds or len(node) > len(self.nodes) / 2:
+                last = behind + np.flatnonzero(node[behind:] == node[: max(0, len(node) - behind)])
+                bound = np.full(len(self.nodes), np.inf, dtype=np.float32)
+                bound[self.nodes.searchsorted(node[last])] = np.nextafter(cost[last].astype(np.float32), np.inf)
+                bounds[search] = np.minimum(bound, bounds.get(search, bound))
+        return bounds
+
+    def _settle(self, offers: Labels, ceiling: np.ndarray, travel: bool = True) -> Labels:
         if not len(offers.node):
             return offers
         searches, lane = np.unique(offers.search, return_inverse=True)
-        place = np.searchsorted(self.nodes, offers.node)
-        nodes, ceiling = self.nodes, self.ceiling
+        nodes, place = self.nodes, np.searchsorted(self.nodes, offers.node)
         if not travel:
             offered, place = np.unique(place, return_inverse=True)
             nodes, ceiling = nodes[offered], ceiling[offered]

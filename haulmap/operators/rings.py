@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from haulmap.functions.geometry import MULTIPOLYGON
-from haulmap.runtime.tasks import Columns, arrays, map_whole_groups, nested, paired, runs
+from haulmap.runtime.columns import Columns, arrays, nested, paired, runs
+from haulmap.runtime.tasks import map_whole_groups
 
 SIDE = ("x1", "y1", "x2", "y2")
 

@@ -2,8 +2,9 @@
 
 The search is block-centric (Tian et al., PVLDB 2013). In each pass every block with news relaxes its
 own links to a fixpoint, and Spark shuffles the labels that changed at gates to the neighbouring
-blocks. Passes thus count the blocks that a path crosses, not its links, and only the labels of gates
-and sources are kept in between. A last pass fills in the blocks and reports the nodes asked for.
+blocks. Passes thus count the blocks that a path crosses, not its links. In between, a block keeps only
+the labels of its gates and sources, and four bytes per node that stop later offers where they would
+lose. A last pass fills in the blocks and reports the nodes asked for.
 """
 
 import math
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 
 from haulmap.operators.network import Network
 from haulmap.operators.relaxation import BlockSearch, Labels
+from haulmap.runtime.columns import Columns, arrays, nested, run_starts, stacked
 from haulmap.runtime.scratch import materialize, measured
-from haulmap.runtime.tasks import Columns, apply_per_block, arrays, nested, run_starts
+from haulmap.runtime.tasks import apply_per_block
 
 _FIELD_TYPES = {"cost": "double", "source": "bigint", "hops": "bigint", "via": "bigint"}
 
@@ -61,6 +63,7 @@ def cheapest_sources(
         "double(cost) AS cost" if "cost" in sources.columns else "0D AS cost",
         "bigint(node) AS source",
         *(["0L AS hops", "bigint(node) AS via"] if trace else []),
+        "binary(NULL) AS bound",
     )
     if network.gates is not None:
         tables["gates"] = network.gates
@@ -92,7 +95,7 @@ def cost_matrix(
 
 def _settle_gates(n_blocks: int, tables: dict[str, DataFrame], known: DataFrame, rules: "_Rules") -> DataFrame:
     """Exchange labels between blocks until none improves. Costs are not negative, so this ends."""
-    schema = f"block int, fresh boolean, search bigint, node bigint, {rules.label_schema}"
+    schema = f"block int, fresh boolean, search bigint, node bigint, {rules.label_schema}, bound binary"
     active = range(n_blocks)
     while active:
         is_active = f"block IN ({', '.join(map(str, active))})"
@@ -120,26 +123,25 @@ class _Rules:
     def exchange(
         self, block: int, packed: pa.Table, gates: pa.Table, known: pa.Table, ceilings: pa.Table | None = None
     ) -> Columns:
-        """Take in the fresh labels; return the labels to remember and those to offer to other blocks."""
+        """Take in the fresh labels; return what the block must remember and what it offers to others."""
         graph = BlockSearch(packed, self.keep, self.budget, ceilings)
-        remembered = self._labels(known.filter(pc.invert(known["fresh"])))
-        merged = graph.settle(self._labels(known), travel=False)
-        improved = np.isin(merged.search, merged.without(remembered).search)
-        settled = graph.settle(merged.take(improved))
+        bounds, merged = _bounds(known), graph.best_of(self._labels(known))
+        spread = graph.spread(merged.without(self._labels(known.filter(pc.invert(known["fresh"])))), bounds)
+        bounds = graph.tightened(bounds, spread)
 
         gates = gates.sort_by("node")
         (gate_nodes,) = arrays(gates, "node")
-        at_gate = np.isin(settled.node, gate_nodes)
-        news = settled.take(at_gate).without(merged)
-        neighbours = gates["blocks"].take(np.searchsorted(gate_nodes, news.node)).combine_chunks()
+        kept = graph.best_of(Labels.concat([merged, spread.take(spread.matches(gates.select(["node"])))]))
+        news = kept.without(merged)
+        neighbours = gates["blocks"].take(gate_nodes.searchsorted(news.node)).combine_chunks()
         receiver = neighbours.flatten().to_numpy()
-        offers = news.take(neighbours.value_parent_indices().to_numpy()[receiver != block])
-
-        kept = Labels.concat([merged.take(~improved), settled.take(at_gate | settled.is_at_source)])
-        rows = Labels.concat([kept, offers])
-        destination = np.concatenate([np.full(len(kept.node), block), receiver[receiver != block]])
-        heading = {"block": destination, "fresh": destination != block}
-        return {**heading, "search": rows.search, "node": rows.node, **dict(zip(self.fields, rows.rank))}
+        labels = Labels.concat([kept, news.take(neighbours.value_parent_indices().to_numpy()[receiver != block])])
+        receiver = np.concatenate([np.full(len(kept.node), block), receiver[receiver != block]])
+        heading = {"block": receiver, "fresh": receiver != block, "search": labels.search, "node": labels.node}
+        return stacked(
+            heading | dict(zip(self.fields, labels.rank)),
+            {"block": [block] * len(bounds), "search": list(bounds), "bound": [b.tobytes() for b in bounds.values()]},
+        )
 
     def report(
         self,
@@ -151,7 +153,7 @@ class _Rules:
         ceilings: pa.Table | None = None,
     ) -> Columns:
         """Spread the final labels over the block. A gate is reported by the lowest of its blocks."""
-        settled = BlockSearch(packed, self.keep, self.budget, ceilings).settle(self._labels(known))
+        settled = BlockSearch(packed, self.keep, self.budget, ceilings).spread(self._labels(known), _bounds(known))
         if wanted is not None:
             settled = settled.take(settled.matches(wanted))
         if gates is not None:
@@ -165,5 +167,12 @@ class _Rules:
             "labels": nested(np.diff(first, append=len(settled.node)), dict(zip(self.fields, settled.rank))),
         }
 
-    def _labels(self, table: pa.Table) -> Labels:
-        return Labels(*arrays(table, "search", "node"), arrays(table, *self.fields))
+    def _labels(self, known: pa.Table) -> Labels:
+        labels = known.filter(known["node"].is_valid())
+        return Labels(*arrays(labels, "search", "node"), arrays(labels, *self.fields))
+
+
+def _bounds(known: pa.Table) -> dict[int, np.ndarray]:
+    """A row of ``known`` holds either one label or, without a node, one search's bounds for the whole block."""
+    rows = known.select(["search", "bound"]).drop_null().to_pylist()
+    return {row["search"]: np.frombuffer(row["bound"], dtype=np.float32) for row in rows}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulmap.functions.values import array_literal
-from haulmap.runtime.tasks import arrays
+from haulmap.runtime.columns import arrays
 
 # Together these bound the sample from which cuts are chosen at about four million points.
 MAX_DEPTH = 16

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from haulmap.functions.geometry import MULTIPOLYGON
-from haulmap.runtime.tasks import nested, paired
+from haulmap.runtime.columns import nested, paired
 
 MIN_CORNERS = 3
 

@@ -21,8 +21,9 @@ from haulmap.operators.market import Market
 from haulmap.operators.network import Network
 from haulmap.operators.ordered import OrderedGroups
 from haulmap.operators.shortest_paths import cheapest_sources
+from haulmap.runtime.columns import Columns, arrays, columns_of, stacked
 from haulmap.runtime.scratch import measured, spill
-from haulmap.runtime.tasks import Columns, apply_per_block, arrays
+from haulmap.runtime.tasks import apply_per_block
 
 log = logging.getLogger(__name__)
 
@@ -154,10 +155,8 @@ def _share_region(_: int, depots: pa.Table, options: pa.Table, loads: pa.Table)
     plans = (market.settle(start, prices) for start in (np.bincount(loaded, load_units, len(cost)), wishes))
     units = min(plans, key=lambda plan: (-plan.sum(), plan @ cost))
     waiting = market.waiting(units)
-    parts = [
-        options.append_column("units", [units]).filter(units > 0),
-        pa.table({"node": node_ids, "units": waiting.astype(float)}).filter(waiting > 0),
-        pa.table({"depot": depot_ids, "price": prices}),
-    ]
-    result = pa.concat_tables(parts, promote_options="default")
-    return dict(zip(result.column_names, result.columns))
+    return stacked(
+        columns_of(options.filter(units > 0)) | {"units": units[units > 0]},
+        {"node": node_ids[waiting > 0], "units": waiting[waiting > 0]},
+        {"depot": depot_ids, "price": prices},
+    )

@@ -3,7 +3,8 @@
 from collections.abc import Sequence
 from copy import copy
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from haulmap.operators.lookup import salted_lookup
 from haulmap.operators.network import Network, cost_column, open_roads
 from haulmap.plans.routing import STAGES, chain_legs, cheapest_legs, check_stages
 from haulmap.runtime.scratch import measured, spill
-from haulmap.runtime.tasks import task_rows
+from haulmap.runtime.tasks import across_cores, task_rows
+from haulmap.runtime.threads import together
 from haulmap.sources.schemas import conform
 from haulmap.sources.tables import Inputs
 
@@ -59,7 +61,8 @@ class SupplyChain:
     def read(cls, spark: SparkSession, data_dir: str, **rules) -> "SupplyChain":
         """The chain of the tables in ``data_dir``."""
         inputs = Inputs(spark, data_dir)
-        return cls(inputs["road_edges"], inputs["farms"], inputs["facilities"], inputs.get("road_vertices"), **rules)
+        required = (partial(inputs.__getitem__, table) for table in ("road_edges", "farms", "facilities"))
+        return cls(*together(spark, *required, partial(inputs.get, "road_vertices")), **rules)
 
     @property
     def roads(self) -> DataFrame:
@@ -69,12 +72,12 @@ class SupplyChain:
     @cached_property
     def network(self) -> Network:
         """The roads, laid out for searching."""
-        return Network.build(self.roads, positions=self.positions)
+        return self._lay_out(self.roads)
 
     @property
     def terminals(self) -> DataFrame:
         """``stage, node, n_sites``: where each stage has sites."""
-        return self._terminals[0]
+        return self._census.terminals
 
     def nodes_of(self, stage: str) -> DataFrame:
         """``node, n_sites`` of one stage."""
@@ -108,13 +111,13 @@ class SupplyChain:
 
     def routes_by_scenario(self, *edges: DataFrame) -> DataFrame:
         """The routes on each of several edge tables, numbered by ``scenario`` from 0, in one search."""
-        network = Network.build(*(open_roads(table, self.cost) for table in edges), positions=self.positions)
+        network = self._lay_out(*(open_roads(table, self.cost) for table in edges))
         return chain_legs(spill(cheapest_legs(network, self.terminals, self.stages, self.same_node_legs)), self.stages)
 
     def join_farms(self, by_node: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
         """``farm_id``, ``node`` and ``columns`` of each farm, with the row of ``by_node`` for its ``node``."""
         farms = self.farms.select("farm_id", "node", *(f"`{name}`" for name in columns))
-        return salted_lookup(farms, by_node, "node", "farm_id", self._terminals[1], how)
+        return salted_lookup(farms, by_node, "node", "farm_id", self._census.crowded, how)
 
     def routed_farms(self, *columns: str) -> DataFrame:
         """``farm_id`` and ``columns`` of each farm that has a route, with the route's columns."""
@@ -131,7 +134,7 @@ class SupplyChain:
         carried = [name for name in self.farms.columns if name != "total_cost"]
         totals = self.routes.selectExpr("farm_node AS node", "total_cost")
         costed = self.join_farms(totals, *(name for name in carried if name not in ("farm_id", "node")))
-        return costed.select(*(f"`{name}`" for name in carried), "total_cost")
+        return across_cores(costed.select(*(f"`{name}`" for name in carried), "total_cost"), self._census.n_farms)
 
     @property
     def assignments(self) -> DataFrame:
@@ -143,15 +146,27 @@ class SupplyChain:
         """The routes with ``n_farms``, for results that need the farms' number but not their rows."""
         return self.routes.join(self.nodes_of("farm").toDF("farm_node", "n_farms"), "farm_node")
 
+    def _lay_out(self, *scenarios: DataFrame) -> Network:
+        """Build a network, and meanwhile find the terminals, which every search needs next."""
+        build = partial(Network.build, *scenarios, positions=self.positions)
+        return together(self.edges.sparkSession, build, lambda: self._census)[0]
+
     @cached_property
-    def _terminals(self) -> tuple[DataFrame, dict[int, int]]:
-        """The terminals, and the number of farms on each node that has more than fit in a task."""
+    def _census(self) -> "_Census":
         crowded = f"stage = 'farm' AND n_sites > {task_rows(self.farms.sparkSession)}"
-        terminals, found = measured(stage_nodes(self.farms, self.facilities), crowded=f"count_if({crowded})")
+        tally = {"crowded": f"count_if({crowded})", "farms": "coalesce(sum(if(stage = 'farm', n_sites, 0)), 0)"}
+        terminals, found = measured(stage_nodes(self.farms, self.facilities), **tally)
         if not found["crowded"]:
-            return terminals, {}
+            return _Census(terminals, found["farms"], {})
         largest = terminals.where(crowded).orderBy(F.desc("n_sites")).select("node", "n_sites")
-        return terminals, dict(largest.take(MAX_CROWDED_NODES))
+        return _Census(terminals, found["farms"], dict(largest.take(MAX_CROWDED_NODES)))
+
+
+class _Census(NamedTuple):
+    terminals: DataFrame
+    n_farms: int
+    # The number of farms on each node that has more than fit in a task.
+    crowded: dict[int, int]
 
 
 def stage_nodes(farms: DataFrame, facilities: DataFrame) -> DataFrame:

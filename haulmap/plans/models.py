@@ -77,7 +77,7 @@ def cluster_farms(farms: DataFrame, per_side: int = 5, max_iterations: int = 10)
     """
     placed = with_position(farms).where("x IS NOT NULL").select("farm_id", "x", "y")
     spans = {f"{axis}{end}": f"{end}({axis})" for axis in "xy" for end in ("min", "max")}
-    placed, box = measured(placed, spill, **spans)
+    placed, box = measured(placed.hint("rebalance"), **spans)
     centres = [(0.0, 0.0)]
     if box["xmin"] is not None:
         shares = (F.try_divide(F.col(a) - box[f"{a}min"], F.lit(box[f"{a}max"] - box[f"{a}min"])) for a in "xy")

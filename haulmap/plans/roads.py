@@ -30,7 +30,7 @@ def mark_on_road(nodes: DataFrame, roads: DataFrame) -> DataFrame:
 
 def road_components(roads: DataFrame, vertices: DataFrame) -> DataFrame:
     """``node, component, n_nodes, is_main`` for all vertices and road ends; the main piece is the largest."""
-    links, _ = divide_links(roads.select("a", "b", "cost"), vertices)
+    links, _ = divide_links(roads, vertices)
     connected = connected_components(links.withColumnRenamed("block", "area"))
     nodes = connected.union(vertices.select("vertex_id", "vertex_id")).groupBy("node")
     nodes = materialize(nodes.agg(F.min("component").alias("component")))

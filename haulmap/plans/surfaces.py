@@ -2,16 +2,18 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulmap.functions.geometry import is_located, with_position
 from haulmap.operators.components import connected_components
 from haulmap.operators.grid import Grid
-from haulmap.operators.idw import Samples, Weighting, cells_near, nearest_weighted, weighted_mean
+from haulmap.operators.idw import Samples, Weighting, cells_near, nearest_weighted, weighted_means
 from haulmap.operators.kriging import ExponentialVariogram, empirical_variogram, krige
 from haulmap.operators.nearest import NeighbourIndex
 from haulmap.operators.point_tree import Ellipse
+from haulmap.runtime.columns import Columns
 from haulmap.runtime.scratch import materialize, measured
 
 # Equally near samples rank by farm, then by their place in its geometry.
@@ -40,7 +42,7 @@ def samples_per_cell(samples: Samples, grid: Grid) -> DataFrame:
 
 def fine_surface(farm_costs: DataFrame, cell_m: float = FINE_CELL_M, weighting: Weighting = NEARBY_FARMS) -> DataFrame:
     """``i, j, x, y, n_used, value`` of the fixed-size cells that have a sample within reach."""
-    samples = plot_costs(farm_costs)
+    samples = materialize(plot_costs(farm_costs))
     cells = cells_near(samples, cell_m, weighting.area.reach)
     return nearest_weighted(samples, SAMPLE_ORDER, cells, weighting).where("n_used > 0")
 
@@ -91,15 +93,18 @@ def dear_zones(raster: DataFrame, farms: DataFrame, factor: float, cell_m: float
 
 def power_errors(farm_costs: DataFrame, powers: Sequence[int], weighting: Weighting = NEARBY_FARMS) -> DataFrame:
     """``power, n_targets, mae, rmse, is_best`` from predicting each farm's total from other farms' plots."""
-    samples = plot_costs(farm_costs)
+
+    def predict(_, neighbours: pa.ListArray) -> Columns:
+        return {f"by_{power}": weighted_means(neighbours, power, weighting.smoothing) for power in powers}
+
+    samples = materialize(plot_costs(farm_costs))
     index = NeighbourIndex(samples, SAMPLE_ORDER, weighting.max_points, weighting.area, owner="farm_id")
-    targets = index.join(samples.where("member = 0")).where("size(neighbours) > 0")
-    trials = (
-        F.struct(F.lit(power).alias("power"), (weighted_mean(power, weighting.smoothing) - F.col("value")).alias("error"))
-        for power in powers
+    targets = index.summarise(samples.where("member = 0"), predict, ", ".join(f"by_{power} double" for power in powers))
+    trials = ", ".join(f"({power} AS power, by_{power} - value AS error)" for power in powers)
+    errors = targets.selectExpr(f"inline(array({trials}))").where("error IS NOT NULL")
+    scores = errors.groupBy("power").agg(
+        F.count("*").alias("n_targets"), F.expr("avg(abs(error)) AS mae"), F.expr("sqrt(avg(error * error)) AS rmse")
     )
-    scores = targets.select(F.inline(F.array(*trials))).groupBy("power")
-    scores = scores.agg(F.count("*").alias("n_targets"), F.expr("avg(abs(error)) AS mae"), F.expr("sqrt(avg(error * error)) AS rmse"))
     ranked = scores.agg(F.expr("collect_list(struct(*)) AS scores"), F.expr("min_by(power, (rmse, power)) AS best"))
     return ranked.selectExpr("inline(scores)", "best").selectExpr("* EXCEPT (best)", "power = best AS is_best")
 

@@ -1,6 +1,6 @@
-"""Task sizing, and the two ways in which operators hand bounded sets of rows to NumPy."""
+"""Task sizing, and the ways in which operators hand bounded sets of rows to NumPy."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from math import ceil
 
@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from haulmap.runtime.columns import Columns, arrays, run_starts
+
 TASK_ROWS_SETTING = "spark.haulmap.maxRowsPerTask"
 DEFAULT_TASK_ROWS = 250_000
 # Below this many rows, starting another task costs more than it saves.
 WORTHWHILE_TASK_ROWS = 12_500
 
-Columns = Mapping[str, np.ndarray | pa.Array | pa.ChunkedArray | list]
-
 
 def task_rows(spark: SparkSession) -> int:
     """The number of rows that operators aim to hold in one task's memory at most."""
@@ -30,75 +30,52 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return max(1, for_cores, ceil(n_rows / task_rows(spark)))
 
 
-def arrays(table: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
-    """The named columns, which hold no nulls, as NumPy arrays."""
-    return [table.column(name).to_numpy(zero_copy_only=False) for name in names]
-
-
-def paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Two arrays as one complex array, which NumPy sorts and compares by ``first``, then ``second``."""
-    pairs = np.empty(np.broadcast(first, second).shape, dtype=complex)
-    pairs.real, pairs.imag = first, second
-    return pairs
-
-
-def dense_ids(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the distinct rows of ``keys`` in sorted order: each row's number, and a row per number."""
-    order = np.lexsort(keys[::-1])
-    starts = run_starts(*(key[order] for key in keys))
-    ids = np.empty(len(order), dtype=np.int64)
-    ids[order] = np.cumsum(starts) - 1
-    return ids, order[starts]
-
-
-def run_starts(*keys: np.ndarray) -> np.ndarray:
-    """For sorted ``keys``, whether each row is the first of a run of equal rows."""
-    starts = np.ones(len(keys[0]), dtype=bool)
-    starts[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
-    return starts
+def across_cores(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Deal a modest table out to the cores before costly work per row. A large one has splits enough."""
+    n_tasks = task_count(rows.sparkSession, n_rows)
+    return rows.repartition(n_tasks) if 1 < n_tasks <= rows.sparkSession.sparkContext.defaultParallelism else rows
 
 
-def runs(*keys: np.ndarray) -> list[slice]:
-    """For sorted ``keys``, the slice that each run of equal rows takes up."""
-    borders = [*np.flatnonzero(run_starts(*keys)).tolist(), len(keys[0])]
-    return [slice(start, stop) for start, stop in zip(borders, borders[1:])]
+def map_batches(
+    rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for a ``work`` that yields plain columns; those of ``schema`` are picked and typed."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = to_arrow_schema(schema)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for columns in work(batches):
+            yield from pa.table({name: columns[name] for name in fields.names}).cast(fields).to_batches()
 
-def nested(lengths: Sequence[int] | np.ndarray, values: pa.Array | np.ndarray | Columns) -> pa.ListArray:
-    """An array column whose rows take ``lengths`` consecutive ``values``; a mapping gives structs."""
-    if isinstance(values, Mapping):
-        values = pa.StructArray.from_arrays(list(values.values()), names=list(values))
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
+    return rows.mapInArrow(run, schema)
 
 
 def apply_per_block(
-    work: Callable[..., Columns | None], schema: StructType | str, n_tasks: int, **tables: DataFrame
+    work: Callable[..., Columns], schema: StructType | str, n_tasks: int, **tables: DataFrame
 ) -> DataFrame:
     """Group ``tables`` by their integer ``block`` column in one shuffle and run ``work`` on each block.
 
-    ``work`` gets the block number and one Arrow table per keyword, and returns the columns of
-    ``schema`` or ``None``. Callers size their blocks by ``task_rows``. Blocks are dealt to the tasks
-    in turn, where hashing would leave some tasks idle and give others several.
+    ``work`` gets the block number and one Arrow table per keyword. Callers size their blocks by
+    ``task_rows``. Blocks are dealt to the tasks in turn, where hashing would leave some tasks idle
+    and give others several.
     """
     names = list(tables)
-    as_table = _table_builder(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for row, block in enumerate(batch["block"].to_pylist()):
-                parts = {name: pa.Table.from_struct_array(batch[name][row].values) for name in names}
-                yield from as_table(work(block, **parts)).to_batches()
+                yield work(block, **{name: pa.Table.from_struct_array(batch[name][row].values) for name in names})
 
     tagged = (table.selectExpr("block", f"struct(* EXCEPT (block)) AS {name}") for name, table in tables.items())
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
-    blocks = stacked.repartitionById(n_tasks, "block").groupBy("block")
-    return blocks.agg(*(F.expr(f"collect_list({name}) AS {name}") for name in names)).mapInArrow(run, schema)
+    mixed = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+    blocks = mixed.repartitionById(n_tasks, "block").groupBy("block")
+    return map_batches(blocks.agg(*(F.expr(f"collect_list({name}) AS {name}") for name in names)), run, schema)
 
 
 def map_whole_groups(
     rows: DataFrame,
     keys: Sequence[str],
-    work: Callable[[pa.Table], Columns | None],
+    work: Callable[[pa.Table], Columns],
     schema: StructType | str,
     order: Sequence[str] = (),
     n_tasks: int | None = None,
@@ -107,30 +84,17 @@ def map_whole_groups(
 
     Unlike a grouped map, this lets ``work`` vectorise over thousands of small groups at once.
     """
-    as_table = _table_builder(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         held = []
         for batch in batches:
             last_start = np.flatnonzero(run_starts(*arrays(batch, *keys)))[-1]
             if last_start:
-                whole = pa.Table.from_batches([*held, batch.slice(0, last_start)])
-                yield from as_table(work(whole)).to_batches()
+                yield work(pa.Table.from_batches([*held, batch.slice(0, last_start)]))
                 held = []
             held.append(batch.slice(last_start))
         if held:
-            yield from as_table(work(pa.Table.from_batches(held))).to_batches()
+            yield work(pa.Table.from_batches(held))
 
     grouped = rows.repartition(n_tasks, *keys) if n_tasks else rows.repartition(*keys)
-    return grouped.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
-
-
-def _table_builder(schema: StructType | str) -> Callable[[Columns | None], pa.Table]:
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-
-    def build(columns: Columns | None) -> pa.Table:
-        if columns is None:
-            return arrow_schema.empty_table()
-        return pa.table({name: columns[name] for name in arrow_schema.names}).cast(arrow_schema)
-
-    return build
+    return map_batches(grouped.sortWithinPartitions(*keys, *order), run, schema)
