@@ -13,6 +13,8 @@ from types import NoneType, UnionType
 from pyspark.sql import DataFrame, SparkSession
 
 from haulmap import jobs
+from haulmap.runtime.scratch import scratch_scope
+from haulmap.runtime.session import RECOMMENDED_SETTINGS
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -31,12 +33,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(argv))
     name, result_path = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    spark = SparkSession.builder.appName(f"haulmap {name}").getOrCreate()
-    result = all_jobs()[name](spark, **options)
-    if result_path:
-        result.write.parquet(result_path)
-    else:
-        result.show()
+    builder = SparkSession.builder.appName(f"haulmap {name}").config(map=RECOMMENDED_SETTINGS)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
+    with scratch_scope(spark):
+        result = all_jobs()[name](spark, **options)
+        if result_path:
+            result.write.parquet(result_path)
+        else:
+            result.show()
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -34,6 +34,11 @@ def harvest_or_zero(harvest: Column | str = "harvest_kg") -> Column:
     return F.greatest(as_column(harvest), F.lit(0)).cast("bigint")
 
 
+def first_fault(**faults: Column) -> Column:
+    """The name of the first condition that holds, or null if none does."""
+    return F.coalesce(*(F.when(fault, name) for name, fault in faults.items()))
+
+
 def folded(text: Column | str) -> Column:
     """Hand-typed text made comparable: no outer spaces and lower case, but accents kept."""
     return F.lower(F.trim(text))

@@ -102,9 +102,8 @@ def analysis_over_database(
 
     Without a JDBC ``url`` the database is an embedded one, which only a local session can use.
     """
-    inputs = Inputs(spark, data_dir)
     analysis = DatabaseAnalysis(spark, Database(url, options or {}) if url else Database.embedded(spark))
-    analysis.load(inputs["road_edges"], inputs["farms"], inputs["facilities"])
+    analysis.load(Inputs(spark, data_dir))
     farm_costs, assignments = analysis.run()
     return assignments.select("farm_id", "farm_node", "hub_node").join(farm_costs.select("farm_id", "total_cost"), "farm_id")
 

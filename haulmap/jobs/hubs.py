@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from haulmap.operators.network import Network, open_roads
 from haulmap.plans import hubs
 from haulmap.plans.chain import SupplyChain
 from haulmap.plans.sites import Snapper, submitted_points
@@ -11,7 +12,7 @@ from haulmap.sources.tables import Inputs
 
 def hub_service_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Divide the whole network among the hubs: every node's cheapest hub and the cost of getting there."""
-    return hubs.service_areas(SupplyChain.read(spark, data_dir))
+    return hubs.service_areas(*_network_and_facilities(spark, data_dir))
 
 
 def three_cheapest_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,7 @@ def three_cheapest_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hub_mill_costs_in_budget(spark: SparkSession, data_dir: str, budget: float = 400.0) -> DataFrame:
     """List every mill that each hub can reach within a cost budget."""
-    return hubs.mills_in_budget(SupplyChain.read(spark, data_dir), budget)
+    return hubs.mills_in_budget(*_network_and_facilities(spark, data_dir), budget)
 
 
 def hub_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +51,11 @@ def hub_consolidation(spark: SparkSession, data_dir: str, keep_share: float = 0.
     return hubs.consolidate_hubs(SupplyChain.read(spark, data_dir), keep_share)
 
 
+def _network_and_facilities(spark: SparkSession, data_dir: str) -> tuple[Network, DataFrame]:
+    inputs = Inputs(spark, data_dir)
+    return Network.build(open_roads(inputs["road_edges"]), positions=inputs.get("road_vertices")), inputs["facilities"]
+
+
 def _candidates_and_gains(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The nodes of submitted hubs that have no hub yet, and what the farms would gain from each."""
     inputs, chain = Inputs(spark, data_dir), SupplyChain.read(spark, data_dir)

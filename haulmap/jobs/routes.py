@@ -16,6 +16,11 @@ def nearest_facility(spark: SparkSession, data_dir: str, cost: str = "haul_cost"
     return SupplyChain.read(spark, data_dir, cost=cost).legs.drop("scenario")
 
 
+def supply_chain_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route every farm node to an exporter and total its legs, without writing anything."""
+    return SupplyChain.read(spark, data_dir).find_routes()
+
+
 def cost_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the cheapest path cost from every site node to every exporter, ordered by origin and cost."""
     matrix = materialize(flows.exporter_costs(SupplyChain.read(spark, data_dir)))

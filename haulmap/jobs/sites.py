@@ -23,6 +23,13 @@ def nearest_vertex(spark: SparkSession, data_dir: str, x: float = 231234.5, y: f
     return sites.nearest_vertex(Inputs(spark, data_dir)["road_vertices"], x, y)
 
 
+def snap_truncation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the submissions that registration, by searching from whole metres, attaches to another vertex."""
+    inputs = Inputs(spark, data_dir)
+    points = sites.submitted_points(inputs.feed("site_submissions"))
+    return sites.truncation_shifts(points, Snapper(inputs["road_vertices"]))
+
+
 def register_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append every valid submission to its stage's layer, repeats included; return the appended rows."""
     _, appended = register_submissions(Inputs(spark, data_dir), Outputs(spark, out_dir))

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulmap.runtime.scratch import spill
 from haulmap.runtime.tasks import task_count
 
 
@@ -92,4 +93,4 @@ class Grid:
         )
         placed = points.withColumns({"_i": F.floor(u), "_j": F.floor(v), "_s": u % 1, "_t": v % 1})
         blend = "(1 - _t) * ((1 - _s) * _v0 + _s * _v1) + _t * ((1 - _s) * _v2 + _s * _v3)"
-        return placed.join(squares, ["_i", "_j"], "left").select(*points.columns, F.expr(blend).alias(name))
+        return placed.join(spill(squares), ["_i", "_j"], "left").select(*points.columns, F.expr(blend).alias(name))

@@ -28,7 +28,7 @@ def empirical_variogram(samples: DataFrame, lag: float, n_lags: int) -> DataFram
     moments = F.count("*").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("spread")
     spots = samples.groupBy("x", "y").agg(*moments)
     spots = materialize(spots.selectExpr(f"floor(x / {reach}D) AS i", f"floor(y / {reach}D) AS j", "struct(*) AS spot"))
-    cells = spots.groupBy("i", "j").agg(F.expr(f"int(ceil(count(*) / {CHUNK_POSITIONS})) AS n_chunks"))
+    cells = spill(spots.groupBy("i", "j").agg(F.expr(f"int(ceil(count(*) / {CHUNK_POSITIONS})) AS n_chunks")))
     chunks = spots.join(cells, ["i", "j"]).groupBy("i", "j", F.expr("pmod(hash(spot.x, spot.y), n_chunks) AS chunk"))
     chunks = materialize(chunks.agg(F.collect_list("spot").alias("spots")))
 

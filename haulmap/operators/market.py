@@ -47,6 +47,10 @@ class Market:
             pass
         return plan
 
+    def fits(self, plan: np.ndarray) -> bool:
+        """Whether ``plan`` overbooks no depot."""
+        return bool((self._booked(plan) <= self.capacity).all())
+
     def waiting(self, plan: np.ndarray) -> np.ndarray:
         """The units per node that ``plan`` doesn't place."""
         return self.units - np.bincount(self.node, plan)

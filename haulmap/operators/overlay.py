@@ -37,21 +37,21 @@ class PolygonIndex:
         self._scales = F.lit(sorted(found["scales"])).cast("array<double>")
         self._boxes = shapes.drop("geom")
         self._sides = shapes.select(*self._group, "box", F.explode(sides_of()).alias("side"))
-        filed = self._sides.select("box.id", "side", F.explode(_slabs_of("side", "box")).alias("slab"))
-        self._slabs = filed.groupBy("id", "slab").agg(F.collect_list("side").alias("sides"))
+        self._slabs = self._sides.select("box.id", F.col("side").alias("f"), _slabs_of("side", "box"))
 
     def covering(self, points: DataFrame) -> DataFrame:
-        """The rows of ``points``, once with the ``id`` of each shape that has ``x, y`` inside or on it."""
+        """The distinct rows of ``points``, once with the ``id`` of each shape that has ``x, y`` inside or on it."""
         cells = {"cell_i": F.expr("floor(x / scale)"), "cell_j": F.expr("floor(y / scale)")}
         probes = points.withColumn("scale", F.explode(self._scales)).withColumns(cells)
         boxed = probes.join(_with_cells(self._boxes, "box"), [*self._group, "scale", *cells])
         boxed = boxed.where("x BETWEEN box.xmin AND box.xmax AND y BETWEEN box.ymin AND box.ymax")
         boxed = boxed.selectExpr(*points.columns, "box.id", f"{_slab('x', 'box')} AS slab")
-        turn = "(s.x1 - x) * (s.y2 - y) - (s.y1 - y) * (s.x2 - x)"
-        on_side = f"{turn} = 0 AND (s.x1 - x) * (s.x2 - x) <= 0 AND (s.y1 - y) * (s.y2 - y) <= 0"
-        passes_above = f"(s.x1 <= x) != (s.x2 <= x) AND ({turn} > 0) = (s.x2 <= x)"
-        covered = f"size(filter(sides, s -> {passes_above})) % 2 = 1 OR exists(sides, s -> {on_side})"
-        return boxed.join(self._slabs, ["id", "slab"]).where(covered).select(*points.columns, "id")
+        spanning = boxed.join(self._slabs, ["id", "slab"]).where("x BETWEEN least(f.x1, f.x2) AND greatest(f.x1, f.x2)")
+        turn = "(f.x1 - x) * (f.y2 - y) - (f.y1 - y) * (f.x2 - x)"
+        on_side = f"{turn} = 0 AND y BETWEEN least(f.y1, f.y2) AND greatest(f.y1, f.y2)"
+        passes_above = f"(f.x1 <= x) != (f.x2 <= x) AND ({turn} > 0) = (f.x2 <= x)"
+        covered = F.expr(f"count_if({passes_above}) % 2 = 1 OR bool_or({on_side}) AS covered")
+        return spanning.groupBy(*points.columns, "id").agg(covered).where("covered").drop("covered")
 
     def overlaps(self) -> DataFrame:
         """``a, b, area`` for each pair of shapes, lower id first, whose bounding boxes meet.
@@ -118,8 +118,7 @@ class PolygonIndex:
         """Each side ``e`` of shape ``a`` with each side ``f`` of ``b`` that shares an x, the lowest being ``left``."""
         mine = self._sides.selectExpr("box.id AS a", "side AS e").join(boxes.selectExpr("a.id AS a", "b"), "a")
         mine = mine.where("least(e.x1, e.x2) <= b.xmax AND greatest(e.x1, e.x2) >= b.xmin")
-        mine = mine.select("*", "b.id", F.explode(_slabs_of("e", "b")).alias("slab"))
-        pairs = mine.join(self._slabs, ["id", "slab"]).selectExpr("a", "b", "e", "slab", "explode(sides) AS f")
+        pairs = mine.select("*", "b.id", _slabs_of("e", "b")).join(self._slabs, ["id", "slab"])
         pairs = pairs.selectExpr("*", "greatest(least(e.x1, e.x2), least(f.x1, f.x2)) AS left")
         shared = f"left <= least(greatest(e.x1, e.x2), greatest(f.x1, f.x2)) AND {_slab('left', 'b')} = slab"
         return pairs.where(shared).selectExpr("a", "b.id AS b", "e", "f", "left")
@@ -136,7 +135,8 @@ def _slab(x: str, box: str) -> str:
 
 
 def _slabs_of(side: str, box: str) -> Column:
-    return F.expr(f"sequence({_slab(f'{side}.x1', box)}, {_slab(f'{side}.x2', box)})")
+    first, last = _slab(f"{side}.x1", box), _slab(f"{side}.x2", box)
+    return F.expr(f"explode(sequence({first}, {last})) AS slab")
 
 
 def _cut(e: str, f: str) -> Column:

@@ -38,8 +38,8 @@ def cheapest_sources(
 
     Args:
         network: the links to travel.
-        sources: ``search, node`` and optionally a starting ``cost``. Each value of ``search`` is an
-            independent search; all of them share the same passes.
+        sources: ``node``, and optionally a starting ``cost`` and a ``search``. Each value of ``search``
+            is an independent search; all of them share the same passes.
         keep: how many different sources each node remembers. A source labels its own node too.
         at: the ``node`` values to report, optionally per ``search``. By default all reached nodes.
         budget: paths that cost more are not followed.
@@ -58,7 +58,7 @@ def cheapest_sources(
     known = network.locate(sources).selectExpr(
         "block",
         "true AS fresh",
-        "bigint(search) AS search",
+        "bigint(search) AS search" if "search" in sources.columns else "0L AS search",
         "bigint(node) AS node",
         "double(cost) AS cost" if "cost" in sources.columns else "0D AS cost",
         "bigint(node) AS source",

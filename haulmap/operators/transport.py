@@ -152,8 +152,8 @@ def _share_region(_: int, depots: pa.Table, options: pa.Table, loads: pa.Table)
 
     loaded = np.searchsorted(node * len(depots) + depot, load_node * len(depots) + depot_ids.searchsorted(load_depot))
     prices, wishes = market.clear()
-    plans = (market.settle(start, prices) for start in (np.bincount(loaded, load_units, len(cost)), wishes))
-    units = min(plans, key=lambda plan: (-plan.sum(), plan @ cost))
+    plans = np.bincount(loaded, load_units, len(cost)), market.settle(wishes, prices)
+    units = min(filter(market.fits, plans), key=lambda plan: plan @ cost)
     waiting = market.waiting(units)
     return stacked(
         columns_of(options.filter(units > 0)) | {"units": units[units > 0]},

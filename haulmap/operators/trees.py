@@ -16,13 +16,13 @@ def walk_to_roots(pointers: DataFrame, starts: DataFrame, tree: Sequence[str]) -
     """
     walked = spill(starts.selectExpr("*", "0 AS step"))
     leaps = pointers.selectExpr(*tree, "node AS leap_from", "parent AS node")
-    length = 1
+    length, n_tasks = 1, task_count(pointers.sparkSession, pointers.count())
     while True:
         onward = leaps.selectExpr(*tree, "leap_from AS node", "node AS further")
         moved = walked.unionByName(leaps, allowMissingColumns=True).join(onward, [*tree, "node"])
         moved = moved.withColumns({"node": F.col("further"), "step": F.col("step") + length}).drop("further")
         length *= 2
-        moved, reached = measured(moved, spill, last_step="max(step)")
+        moved, reached = measured(moved.coalesce(n_tasks), spill, last_step="max(step)")
         walked = walked.union(moved.where("leap_from IS NULL").select(walked.columns))
         leaps = moved.where("leap_from IS NOT NULL").select(leaps.columns)
         if reached["last_step"] != length - 1:

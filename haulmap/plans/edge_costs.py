@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulmap.functions.values import open_cost
+from haulmap.functions.values import first_fault, open_cost
 from haulmap.operators.ordered import OrderedGroups
 
 UPDATE_COLUMNS = ("changed_at", "update_id", "haul_cost")
@@ -37,9 +37,8 @@ def edges_after(edges: DataFrame, updates: DataFrame) -> DataFrame:
 
 def rejected_updates(updates: DataFrame, edges: DataFrame) -> DataFrame:
     """The updates that cannot be applied, with a ``reason``."""
-    unknown = updates.select("edge_id").distinct().join(edges.select("edge_id"), "edge_id", "left_anti")
-    judged = updates.join(unknown.withColumn("reason", F.lit("unknown_edge")), "edge_id", "left")
-    reason = F.expr("CASE WHEN edge_id IS NULL THEN 'no_edge' WHEN changed_at IS NULL THEN 'no_time' ELSE reason END")
+    judged = updates.join(edges.selectExpr("edge_id", "true AS known"), "edge_id", "left")
+    reason = first_fault(no_edge=F.isnull("edge_id"), no_time=F.isnull("changed_at"), unknown_edge=F.isnull("known"))
     return judged.select(*updates.columns, reason.alias("reason")).where("reason IS NOT NULL")
 
 

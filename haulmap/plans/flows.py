@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulmap.functions.geometry import distance, is_located
-from haulmap.functions.values import harvest_or_zero
+from haulmap.functions.values import first_fault, harvest_or_zero
 from haulmap.operators.network import both_ways, cheapest_links
 from haulmap.operators.shortest_paths import cheapest_sources, cost_matrix
 from haulmap.operators.trees import walk_to_roots
@@ -28,7 +28,7 @@ def unrouted_farms(chain: SupplyChain) -> DataFrame:
     chains = chain_legs(chain.legs, chain.stages, keep_broken=True).withColumnRenamed("farm_node", "node")
     farms = chain.join_farms(chains, how="left").where("total_cost IS NULL")
     stops = {"node": "node"} | {stage: f"{stage}_node" for stage in chain.stages[1:]}
-    reason = F.coalesce(*(F.when(F.isnull(column), f"no_{stop}") for stop, column in stops.items()))
+    reason = first_fault(**{f"no_{stop}": F.isnull(column) for stop, column in stops.items()})
     last_node = F.coalesce(*reversed(stops.values()))
     return farms.select("farm_id", "node", reason.alias("reason"), last_node.alias("last_node"))
 
@@ -41,7 +41,7 @@ def greedy_gap(chain: SupplyChain) -> DataFrame:
     """
     best = chain.nodes_of(chain.stages[-1]).selectExpr("node", "0D AS cost")
     for stage in reversed(chain.stages[:-1]):
-        sources = best.selectExpr("0 AS search", "node", "cost")
+        sources = best.select("node", "cost")
         found = cheapest_sources(chain.network, sources, keep=2, at=chain.nodes_of(stage).select("node"))
         best = found.selectExpr("node", "inline(slice(filter(labels, label -> label.source != node), 1, 1))")
     greedy = chain.routes.selectExpr("farm_node AS node", "total_cost AS greedy_total")

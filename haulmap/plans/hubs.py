@@ -14,11 +14,11 @@ from haulmap.runtime.scratch import materialize, spill
 FIRST_LEG = ("farm", "hub")
 
 
-def service_areas(chain: SupplyChain) -> DataFrame:
+def service_areas(network: Network, facilities: DataFrame) -> DataFrame:
     """``node, hub_node, cost`` for every node that is or reaches a hub. A hub may serve itself."""
-    hubs = chain.facilities.where("stage = 'hub'").select("node").dropna().distinct()
-    found = cheapest_sources(chain.network, hubs.selectExpr("0 AS search", "node"))
-    without_roads = hubs.join(chain.network.nodes, "node", "left_anti").selectExpr("node", "node", "0D")
+    hubs = _nodes_of(facilities, "hub")
+    found = cheapest_sources(network, hubs)
+    without_roads = hubs.join(network.nodes, "node", "left_anti").selectExpr("node", "node", "0D")
     return found.selectExpr("node", "labels[0].source AS hub_node", "labels[0].cost AS cost").union(without_roads)
 
 
@@ -30,9 +30,9 @@ def hub_choices(chain: SupplyChain, n_choices: int) -> DataFrame:
     )
 
 
-def mills_in_budget(chain: SupplyChain, budget: float) -> DataFrame:
+def mills_in_budget(network: Network, facilities: DataFrame, budget: float) -> DataFrame:
     """``hub_node, mill_node, cost, n_mills`` for every pair whose cheapest path costs at most ``budget``."""
-    pairs = cost_matrix(chain.network, chain.nodes_of("hub"), chain.nodes_of("mill"), budget)
+    pairs = cost_matrix(network, _nodes_of(facilities, "hub"), _nodes_of(facilities, "mill"), budget)
     return pairs.toDF("hub_node", "mill_node", "cost").selectExpr("*", "count(*) OVER (PARTITION BY hub_node) AS n_mills")
 
 
@@ -60,7 +60,7 @@ def candidate_gains(chain: SupplyChain, candidates: DataFrame) -> DataFrame:
     nearer: at most one of them can be the farm's own node. Each candidate's search therefore stops
     within its own neighbourhood, however large the network is.
     """
-    found = spill(cheapest_sources(chain.network, chain.nodes_of("hub").selectExpr("0 AS search", "node"), keep=2))
+    found = spill(cheapest_sources(chain.network, chain.nodes_of("hub"), keep=2))
     present = found.join(chain.nodes_of("farm"), "node").selectExpr(
         "node AS origin", "n_sites", "get(filter(labels, label -> label.source != node), 0).cost AS present"
     )
@@ -103,7 +103,7 @@ def balance_hubs(chain: SupplyChain, headroom: int = 2, tolerance: float = 0.1)
     sites = sites.withColumn("piece", F.coalesce("component", "node"))
     sizes = sites.groupBy("piece").agg(F.expr("sum(if(stage = 'farm', n_sites, 0)) AS farms"), F.expr("count_if(stage = 'hub') AS hubs"))
     limits = sizes.where("farms > 0 AND hubs > 0").selectExpr("piece", f"({headroom} * farms + hubs - 1) DIV hubs AS hub_limit")
-    sites = spill(sites.join(limits, "piece"))
+    sites = sites.join(spill(limits), "piece")
     farm_nodes, on_road = sites.where("stage = 'farm'"), F.col("component").isNotNull()
 
     supply = farm_nodes.where(on_road).selectExpr("node", "n_sites AS units")
@@ -160,6 +160,10 @@ def consolidate_hubs(chain: SupplyChain, keep_share: float, n_choices: int = 6,
     return hubs.select(columns).fillna(0).fillna(False)
 
 
+def _nodes_of(facilities: DataFrame, stage: str) -> DataFrame:
+    return facilities.where(F.col("stage") == stage).select("node").dropna().distinct()
+
+
 def _hub_options(chain: SupplyChain, n_choices: int) -> tuple[DataFrame, DataFrame]:
     """``farm_node, n_farms, place, hub_node, total_cost`` per choice from 0, and the legs after the first.
 

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from haulmap.functions.geometry import is_located, with_position
 from haulmap.functions.values import is_finite
+from haulmap.operators.network import cost_column
+from haulmap.runtime.scratch import spill
+from haulmap.runtime.threads import together
 
 _SITE_CHECKS = ("null_node", "unknown_node", "no_position")
 CHECKS = {
@@ -19,12 +22,13 @@ CHECKS = {
 
 def failing_rows(road_vertices: DataFrame, road_edges: DataFrame, farms: DataFrame, facilities: DataFrame) -> DataFrame:
     """``table_name, check_name, row_id`` for each of the ``CHECKS`` that a row fails."""
-    failures = [
-        _vertex_failures(road_vertices),
-        _edge_failures(road_edges, road_vertices),
-        _site_failures("farms", farms, "farm_id", road_vertices),
-        _site_failures("facilities", facilities, "facility_id", road_vertices),
-    ]
+    failures = together(
+        farms.sparkSession,
+        lambda: _vertex_failures(road_vertices),
+        lambda: _edge_failures(road_edges, road_vertices),
+        lambda: _site_failures("farms", farms, "farm_id", road_vertices),
+        lambda: _site_failures("facilities", facilities, "facility_id", road_vertices),
+    )
     return reduce(DataFrame.union, failures)
 
 
@@ -41,34 +45,37 @@ def quality_report(failures: DataFrame, **tables: DataFrame) -> DataFrame:
 
 
 def _vertex_failures(vertices: DataFrame) -> DataFrame:
-    shared = vertices.where(is_located()).groupBy("x", "y").count().where("count > 1")
+    shared = spill(vertices.where(is_located()).groupBy("x", "y").count().where("count > 1"))
     checked = vertices.select("vertex_id", "x", "y").join(shared, ["x", "y"], "left")
     return _failures("road_vertices", checked, "vertex_id", no_position=~is_located(), shared_position=F.col("count") > 1)
 
 
 def _edge_failures(edges: DataFrame, vertices: DataFrame) -> DataFrame:
+    cost = cost_column(edges, "haul_cost")
     return _failures(
         "road_edges",
-        _flag_unknown(_flag_unknown(edges, "source_node", vertices), "target_node", vertices),
+        _flag_unknown(edges, vertices, "source_node", "target_node"),
         "edge_id",
         null_end=F.isnull("source_node") | F.isnull("target_node"),
         unknown_end=F.col("unknown_source_node") | F.col("unknown_target_node"),
         self_loop=F.col("source_node") == F.col("target_node"),
-        closed=is_finite("haul_cost") & (F.col("haul_cost") < 0),
-        no_cost=~is_finite("haul_cost"),
+        closed=is_finite(cost) & (cost < 0),
+        no_cost=~is_finite(cost),
     )
 
 
 def _site_failures(name: str, sites: DataFrame, key: str, vertices: DataFrame) -> DataFrame:
-    checked = _flag_unknown(with_position(sites), "node", vertices)
+    checked = _flag_unknown(with_position(sites), vertices, "node")
     return _failures(name, checked, key, null_node=F.isnull("node"), unknown_node=F.col("unknown_node"), no_position=F.isnull("x"))
 
 
-def _flag_unknown(rows: DataFrame, node: str, vertices: DataFrame) -> DataFrame:
-    """Add ``unknown_<node>``. Only the few distinct unknown nodes are joined back to the rows."""
-    used = rows.select(node).dropna().distinct()
-    unknown = used.join(vertices.selectExpr(f"vertex_id AS {node}"), node, "left_anti")
-    return rows.join(unknown.withColumn(f"unknown_{node}", F.lit(True)), node, "left")
+def _flag_unknown(rows: DataFrame, vertices: DataFrame, *columns: str) -> DataFrame:
+    """Add ``unknown_<column>`` per node column. Only the distinct unknown nodes are joined back to the rows."""
+    used = rows.select(F.explode(F.array(*columns)).alias("vertex_id")).dropna().distinct()
+    unknown = spill(used.join(vertices, "vertex_id", "left_anti").withColumn("unknown", F.lit(True)))
+    for column in columns:
+        rows = rows.join(unknown.toDF(column, f"unknown_{column}"), column, "left")
+    return rows
 
 
 def _failures(name: str, rows: DataFrame, key: str, **faults: Column) -> DataFrame:

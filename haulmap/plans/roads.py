@@ -43,10 +43,11 @@ def road_components(roads: DataFrame, vertices: DataFrame) -> DataFrame:
 def island_links(components: DataFrame, vertices: DataFrame, farms: DataFrame) -> DataFrame:
     """``component, n_farms, island_node, main_node, gap_m``: each farmed island's closest tie to the main piece."""
     islands = components.where("NOT is_main").join(farms.groupBy("node").count(), "node")
-    islands = islands.groupBy("component").agg(F.sum("count").alias("n_farms"))
+    islands = spill(islands.groupBy("component").agg(F.sum("count").alias("n_farms")))
     placed = components.join(vertices.where(is_located()).selectExpr("vertex_id AS node", "x", "y"), "node")
     mainland = NeighbourIndex(placed.where("is_main").selectExpr("node AS main_node", "x", "y"), ["main_node"])
-    shores = placed.join(islands, "component").selectExpr("component", "n_farms", "node AS island_node", "x", "y")
+    shores = placed.where("NOT is_main").join(islands, "component")
+    shores = shores.selectExpr("component", "n_farms", "node AS island_node", "x", "y")
     ties = mainland.join(shores).selectExpr("*", "inline(neighbours)").groupBy("component", "n_farms")
     return ties.agg(F.expr("min((distance2, island_node, main_node)) AS tie")).selectExpr(
         "component", "n_farms", "tie.island_node", "tie.main_node", "sqrt(tie.distance2) AS gap_m"
@@ -63,7 +64,7 @@ def critical_roads(chain: SupplyChain) -> DataFrame:
     """
     roads = chain.roads.where("a != b")
     network = Network.build(roads.withColumn("cost", F.lit(1.0)), positions=chain.positions)
-    reached = cheapest_sources(network, chain.nodes_of("exporter").selectExpr("0 AS search", "node"), trace=True)
+    reached = cheapest_sources(network, chain.nodes_of("exporter"), trace=True)
     forest = reached.selectExpr("node", "nullif(labels[0].via, node) AS parent")
     ends = roads.selectExpr("explode(array(a, b)) AS node", "xxhash64(edge_id) AS mark", "edge_id")
     marked = forest.join(ends.groupBy("node").agg(F.bit_xor("mark").alias("mark")), "node")

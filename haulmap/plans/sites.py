@@ -14,12 +14,12 @@ from haulmap.functions.geometry import (
     with_position,
     with_srid,
 )
-from haulmap.functions.values import folded
+from haulmap.functions.values import first_fault, folded
 from haulmap.functions.wkt import is_empty_point_text, points_from_text
 from haulmap.operators.nearest import NeighbourIndex
 from haulmap.operators.proximity import proximity_groups
 from haulmap.plans.routing import STAGES
-from haulmap.runtime.scratch import materialize
+from haulmap.runtime.scratch import materialize, spill
 
 
 class Snapper:
@@ -64,7 +64,7 @@ def submitted_points(submissions: DataFrame) -> DataFrame:
 
 def split_rejects(rows: DataFrame, **faults: Column) -> tuple[DataFrame, DataFrame]:
     """The rows without any of ``faults``, and the others with the name of their first as ``reason``."""
-    judged = rows.withColumn("reason", F.coalesce(*(F.when(fault, name) for name, fault in faults.items())))
+    judged = rows.withColumn("reason", first_fault(**faults))
     return judged.where("reason IS NULL").drop("reason"), judged.where("reason IS NOT NULL")
 
 
@@ -94,6 +94,13 @@ def as_sites(accepted: DataFrame, snapper: Snapper, truncate: bool = True) -> Da
     return with_srid(snapped.drop("x", "y", "distance_m"))
 
 
+def truncation_shifts(points: DataFrame, snapper: Snapper) -> DataFrame:
+    """``submission_id, nearest_node, registered_node`` where cutting a point to whole metres changes its vertex."""
+    exact = snapper.snap(points).selectExpr("submission_id", "x", "y", "node AS nearest_node")
+    shifted = snapper.snap(exact, truncate=True).where("node != nearest_node")
+    return shifted.selectExpr("submission_id", "nearest_node", "node AS registered_node")
+
+
 def latest_site_changes(submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each site's latest usable submission, ties to the highest id, and the unusable ones with a ``reason``."""
     usable, rejected = validate_submissions(submissions, no_site_id=F.isnull("site_id"), no_time=F.isnull("submitted_at"))
@@ -102,7 +109,7 @@ def latest_site_changes(submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def upsert_sites(sites: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply one change per site, and mark each site's ``outcome`` as inserted, updated or kept.
+    """Apply one change per site, and set the ``outcome`` of those sites to inserted or updated.
 
     A site keeps the attributes that changes don't carry, and ignores a change older than its last one.
     """
@@ -110,7 +117,7 @@ def upsert_sites(sites: DataFrame, changes: DataFrame) -> DataFrame:
     changed = changes.drop(*key).columns
     merged = sites.join(changes.select(*key, F.struct(*changed).alias("_new")), key, "full")
     applies = F.expr("_new IS NOT NULL AND (_new.submitted_at, _new.submission_id) >= (submitted_at, submission_id)")
-    outcome = F.when(F.isnull("srid"), "inserted").when(applies, "updated").otherwise("kept")
+    outcome = F.when(F.isnull("srid"), "inserted").when(applies, "updated").otherwise(F.col("outcome"))
     updates = {name: F.when(applies, F.col("_new")[name]).otherwise(F.col(name)) for name in changed}
     return merged.withColumns({**updates, "outcome": outcome}).drop("_new")
 
@@ -154,4 +161,4 @@ def duplicate_farms(farms: DataFrame, radius: float) -> DataFrame:
     placed = with_position(farms).where("x IS NOT NULL").select("farm_id", "x", "y", folded("farm_name").alias("name"))
     grouped = materialize(proximity_groups(placed, "farm_id", radius).selectExpr("farm_id", "group AS group_id", "name"))
     groups = grouped.groupBy("group_id").agg(F.count("*").alias("n_farms"), F.count_distinct("name").alias("n_names"))
-    return grouped.join(groups.where("n_farms > 1"), "group_id").select("farm_id", "group_id", "n_farms", "n_names")
+    return grouped.join(spill(groups.where("n_farms > 1")), "group_id").select("farm_id", "group_id", "n_farms", "n_names")

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -9,6 +12,15 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -18,7 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and context.master.partition("[")[0] != "local":
+        if not folder and not is_local(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="haulmap-"))
     return context.getCheckpointDir()
@@ -38,23 +50,50 @@ def materialize(rows: DataFrame) -> DataFrame:
 def spill(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table.
 
-    This is slower to start than ``materialize``, but later scans prune columns and row groups, and
-    the planner sees the table's true size when it chooses a join.
+    This is slower to start than ``materialize``, but later scans prune columns and row groups, and the
+    planner sees the table's true size. It is how a small side is prepared for a join on a crowded key:
+    Spark then broadcasts it if it fits, and otherwise splits the crowded partitions of the other side,
+    which it cannot do when joining straight onto an aggregate.
     """
     path = scratch_path(rows.sparkSession, "table")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(path)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def measured(rows: DataFrame, keep=materialize, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Store ``rows`` with ``keep`` and evaluate SQL ``aggregates`` over them in the same job."""
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the scratch tables that were spilled inside it.
+
+    Spark removes checkpoints itself if ``spark.cleaner.referenceTracking.cleanCheckpoints`` is set.
+    """
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for path in made:
+            file_system, location = hadoop_path(spark, path)
+            file_system.delete(location, True)
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system on which Spark finds ``path``, and the path as that file system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def measured(rows: DataFrame, store: Store = materialize, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Store ``rows`` with ``store`` and evaluate SQL ``aggregates`` over them in the same job."""
     observation = Observation()
     metrics = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
-    stored = keep(rows.observe(observation, *metrics))
+    stored = store(rows.observe(observation, *metrics))
     return stored, observation.get
 
 
-def counted(rows: DataFrame, keep=materialize) -> tuple[DataFrame, int]:
-    """Store ``rows`` with ``keep`` and count them in the same job."""
-    stored, metrics = measured(rows, keep, n_rows="count(*)")
+def counted(rows: DataFrame, store: Store = materialize) -> tuple[DataFrame, int]:
+    """Store ``rows`` with ``store`` and count them in the same job."""
+    stored, metrics = measured(rows, store, n_rows="count(*)")
     return stored, metrics["n_rows"]

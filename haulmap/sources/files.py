@@ -5,22 +5,24 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from haulmap.runtime.scratch import hadoop_path
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob ``pattern``, sorted."""
-    file_system, location = _resolve(spark, pattern)
+    file_system, location = hadoop_path(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
 def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None:
     """Store ``record`` as a JSON file."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = hadoop_path(spark, path)
     stream = file_system.create(location, True)
     try:
         stream.write(json.dumps(record, indent=2).encode())
@@ -30,7 +32,7 @@ def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None
 
 def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """The record at ``path``, or ``None`` if there is none or its writer stopped halfway."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = hadoop_path(spark, path)
     if not file_system.exists(location):
         return None
     stream = file_system.open(location)
@@ -40,8 +42,3 @@ def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
         return None
     finally:
         stream.close()
-
-
-def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

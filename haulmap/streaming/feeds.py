@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from haulmap.runtime.scratch import measured
+from haulmap.runtime.scratch import measured, scratch_scope
 from haulmap.sources import files
 from haulmap.sources.schemas import declared_schema
 from haulmap.sources.tables import Inputs, Outputs, empty_table
@@ -30,8 +30,13 @@ def follow(
 
     The stream looks for new files at the interval ``every``. Without one it stops when it has caught up.
     """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            handle(batch, batch_id)
+
     arrivals = spark.readStream.schema(declared_schema(feed)).option("maxFilesPerTrigger", max_files_per_batch)
-    writer = arrivals.parquet(inbox).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = arrivals.parquet(inbox).writeStream.foreachBatch(handle_and_tidy).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from haulmap.runtime.session import RECOMMENDED_SETTINGS
 from haulmap.runtime.tasks import TASK_ROWS_SETTING
 
 pytest.register_assert_rewrite("tests.support")
@@ -15,6 +16,7 @@ pytest.register_assert_rewrite("tests.support")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=RECOMMENDED_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")

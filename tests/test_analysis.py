@@ -10,8 +10,9 @@ from haulmap.database_analysis import DatabaseAnalysis
 from haulmap.jobs import analysis
 from haulmap.plans.chain import SupplyChain
 from haulmap.sources.database import Database
+from haulmap.sources.tables import Inputs
 from tests.support.compare import rows
-from tests.support.inputs import NAN, write_inputs
+from tests.support.inputs import NAN, frame, write_inputs
 
 BIG = 2**62
 EDGES = [(n, BIG + n, BIG + n + 1, 1.0) for n in range(5)] + [(9, BIG, BIG + 5, NAN)]
@@ -28,7 +29,8 @@ FARMS = [
 
 @pytest.fixture
 def folder(tmp_path):
-    return write_inputs(tmp_path / "in", road_edges=EDGES, farms=FARMS, facilities=FACILITIES)
+    vertices = [(BIG + n, 10.0 * n, 0.0) for n in range(6)]
+    return write_inputs(tmp_path / "in", road_vertices=vertices, road_edges=EDGES, farms=FARMS, facilities=FACILITIES)
 
 
 def files_in(folder) -> dict:
@@ -94,22 +96,31 @@ def test_the_point_export_reads_back_with_its_finite_points(spark, folder):
 def test_a_database_keeps_values_and_its_results_are_replaced(spark, folder, task_rows):
     chain = SupplyChain.read(spark, folder)
     job = DatabaseAnalysis(spark, Database.embedded(spark), ["plots", "depots", "mills", "roasters", "ports"])
-    job.load(chain.edges, chain.farms, chain.facilities)
+    job.load(Inputs(spark, folder))
     job.database.replace(job.cost_table, chain.edges)
     farm_costs, assignments = job.run()
     assert rows(farm_costs.select(chain.farms.columns)) == rows(chain.farms.where("node IS NOT NULL"))
     assert rows(assignments, "farm_id", "hub_node") == [(BIG + n, BIG + 2) for n in range(1, 6)]
 
     task_rows(4)
-    job.database.append("plots", chain.farms)
-    in_parallel = job.database.read(spark, "plots", "node")
-    assert (in_parallel.count(), in_parallel.rdd.getNumPartitions()) == (12, 1)
-    assert job.database.read(spark, "(SELECT * FROM plots) chosen", "farm_id").rdd.getNumPartitions() == 3
+    in_parallel = job.database.read(spark, "(SELECT * FROM plots) chosen", "farm_id")
+    assert (in_parallel.count(), in_parallel.rdd.getNumPartitions()) == (6, 2)
     job.database.replace("depots", chain.facilities.drop("node"))
     with pytest.raises(ValueError, match="node is missing"):
         job.run()
 
 
+def test_sites_registered_in_a_database_join_its_next_analysis(spark, folder):
+    job = DatabaseAnalysis(spark, Database.embedded(spark), vertex_table="vertices", catchment_table="catchments")
+    job.load(Inputs(spark, folder))
+    rejected = job.register(frame(spark, [(1, "farm", 7, 8.0, 6.0), (2, "port", 8, 0.0, 0.0)], "site_submissions"))
+    farm_costs, _ = job.run()
+    assert rows(rejected, "submission_id", "reason") == [(2, "unknown_stage")]
+    assert rows(farm_costs.where("farm_id = 7"), "node", "geom", "total_cost") == [(BIG + 1, [(8, 6)], 4)]
+    outline = "MULTIPOLYGON (((0.0 0.0, 8.0 0.0, 8.0 6.0, 0.0 6.0, 0.0 0.0)))"
+    assert rows(job.database.read(spark, "catchments", "hub_node")) == [(BIG + 2, outline, 32615)]
+
+
 def test_the_command_line_passes_options_to_the_job(spark, folder, tmp_path):
     cli.main(["routes_for_custom_stages", folder, "--stages", "hub", "roaster", "--result", f"{tmp_path}/result"])
     assert rows(spark.read.parquet(f"{tmp_path}/result"), "to_stage", "cost") == [("roaster", 2)]
