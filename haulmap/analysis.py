@@ -13,6 +13,7 @@ from haulmap.operators.grid import Grid
 from haulmap.operators.idw import Weighting, interpolate
 from haulmap.plans.catchments import outline_hubs, unoutlined_hubs, with_measures
 from haulmap.plans.chain import SupplyChain
+from haulmap.plans.routing import FIRST_LEG
 from haulmap.plans.surfaces import cost_samples
 from haulmap.runtime.scratch import counted, materialize
 from haulmap.runtime.threads import together
@@ -60,7 +61,7 @@ class AnalysisRun:
         self.run_id = run_id or uuid.uuid4().hex
         if not re.fullmatch(r"[\w-]+", self.run_id):
             raise ValueError(f"a run id may hold only letters, digits, - and _, not {run_id!r}")
-        if tuple(chain.stages[:2]) != ("farm", "hub"):
+        if tuple(chain.stages[:2]) != FIRST_LEG:
             raise ValueError("the analysis needs a chain that starts with farm and hub")
         self.spark = chain.edges.sparkSession
         self.outputs = Outputs(self.spark, out_dir)

@@ -51,8 +51,8 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--result", help="a new Parquet folder for the result, instead of showing its first rows")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            flag = f"--{parameter.name.replace('_', '-')}"
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **_reading(parameter.annotation))
+            flag, reading = f"--{parameter.name.replace('_', '-')}", _reading(parameter.annotation)
+            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
     return parser
 
 

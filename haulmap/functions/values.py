@@ -6,6 +6,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROSECONDS_PER_DAY = 24 * 60 * 60 * 1_000_000
+
 
 def as_column(value: Column | str) -> Column:
     """``value`` itself, or the column that it names."""
@@ -39,6 +41,13 @@ def first_fault(**faults: Column) -> Column:
     return F.coalesce(*(F.when(fault, name) for name, fault in faults.items()))
 
 
+def utc_date(moment: Column | str) -> Column:
+    """The date of a timestamp in UTC, whatever the session's time zone."""
+    micros = F.unix_micros(moment)
+    midnight = micros - F.pmod(micros, F.lit(MICROSECONDS_PER_DAY))
+    return F.date_from_unix_date((midnight / MICROSECONDS_PER_DAY).cast("int"))
+
+
 def folded(text: Column | str) -> Column:
     """Hand-typed text made comparable: no outer spaces and lower case, but accents kept."""
     return F.lower(F.trim(text))

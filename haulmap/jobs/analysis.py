@@ -88,7 +88,10 @@ def analysis_resume(spark: SparkSession, data_dir: str, out_dir: str | None = No
     }
     audits = (
         run.read(name).selectExpr(
-            f"'{name}' AS output_name", "count(*) AS n_rows", f"count(DISTINCT {key}) AS n_keys", f"sum({cost}) AS cost_sum"
+            f"'{name}' AS output_name",
+            "count(*) AS n_rows",
+            f"count(DISTINCT {key}) AS n_keys",
+            f"sum({cost}) AS cost_sum",
         )
         for name, (key, cost) in keys_and_costs.items()
     )
@@ -105,7 +108,8 @@ def analysis_over_database(
     analysis = DatabaseAnalysis(spark, Database(url, options or {}) if url else Database.embedded(spark))
     analysis.load(Inputs(spark, data_dir))
     farm_costs, assignments = analysis.run()
-    return assignments.select("farm_id", "farm_node", "hub_node").join(farm_costs.select("farm_id", "total_cost"), "farm_id")
+    both = assignments.join(farm_costs, "farm_id")
+    return both.select("farm_id", "farm_node", "hub_node", "total_cost")
 
 
 def analysis_after_registration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -115,7 +119,8 @@ def analysis_after_registration(spark: SparkSession, data_dir: str, out_dir: str
     after = before.with_sites(*split_layers(layers))
     routes = AnalysisRun(after, outputs.folder).write([FARM_COSTS]).routes
     old = before.routes.selectExpr("farm_node", "total_cost AS old_total_cost")
-    return after.with_routes(routes).counted_routes.select("farm_node", "n_farms", "hub_node", "total_cost").join(old, "farm_node", "left")
+    new = after.with_routes(routes).counted_routes.select("farm_node", "n_farms", "hub_node", "total_cost")
+    return new.join(old, "farm_node", "left")
 
 
 def analysis_from_raw_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -21,7 +21,9 @@ def catchment_fixed_alpha(spark: SparkSession, data_dir: str, alpha_m2: float =
     """Outline all hubs at one tightness, so that outlines are comparable; they may have holes and parts."""
     outlines = catchments.outline_hubs(SupplyChain.read(spark, data_dir).assignments, alpha_m2)
     described = catchments.with_measures(outlines.where("geom IS NOT NULL")).withColumn("wkt", multipolygon_text())
-    return described.selectExpr("hub_node", "n_triangles", "bigint(size(geom)) AS n_parts", "n_outside", "area_m2", "perimeter_m", "wkt")
+    return described.selectExpr(
+        "hub_node", "n_triangles", "bigint(size(geom)) AS n_parts", "n_outside", "area_m2", "perimeter_m", "wkt"
+    )
 
 
 def catchment_convex_hulls(spark: SparkSession, data_dir: str) -> DataFrame:

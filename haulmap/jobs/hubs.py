@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from haulmap.operators.network import Network, open_roads
-from haulmap.plans import hubs
+from haulmap.plans import balancing, consolidation, hubs, new_hubs
 from haulmap.plans.chain import SupplyChain
 from haulmap.plans.sites import Snapper, submitted_points
 from haulmap.runtime.scratch import materialize
@@ -33,22 +33,23 @@ def hub_closure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def candidate_hub_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every submitted hub location by how much it alone would cut the farms' first-leg costs."""
     candidates, gains = _candidates_and_gains(spark, data_dir)
-    return candidates.toDF("candidate_node").join(hubs.candidate_savings(gains), "candidate_node", "left").fillna(0)
+    savings = new_hubs.candidate_savings(gains)
+    return candidates.toDF("candidate_node").join(savings, "candidate_node", "left").fillna(0)
 
 
 def new_hub_selection(spark: SparkSession, data_dir: str, max_picks: int = 10) -> DataFrame:
     """Choose new hubs from the submitted ones, each time the one that cuts first-leg costs the most."""
-    return hubs.pick_new_hubs(_candidates_and_gains(spark, data_dir)[1], max_picks)
+    return new_hubs.pick_new_hubs(_candidates_and_gains(spark, data_dir)[1], max_picks)
 
 
 def balanced_hub_assignment(spark: SparkSession, data_dir: str, headroom: int = 2, tolerance: float = 0.1) -> DataFrame:
     """Spread the farms so that no hub has over ``headroom`` times its share, at nearly the lowest cost."""
-    return hubs.balance_hubs(SupplyChain.read(spark, data_dir), headroom, tolerance)
+    return balancing.balance_hubs(SupplyChain.read(spark, data_dir), headroom, tolerance)
 
 
 def hub_consolidation(spark: SparkSession, data_dir: str, keep_share: float = 0.5) -> DataFrame:
     """Choose which hubs to keep so that the farms' totals rise least; return each hub's load before and after."""
-    return hubs.consolidate_hubs(SupplyChain.read(spark, data_dir), keep_share)
+    return consolidation.consolidate_hubs(SupplyChain.read(spark, data_dir), keep_share)
 
 
 def _network_and_facilities(spark: SparkSession, data_dir: str) -> tuple[Network, DataFrame]:
@@ -62,4 +63,4 @@ def _candidates_and_gains(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     proposals = submitted_points(inputs.feed("site_submissions").where("stage = 'hub'"))
     nodes = Snapper(inputs["road_vertices"]).snap(proposals).select("node").distinct()
     candidates = materialize(nodes.join(chain.nodes_of("hub"), "node", "left_anti"))
-    return candidates, hubs.candidate_gains(chain, candidates)
+    return candidates, new_hubs.candidate_gains(chain, candidates)

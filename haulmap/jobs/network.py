@@ -7,7 +7,7 @@ from haulmap.operators.pruning import contract_network
 from haulmap.plans import roads, scenarios
 from haulmap.plans.chain import SupplyChain, stage_nodes
 from haulmap.plans.edge_costs import cost_history
-from haulmap.plans.roads import TrackTopology
+from haulmap.plans.tracks import TrackTopology, highest_id, tie_tracks
 from haulmap.sources.tables import Inputs, Outputs
 
 # Every column in which a node id can occur; a new node must differ from all of them.
@@ -80,5 +80,5 @@ def edge_cost_history(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _track_topology(inputs: Inputs) -> TrackTopology:
-    in_use = (inputs[table].select(columns) for table, columns in _NODE_COLUMNS.items() if inputs.get(table))
-    return TrackTopology.build(inputs["road_tracks"], inputs["road_vertices"], roads.highest_node(*in_use))
+    in_use = (inputs[table].select(columns) for table, columns in _NODE_COLUMNS.items() if inputs.has(table))
+    return tie_tracks(inputs["road_tracks"], inputs["road_vertices"], highest_id(*in_use))

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from haulmap.plans import models, reports
 from haulmap.plans.chain import SupplyChain
@@ -30,7 +29,9 @@ def supply_cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.supply_curve(SupplyChain.read(spark, data_dir).farm_costs)
 
 
-def cost_quantiles_approx(spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99)) -> DataFrame:
+def cost_quantiles_approx(
+    spark: SparkSession, data_dir: str, percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99)
+) -> DataFrame:
     """Estimate the spread of farm costs behind each exporter, for dashboards and map legends."""
     return reports.exporter_percentiles(SupplyChain.read(spark, data_dir).routed_farms(), percentiles)
 
@@ -38,8 +39,7 @@ def cost_quantiles_approx(spark: SparkSession, data_dir: str, percentiles: Seque
 def edge_cost_imputation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the edges with missing costs filled in and marked; return the held-out and filled predictions."""
     edges = models.impute_edge_costs(Inputs(spark, data_dir)["road_edges"])
-    filled = {"haul_cost": F.expr("if(role = 'missing', predicted_cost, haul_cost)"), "is_imputed": F.col("role") == "missing"}
-    Outputs(spark, out_dir).replace("imputed_edges", edges.withColumns(filled).drop("role", "predicted_cost"))
+    Outputs(spark, out_dir).replace("imputed_edges", models.filled_edges(edges))
     return edges.where("role IN ('test', 'missing')").selectExpr(
         "edge_id", "role", "if(role = 'test', haul_cost, NULL) AS actual_cost", "predicted_cost"
     )

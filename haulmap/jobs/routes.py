@@ -27,7 +27,9 @@ def cost_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return Outputs(spark, out_dir).replace("cost_matrix", matrix.orderBy("origin", "cost", "destination"))
 
 
-def routes_by_cost_expression(spark: SparkSession, data_dir: str, cost: str = "haul_cost + 4 * travel_min") -> DataFrame:
+def routes_by_cost_expression(
+    spark: SparkSession, data_dir: str, cost: str = "haul_cost + 4 * travel_min"
+) -> DataFrame:
     """Route the chain with a SQL formula over the edge columns as the cost; by default money plus priced time."""
     return SupplyChain.read(spark, data_dir, cost=cost).find_routes()
 
@@ -37,7 +39,9 @@ def routes_with_same_node_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     return SupplyChain.read(spark, data_dir, same_node_legs=True).find_routes()
 
 
-def routes_for_custom_stages(spark: SparkSession, data_dir: str, stages: Sequence[str] = ("farm", "mill", "exporter")) -> DataFrame:
+def routes_for_custom_stages(
+    spark: SparkSession, data_dir: str, stages: Sequence[str] = ("farm", "mill", "exporter")
+) -> DataFrame:
     """Route a chain through the given stages, and return one row per leg of each complete route."""
     legs = route_legs(SupplyChain.read(spark, data_dir, stages=stages).find_routes(), stages)
     return legs.select(f"{stages[0]}_node", "leg", "to_stage", "origin", "destination", "cost", "running_cost")

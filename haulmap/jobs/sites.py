@@ -40,7 +40,8 @@ def merge_site_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Upsert each site's latest submitted position into one site table; return the table with outcomes."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     snapper = Snapper(inputs["road_vertices"])
-    table = KeyedTable(outputs, "current_sites", ["stage", "site_id"], sites.site_layers(inputs["farms"], inputs["facilities"]).withColumn("outcome", F.lit("kept")))
+    initial = sites.site_layers(inputs["farms"], inputs["facilities"]).withColumn("outcome", F.lit("kept"))
+    table = KeyedTable(outputs, "current_sites", ["stage", "site_id"], initial)
     latest, unusable = sites.latest_site_changes(inputs.feed("site_submissions"))
     outputs.replace("unusable_changes", unusable)
     table.merge(sites.as_sites(latest, snapper, truncate=False), sites.upsert_sites)
@@ -52,7 +53,8 @@ def resnap_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     keys = {"farms": "farm_id", "facilities": "facility_id"}
     farms, facilities = (
-        inputs[table].selectExpr(f"'{table}' AS table_name", f"{key} AS site_id", "node", "geom") for table, key in keys.items()
+        inputs[table].selectExpr(f"'{table}' AS table_name", f"{key} AS site_id", "node", "geom")
+        for table, key in keys.items()
     )
     corrections = sites.node_corrections(farms.union(facilities), Snapper(inputs["road_vertices"]))
     corrections = outputs.replace("node_corrections", corrections)
@@ -67,7 +69,8 @@ def import_point_layers(spark: SparkSession, data_dir: str, out_dir: str | None
     outputs = Outputs(spark, out_dir)
     accepted, rejected = import_features(Inputs(spark, data_dir), outputs)
     stored = outputs.replace("features", accepted, ["stage"]).withColumn("status", F.lit("ok"))
-    return sites.describe_features(stored).unionByName(rejected.select("feature_id", "stage", "status"), allowMissingColumns=True)
+    verdicts = rejected.select("feature_id", "stage", "status")
+    return sites.describe_features(stored).unionByName(verdicts, allowMissingColumns=True)
 
 
 def duplicate_farm_groups(spark: SparkSession, data_dir: str, radius_m: float = 5.0) -> DataFrame:

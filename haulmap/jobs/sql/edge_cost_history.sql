@@ -9,6 +9,7 @@ WITH states AS (
     QUALIFY valid_from IS NULL
          OR haul_cost IS DISTINCT FROM lag(haul_cost) OVER (PARTITION BY edge_id ORDER BY valid_from NULLS FIRST)
 )
-SELECT edge_id, row_number() OVER in_time::INT AS version, haul_cost, valid_from, lead(valid_from) OVER in_time AS valid_to
+SELECT edge_id, row_number() OVER in_time::INT AS version, haul_cost, valid_from,
+       lead(valid_from) OVER in_time AS valid_to
 FROM changes
 WINDOW in_time AS (PARTITION BY edge_id ORDER BY valid_from NULLS FIRST)

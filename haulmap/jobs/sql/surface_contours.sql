@@ -10,7 +10,8 @@ WITH squares AS (
     FROM squares, range(1, 5) AS ks(k)
 ), crossings AS (
     -- Crossings are listed so that each consecutive two lie around a corner that is cut off.
-    SELECT level, list([p.x + (q.x - p.x) * (level - p.z) / (q.z - p.z), p.y + (q.y - p.y) * (level - p.z) / (q.z - p.z)]
+    SELECT level, list([p.x + (q.x - p.x) * (level - p.z) / (q.z - p.z),
+                        p.y + (q.y - p.y) * (level - p.z) / (q.z - p.z)]
                        ORDER BY if((first >= level) = (mean >= level), k, k % 4)) AS ends
     FROM sides WHERE (p.z >= level) <> (q.z >= level)
     GROUP BY u, v, level

@@ -15,7 +15,9 @@ from haulmap.streaming.road_costs import CurrentEdges, CurrentFarmCosts
 from haulmap.streaming.submissions import DailyCounts, FarmQuotes, SiteRegistry
 
 
-def stream_register_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_deliveries: int = 3) -> DataFrame:
+def stream_register_sites(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_deliveries: int = 3
+) -> DataFrame:
     """Register sites as their submissions arrive, storing each submission exactly once."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     registry = SiteRegistry(outputs, inputs["road_vertices"])
@@ -23,7 +25,9 @@ def stream_register_sites(spark: SparkSession, data_dir: str, out_dir: str | Non
     return with_position(registry.sites.read()).select("submission_id", "stage", "site_id", "node", "x", "y")
 
 
-def stream_price_new_farms(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_deliveries: int = 3) -> DataFrame:
+def stream_price_new_farms(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_deliveries: int = 3
+) -> DataFrame:
     """Quote a hub and a total cost for every new farm as its submission arrives."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     pricing = FarmQuotes(outputs, inputs["road_edges"], inputs["facilities"], inputs["road_vertices"])
@@ -31,7 +35,9 @@ def stream_price_new_farms(spark: SparkSession, data_dir: str, out_dir: str | No
     return pricing.quotes.read().drop("batch")
 
 
-def stream_daily_submissions(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_deliveries: int = 3) -> DataFrame:
+def stream_daily_submissions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_deliveries: int = 3
+) -> DataFrame:
     """Keep daily counts per stage of submissions, unusable positions and late arrivals."""
     outputs = Outputs(spark, out_dir)
     counts = DailyCounts(outputs)
@@ -39,7 +45,9 @@ def stream_daily_submissions(spark: SparkSession, data_dir: str, out_dir: str |
     return counts.read()
 
 
-def stream_merge_edge_costs(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_deliveries: int = 3) -> DataFrame:
+def stream_merge_edge_costs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_deliveries: int = 3
+) -> DataFrame:
     """Keep the edge table current by merging road cost changes, late and repeated ones included."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     edges = CurrentEdges(outputs, inputs["road_edges"])
@@ -47,7 +55,9 @@ def stream_merge_edge_costs(spark: SparkSession, data_dir: str, out_dir: str | N
     return edges.table.read().select("edge_id", "source_node", "target_node", "haul_cost", "update_id", "changed_at")
 
 
-def stream_refresh_farm_costs(spark: SparkSession, data_dir: str, out_dir: str | None = None, n_deliveries: int = 3) -> DataFrame:
+def stream_refresh_farm_costs(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_deliveries: int = 3
+) -> DataFrame:
     """Keep the farm costs current while road costs rise, fall, close and reopen."""
     outputs = Outputs(spark, out_dir)
     costs = CurrentFarmCosts(outputs, SupplyChain.read(spark, data_dir))

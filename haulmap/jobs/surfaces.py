@@ -72,7 +72,9 @@ def fine_cost_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fine_surface(spark, data_dir).drop("x", "y")
 
 
-def surface_tile_pyramid(spark: SparkSession, data_dir: str, out_dir: str | None = None, top_level: int = 4) -> DataFrame:
+def surface_tile_pyramid(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, top_level: int = 4
+) -> DataFrame:
     """Store the fine raster and its coarser overviews as tiles for map viewers; return a row per tile."""
     cell_m = F.pow(F.lit(2), "level") * FINE_CELL_M
     tiles = pack_tiles(surfaces.overviews(_fine_surface(spark, data_dir), top_level), cell_m, cell_m)
@@ -105,7 +107,9 @@ def surface_contours(spark: SparkSession, data_dir: str, out_dir: str | None = N
     # Six decimals keep rounding noise on a level stretch from drawing lines of its own.
     raster = _fine_surface(spark, data_dir).withColumn("value", F.round("value", 6))
     segments = Outputs(spark, out_dir).replace("contours", with_srid(contour_segments(raster, FINE_CELL_M, interval)))
-    return segments.groupBy("level").agg(F.count("*").alias("n_segments"), F.expr("sum(hypot(x2 - x1, y2 - y1)) AS length_m"))
+    return segments.groupBy("level").agg(
+        F.count("*").alias("n_segments"), F.expr("sum(hypot(x2 - x1, y2 - y1)) AS length_m")
+    )
 
 
 def cost_band_polygons(

@@ -15,15 +15,12 @@ from pyspark.sql import functions as F
 from haulmap.functions.geometry import MULTIPOLYGON
 from haulmap.operators import delaunay
 from haulmap.operators.components import lowest_connected
-from haulmap.operators.rings import SIDE, multipolygons
+from haulmap.operators.mesh import ALPHA_SLACK, Mesh
 from haulmap.operators.spatial_blocks import SpatialBlocks
-from haulmap.runtime.columns import Columns, arrays, columns_of, dense_ids, paired
-from haulmap.runtime.scratch import counted, materialize, measured
+from haulmap.runtime.columns import Columns, arrays, columns_of, paired
+from haulmap.runtime.scratch import counted, materialize, measured, spill
 from haulmap.runtime.tasks import map_whole_groups, task_count, task_rows
 
-# A chosen alpha also keeps triangles this much larger, so equal circles stand or fall together.
-ALPHA_SLACK = 1 + 1e-9
-
 _OUTLINE = f"group bigint, alpha double, geom {MULTIPOLYGON}"
 _COUNTS = "n_points bigint, n_triangles bigint, n_outside bigint"
 
@@ -50,7 +47,7 @@ def alpha_shapes(points: DataFrame, alpha: float | None = None) -> DataFrame:
     )
     if n_points > task_rows(spark):
         sizes = points.groupBy("group").agg(F.count("*").alias("n_points"))
-        huge, total = measured(sizes.where(f"n_points > {task_rows(spark)}"), points="sum(n_points)")
+        huge, total = measured(sizes.where(f"n_points > {task_rows(spark)}"), spill, points="sum(n_points)")
         if total["points"]:
             split = _outline_in_blocks(points.join(huge, "group", "left_semi"), total["points"], huge, alpha)
             return outline(points.join(huge, "group", "left_anti")).unionByName(split)
@@ -64,7 +61,7 @@ def _outline_points(points: pa.Table, alpha: float | None) -> Columns:
     triangles, _ = delaunay.triangulate(point, group)
     radius2 = delaunay.circumcircles(point[triangles])[1]
     start, end = triangles.ravel(), np.roll(triangles, -1, axis=1).ravel()
-    mesh = _Mesh(point, group, start, end, np.repeat(np.arange(len(triangles)), 3), radius2)
+    mesh = Mesh(point, group, start, end, np.repeat(np.arange(len(triangles)), 3), radius2)
     alphas, kept, geom = mesh.outline(alpha)
     flat = np.bincount(mesh.patch_group, minlength=len(keys)) == 0
     return {
@@ -80,52 +77,53 @@ def _outline_points(points: pa.Table, alpha: float | None) -> Columns:
 def _outline_in_blocks(points: DataFrame, n_points: int, sizes: DataFrame, alpha: float | None) -> DataFrame:
     layout = SpatialBlocks.fit(points, n_points, task_count(points.sparkSession, n_points))
     triangles = delaunay.triangulate_in_blocks(points, layout)
-    ends = (f"(x{a} AS x1, y{a} AS y1, x{b} AS x2, y{b} AS y2)" for a, b in ((1, 2), (2, 3), (3, 1)))
-    sides = triangles.selectExpr("group", "cell", "triangle AS patch", "radius2", f"inline(array({', '.join(ends)}))")
-
-    # No alpha below the one that first touches every point can be chosen, so all up to it is kept.
-    corners = sides.groupBy("group", "x1", "y1").agg(F.min("radius2").alias("radius2"))
-    floor = F.max("radius2") if alpha is None else F.lit(float(alpha))
-    sides = sides.join(materialize(corners.groupBy("group").agg(floor.alias("floor"))), "group")
-    if alpha is not None:
-        sides = sides.where("radius2 <= floor")
-    sides = sides.withColumn("radius2", F.greatest("radius2", "floor"))
-
-    def rising_to(depth: int, dissolved: DataFrame, below: int) -> DataFrame:
-        risen = dissolved.withColumn("cell", F.shiftright("cell", below - depth))
-        return risen.union(sides.where(f"shiftright(cell, {depth}) = 1"))
-
-    dissolved, below = sides.limit(0), layout.depth
-    for depth in delaunay.merge_schedule(layout)[:-1]:
-        cells = rising_to(depth, dissolved, below)
-        dissolved = map_whole_groups(cells, ["group", "cell"], _dissolve, cells.schema, n_tasks=2**depth)
-        below = depth
-    work = partial(_outline_patches, alpha=alpha)
-    outlines = materialize(map_whole_groups(rising_to(0, dissolved, below), ["group"], work, _OUTLINE))
+    ends = ", ".join(f"(x{a} AS x1, y{a} AS y1, x{b} AS x2, y{b} AS y2)" for a, b in ((1, 2), (2, 3), (3, 1)))
+    sides = triangles.selectExpr("group", "cell", "triangle AS patch", "radius2", f"inline(array({ends}))")
+    corners = materialize(sides.groupBy("group", "x1", "y1").agg(F.min("radius2").alias("radius2")).drop("x1", "y1"))
+    if alpha is None:
+        # No alpha below the one that first touches every point can be chosen, so all up to it is kept.
+        sides = sides.join(spill(corners.groupBy("group").agg(F.max("radius2").alias("floor"))), "group")
+    else:
+        sides = sides.withColumn("floor", F.lit(float(alpha))).where("radius2 <= floor")
+    patches = _dissolve_in_blocks(sides.withColumn("radius2", F.greatest("radius2", "floor")), layout)
+    outlines = spill(map_whole_groups(patches, ["group"], partial(_outline_patches, alpha=alpha), _OUTLINE))
 
     limit = F.col("alpha") * ALPHA_SLACK if alpha is None else F.lit(float(alpha))
-    sized = triangles.selectExpr("group", "radius2", "true AS is_triangle")
-    sized = sized.union(corners.selectExpr("group", "radius2", "false"))
-    counts = sized.join(outlines.drop("geom"), "group", "left").groupBy("group")
-    counts = counts.agg(
-        F.count_if(F.col("is_triangle") & (F.col("radius2") <= limit)).alias("n_triangles"),
-        F.count_if(~F.col("is_triangle") & (F.col("radius2") > limit)).alias("n_outside"),
+    counts = (
+        triangles.selectExpr("group", "radius2", "true AS is_triangle")
+        .union(corners.selectExpr("group", "radius2", "false AS is_triangle"))
+        .join(outlines.select("group", "alpha"), "group", "left")
+        .withColumn("is_kept", F.col("radius2") <= limit)
+        .groupBy("group")
+        .agg(
+            F.expr("count_if(is_triangle AND is_kept) AS n_triangles"),
+            F.expr("count_if(NOT is_triangle AND NOT is_kept) AS n_outside"),
+        )
     )
     nothing_kept = F.col("n_triangles") == 0
-    joined = sizes.join(outlines, "group", "left").join(counts, "group", "left")
-    return joined.withColumns(
-        {
-            "alpha": F.when(nothing_kept, limit).otherwise(F.col("alpha")),
-            "geom": F.when(nothing_kept, F.array()).otherwise(F.col("geom")),
-            "n_triangles": F.coalesce("n_triangles", F.lit(0)),
-            "n_outside": F.coalesce("n_outside", "n_points"),
-        }
-    )
+    filled = {
+        "alpha": F.when(nothing_kept, limit).otherwise(F.col("alpha")),
+        "geom": F.when(nothing_kept, F.array()).otherwise(F.col("geom")),
+        "n_triangles": F.coalesce("n_triangles", F.lit(0)),
+        "n_outside": F.coalesce("n_outside", "n_points"),
+    }
+    return sizes.join(outlines, "group", "left").join(counts, "group", "left").withColumns(filled)
+
+
+def _dissolve_in_blocks(sides: DataFrame, layout: SpatialBlocks) -> DataFrame:
+    """Dissolve the sides cell by cell up the layout. A triangle joins in at the cell where it became final."""
+    patches, below = sides.limit(0), layout.depth
+    for depth in delaunay.merge_schedule(layout):
+        risen = patches.withColumn("cell", F.shiftright("cell", below - depth))
+        patches, below = risen.union(sides.where(f"shiftright(cell, {depth}) = 1")), depth
+        if depth:
+            patches = map_whole_groups(patches, ["group", "cell"], _dissolve, patches.schema, n_tasks=2**depth)
+    return patches
 
 
 def _dissolve(sides: pa.Table) -> Columns:
     """Merge neighbouring patches that are both sure to be kept, and drop the sides between them."""
-    mesh = _Mesh.from_sides(sides)
+    mesh = Mesh.from_sides(sides)
     patch, radius2, floor = arrays(sides, "patch", "radius2", "floor")
     inner = (mesh.opposite >= 0) & (radius2 == floor) & (radius2[mesh.opposite] == floor)
     root = lowest_connected(len(mesh.radius2), mesh.patch[inner], mesh.patch[mesh.opposite[inner]])
@@ -133,80 +131,5 @@ def _dissolve(sides: pa.Table) -> Columns:
 
 
 def _outline_patches(sides: pa.Table, alpha: float | None) -> Columns:
-    alphas, _, geom = _Mesh.from_sides(sides).outline(alpha)
+    alphas, _, geom = Mesh.from_sides(sides).outline(alpha)
     return {"group": np.unique(sides["group"]), "alpha": alphas, "geom": geom}
-
-
-class _Mesh:
-    """Patches, each a triangle or several merged ones, given by their directed sides.
-
-    ``point`` and the sorted ``group`` are per point; ``start``, ``end`` and ``patch`` are per side;
-    ``radius2`` is per patch.
-    """
-
-    def __init__(self, point, group, start, end, patch, radius2):
-        self.point, self.group, self.n_groups = point, group, group[-1] + 1
-        self.start, self.end, self.patch, self.radius2 = start, end, patch, radius2
-        self.opposite = delaunay.opposite_sides(start, end)
-        self.patch_group = np.empty(len(radius2), dtype=np.int64)
-        self.patch_group[patch] = group[start]
-
-    @classmethod
-    def from_sides(cls, sides: pa.Table) -> "_Mesh":
-        key, patch, radius2, x1, y1, x2, y2 = arrays(sides, "group", "patch", "radius2", *SIDE)
-        group, x, y = np.tile(dense_ids(key)[0], 2), np.append(x1, x2), np.append(y1, y2)
-        ends, first = dense_ids(group, x, y)
-        patch, a_side = dense_ids(patch)
-        return cls(paired(x[first], y[first]), group[first], *ends.reshape(2, -1), patch, radius2[a_side])
-
-    def outline(self, alpha: float | None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """Each group's alpha, whether each patch is kept, and each group's multipolygon."""
-        alphas = self._smallest_alphas() if alpha is None else np.full(self.n_groups, float(alpha))
-        kept = self.radius2 <= (alphas * ALPHA_SLACK if alpha is None else alphas)[self.patch_group]
-        border = kept[self.patch] & ((self.opposite < 0) | ~kept[self.patch[self.opposite]])
-        border = np.flatnonzero(border)[np.argsort(self.start[border])]
-        start, end = self.start[border], self.end[border]
-        offsets = np.searchsorted(self.group[start], np.arange(self.n_groups + 1))
-        regions = [slice(first, last) for first, last in zip(offsets, offsets[1:])]
-        return alphas, kept, multipolygons(self.point[start], self.point[end], regions)
-
-    def _smallest_alphas(self) -> np.ndarray:
-        """Try the radii in rising order, since a connected shape can fall apart again as it grows."""
-        touched_at, floor = np.full(len(self.point), np.inf), np.zeros(self.n_groups)
-        np.minimum.at(touched_at, self.start, self.radius2[self.patch])
-        np.maximum.at(floor, self.group[self.start], touched_at[self.start])
-        added_at = paired(self.patch_group, np.maximum(self.radius2, floor[self.patch_group]))
-
-        shared = np.flatnonzero(self.opposite > np.arange(len(self.opposite)))
-        a, b = self.patch[shared], self.patch[self.opposite[shared]]
-        joined_at = np.maximum(added_at[a], added_at[b])
-        at_floor = joined_at.imag == floor[self.patch_group[a]]
-        root = lowest_connected(len(added_at), a[at_floor], b[at_floor])
-        added_at = np.sort(added_at[root == np.arange(len(root))])
-        later = np.flatnonzero(~at_floor)[np.argsort(joined_at[~at_floor])]
-        merged_at = joined_at[later[_merging_links(root[a[later]], root[b[later]])]]
-
-        def events_up_to(events: np.ndarray) -> np.ndarray:
-            through = np.searchsorted(events, paired(added_at.real, added_at.imag * ALPHA_SLACK), "right")
-            return through - np.searchsorted(events.real, added_at.real)
-
-        connected = added_at[events_up_to(added_at) - events_up_to(merged_at) == 1]
-        alphas = np.full(self.n_groups, np.inf)
-        np.minimum.at(alphas, connected.real.astype(np.int64), connected.imag)
-        return alphas
-
-
-def _merging_links(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Which links, taken in order, join two sets that were still apart."""
-    parent = {}
-
-    def find(node: int) -> int:
-        while node in parent:
-            parent[node] = node = parent.get(parent[node], parent[node])
-        return node
-
-    merges = np.zeros(len(a), dtype=bool)
-    for link, (one, other) in enumerate(zip(map(find, a.tolist()), map(find, b.tolist()))):
-        if one != other:
-            parent[one], merges[link] = other, True
-    return merges

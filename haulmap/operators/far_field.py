@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from haulmap.operators.grid import Extent, Grid
+from haulmap.operators.grid import Extent
 from haulmap.runtime.columns import runs
 
 # A sample whose smoothed squared distance is below this lies on the cell's centre.
@@ -30,22 +30,22 @@ class _Sources(NamedTuple):
 
 
 class BoxLayout:
-    """Square boxes over both the grid and the samples; those of level 0 are ``order`` cells wide."""
+    """Square boxes over all ``extents``. Those of level 0 are about ``side`` wide, and each level doubles that."""
 
-    def __init__(self, grid: Grid, samples: Extent, order: int):
-        self.x0, self.y0 = min(grid.extent.xmin, samples.xmin), min(grid.extent.ymin, samples.ymin)
-        self.side = max(order * max(grid.width / grid.nx, grid.height / grid.ny), 2 * math.sqrt(COINCIDENT))
-        span = max(max(grid.extent.xmax, samples.xmax) - self.x0, max(grid.extent.ymax, samples.ymax) - self.y0)
+    def __init__(self, side: float, *extents: Extent):
+        self.x0, self.y0 = min(extent.xmin for extent in extents), min(extent.ymin for extent in extents)
+        self.side = max(side, 2 * math.sqrt(COINCIDENT))
+        span = max(max(extent.xmax - self.x0, extent.ymax - self.y0) for extent in extents)
         self.n_levels = int(span / self.side).bit_length()
 
 
 class WeightSums:
-    """Per cell, the summed weights and weighted values of the samples added so far."""
+    """For the cells centred on ``xs`` by ``ys``, the summed weights and weighted values of the samples added so far."""
 
-    def __init__(self, grid: Grid, boxes: BoxLayout, order: int, power: float, smoothing: float):
+    def __init__(self, xs: np.ndarray, ys: np.ndarray, boxes: BoxLayout, order: int, power: float, smoothing: float):
         self.boxes, self.power, self.smoothing = boxes, power, smoothing
-        self.xs, self.ys = grid.axes()
-        self.weighted, self.coincident = np.zeros((2, grid.ny, grid.nx, 2))
+        self.xs, self.ys = xs, ys
+        self.weighted, self.coincident = np.zeros((2, len(ys), len(xs), 2))
         self.knots = np.cos(np.pi * (np.arange(order) + 0.5) / order)
         self.to_knots = np.linalg.inv(np.polynomial.chebyshev.chebvander(self.knots, order - 1))
         self.sources: dict[tuple[int, int], list[_Sources]] = defaultdict(list)

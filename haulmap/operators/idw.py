@@ -15,7 +15,7 @@ from haulmap.operators.nearest import NeighbourIndex
 from haulmap.operators.point_tree import EVERYWHERE, Ellipse
 from haulmap.runtime.columns import Columns, arrays
 from haulmap.runtime.scratch import counted, measured
-from haulmap.runtime.tasks import task_count
+from haulmap.runtime.tasks import map_batches, task_count
 
 # Stand-ins per axis for distant samples: as good as summing them one by one, or within 0.1 percent.
 FULL_PRECISION = 16
@@ -67,6 +67,10 @@ class Samples:
             raise ValueError("there are no samples to lay a raster over")
         return cls(rows, tuple(order), extent=Extent(*(found.pop(name) for name in extent)), **found)
 
+    def clamp(self, value: Column | str) -> Column:
+        """``value`` held within the range of the samples' values."""
+        return F.least(F.greatest(value, F.lit(self.lowest)), F.lit(self.highest))
+
 
 def interpolate(
     samples: Samples, grid: Grid, weighting: Weighting = Weighting(), precision: int = FULL_PRECISION
@@ -123,34 +127,43 @@ def cells_near(points: DataFrame, cell_size: float, reach: float) -> DataFrame:
 
 
 def _weigh_all(samples: Samples, grid: Grid, weighting: Weighting, precision: int) -> DataFrame:
-    """Each task sums the weights of a compact share of the samples; the shares are then added up."""
-    boxes, lowest = BoxLayout(grid, samples.extent, precision), samples.lowest
+    """Each task sums the weights of a compact share of the samples; the shares are then added up by row."""
+    # A box with as many cells as stand-ins balances the work on near and on distant samples.
+    boxes = BoxLayout(precision * max(grid.width / grid.nx, grid.height / grid.ny), grid.extent, samples.extent)
+    (xs, ys), lowest = grid.axes(), samples.lowest
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = WeightSums(grid, boxes, precision, weighting.power, weighting.smoothing)
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        sums = WeightSums(xs, ys, boxes, precision, weighting.power, weighting.smoothing)
         for batch in batches:
             x, y, value = arrays(batch, "x", "y", "value")
             sums.add(x, y, value - lowest)
         sums.finish()
         rows = np.concatenate([sums.weighted, sums.coincident], axis=2)
-        yield pa.record_batch({"j": pa.array(range(grid.ny), pa.int32()), "sums": [row.tobytes() for row in rows]})
+        yield {"j": np.arange(len(ys)), "sums": [row.tobytes() for row in rows]}
 
     def add_up(key: tuple, shares: pa.Table) -> pa.Table:
-        sums = sum(np.frombuffer(share.as_buffer()) for share in shares["sums"]).reshape(grid.nx, 2, 2)
+        sums = sum(np.frombuffer(share.as_buffer()) for share in shares["sums"]).reshape(len(xs), 2, 2)
         weight, weighted = np.where(sums[:, 1, :1] > 0, sums[:, 1], sums[:, 0]).T
-        i = np.arange(grid.nx, dtype=np.int32)
+        i = np.arange(len(xs), dtype=np.int32)
         return pa.table({"i": i, "j": np.full_like(i, key[0].as_py()), "value": lowest + weighted / weight})
 
     spark = samples.rows.sparkSession
     # A task streams its samples and holds only the grid, so one or a few per core are enough.
     n_tasks = min(task_count(spark, samples.count + grid.nx * grid.ny), 4 * spark.sparkContext.defaultParallelism)
     strip = F.floor((F.col("x") - boxes.x0) / (4 * boxes.side))
-    shares = samples.rows.select("x", "y", "value", F.xxhash64(*samples.order).alias("salt"))
-    shares = shares.repartitionByRange(n_tasks, strip, "y", "salt").drop("salt")
-    rows = shares.sortWithinPartitions(strip, "y").mapInArrow(weigh, "j int, sums binary")
-    cells = rows.groupBy("j").applyInArrow(add_up, "i int, j int, value double")
-    value = F.least(F.greatest("value", F.lit(samples.lowest)), F.lit(samples.highest))
-    return grid.with_centres(cells.select("i", "j", F.lit(samples.count).alias("n_used"), value.alias("value")))
+    shares = (
+        samples.rows.select("x", "y", "value", F.xxhash64(*samples.order).alias("salt"))
+        .repartitionByRange(n_tasks, strip, "y", "salt")
+        .drop("salt")
+        .sortWithinPartitions(strip, "y")
+    )
+    cells = (
+        map_batches(shares, weigh, "j int, sums binary")
+        .groupBy("j")
+        .applyInArrow(add_up, "i int, j int, value double")
+        .select("i", "j", F.lit(samples.count).alias("n_used"), samples.clamp("value").alias("value"))
+    )
+    return grid.with_centres(cells)
 
 
 def _weigh_in_area(samples: Samples, grid: Grid, weighting: Weighting) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haulmap.operators.nearest import NeighbourIndex
 from haulmap.runtime.columns import Columns, arrays, paired
-from haulmap.runtime.scratch import materialize
+from haulmap.runtime.scratch import materialize, spill
 
 # A crowded cell is cut into chunks of about this many positions, and chunks are compared pairwise.
 CHUNK_POSITIONS = 1_000
@@ -26,28 +26,46 @@ def empirical_variogram(samples: DataFrame, lag: float, n_lags: int) -> DataFram
     """
     reach = float(lag * n_lags)
     moments = F.count("*").alias("n"), F.avg("value").alias("mean"), F.var_pop("value").alias("spread")
-    spots = samples.groupBy("x", "y").agg(*moments)
-    spots = materialize(spots.selectExpr(f"floor(x / {reach}D) AS i", f"floor(y / {reach}D) AS j", "struct(*) AS spot"))
-    cells = spill(spots.groupBy("i", "j").agg(F.expr(f"int(ceil(count(*) / {CHUNK_POSITIONS})) AS n_chunks")))
-    chunks = spots.join(cells, ["i", "j"]).groupBy("i", "j", F.expr("pmod(hash(spot.x, spot.y), n_chunks) AS chunk"))
-    chunks = materialize(chunks.agg(F.collect_list("spot").alias("spots")))
-
-    ahead = "inline(array((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))) AS (di, dj)"
-    seekers = chunks.selectExpr("*", ahead).selectExpr("i + di AS i", "j + dj AS j", "di = 0 AND dj = 0 AS own", "spots AS mine")
-    seekers = seekers.join(cells, ["i", "j"]).selectExpr("*", "explode(sequence(0, n_chunks - 1)) AS chunk")
-    meetings = seekers.join(chunks, ["i", "j", "chunk"]).hint("rebalance")
-    pairs = meetings.selectExpr("own", "spots", "inline(mine)").selectExpr("* EXCEPT (spots)", "explode(spots) AS b")
-    pairs = pairs.where("NOT own OR x < b.x OR (x = b.x AND y < b.y)").selectExpr(
-        "sqrt((x - b.x) * (x - b.x) + (y - b.y) * (y - b.y)) AS distance",
-        "n * b.n AS n_pairs",
-        "n * b.n * (spread + b.spread + (mean - b.mean) * (mean - b.mean)) AS squares",
+    spots = materialize(samples.groupBy("x", "y").agg(*moments))
+    between_spots = _nearby_spots(spots, reach).selectExpr(
+        "sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) AS distance",
+        "a.n * b.n AS n_pairs",
+        "a.n * b.n * (a.spread + b.spread + (a.mean - b.mean) * (a.mean - b.mean)) AS squares",
     )
-    within = spots.select("spot.*").where("n > 1").selectExpr("0D", "n * (n - 1) DIV 2", "spread * n * n")
-    bins = pairs.where(f"distance < {reach}D").union(within).groupBy(F.expr(f"int(distance / {float(lag)}D) AS lag_bin"))
-    return bins.agg(
-        F.sum("n_pairs").alias("n_pairs"),
-        F.expr("sum(distance * n_pairs) / sum(n_pairs) AS mean_distance_m"),
-        F.expr("sum(squares) / sum(n_pairs) / 2 AS semivariance"),
+    within_spots = spots.where("n > 1").selectExpr(
+        "0D AS distance", "n * (n - 1) DIV 2 AS n_pairs", "spread * n * n AS squares"
+    )
+    return (
+        between_spots.where(F.col("distance") < reach)
+        .unionByName(within_spots)
+        .groupBy((F.col("distance") / lag).cast("int").alias("lag_bin"))
+        .agg(
+            F.sum("n_pairs").alias("n_pairs"),
+            F.expr("sum(distance * n_pairs) / sum(n_pairs) AS mean_distance_m"),
+            F.expr("sum(squares) / sum(n_pairs) / 2 AS semivariance"),
+        )
+    )
+
+
+def _nearby_spots(spots: DataFrame, reach: float) -> DataFrame:
+    """Each two spots ``a`` and ``b`` in the same or adjoining cells of side ``reach``, once."""
+    spots = spots.selectExpr(f"floor(x / {reach}D) AS i", f"floor(y / {reach}D) AS j", "struct(*) AS spot")
+    cells = spill(spots.groupBy("i", "j").agg(F.ceil(F.count("*") / CHUNK_POSITIONS).alias("n_chunks")))
+    chunks = materialize(
+        spots.join(cells, ["i", "j"])
+        .groupBy("i", "j", F.expr("pmod(hash(spot.x, spot.y), n_chunks) AS chunk"))
+        .agg(F.collect_list("spot").alias("spots"))
+    )
+    half_of_the_neighbours = "inline(array((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))) AS (di, dj)"
+    return (
+        chunks.selectExpr("*", half_of_the_neighbours)
+        .selectExpr("i + di AS i", "j + dj AS j", "di = 0 AND dj = 0 AS same_cell", "spots AS visitors")
+        .join(cells, ["i", "j"])
+        .selectExpr("*", "explode(sequence(0, n_chunks - 1)) AS chunk")
+        .join(chunks, ["i", "j", "chunk"])
+        .hint("rebalance")
+        .selectExpr("same_cell", "explode(visitors) AS a", "explode(spots) AS b")
+        .where("NOT same_cell OR a.x < b.x OR (a.x = b.x AND a.y < b.y)")
     )
 
 

@@ -116,7 +116,8 @@ class NeighbourIndex:
         first_answer = StructType([*result, found]).add("_rivals", ArrayType(IntegerType()))
         at_home = materialize(self._visit(queries.selectExpr("*", "_home AS block"), look_at_home, first_answer))
 
-        visits = at_home.select("_query", "_x", "_y", *filter(None, [search.owner]), F.explode("_rivals").alias("block"))
+        owner = [search.owner] if search.owner else []
+        visits = at_home.select("_query", "_x", "_y", *owner, F.explode("_rivals").alias("block"))
         abroad = self._visit(visits, look_abroad, StructType([result["_query"], found]))
         abroad = abroad.groupBy("_query").agg(F.flatten(F.collect_list("_found")).alias("_abroad"))
         merged = F.slice(F.sort_array(F.concat("_found", "_abroad")), 1, search.k)
@@ -196,7 +197,9 @@ def _tight_boxes(points: DataFrame, layout: SpatialBlocks) -> np.ndarray:
     return boxes
 
 
-def _blocks_within(boxes: np.ndarray, x: np.ndarray, y: np.ndarray, home: np.ndarray, distance2: np.ndarray) -> pa.Array:
+def _blocks_within(
+    boxes: np.ndarray, x: np.ndarray, y: np.ndarray, home: np.ndarray, distance2: np.ndarray
+) -> pa.Array:
     """Per query, the blocks other than its ``home`` that come within ``distance2`` of it."""
     n_blocks = boxes.shape[1] // 2
     query, cell = np.arange(len(x)), np.ones(len(x), dtype=int)

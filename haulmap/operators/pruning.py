@@ -60,6 +60,9 @@ def _merge_runs(links: DataFrame, through: DataFrame) -> DataFrame:
     outer_end = F.expr("CASE WHEN through_a IS NULL THEN a WHEN through_b IS NULL THEN b END")
     merged = parts.groupBy(F.coalesce("component", "node").alias("run"))
     merged = merged.agg(
-        F.min(outer_end).alias("a"), F.max(outer_end).alias("b"), F.sum("cost").alias("cost"), F.min("edge_id").alias("edge_id")
+        F.min(outer_end).alias("a"),
+        F.max(outer_end).alias("b"),
+        F.sum("cost").alias("cost"),
+        F.min("edge_id").alias("edge_id"),
     ).drop("run")
     return cheapest_links(merged.union(links.where("node IS NULL").select(merged.columns))).drop("n_edges")

@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from haulmap.operators.network import Network
 from haulmap.operators.relaxation import BlockSearch, Labels
@@ -22,6 +21,9 @@ from haulmap.runtime.columns import Columns, arrays, nested, run_starts, stacked
 from haulmap.runtime.scratch import materialize, measured
 from haulmap.runtime.tasks import apply_per_block
 
+# SQL for the labels of a result row without the node's own.
+OTHER_LABELS = "filter(labels, label -> label.source != node)"
+
 _FIELD_TYPES = {"cost": "double", "source": "bigint", "hops": "bigint", "via": "bigint"}
 
 

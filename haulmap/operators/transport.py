@@ -85,7 +85,9 @@ def _find_options(
     The options are each node's best depots at these prices, and each depot's nearest waiting nodes.
     The latter give a crowded node as many options as it could need in one search.
     """
-    sources = depots.selectExpr("0 AS search", "depot AS node", "price AS cost").union(waiting.selectExpr("1", "node", "0D"))
+    sources = depots.selectExpr("0 AS search", "depot AS node", "price AS cost").union(
+        waiting.selectExpr("1", "node", "0D")
+    )
     wanted = supply.selectExpr("0 AS search", "node").union(depots.selectExpr("1", "depot"))
     found = spill(cheapest_sources(network, sources, keep, wanted))
     priced = found.where("search = 0").selectExpr("node", "posexplode(labels) AS (rank, label)")

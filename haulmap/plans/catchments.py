@@ -88,7 +88,8 @@ def supply_areas(outlines: DataFrame, routes: DataFrame) -> DataFrame:
     members = outlines.join(mills, "hub_node").selectExpr("group", "hub_node AS id", "geom")
     totals = members.groupBy("group").agg(F.count("*").alias("n_hubs"), F.sum(area()).alias("summed_area_m2"))
     merged = totals.join(PolygonIndex(members).unions(), "group").withColumnRenamed("group", "mill_node")
-    return merged.select("mill_node", "n_hubs", "summed_area_m2", F.least(area(), "summed_area_m2").alias("area_m2"), "geom")
+    union_area = F.least(area(), "summed_area_m2").alias("area_m2")
+    return merged.select("mill_node", "n_hubs", "summed_area_m2", union_area, "geom")
 
 
 def _farm_positions(assignments: DataFrame) -> DataFrame:

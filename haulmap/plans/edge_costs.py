@@ -24,8 +24,8 @@ def updatable(edges: DataFrame) -> DataFrame:
 def merge_updates(edges: DataFrame, latest: DataFrame) -> DataFrame:
     """Apply ``latest_updates`` to ``updatable`` edges, unless an edge already holds a later update."""
     joined = edges.join(latest.select("edge_id", F.struct(*UPDATE_COLUMNS).alias("_new")), "edge_id", "left")
-    held = F.struct(*UPDATE_COLUMNS)
-    winner = F.when(F.expr("(_new.changed_at, _new.update_id) > (changed_at, update_id)"), F.col("_new")).otherwise(held)
+    is_later = F.expr("(_new.changed_at, _new.update_id) > (changed_at, update_id)")
+    winner = F.when(is_later, F.col("_new")).otherwise(F.struct(*UPDATE_COLUMNS))
     merged = {"haul_cost": open_cost(winner.haul_cost), "update_id": winner.update_id, "changed_at": winner.changed_at}
     return joined.withColumns(merged).drop("_new")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haulmap.functions.geometry import distance, is_located
 from haulmap.functions.values import first_fault, harvest_or_zero
 from haulmap.operators.network import both_ways, cheapest_links
-from haulmap.operators.shortest_paths import cheapest_sources, cost_matrix
+from haulmap.operators.shortest_paths import OTHER_LABELS, cheapest_sources, cost_matrix
 from haulmap.operators.trees import walk_to_roots
 from haulmap.plans.chain import SupplyChain
 from haulmap.plans.routing import chain_legs, route_legs, traced_legs
@@ -43,7 +43,7 @@ def greedy_gap(chain: SupplyChain) -> DataFrame:
     for stage in reversed(chain.stages[:-1]):
         sources = best.select("node", "cost")
         found = cheapest_sources(chain.network, sources, keep=2, at=chain.nodes_of(stage).select("node"))
-        best = found.selectExpr("node", "inline(slice(filter(labels, label -> label.source != node), 1, 1))")
+        best = found.selectExpr("node", f"inline(slice({OTHER_LABELS}, 1, 1))")
     greedy = chain.routes.selectExpr("farm_node AS node", "total_cost AS greedy_total")
     compared = best.join(greedy, "node", "left").withColumn("best_total", F.least("cost", "greedy_total"))
     return compared.selectExpr(
@@ -53,8 +53,8 @@ def greedy_gap(chain: SupplyChain) -> DataFrame:
 
 def facility_throughput(chain: SupplyChain) -> DataFrame:
     """``stage, node, n_farms, harvest_kg, n_suppliers, inbound_spend`` of every facility node."""
-    arrivals = _leg_loads(chain, chain.routes).groupBy(F.col("to_stage").alias("stage"), F.col("destination").alias("node"))
-    used = arrivals.agg(
+    arrivals = _leg_loads(chain, chain.routes).withColumnsRenamed({"to_stage": "stage", "destination": "node"})
+    used = arrivals.groupBy("stage", "node").agg(
         F.sum("n_farms").alias("n_farms"),
         F.sum("harvest_kg").alias("harvest_kg"),
         F.count("*").alias("n_suppliers"),

@@ -1,196 +1,93 @@
-"""Planning the hubs: whom they serve, and what closing or opening some would change."""
+"""The hubs as they stand: whom they serve, what they reach, and who would take over from each."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulmap.operators.components import connected_components
-from haulmap.operators.ordered import OrderedGroups
+from haulmap.operators.network import Network
 from haulmap.operators.shortest_paths import cheapest_sources, cost_matrix
-from haulmap.operators.transport import share_out
 from haulmap.plans.chain import SupplyChain
-from haulmap.plans.routing import chain_legs, cheapest_legs, first_choices, leg_choices
-from haulmap.runtime.scratch import materialize, spill
-
-FIRST_LEG = ("farm", "hub")
+from haulmap.plans.routing import FIRST_LEG, chain_legs, first_choices, leg_choices
+from haulmap.runtime.scratch import spill
 
 
 def service_areas(network: Network, facilities: DataFrame) -> DataFrame:
     """``node, hub_node, cost`` for every node that is or reaches a hub. A hub may serve itself."""
     hubs = _nodes_of(facilities, "hub")
-    found = cheapest_sources(network, hubs)
-    without_roads = hubs.join(network.nodes, "node", "left_anti").selectExpr("node", "node", "0D")
-    return found.selectExpr("node", "labels[0].source AS hub_node", "labels[0].cost AS cost").union(without_roads)
+    labels = cheapest_sources(network, hubs).selectExpr("node", "inline(labels)")
+    reached = labels.selectExpr("node", "source AS hub_node", "cost")
+    without_roads = hubs.join(network.nodes, "node", "left_anti").selectExpr("node", "node AS hub_node", "0D AS cost")
+    return reached.unionByName(without_roads)
 
 
 def hub_choices(chain: SupplyChain, n_choices: int) -> DataFrame:
     """``farm_node, place, hub_node, cost, extra_cost`` of each farm node's cheapest hubs."""
-    choices = leg_choices(chain.network, chain.terminals, FIRST_LEG, n_choices)
-    return choices.selectExpr("origin", "choices[0].cost AS lowest", "posexplode(choices) AS (rank, choice)").selectExpr(
-        "origin AS farm_node", "rank + 1 AS place", "choice.source AS hub_node", "choice.cost", "choice.cost - lowest AS extra_cost"
+    return (
+        leg_choices(chain.network, chain.terminals, FIRST_LEG, n_choices)
+        .selectExpr("origin", "choices[0].cost AS lowest", "posexplode(choices) AS (rank, choice)")
+        .selectExpr(
+            "origin AS farm_node",
+            "rank + 1 AS place",
+            "choice.source AS hub_node",
+            "choice.cost",
+            "choice.cost - lowest AS extra_cost",
+        )
     )
 
 
 def mills_in_budget(network: Network, facilities: DataFrame, budget: float) -> DataFrame:
     """``hub_node, mill_node, cost, n_mills`` for every pair whose cheapest path costs at most ``budget``."""
-    pairs = cost_matrix(network, _nodes_of(facilities, "hub"), _nodes_of(facilities, "mill"), budget)
-    return pairs.toDF("hub_node", "mill_node", "cost").selectExpr("*", "count(*) OVER (PARTITION BY hub_node) AS n_mills")
+    return (
+        cost_matrix(network, _nodes_of(facilities, "hub"), _nodes_of(facilities, "mill"), budget)
+        .selectExpr("origin AS hub_node", "destination AS mill_node", "cost")
+        .withColumn("n_mills", F.count("*").over(Window.partitionBy("hub_node")))
+    )
 
 
-def closure_impact(chain: SupplyChain) -> DataFrame:
-    """``hub_node, n_farms, n_stranded, n_receiving_hubs, cost_change`` if that hub alone closed.
+def hub_options(chain: SupplyChain, n_choices: int) -> tuple[DataFrame, DataFrame]:
+    """What each farm node's whole chain would cost through each of its cheapest hubs.
 
-    A farm that loses its hub takes its second choice, so one search answers for all hubs.
+    Returns:
+        ``farm_node, n_farms, place, hub_node, total_cost``, with ``place`` from 1 and a null total
+        where the hub's own chain breaks; and the legs after the first, which no choice of hub alters.
     """
-    options, _ = _hub_options(chain, 2)
-    now = options.where("place = 0 AND total_cost IS NOT NULL")
-    then = options.where("place = 1 AND total_cost IS NOT NULL")
-    moves = now.join(then.selectExpr("farm_node", "hub_node AS new_hub", "total_cost AS new_total"), "farm_node", "left")
-    return moves.groupBy("hub_node").agg(
-        F.sum("n_farms").alias("n_farms"),
-        F.expr("sum(if(new_hub IS NULL, n_farms, 0)) AS n_stranded"),
-        F.count_distinct("new_hub").alias("n_receiving_hubs"),
-        F.expr("coalesce(sum(n_farms * (new_total - total_cost)), 0) AS cost_change"),
+    choices = spill(leg_choices(chain.network, chain.terminals, chain.stages, n_choices))
+    later_legs = first_choices(choices.where("leg > 1"))
+    tails = chain_legs(later_legs, chain.stages[1:], first_leg=2).selectExpr("hub_node", "total_cost AS tail")
+    options = (
+        choices.where("leg = 1")
+        .join(chain.nodes_of("farm"), F.expr("origin = node"))
+        .selectExpr("node", "n_sites", "posexplode(choices) AS (rank, choice)")
+        .join(tails, F.expr("choice.source = hub_node"), "left")
+        .selectExpr(
+            "node AS farm_node",
+            "n_sites AS n_farms",
+            "rank + 1 AS place",
+            "choice.source AS hub_node",
+            "choice.cost + tail AS total_cost",
+        )
     )
+    return spill(options), later_legs
 
 
-def candidate_gains(chain: SupplyChain, candidates: DataFrame) -> DataFrame:
-    """``candidate_node, farm_node, n_farms, gain`` wherever a candidate ``node`` beats a present first leg.
+def closure_impact(chain: SupplyChain) -> DataFrame:
+    """``hub_node, n_farms, n_stranded, n_receiving_hubs, cost_change`` if that hub alone closed.
 
-    A path from a candidate helps no farm once it passes a node to which two existing hubs are
-    nearer: at most one of them can be the farm's own node. Each candidate's search therefore stops
-    within its own neighbourhood, however large the network is.
+    A farm that loses its hub takes its second choice, so one search answers for all hubs.
     """
-    found = spill(cheapest_sources(chain.network, chain.nodes_of("hub"), keep=2))
-    present = found.join(chain.nodes_of("farm"), "node").selectExpr(
-        "node AS origin", "n_sites", "get(filter(labels, label -> label.source != node), 0).cost AS present"
+    complete = hub_options(chain, 2)[0].where("total_cost IS NOT NULL")
+    fallbacks = complete.where("place = 2").selectExpr("farm_node", "hub_node AS new_hub", "total_cost AS new_total")
+    return (
+        complete.where("place = 1")
+        .join(fallbacks, "farm_node", "left")
+        .groupBy("hub_node")
+        .agg(
+            F.sum("n_farms").alias("n_farms"),
+            F.expr("sum(if(new_hub IS NULL, n_farms, 0)) AS n_stranded"),
+            F.count_distinct("new_hub").alias("n_receiving_hubs"),
+            F.expr("coalesce(sum(n_farms * (new_total - total_cost)), 0) AS cost_change"),
+        )
     )
-    ceilings = found.where("size(labels) = 2").selectExpr("node", "labels[1].cost AS ceiling")
-    paths = cost_matrix(chain.network, chain.nodes_of("farm"), candidates, ceilings=ceilings)
-    better = paths.join(present, "origin").where("cost < present")
-    return better.selectExpr("destination AS candidate_node", "origin AS farm_node", "n_sites AS n_farms", "present - cost AS gain")
-
-
-def candidate_savings(gains: DataFrame) -> DataFrame:
-    """``candidate_node, n_farms, saving`` of each candidate that has ``candidate_gains``."""
-    return gains.groupBy("candidate_node").agg(F.sum("n_farms").alias("n_farms"), F.expr("sum(n_farms * gain) AS saving"))
-
-
-def pick_new_hubs(gains: DataFrame, max_picks: int) -> DataFrame:
-    """``pick, candidate_node, n_farms, saving, running_saving``, opening the best candidate each time."""
-    gains, picks, running = spill(gains), [], 0.0
-    while len(picks) < max_picks:
-        opened = gains.where(F.col("candidate_node").isin([pick[1] for pick in picks]))
-        left = gains.join(opened.groupBy("farm_node").agg(F.max("gain").alias("gained")), "farm_node", "left")
-        left = left.withColumn("gain", F.expr("gain - coalesce(gained, 0)")).where("gain > 0")
-        best = candidate_savings(left).orderBy(F.desc("saving"), "candidate_node").first()
-        if best is None:
-            break
-        running += best.saving
-        picks.append((len(picks) + 1, *best, running))
-    schema = "pick int, candidate_node bigint, n_farms bigint, saving double, running_saving double"
-    return gains.sparkSession.createDataFrame(picks, schema)
-
-
-def balance_hubs(chain: SupplyChain, headroom: int = 2, tolerance: float = 0.1) -> DataFrame:
-    """``farm_id, hub_limit, hub_node, cost`` with no hub over its limit, within ``tolerance`` of the best.
-
-    In each connected piece of the network, the limit is ``headroom`` times the farms per hub node,
-    rounded up. A farm may use its own node, and the farms of one node may be split among hubs.
-    """
-    network = chain.network
-    pieces = connected_components(network.links.withColumnRenamed("block", "area"))
-    sites = spill(chain.terminals.where(F.col("stage").isin(*FIRST_LEG)).join(pieces, "node", "left"))
-    sites = sites.withColumn("piece", F.coalesce("component", "node"))
-    sizes = sites.groupBy("piece").agg(F.expr("sum(if(stage = 'farm', n_sites, 0)) AS farms"), F.expr("count_if(stage = 'hub') AS hubs"))
-    limits = sizes.where("farms > 0 AND hubs > 0").selectExpr("piece", f"({headroom} * farms + hubs - 1) DIV hubs AS hub_limit")
-    sites = sites.join(spill(limits), "piece")
-    farm_nodes, on_road = sites.where("stage = 'farm'"), F.col("component").isNotNull()
-
-    supply = farm_nodes.where(on_road).selectExpr("node", "n_sites AS units")
-    depots = sites.where(on_road).where("stage = 'hub'").selectExpr("node", "hub_limit AS capacity")
-    shares = share_out(network, supply, depots, tolerance).union(farm_nodes.where(~on_road).selectExpr("node", "node", "n_sites", "0D"))
-    shares = spill(shares.join(farm_nodes.select("node", "n_sites", "hub_limit"), "node"))
-    columns = ["farm_id", "hub_limit", "depot AS hub_node", "cost"]
-    undivided = chain.join_farms(shares.where("units = n_sites")).selectExpr(*columns)
-    return undivided.union(_deal_farms(chain, shares.where("units < n_sites")).selectExpr(*columns))
-
-
-def _deal_farms(chain: SupplyChain, shares: DataFrame) -> DataFrame:
-    """Pair each farm of a divided node with one of its shares, by numbering the farms and the seats."""
-    farms = chain.join_farms(shares.select("node").distinct())
-    farms = OrderedGroups.of(farms, ["node"], ["farm_id"]).with_totals(seats=F.lit(1)).rows
-    seats = OrderedGroups.of(shares, ["node"], ["cost", "depot"]).with_totals(units=F.col("units")).rows
-    seats = seats.withColumn("running_seats", F.expr("explode(sequence(running_units - units + 1, running_units))"))
-    return farms.join(seats, ["node", "running_seats"])
-
-
-def consolidate_hubs(chain: SupplyChain, keep_share: float, n_choices: int = 6, n_steps: int = 5) -> DataFrame:
-    """Close hubs until ``keep_share`` of them remain, so that the farms' summed totals rise little.
-
-    Hubs close in ``n_steps`` batches. Each batch takes those whose farms lose least by moving to their
-    next open choice, and avoids hubs that would strand farms or that trade farms with a hub that is
-    cheaper to close. The ``n_choices`` known per farm only steer this; the result is routed afresh.
-
-    Returns:
-        ``hub_node, is_kept``, and each hub's routed farms and their summed totals before and after:
-        ``n_farms_before, n_farms_after, cost_before, cost_after``.
-    """
-    if not 0 < keep_share <= 1:
-        raise ValueError(f"the share of hubs to keep must be above 0 and at most 1, not {keep_share}")
-    options, onward = _hub_options(chain, n_choices)
-    options = spill(options)
-    hubs = kept = chain.nodes_of("hub").selectExpr("node AS hub_node")
-    n_to_close = int(hubs.count() * (1 - keep_share) + 1e-9)
-    for steps_left in range(min(n_steps, n_to_close), 0, -1):
-        batch = -(-n_to_close // steps_left)
-        ranked = _closing_order(options, kept).with_totals(hubs=F.lit(1)).rows
-        kept, n_to_close = spill(ranked.where(f"running_hubs > {batch}").select("hub_node")), n_to_close - batch
-
-    remaining = chain.terminals.where("stage = 'farm'").drop("n_sites").union(kept.selectExpr("'hub'", "hub_node"))
-    rerouted = chain_legs(cheapest_legs(chain.network, remaining, FIRST_LEG).union(onward), chain.stages)
-    states = {
-        "before": options.where("place = 0 AND total_cost IS NOT NULL"),
-        "after": rerouted.join(chain.nodes_of("farm").toDF("farm_node", "n_farms"), "farm_node"),
-    }
-    hubs = hubs.join(kept.withColumn("is_kept", F.lit(True)), "hub_node", "left")
-    for state, routes in states.items():
-        load = F.sum("n_farms").alias(f"n_farms_{state}"), F.expr(f"sum(n_farms * total_cost) AS cost_{state}")
-        hubs = hubs.join(routes.groupBy("hub_node").agg(*load), "hub_node", "left")
-    columns = ["hub_node", "is_kept", "n_farms_before", "n_farms_after", "cost_before", "cost_after"]
-    return hubs.select(columns).fillna(0).fillna(False)
 
 
 def _nodes_of(facilities: DataFrame, stage: str) -> DataFrame:
     return facilities.where(F.col("stage") == stage).select("node").dropna().distinct()
-
-
-def _hub_options(chain: SupplyChain, n_choices: int) -> tuple[DataFrame, DataFrame]:
-    """``farm_node, n_farms, place, hub_node, total_cost`` per choice from 0, and the legs after the first.
-
-    The total is null where the hub's own chain breaks.
-    """
-    choices = spill(leg_choices(chain.network, chain.terminals, chain.stages, n_choices))
-    onward = first_choices(choices.where("leg > 1"))
-    tails = chain_legs(onward, chain.stages[1:], first_leg=2).selectExpr("hub_node", "total_cost AS tail")
-    options = choices.where("leg = 1").selectExpr("origin AS node", "posexplode(choices) AS (place, choice)")
-    options = options.join(chain.nodes_of("farm"), "node").withColumn("hub_node", F.col("choice.source"))
-    options = options.join(tails, "hub_node", "left")
-    return options.selectExpr("node AS farm_node", "n_sites AS n_farms", "place", "hub_node", "choice.cost + tail AS total_cost"), onward
-
-
-def _closing_order(options: DataFrame, open_hubs: DataFrame) -> OrderedGroups:
-    """The open hubs, those that are best closed next coming first."""
-    by_place = Window.partitionBy("farm_node").orderBy("place")
-    ranks = {"rank": F.row_number().over(by_place), "next": F.lead(F.struct("hub_node", "total_cost")).over(by_place)}
-    moves = options.join(open_hubs, "hub_node", "left_semi").withColumns(ranks).where("rank = 1")
-    trades = moves.groupBy("hub_node", F.col("next.hub_node").alias("partner")).agg(
-        F.expr("sum(if(total_cost IS NOT NULL AND next.total_cost IS NULL, n_farms, 0)) AS stranded"),
-        F.expr("sum(n_farms * (next.total_cost - total_cost)) AS loss"),
-    )
-    harm = "(sum(stranded) OVER (PARTITION BY hub_node) AS stranded, sum(loss) OVER (PARTITION BY hub_node) AS loss, hub_node)"
-    trades = materialize(trades.selectExpr(f"{harm} AS harm", "partner"))
-    harms = trades.select("harm").distinct()
-    rivals = trades.join(harms.toDF("other"), F.expr("partner = other.hub_node"))
-    waiting = rivals.selectExpr("greatest(harm, other).hub_node AS hub_node", "true AS waits").distinct()
-    scored = open_hubs.join(harms.select("harm.*"), "hub_node", "left").join(waiting, "hub_node", "left")
-    return OrderedGroups.of(scored.fillna(0).fillna(False), [], ["stranded", "waits", "loss", "hub_node"])

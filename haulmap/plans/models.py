@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from haulmap.functions.geometry import with_position
 from haulmap.functions.values import open_cost
 from haulmap.operators.nearest import NeighbourIndex
-from haulmap.runtime.scratch import measured, spill
+from haulmap.runtime.scratch import counted, spill
 
 # Labelled rows whose id is a multiple of this are held out of training, to measure the model on.
 HOLD_OUT_EVERY = 5
 
+Centres = list[tuple[float, float]]
+
 
 def is_held_out(key: str) -> Column:
     """Whether a labelled row belongs to the test set."""
@@ -26,19 +28,23 @@ def predict_edge_costs(training: DataFrame, edges: DataFrame) -> DataFrame:
     without a usable length takes its class's cost per minute, then the class's median cost. Where a
     class has no training rows, the same three figures over all classes stand in.
     """
-    measures = {"metre": open_cost("length_m"), "minute": open_cost("travel_min"), "road": F.lit(1.0)}
-    measures = {unit: F.nullif(measure, F.lit(0.0)) for unit, measure in measures.items()}
-    rates = F.struct(*(F.percentile_approx(F.col("haul_cost") / size, 0.5).alias(unit) for unit, size in measures.items()))
-    fitted = spill(training.rollup("road_class").agg(rates.alias("_rates"), F.grouping("road_class").alias("overall")))
-    overall = fitted.where("overall = 1").select("_rates.*").first()
+    sizes = {
+        "per_metre": F.nullif(open_cost("length_m"), F.lit(0.0)),
+        "per_minute": F.nullif(open_cost("travel_min"), F.lit(0.0)),
+        "per_road": F.lit(1.0),
+    }
+    medians = F.struct(*(F.percentile_approx(F.col("haul_cost") / sizes[rate], 0.5).alias(rate) for rate in sizes))
+    fitted = spill(training.rollup("road_class").agg(medians.alias("_rates"), F.grouping_id().alias("overall")))
     by_class = fitted.where("overall = 0").selectExpr("road_class AS _class", "_rates")
 
-    estimates = [F.col("_rates")[unit] * size for unit, size in measures.items()]
-    if overall:
-        estimates += [F.lit(overall[unit]) * size for unit, size in measures.items()]
-    predicted = F.coalesce(*map(open_cost, estimates), F.lit(0.0))
-    rated = edges.join(by_class, F.expr("road_class <=> _class"), "left")
-    return rated.withColumn("predicted_cost", predicted).drop("_class", "_rates")
+    estimates = [F.col("_rates")[rate] * size for rate, size in sizes.items()]
+    if overall := fitted.where("overall = 1").select("_rates.*").first():
+        estimates += [F.lit(overall[rate]) * size for rate, size in sizes.items()]
+    return (
+        edges.join(by_class, F.expr("road_class <=> _class"), "left")
+        .withColumn("predicted_cost", F.coalesce(*map(open_cost, estimates), F.lit(0.0)))
+        .drop("_class", "_rates")
+    )
 
 
 def impute_edge_costs(edges: DataFrame) -> DataFrame:
@@ -53,6 +59,15 @@ def impute_edge_costs(edges: DataFrame) -> DataFrame:
     return predict_edge_costs(edges.where("role = 'train'"), edges)
 
 
+def filled_edges(imputed: DataFrame) -> DataFrame:
+    """The edge table with each missing ``haul_cost`` replaced by its prediction and marked ``is_imputed``."""
+    return (
+        imputed.withColumn("is_imputed", F.col("role") == "missing")
+        .withColumn("haul_cost", F.expr("if(is_imputed, predicted_cost, haul_cost)"))
+        .drop("role", "predicted_cost")
+    )
+
+
 def estimate_farm_costs(farms: DataFrame, n_neighbours: int = 5) -> DataFrame:
     """``farm_id, role, actual_cost, predicted_cost`` for the held-out and the unrouted farms.
 
@@ -75,20 +90,29 @@ def cluster_farms(farms: DataFrame, per_side: int = 5, max_iterations: int = 10)
     The centres come from k-means, unless the cell means of a plain ``per_side`` grid fit better, so an
     unlucky start can never do worse than that grid.
     """
-    placed = with_position(farms).where("x IS NOT NULL").select("farm_id", "x", "y")
-    spans = {f"{axis}{end}": f"{end}({axis})" for axis in "xy" for end in ("min", "max")}
-    placed, box = measured(placed.hint("rebalance"), **spans)
+    placed, n_farms = counted(with_position(farms).where("x IS NOT NULL").select("farm_id", "x", "y").hint("rebalance"))
     centres = [(0.0, 0.0)]
-    if box["xmin"] is not None:
-        shares = (F.try_divide(F.col(a) - box[f"{a}min"], F.lit(box[f"{a}max"] - box[f"{a}min"])) for a in "xy")
-        cells = placed.groupBy(*(F.least(F.floor(share * per_side), F.lit(per_side - 1)) for share in shares))
-        cells = cells.agg(F.expr("(avg(x), avg(y)) AS centre"), F.expr("count(*) * (var_pop(x) + var_pop(y)) AS error")).collect()
-        kmeans = KMeans(k=per_side**2, maxIter=max_iterations, seed=1)
-        model = kmeans.fit(placed.select(array_to_vector(F.array("x", "y")).alias("features")))
-        fits_better = model.summary.trainingCost < sum(cell.error for cell in cells)
-        centres = model.clusterCenters() if fits_better else [cell.centre for cell in cells]
-    choices = (
-        f"((x - {x}D) * (x - {x}D) + (y - {y}D) * (y - {y}D) AS d2, {n} AS cluster_id, {x}D AS centre_x, {y}D AS centre_y)"
-        for n, (x, y) in enumerate(sorted(map(tuple, centres)))
+    if n_farms:
+        _, centres = min(_grid_centres(placed, per_side), _kmeans_centres(placed, per_side**2, max_iterations))
+    choices = ", ".join(
+        f"(hypot(x - {x}D, y - {y}D) AS distance, {number} AS cluster_id, {x}D AS centre_x, {y}D AS centre_y)"
+        for number, (x, y) in enumerate(sorted(centres))
     )
-    return placed.selectExpr("*", f"array_min(array({', '.join(choices)})) AS best").select("*", "best.*").drop("best", "d2")
+    nearest = placed.withColumn("nearest", F.expr(f"array_min(array({choices}))"))
+    return nearest.select("farm_id", "x", "y", "nearest.cluster_id", "nearest.centre_x", "nearest.centre_y")
+
+
+def _kmeans_centres(points: DataFrame, k: int, max_iterations: int) -> tuple[float, Centres]:
+    """The summed squared distance to the centres that k-means finds, and those centres."""
+    features = points.select(array_to_vector(F.array("x", "y")).alias("features"))
+    model = KMeans(k=k, maxIter=max_iterations, seed=1).fit(features)
+    return model.summary.trainingCost, [tuple(centre.tolist()) for centre in model.clusterCenters()]
+
+
+def _grid_centres(points: DataFrame, per_side: int) -> tuple[float, Centres]:
+    """The same for the mean positions in the cells of an even grid over the points."""
+    box = points.agg(*(F.array(F.min(axis), F.max(axis)).alias(axis) for axis in "xy")).first()
+    buckets = (F.least(F.width_bucket(axis, *map(F.lit, box[axis]), per_side), F.lit(per_side)) for axis in "xy")
+    summaries = F.expr("(avg(x), avg(y)) AS centre"), F.expr("count(*) * (var_pop(x) + var_pop(y)) AS error")
+    cells = points.groupBy(*buckets).agg(*summaries).collect()
+    return sum(cell.error for cell in cells), [tuple(cell.centre) for cell in cells]

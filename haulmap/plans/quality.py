@@ -47,7 +47,9 @@ def quality_report(failures: DataFrame, **tables: DataFrame) -> DataFrame:
 def _vertex_failures(vertices: DataFrame) -> DataFrame:
     shared = spill(vertices.where(is_located()).groupBy("x", "y").count().where("count > 1"))
     checked = vertices.select("vertex_id", "x", "y").join(shared, ["x", "y"], "left")
-    return _failures("road_vertices", checked, "vertex_id", no_position=~is_located(), shared_position=F.col("count") > 1)
+    return _failures(
+        "road_vertices", checked, "vertex_id", no_position=~is_located(), shared_position=F.col("count") > 1
+    )
 
 
 def _edge_failures(edges: DataFrame, vertices: DataFrame) -> DataFrame:
@@ -66,7 +68,9 @@ def _edge_failures(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 
 def _site_failures(name: str, sites: DataFrame, key: str, vertices: DataFrame) -> DataFrame:
     checked = _flag_unknown(with_position(sites), vertices, "node")
-    return _failures(name, checked, key, null_node=F.isnull("node"), unknown_node=F.col("unknown_node"), no_position=F.isnull("x"))
+    return _failures(
+        name, checked, key, null_node=F.isnull("node"), unknown_node=F.col("unknown_node"), no_position=F.isnull("x")
+    )
 
 
 def _flag_unknown(rows: DataFrame, vertices: DataFrame, *columns: str) -> DataFrame:

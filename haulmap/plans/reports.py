@@ -33,7 +33,9 @@ def district_summary(farms: DataFrame) -> DataFrame:
     """
     district = F.coalesce(F.nullif(folded("district"), F.lit("")), F.lit(NO_DISTRICT)).alias("district")
     levels = farms.groupBy(district, F.col("total_cost").alias("cost"))
-    levels = levels.agg(F.count("*").alias("n"), F.count("total_cost").alias("routed"), F.sum(harvest_or_zero()).alias("kg"))
+    levels = levels.agg(
+        F.count("*").alias("n"), F.count("total_cost").alias("routed"), F.sum(harvest_or_zero()).alias("kg")
+    )
     levels = OrderedGroups.of(levels, ["district"], ["cost"]).with_totals(routed=F.col("routed")).rows
     lower, upper = (f"min(cost) FILTER (WHERE 2 * running_routed {test} total_routed)" for test in (">=", ">"))
     return levels.groupBy("district").agg(
@@ -49,7 +51,8 @@ def costliest_farms(chain: SupplyChain, n_farms: int) -> DataFrame:
     """``hub_node, place, farm_id, total_cost, hub_mean_cost`` of each hub's ``n_farms`` dearest farms."""
     place = F.row_number().over(Window.partitionBy("hub_node").orderBy(F.desc("total_cost"), "farm_id"))
     ranked = chain.routed_farms().select("hub_node", place.alias("place"), "farm_id", "total_cost")
-    means = chain.counted_routes.groupBy("hub_node").agg(F.expr("sum(total_cost * n_farms) / sum(n_farms) AS hub_mean_cost"))
+    mean = F.expr("sum(total_cost * n_farms) / sum(n_farms) AS hub_mean_cost")
+    means = chain.counted_routes.groupBy("hub_node").agg(mean)
     return ranked.where(F.col("place") <= n_farms).join(means, "hub_node")
 
 
@@ -58,7 +61,11 @@ def supply_curve(farm_costs: DataFrame) -> DataFrame:
     farms = farm_costs.select("farm_id", "total_cost", harvest_or_zero().alias("kg"))
     curve = OrderedGroups.of(farms, [], ["total_cost", "farm_id"]).with_totals(farms=F.lit(1), kg=F.col("kg"))
     return curve.rows.selectExpr(
-        "farm_id", "total_cost", "running_farms AS place", "running_kg", "try_divide(running_kg, total_kg) AS running_share"
+        "farm_id",
+        "total_cost",
+        "running_farms AS place",
+        "running_kg",
+        "try_divide(running_kg, total_kg) AS running_share",
     )
 
 

@@ -1,23 +1,16 @@
-"""The shape of the road network: its pieces, its weak points and its newly mapped tracks."""
-
-from dataclasses import dataclass
-from functools import reduce
+"""The shape of the road network: its pieces and its weak points."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulmap.functions.geometry import is_located, line_length, located_points, point_count
+from haulmap.functions.geometry import is_located
 from haulmap.operators.components import connected_components
 from haulmap.operators.nearest import NeighbourIndex
 from haulmap.operators.network import Network, divide_links
-from haulmap.operators.ordered import OrderedGroups
-from haulmap.operators.point_tree import Ellipse
-from haulmap.operators.proximity import proximity_groups
 from haulmap.operators.shortest_paths import cheapest_sources
 from haulmap.operators.trees import subtree_totals
 from haulmap.plans.chain import SupplyChain
 from haulmap.plans.flows import harvest_by_node
-from haulmap.plans.sites import split_rejects
 from haulmap.runtime.scratch import materialize, measured, spill
 
 
@@ -72,55 +65,3 @@ def critical_roads(chain: SupplyChain) -> DataFrame:
     subtrees = subtree_totals(spill(loaded), mark="bit_xor", n_farms="sum", harvest_kg="sum")
     below = subtrees.where("n_farms > 0").join(chain.nodes_of("exporter"), "node", "left_anti")
     return below.join(ends, ["node", "mark"]).select("edge_id", "n_farms", "harvest_kg")
-
-
-def highest_node(*node_columns: DataFrame) -> int:
-    """The highest id in any column of the given tables, or 0."""
-    ids = reduce(DataFrame.union, (table.selectExpr("explode(array(*))") for table in node_columns))
-    return ids.selectExpr("coalesce(max(col), 0)").first()[0]
-
-
-@dataclass(frozen=True)
-class TrackTopology:
-    """Road lines turned into network edges.
-
-    Attributes:
-        tracks: ``track_id, haul_cost, length_m``, and per end (``source_``, ``target_``) its junction's
-            ``x``, ``y``, existing ``vertex`` if any, and ``node``.
-        new_vertices: ``vertex_id, x, y`` of the junctions that meet no existing vertex.
-        rejected: the unusable tracks, with a ``reason``.
-    """
-
-    tracks: DataFrame
-    new_vertices: DataFrame
-    rejected: DataFrame
-
-    @classmethod
-    def build(cls, tracks: DataFrame, vertices: DataFrame, highest_node: int, tolerance: float = 1.0) -> "TrackTopology":
-        """Tie track ends within ``tolerance`` into junctions, and junctions to vertices that near.
-
-        A junction lies at its end with the lowest x, then y. New nodes follow ``highest_node``.
-        """
-        usable, rejected = split_rejects(
-            tracks, too_few_points=point_count() < 2, invalid_point=F.size(located_points()) < F.size("geom")
-        )
-        ends = usable.select("track_id", F.posexplode(F.expr("array(geom[0], element_at(geom, -1))")))
-        ends = ends.selectExpr("track_id", "pos = 0 AS is_source", "col.*", "monotonically_increasing_id() AS end_id")
-        ends = materialize(proximity_groups(materialize(ends), "end_id", tolerance))
-        junctions = ends.groupBy("group").agg(F.expr("min((x, y)) AS point")).select("group", "point.*")
-        nearby = NeighbourIndex(vertices.select("vertex_id", "x", "y"), ["vertex_id"], area=Ellipse.circle(tolerance))
-        junctions = nearby.join(junctions).selectExpr("group", "x", "y", "get(neighbours, 0).vertex_id AS vertex")
-        numbered = OrderedGroups.of(junctions, [], ["x", "y"]).with_totals(new=F.isnull("vertex").cast("int")).rows
-        junctions = materialize(numbered.withColumn("node", F.coalesce("vertex", F.col("running_new") + highest_node)))
-
-        tied = usable.select("track_id", "haul_cost", line_length().alias("length_m"))
-        for end, condition in (("source", "is_source"), ("target", "NOT is_source")):
-            at_end = ends.where(condition).select("track_id", "group").join(junctions, "group")
-            columns = (f"{name} AS {end}_{name}" for name in ("x", "y", "vertex", "node"))
-            tied = tied.join(at_end.selectExpr("track_id", *columns), "track_id")
-        return cls(materialize(tied), junctions.where("vertex IS NULL").selectExpr("node AS vertex_id", "x", "y"), rejected)
-
-    @property
-    def edges(self) -> DataFrame:
-        """The tracks as an edge table, with the track's id as ``edge_id``."""
-        return self.tracks.selectExpr("track_id AS edge_id", "source_node", "target_node", "haul_cost", "length_m")

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulmap.operators.network import Network
-from haulmap.operators.shortest_paths import cheapest_sources
+from haulmap.operators.shortest_paths import OTHER_LABELS, cheapest_sources
 from haulmap.runtime.scratch import spill
 
 # The stages that a crop passes, in order.
 STAGES = ("farm", "hub", "mill", "roaster", "exporter")
+FIRST_LEG = STAGES[:2]
 
 
 def check_stages(stages: Sequence[str]) -> None:
@@ -33,11 +34,9 @@ def leg_choices(
     their destinations, so the work doesn't depend on the number of origins. Unless ``same_node``,
     one more label is kept to stand in where an origin is itself a destination.
     """
-    ranked = _ranked(terminals, stages)
-    destinations = ranked.where("rank > 1").selectExpr("rank - 1 AS search", "node")
-    origins = ranked.where(f"rank BETWEEN 1 AND {len(stages) - 1}").selectExpr("rank AS search", "node")
+    origins, destinations = _leg_ends(terminals, stages)
     found = cheapest_sources(network, destinations, n_choices if same_node else n_choices + 1, origins)
-    choices = "labels" if same_node else f"slice(filter(labels, label -> label.source != node), 1, {n_choices})"
+    choices = "labels" if same_node else f"slice({OTHER_LABELS}, 1, {n_choices})"
     return found.selectExpr("scenario", "int(search) AS leg", "node AS origin", f"{choices} AS choices")
 
 
@@ -55,29 +54,38 @@ def cheapest_legs(network: Network, terminals: DataFrame, stages: Sequence[str],
     legs = first_choices(leg_choices(network, terminals, stages, 1, same_node))
     if not same_node:
         return legs
-    ranked = _ranked(terminals, stages).where("rank > 0")
-    shared = ranked.join(ranked.selectExpr("rank - 1 AS rank", "node"), ["rank", "node"])
-    scenarios = f"explode(sequence(0, {network.n_scenarios - 1}))"
-    candidates = legs.union(shared.selectExpr(scenarios, "int(rank)", "node", "node", "0D"))
+    origins, destinations = _leg_ends(terminals, stages)
+    staying = origins.intersect(destinations).selectExpr(
+        f"explode(sequence(0, {network.n_scenarios - 1})) AS scenario",
+        "int(search) AS leg",
+        "node AS origin",
+        "node AS destination",
+        "0D AS cost",
+    )
+    candidates = legs.unionByName(staying)
     best = candidates.groupBy("scenario", "leg", "origin").agg(F.expr("min((cost, destination)) AS best"))
     return best.select("scenario", "leg", "origin", "best.destination", "best.cost")
 
 
-def traced_legs(network: Network, terminals: DataFrame, stages: Sequence[str], keep: int) -> tuple[DataFrame, DataFrame]:
+def traced_legs(
+    network: Network, terminals: DataFrame, stages: Sequence[str], keep: int
+) -> tuple[DataFrame, DataFrame]:
     """The ``cheapest_legs``, and pointers toward each node's ``keep`` cheapest destinations.
 
     A pointer is ``leg, destination, node, parent, remaining``: from ``node`` the path goes on to
     ``parent``, and costs ``remaining`` in all. Among equally cheap paths it follows the one with the
     fewest links, then the lowest next node.
     """
-    ranked = _ranked(terminals, stages)
-    found = cheapest_sources(network, ranked.where("rank > 1").selectExpr("rank - 1 AS search", "node"), keep, trace=True)
-    choices = "posexplode(filter(labels, label -> label.source != node)) AS (choice, label)"
-    labels = spill(found.selectExpr("scenario", "int(search) AS leg", "node", choices))
-    best = labels.where("choice = 0").join(ranked.toDF("leg", "node"), ["leg", "node"], "left_semi")
+    origins, destinations = _leg_ends(terminals, stages)
+    labels = spill(
+        cheapest_sources(network, destinations, keep, trace=True)
+        .selectExpr("int(search) AS leg", "node", f"posexplode({OTHER_LABELS}) AS (choice, label)")
+        .selectExpr("leg", "node", "choice", "label.source AS destination", "label.via AS parent", "label.cost")
+    )
+    best = labels.where("choice = 0").join(origins.toDF("leg", "node"), ["leg", "node"], "left_semi")
     return (
-        best.selectExpr("scenario", "leg", "node AS origin", "label.source AS destination", "label.cost"),
-        labels.selectExpr("leg", "label.source AS destination", "node", "label.via AS parent", "label.cost AS remaining"),
+        best.selectExpr("0 AS scenario", "leg", "node AS origin", "destination", "cost"),
+        labels.selectExpr("leg", "destination", "node", "parent", "cost AS remaining"),
     )
 
 
@@ -112,6 +120,9 @@ def route_legs(routes: DataFrame, stages: Sequence[str]) -> DataFrame:
     return routes.selectExpr("*", f"inline(array({', '.join(legs)}))")
 
 
-def _ranked(terminals: DataFrame, stages: Sequence[str]) -> DataFrame:
-    """``rank, node``, where ``rank`` is the stage's place in ``stages`` from 1, or 0."""
-    return terminals.selectExpr(f"array_position(array{tuple(stages)}, stage) AS rank", "node")
+def _leg_ends(terminals: DataFrame, stages: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The origins and the destinations of all legs as ``search, node``, the search being the leg's number."""
+    leaving = F.array_position(F.lit(list(stages)), F.col("stage"))
+    origins = terminals.where(F.col("stage").isin(*stages[:-1])).select(leaving.alias("search"), "node")
+    destinations = terminals.where(F.col("stage").isin(*stages[1:])).select((leaving - 1).alias("search"), "node")
+    return origins, destinations

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haulmap.plans.chain import SupplyChain
 from haulmap.plans.edge_costs import edges_after
-from haulmap.plans.roads import TrackTopology
+from haulmap.plans.tracks import TrackTopology
 
 
 def wet_season_edges(edges: DataFrame, dirt_factor: float = 2.0) -> DataFrame:
@@ -20,10 +20,12 @@ def wet_season_edges(edges: DataFrame, dirt_factor: float = 2.0) -> DataFrame:
 
 def compare_routes(chain: SupplyChain, new_edges: DataFrame) -> DataFrame:
     """``farm_node``, its route as the structs ``old`` and ``new`` (null if missing), and the ``outcome``."""
-    routes = chain.routes_by_scenario(chain.edges, new_edges)
-    route = "struct(* EXCEPT (scenario, farm_node)) AS route"
-    both = routes.selectExpr("scenario", "farm_node", route).groupBy("farm_node")
-    both = both.agg(F.expr("max(route) FILTER (WHERE scenario = 0) AS old"), F.expr("max(route) FILTER (WHERE scenario = 1) AS new"))
+    both = (
+        chain.routes_by_scenario(chain.edges, new_edges)
+        .selectExpr("scenario", "farm_node", "struct(* EXCEPT (scenario, farm_node)) AS route")
+        .groupBy("farm_node")
+        .agg(F.expr("max(if(scenario = 0, route, NULL)) AS old"), F.expr("max(if(scenario = 1, route, NULL)) AS new"))
+    )
     same_chain = F.expr(" AND ".join(f"old.{stage}_node = new.{stage}_node" for stage in chain.stages[1:]))
     outcome = F.when(F.isnull("new"), "lost").when(F.isnull("old"), "gained").when(same_chain, "same_chain")
     return both.withColumn("outcome", outcome.otherwise("rerouted"))

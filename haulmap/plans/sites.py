@@ -103,7 +103,8 @@ def truncation_shifts(points: DataFrame, snapper: Snapper) -> DataFrame:
 
 def latest_site_changes(submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each site's latest usable submission, ties to the highest id, and the unusable ones with a ``reason``."""
-    usable, rejected = validate_submissions(submissions, no_site_id=F.isnull("site_id"), no_time=F.isnull("submitted_at"))
+    faults = {"no_site_id": F.isnull("site_id"), "no_time": F.isnull("submitted_at")}
+    usable, rejected = validate_submissions(submissions, **faults)
     latest = usable.groupBy("stage", "site_id").agg(F.expr("max((submitted_at, submission_id, x, y)) AS latest"))
     return latest.select("stage", "site_id", "latest.*"), rejected
 
@@ -150,15 +151,18 @@ def decode_features(features: DataFrame, srid: int = DEFAULT_SRID) -> DataFrame:
 
 def describe_features(features: DataFrame) -> DataFrame:
     """``feature_id, stage, status``, the count, first and mean of the points in ``geom``, and ``srid``."""
-    means = (f"aggregate(geom.{axis}, 0D, (total, value) -> total + value) / size(geom) AS mean_{axis}" for axis in "xy")
-    return features.selectExpr(
-        "feature_id", "stage", "status", "array_size(geom) AS n_points", "geom[0].x AS x", "geom[0].y AS y", *means, "srid"
-    )
+    described = with_position(features).withColumn("n_points", F.array_size("geom"))
+    for axis in "xy":
+        total = F.aggregate(f"geom.{axis}", F.lit(0.0), lambda so_far, value: so_far + value)
+        described = described.withColumn(f"mean_{axis}", total / F.col("n_points"))
+    return described.select("feature_id", "stage", "status", "n_points", "x", "y", "mean_x", "mean_y", "srid")
 
 
 def duplicate_farms(farms: DataFrame, radius: float) -> DataFrame:
     """``farm_id, group_id, n_farms, n_names`` for farms chained to others by steps of at most ``radius``."""
     placed = with_position(farms).where("x IS NOT NULL").select("farm_id", "x", "y", folded("farm_name").alias("name"))
-    grouped = materialize(proximity_groups(placed, "farm_id", radius).selectExpr("farm_id", "group AS group_id", "name"))
-    groups = grouped.groupBy("group_id").agg(F.count("*").alias("n_farms"), F.count_distinct("name").alias("n_names"))
-    return grouped.join(spill(groups.where("n_farms > 1")), "group_id").select("farm_id", "group_id", "n_farms", "n_names")
+    grouped = proximity_groups(placed, "farm_id", radius)
+    members = materialize(grouped.selectExpr("farm_id", "group AS group_id", "name"))
+    groups = members.groupBy("group_id").agg(F.count("*").alias("n_farms"), F.count_distinct("name").alias("n_names"))
+    duplicates = members.join(spill(groups.where("n_farms > 1")), "group_id")
+    return duplicates.select("farm_id", "group_id", "n_farms", "n_names")

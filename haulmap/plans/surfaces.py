@@ -49,8 +49,11 @@ def fine_surface(farm_costs: DataFrame, cell_m: float = FINE_CELL_M, weighting:
 
 def surface_change(old: DataFrame, new: DataFrame) -> DataFrame:
     """``i, j, old_value, new_value, ratio`` for each cell of either raster."""
-    both = old.selectExpr("i", "j", "value AS old_value").join(new.selectExpr("i", "j", "value AS new_value"), ["i", "j"], "full")
-    return both.withColumn("ratio", F.try_divide("new_value", "old_value"))
+    return (
+        old.selectExpr("i", "j", "value AS old_value")
+        .join(new.selectExpr("i", "j", "value AS new_value"), ["i", "j"], "full")
+        .withColumn("ratio", F.try_divide("new_value", "old_value"))
+    )
 
 
 def overviews(raster: DataFrame, top_level: int) -> DataFrame:
@@ -63,10 +66,14 @@ def overviews(raster: DataFrame, top_level: int) -> DataFrame:
 
 def smoothed(raster: DataFrame) -> DataFrame:
     """``i, j, value`` after a 3 by 3 binomial filter over the cells that exist."""
-    spread = raster.selectExpr("i", "j", "value", "explode(array(-1, 0, 1)) AS di", "explode(array(-1, 0, 1)) AS dj")
-    spread = spread.selectExpr("i + di AS i", "j + dj AS j", "value", "(2 - abs(di)) * (2 - abs(dj)) AS weight")
-    cells = spread.groupBy("i", "j").agg(F.expr("sum(weight * value) / sum(weight) AS value"), F.expr("max(weight) = 4 AS exists"))
-    return cells.where("`exists`").drop("exists")
+    return (
+        raster.selectExpr("i", "j", "value", "explode(array(-1, 0, 1)) AS di", "explode(array(-1, 0, 1)) AS dj")
+        .withColumn("weight", F.expr("(2 - abs(di)) * (2 - abs(dj))"))
+        .groupBy(F.expr("i + di AS i"), F.expr("j + dj AS j"))
+        .agg(F.expr("sum(weight * value) / sum(weight) AS value"), F.expr("bool_or(di = 0 AND dj = 0) AS is_cell"))
+        .where("is_cell")
+        .drop("is_cell")
+    )
 
 
 def dear_zones(raster: DataFrame, farms: DataFrame, factor: float, cell_m: float = FINE_CELL_M) -> DataFrame:
@@ -79,7 +86,8 @@ def dear_zones(raster: DataFrame, farms: DataFrame, factor: float, cell_m: float
     dear = cells.where(F.col("value") > factor * overall["mean"])
     reaches = dear.selectExpr("node AS a", "inline(array((i, j), (i + 1 AS i, j), (i, j + 1 AS j)))")
     links = reaches.join(dear, ["i", "j"]).selectExpr("a", "node AS b", "j AS area")
-    homes = with_position(farms).groupBy(F.expr(f"floor(x / {cell_m}D) AS i"), F.expr(f"floor(y / {cell_m}D) AS j")).count()
+    cell = F.floor(F.col("x") / cell_m).alias("i"), F.floor(F.col("y") / cell_m).alias("j")
+    homes = with_position(farms).groupBy(*cell).count()
     zoned = dear.join(connected_components(links), "node").join(homes, ["i", "j"], "left")
     zones = zoned.groupBy("component").agg(
         F.expr("min((j, i)) AS first"),
@@ -121,4 +129,4 @@ def kriged_surface(samples: Samples, grid: Grid, n_neighbours: int = 16, n_lags:
     spacing = (grid.width * grid.height / min(samples.count, grid.nx * grid.ny)) ** 0.5
     model = ExponentialVariogram.fit(empirical_variogram(declustered, spacing / 2, n_lags))
     cells = krige(declustered, grid.cells(declustered.sparkSession), model, n_neighbours)
-    return cells.withColumn("value", F.least(F.greatest("value", F.lit(samples.lowest)), F.lit(samples.highest)))
+    return cells.withColumn("value", samples.clamp("value"))

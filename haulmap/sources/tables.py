@@ -32,9 +32,13 @@ class Inputs:
             self._opened[table] = conform(self.spark.read.parquet(self.path(table)), table)
         return self._opened[table]
 
+    def has(self, table: str) -> bool:
+        """Whether the folder holds the table."""
+        return files.exists(self.spark, self.path(table))
+
     def get(self, table: str) -> DataFrame | None:
         """The table, or ``None`` if the folder doesn't have it."""
-        return self[table] if files.exists(self.spark, self.path(table)) else None
+        return self[table] if self.has(table) else None
 
     def feed(self, table: str) -> DataFrame:
         """A table delivered from outside, read with exactly its declared schema."""

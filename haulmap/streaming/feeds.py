@@ -60,7 +60,8 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a batch, and return them as stored."""
-        return self._outputs.replace(f"{self._name}/batch={batch_id}", rows.select(self._schema.names), self._partition_by)
+        partition = f"{self._name}/batch={batch_id}"
+        return self._outputs.replace(partition, rows.select(self._schema.names), self._partition_by)
 
     def read(self) -> DataFrame:
         """All stored rows, with their ``batch``."""

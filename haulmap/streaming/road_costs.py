@@ -43,7 +43,8 @@ class CurrentFarmCosts:
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         self.edges(updates, batch_id)
         route = f"({', '.join(self._ROUTE)})"
-        new = replace(self._chain, edges=self.edges.table.read()).routed_farms().selectExpr("farm_id", f"{route} AS new")
+        chain = replace(self._chain, edges=self.edges.table.read())
+        new = chain.routed_farms().selectExpr("farm_id", f"{route} AS new")
         old = self.table.read().selectExpr("farm_id", f"{route} AS old")
         self.table.merge(new.join(old, "farm_id", "full").where("NOT new <=> old").drop("old"), _apply_changes)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulmap.functions.geometry import POINTS, is_located, single_point_geometry
+from haulmap.functions.values import MICROSECONDS_PER_DAY, utc_date
 from haulmap.plans.chain import SupplyChain
 from haulmap.plans.sites import Snapper, as_sites, has_known_stage, validate_submissions
 from haulmap.sources.keyed_table import KeyedTable
@@ -11,22 +12,24 @@ from haulmap.sources.schemas import declared_schema
 from haulmap.sources.tables import Outputs, empty_table
 from haulmap.streaming.feeds import BatchLog
 
-MICROSECONDS_PER_DAY = 24 * 60 * 60 * 1_000_000
-
 
 class SiteRegistry:
     """Attaches accepted submissions to the network and appends them to a site table, by stage."""
 
+    _SITE = f"""submission_id bigint, submitted_at timestamp, stage string, site_id bigint,
+                node bigint, geom {POINTS}, srid int"""
+    _REJECT = f"{declared_schema('site_submissions')}, reason string"
+
     def __init__(self, outputs: Outputs, vertices: DataFrame):
         self._snapper = Snapper(vertices)
-        site = f"submission_id bigint, submitted_at timestamp, stage string, site_id bigint, node bigint, geom {POINTS}, srid int"
-        self.sites = BatchLog(outputs, "registered_sites", site, ["stage"])
-        self.rejected = BatchLog(outputs, "rejected_registrations", f"{declared_schema('site_submissions')}, reason string")
+        self.sites = BatchLog(outputs, "registered_sites", self._SITE, ["stage"])
+        self.rejected = BatchLog(outputs, "rejected_registrations", self._REJECT)
 
     def __call__(self, submissions: DataFrame, batch_id: int) -> None:
         accepted, rejected = validate_submissions(submissions)
         self.rejected.append(rejected, batch_id)
-        self.sites.append(as_sites(self.sites.unseen(accepted, "submission_id", batch_id), self._snapper), batch_id)
+        new = self.sites.unseen(accepted, "submission_id", batch_id)
+        self.sites.append(as_sites(new, self._snapper), batch_id)
 
 
 class FarmQuotes:
@@ -36,50 +39,57 @@ class FarmQuotes:
     A quote is then only a snap and a lookup.
     """
 
+    _QUOTE = "submission_id bigint, node bigint, hub_node bigint, total_cost double"
+
     def __init__(self, outputs: Outputs, edges: DataFrame, facilities: DataFrame, vertices: DataFrame):
         self._snapper = Snapper(vertices)
-        anywhere = vertices.selectExpr("vertex_id AS farm_id", "vertex_id AS node", "x", "y").withColumn("geom", single_point_geometry())
-        routes = SupplyChain(edges, anywhere, facilities, vertices).routes
+        as_farm = {"farm_id": F.col("vertex_id"), "node": F.col("vertex_id"), "geom": single_point_geometry()}
+        routes = SupplyChain(edges, vertices.withColumns(as_farm), facilities, vertices).routes
         self._prices = routes.selectExpr("farm_node AS node", "hub_node", "total_cost")
-        self.quotes = BatchLog(outputs, "farm_quotes", "submission_id bigint, node bigint, hub_node bigint, total_cost double")
+        self.quotes = BatchLog(outputs, "farm_quotes", self._QUOTE)
 
     def __call__(self, submissions: DataFrame, batch_id: int) -> None:
         farms = submissions.where("stage = 'farm'").where(is_located()).select("submission_id", "x", "y")
-        snapped = self._snapper.snap(self.quotes.unseen(farms, "submission_id", batch_id))
-        self.quotes.append(snapped.join(self._prices, "node", "left"), batch_id)
+        new = self.quotes.unseen(farms, "submission_id", batch_id)
+        self.quotes.append(self._snapper.snap(new).join(self._prices, "node", "left"), batch_id)
 
 
 class DailyCounts:
     """Keeps counts per UTC date of submission and stage. A late row counts on its own date."""
 
-    _KEY = ("submitted_on", "stage")
-    _COUNTS = ("n_submissions", "n_no_position", "n_late")
+    _FACT = "submission_id bigint, submitted_on date, stage string, no_position boolean, late boolean"
+    _DAY = """submitted_on date, stage string, n_submissions bigint, n_no_position bigint, n_late bigint,
+              last_batch bigint"""
 
     def __init__(self, outputs: Outputs):
-        day = "submitted_on date, stage string"
-        self._counted = BatchLog(outputs, "counted_submissions", f"submission_id bigint, {day}, no_position boolean, late boolean")
-        schema = ", ".join([day, *(f"{name} bigint" for name in (*self._COUNTS, "last_batch"))])
-        self._table = KeyedTable(outputs, "daily_submissions", ["submitted_on"], empty_table(outputs.spark, schema))
+        self._counted = BatchLog(outputs, "counted_submissions", self._FACT)
+        self._table = KeyedTable(outputs, "daily_submissions", ["submitted_on"], empty_table(outputs.spark, self._DAY))
 
     def read(self) -> DataFrame:
         """``submitted_on, stage, n_submissions, n_no_position, n_late`` so far."""
         return self._table.read().drop("last_batch")
 
     def __call__(self, submissions: DataFrame, batch_id: int) -> None:
-        sent = "unix_micros(submitted_at)"
         facts = submissions.where("submitted_at IS NOT NULL").select(
             "submission_id",
-            F.expr(f"date_from_unix_date(int(({sent} - pmod({sent}, {MICROSECONDS_PER_DAY})) DIV {MICROSECONDS_PER_DAY})) AS submitted_on"),
+            utc_date("submitted_at").alias("submitted_on"),
             F.when(has_known_stage(), F.col("stage")).otherwise("invalid").alias("stage"),
             (~is_located()).alias("no_position"),
-            F.expr(f"unix_micros(received_at) - {sent} > {MICROSECONDS_PER_DAY} AS late"),
+            (F.unix_micros("received_at") - F.unix_micros("submitted_at") > MICROSECONDS_PER_DAY).alias("late"),
         )
         new = self._counted.append(self._counted.unseen(facts, "submission_id", batch_id), batch_id)
-        counts = new.groupBy(*self._KEY).agg(F.count("*"), F.count_if("no_position"), F.count_if("late"))
-        self._table.merge(counts.toDF(*self._KEY, *self._COUNTS).selectExpr("*", f"{batch_id}L AS last_batch"), self._add)
-
-    def _add(self, stored: DataFrame, counts: DataFrame) -> DataFrame:
-        """Rows remember the last batch added to them, so a repeated batch adds nothing."""
-        unapplied = counts.join(stored, [*self._KEY, "last_batch"], "left_anti")
-        sums = (F.sum(name).alias(name) for name in self._COUNTS)
-        return stored.unionByName(unapplied).groupBy(*self._KEY).agg(*sums, F.max("last_batch").alias("last_batch"))
+        counts = new.groupBy("submitted_on", "stage").agg(
+            F.count("*").alias("n_submissions"),
+            F.count_if("no_position").alias("n_no_position"),
+            F.count_if("late").alias("n_late"),
+            F.lit(batch_id).cast("bigint").alias("last_batch"),
+        )
+        self._table.merge(counts, _add_counts)
+
+
+def _add_counts(stored: DataFrame, counts: DataFrame) -> DataFrame:
+    """Rows remember the last batch added to them, so a repeated batch adds nothing."""
+    unapplied = counts.join(stored, ["submitted_on", "stage", "last_batch"], "left_anti")
+    sums = (F.sum(name).alias(name) for name in ("n_submissions", "n_no_position", "n_late"))
+    days = stored.unionByName(unapplied).groupBy("submitted_on", "stage")
+    return days.agg(*sums, F.max("last_batch").alias("last_batch"))

@@ -90,7 +90,9 @@ def test_hulls_take_in_all_plots(spark, folder):
         triangles = shapes.delaunay(plots)
         border = shapes.border(triangles)
         area = shapes.area_within(border)
-        centroid = [float(sum(shapes.turn(*t) * sum(p[axis] for p in t) for t in triangles)) / 6 / area for axis in (0, 1)]
+        centroid = [
+            float(sum(shapes.turn(*t) * sum(p[axis] for p in t) for t in triangles)) / 6 / area for axis in (0, 1)
+        ]
         assert measures == pytest.approx([len(plots), area, shapes.length_of(border), *centroid])
 
 
@@ -99,7 +101,9 @@ def test_overlaps(spark, folder, borders):
     found = {(a, b): measures for a, b, *measures in catchments.catchment_overlaps(spark, folder).collect()}
     assert found.keys() == {pair for pair, area in shared.items() if area > 1}
     for pair, measures in found.items():
-        assert measures == pytest.approx([shared[pair], *(shared[pair] / shapes.area_within(borders[hub]) for hub in pair)])
+        assert measures == pytest.approx(
+            [shared[pair], *(shared[pair] / shapes.area_within(borders[hub]) for hub in pair)]
+        )
 
 
 def test_each_submitted_farm_gets_its_covering_catchments(spark, folder, borders):
@@ -124,7 +128,9 @@ def test_zonal_costs_cover_the_cells_inside_each_outline(spark, folder, borders)
     found = rows(catchments.catchment_zonal_costs(spark, folder))
     assert len(found) == len(borders)
     for hub, *summary in found:
-        values = [cell["value"] for cell in cells if shapes.covers(borders[hub], (100 * cell["i"] + 50, 100 * cell["j"] + 50))]
+        values = [
+            cell["value"] for cell in cells if shapes.covers(borders[hub], (100 * cell["i"] + 50, 100 * cell["j"] + 50))
+        ]
         assert summary == pytest.approx([len(values), min(values), sum(values) / len(values), max(values)])
 
 

@@ -39,7 +39,8 @@ def test_imputed_road_costs_halve_the_error_of_the_median(spark, data_dir):
     found = reports.edge_cost_imputation(spark, data_dir).toPandas()
     tested, median = found[found.role == "test"], labelled.haul_cost[labelled.edge_id % 5 != 0].median()
     assert set(tested.edge_id) == set(labelled.edge_id[labelled.edge_id % 5 == 0])
-    assert (tested.actual_cost - tested.predicted_cost).abs().median() <= (tested.actual_cost - median).abs().median() / 2
+    error, baseline = tested.actual_cost - tested.predicted_cost, tested.actual_cost - median
+    assert error.abs().median() <= baseline.abs().median() / 2
 
 
 def test_imputation_falls_back_and_never_learns_from_the_test_set(spark, tmp_path):
@@ -85,7 +86,9 @@ def test_the_approximate_surface_is_within_one_percent(spark, data_dir, samples)
     cells = surfaces.cost_surface_approx(spark, data_dir).toPandas()
     assert len(cells) == 512 * 512
     for _, row in cells.groupby("j"):
-        weights = 1 / ((row.x.to_numpy()[:, None] - samples.x.to_numpy()) ** 2 + (row.y.iloc[0] - samples.y.to_numpy()) ** 2)
+        weights = 1 / (
+            (row.x.to_numpy()[:, None] - samples.x.to_numpy()) ** 2 + (row.y.iloc[0] - samples.y.to_numpy()) ** 2
+        )
         np.testing.assert_allclose(row.value, weights @ samples.z / weights.sum(axis=1), rtol=0.01)
 
 
@@ -94,7 +97,8 @@ def test_the_kriged_surface_follows_the_farms_and_is_less_sure_away_from_them(sp
     cells = cells.merge(stated_result("surface_grid_samples", data_dir).to_pandas(), on=["i", "j"])
     farmed = cells[cells.n_samples > 0]
     assert len(cells) == 256 * 256 and cells.value.between(samples.z.min(), samples.z.max()).all()
-    assert (farmed.value - farmed.mean_cost).abs().mean() < 0.5 * (farmed.mean_cost - farmed.mean_cost.median()).abs().mean()
+    error, baseline = farmed.mean_cost - farmed.value, farmed.mean_cost - farmed.mean_cost.median()
+    assert error.abs().mean() < 0.5 * baseline.abs().mean()
     assert 0 < farmed.std_error.mean() < cells.std_error.mean()
 
 
@@ -121,7 +125,9 @@ def test_balanced_hubs_keep_each_piece_to_its_own_limit(spark, tmp_path):
 
     graph, node_of = graphs.neighbours(edges), {farm[0]: farm[1] for farm in farms}
     reach = {node: graphs.costs_from(graph, node) for _, stage, node in facilities if stage == "hub" and node}
-    assert sorted(found.farm_id) == [farm for farm, node in node_of.items() if any(node in costs for costs in reach.values())]
+    assert sorted(found.farm_id) == [
+        farm for farm, node in node_of.items() if any(node in costs for costs in reach.values())
+    ]
     assert found.cost.tolist() == [reach[hub][node_of[farm]] for farm, hub in zip(found.farm_id, found.hub_node)]
     lowest = 0
     for _, piece in found.groupby(found.hub_node.map(lambda hub: min(reach[hub]))):
@@ -146,7 +152,9 @@ def test_consolidation_keeps_half_of_the_hubs_and_comes_close_to_the_best_half(s
 
     def total(open_hubs) -> float:
         first_legs = [min((reach[hub][node], hub) for hub in open_hubs if hub != node) for node in nodes]
-        return sum(cost + reach[hub][mill] + reach[roaster][mill] + reach[roaster][exporter] for cost, hub in first_legs)
+        return sum(
+            cost + reach[hub][mill] + reach[roaster][mill] + reach[roaster][exporter] for cost, hub in first_legs
+        )
 
     assert (len(found), found.is_kept.sum(), found.n_farms_after[found.is_kept].sum()) == (11, 6, 100)
     assert (found.cost_before.sum(), found.cost_after.sum()) == (total(hub_nodes), total(found.hub_node[found.is_kept]))

@@ -80,7 +80,9 @@ def test_narrow_ids_are_widened_and_the_cost_may_be_an_expression(spark):
     assert rows(chain.routes) == [(8, 6, 18, 18)]
 
 
-@pytest.mark.parametrize("name", ["routes_with_same_node_legs", "road_loads", "hub_closure_impact", "new_hub_selection"])
+@pytest.mark.parametrize(
+    "name", ["routes_with_same_node_legs", "road_loads", "hub_closure_impact", "new_hub_selection"]
+)
 def test_ties_and_free_roads_across_blocks(spark, task_rows, tmp_path, name):
     task_rows(70)
     folder, *_ = ragged_inputs(tmp_path, 15)
@@ -90,7 +92,10 @@ def test_ties_and_free_roads_across_blocks(spark, task_rows, tmp_path, name):
 def test_paths_stay_whole_when_rounding_reorders_equal_costs(spark, tmp_path):
     folder, edges, *_ = ragged_inputs(tmp_path, 16, costs=(0.1, 0.2, 0.3, 0.7))
     graph, paths = graphs.neighbours(edges), routes.leg_paths(spark, folder).toPandas().sort_values("step")
-    legs = {(leg, origin): (destination, cost) for leg, origin, destination, cost in routes.nearest_facility(spark, folder).collect()}
+    legs = {
+        (leg, origin): (destination, cost)
+        for leg, origin, destination, cost in routes.nearest_facility(spark, folder).collect()
+    }
     assert set(zip(paths.leg, paths.origin)) == legs.keys()
     for key, path in paths.groupby(["leg", "origin"]):
         nodes = [key[1], *path.to_node]

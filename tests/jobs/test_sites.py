@@ -18,7 +18,9 @@ def day(number: int) -> datetime:
 
 
 def inputs_with(folder, submissions) -> str:
-    return write_inputs(folder, road_vertices=VERTICES, farms=FARMS, facilities=FACILITIES, site_submissions=submissions)
+    return write_inputs(
+        folder, road_vertices=VERTICES, farms=FARMS, facilities=FACILITIES, site_submissions=submissions
+    )
 
 
 def test_registration_truncates_the_search_appends_and_sets_rejects_aside(spark, tmp_path):
@@ -30,7 +32,8 @@ def test_registration_truncates_the_search_appends_and_sets_rejects_aside(spark,
         assert appended == [(1, 1, 0.9), (1, 1, 0.9), (2, 1, 641043.0)]
         layers = spark.read.parquet(f"{tmp_path}/site_layers")
         assert rows(layers.groupBy("stage").count()) == [("farm", 2 + 2 * run), ("hub", 1), ("mill", run)]
-    assert rows(layers.where("submission_id IS NULL AND stage = 'farm'"), "site_id", "node", "geom", "harvest_kg", "farm_name") == FARMS
+    original_farms = layers.where("submission_id IS NULL AND stage = 'farm'")
+    assert rows(original_farms, "site_id", "node", "geom", "harvest_kg", "farm_name") == FARMS
     reasons = rows(spark.read.parquet(f"{tmp_path}/rejected_submissions").distinct(), "submission_id", "reason")
     assert reasons == [(3, "unknown_stage"), (4, "unknown_stage"), (5, "no_position")]
 
@@ -43,7 +46,9 @@ def test_registration_needs_a_vertex_with_a_position(spark, tmp_path):
 
 def test_merging_keeps_attributes_and_ignores_a_later_delivery_of_an_older_change(spark, tmp_path):
     changes = [(1, "farm", 7, 0.9, 0.0, day(2)), (2, "farm", 7, 0.1, 0.0, day(1)), (3, "mill", 7, 0.5, 0.0, day(1))]
-    merged = sites.merge_site_changes(spark, inputs_with(tmp_path / "first", [*changes, (4, "farm", 8, 1.0, 1.0)]), tmp_path)
+    merged = sites.merge_site_changes(
+        spark, inputs_with(tmp_path / "first", [*changes, (4, "farm", 8, 1.0, 1.0)]), tmp_path
+    )
     expected = [
         ("farm", 7, 2, 0.9, 0.0, "updated"),
         ("farm", 8, 99, None, None, "kept"),
@@ -55,14 +60,16 @@ def test_merging_keeps_attributes_and_ignores_a_later_delivery_of_an_older_chang
 
     again = sites.merge_site_changes(spark, inputs_with(tmp_path / "second", changes[1:]), tmp_path)
     assert rows(again.drop("outcome")) == [row[:-1] for row in expected]
-    assert rows(spark.read.parquet(f"{tmp_path}/current_sites").where("stage = 'farm'"), "farm_name") == [("Alta",), ("Baja",)]
+    stored = spark.read.parquet(f"{tmp_path}/current_sites")
+    assert rows(stored.where("stage = 'farm'"), "farm_name") == [("Alta",), ("Baja",)]
 
 
 def test_resnapping_the_corrected_tables_changes_nothing(spark, tmp_path):
     corrected = write_inputs(tmp_path / "out", road_vertices=VERTICES)
     corrections = sites.resnap_sites(spark, inputs_with(tmp_path / "in", []), corrected)
     assert rows(corrections) == [("facilities", 7, None, 1, 0.0), ("farms", 7, 1, 2, 4.0)]
-    assert [row[:5] for row in rows(spark.read.parquet(f"{corrected}/farms.parquet"))] == [(7, 2, *FARMS[0][2:]), FARMS[1]]
+    stored = rows(spark.read.parquet(f"{corrected}/farms.parquet"))
+    assert [row[:5] for row in stored] == [(7, 2, *FARMS[0][2:]), FARMS[1]]
     assert sites.resnap_sites(spark, corrected).isEmpty()
 
 

@@ -42,11 +42,13 @@ def test_join_is_exact_with_crowds_ties_and_far_points(spark, task_rows, n_rows,
     chance = random.Random(6)
 
     def scatter(n):
-        return [(20.0, 20.0)] * (n // 3) + [(float(chance.randrange(50)), float(chance.randrange(50))) for _ in range(n)]
+        crowd = [(20.0, 20.0)] * (n // 3)
+        return crowd + [(float(chance.randrange(50)), float(chance.randrange(50))) for _ in range(n)]
 
     points = [(n, n // 7, x, y) for n, (x, y) in enumerate(scatter(200))]
     queries = [(n, n % 9, x, y) for n, (x, y) in enumerate([*scatter(120), (-1e6, 3.0), (1e200, -1e200), (24.5, 24.5)])]
-    schema, unplaced = "id bigint, farm bigint, x double, y double", [(-1, 0, NAN, 1.0), (-2, 0, None, 1.0), (-3, 0, 1.0, INF)]
+    schema = "id bigint, farm bigint, x double, y double"
+    unplaced = [(-1, 0, NAN, 1.0), (-2, 0, None, 1.0), (-3, 0, 1.0, INF)]
     index = NeighbourIndex(frame(spark, unplaced + points[::-1], schema), ["id"], k, area, owner)
 
     expected = []

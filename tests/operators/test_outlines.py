@@ -25,7 +25,10 @@ def point_groups() -> dict:
     chance = random.Random(9)
 
     def cloud(n, x=0.0, spread=100.0):
-        return [(round(250_000 + chance.gauss(x, spread), 2), round(1_250_000 + chance.gauss(0, spread), 2)) for _ in range(n)]
+        return [
+            (round(250_000 + chance.gauss(x, spread), 2), round(1_250_000 + chance.gauss(0, spread), 2))
+            for _ in range(n)
+        ]
 
     return {
         1: cloud(160),
@@ -113,8 +116,13 @@ def layer(spark):
         [[box(-900, -900, 900, 0)]],
     ]
     chance = random.Random(10)
-    clouds = {n: [(float(chance.randrange(n, n + 11)), float(chance.randrange(11))) for _ in range(40)] for n in range(5)}
-    ragged = [[[list(map(tuple, ring)) for ring in part] for part in row.geom] for row in alpha_shapes(as_frame(spark, clouds), 2.5).collect()]
+    clouds = {
+        n: [(float(chance.randrange(n, n + 11)), float(chance.randrange(11))) for _ in range(40)] for n in range(5)
+    }
+    ragged = [
+        [[list(map(tuple, ring)) for ring in part] for part in row.geom]
+        for row in alpha_shapes(as_frame(spark, clouds), 2.5).collect()
+    ]
     polygons = [(n, int(n >= len(drawn)), geom) for n, geom in enumerate(drawn + ragged)]
     return polygons, frame(spark, polygons, f"id bigint, group bigint, geom {MULTIPOLYGON}")
 
@@ -152,7 +160,12 @@ def test_thinning_stays_within_the_tolerance_with_nearly_the_fewest_corners(spar
         corners = [(length * math.cos(angle), length * math.sin(angle)) for length, angle in spokes]
         return corners + corners[:1]
 
-    geoms = [[[ring(60, 900, 70), ring(12, 20, 5)[::-1]], [ring(3, 500, 0)]], [], [[box(0, 0, 900, 1)]], [[ring(40, 150, 60)]]]
+    geoms = [
+        [[ring(60, 900, 70), ring(12, 20, 5)[::-1]], [ring(3, 500, 0)]],
+        [],
+        [[box(0, 0, 900, 1)]],
+        [[ring(40, 150, 60)]],
+    ]
     table = frame(spark, [(geom,) for geom in geoms], f"geom {MULTIPOLYGON}")
     for before, after in table.select("geom", thinned("geom", 50.0)).collect():
         assert [len(part) for part in after] == [len(part) for part in before]

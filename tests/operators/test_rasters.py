@@ -99,7 +99,9 @@ def test_a_raster_needs_samples_that_span_an_area(spark):
 
 def test_bilinear_sampling_is_level_at_the_rim_and_null_outside(spark):
     raster = frame(spark, [(0, 0, 10.0), (1, 0, 20.0), (0, 1, 30.0), (1, 1, 60.0)], RASTER)
-    expected = [(-0.1, 1.0, None), (0.0, 0.0, 10.0), (2.0, 2.0, 30.0), (3.0, 1.0, 20.0), (4.0, 2.0, 40.0), (4.0, 4.0, 60.0)]
+    expected = [
+        (-0.1, 1.0, None), (0.0, 0.0, 10.0), (2.0, 2.0, 30.0), (3.0, 1.0, 20.0), (4.0, 2.0, 40.0), (4.0, 4.0, 60.0)
+    ]
     points = frame(spark, expected, "x double, y double")
     assert rows(Grid(Extent(0, 0, 4, 4), 2, 2).sample(raster, points, "estimate")) == expected
 

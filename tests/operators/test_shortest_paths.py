@@ -33,14 +33,15 @@ def by_node(found) -> dict:
     return labels
 
 
-@pytest.mark.parametrize(("n_rows", "keep"), [(None, 1), (30, 3)])
-def test_searches_with_starting_costs_match_dijkstra(spark, task_rows, n_rows, keep):
+@pytest.mark.parametrize(("n_rows", "n_blocks", "keep"), [(None, 1, 1), (60, 4, 2), (30, 8, 3)])
+def test_searches_with_starting_costs_match_dijkstra(spark, task_rows, monkeypatch, n_rows, n_blocks, keep):
+    monkeypatch.setattr("haulmap.operators.network.MANY_BLOCKS", 4)
     task_rows(n_rows)
     searches = {1: dict.fromkeys(SOURCES, 0.0), 2: {SOURCES[0]: 4.0, SOURCES[1]: 0.5, 42: 0.0}}
     sources = [(search, *start) for search, starts in searches.items() for start in starts.items()]
     network = build(spark, EDGES)
     found = cheapest_sources(network, frame(spark, sources, "search int, node bigint, cost double"), keep).collect()
-    assert network.n_blocks == (8 if n_rows else 1)
+    assert network.n_blocks == n_blocks
     for search, starts in searches.items():
         assert by_node([row for row in found if row.search == search]) == expected_labels(GRAPH, starts, keep)
 

@@ -49,7 +49,8 @@ def lattice(side: int, seed: int, costs=(0, 1, 1, 2, 3, 5), density: float = 0.8
     chance = random.Random(seed)
     ids = chance.sample(range(5_000_000_000, 5_000_000_000 + 3 * side * side), side * side)
     vertices = [(ids[n], 100.0 * (n % side), 100.0 * (n // side)) for n in range(side * side)]
-    pairs = [(n, n + 1) for n in range(side * side) if (n + 1) % side] + [(n, n + side) for n in range(side * side - side)]
+    pairs = [(n, n + 1) for n in range(side * side) if (n + 1) % side]
+    pairs += [(n, n + side) for n in range(side * side - side)]
     ends = [chance.sample([ids[a], ids[b]], 2) for a, b in pairs if chance.random() < density]
     edges = [(a, b, float(chance.choice(costs))) for a, b in ends + chance.sample(ends, side)]
     edges += [(*chance.sample(ids, 2), closed) for closed in (None, -1.0, NAN, INF, -INF)]
@@ -66,5 +67,7 @@ def scattered_sites(vertices: list, seed: int, n_farms: int = 150, n_hubs: int =
     farms += [(n_farms, None, None, 5), (n_farms + 1, 42, [], 5), (n_farms + 2, -8, [None], 5)]
     stages = ["hub"] * n_hubs + ["mill"] * 3 + ["roaster"] * 2 + ["exporter"] * 2 + ["farm", "Hub"]
     facilities = [(n, stage, chance.choice(vertices)[0]) for n, stage in enumerate(stages)]
-    facilities += [(100, "hub", None), (101, "hub", facilities[0][2]), (102, "mill", facilities[1][2]), (103, "hub", 42)]
+    facilities += [
+        (100, "hub", None), (101, "hub", facilities[0][2]), (102, "mill", facilities[1][2]), (103, "hub", 42)
+    ]
     return farms, facilities

@@ -72,7 +72,8 @@ def alpha_shape(points, alpha=None):
 
 def parse_multipolygon(text: str) -> list:
     """Parts, rings and points of well-known text."""
-    body = re.sub(r"(-?[\d.]+) (-?[\d.]+)", r"(\1, \2)", text.removeprefix("MULTIPOLYGON ").translate({40: "[", 41: "]"}))
+    lists = text.removeprefix("MULTIPOLYGON ").replace("(", "[").replace(")", "]")
+    body = re.sub(r"(-?[\d.]+) (-?[\d.]+)", r"(\1, \2)", lists)
     return [] if body == "EMPTY" else ast.literal_eval(body)
 
 
@@ -92,7 +93,8 @@ def covers(directed_sides, point) -> bool:
     p = exact(point)
     if any(min(a, b) <= p <= max(a, b) and turn(a, b, p) == 0 for a, b in directed_sides):
         return True
-    return sum((a[1] > p[1]) != (b[1] > p[1]) and (turn(a, b, p) > 0) == (b[1] > a[1]) for a, b in directed_sides) % 2 == 1
+    spanning = [(a, b) for a, b in directed_sides if (a[1] > p[1]) != (b[1] > p[1])]
+    return sum((turn(a, b, p) > 0) == (b[1] > a[1]) for a, b in spanning) % 2 == 1
 
 
 def cross(one, other) -> bool:
@@ -144,7 +146,11 @@ def fewest_corners(ring, tolerance: float) -> int:
     """The fewest corners, three at least, that a closed ring can keep within ``tolerance``."""
     n, twice = len(ring) - 1, list(ring[:-1]) * 2
     skips = [
-        [m for m in range(1, n) if all(distance_to_side(p, twice[i], twice[i + m]) <= tolerance for p in twice[i : i + m])]
+        [
+            m
+            for m in range(1, n)
+            if all(distance_to_side(p, twice[i], twice[i + m]) <= tolerance for p in twice[i : i + m])
+        ]
         for i in range(n)
     ]
     tours, n_corners = {(start, 0) for start in range(n)}, 0

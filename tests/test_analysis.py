@@ -59,7 +59,8 @@ def test_a_failed_run_resumes_without_redoing_or_doubling_anything(spark, folder
     assert [run.read(name).count() for name in OUTPUTS] == [5, 5, 5, 1, 12]
     assert files_in(tmp_path / "out" / FARM_COSTS) == finished
     tiles = spark.read.parquet(f"{tmp_path}/out/{SURFACE}")
-    assert rows(tiles, "origin_x", "origin_y", "cell_width", "cell_height", "srid", "nodata") == [(0, 0, 2, 2, 32615, 0)]
+    georeference = rows(tiles, "origin_x", "origin_y", "cell_width", "cell_height", "srid", "nodata")
+    assert georeference == [(0, 0, 2, 2, 32615, 0)]
 
     everything = files_in(tmp_path / "out")
     start().write()

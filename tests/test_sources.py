@@ -6,7 +6,6 @@ import struct
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from haulmap.functions.geometry import POINTS
@@ -36,8 +35,12 @@ def test_only_whole_two_dimensional_point_texts_decode(spark):
         "\t multiPOINT\n( (1.5e2  -2 ) ,+.5\t3.) \r\n": [(150, -2), (0.5, 3)],
         **dict.fromkeys(["", " ", "POINT EMPTY", "POINT()", "POINT((1 2))", "POINT(1 2, 3 4)", "POINT(1 2),(3 4))"]),
         **dict.fromkeys(["POINT(1 2 3)", "POINT Z (1 2 3)", "POINT(1,5 2,5)", "POINT(nan 1)", "POINT(1e999 1)"]),
-        **dict.fromkeys(["POINT(1 2) ok", "POINT(1 2", "POINT(1-2)", "POINT(1d 2f)", "POINT(1\xa02)", "POINT(1 2)\u2028"]),
-        **dict.fromkeys(["MULTIPOINT(1 2,)", "MULTIPOINT((1 2)", "MULTIPOINT((1 2, 3 4))", "LINESTRING(1 2, 3 4)", None]),
+        **dict.fromkeys(
+            ["POINT(1 2) ok", "POINT(1 2", "POINT(1-2)", "POINT(1d 2f)", "POINT(1\xa02)", "POINT(1 2)\u2028"]
+        ),
+        **dict.fromkeys(
+            ["MULTIPOINT(1 2,)", "MULTIPOINT((1 2)", "MULTIPOINT((1 2, 3 4))", "LINESTRING(1 2, 3 4)", None]
+        ),
     }
     texts = frame(spark, [(text,) for text in expected], "wkt string")
     assert dict(texts.select("wkt", points_from_text("wkt")).collect()) == expected
@@ -45,7 +48,8 @@ def test_only_whole_two_dimensional_point_texts_decode(spark):
 
 def test_a_very_long_multipoint_survives_text(spark):
     points = [(n / 7, -n * 1e5) for n in range(20_000)]
-    assert frame(spark, [(points,)], f"geom {POINTS}").select(points_from_text(multipoint_text("geom"))).first()[0] == points
+    layer = frame(spark, [(points,)], f"geom {POINTS}")
+    assert layer.select(points_from_text(multipoint_text("geom"))).first()[0] == points
 
 
 def test_the_point_export_loses_no_text_or_type(spark, tmp_path):
@@ -54,7 +58,8 @@ def test_the_point_export_loses_no_text_or_type(spark, tmp_path):
     texts += [" \xe9\u0301 \U0001f331\t", "\ufeffx", "x" * 100_000]
     moment = datetime(2024, 3, 1, 2, 3, 4, 567891, UTC)
     others = (0.1 + 0.2, 2**62, moment, date(1999, 12, 31), Decimal("1.50"), [1, None], b"\x00\xff")
-    schema = f"text string, geom {POINTS}, a double, b bigint, c timestamp, d date, e decimal(5,2), f array<int>, g binary"
+    other_types = "a double, b bigint, c timestamp, d date, e decimal(5,2), f array<int>, g binary"
+    schema = f"text string, geom {POINTS}, {other_types}"
     layer = frame(spark, [(text, [(1.0, 2.0)], *others) for text in texts] + [("nulls",)], schema)
     write_points(layer, str(tmp_path))
     assert rows(read_points(spark, str(tmp_path)).drop("wkt")) == rows(layer.drop("geom"))
@@ -88,5 +93,6 @@ def test_a_keyed_table_finishes_a_merge_that_stopped_after_staging(spark, tmp_pa
     initial = frame(spark, [(1, 1)], "key bigint, value bigint")
     with monkeypatch.context() as patch:
         patch.setattr(KeyedTable, "_publish", lambda table: None)
-        KeyedTable(Outputs(spark, tmp_path), "table", ["key"], initial).merge(initial.selectExpr("2L AS key", "value"), upsert)
+        table = KeyedTable(Outputs(spark, tmp_path), "table", ["key"], initial)
+        table.merge(initial.selectExpr("2L AS key", "value"), upsert)
     assert rows(KeyedTable(Outputs(spark, tmp_path), "table", ["key"], initial).read()) == [(1, 1), (2, 1)]

@@ -27,7 +27,12 @@ def at(day: int, hour: int = 23) -> datetime:
 FIRST = (1, "farm", 7, 0.9, 0.0, at(1), at(2))
 SUBMISSIONS = [
     [FIRST, FIRST, (2, "Farm", 7, 0.0, 0.0, at(1), at(1))],
-    [FIRST, (3, "farm", 7, 0.0, 0.0, at(1), at(30)), (4, "hub", None, NAN, 0.0, at(2, 0), at(2)), (5, "mill", 1, 3.0, 0.0, None, at(9))],
+    [
+        FIRST,
+        (3, "farm", 7, 0.0, 0.0, at(1), at(30)),
+        (4, "hub", None, NAN, 0.0, at(2, 0), at(2)),
+        (5, "mill", 1, 3.0, 0.0, None, at(9)),
+    ],
 ]
 
 
@@ -56,14 +61,18 @@ def deliver(spark, tmp_path):
 
 def test_each_submission_is_registered_once(spark, deliver):
     for messages in SUBMISSIONS:
-        registry = deliver("site_submissions", messages, lambda out: SiteRegistry(out, frame(spark, VERTICES, "road_vertices")))
-    assert rows(registry.sites.read(), "submission_id", "stage", "node") == [(1, "farm", 1), (3, "farm", 1), (5, "mill", 9)]
+        registry = deliver(
+            "site_submissions", messages, lambda out: SiteRegistry(out, frame(spark, VERTICES, "road_vertices"))
+        )
+    assert rows(registry.sites.read(), "submission_id", "stage", "node") == [
+        (1, "farm", 1), (3, "farm", 1), (5, "mill", 9)
+    ]
     assert rows(registry.rejected.read(), "submission_id", "reason") == [(2, "unknown_stage"), (4, "no_position")]
 
 
 def test_each_farm_is_quoted_once(spark, deliver, tmp_path):
-    tables = frame(spark, EDGES, "road_edges"), frame(spark, FACILITIES, "facilities"), frame(spark, VERTICES, "road_vertices")
-    pricing = FarmQuotes(Outputs(spark, tmp_path), *tables)
+    edges, facilities = frame(spark, EDGES, "road_edges"), frame(spark, FACILITIES, "facilities")
+    pricing = FarmQuotes(Outputs(spark, tmp_path), edges, facilities, frame(spark, VERTICES, "road_vertices"))
     for messages in [SUBMISSIONS[0][2:], *SUBMISSIONS]:
         deliver("site_submissions", messages, lambda _: pricing)
     assert rows(pricing.quotes.read().drop("batch")) == [(1, 9, None, None), (3, 1, 2, 4.0)]
