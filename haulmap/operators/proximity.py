@@ -1,11 +1,11 @@
 """Group points that are chained together by short distances, without listing the close pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulmap.functions.geometry import squared_distance
 from haulmap.operators.components import connected_components
-from haulmap.runtime.scratch import materialize
+from haulmap.runtime.scratch import materialize, spill
 
 # Just over the square root of 2, so that any two points of one cell are within the radius.
 CELLS_PER_RADIUS = 1.415
@@ -17,42 +17,67 @@ def proximity_groups(points: DataFrame, key: str, radius: float) -> DataFrame:
     """Add ``group``: the lowest ``key`` among the points reached in steps of at most ``radius``.
 
     ``points`` holds finite ``x`` and ``y`` and a unique integer ``key``. Points are first reduced to
-    grid cells that are linked within, so a crowd on one spot counts as one cell. Two cells are mostly
-    decided by one point of each or by their bounding boxes; only the rest compare their points.
+    grid cells that are linked within, so a crowd on or around one spot counts as a few cells. Whether
+    two cells are linked is mostly decided by their bounding boxes or their outermost points; only the
+    rest compare the points that face each other.
     """
     side = radius / CELLS_PER_RADIUS
     cell = F.expr(f"(rint(x / {side}D) AS i, rint(y / {side}D) AS j)")
     points = materialize(points.hint("rebalance")).withColumn("cell", cell)
-    summaries = [f"min({key}) AS id", f"min_by(x, {key}) AS x", f"min_by(y, {key}) AS y"]
-    summaries += ["min(x) AS xmin", "max(x) AS xmax", "min(y) AS ymin", "max(y) AS ymax"]
-    cells = materialize(points.groupBy("cell.i", "cell.j").agg(*map(F.expr, summaries)))
-    pairs = materialize(_nearby_cells(cells, radius))
-
-    witnessed = squared_distance(F.col("a"), F.col("b")) <= radius * radius
-    spots = points.selectExpr("cell", "(x, y) AS point").distinct()
-    touching = F.expr("other_cell = (b.i, b.j)")
-    touching &= squared_distance(F.col("point"), F.col("other_point")) <= radius * radius
-    compared = (
-        pairs.where(~witnessed)
-        .join(spots, F.expr("cell = (a.i, a.j)"))
-        .join(spots.toDF("other_cell", "other_point"), touching, "left_semi")
-    )
-    linked = pairs.where(witnessed).union(compared.select("a", "b").distinct())
-    groups = connected_components(linked.selectExpr("a.id AS a", "b.id AS b", "floor(a.i) AS area"))
-    grouped_cells = cells.join(groups, F.expr("id = node"), "left")
-    grouped_cells = grouped_cells.selectExpr("(i, j) AS cell", "coalesce(component, id) AS group")
+    cells = materialize(_summarise_cells(points, key))
+
+    sure = F.exists("a.rim", lambda p: F.exists("b.rim", lambda q: squared_distance(p, q) <= radius * radius))
+    pairs = spill(_nearby_cells(cells, radius).withColumn("sure", sure))
+    link = ["a.id AS a", "b.id AS b", "floor(a.cell.i) AS area"]
+    compared = _touching(pairs.where("NOT sure"), points, radius).selectExpr(*link).distinct()
+    groups = connected_components(pairs.where("sure").selectExpr(*link).union(compared))
+    grouped_cells = cells.join(groups, F.expr("id = node"), "left").selectExpr("cell", "nvl(component, id) AS group")
     return points.join(grouped_cells, "cell").drop("cell")
 
 
+def _summarise_cells(points: DataFrame, key: str) -> DataFrame:
+    """``cell, id``, the bounding ``box``, and the ``rim``: the outermost points in eight directions."""
+    outermost = (f"{end}_by((x, y), {along})" for end in ("min", "max") for along in ("x", "y", "x + y", "x - y"))
+    return points.groupBy("cell").agg(
+        F.min(key).alias("id"),
+        F.expr("(min(x) AS xmin, min(y) AS ymin, max(x) AS xmax, max(y) AS ymax) AS box"),
+        F.expr(f"array_distinct(array({', '.join(outermost)})) AS rim"),
+    )
+
+
 def _nearby_cells(cells: DataFrame, radius: float) -> DataFrame:
-    """Each pair of cells ``a`` and ``b`` whose bounding boxes come within ``radius``, once."""
-    tile, reach = f"{TILE_RADII * radius}D", f"{radius * (1 + 2.01 / CELLS_PER_RADIUS)}D"
+    """Each pair of cells ``a`` and ``b`` whose boxes come within ``radius``, once.
+
+    A cell is filed under the tile of its box's lower left corner, and looks only toward lower x.
+    """
+    tile, ahead, behind = TILE_RADII * radius, 1.01 * radius, 2 * radius
     seekers = cells.selectExpr(
         "struct(*) AS a",
-        f"explode(sequence(floor((x - {reach}) / {tile}), floor(x / {tile}))) AS tile_i",
-        f"explode(sequence(floor((y - {reach}) / {tile}), floor((y + {reach}) / {tile}))) AS tile_j",
+        f"explode(sequence(floor((box.xmin - {behind}) / {tile}), floor(box.xmin / {tile}))) AS u",
+        f"explode(sequence(floor((box.ymin - {behind}) / {tile}), floor((box.ymax + {ahead}) / {tile}))) AS v",
     )
-    hosts = cells.selectExpr("struct(*) AS b", f"floor(x / {tile}) AS tile_i", f"floor(y / {tile}) AS tile_j")
-    dx, dy = (f"greatest(a.{axis}min - b.{axis}max, b.{axis}min - a.{axis}max, 0)" for axis in "xy")
-    close = f"(b.x, b.id) < (a.x, a.id) AND {dx} * {dx} + {dy} * {dy} <= {radius * radius}D"
-    return seekers.join(hosts, ["tile_i", "tile_j"]).where(close).select("a", "b")
+    hosts = cells.selectExpr("struct(*) AS b", f"floor(box.xmin / {tile}) AS u", f"floor(box.ymin / {tile}) AS v")
+    return (
+        seekers.join(hosts, ["u", "v"])
+        .where("(b.box.xmin, b.id) < (a.box.xmin, a.id)")
+        .where(_boxes_within("a.box", "b.box", radius))
+        .select("a", "b")
+    )
+
+
+def _touching(pairs: DataFrame, points: DataFrame, radius: float) -> DataFrame:
+    """The ``pairs``, once for each point of cell ``a`` that has a point of cell ``b`` within ``radius``."""
+    spots = points.selectExpr("cell", "(x AS xmin, y AS ymin, x AS xmax, y AS ymax) AS spot")
+
+    def facing(own: str, other: str) -> DataFrame:
+        members = pairs.select("a", "b").join(spots, F.expr(f"{own}.cell = cell"))
+        return members.where(_boxes_within("spot", f"{other}.box", radius)).distinct()
+
+    targets = facing("b", "a").selectExpr("a.id AS a_id", "b.id AS b_id", "spot AS target")
+    in_reach = F.expr("a.id = a_id AND b.id = b_id") & _boxes_within("spot", "target", radius)
+    return facing("a", "b").join(targets, in_reach, "left_semi")
+
+
+def _boxes_within(one: str, other: str, radius: float) -> Column:
+    dx, dy = (f"greatest({one}.{axis}min - {other}.{axis}max, {other}.{axis}min - {one}.{axis}max, 0)" for axis in "xy")
+    return F.expr(f"{dx} * {dx} + {dy} * {dy}") <= radius * radius

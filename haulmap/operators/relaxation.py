@@ -1,6 +1,6 @@
 """The task-side step of the path search: vectorised label relaxation over one block of links."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +11,8 @@ from haulmap.runtime.columns import arrays, runs
 
 # Searches run side by side while their label table stays below this many entries.
 TABLE_ENTRIES = 2_000_000
+# Bounds only save work, so a block stores them for no more searches than this.
+MAX_BOUNDED_SEARCHES = 16
 _NO_SOURCE = np.iinfo(np.int64).max
 
 
@@ -22,16 +24,11 @@ class Labels(NamedTuple):
     rank: list[np.ndarray]
 
     @staticmethod
-    def concat(parts: Sequence["Labels"]) -> "Labels":
+    def concat(parts: Iterable["Labels"]) -> "Labels":
         """All ``parts``, one after another."""
         searches, nodes, ranks = zip(*parts)
         return Labels(np.concatenate(searches), np.concatenate(nodes), [*map(np.concatenate, zip(*ranks))])
 
-    @property
-    def is_at_source(self) -> np.ndarray:
-        """Which labels sit on their own source."""
-        return self.node == self.rank[1]
-
     def take(self, which: np.ndarray) -> "Labels":
         """The labels that a mask or a list of positions selects."""
         return Labels(self.search[which], self.node[which], _take(self.rank, which))
@@ -70,34 +67,35 @@ class BlockSearch:
             node, ceiling = arrays(ceilings, "node", "ceiling")
             np.minimum.at(self.ceiling, np.searchsorted(nodes, node), ceiling)
 
-    def spread(self, offers: Labels, bounds: Mapping[int, np.ndarray]) -> Labels:
-        """The best labels that ``offers`` lead to, grouped by search and node, best first.
+    def spread(self, offers: Labels, bounds: Mapping[int, np.ndarray]) -> Iterator[Labels]:
+        """The best labels that ``offers`` lead to, a few whole searches at a time, by node and best first.
 
         ``bounds`` holds, for some searches, the cost per node above which a label is known to lose.
         """
-        parts = [self._settle(offers.take(~np.isin(offers.search, list(bounds))), self.ceiling)]
-        parts += [self._settle(offers.take(offers.search == s), np.minimum(self.ceiling, b)) for s, b in bounds.items()]
-        return Labels.concat(parts)
+        yield from self._settle(offers.take(~np.isin(offers.search, list(bounds))), self.ceiling)
+        for search, bound in bounds.items():
+            yield from self._settle(offers.take(offers.search == search), np.minimum(self.ceiling, bound))
 
     def best_of(self, offers: Labels) -> Labels:
         """The ``offers`` that win at their own nodes, without travelling."""
-        return self._settle(offers, self.ceiling, travel=False)
+        return Labels.concat(self._settle(offers, self.ceiling, travel=False))
 
     def tightened(self, bounds: Mapping[int, np.ndarray], spread: Labels) -> dict[int, np.ndarray]:
         """``bounds`` lowered to the last label of every full node, for searches that cover much of the block."""
         bounds, behind = dict(bounds), self.keep - 1
         for run in runs(spread.search):
             search, node, cost = int(spread.search[run.start]), spread.node[run], spread.rank[0][run]
-            if search in bounds or len(node) > len(self.nodes) / 2:
+            if search in bounds or (len(node) > len(self.nodes) / 2 and len(bounds) < MAX_BOUNDED_SEARCHES):
                 last = behind + np.flatnonzero(node[behind:] == node[: max(0, len(node) - behind)])
                 bound = np.full(len(self.nodes), np.inf, dtype=np.float32)
                 bound[self.nodes.searchsorted(node[last])] = np.nextafter(cost[last].astype(np.float32), np.inf)
                 bounds[search] = np.minimum(bound, bounds.get(search, bound))
         return bounds
 
-    def _settle(self, offers: Labels, ceiling: np.ndarray, travel: bool = True) -> Labels:
+    def _settle(self, offers: Labels, ceiling: np.ndarray, travel: bool = True) -> Iterator[Labels]:
         if not len(offers.node):
-            return offers
+            yield offers
+            return
         searches, lane = np.unique(offers.search, return_inverse=True)
         nodes, place = self.nodes, np.searchsorted(self.nodes, offers.node)
         if not travel:
@@ -105,7 +103,6 @@ class BlockSearch:
             nodes, ceiling = nodes[offered], ceiling[offered]
         n_lanes = min(len(searches), max(1, TABLE_ENTRIES // (len(nodes) * self.keep)))
         table = _LabelTable(np.tile(ceiling, n_lanes), self.keep, len(offers.rank))
-        settled = []
         for first in range(0, len(searches), n_lanes):
             batch = (lane >= first) & (lane < first + n_lanes)
             slot, rank = (lane[batch] - first) * len(nodes) + place[batch], _take(offers.rank, batch)
@@ -115,8 +112,7 @@ class BlockSearch:
                 slot = np.concatenate([slot[waiting], onward_slot])
                 rank = [np.concatenate(pair) for pair in zip(_take(rank, waiting), onward)]
             slot, rank = table.drain()
-            settled.append(Labels(searches[first + slot // len(nodes)], nodes[slot % len(nodes)], rank))
-        return Labels.concat(settled)
+            yield Labels(searches[first + slot // len(nodes)], nodes[slot % len(nodes)], rank)
 
     def _extend(self, slot: np.ndarray, rank: list[np.ndarray], which: np.ndarray):
         """Carry the chosen labels over every link at their nodes."""

@@ -126,19 +126,20 @@ class _Rules:
         self, block: int, packed: pa.Table, gates: pa.Table, known: pa.Table, ceilings: pa.Table | None = None
     ) -> Columns:
         """Take in the fresh labels; return what the block must remember and what it offers to others."""
-        graph = BlockSearch(packed, self.keep, self.budget, ceilings)
+        graph, gates = BlockSearch(packed, self.keep, self.budget, ceilings), gates.sort_by("node")
         bounds, merged = _bounds(known), graph.best_of(self._labels(known))
-        spread = graph.spread(merged.without(self._labels(known.filter(pc.invert(known["fresh"])))), bounds)
-        bounds = graph.tightened(bounds, spread)
+        gains = merged.without(self._labels(known.filter(pc.invert(known["fresh"]))))
+        contenders = [merged]
+        for spread in graph.spread(gains, bounds):
+            bounds = graph.tightened(bounds, spread)
+            contenders.append(spread.take(spread.matches(gates.select(["node"]))))
+        kept = graph.best_of(Labels.concat(contenders))
 
-        gates = gates.sort_by("node")
-        (gate_nodes,) = arrays(gates, "node")
-        kept = graph.best_of(Labels.concat([merged, spread.take(spread.matches(gates.select(["node"])))]))
         news = kept.without(merged)
-        neighbours = gates["blocks"].take(gate_nodes.searchsorted(news.node)).combine_chunks()
-        receiver = neighbours.flatten().to_numpy()
-        labels = Labels.concat([kept, news.take(neighbours.value_parent_indices().to_numpy()[receiver != block])])
-        receiver = np.concatenate([np.full(len(kept.node), block), receiver[receiver != block]])
+        sharers = gates["blocks"].take(np.searchsorted(*arrays(gates, "node"), news.node)).combine_chunks()
+        label, sharer = sharers.value_parent_indices().to_numpy(), sharers.flatten().to_numpy()
+        labels = Labels.concat([kept, news.take(label[sharer != block])])
+        receiver = np.concatenate([np.full(len(kept.node), block), sharer[sharer != block]])
         heading = {"block": receiver, "fresh": receiver != block, "search": labels.search, "node": labels.node}
         return stacked(
             heading | dict(zip(self.fields, labels.rank)),
@@ -155,12 +156,17 @@ class _Rules:
         ceilings: pa.Table | None = None,
     ) -> Columns:
         """Spread the final labels over the block. A gate is reported by the lowest of its blocks."""
-        settled = BlockSearch(packed, self.keep, self.budget, ceilings).spread(self._labels(known), _bounds(known))
-        if wanted is not None:
-            settled = settled.take(settled.matches(wanted))
-        if gates is not None:
-            foreign = gates.filter(pc.less(pc.list_element(gates["blocks"], 0), block))
-            settled = settled.take(~settled.matches(foreign.select(["node"])))
+
+        def reported(labels: Labels) -> Labels:
+            if wanted is not None:
+                labels = labels.take(labels.matches(wanted))
+            if gates is not None:
+                foreign = gates.filter(pc.less(pc.list_element(gates["blocks"], 0), block))
+                labels = labels.take(~labels.matches(foreign.select(["node"])))
+            return labels
+
+        graph = BlockSearch(packed, self.keep, self.budget, ceilings)
+        settled = Labels.concat(map(reported, graph.spread(self._labels(known), _bounds(known))))
         first = np.flatnonzero(run_starts(settled.search, settled.node))
         return {
             "block": np.full(len(first), block),

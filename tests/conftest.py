@@ -12,7 +12,7 @@ from haulmap.runtime.tasks import TASK_ROWS_SETTING
 pytest.register_assert_rewrite("tests.support")
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")

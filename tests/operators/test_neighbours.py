@@ -74,3 +74,16 @@ def test_proximity_groups_follow_chains_and_include_the_radius_itself(spark, tas
     points = frame(spark, [(n, *place) for n, place in enumerate(places)], "id bigint, x double, y double")
     expected = [(n, min(graphs.costs_from(graph, n))) for n in range(len(places))]
     assert rows(proximity_groups(points, "id", 5.0), "id", "group") == expected
+
+
+def test_dense_crowds_are_grouped_without_comparing_their_pairs(spark):
+    crowds = spark.range(150_000).selectExpr(
+        "id", "id % 3 * 14.5D + id % 3 DIV 2 * 0.6D + 10 * rand(1) AS x", "10 * rand(2) AS y"
+    )
+    assert rows(proximity_groups(crowds, "id", 5.0).groupBy("group").count()) == [(0, 100_000), (2, 50_000)]
+
+
+def test_two_cells_can_be_linked_by_points_that_are_not_outermost(spark):
+    places = [(1.0, -1.7), (0.99, 0.0), (1.0, 1.7), (0.0, 0.0), (5.98, 0.0)]
+    points = frame(spark, [(n, *place) for n, place in enumerate(places)], "id bigint, x double, y double")
+    assert rows(proximity_groups(points, "id", 5.0).select("group").distinct()) == [(0,)]
