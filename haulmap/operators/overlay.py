@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulmap.functions.geometry import POINT
 from haulmap.functions.polygons import corner_count, sides_of
 from haulmap.operators.predicates import orientation
 from haulmap.operators.rings import SIDE, polygonize
@@ -28,11 +29,14 @@ class PolygonIndex:
     def __init__(self, polygons: DataFrame):
         self._group = [name for name in polygons.columns if name == "group"]
         corners = "flatten(flatten(geom))"
-        extent = [f"array_{end}({corners}.{axis}) AS {axis}{end}" for end in ("min", "max") for axis in "xy"]
-        shapes = polygons.where("size(geom) > 0").withColumn("n_slabs", F.ceil(F.sqrt(corner_count())))
-        shapes = shapes.selectExpr(*self._group, "geom", f"(id, n_slabs, {', '.join(extent)}) AS box")
-        scale = "pow(4, floor(log(4, greatest(box.xmax - box.xmin, box.ymax - box.ymin))))"
-        shapes = shapes.withColumn("scale", F.expr(scale))
+        extent = ", ".join(f"array_{end}({corners}.{axis}) AS {axis}{end}" for end in ("min", "max") for axis in "xy")
+        longest_side = "greatest(box.xmax - box.xmin, box.ymax - box.ymin)"
+        shapes = (
+            polygons.where("size(geom) > 0")
+            .withColumn("n_slabs", F.ceil(F.sqrt(corner_count())))
+            .selectExpr(*self._group, "geom", f"(n_slabs, id, {extent}) AS box")
+            .withColumn("scale", F.expr(f"pow(4, floor(log(4, {longest_side})))"))
+        )
         shapes, found = measured(shapes, spill, scales="collect_set(scale)")
         self._scales = F.lit(sorted(found["scales"])).cast("array<double>")
         self._boxes = shapes.drop("geom")
@@ -41,87 +45,123 @@ class PolygonIndex:
 
     def covering(self, points: DataFrame) -> DataFrame:
         """The distinct rows of ``points``, once with the ``id`` of each shape that has ``x, y`` inside or on it."""
-        cells = {"cell_i": F.expr("floor(x / scale)"), "cell_j": F.expr("floor(y / scale)")}
-        probes = points.withColumn("scale", F.explode(self._scales)).withColumns(cells)
-        boxed = probes.join(_with_cells(self._boxes, "box"), [*self._group, "scale", *cells])
-        boxed = boxed.where("x BETWEEN box.xmin AND box.xmax AND y BETWEEN box.ymin AND box.ymax")
-        boxed = boxed.selectExpr(*points.columns, "box.id", f"{_slab('x', 'box')} AS slab")
-        spanning = boxed.join(self._slabs, ["id", "slab"]).where("x BETWEEN least(f.x1, f.x2) AND greatest(f.x1, f.x2)")
+        cell = {"cell_i": F.expr("floor(x / scale)"), "cell_j": F.expr("floor(y / scale)")}
         turn = "(f.x1 - x) * (f.y2 - y) - (f.y1 - y) * (f.x2 - x)"
         on_side = f"{turn} = 0 AND y BETWEEN least(f.y1, f.y2) AND greatest(f.y1, f.y2)"
         passes_above = f"(f.x1 <= x) != (f.x2 <= x) AND ({turn} > 0) = (f.x2 <= x)"
-        covered = F.expr(f"count_if({passes_above}) % 2 = 1 OR bool_or({on_side}) AS covered")
-        return spanning.groupBy(*points.columns, "id").agg(covered).where("covered").drop("covered")
+        return (
+            points.withColumn("scale", F.explode(self._scales))
+            .withColumns(cell)
+            .join(_with_cells(self._boxes, "box"), [*self._group, "scale", *cell])
+            .where("x BETWEEN box.xmin AND box.xmax AND y BETWEEN box.ymin AND box.ymax")
+            .selectExpr(*points.columns, "box.id", f"{_slab('x', 'box')} AS slab")
+            .join(self._slabs, ["id", "slab"])
+            .where("x BETWEEN least(f.x1, f.x2) AND greatest(f.x1, f.x2)")
+            .groupBy(*points.columns, "id")
+            .agg(F.expr(f"count_if({passes_above}) % 2 = 1 OR bool_or({on_side}) AS covered"))
+            .where("covered")
+            .drop("covered")
+        )
 
     def overlaps(self) -> DataFrame:
-        """``a, b, area`` for each pair of shapes, lower id first, whose bounding boxes meet.
+        """``a, b, area`` for each pair of shapes, lower id first, whose bounding boxes overlap.
 
         On a vertical line, the length that two shapes share is a signed sum of the gaps between their
         sides. Integrating those gaps gives the area with no clipping, and so with no special cases.
         """
-        pairs = self._side_pairs(self._box_pairs())
-        pairs = pairs.where("least(greatest(e.x1, e.x2), greatest(f.x1, f.x2)) > left")
-        pairs = pairs.selectExpr("*", "least(greatest(e.x1, e.x2), greatest(f.x1, f.x2)) AS right")
 
-        def gap(x: str) -> str:
+        def gap_at(x: str) -> str:
             rise_e, rise_f = (f"({x} - {s}.x1) / ({s}.x2 - {s}.x1) * ({s}.y2 - {s}.y1)" for s in "ef")
             return f"(e.y1 - f.y1) + ({rise_e} - {rise_f})"
 
-        gaps = pairs.selectExpr("*", f"{gap('left')} AS g0", f"{gap('right')} AS g1")
         mean_gap = "if(g0 * g1 >= 0, abs(g0 + g1), (g0 * g0 + g1 * g1) / abs(g0 - g1)) / 2"
-        share = f"-signum(e.x2 - e.x1) * signum(f.x2 - f.x1) * (right - left) * {mean_gap} / 2"
-        return gaps.groupBy("a", "b").agg(F.expr(f"sum({share}) AS area"))
+        sign = "-signum(e.x2 - e.x1) * signum(f.x2 - f.x1)"
+        return (
+            self._side_pairs()
+            .where("x_from < x_to")
+            .selectExpr("*", f"{gap_at('x_from')} AS g0", f"{gap_at('x_to')} AS g1")
+            .groupBy(F.least("e_id", "f_id").alias("a"), F.greatest("e_id", "f_id").alias("b"))
+            .agg(F.expr(f"sum({sign} * (x_to - x_from) * {mean_gap}) / 2 AS area"))
+        )
 
     def unions(self) -> DataFrame:
         """``group, geom``: the union of each group's shapes.
 
         Sides are cut wherever another shape's border meets them. The union's border consists of the
-        pieces that lie neither inside another shape nor between two shapes.
+        pieces that lie neither between two shapes nor inside another shape.
         """
-        boxes = self._box_pairs().selectExpr("inline(array((a, b), (b AS a, a AS b)))")
-        close = "least(e.y1, e.y2) <= greatest(f.y1, f.y2) AND least(f.y1, f.y2) <= greatest(e.y1, e.y2)"
-        meetings = self._side_pairs(boxes).where(close)
-        cuts = meetings.select(F.col("a").alias("id"), F.col("e").alias("side"), _cut("e", "f").alias("cut"))
-        cuts = cuts.groupBy("id", "side").agg(F.collect_set("cut").alias("cuts"))
-        sides = self._sides.select("group", "box.id", "side").join(cuts, ["id", "side"], "left")
-
+        pieces = materialize(
+            self._cut_sides()
+            .groupBy("group", F.least("p", "q").alias("low"), F.greatest("p", "q").alias("high"))
+            .agg(F.collect_set("id").alias("owners"), F.expr("collect_set(p < q) AS rising"))
+            .where("size(rising) = 1")
+        )
+        middles = pieces.selectExpr("*", "(low.x + high.x) / 2 AS x", "(low.y + high.y) / 2 AS y")
+        buried = self.covering(middles).where("NOT array_contains(owners, id)")
+        border = (
+            pieces.join(buried, ["group", "low", "high"], "left_anti")
+            .selectExpr("group", "if(rising[0], low, high) AS p", "if(rising[0], high, low) AS q")
+            .select("group", "p.*", "q.*")
+        )
+        return polygonize(border.toDF("group", *SIDE), ["group"])
+
+    def _cut_sides(self) -> DataFrame:
+        """``group, id, p, q``: all sides, cut into pieces that no other border crosses."""
+        cuts = (
+            self._side_pairs()
+            .where("least(e.y1, e.y2) <= greatest(f.y1, f.y2) AND least(f.y1, f.y2) <= greatest(e.y1, e.y2)")
+            .selectExpr("stack(2, e_id, e, f, f_id, f, e) AS (id, side, other)")
+            .withColumn("cut", _cut("side", "other"))
+            .groupBy("id", "side")
+            .agg(F.collect_set("cut").alias("cuts"))
+        )
         # Along a side, x rises or falls steadily and so does y, which puts the cuts in order.
         ends = "array((side.x1 AS x, side.y1 AS y), (side.x2 AS x, side.y2 AS y))"
         progress = "(p.x * signum(side.x2 - side.x1) AS u, p.y * signum(side.y2 - side.y1) AS v, p AS p)"
         stops = f"sort_array(transform(array_union({ends}, nvl(cuts, array())), p -> {progress})).p"
         steps = "arrays_zip(slice(stops, 1, size(stops) - 1), slice(stops, 2, size(stops) - 1))"
-        pieces = sides.selectExpr("group", "id", f"{stops} AS stops")
-        pieces = pieces.selectExpr("group", "id", f"inline({steps}) AS (p, q)")
-        pieces = pieces.groupBy("group", F.least("p", "q").alias("low"), F.greatest("p", "q").alias("high"))
-        pieces = pieces.agg(F.collect_set("id").alias("owners"), F.expr("collect_set(p < q) AS rising"))
-        pieces = materialize(pieces.where("size(rising) = 1"))
-
-        middles = pieces.selectExpr("*", "(low.x + high.x) / 2 AS x", "(low.y + high.y) / 2 AS y")
-        buried = self.covering(middles).where("NOT array_contains(owners, id)")
-        border = pieces.join(buried, ["group", "low", "high"], "left_anti")
-        border = border.selectExpr("group", "if(rising[0], low, high) AS p", "if(rising[0], high, low) AS q")
-        return polygonize(border.select("group", "p.*", "q.*").toDF("group", *SIDE), ["group"])
+        return (
+            self._sides.select("group", "box.id", "side")
+            .join(cuts, ["id", "side"], "left")
+            .selectExpr("group", "id", f"{stops} AS stops")
+            .selectExpr("group", "id", f"inline({steps}) AS (p, q)")
+        )
+
+    def _side_pairs(self) -> DataFrame:
+        """Sides ``e`` and ``f`` of two shapes ``e_id`` and ``f_id`` that both span ``x_from`` to ``x_to``, once.
+
+        The sides of the simpler shape look into the slabs of the other, so a long border with many
+        small neighbours is never paired with them in full.
+        """
+        return (
+            self._box_pairs()
+            .join(self._sides.selectExpr("box.id AS e_id", "side AS e"), F.expr("simpler.id = e_id"))
+            .where("least(e.x1, e.x2) <= other.xmax AND greatest(e.x1, e.x2) >= other.xmin")
+            .select("e_id", "e", "other", "other.id", _slabs_of("e", "other"))
+            .join(self._slabs, ["id", "slab"])
+            .withColumn("x_from", F.expr("greatest(least(e.x1, e.x2), least(f.x1, f.x2))"))
+            .withColumn("x_to", F.expr("least(greatest(e.x1, e.x2), greatest(f.x1, f.x2))"))
+            .where(f"x_from <= x_to AND {_slab('x_from', 'other')} = slab")
+            .selectExpr("e_id", "id AS f_id", "e", "f", "x_from", "x_to")
+        )
 
     def _box_pairs(self) -> DataFrame:
-        """Each two boxes ``a`` and ``b`` that meet, once: the smaller looks in the larger one's grid."""
-        seekers = self._boxes.selectExpr(*self._group, "box AS small", "scale AS own_scale")
-        seekers = seekers.withColumn("scale", F.explode(self._scales)).where("scale >= own_scale")
+        """Each two boxes that meet, once, as the ``simpler`` and the ``other``.
+
+        The smaller box looks in the larger one's grid, and a pair counts in the cell where its overlap starts.
+        """
+        seekers = (
+            self._boxes.selectExpr(*self._group, "box AS small", "scale AS own_scale")
+            .withColumn("scale", F.explode(self._scales))
+            .where("scale >= own_scale")
+        )
         keys = [*self._group, "scale", "cell_i", "cell_j"]
         met = _with_cells(seekers, "small").join(_with_cells(self._boxes, "box"), keys)
         met = met.where("own_scale < scale OR small.id < box.id")
         for axis, cell in (("x", "cell_i"), ("y", "cell_j")):
             start = f"greatest(small.{axis}min, box.{axis}min)"
             met = met.where(f"{start} <= least(small.{axis}max, box.{axis}max) AND floor({start} / scale) = {cell}")
-        return met.selectExpr("least(small, box) AS a", "greatest(small, box) AS b")
-
-    def _side_pairs(self, boxes: DataFrame) -> DataFrame:
-        """Each side ``e`` of shape ``a`` with each side ``f`` of ``b`` that shares an x, the lowest being ``left``."""
-        mine = self._sides.selectExpr("box.id AS a", "side AS e").join(boxes.selectExpr("a.id AS a", "b"), "a")
-        mine = mine.where("least(e.x1, e.x2) <= b.xmax AND greatest(e.x1, e.x2) >= b.xmin")
-        pairs = mine.select("*", "b.id", _slabs_of("e", "b")).join(self._slabs, ["id", "slab"])
-        pairs = pairs.selectExpr("*", "greatest(least(e.x1, e.x2), least(f.x1, f.x2)) AS left")
-        shared = f"left <= least(greatest(e.x1, e.x2), greatest(f.x1, f.x2)) AND {_slab('left', 'b')} = slab"
-        return pairs.where(shared).selectExpr("a", "b.id AS b", "e", "f", "left")
+        return met.selectExpr("least(small, box) AS simpler", "greatest(small, box) AS other")
 
 
 def _with_cells(boxes: DataFrame, box: str) -> DataFrame:
@@ -141,7 +181,7 @@ def _slabs_of(side: str, box: str) -> Column:
 
 def _cut(e: str, f: str) -> Column:
     """The point at which side ``f`` starts on, or crosses, the inside of side ``e``; else null."""
-    return F.arrow_udf(_cut_points, "struct<x:double,y:double>")(e, f)
+    return F.arrow_udf(_cut_points, POINT)(e, f)
 
 
 def _cut_points(e: pa.Array, f: pa.Array) -> pa.Array:

@@ -99,15 +99,15 @@ class SupplyChain:
 
     def with_routes(self, routes: DataFrame) -> "SupplyChain":
         """This chain with ``routes`` that were found and stored earlier."""
-        chain = copy(self)
-        object.__setattr__(chain, "routes", routes)
-        return chain
+        return copy(self)._knowing(routes=routes)
 
     def with_sites(self, farms: DataFrame, facilities: DataFrame) -> "SupplyChain":
         """Other sites on this chain's network, which is laid out only once for both."""
-        chain = replace(self, farms=farms, facilities=facilities)
-        object.__setattr__(chain, "network", self.network)
-        return chain
+        return replace(self, farms=farms, facilities=facilities)._knowing(network=self.network)
+
+    def with_edges(self, edges: DataFrame) -> "SupplyChain":
+        """Other roads under this chain's sites, which are counted only once for both."""
+        return replace(self, edges=edges)._knowing(_census=self._census)
 
     def routes_by_scenario(self, *edges: DataFrame) -> DataFrame:
         """The routes on each of several edge tables, numbered by ``scenario`` from 0, in one search."""
@@ -146,6 +146,11 @@ class SupplyChain:
         """The routes with ``n_farms``, for results that need the farms' number but not their rows."""
         return self.routes.join(self.nodes_of("farm").toDF("farm_node", "n_farms"), "farm_node")
 
+    def _knowing(self, **results) -> "SupplyChain":
+        """Fill in cached results of this new chain that are already at hand."""
+        vars(self).update(results)
+        return self
+
     def _lay_out(self, *scenarios: DataFrame) -> Network:
         """Build a network, and meanwhile find the terminals, which every search needs next."""
         build = partial(Network.build, *scenarios, positions=self.positions)

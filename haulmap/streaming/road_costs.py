@@ -1,11 +1,10 @@
 """Handlers for the feed of road cost changes. Late, repeated and reordered updates all end alike."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 
 from haulmap.plans.chain import SupplyChain
 from haulmap.plans.edge_costs import latest_updates, merge_updates, rejected_updates, updatable
+from haulmap.runtime.scratch import spill
 from haulmap.sources.keyed_table import KeyedTable
 from haulmap.sources.schemas import declared_schema
 from haulmap.sources.tables import Outputs, empty_table
@@ -28,25 +27,25 @@ class CurrentFarmCosts:
     """Keeps ``farm_id, farm_node, hub_node, exporter_node, total_cost`` true to the current roads.
 
     One closed road can move a route anywhere, so the nodes are routed again after every batch. Only
-    the farms whose route changed are then updated, inserted or deleted.
+    the farms on nodes whose route changed are then updated, inserted or deleted.
     """
 
-    _ROUTE = ("farm_node", "hub_node", "exporter_node", "total_cost")
+    _FARM = "farm_id bigint, farm_node bigint, hub_node bigint, exporter_node bigint, total_cost double"
 
     def __init__(self, outputs: Outputs, chain: SupplyChain):
         self._chain = chain
         self.edges = CurrentEdges(outputs, chain.edges)
-        schema = "farm_id bigint, farm_node bigint, hub_node bigint, exporter_node bigint, total_cost double"
-        empty = empty_table(outputs.spark, schema)
+        empty = empty_table(outputs.spark, self._FARM)
         self.table = KeyedTable(outputs, "current_farm_costs", ["farm_id"], empty, expected_rows=chain.farms.count())
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         self.edges(updates, batch_id)
-        route = f"({', '.join(self._ROUTE)})"
-        chain = replace(self._chain, edges=self.edges.table.read())
-        new = chain.routed_farms().selectExpr("farm_id", f"{route} AS new")
-        old = self.table.read().selectExpr("farm_id", f"{route} AS old")
-        self.table.merge(new.join(old, "farm_id", "full").where("NOT new <=> old").drop("old"), _apply_changes)
+        route = "(farm_node, hub_node, exporter_node, total_cost)"
+        rerouted = self._chain.with_edges(self.edges.table.read()).find_routes()
+        new = rerouted.selectExpr("farm_node AS node", f"{route} AS new")
+        old = self.table.read().selectExpr("farm_node AS node", f"{route} AS old").distinct()
+        changed = spill(new.join(old, "node", "full").where("NOT new <=> old").drop("old"))
+        self.table.merge(self._chain.join_farms(changed), _apply_changes)
 
 
 def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
