@@ -129,7 +129,7 @@ class AnalysisRun:
         report = f"{self._own_folder}/unoutlined_hubs"
         _, n_skipped = counted(unoutlined_hubs(chain.routes, outlines), lambda hubs: self.outputs.replace(report, hubs))
         if n_skipped:
-            log.warning("%d hubs have no outline; they are listed in %s", n_skipped, self.outputs.path(report))
+            log.warning("hubs without an outline: %d, listed in %s", n_skipped, self.outputs.path(report))
 
     def _write_surface(self, chain: SupplyChain) -> None:
         samples = cost_samples(chain.farm_costs)
