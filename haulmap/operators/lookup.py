@@ -1,26 +1,77 @@
 """A many-to-one join that spreads its crowded keys over many tasks."""
 
-from collections.abc import Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from haulmap.runtime.tasks import task_rows
+from haulmap.runtime.tasks import shuffle_partitions, task_rows
 
+# A key with fewer rows than this is never worth splitting.
+SMALLEST_CROWD = 250
 
-def salted_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, row_id: str, crowded: Mapping[int, int], how: str = "inner"
-) -> DataFrame:
-    """Join ``rows`` to ``lookup``, which has one row per ``key``; ``how`` is ``inner`` or ``left``.
 
-    ``crowded`` gives the row count of each key that exceeds a task. Its lookup row is repeated, and
-    its rows are dealt to the copies by a hash of ``row_id``. Other keys are not touched.
+@dataclass(frozen=True)
+class Salting:
+    """How the rows of a table's crowded ``keys`` are dealt to salts. Null counts as a key like any other.
+
+    ``crowded`` holds those keys and their number of ``_copies``, or is ``None`` if there are none.
     """
-    if not crowded:
-        return rows.join(lookup, key, how)
-    per_task = task_rows(rows.sparkSession)
-    entries = ", ".join(f"{value}L, {-(-n_rows // per_task)}" for value, n_rows in crowded.items())
-    copies = F.when(F.col(key).isin(*crowded), F.expr(f"map({entries})[{key}]")).otherwise(1)
-    rows = rows.withColumn("_salt", F.pmod(F.hash(row_id), copies))
-    lookup = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
-    return rows.join(lookup, [key, "_salt"], how).drop("_salt")
+
+    keys: tuple[str, ...]
+    crowded: DataFrame | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, *keys: str) -> "Salting":
+        """Count the ``keys`` of ``rows`` and find the crowded ones."""
+        return cls.from_counts(rows.groupBy(*keys).agg(F.count("*").alias("_count")), *keys)
+
+    @classmethod
+    def from_counts(cls, counts: DataFrame, *keys: str) -> "Salting":
+        """The same from a table that holds ``keys`` and, as its last column, their number of rows.
+
+        Among twice as many keys as a shuffle has partitions are all that hold over half of a partition's
+        fair share. No other key can unbalance a join, and that number bounds the broadcast table.
+        """
+        spark, tally = counts.sparkSession, Observation()
+        n_partitions, counts = shuffle_partitions(spark), counts.toDF(*keys, "_count")
+        sizeable = counts.observe(tally, F.sum("_count").alias("n_rows")).where(F.col("_count") > crowd_size(spark, 0))
+        largest = sizeable.orderBy(F.desc("_count")).take(2 * n_partitions)
+        limit = crowd_size(spark, tally.get["n_rows"]) if largest else 0
+        crowded = [(*key, min(-(-2 * count // limit), 2 * n_partitions)) for *key, count in largest if count > limit]
+        return cls(keys, spark.createDataFrame(crowded, counts.schema).toDF(*keys, "_copies") if crowded else None)
+
+    def deal(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
+        """Give each of ``rows`` a ``_salt``, by a hash of ``spread_by``."""
+        return self._with_copies(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_copies")).drop("_copies")
+
+    def repeat(self, lookup: DataFrame) -> DataFrame:
+        """Each row of ``lookup`` once for every ``_salt`` of its key."""
+        salts = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
+        return self._with_copies(lookup).withColumn("_salt", salts).drop("_copies")
+
+    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: Column | str, how: str = "inner") -> DataFrame:
+        """``rows.join(lookup, keys, how)``, for a ``how`` of ``inner``, ``left``, ``semi`` or ``anti``."""
+        if self.crowded is None:
+            return rows.join(lookup, list(self.keys), how)
+        return self.deal(rows, spread_by).join(self.repeat(lookup), [*self.keys, "_salt"], how).drop("_salt")
+
+    def _with_copies(self, rows: DataFrame) -> DataFrame:
+        if self.crowded is None:
+            return rows.withColumn("_copies", F.lit(1).cast("bigint"))
+        names = [f"_crowded_{key}" for key in self.keys]
+        same = [F.col(key).eqNullSafe(F.col(name)) for key, name in zip(self.keys, names)]
+        marked = rows.join(F.broadcast(self.crowded.toDF(*names, "_copies")), same, "left").drop(*names)
+        return marked.withColumn("_copies", F.coalesce("_copies", F.lit(1)))
+
+
+def crowd_size(spark: SparkSession, n_rows: int) -> int:
+    """The most rows that one key may hold, in a table of ``n_rows``, without being split."""
+    return min(task_rows(spark), max(SMALLEST_CROWD, n_rows // shuffle_partitions(spark)))
+
+
+def salted_lookup(
+    rows: DataFrame, lookup: DataFrame, *keys: str, spread_by: Column | str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to ``lookup``, which has few rows per key. ``rows`` are read twice: first to count their keys."""
+    return Salting.of(rows, *keys).join(rows, lookup, spread_by, how)

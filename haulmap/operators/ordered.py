@@ -61,6 +61,18 @@ class OrderedGroups:
         """Add the struct ``name`` with ``columns`` of the row after; null in a group's last row."""
         return self._with_neighbour(name, columns, F.lead, F.min_by)
 
+    def with_latest(self, name: str, value: Column) -> "OrderedGroups":
+        """Add ``name``: the last ``value`` that is not null, up to and including each row."""
+        keys = [*self.group, "_slice"]
+        earlier = Window.partitionBy(*self.group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+        so_far = Window.partitionBy(*keys).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
+        last = F.max_by(value, F.when(value.isNotNull(), F.struct(*self.order)))
+        edges = self.sliced.groupBy(*keys).agg(last.alias("_edge"))
+        carried = edges.withColumn("_edge", F.last("_edge", ignorenulls=True).over(earlier))
+        joined = self.sliced.join(carried.where("_edge IS NOT NULL"), keys, "left")
+        within = F.last(value, ignorenulls=True).over(so_far)
+        return replace(self, sliced=joined.withColumn(name, F.coalesce(within, "_edge")).drop("_edge"))
+
     def _with_neighbour(self, name: str, columns: Sequence[str], shift, outermost) -> "OrderedGroups":
         keys, value = [*self.group, "_slice"], F.struct(*columns)
         edges = self.sliced.groupBy(*keys).agg(outermost(value, F.struct(*self.order)).alias("_edge"))

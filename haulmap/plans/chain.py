@@ -9,18 +9,15 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulmap.operators.lookup import salted_lookup
+from haulmap.operators.lookup import Salting, crowd_size
 from haulmap.operators.network import Network, cost_column, open_roads
 from haulmap.plans.routing import STAGES, chain_legs, cheapest_legs, check_stages
 from haulmap.runtime.scratch import measured, spill
-from haulmap.runtime.tasks import across_cores, task_rows
+from haulmap.runtime.tasks import across_cores
 from haulmap.runtime.threads import together
 from haulmap.sources.schemas import conform
 from haulmap.sources.tables import Inputs
 
-# Joins to the farms are salted for this many nodes at most; any other holds under 0.1% of the farms.
-MAX_CROWDED_NODES = 1_000
-
 
 @dataclass(frozen=True, eq=False)
 class SupplyChain:
@@ -117,7 +114,7 @@ class SupplyChain:
     def join_farms(self, by_node: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
         """``farm_id``, ``node`` and ``columns`` of each farm, with the row of ``by_node`` for its ``node``."""
         farms = self.farms.select("farm_id", "node", *(f"`{name}`" for name in columns))
-        return salted_lookup(farms, by_node, "node", "farm_id", self._census.crowded, how)
+        return self._census.salting.join(farms, by_node, "farm_id", how)
 
     def routed_farms(self, *columns: str) -> DataFrame:
         """``farm_id`` and ``columns`` of each farm that has a route, with the route's columns."""
@@ -158,24 +155,27 @@ class SupplyChain:
 
     @cached_property
     def _census(self) -> "_Census":
-        crowded = f"stage = 'farm' AND n_sites > {task_rows(self.farms.sparkSession)}"
-        tally = {"crowded": f"count_if({crowded})", "farms": "coalesce(sum(if(stage = 'farm', n_sites, 0)), 0)"}
-        terminals, found = measured(stage_nodes(self.farms, self.facilities), **tally)
-        if not found["crowded"]:
-            return _Census(terminals, found["farms"], {})
-        largest = terminals.where(crowded).orderBy(F.desc("n_sites")).select("node", "n_sites")
-        return _Census(terminals, found["farms"], dict(largest.take(MAX_CROWDED_NODES)))
+        of_farms = "if(stage = 'farm', n_sites, 0)"
+        tally = {"farms": f"coalesce(sum({of_farms}), 0)", "most": f"coalesce(max({of_farms}), 0)"}
+        counts, found = measured(_site_counts(self.farms, self.facilities), **tally)
+        salting = Salting(("node",))
+        if found["most"] > crowd_size(self.farms.sparkSession, found["farms"]):
+            salting = Salting.from_counts(counts.where("stage = 'farm'").drop("stage"), "node")
+        return _Census(counts.where("node IS NOT NULL"), found["farms"], salting)
 
 
 class _Census(NamedTuple):
     terminals: DataFrame
     n_farms: int
-    # The number of farms on each node that has more than fit in a task.
-    crowded: dict[int, int]
+    salting: Salting
 
 
 def stage_nodes(farms: DataFrame, facilities: DataFrame) -> DataFrame:
     """``stage, node, n_sites`` for each stage's distinct non-null nodes."""
+    return _site_counts(farms, facilities).where("node IS NOT NULL")
+
+
+def _site_counts(farms: DataFrame, facilities: DataFrame) -> DataFrame:
     later = facilities.where(F.col("stage").isin(*STAGES[1:])).select("stage", "node")
-    sites = farms.selectExpr("'farm' AS stage", "node").union(later).where("node IS NOT NULL")
+    sites = farms.selectExpr("'farm' AS stage", "node").union(later)
     return sites.groupBy("stage", "node").agg(F.count("*").alias("n_sites"))

@@ -24,6 +24,11 @@ def task_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's joins and aggregations start from."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def task_count(spark: SparkSession, n_rows: int) -> int:
     """Enough tasks to respect ``task_rows``, and to use idle cores when that pays."""
     for_cores = min(spark.sparkContext.defaultParallelism, ceil(n_rows / WORTHWHILE_TASK_ROWS))

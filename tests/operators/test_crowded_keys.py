@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from haulmap.operators.lookup import salted_lookup
+from haulmap.operators.lookup import Salting, salted_lookup
 from haulmap.operators.ordered import OrderedGroups
 from tests.support.compare import rows
 from tests.support.inputs import frame
@@ -19,16 +19,18 @@ def test_sliced_windows_equal_plain_ones(spark, task_rows, group):
     ordered = OrderedGroups.of(table, group, ["time"])
     assert ordered.sliced.where("key = 1").select("_slice").distinct().count() > 2
 
-    window = Window.partitionBy(*group).orderBy("time")
+    window, rare = Window.partitionBy(*group).orderBy("time"), F.when(F.col("time") % 70 == 9, F.col("time"))
     expected = table.select(
         "*",
         F.sum("amount").over(Window.partitionBy(*group)),
         F.sum("amount").over(window),
         F.lag(F.struct("value")).over(window),
         F.lead(F.struct("value")).over(window),
+        F.last(rare, ignorenulls=True).over(window),
     )
     found = ordered.with_totals(amount=F.col("amount")).with_previous("before", "value").with_next("after", "value")
-    assert rows(found.rows, *table.columns, "total_amount", "running_amount", "before", "after") == rows(expected)
+    added = ("total_amount", "running_amount", "before", "after", "latest")
+    assert rows(found.with_latest("latest", rare).rows, *table.columns, *added) == rows(expected)
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -36,4 +38,11 @@ def test_salting_changes_no_row(spark, task_rows, how):
     task_rows(10)
     table = frame(spark, [(n, [7, 7, n, None][n % 4]) for n in range(200)], "id bigint, key bigint")
     lookup = frame(spark, [(key, -key) for key in range(100)], "key bigint, value bigint")
-    assert rows(salted_lookup(table, lookup, "key", "id", {7: 100}, how)) == rows(table.join(lookup, "key", how))
+    assert rows(salted_lookup(table, lookup, "key", spread_by="id", how=how)) == rows(table.join(lookup, "key", how))
+
+
+def test_no_salt_keeps_much_of_a_crowded_or_null_key(spark):
+    table = frame(spark, [(n, [7, None, n][n % 3]) for n in range(3000)], "id bigint, key bigint")
+    dealt = Salting.of(table, "key").deal(table, "id")
+    assert dealt.count() == 3000
+    assert dealt.groupBy("key", "_salt").count().agg(F.max("count")).first()[0] < 3000 / 8
