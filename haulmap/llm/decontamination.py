@@ -106,7 +106,8 @@ class _Matcher:
     def of(cls, items: pa.Table, min_words: int, min_coverage: float) -> "_Matcher":
         words = Words.of(items["text"].combine_chunks(), LOWER_CASE_WITHOUT_PUNCTUATION)
         numbered = (codes.tolist() for codes in np.split(words.codes, words.offsets[1:-1]))
-        return cls(SuffixAutomaton(zip(items["item_id"].to_pylist(), numbered), min_words, min_coverage), words.distinct)
+        automaton = SuffixAutomaton(zip(items["item_id"].to_pylist(), numbered), min_words, min_coverage)
+        return cls(automaton, words.distinct)
 
     def overlap(self, text: Column, known: Column) -> Column:
         """The overlap of ``text`` with these items, merged with the ``known`` one with earlier items."""

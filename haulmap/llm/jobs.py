@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from haulmap.llm.decontamination import with_benchmark_overlap
 from haulmap.llm.language import fit_languages
 from haulmap.llm.packing import with_sequences
+from haulmap.llm.pitman_yor import score_documents
+from haulmap.llm.quality import fit_quality
 from haulmap.llm.secrets import SHAPES, with_secrets
 from haulmap.llm.simhash import near_duplicate_groups
 from haulmap.llm.tokens import token_pieces
@@ -40,6 +42,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
 
 
+def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Score every document as ``labels.quality`` would, holding a fifth of the labels out of training."""
+    docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
+    held_out, predicted = in_fold(0, 5), (F.col("score") >= threshold).cast("int")
+    scored = fit_quality(docs, labels.where(~held_out)).with_scores(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Give every document its SimHash, in hexadecimal, and the smallest id in its group of near duplicates."""
     docs = read_table(spark, data_dir, "documents")
@@ -82,3 +92,10 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Place every piece of every document in a training sequence, with a checksum in place of its ids."""
     pieces = document_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
     return with_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under a language model of the corpus, from which a fifth of them is held out."""
+    held_out = in_fold(1, 5)
+    scores = score_documents(read_table(spark, data_dir, "documents"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

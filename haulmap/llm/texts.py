@@ -1,6 +1,6 @@
 """Handing a column of texts to NumPy in bounded slices, and adding the results to the table."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -40,10 +40,9 @@ def per_text(work: Callable[[pa.Array], Columns], schema: str, text: Column | st
     kind = StructType.fromDDL(schema)
     fields = to_arrow_type(kind)
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            found = (work(texts[part]) for part in text_slices(texts, limit))
-            yield pa.concat_arrays([pa.array([], fields), *(struct_array(columns, fields) for columns in found)])
+    def run(texts: pa.Array) -> pa.Array:
+        found = (struct_array(work(texts[part]), fields) for part in text_slices(texts, limit))
+        return pa.concat_arrays([pa.array([], fields), *found])
 
     return F.arrow_udf(run, kind)(whole_text(text))
 

@@ -57,8 +57,8 @@ class Encoder:
         tokenizer.no_padding()
         self._model, self._known = tokenizer.model, {}
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        marks_ends = getattr(self._model, "end_of_word_suffix", None) and tokenizer.normalizer and tokenizer.pre_tokenizer
-        self.by_word = bool(marks_ends) and all(token[0] in string.punctuation and " " not in token for token in added)
+        parts = (getattr(self._model, "end_of_word_suffix", None), tokenizer.normalizer, tokenizer.pre_tokenizer)
+        self.by_word = all(parts) and all(token[0] in string.punctuation and " " not in token for token in added)
         if self.by_word:
             spellings = {letter: self._pre_tokens(letter) for letter in SIMPLE_LETTERS}
             joining = [letter for letter in spellings if len(self._pre_tokens(f"a{letter}a")) == 1]
@@ -72,7 +72,8 @@ class Encoder:
         return self._word_by_word(texts) if self.by_word else self._whole(texts)
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4") for text in texts.to_pylist()]
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in texts.to_pylist())
+        ids = [np.array(encoding.ids, "<u4") for encoding in encodings]
         return np.concatenate(ids), np.array([len(own) for own in ids])
 
     def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

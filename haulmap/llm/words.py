@@ -85,6 +85,13 @@ def tallied(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(keys, return_counts=True)
 
 
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys`` in order, and each key's position among them. Only the distinct ones are sorted."""
+    encoded = pa.array(keys).dictionary_encode()
+    distinct, position = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
+    return distinct, position[encoded.indices.to_numpy()]
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers from each start on, as many as its length, end to end."""
     return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
