@@ -128,7 +128,7 @@ class NeighbourIndex:
     def _visit(self, queries: DataFrame, look: Callable[..., Columns], schema: StructType) -> DataFrame:
         """Run ``look`` block by block. A block with too many queries is copied and shares them out."""
         copies = np.zeros(self._layout.n_blocks, dtype=int)
-        # One row per block, of which there are at most 2 ** MAX_DEPTH.
+        # One row per block, and so about as many as a stage has tasks.
         block, n_queries = arrays(queries.groupBy("block").count().toArrow(), "block", "count")
         copies[block] = -(-n_queries // task_rows(queries.sparkSession))
         first = array_literal(np.append(0, np.cumsum(copies)).tolist(), "int")

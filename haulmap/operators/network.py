@@ -12,15 +12,15 @@ from pyspark.sql.types import NumericType
 
 from haulmap.functions.geometry import is_located
 from haulmap.functions.values import open_cost
+from haulmap.operators.graph_layout import graph_positions
 from haulmap.operators.spatial_blocks import SpatialBlocks
+from haulmap.runtime.block_table import BlockTable
 from haulmap.runtime.columns import Columns, arrays, nested
-from haulmap.runtime.scratch import materialize, measured, spill
-from haulmap.runtime.tasks import apply_per_block, task_count
+from haulmap.runtime.scratch import measured
+from haulmap.runtime.tasks import apply_per_block, task_count, task_rows
 
-# Links without a position borrow one from a neighbour while more than this share lacks one.
+# Links without a position are put on one spot, as long as they make up at most this share of one block.
 UNPLACED_SHARE = 0.01
-MAX_BORROWING_STEPS = 8
-MANY_BLOCKS = 32
 
 _PACKED = "block int, nodes array<bigint>, a array<int>, b array<int>, cost array<double>"
 
@@ -67,41 +67,38 @@ def divide_links(links: DataFrame, positions: DataFrame | None, n_copies: int =
     """Add ``block`` to ``edge_id, a, b, cost`` so that blocks are compact and even; also returns their number.
 
     ``positions`` holds ``vertex_id, x, y``, once per vertex. It only decides which links are worked
-    on together, never a result, so it may be rough, incomplete or absent. Links that no position
-    reaches are lined up by node id. ``n_copies`` tells how many variants of one network ``links`` holds.
+    on together, never a result, so it may be rough, incomplete or absent. If it leaves too many links
+    unplaced, all positions are derived from the links themselves. ``n_copies`` tells how many variants
+    of one network ``links`` holds.
     """
-    placed, n_links = _place_links(links, positions)
-    layout = SpatialBlocks.fit(placed, n_links, task_count(links.sparkSession, n_links // n_copies))
+    spark, tally = links.sparkSession, {"links": "count(*)", "unplaced": "count_if(x IS NULL)"}
+    placed, counts = measured(_place_links(links, positions), **tally)
+    n_blocks = task_count(spark, counts["links"] // n_copies)
+    tolerated = UNPLACED_SHARE * min(task_rows(spark), counts["links"]) if n_blocks > 1 else counts["links"]
+    if tolerated < counts["unplaced"] < counts["links"]:
+        placed, counts = measured(_borrow_positions(placed), **tally)
+    if tolerated < counts["unplaced"]:
+        placed, _ = measured(_place_links(placed.drop("x", "y"), graph_positions(placed)), **tally)
+    # A few millimetres of jitter let the cuts pass between links that lie on one spot.
+    placed = placed.withColumns({axis: F.expr(f"nvl({axis}, 0) + hash(edge_id, '{axis}') * 1e-12") for axis in "xy"})
+    layout = SpatialBlocks.fit(placed, counts["links"], n_blocks)
     return placed.withColumn("block", layout.block()).drop("x", "y"), layout.n_blocks
 
 
-def _place_links(links: DataFrame, positions: DataFrame | None) -> tuple[DataFrame, int]:
-    """Give each link ``x`` and ``y`` near its middle, and count the links."""
+def _place_links(links: DataFrame, positions: DataFrame | None) -> DataFrame:
+    """Give each link ``x`` and ``y`` near its middle; both are null if neither end has a position."""
     if positions is None:
-        placed = links.selectExpr("*", "double(a) AS x", "double(b) AS y")
-    else:
-        known = positions.where(is_located()).selectExpr("vertex_id", "(x, y) AS point")
-        placed = (
-            links.join(known.toDF("a", "at_a"), "a", "left")
-            .join(known.toDF("b", "at_b"), "b", "left")
-            .selectExpr(
-                *links.columns,
-                "coalesce(at_a.x / 2 + at_b.x / 2, at_a.x, at_b.x) AS x",
-                "coalesce(at_a.y / 2 + at_b.y / 2, at_a.y, at_b.y) AS y",
-            )
+        return links.selectExpr("*", "double(NULL) AS x", "double(NULL) AS y")
+    known = positions.where(is_located()).selectExpr("vertex_id", "(x, y) AS point")
+    return (
+        links.join(known.toDF("a", "at_a"), "a", "left")
+        .join(known.toDF("b", "at_b"), "b", "left")
+        .selectExpr(
+            *links.columns,
+            "coalesce(at_a.x / 2 + at_b.x / 2, at_a.x, at_b.x) AS x",
+            "coalesce(at_a.y / 2 + at_b.y / 2, at_a.y, at_b.y) AS y",
         )
-    tally = {"links": "count(*)", "unplaced": "count_if(x IS NULL)"}
-    placed, counts = measured(placed, **tally)
-    for _ in range(MAX_BORROWING_STEPS):
-        unplaced = counts["unplaced"]
-        if unplaced <= UNPLACED_SHARE * counts["links"]:
-            break
-        placed, counts = measured(_borrow_positions(placed), **tally)
-        if counts["unplaced"] == unplaced:
-            break
-    # A few millimetres of jitter let the cuts pass between links that lie on one spot.
-    final = {axis: F.expr(f"coalesce({axis}, {end}) + hash(edge_id, '{axis}') * 1e-12") for axis, end in ("xa", "yb")}
-    return placed.withColumns(final), counts["links"]
+    )
 
 
 def _borrow_positions(links: DataFrame) -> DataFrame:
@@ -132,8 +129,8 @@ class Network:
         n_scenarios: block ``k`` belongs to scenario ``k % n_scenarios``.
     """
 
-    blocks: DataFrame
-    gates: DataFrame | None
+    blocks: BlockTable
+    gates: BlockTable | None
     n_blocks: int
     n_scenarios: int
 
@@ -143,28 +140,34 @@ class Network:
         n_scenarios = len(scenarios)
         numbered = (roads.withColumn("scenario", F.lit(number)) for number, roads in enumerate(scenarios))
         links, blocks_each = divide_links(reduce(DataFrame.union, numbered).where("a != b"), positions, n_scenarios)
-        n_blocks = blocks_each * n_scenarios
         links = links.selectExpr(f"block * {n_scenarios} + scenario AS block", "a", "b", "cost")
-        packed = apply_per_block(_pack, _PACKED, n_blocks, links=links)
-        # Parquet lets a pass skip its idle blocks, which pays once there are many.
-        store = spill if n_blocks > MANY_BLOCKS else materialize
-        network = cls(store(packed), None, n_blocks, n_scenarios)
+        return cls.from_blocks(links, blocks_each, n_scenarios)
+
+    @classmethod
+    def from_blocks(cls, links: DataFrame, blocks_each: int, n_scenarios: int = 1) -> "Network":
+        """The network of ``block, a, b, cost``, which ``divide_links`` has divided before."""
+        n_blocks = blocks_each * n_scenarios
+        packed = apply_per_block(_pack, _PACKED, n_blocks, links=links.select("block", "a", "b", "cost"))
+        network = cls(BlockTable.of(packed, n_blocks, grouped=True), None, n_blocks, n_scenarios)
         if blocks_each == 1:
             return network
         shared = network.nodes.selectExpr("*", "count(*) OVER (PARTITION BY scenario, node) AS n").where("n > 1")
         gates = shared.groupBy("scenario", "node").agg(F.expr("sort_array(collect_list(block)) AS blocks"))
-        return replace(network, gates=materialize(gates.selectExpr("explode(blocks) AS block", "node", "blocks")))
+        gates = gates.selectExpr("explode(blocks) AS block", "node", "blocks")
+        return replace(network, gates=BlockTable.of(gates, n_blocks))
 
     @property
     def nodes(self) -> DataFrame:
         """``scenario, block, node`` for each block of every node that a link touches."""
-        return self.blocks.selectExpr(f"block % {self.n_scenarios} AS scenario", "block", "explode(nodes) AS node")
+        scenario = f"block % {self.n_scenarios} AS scenario"
+        return self.blocks.rows.selectExpr(scenario, "block", "explode(nodes) AS node")
 
     @property
     def links(self) -> DataFrame:
         """``block, a, b, cost``, one row per link."""
         ends = (f"transform({end}, at -> nodes[at]) AS {end}" for end in "ab")
-        return self.blocks.selectExpr("block", *ends, "cost").selectExpr("block", "inline(arrays_zip(a, b, cost))")
+        named = self.blocks.rows.selectExpr("block", *ends, "cost")
+        return named.selectExpr("block", "inline(arrays_zip(a, b, cost))")
 
     def locate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every ``block`` of its ``node``, in all scenarios."""

@@ -4,27 +4,39 @@ The search is block-centric (Tian et al., PVLDB 2013). In each pass every block
 own links to a fixpoint, and Spark shuffles the labels that changed at gates to the neighbouring
 blocks. Passes thus count the blocks that a path crosses, not its links. In between, a block keeps only
 the labels of its gates and sources, and four bytes per node that stop later offers where they would
-lose. A last pass fills in the blocks and reports the nodes asked for.
+lose. A block without news is neither read nor written, so a pass costs what its frontier costs. A last
+pass fills in the blocks and reports the nodes asked for.
+
+Very many searches are divided into batches, and each batch works on its own copy of the blocks that it
+reaches. The copy of block ``b`` for batch ``k`` has the number ``k * n_blocks + b``.
 """
 
 import math
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from haulmap.operators.network import Network
+from haulmap.operators.ordered import OrderedGroups
 from haulmap.operators.relaxation import BlockSearch, Labels
+from haulmap.runtime.block_table import BlockTable
 from haulmap.runtime.columns import Columns, arrays, nested, run_starts, stacked
-from haulmap.runtime.scratch import materialize, measured
-from haulmap.runtime.tasks import apply_per_block
+from haulmap.runtime.scratch import counted, measured
+from haulmap.runtime.tasks import apply_per_block, task_rows
 
 # SQL for the labels of a result row without the node's own.
 OTHER_LABELS = "filter(labels, label -> label.source != node)"
 
 _FIELD_TYPES = {"cost": "double", "source": "bigint", "hops": "bigint", "via": "bigint"}
+# A pass stores what each block must remember under its number, and all offers to other blocks under this one.
+_OFFERS = -1
 
 
 def cheapest_sources(
@@ -35,6 +47,7 @@ def cheapest_sources(
     budget: float = math.inf,
     ceilings: DataFrame | None = None,
     trace: bool = False,
+    batch_size: int | None = None,
 ) -> DataFrame:
     """Label nodes with their ``keep`` cheapest sources, ties to the lowest source.
 
@@ -48,17 +61,22 @@ def cheapest_sources(
         ceilings: ``node, ceiling``; paths that reach that node at a higher cost are not followed.
         trace: also record each path's ``hops`` and its next node toward the source, ``via``. Among
             equally cheap paths the one with the fewest hops wins, then the lowest ``via``.
+        batch_size: where every source is a search of its own, the most searches that share a task.
 
     Returns:
-        ``scenario, search, node, labels``, the labels being ``struct<cost, source>``, best first.
-        Nodes that no link touches have no row.
+        ``scenario, search, node, labels``, the labels being ``struct<cost, source>``, best first, and
+        with ``trace`` also the node's lowest ``block``. Nodes that no link touches have no row.
     """
-    rules = _Rules(keep, budget, ("cost", "source", "hops", "via") if trace else ("cost", "source"))
+    fields = ("cost", "source", "hops", "via") if trace else ("cost", "source")
+    rules, (sources, n_batches) = _Rules(keep, budget, fields, network.n_blocks), _batched(network, sources, batch_size)
     tables = {"packed": network.blocks}
     if ceilings is not None:
-        tables["ceilings"] = materialize(network.locate(ceilings))
+        tables["ceilings"] = BlockTable.of(network.locate(ceilings), network.n_blocks)
+    if network.gates is not None:
+        tables["gates"] = network.gates
+    copies = _Copies(tables, network.n_blocks, n_batches)
     known = network.locate(sources).selectExpr(
-        "block",
+        f"int(batch * {network.n_blocks} + block) AS block",
         "true AS fresh",
         "bigint(search) AS search" if "search" in sources.columns else "0L AS search",
         "bigint(node) AS node",
@@ -67,14 +85,19 @@ def cheapest_sources(
         *(["0L AS hops", "bigint(node) AS via"] if trace else []),
         "binary(NULL) AS bound",
     )
+    reached = range(network.n_blocks)
+    if n_batches > 1:
+        known, seeded = measured(known, blocks="collect_set(block)")
+        reached = list(seeded["blocks"])
     if network.gates is not None:
-        tables["gates"] = network.gates
-        known = _settle_gates(network.n_blocks, tables, known, rules)
+        known, reached = _settle_gates(copies, known, reached, rules)
+    inputs = copies.tables_for(reached)
     if at is not None:
-        tables["wanted"] = network.locate(at)
+        inputs["wanted"] = copies.repeat(network.locate(at), reached)
     schema = f"block int, search bigint, node bigint, labels array<struct<{rules.label_schema}>>"
-    found = apply_per_block(rules.report, schema, network.n_blocks, known=known, **tables)
-    return found.selectExpr(f"block % {network.n_scenarios} AS scenario", "search", "node", "labels")
+    found = apply_per_block(rules.report, schema, copies.n_tasks(reached), known=known, **inputs)
+    scenario = f"block % {network.n_scenarios} AS scenario"
+    return found.selectExpr(scenario, "search", "node", "labels", *(["block"] if trace else []))
 
 
 def cost_matrix(
@@ -90,24 +113,77 @@ def cost_matrix(
     smaller set there; roads are two-way, and the costs are the same in both directions.
     """
     sources = destinations.selectExpr("node AS search", "node")
-    found = cheapest_sources(network, sources, at=origins.select("node"), budget=budget, ceilings=ceilings)
+    # A block has about the square root of its size in gates, and each search labels them all at worst.
+    limits = {"budget": budget, "ceilings": ceilings, "batch_size": math.isqrt(task_rows(origins.sparkSession))}
+    found = cheapest_sources(network, sources, at=origins.select("node"), **limits)
     pairs = found.selectExpr("node AS origin", "search AS destination", "labels[0].cost AS cost")
     return pairs.where("origin != destination")
 
 
-def _settle_gates(n_blocks: int, tables: dict[str, DataFrame], known: DataFrame, rules: "_Rules") -> DataFrame:
-    """Exchange labels between blocks until none improves. Costs are not negative, so this ends."""
+def _batched(network: Network, sources: DataFrame, batch_size: int | None) -> tuple[DataFrame, int]:
+    """Add ``batch``, and count the batches. Sources of one block go together, as they tend to reach the same ones."""
+    if batch_size:
+        sources, n_sources = counted(sources)
+        if n_sources > batch_size:
+            homes = network.locate(sources).groupBy(sources.columns).agg(F.min("block").alias("home"))
+            homes, n_sources = counted(homes)
+            ranked = OrderedGroups.of(homes, [], ["home", "search"]).with_totals(sources=F.lit(1)).rows
+            batch = f"(running_sources - 1) div {batch_size} AS batch"
+            return ranked.selectExpr(*sources.columns, batch), max(1, math.ceil(n_sources / batch_size))
+    return sources.withColumn("batch", F.lit(0)), 1
+
+
+@dataclass(frozen=True)
+class _Copies:
+    """What does not change during a search, handed out to the copies of the blocks."""
+
+    tables: dict[str, BlockTable]
+    n_blocks: int
+    n_batches: int
+
+    def n_tasks(self, copies: Collection[int]) -> int:
+        return min(self.n_blocks * self.n_batches, 4 * len(copies))
+
+    def tables_for(self, copies: Collection[int]) -> dict[str, DataFrame]:
+        blocks = {copy % self.n_blocks for copy in copies}
+        return {name: self.repeat(table.only(blocks), copies) for name, table in self.tables.items()}
+
+    def repeat(self, rows: DataFrame, copies: Collection[int]) -> DataFrame:
+        """Each row once for each of ``copies`` of its block. The broadcast list has one row per task."""
+        if self.n_batches == 1:
+            return rows
+        listed = rows.sparkSession.createDataFrame(pa.table({"copy": pa.array(copies, pa.int32())}))
+        repeated = rows.join(F.broadcast(listed), F.col("block") == F.col("copy") % self.n_blocks)
+        return repeated.withColumn("block", F.col("copy")).drop("copy")
+
+
+def _settle_gates(
+    copies: _Copies, offers: DataFrame, active: Collection[int], rules: "_Rules"
+) -> tuple[DataFrame, list[int]]:
+    """Exchange labels until none improves, which ends as costs are not negative. Also returns the blocks reached."""
     schema = f"block int, fresh boolean, search bigint, node bigint, {rules.label_schema}, bound binary"
-    active = range(n_blocks)
+    store = partial(BlockTable.of, n_blocks=copies.n_blocks * copies.n_batches, key="home", grouped=True)
+    last_written: dict[int, BlockTable] = {}
+
+    def stored(homes: Collection[int]) -> DataFrame:
+        by_table = defaultdict(list)
+        for home in last_written.keys() & homes:
+            by_table[last_written[home]].append(home)
+        return reduce(DataFrame.unionByName, (table.only(own) for table, own in by_table.items())).drop("home")
+
     while active:
-        is_active = f"block IN ({', '.join(map(str, active))})"
-        inputs = {name: table.where(is_active) for name, table in {**tables, "known": known}.items()}
-        advanced = apply_per_block(rules.exchange, schema, min(n_blocks, 4 * len(active)), **inputs)
-        if len(active) < n_blocks:
-            advanced = advanced.union(known.where(f"NOT {is_active}").hint("rebalance"))
-        known, news = measured(advanced, blocks="collect_set(if(fresh, block, NULL))")
-        active = news["blocks"]
-    return known
+        known = stored([*active, _OFFERS]) if last_written else offers
+        inputs = copies.tables_for(active)
+        advanced = apply_per_block(rules.exchange, schema, copies.n_tasks(active), known=known, **inputs)
+        advanced = advanced.selectExpr("*", f"if(fresh, {_OFFERS}, block) AS home")
+        table, news = measured(advanced, store, blocks="collect_set(if(fresh, block, NULL))")
+        earlier = set(last_written.values())
+        last_written |= dict.fromkeys([*active, _OFFERS], table)
+        for superseded in earlier.difference(last_written.values()):
+            superseded.release()
+        active = list(news["blocks"])
+    reached = sorted(last_written.keys() - {_OFFERS})
+    return stored(reached), reached
 
 
 @dataclass(frozen=True)
@@ -117,6 +193,7 @@ class _Rules:
     keep: int
     budget: float
     fields: tuple[str, ...]
+    n_blocks: int
 
     @property
     def label_schema(self) -> str:
@@ -137,7 +214,8 @@ class _Rules:
 
         news = kept.without(merged)
         sharers = gates["blocks"].take(np.searchsorted(*arrays(gates, "node"), news.node)).combine_chunks()
-        label, sharer = sharers.value_parent_indices().to_numpy(), sharers.flatten().to_numpy()
+        label = sharers.value_parent_indices().to_numpy()
+        sharer = block - block % self.n_blocks + sharers.flatten().to_numpy()
         labels = Labels.concat([kept, news.take(label[sharer != block])])
         receiver = np.concatenate([np.full(len(kept.node), block), sharer[sharer != block]])
         heading = {"block": receiver, "fresh": receiver != block, "search": labels.search, "node": labels.node}
@@ -154,26 +232,26 @@ class _Rules:
         gates: pa.Table | None = None,
         wanted: pa.Table | None = None,
         ceilings: pa.Table | None = None,
-    ) -> Columns:
+    ) -> Iterator[Columns]:
         """Spread the final labels over the block. A gate is reported by the lowest of its blocks."""
 
         def reported(labels: Labels) -> Labels:
             if wanted is not None:
                 labels = labels.take(labels.matches(wanted))
             if gates is not None:
-                foreign = gates.filter(pc.less(pc.list_element(gates["blocks"], 0), block))
+                foreign = gates.filter(pc.less(pc.list_element(gates["blocks"], 0), block % self.n_blocks))
                 labels = labels.take(~labels.matches(foreign.select(["node"])))
             return labels
 
         graph = BlockSearch(packed, self.keep, self.budget, ceilings)
-        settled = Labels.concat(map(reported, graph.spread(self._labels(known), _bounds(known))))
-        first = np.flatnonzero(run_starts(settled.search, settled.node))
-        return {
-            "block": np.full(len(first), block),
-            "search": settled.search[first],
-            "node": settled.node[first],
-            "labels": nested(np.diff(first, append=len(settled.node)), dict(zip(self.fields, settled.rank))),
-        }
+        for settled in map(reported, graph.spread(self._labels(known), _bounds(known))):
+            first = np.flatnonzero(run_starts(settled.search, settled.node))
+            yield {
+                "block": np.full(len(first), block),
+                "search": settled.search[first],
+                "node": settled.node[first],
+                "labels": nested(np.diff(first, append=len(settled.node)), dict(zip(self.fields, settled.rank))),
+            }
 
     def _labels(self, known: pa.Table) -> Labels:
         labels = known.filter(known["node"].is_valid())

@@ -1,20 +1,26 @@
 """Divide the plane into rectangles that hold about equally many rows, however the rows cluster."""
 
 from dataclasses import dataclass
+from functools import partial
 from math import ceil, log2
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulmap.functions.values import array_literal
 from haulmap.runtime.columns import arrays
 
-# Together these bound the sample from which cuts are chosen at about four million points.
-MAX_DEPTH = 16
+# This many levels are cut from one sample, which bounds a sample at about 260,000 points.
+LEVELS_AT_ONCE = 12
+# A tree up to this depth is written into the plan. A deeper one travels to the tasks as arrays.
+INLINE_DEPTH = 10
 SAMPLE_PER_BLOCK = 64
 MIN_SAMPLE = 2_000
 
+_CUTS = "cell bigint, axis bigint, cut double"
+
 
 @dataclass(frozen=True)
 class SpatialBlocks:
@@ -29,22 +35,24 @@ class SpatialBlocks:
 
     @classmethod
     def fit(cls, points: DataFrame, n_points: int, n_blocks: int) -> "SpatialBlocks":
-        """Cut at the medians of a bounded sample of ``x`` and ``y`` into at least ``n_blocks``."""
-        depth = min(MAX_DEPTH, ceil(log2(n_blocks)))
+        """Cut at the medians of samples of ``x`` and ``y`` into at least ``n_blocks``.
+
+        The top of the tree is cut here. Each of its leaves is then split again in a task, as often as needed.
+        """
+        depth = ceil(log2(n_blocks))
         axis, cut = np.zeros(2**depth, dtype=int), np.zeros(2**depth)
-        if depth == 0:
-            return cls(depth, axis, cut)
-        fraction = min(1.0, max(MIN_SAMPLE, SAMPLE_PER_BLOCK << depth) / max(n_points, 1))
-        sample = points.select("x", "y").sample(fraction, seed=1).toArrow()
-        members = {1: np.column_stack(arrays(sample, "x", "y"))}
-        for cell in range(1, 2**depth):
-            inside = members.pop(cell)
-            if len(inside):
-                low, middle, high = np.quantile(inside, [0.1, 0.5, 0.9], axis=0, method="higher")
-                axis[cell] = np.argmax(high - low)
-                cut[cell] = middle[axis[cell]]
-            upper = inside[:, axis[cell]] >= cut[cell]
-            members[2 * cell], members[2 * cell + 1] = inside[~upper], inside[upper]
+        for done in range(0, depth, LEVELS_AT_ONCE):
+            n_levels = min(LEVELS_AT_ONCE, depth - done)
+            fraction = min(1.0, max(MIN_SAMPLE, SAMPLE_PER_BLOCK << done + n_levels) / max(n_points, 1))
+            sample = points.select("x", "y").sample(fraction, seed=1)
+            if done:
+                leaf = cls(done, axis[: 2**done], cut[: 2**done]).block() + 2**done
+                by_leaf = sample.withColumn("cell", leaf).groupBy("cell")
+                found = by_leaf.applyInArrow(partial(_median_cuts, n_levels), _CUTS).toArrow()
+            else:
+                found = _median_cuts(n_levels, sample.withColumn("cell", F.lit(1)).toArrow())
+            cells, axis_found, cut_found = arrays(found, "cell", "axis", "cut")
+            axis[cells], cut[cells] = axis_found, cut_found
         return cls(depth, axis, cut)
 
     @property
@@ -54,6 +62,8 @@ class SpatialBlocks:
 
     def block(self, x: str = "x", y: str = "y") -> Column:
         """The block that holds the point in the columns ``x`` and ``y``."""
+        if self.depth > INLINE_DEPTH:
+            return F.arrow_udf(lambda x, y: self._descend(x, y), "int")(x, y)
         axis, cut = array_literal(self.axis.tolist(), "int"), array_literal(self.cut.tolist(), "double")
         descend = f"2 * cell + int(if({axis}[cell] = 0, {x}, {y}) >= {cut}[cell])"
         leaf = f"aggregate(array_repeat(0, {self.depth}), 1, (cell, level) -> {descend})"
@@ -70,3 +80,24 @@ class SpatialBlocks:
             high[2 * cells, self.axis[cells]] = self.cut[cells]
             low[2 * cells + 1, self.axis[cells]] = self.cut[cells]
         return low, high
+
+    def _descend(self, x: pa.Array, y: pa.Array) -> pa.Array:
+        x, y, cell = x.to_numpy(zero_copy_only=False), y.to_numpy(zero_copy_only=False), np.ones(len(x), np.int32)
+        for _ in range(self.depth):
+            cell = 2 * cell + (np.where(self.axis[cell], y, x) >= self.cut[cell])
+        return pa.array(cell - self.n_blocks)
+
+
+def _median_cuts(n_levels: int, sample: pa.Table) -> pa.Table:
+    """``cell, axis, cut`` for ``n_levels`` from the one ``cell`` of the sample down, but for empty cells."""
+    cells, x, y = arrays(sample, "cell", "x", "y")
+    members, cuts = {cell: np.column_stack([x, y]) for cell in cells[:1].tolist()}, []
+    for _ in range(n_levels):
+        parents, members = members, {}
+        for cell, inside in parents.items():
+            low, middle, high = np.quantile(inside, [0.1, 0.5, 0.9], axis=0, method="higher")
+            axis = np.argmax(high - low)
+            cuts.append({"cell": cell, "axis": axis, "cut": middle[axis]})
+            upper = inside[:, axis] >= middle[axis]
+            members |= {2 * cell + side: inside[upper == side] for side in (0, 1) if (upper == side).any()}
+    return pa.Table.from_pylist(cuts, pa.schema({"cell": pa.int64(), "axis": pa.int64(), "cut": pa.float64()}))

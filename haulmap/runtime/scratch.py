@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabl
 Store = Callable[[DataFrame], DataFrame]
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
+_spilled_to: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_unremoved: set[str] = set()
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -56,11 +59,39 @@ def spill(rows: DataFrame) -> DataFrame:
     Spark then broadcasts it if it fits, and otherwise splits the crowded partitions of the other side,
     which it cannot do when joining straight onto an aggregate.
     """
-    path = scratch_path(rows.sparkSession, "table")
+    with scratch_table(rows.sparkSession) as path:
+        rows.write.parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _spilled_to[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of those ``tables`` that ``spill`` returned. Nothing may read them afterwards."""
+    for table in tables:
+        if path := _spilled_to.pop(table, None):
+            remove_scratch(table.sparkSession, path)
+
+
+@contextmanager
+def scratch_table(spark: SparkSession) -> Iterator[str]:
+    """A new path for the block to write. It goes with the current ``scratch_scope``, or with the application."""
+    path = scratch_path(spark, "table")
+    _unremoved.add(path)
     if (made := _made_in_scope.get()) is not None:
         made.append(path)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    yield path
+    if made is None:
+        file_system, location = hadoop_path(spark, path)
+        file_system.deleteOnExit(location)
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove ``path`` if ``scratch_table`` made it in this process. Any other path is left alone."""
+    if path in _unremoved:
+        _unremoved.remove(path)
+        file_system, location = hadoop_path(spark, path)
+        file_system.delete(location, True)
 
 
 @contextmanager
@@ -76,8 +107,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_scope.reset(outer)
         for path in made:
-            file_system, location = hadoop_path(spark, path)
-            file_system.delete(location, True)
+            remove_scratch(spark, path)
 
 
 @contextmanager
@@ -96,7 +126,7 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def hadoop_path(spark: SparkSession, path: str):
     """The file system on which Spark finds ``path``, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 

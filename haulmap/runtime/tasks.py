@@ -56,20 +56,21 @@ def map_batches(
 
 
 def apply_per_block(
-    work: Callable[..., Columns], schema: StructType | str, n_tasks: int, **tables: DataFrame
+    work: Callable[..., Columns | Iterator[Columns]], schema: StructType | str, n_tasks: int, **tables: DataFrame
 ) -> DataFrame:
     """Group ``tables`` by their integer ``block`` column in one shuffle and run ``work`` on each block.
 
-    ``work`` gets the block number and one Arrow table per keyword. Callers size their blocks by
-    ``task_rows``. Blocks are dealt to the tasks in turn, where hashing would leave some tasks idle
-    and give others several.
+    ``work`` gets the block number and one Arrow table per keyword, and may yield its result in parts.
+    Callers size their blocks by ``task_rows``. Blocks are dealt to the tasks in turn, where hashing would
+    leave some tasks idle and give others several.
     """
     names = list(tables)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             for row, block in enumerate(batch["block"].to_pylist()):
-                yield work(block, **{name: pa.Table.from_struct_array(batch[name][row].values) for name in names})
+                found = work(block, **{name: pa.Table.from_struct_array(batch[name][row].values) for name in names})
+                yield from found if isinstance(found, Iterator) else [found]
 
     tagged = (table.selectExpr("block", f"struct(* EXCEPT (block)) AS {name}") for name, table in tables.items())
     mixed = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)

@@ -2,8 +2,10 @@ import random
 
 import pytest
 
+from haulmap.operators import shortest_paths
 from haulmap.operators.network import Network, open_roads
 from haulmap.operators.shortest_paths import cheapest_sources, cost_matrix
+from haulmap.runtime.scratch import measured
 from tests.support import graphs
 from tests.support.compare import rows
 from tests.support.inputs import frame, lattice
@@ -35,7 +37,7 @@ def by_node(found) -> dict:
 
 @pytest.mark.parametrize(("n_rows", "n_blocks", "keep"), [(None, 1, 1), (60, 4, 2), (30, 8, 3)])
 def test_searches_with_starting_costs_match_dijkstra(spark, task_rows, monkeypatch, n_rows, n_blocks, keep):
-    monkeypatch.setattr("haulmap.operators.network.MANY_BLOCKS", 4)
+    monkeypatch.setattr("haulmap.runtime.block_table.MANY_BLOCKS", 4)
     task_rows(n_rows)
     searches = {1: dict.fromkeys(SOURCES, 0.0), 2: {SOURCES[0]: 4.0, SOURCES[1]: 0.5, 42: 0.0}}
     sources = [(search, *start) for search, starts in searches.items() for start in starts.items()]
@@ -94,3 +96,43 @@ def test_a_junction_with_a_third_of_all_roads_is_spread_over_blocks(spark, task_
     assert network.links.groupBy("block").count().where("count > 60").isEmpty()
     found = cheapest_sources(network, frame(spark, [(0, SOURCES[1])], "search int, node bigint")).collect()
     assert by_node(found) == expected_labels(graphs.neighbours(edges), {SOURCES[1]: 0.0}, 1)
+
+
+def test_batches_of_searches_change_no_result(spark, task_rows):
+    task_rows(120)
+    sources = frame(spark, [(node, node) for node in (*SOURCES, 42)], "search bigint, node bigint")
+    found = cheapest_sources(build(spark, EDGES), sources, batch_size=3).collect()
+    for source in SOURCES:
+        assert by_node([row for row in found if row.search == source]) == expected_labels(GRAPH, {source: 0.0}, 1)
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """For each pass of a search, the number of blocks whose state it wrote."""
+    written = []
+
+    def watched(rows, *arguments, **aggregates):
+        stored, found = measured(rows, *arguments, written="size(collect_set(nullif(home, -1)))", **aggregates)
+        written.append(found["written"])
+        return stored, found
+
+    monkeypatch.setattr(shortest_paths, "measured", watched)
+    return written
+
+
+def test_a_pass_writes_only_the_blocks_of_its_frontier(spark, task_rows, passes):
+    task_rows(10)
+    line = build(spark, [(n, n, n + 1, 1.0) for n in range(80)], vertices=[(n, n, 0.0) for n in range(81)])
+    assert cheapest_sources(line, frame(spark, [(0,)], "node bigint")).count() == 81
+    assert passes == [1] * 8
+
+
+def test_blocks_without_positions_are_nearly_as_compact_as_with_them(spark, task_rows, passes):
+    task_rows(1600)
+    (vertices, edges), figures = lattice(60, seed=7), []
+    for positions in (vertices, None):
+        network = build(spark, edges, vertices=positions)
+        cheapest_sources(network, frame(spark, [vertex[:1] for vertex in vertices[::97]], "node bigint"))
+        figures.append((network.gates.rows.count(), len(passes)))
+        passes.clear()
+    assert all(without <= 2 * given for given, without in zip(*figures))

@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from haulmap.runtime.scratch import scratch_scope, shared_folder, spill
+from haulmap.runtime.scratch import release, remove_scratch, scratch_scope, shared_folder, spill
 from haulmap.runtime.threads import together
 
 
@@ -27,6 +27,15 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert is_stored(earlier) and not is_stored(own)
 
 
+def test_only_spilled_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(foreign := str(tmp_path / "foreign"))
+    own = spill(spark.range(3))
+    [file, *_] = own.inputFiles()
+    release(own, spark.read.parquet(foreign))
+    remove_scratch(spark, foreign)
+    assert Path(foreign).exists() and not Path(urlparse(file).path).exists()
+
+
 def test_side_by_side_steps_all_end_before_an_error_is_raised(spark):
     ended = []
     with pytest.raises(ZeroDivisionError):
