@@ -1,23 +1,24 @@
 """Outline groups of points by their alpha shapes (Edelsbrunner, Kirkpatrick and Seidel, 1983).
 
 Groups that fit in a task are outlined in one step, thousands at a time. A larger group is
-triangulated block by block. Its triangles that are sure to be kept are then dissolved into patches,
-again block by block, so that the last task sees only their borders and the undecided triangles.
+triangulated block by block, and its alpha is read off a spanning forest of the triangles. The task
+that traces its outline sees only the border: the sides that just one kept triangle has.
 """
 
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulmap.functions.geometry import MULTIPOLYGON
 from haulmap.operators import delaunay
-from haulmap.operators.components import lowest_connected
+from haulmap.operators.components import merge_weights
 from haulmap.operators.mesh import ALPHA_SLACK, Mesh
+from haulmap.operators.ordered import OrderedGroups
 from haulmap.operators.spatial_blocks import SpatialBlocks
-from haulmap.runtime.columns import Columns, arrays, columns_of, paired
+from haulmap.runtime.columns import Columns, arrays, paired
 from haulmap.runtime.scratch import counted, materialize, measured, spill
 from haulmap.runtime.tasks import map_whole_groups, task_count, task_rows
 
@@ -47,10 +48,13 @@ def alpha_shapes(points: DataFrame, alpha: float | None = None) -> DataFrame:
     )
     if n_points > task_rows(spark):
         sizes = points.groupBy("group").agg(F.count("*").alias("n_points"))
-        huge, total = measured(sizes.where(f"n_points > {task_rows(spark)}"), spill, points="sum(n_points)")
+        tally = {"points": "sum(n_points)", "groups": "count(*)"}
+        huge, total = measured(sizes.where(f"n_points > {task_rows(spark)}"), spill, **tally)
         if total["points"]:
-            split = _outline_in_blocks(points.join(huge, "group", "left_semi"), total["points"], huge, alpha)
-            return outline(points.join(huge, "group", "left_anti")).unionByName(split)
+            # There is at most one huge group per task, which bounds every table of them that is broadcast.
+            in_huge, others = (points.join(F.broadcast(huge), "group", how) for how in ("left_semi", "left_anti"))
+            layout = SpatialBlocks.fit(in_huge, total["points"], task_count(spark, total["points"]))
+            return outline(others).unionByName(_outline_in_blocks(in_huge, layout, huge, total["groups"], alpha))
     return outline(points)
 
 
@@ -74,62 +78,70 @@ def _outline_points(points: pa.Table, alpha: float | None) -> Columns:
     }
 
 
-def _outline_in_blocks(points: DataFrame, n_points: int, sizes: DataFrame, alpha: float | None) -> DataFrame:
-    layout = SpatialBlocks.fit(points, n_points, task_count(points.sparkSession, n_points))
-    triangles = delaunay.triangulate_in_blocks(points, layout)
+def _outline_in_blocks(
+    points: DataFrame, layout: SpatialBlocks, sizes: DataFrame, n_groups: int, alpha: float | None
+) -> DataFrame:
+    triangles = delaunay.triangulate_in_blocks(points, layout, n_groups)
     ends = ", ".join(f"(x{a} AS x1, y{a} AS y1, x{b} AS x2, y{b} AS y2)" for a, b in ((1, 2), (2, 3), (3, 1)))
-    sides = triangles.selectExpr("group", "cell", "triangle AS patch", "radius2", f"inline(array({ends}))")
+    sides = triangles.selectExpr("group", "triangle AS patch", "radius2", f"inline(array({ends}))")
     corners = materialize(sides.groupBy("group", "x1", "y1").agg(F.min("radius2").alias("radius2")).drop("x1", "y1"))
     if alpha is None:
-        # No alpha below the one that first touches every point can be chosen, so all up to it is kept.
-        sides = sides.join(spill(corners.groupBy("group").agg(F.max("radius2").alias("floor"))), "group")
+        alphas = spill(_smallest_alphas(triangles, sides, corners, layout))
     else:
-        sides = sides.withColumn("floor", F.lit(float(alpha))).where("radius2 <= floor")
-    patches = _dissolve_in_blocks(sides.withColumn("radius2", F.greatest("radius2", "floor")), layout)
-    outlines = spill(map_whole_groups(patches, ["group"], partial(_outline_patches, alpha=alpha), _OUTLINE))
+        alphas = spill(triangles.select("group", F.lit(float(alpha)).alias("alpha")).distinct())
+    is_kept = F.col("radius2") <= F.col("alpha") * (ALPHA_SLACK if alpha is None else 1)
+    kept = sides.join(F.broadcast(alphas), "group").where(is_kept).drop("alpha")
+    border = kept.withColumn("n_owners", F.count("*").over(Window.partitionBy(*_undirected()))).where("n_owners = 1")
+    n_tasks = delaunay.merge_tasks(layout, 0, n_groups)
+    outlines = map_whole_groups(border, ["group"], _trace, f"group bigint, geom {MULTIPOLYGON}", n_tasks=n_tasks)
 
-    limit = F.col("alpha") * ALPHA_SLACK if alpha is None else F.lit(float(alpha))
     counts = (
         triangles.selectExpr("group", "radius2", "true AS is_triangle")
         .union(corners.selectExpr("group", "radius2", "false AS is_triangle"))
-        .join(outlines.select("group", "alpha"), "group", "left")
-        .withColumn("is_kept", F.col("radius2") <= limit)
-        .groupBy("group")
+        .join(F.broadcast(alphas), "group")
+        .withColumn("is_kept", is_kept)
+        .groupBy("group", "alpha")
         .agg(
             F.expr("count_if(is_triangle AND is_kept) AS n_triangles"),
             F.expr("count_if(NOT is_triangle AND NOT is_kept) AS n_outside"),
         )
     )
-    nothing_kept = F.col("n_triangles") == 0
     filled = {
-        "alpha": F.when(nothing_kept, limit).otherwise(F.col("alpha")),
-        "geom": F.when(nothing_kept, F.array()).otherwise(F.col("geom")),
+        "geom": F.when(F.col("n_triangles") == 0, F.array()).otherwise(F.col("geom")),
         "n_triangles": F.coalesce("n_triangles", F.lit(0)),
         "n_outside": F.coalesce("n_outside", "n_points"),
     }
-    return sizes.join(outlines, "group", "left").join(counts, "group", "left").withColumns(filled)
+    return sizes.join(spill(outlines), "group", "left").join(counts, "group", "left").withColumns(filled)
 
 
-def _dissolve_in_blocks(sides: DataFrame, layout: SpatialBlocks) -> DataFrame:
-    """Dissolve the sides cell by cell up the layout. A triangle joins in at the cell where it became final."""
-    patches, below = sides.limit(0), layout.depth
-    for depth in delaunay.merge_schedule(layout):
-        risen = patches.withColumn("cell", F.shiftright("cell", below - depth))
-        patches, below = risen.union(sides.where(f"shiftright(cell, {depth}) = 1")), depth
-        if depth:
-            patches = map_whole_groups(patches, ["group", "cell"], _dissolve, patches.schema, n_tasks=2**depth)
-    return patches
+def _smallest_alphas(triangles: DataFrame, sides: DataFrame, corners: DataFrame, layout: SpatialBlocks) -> DataFrame:
+    """``group, alpha``: the lowest level, from that which touches every point on, at which one piece is left.
+
+    As the level rises, each triangle adds a piece, and each link of the spanning forest takes one away.
+    """
+    floors = F.broadcast(spill(corners.groupBy("group").agg(F.max("radius2").alias("floor"))))
+    neighbours = sides.groupBy(*_undirected()).agg(
+        F.min("patch").alias("a"),
+        F.max("patch").alias("b"),
+        F.max("radius2").alias("weight"),
+        F.min(layout.block("x1", "y1")).cast("bigint").alias("area"),
+    )
+    merges = merge_weights(neighbours.where("a != b")).selectExpr("group", "weight AS radius2", "-1 AS change")
+    events = triangles.selectExpr("group", "radius2", "1 AS change").union(merges).join(floors, "group")
+    levels = events.groupBy("group", F.greatest("radius2", "floor").alias("alpha")).agg(F.sum("change").alias("change"))
+    # The pieces of each level are counted a little above it, where its alpha really cuts.
+    count = f"(alpha * {ALPHA_SLACK}D AS level, true AS is_count, 0L AS change)"
+    steps = f"inline(array((alpha AS level, false AS is_count, change), {count}))"
+    rising = OrderedGroups.of(materialize(levels).selectExpr("group", "alpha", steps), ["group"], ["level", "is_count"])
+    connected = rising.with_totals(pieces=F.col("change")).rows.where("is_count AND running_pieces = 1")
+    return connected.groupBy("group").agg(F.min("alpha").alias("alpha"))
 
 
-def _dissolve(sides: pa.Table) -> Columns:
-    """Merge neighbouring patches that are both sure to be kept, and drop the sides between them."""
-    mesh = Mesh.from_sides(sides)
-    patch, radius2, floor = arrays(sides, "patch", "radius2", "floor")
-    inner = (mesh.opposite >= 0) & (radius2 == floor) & (radius2[mesh.opposite] == floor)
-    root = lowest_connected(len(mesh.radius2), mesh.patch[inner], mesh.patch[mesh.opposite[inner]])
-    return columns_of(sides.filter(~inner)) | {"patch": np.unique(patch)[root[mesh.patch[~inner]]]}
+def _undirected() -> list[Column]:
+    """The key under which the two directions of a side meet."""
+    ends = "(x1 AS x, y1 AS y), (x2 AS x, y2 AS y)"
+    return [F.col("group"), F.expr(f"least({ends})"), F.expr(f"greatest({ends})")]
 
 
-def _outline_patches(sides: pa.Table, alpha: float | None) -> Columns:
-    alphas, _, geom = Mesh.from_sides(sides).outline(alpha)
-    return {"group": np.unique(sides["group"]), "alpha": alphas, "geom": geom}
+def _trace(border: pa.Table) -> Columns:
+    return {"group": np.unique(border["group"]), "geom": Mesh.from_sides(border).outline(np.inf)[2]}

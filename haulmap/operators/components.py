@@ -1,15 +1,17 @@
-"""Connected components by repeated local contraction."""
+"""Connected components and spanning forests by repeated local contraction."""
 
+import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulmap.runtime.columns import arrays
-from haulmap.runtime.scratch import counted, materialize
-from haulmap.runtime.tasks import task_count
+from haulmap.runtime.columns import Columns, arrays, columns_of
+from haulmap.runtime.scratch import counted, materialize, measured
+from haulmap.runtime.tasks import apply_per_block, task_count
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -33,6 +35,29 @@ def connected_components(links: DataFrame) -> DataFrame:
     return nodes.join(merged, "lowest", "left").selectExpr("node", "coalesce(component, lowest) AS component")
 
 
+def merge_weights(links: DataFrame) -> DataFrame:
+    """``group, weight`` once for each link of a minimum spanning forest: where two pieces merge as weights rise.
+
+    ``links`` holds ``a``, ``b`` and ``area`` as for ``connected_components``, a ``weight``, and the ``group`` of its
+    ends. Each task settles the merges of pieces that lie within its share. What remains is a forest over the
+    nodes that several shares have, and it is solved in the same way by fewer tasks.
+    """
+    settled, n_tasks, spark = [], math.inf, links.sparkSession
+    links, n_links = counted(links.select("group", "a", "b", "weight", "area"))
+    while n_links:
+        n_tasks = min(task_count(spark, n_links), n_tasks)
+        shares = links.repartitionByRange(n_tasks, "area", "a", "b").withColumn("block", F.spark_partition_id())
+        shares = materialize(shares)
+        holders = shares.selectExpr("explode(array(a, b)) AS node", "block").groupBy("node").agg(F.collect_set("block"))
+        seams = holders.toDF("node", "blocks").where("size(blocks) > 1").selectExpr("node", "explode(blocks) AS block")
+        schema = "group bigint, a bigint, b bigint, weight double, area bigint"
+        forest = apply_per_block(_span, schema, n_tasks, links=shares, seams=seams)
+        forest, left = measured(forest, links="count(a)")
+        settled.append(forest.where("a IS NULL"))
+        links, n_links, n_tasks = forest.where("a IS NOT NULL"), left["links"], max(1, n_tasks // 2)
+    return reduce(DataFrame.union, settled, links).select("group", "weight")
+
+
 def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For nodes ``0..n_nodes-1`` in one task, the lowest node that each is connected to."""
     root = np.arange(n_nodes)
@@ -51,3 +76,21 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, seen_at, ends = np.unique([a, b], return_index=True, return_inverse=True)
         piece = nodes[lowest_connected(len(nodes), *ends)]
         yield pa.record_batch({"node": nodes, "piece": piece, "area": area[seen_at % len(a)]})
+
+
+def _span(_: int, links: pa.Table, seams: pa.Table) -> Columns:
+    """Kruskal's algorithm. A merge of two pieces that both touch a seam stays open, as a link between those seams."""
+    links, on_seam, parent, taken, ends = links.sort_by("weight"), set(seams["node"].to_pylist()), {}, [], []
+
+    def find(node: int) -> int:
+        while node in parent:
+            parent[node] = node = parent.get(parent[node], parent[node])
+        return node
+
+    for row, link in enumerate(zip(links["a"].to_pylist(), links["b"].to_pylist())):
+        inner, outer = sorted(map(find, link), key=on_seam.__contains__)
+        if inner != outer:
+            parent[inner] = outer
+            taken.append(row)
+            ends.append((inner, outer) if inner in on_seam else (None, None))
+    return columns_of(links.take(np.int64(taken))) | {"a": [a for a, _ in ends], "b": [b for _, b in ends]}

@@ -27,7 +27,12 @@ def merge_schedule(layout: SpatialBlocks) -> list[int]:
     return [*range(layout.depth, 0, -MERGED_LEVELS), 0]
 
 
-def triangulate_in_blocks(points: DataFrame, layout: SpatialBlocks) -> DataFrame:
+def merge_tasks(layout: SpatialBlocks, depth: int, n_groups: int) -> int:
+    """Enough tasks for the cells of all groups at ``depth`` to rarely share one, as they are dealt by hash."""
+    return min(4 * n_groups << depth, max(layout.n_blocks, 4 * n_groups))
+
+
+def triangulate_in_blocks(points: DataFrame, layout: SpatialBlocks, n_groups: int) -> DataFrame:
     """Triangulate each group of distinct ``group, x, y`` block by block (Funke and Sanders, 2017).
 
     A triangle whose circumcircle stays inside its cell is final. Only the others, and the points on
@@ -45,7 +50,7 @@ def triangulate_in_blocks(points: DataFrame, layout: SpatialBlocks) -> DataFrame
     for depth in merge_schedule(layout):
         rows = pending.selectExpr("group", "cell AS child", f"shiftright(cell, {below - depth}) AS cell", *CORNERS)
         work = partial(_triangulate_cells, bounds=layout.bounds(), merging=depth < layout.depth)
-        found = map_whole_groups(rows, ["group", "cell"], work, schema, n_tasks=2**depth)
+        found = map_whole_groups(rows, ["group", "cell"], work, schema, n_tasks=merge_tasks(layout, depth, n_groups))
         found = materialize(found.selectExpr("*", f"monotonically_increasing_id() * 32 + {depth} AS triangle"))
         final.append(found.where("final").drop("final"))
         pending, below = found.where("NOT final"), depth
