@@ -48,6 +48,14 @@ def idw_neighbourhood_surface(
     return interpolate(samples, Grid(samples.extent), weighting).withColumn("n_used", F.col("n_used").cast("int"))
 
 
+def idw_radius_surface(
+    spark: SparkSession, data_dir: str, radius1: float = 1200.0, radius2: float = 600.0, angle: float = 0.0
+) -> DataFrame:
+    """Interpolate the raster from all samples in an ellipse around each cell; a cell without any has the value 0."""
+    samples = _samples(spark, data_dir)
+    return interpolate(samples, Grid(samples.extent), Weighting(area=Ellipse(radius1, radius2, angle)))
+
+
 def cost_surface_approx(spark: SparkSession, data_dir: str, size: int = 512) -> DataFrame:
     """Weigh all farms for a finer raster, trading an error far below one percent for speed."""
     samples = _samples(spark, data_dir)
@@ -61,10 +69,13 @@ def surface_values_at_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.sample(interpolate(samples, grid), points, "estimated_cost").drop("x", "y")
 
 
-def kriged_cost_surface(spark: SparkSession, data_dir: str, n_neighbours: int = 16) -> DataFrame:
-    """Fit a variogram to the farms' totals, and map the expected cost with its standard error."""
+def kriged_cost_surface(
+    spark: SparkSession, data_dir: str, n_neighbours: int = 16, lag_m: float = 100.0, n_lags: int = 10
+) -> DataFrame:
+    """Fit a variogram to the farms' totals, and map the expected cost, within their range, with its standard error."""
     samples = _samples(spark, data_dir)
-    return surfaces.kriged_surface(samples, Grid(samples.extent), n_neighbours)
+    cells, _ = surfaces.kriged_costs(samples.rows, Grid(samples.extent).cells(spark), n_neighbours, lag_m, n_lags)
+    return cells.withColumn("value", samples.clamp("value"))
 
 
 def fine_cost_surface(spark: SparkSession, data_dir: str) -> DataFrame:

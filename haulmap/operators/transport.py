@@ -4,33 +4,34 @@ This is the transportation problem, solved without ever listing all node and dep
 has two steps. A path search, with every depot starting at its current price, finds the few options
 worth considering per node; by duality its labels also give a lower bound on the best possible cost.
 Then each region of the network shares its own depots out among the units that were sent to it, which
-sets new prices. The passes end when the cost is proven to be close enough to the bound.
+sets new prices. The passes end when the cost is proven to be close enough to the bound. Whenever they
+stop closing the gap, nodes get more options and regions more blocks.
 """
 
 import logging
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulmap.functions.values import array_literal
 from haulmap.operators.market import Market
 from haulmap.operators.network import Network
 from haulmap.operators.ordered import OrderedGroups
 from haulmap.operators.shortest_paths import cheapest_sources
 from haulmap.runtime.columns import Columns, arrays, columns_of, stacked
-from haulmap.runtime.scratch import measured, spill
+from haulmap.runtime.scratch import measured, release, spill
 from haulmap.runtime.tasks import apply_per_block
 
 log = logging.getLogger(__name__)
 
-OPTIONS_PER_PASS = 4
-BLOCKS_PER_REGION = 4
-# The search gives up once this many complete plans in a row together save less than this share.
-PATIENCE, MIN_SAVING = 3, 0.002
+# How many options each node gets per pass, and how many blocks make a region: at first, and at the most.
+FIRST_WIDTH, LAST_WIDTH = 4, 64
+# The width doubles once this many complete plans in a row together close less than this share of the gap.
+PATIENCE, MIN_PROGRESS = 2, 0.1
 
 
 @dataclass(frozen=True)
@@ -49,47 +50,54 @@ def share_out(network: Network, supply: DataFrame, depots: DataFrame, tolerance:
 
     ``supply`` holds ``node, units`` and ``depots`` holds ``node, capacity``. All their nodes must be on
     the network, and each connected piece must have room for its units. The summed cost is at most
-    ``1 + tolerance`` times the lowest possible; if that cannot be proven, a warning gives the bound.
+    ``1 + tolerance`` times the lowest possible.
+
+    Raises:
+        RuntimeError: if even the widest search cannot prove that. The message gives what was proven.
     """
     homes = network.locate(depots).groupBy(F.col("node").alias("depot"), "capacity").agg(F.min("block").alias("block"))
-    depots, typical = measured(homes, spill, capacity="avg(capacity)")
+    depots, typical = measured(homes, spill, capacity="avg(capacity)", n_depots="count(*)")
     crowded, free = supply.where(F.col("units") > F.lit(typical["capacity"])), depots.selectExpr("depot", "0D AS price")
-    keep = OPTIONS_PER_PASS
-    options, best, bound = _find_options(network, supply, depots.join(free, "depot"), crowded, keep)
-    plan, costs = _Plan(best.join(crowded, "node", "left_anti").drop("charge"), crowded, free), []
-    regions = depots
+    width = queue = FIRST_WIDTH
+    options, best, bound = _find_options(network, supply, depots.join(free, "depot"), crowded, width, queue)
+    plan, gaps = _Plan(best.join(crowded, "node", "left_anti").drop("charge"), crowded, free), []
+    regions, superseded = depots, []
     while True:
         options = spill(options.groupBy("node", "depot").agg(F.min("cost").alias("cost")))
-        plan = _improve(plan, options, regions, network.n_blocks)
-        if plan.cost == math.inf:
-            keep *= 2
-        else:
-            costs.append(plan.cost)
+        release(*superseded)
+        plan, superseded = _improve(plan, options, regions, network.n_blocks), [options]
         if plan.cost > (1 + tolerance) * bound:
-            found, best, proven = _find_options(network, supply, depots.join(plan.prices, "depot"), plan.waiting, keep)
+            queue = 2 * queue if plan.cost == math.inf else width
+            priced = depots.join(plan.prices, "depot")
+            found, best, proven = _find_options(network, supply, priced, plan.waiting, width, queue)
             options, bound = options.union(found), max(bound, proven)
         log.info("the plan costs %s, and the lowest possible cost is at least %s", plan.cost, bound)
         if plan.cost <= (1 + tolerance) * bound:
             return plan.placed
-        if len(costs) > PATIENCE and plan.cost > (1 - MIN_SAVING) * costs[-1 - PATIENCE]:
-            log.warning("the plan costs %s, but only a lower bound of %s could be proven", plan.cost, bound)
-            return plan.placed
-        regions = _regroup(plan, best, depots, network.n_blocks)
+        if plan.cost < math.inf:
+            gaps.append(plan.cost - (1 + tolerance) * bound)
+        if len(gaps) > PATIENCE and gaps[-1] > (1 - MIN_PROGRESS) * gaps[-1 - PATIENCE]:
+            if width >= min(LAST_WIDTH, max(network.n_blocks, typical["n_depots"])):
+                raise RuntimeError(f"the best plan costs {plan.cost}, but only a lower bound of {bound} is proven")
+            width, gaps = 2 * width, gaps[-1:]
+        regions = _regroup(plan, best, depots, network.n_blocks, width)
 
 
 def _find_options(
-    network: Network, supply: DataFrame, depots: DataFrame, waiting: DataFrame, keep: int
+    network: Network, supply: DataFrame, depots: DataFrame, waiting: DataFrame, width: int, queue: int
 ) -> tuple[DataFrame, DataFrame, float]:
     """Promising ``node, depot, cost``; each node's best with ``units`` and ``charge``; and the lower bound.
 
-    The options are each node's best depots at these prices, and each depot's nearest waiting nodes.
-    The latter give a crowded node as many options as it could need in one search.
+    The options are each node's ``width`` best depots at these prices, and each depot's ``queue`` nearest
+    waiting nodes. The latter give a crowded node as many options as it could need in one search, and only
+    they grow while units wait.
     """
-    sources = depots.selectExpr("0 AS search", "depot AS node", "price AS cost").union(
-        waiting.selectExpr("1", "node", "0D")
-    )
-    wanted = supply.selectExpr("0 AS search", "node").union(depots.selectExpr("1", "depot"))
-    found = spill(cheapest_sources(network, sources, keep, wanted))
+    priced_depots = depots.selectExpr("0 AS search", "depot AS node", "price AS cost")
+    offers = priced_depots, supply.selectExpr("0 AS search", "node")
+    calls = waiting.selectExpr("1 AS search", "node", "0D AS cost"), depots.selectExpr("1 AS search", "depot AS node")
+    searches = {width: offers, queue: calls} if width != queue else {width: map(DataFrame.union, offers, calls)}
+    found = (cheapest_sources(network, sources, keep, wanted) for keep, (sources, wanted) in searches.items())
+    found = spill(reduce(DataFrame.union, found))
     priced = found.where("search = 0").selectExpr("node", "posexplode(labels) AS (rank, label)")
     priced = priced.join(depots, F.expr("label.source = depot"))
     priced = priced.selectExpr("node", "depot", "label.cost - price AS cost", "label.cost AS charge", "rank")
@@ -99,18 +107,22 @@ def _find_options(
     return priced.select("node", "depot", "cost").union(nearby), best, balance.agg(F.sum("amount")).first()[0] or 0.0
 
 
-def _regroup(plan: _Plan, best: DataFrame, depots: DataFrame, n_blocks: int) -> DataFrame:
-    """``depots`` with a few blocks renumbered as one wherever many units would rather be across the border."""
+def _regroup(plan: _Plan, best: DataFrame, depots: DataFrame, n_blocks: int, width: int) -> DataFrame:
+    """``depots`` with up to ``width`` blocks renumbered as one wherever units would rather be across the border."""
     here = plan.placed.join(plan.prices, "depot").join(depots, "depot")
     there = best.join(depots, "depot").selectExpr("node", "charge", "block AS other")
     borders = here.join(there, "node").where("block != other").groupBy("block", "other")
-    strongest = borders.agg(F.expr("sum(units * (cost + price - charge)) AS regret")).orderBy(F.desc("regret"), "block")
+    borders = borders.agg(F.expr("sum(units * (cost + price - charge)) AS regret"))
+    rank = F.row_number().over(Window.partitionBy("block").orderBy(F.desc("regret"), "other"))
+    strongest = borders.withColumn("rank", rank).where(F.col("rank") <= width)
     regions = [{block} for block in range(n_blocks)]
-    for block, other, _ in strongest.take(BLOCKS_PER_REGION * n_blocks):
-        if len(joined := regions[block] | regions[other]) <= BLOCKS_PER_REGION:
+    for block, other in strongest.orderBy(F.desc("regret"), "block", "other").select("block", "other").collect():
+        if len(joined := regions[block] | regions[other]) <= width:
             for member in joined:
                 regions[member] = joined
-    return depots.withColumn("block", F.expr(f"{array_literal(map(min, regions), 'int')}[block]"))
+    numbers = pa.table({"block": np.arange(n_blocks, dtype=np.int32), "region": np.int32([*map(min, regions)])})
+    renumbered = depots.join(F.broadcast(depots.sparkSession.createDataFrame(numbers)), "block")
+    return renumbered.selectExpr("depot", "capacity", "region AS block")
 
 
 def _improve(plan: _Plan, options: DataFrame, depots: DataFrame, n_blocks: int) -> _Plan:

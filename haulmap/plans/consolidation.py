@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from haulmap.operators.ordered import OrderedGroups
 from haulmap.plans.chain import SupplyChain
-from haulmap.plans.hubs import hub_options
-from haulmap.plans.routing import FIRST_LEG, chain_legs, cheapest_legs
-from haulmap.runtime.scratch import materialize, spill
+from haulmap.plans.hubs import hub_options, options_from
+from haulmap.plans.routing import FIRST_LEG, leg_choices
+from haulmap.runtime.scratch import counted, materialize, release, spill
 
 
-def consolidate_hubs(chain: SupplyChain, keep_share: float, n_choices: int = 6, n_steps: int = 5) -> DataFrame:
+def consolidate_hubs(chain: SupplyChain, keep_share: float) -> DataFrame:
     """Close hubs until ``keep_share`` of them remain, so that the farms' summed totals rise little.
 
-    Hubs close in ``n_steps`` batches. Each batch takes those whose farms lose least by moving to their
-    next open choice, and avoids hubs that would strand farms or that trade farms with a hub that is
-    cheaper to close. The ``n_choices`` known per farm only steer this; the result is routed afresh.
+    Each step routes the farms to their two cheapest open hubs, and ranks the hubs by the farms that closing
+    one would strand and then by the cost that it would add. Of as many of the best as still have to close,
+    those close that trade no farms with a better one. The others are judged again in the next step.
 
     Returns:
         ``hub_node, is_kept``, and each hub's routed farms and their summed totals before and after:
@@ -25,21 +25,20 @@ def consolidate_hubs(chain: SupplyChain, keep_share: float, n_choices: int = 6,
     """
     if not 0 < keep_share <= 1:
         raise ValueError(f"the share of hubs to keep must be above 0 and at most 1, not {keep_share}")
-    options, later_legs = hub_options(chain, n_choices)
-    hubs = kept = chain.nodes_of("hub").selectExpr("node AS hub_node")
-    n_hubs = hubs.count()
-    n_to_close = n_hubs - math.ceil(n_hubs * keep_share)
-    for steps_left in range(min(n_steps, n_to_close), 0, -1):
-        batch = math.ceil(n_to_close / steps_left)
-        ranked = OrderedGroups.of(_closing_harm(options, kept), [], ["stranded", "waits", "loss", "hub_node"])
-        kept = spill(ranked.with_totals(hubs=F.lit(1)).rows.where(f"running_hubs > {batch}").select("hub_node"))
-        n_to_close -= batch
-
-    before = options.where("place = 1 AND total_cost IS NOT NULL")
+    before, later_legs = hub_options(chain, 2)
+    hubs, n_open = counted(chain.nodes_of("hub").selectExpr("node AS hub_node"))
+    n_to_keep, kept, options = math.ceil(n_open * keep_share), hubs, before.select("*")
+    while n_open > n_to_keep:
+        ranked = OrderedGroups.of(_closing_harm(options, kept), [], ["stranded", "loss", "hub_node"])
+        staying = ranked.with_totals(hubs=F.lit(1)).rows.where(f"waits OR running_hubs > {n_open - n_to_keep}")
+        kept, n_open = counted(staying.select("hub_node"))
+        release(options)
+        terminals = chain.nodes_of("farm").selectExpr("'farm' AS stage", "node").union(kept.selectExpr("'hub'", "*"))
+        options = spill(options_from(chain, leg_choices(chain.network, terminals, FIRST_LEG, 2), later_legs))
     return (
         hubs.join(kept.withColumn("is_kept", F.lit(True)), "hub_node", "left")
         .join(_hub_loads(before, "before"), "hub_node", "left")
-        .join(_hub_loads(_routes_through(chain, kept, later_legs), "after"), "hub_node", "left")
+        .join(_hub_loads(options, "after"), "hub_node", "left")
         .fillna(False)
         .fillna(0)
     )
@@ -50,35 +49,24 @@ def _closing_harm(options: DataFrame, open_hubs: DataFrame) -> DataFrame:
     by_place, per_hub = Window.partitionBy("farm_node").orderBy("place"), Window.partitionBy("hub_node")
     harm = F.struct(*(F.sum(name).over(per_hub).alias(name) for name in ("stranded", "loss")), "hub_node")
     trades = materialize(
-        options.join(open_hubs, "hub_node", "left_semi")
-        .withColumn("rank", F.row_number().over(by_place))
-        .withColumn("next", F.lead(F.struct("hub_node", "total_cost")).over(by_place))
-        .where("rank = 1")
+        options.withColumn("next", F.lead(F.struct("hub_node", "total_cost")).over(by_place))
+        .where("place = 1")
         .groupBy("hub_node", F.col("next.hub_node").alias("partner"))
         .agg(
             F.expr("sum(if(total_cost IS NOT NULL AND next.total_cost IS NULL, n_farms, 0)) AS stranded"),
-            F.expr("sum(n_farms * (next.total_cost - total_cost)) AS loss"),
+            F.expr("nvl(sum(n_farms * (next.total_cost - total_cost)), 0) AS loss"),
         )
         .select(harm.alias("harm"), "partner")
     )
-    harms = trades.select("harm").distinct()
+    harms = open_hubs.join(trades.select("harm.*").distinct(), "hub_node", "left").fillna(0)
     waiting = (
-        trades.join(harms.toDF("other"), F.expr("partner = other.hub_node"))
+        trades.join(harms.selectExpr("(stranded, loss, hub_node) AS other"), F.expr("partner = other.hub_node"))
         .selectExpr("greatest(harm, other).hub_node AS hub_node", "true AS waits")
         .distinct()
     )
-    scored = open_hubs.join(harms.select("harm.*"), "hub_node", "left").join(waiting, "hub_node", "left")
-    return scored.fillna(0).fillna(False)
-
-
-def _routes_through(chain: SupplyChain, hubs: DataFrame, later_legs: DataFrame) -> DataFrame:
-    """The routes with ``n_farms`` when only ``hubs`` are open."""
-    farm_nodes = chain.nodes_of("farm")
-    terminals = farm_nodes.selectExpr("'farm' AS stage", "node").union(hubs.selectExpr("'hub'", "hub_node"))
-    legs = cheapest_legs(chain.network, terminals, FIRST_LEG).withColumn("leg", F.lit(1)).unionByName(later_legs)
-    return chain_legs(legs, chain.stages).join(farm_nodes.toDF("farm_node", "n_farms"), "farm_node")
+    return harms.join(waiting, "hub_node", "left").fillna(False)
 
 
-def _hub_loads(routes: DataFrame, state: str) -> DataFrame:
-    by_hub = routes.groupBy("hub_node")
+def _hub_loads(options: DataFrame, state: str) -> DataFrame:
+    by_hub = options.where("place = 1 AND total_cost IS NOT NULL").groupBy("hub_node")
     return by_hub.agg(F.expr(f"sum(n_farms) AS n_farms_{state}"), F.expr(f"sum(n_farms * total_cost) AS cost_{state}"))

@@ -52,8 +52,13 @@ def hub_options(chain: SupplyChain, n_choices: int) -> tuple[DataFrame, DataFram
     """
     choices = spill(leg_choices(chain.network, chain.terminals, chain.stages, n_choices))
     later_legs = first_choices(choices.where("leg > 1"))
+    return spill(options_from(chain, choices, later_legs)), later_legs
+
+
+def options_from(chain: SupplyChain, choices: DataFrame, later_legs: DataFrame) -> DataFrame:
+    """The first table of ``hub_options`` for given ``leg_choices``."""
     tails = chain_legs(later_legs, chain.stages[1:], first_leg=2).selectExpr("hub_node", "total_cost AS tail")
-    options = (
+    return (
         choices.where("leg = 1")
         .join(chain.nodes_of("farm"), F.expr("origin = node"))
         .selectExpr("node", "n_sites", "posexplode(choices) AS (rank, choice)")
@@ -66,7 +71,6 @@ def hub_options(chain: SupplyChain, n_choices: int) -> tuple[DataFrame, DataFram
             "choice.cost + tail AS total_cost",
         )
     )
-    return spill(options), later_legs
 
 
 def closure_impact(chain: SupplyChain) -> DataFrame:

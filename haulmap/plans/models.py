@@ -84,16 +84,16 @@ def estimate_farm_costs(farms: DataFrame, n_neighbours: int = 5) -> DataFrame:
     )
 
 
-def cluster_farms(farms: DataFrame, per_side: int = 5, max_iterations: int = 10) -> DataFrame:
+def cluster_farms(farms: DataFrame, per_side: int = 5, tolerance_m: float = 10.0) -> DataFrame:
     """``farm_id, x, y, cluster_id, centre_x, centre_y`` for up to ``per_side ** 2`` compact regions.
 
-    The centres come from k-means, unless the cell means of a plain ``per_side`` grid fit better, so an
-    unlucky start can never do worse than that grid.
+    The centres come from k-means, run until none moves by more than ``tolerance_m``, unless the cell means
+    of a plain ``per_side`` grid fit better. So an unlucky start can never do worse than that grid.
     """
     placed, n_farms = counted(with_position(farms).where("x IS NOT NULL").select("farm_id", "x", "y").hint("rebalance"))
     centres = [(0.0, 0.0)]
     if n_farms:
-        _, centres = min(_grid_centres(placed, per_side), _kmeans_centres(placed, per_side**2, max_iterations))
+        _, centres = min(_grid_centres(placed, per_side), _kmeans_centres(placed, per_side**2, tolerance_m))
     choices = ", ".join(
         f"(hypot(x - {x}D, y - {y}D) AS distance, {number} AS cluster_id, {x}D AS centre_x, {y}D AS centre_y)"
         for number, (x, y) in enumerate(sorted(centres))
@@ -102,10 +102,10 @@ def cluster_farms(farms: DataFrame, per_side: int = 5, max_iterations: int = 10)
     return nearest.select("farm_id", "x", "y", "nearest.cluster_id", "nearest.centre_x", "nearest.centre_y")
 
 
-def _kmeans_centres(points: DataFrame, k: int, max_iterations: int) -> tuple[float, Centres]:
+def _kmeans_centres(points: DataFrame, k: int, tolerance_m: float) -> tuple[float, Centres]:
     """The summed squared distance to the centres that k-means finds, and those centres."""
     features = points.select(array_to_vector(F.array("x", "y")).alias("features"))
-    model = KMeans(k=k, maxIter=max_iterations, seed=1).fit(features)
+    model = KMeans(k=k, maxIter=2**31 - 1, tol=tolerance_m, seed=1).fit(features)
     return model.summary.trainingCost, [tuple(centre.tolist()) for centre in model.clusterCenters()]
 
 

@@ -12,14 +12,15 @@ def candidate_gains(chain: SupplyChain, candidates: DataFrame) -> DataFrame:
     """``candidate_node, farm_node, n_farms, gain`` wherever a candidate ``node`` beats a present first leg.
 
     A path from a candidate helps no farm once it passes a node to which two existing hubs are
-    nearer: at most one of them can be the farm's own node. Each candidate's search therefore stops
-    within its own neighbourhood, however large the network is.
+    nearer, since at most one of them can be the farm's own node, or the only hub of its piece. Each
+    candidate's search therefore stops within its own neighbourhood, however large the network is, and
+    none starts in a piece without a hub.
     """
     farm_nodes = chain.nodes_of("farm")
     nearest_hubs = spill(cheapest_sources(chain.network, chain.nodes_of("hub"), keep=2))
-    ceilings = nearest_hubs.where("size(labels) = 2").selectExpr("node", "labels[1].cost AS ceiling")
+    ceilings = nearest_hubs.selectExpr("node", "element_at(labels, -1).cost AS ceiling")
     return (
-        cost_matrix(chain.network, farm_nodes, candidates, ceilings=ceilings)
+        cost_matrix(chain.network, farm_nodes, candidates.join(nearest_hubs, "node", "left_semi"), ceilings=ceilings)
         .join(nearest_hubs.join(farm_nodes, "node"), F.expr("origin = node"))
         .selectExpr(
             "destination AS candidate_node",

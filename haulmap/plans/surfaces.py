@@ -117,16 +117,14 @@ def power_errors(farm_costs: DataFrame, powers: Sequence[int], weighting: Weight
     return ranked.selectExpr("inline(scores)", "best").selectExpr("* EXCEPT (best)", "power = best AS is_best")
 
 
-def kriged_surface(samples: Samples, grid: Grid, n_neighbours: int = 16, n_lags: int = 12) -> DataFrame:
-    """``i, j, x, y, n_used, value, std_error`` by ordinary kriging with a variogram fitted to the samples.
+def kriged_costs(
+    plots: DataFrame, places: DataFrame, n_neighbours: int, lag_m: float, n_lags: int
+) -> tuple[DataFrame, ExponentialVariogram]:
+    """``places`` with ``n_used, value, std_error`` by ordinary kriging, and the variogram fitted for it.
 
-    Samples are first averaged per cell, so a crowd of plots on one spot neither dominates the
-    variogram nor fills a whole neighbourhood. Estimates stay within the range of the
-    samples.
+    Every distinct position of ``plots`` counts once, with its mean value. The variogram is fitted to all
+    their pairs within ``n_lags`` steps of ``lag_m``, so neither it nor an estimate depends on distant plots.
     """
-    by_cell = grid.with_cell(samples.rows).groupBy("i", "j")
-    declustered = materialize(by_cell.agg(*(F.avg(name).alias(name) for name in ("x", "y", "value"))).drop("i", "j"))
-    spacing = (grid.width * grid.height / min(samples.count, grid.nx * grid.ny)) ** 0.5
-    model = ExponentialVariogram.fit(empirical_variogram(declustered, spacing / 2, n_lags))
-    cells = krige(declustered, grid.cells(declustered.sparkSession), model, n_neighbours)
-    return cells.withColumn("value", samples.clamp("value"))
+    spots = materialize(plots.groupBy("x", "y").agg(F.avg("value").alias("value")))
+    model = ExponentialVariogram.fit(empirical_variogram(spots, lag_m, n_lags))
+    return krige(spots, places, model, n_neighbours), model

@@ -9,9 +9,10 @@ import pandas as pd
 import pytest
 
 from haulmap.jobs import hubs, reports, surfaces
+from haulmap.plans.surfaces import kriged_costs
 from tests.support import graphs, shapes
 from tests.support.compare import rows, stated_result
-from tests.support.inputs import INF, NAN, lattice, scattered_sites, write_inputs
+from tests.support.inputs import INF, NAN, frame, lattice, scattered_sites, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -102,6 +103,17 @@ def test_the_kriged_surface_follows_the_farms_and_is_less_sure_away_from_them(sp
     assert 0 < farmed.std_error.mean() < cells.std_error.mean()
 
 
+def test_one_far_farm_moves_neither_the_variogram_nor_the_estimates(spark, samples):
+    plots = samples[["x", "y", "z"]].to_numpy().tolist()
+    places = frame(spark, [(x + 40, y - 30) for x, y, _ in plots[::20]], "x double, y double")
+    (before, model), (after, same_model) = (
+        kriged_costs(frame(spark, own, "x double, y double, value double"), places, 16, 100, 10)
+        for own in (plots, [*plots, (0, 0, 9999)])
+    )
+    assert vars(same_model) == pytest.approx(vars(model))
+    np.testing.assert_allclose(rows(after), rows(before), rtol=1e-6)
+
+
 def test_cost_bands_cover_the_fine_raster_once(spark, data_dir, tmp_path):
     bands = surfaces.cost_band_polygons(spark, data_dir, tmp_path).collect()
     raster = stated_result("fine_cost_surface", data_dir).to_pandas()
@@ -159,3 +171,16 @@ def test_consolidation_keeps_half_of_the_hubs_and_comes_close_to_the_best_half(s
     assert (len(found), found.is_kept.sum(), found.n_farms_after[found.is_kept].sum()) == (11, 6, 100)
     assert (found.cost_before.sum(), found.cost_after.sum()) == (total(hub_nodes), total(found.hub_node[found.is_kept]))
     assert found.cost_after.sum() <= 1.03 * min(map(total, combinations(hub_nodes, 6)))
+
+
+def test_a_farm_whose_nearest_hubs_all_close_still_steers_the_consolidation(spark, tmp_path):
+    # Hubs 1 to 7 lie up a dead end behind the 50 farms of node 0. Hub 20 is on their way to the mill; hub 40
+    # is beyond it, and suits the one farm of node 41 better.
+    edges = [(n, n, n + 1, 1.0) for n in range(7)] + [(20, 0, 20, 50.0), (21, 20, 30, 5.0), (40, 30, 40, 5.0)]
+    edges += [(41, 40, 41, 1.0), (30, 30, 31, 1.0), (31, 31, 32, 1.0)]
+    facilities = [(node, "hub", node) for node in (*range(1, 8), 20, 40)]
+    facilities += [(30, "mill", 30), (31, "roaster", 31), (32, "exporter", 32)]
+    farms = [(n, 0) for n in range(50)] + [(50, 41)]
+    folder = write_inputs(tmp_path, road_edges=edges, farms=farms, facilities=facilities)
+    kept = hubs.hub_consolidation(spark, folder, keep_share=0.1).where("is_kept")
+    assert rows(kept, "hub_node", "n_farms_after", "cost_after") == [(20, 51, 50 * 57 + 18)]

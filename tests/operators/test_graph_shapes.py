@@ -5,7 +5,7 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from haulmap.operators.components import connected_components
+from haulmap.operators.components import connected_components, merge_weights
 from haulmap.operators.network import Network, cheapest_links, open_roads
 from haulmap.operators.pruning import contract_network
 from haulmap.operators.transport import share_out
@@ -27,6 +27,18 @@ def test_components_of_a_long_path_a_star_and_loose_pairs(spark, task_rows, n_ro
     assert rows(found) == expected
 
 
+def test_merge_weights_are_those_of_kruskals_algorithm(spark, task_rows):
+    task_rows(60)
+    edges = sorted(graphs.usable(lattice(12, seed=6, costs=range(50))[1]), key=lambda edge: edge[3])
+    piece, expected = {node: {node} for edge in edges for node in edge[1:3]}, []
+    for _, a, b, weight in edges:
+        if piece[a] is not piece[b]:
+            piece |= dict.fromkeys(joined := piece[a] | piece[b], joined)
+            expected.append((7, weight))
+    links = frame(spark, [(*edge, 7) for edge in edges], "area bigint, a bigint, b bigint, weight double, group bigint")
+    assert rows(merge_weights(links)) == expected
+
+
 def test_walks_and_subtree_totals_of_a_deep_forest(spark):
     chance = random.Random(3)
     parent = {node: chance.randrange(max(0, node - 3), node) for node in range(1, 60) if node != 45}
@@ -105,3 +117,13 @@ def test_sharing_out_moves_a_near_unit_aside_for_one_without_an_alternative(spar
         tolerance=0.01,
     )
     assert rows(plan) == [(1, 20, 5, 2.0), (2, 10, 5, 1.5)]
+
+
+def test_sharing_out_never_returns_a_plan_without_proof(spark):
+    with pytest.raises(RuntimeError, match="only a lower bound"):
+        share_out(
+            Network.build(open_roads(frame(spark, [(1, 1, 10, 1.0), (2, 1, 20, 2.0)], "road_edges"))),
+            frame(spark, [(1, 7)], "node bigint, units bigint"),
+            frame(spark, [(10, 5), (20, 5)], "node bigint, capacity bigint"),
+            tolerance=-0.01,
+        )
