@@ -7,6 +7,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROSECONDS_PER_DAY = 24 * 60 * 60 * 1_000_000
+# The relative error up to which two sums of the same terms count as equal.
+ROUNDING = 1e-9
 
 
 def as_column(value: Column | str) -> Column:
@@ -31,6 +33,12 @@ def open_cost(cost: Column | str) -> Column:
     return F.when((cost >= 0) & (cost < math.inf), F.abs(cost))
 
 
+def rounded_down_to(value: Column | str, *limits: Column | str) -> Column:
+    """``value``, or a limit that it exceeds by rounding alone. A real excess stays visible."""
+    value = as_column(value)
+    return F.least(value, *(F.when(value <= limit * (1 + ROUNDING), limit) for limit in map(as_column, limits)))
+
+
 def harvest_or_zero(harvest: Column | str = "harvest_kg") -> Column:
     """A harvest, with missing values and negative placeholders counted as nothing."""
     return F.greatest(as_column(harvest), F.lit(0)).cast("bigint")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haulmap.operators.network import both_ways, cheapest_links, open_roads
 from haulmap.operators.pruning import contract_network
-from haulmap.plans import roads, scenarios
+from haulmap.plans import roads, scenarios, upgrades
 from haulmap.plans.chain import SupplyChain, stage_nodes
 from haulmap.plans.edge_costs import cost_history
 from haulmap.plans.tracks import TrackTopology, highest_id, tie_tracks
@@ -72,6 +72,11 @@ def new_track_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.track_savings(SupplyChain.read(spark, data_dir), _track_topology(Inputs(spark, data_dir)))
 
 
+def road_upgrade_savings(spark: SparkSession, data_dir: str, factor: float = 0.5) -> DataFrame:
+    """Score every road by how much multiplying its cost alone by ``factor`` would cut the farms' totals."""
+    return upgrades.upgrade_savings(SupplyChain.read(spark, data_dir), factor)
+
+
 def edge_cost_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Replace the history of every road's cost as gapless periods, from which past networks can be rebuilt."""
     inputs = Inputs(spark, data_dir)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from haulmap.functions.geometry import POINT
 from haulmap.functions.polygons import corner_count, sides_of
+from haulmap.operators.lookup import salted_lookup
 from haulmap.operators.predicates import orientation
 from haulmap.operators.rings import SIDE, polygonize
 from haulmap.runtime.columns import paired
@@ -49,13 +50,16 @@ class PolygonIndex:
         turn = "(f.x1 - x) * (f.y2 - y) - (f.y1 - y) * (f.x2 - x)"
         on_side = f"{turn} = 0 AND y BETWEEN least(f.y1, f.y2) AND greatest(f.y1, f.y2)"
         passes_above = f"(f.x1 <= x) != (f.x2 <= x) AND ({turn} > 0) = (f.x2 <= x)"
-        return (
-            points.withColumn("scale", F.explode(self._scales))
-            .withColumns(cell)
-            .join(_with_cells(self._boxes, "box"), [*self._group, "scale", *cell])
+        # Many points may crowd into one cell, and then into one slab.
+        row, filed = F.struct(*points.columns), materialize(points).withColumn("scale", F.explode(self._scales))
+        boxes = _with_cells(self._boxes, "box")
+        boxed = materialize(
+            salted_lookup(filed.withColumns(cell), boxes, *self._group, "scale", *cell, spread_by=row)
             .where("x BETWEEN box.xmin AND box.xmax AND y BETWEEN box.ymin AND box.ymax")
             .selectExpr(*points.columns, "box.id", f"{_slab('x', 'box')} AS slab")
-            .join(self._slabs, ["id", "slab"])
+        )
+        return (
+            salted_lookup(boxed, self._slabs, "id", "slab", spread_by=row)
             .where("x BETWEEN least(f.x1, f.x2) AND greatest(f.x1, f.x2)")
             .groupBy(*points.columns, "id")
             .agg(F.expr(f"count_if({passes_above}) % 2 = 1 OR bool_or({on_side}) AS covered"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from haulmap.functions.geometry import squared_distance
 from haulmap.operators.components import connected_components
+from haulmap.operators.lookup import Salting, salted_lookup
 from haulmap.runtime.scratch import materialize, spill
 
 # Just over the square root of 2, so that any two points of one cell are within the radius.
@@ -32,7 +33,7 @@ def proximity_groups(points: DataFrame, key: str, radius: float) -> DataFrame:
     compared = _touching(pairs.where("NOT sure"), points, radius).selectExpr(*link).distinct()
     groups = connected_components(pairs.where("sure").selectExpr(*link).union(compared))
     grouped_cells = cells.join(groups, F.expr("id = node"), "left").selectExpr("cell", "nvl(component, id) AS group")
-    return points.join(grouped_cells, "cell").drop("cell")
+    return salted_lookup(points, grouped_cells, "cell", spread_by=key).drop("cell")
 
 
 def _summarise_cells(points: DataFrame, key: str) -> DataFrame:
@@ -67,15 +68,19 @@ def _nearby_cells(cells: DataFrame, radius: float) -> DataFrame:
 
 def _touching(pairs: DataFrame, points: DataFrame, radius: float) -> DataFrame:
     """The ``pairs``, once for each point of cell ``a`` that has a point of cell ``b`` within ``radius``."""
-    spots = points.selectExpr("cell", "(x AS xmin, y AS ymin, x AS xmax, y AS ymax) AS spot")
+    spots = points.select("cell", "x", "y").distinct()
+    spots = spill(spots.selectExpr("cell", "(x AS xmin, y AS ymin, x AS xmax, y AS ymax) AS spot"))
+    salting = Salting.of(spots, "cell")
 
     def facing(own: str, other: str) -> DataFrame:
-        members = pairs.select("a", "b").join(spots, F.expr(f"{own}.cell = cell"))
-        return members.where(_boxes_within("spot", f"{other}.box", radius)).distinct()
-
-    targets = facing("b", "a").selectExpr("a.id AS a_id", "b.id AS b_id", "spot AS target")
-    in_reach = F.expr("a.id = a_id AND b.id = b_id") & _boxes_within("spot", "target", radius)
-    return facing("a", "b").join(targets, in_reach, "left_semi")
+        members = salting.join(spots, pairs.select("a", "b", f"{own}.cell"), "spot")
+        return members.where(_boxes_within("spot", f"{other}.box", radius))
+
+    # The spots of a dense cell are dealt to several tasks, and each of those gets all that face them.
+    targets = facing("b", "a").selectExpr("a.cell", "b.id AS b_id", "spot AS target")
+    targets = salting.repeat(targets).withColumnsRenamed({"cell": "a_cell", "_salt": "a_salt"})
+    in_reach = F.expr("cell = a_cell AND _salt = a_salt AND b.id = b_id") & _boxes_within("spot", "target", radius)
+    return salting.deal(facing("a", "b"), "spot").join(targets, in_reach, "left_semi")
 
 
 def _boxes_within(one: str, other: str, radius: float) -> Column:

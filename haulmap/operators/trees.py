@@ -1,12 +1,17 @@
 """Walks and sums over forests of parent pointers, by doubling: depth ``d`` takes ``log2(d)`` joins."""
 
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulmap.runtime.scratch import measured, spill
-from haulmap.runtime.tasks import task_count
+from haulmap.operators.lookup import salted_lookup
+from haulmap.runtime.columns import Columns, arrays, columns_of, dense_ids
+from haulmap.runtime.scratch import measured, release, spill
+from haulmap.runtime.tasks import map_whole_groups, task_count
 
 
 def walk_to_roots(pointers: DataFrame, starts: DataFrame, tree: Sequence[str]) -> DataFrame:
@@ -20,7 +25,9 @@ def walk_to_roots(pointers: DataFrame, starts: DataFrame, tree: Sequence[str]) -
     length, n_tasks = 1, task_count(pointers.sparkSession, pointers.count())
     while True:
         onward = leaps.selectExpr(*tree, "leap_from AS node", "node AS further")
-        moved = walked.unionByName(leaps, allowMissingColumns=True).join(onward, [*tree, "node"])
+        # All paths to a root meet on its last few nodes.
+        moving = walked.unionByName(leaps, allowMissingColumns=True)
+        moved = salted_lookup(moving, onward, *tree, "node", spread_by=F.struct(*moving.columns))
         moved = moved.withColumns({"node": F.col("further"), "step": F.col("step") + length}).drop("further")
         length *= 2
         moved, reached = measured(moved.coalesce(n_tasks), spill, last_step="max(step)")
@@ -37,12 +44,57 @@ def subtree_totals(nodes: DataFrame, **aggregates: str) -> DataFrame:
     each column's SQL aggregate, which must be associative, such as ``sum`` or ``bit_xor``.
     """
     folds = [F.expr(f"{aggregate}({name}) AS {name}") for name, aggregate in aggregates.items()]
+    earlier = []
     while True:
         above = nodes.selectExpr("node AS parent", "parent AS further")
-        climbing = nodes.join(above, "parent")
-        shares = "inline(array((node, further AS parent), (parent AS node, bigint(NULL) AS parent)))"
+        climbing = salted_lookup(nodes.where("parent IS NOT NULL"), above, "parent", spread_by="node")
+        shares = "inline(array((node, further AS parent), (parent AS node, NULL AS parent)))"
         rows = climbing.selectExpr(shares, *aggregates).unionByName(nodes.where("parent IS NULL"))
         folded = rows.groupBy("node").agg(F.max("parent").alias("parent"), *folds)
         nodes, left = measured(folded, spill, pointers="count(parent)")
+        release(*earlier)
+        earlier = [nodes]
         if not left["pointers"]:
             return nodes.drop("parent")
+
+
+def accumulate_flow(pointers: DataFrame, tree: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """``*tree, node, parent``, and for each of the integer ``amounts`` all that passes from the node to its parent.
+
+    ``pointers`` holds those columns, with what starts at each node, for all nodes but the roots; and the
+    ``block`` of each node, a part of the forest that fits in a task for each value of ``tree[0]``. Flow is
+    summed within the blocks, then over the far smaller forest of the nodes at which it enters a block, and
+    then within the blocks again. No path is ever listed.
+    """
+    columns, node = [*tree, "node", "parent"], F.struct(*tree, "node")
+
+    def within_blocks(rows: DataFrame) -> DataFrame:
+        schema = ", ".join(f"{name} bigint" for name in (*columns, "exit", *amounts))
+        return map_whole_groups(rows, ["block", tree[0]], partial(_flow_in_blocks, tree, amounts), schema)
+
+    local = spill(within_blocks(pointers))
+    leaving = local.where("parent = exit").groupBy(*tree, F.col("exit").alias("node"))
+    entries = leaving.agg(*(F.sum(name).alias(name) for name in amounts))
+    entries = entries.join(local.select(*tree, "node", "exit"), [*tree, "node"], "left")
+    next_entry = F.when(F.col("exit").isNotNull(), F.struct(*tree, F.col("exit").alias("node")))
+    entries = entries.select(node.alias("node"), next_entry.alias("parent"), *amounts)
+    entries, found = measured(entries, spill, crossings="count(parent)")
+    if not found["crossings"]:
+        return local.drop("exit")
+    inflow = subtree_totals(entries, **dict.fromkeys(amounts, "sum"))
+    fed = pointers.join(inflow.select("node.*", F.struct(*amounts).alias("inflow")), [*tree, "node"], "left")
+    fed = fed.selectExpr("block", *columns, *(f"{name} + nvl(inflow.{name}, 0) AS {name}" for name in amounts))
+    return within_blocks(fed).drop("exit")
+
+
+def _flow_in_blocks(tree: Sequence[str], amounts: Sequence[str], pointers: pa.Table) -> Columns:
+    """Sum each node's subtree as far as it stays in the block; ``exit`` is its first ancestor outside."""
+    node, parent = arrays(pointers, "node", "parent")
+    number, _ = dense_ids(*(np.tile(key, 2) for key in arrays(pointers, "block", *tree)), np.append(node, parent))
+    row_of = np.full(len(number), -1)
+    row_of[number[: len(node)]] = np.arange(len(node))
+    above, exits, totals = row_of[number[len(node) :]], parent.copy(), np.column_stack(arrays(pointers, *amounts))
+    while len(climbing := np.flatnonzero(above >= 0)):
+        np.add.at(totals, above[climbing], totals[climbing])
+        exits[climbing], above[climbing] = exits[above[climbing]], above[above[climbing]]
+    return columns_of(pointers) | {"exit": exits, **dict(zip(amounts, totals.T))}

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulmap.operators.components import connected_components
+from haulmap.operators.lookup import salted_lookup
 from haulmap.operators.ordered import OrderedGroups
 from haulmap.operators.transport import share_out
 from haulmap.plans.chain import SupplyChain
@@ -50,7 +51,7 @@ def _sites_with_limits(chain: SupplyChain, headroom: int) -> DataFrame:
         .where("farms > 0 AND hubs > 0")
         .selectExpr("piece", f"({headroom} * farms + hubs - 1) DIV hubs AS hub_limit")
     )
-    return spill(sites.join(spill(limits), "piece").drop("piece"))
+    return spill(salted_lookup(sites, limits, "piece", spread_by="node").drop("piece"))
 
 
 def _deal_farms(chain: SupplyChain, shares: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from haulmap.functions.geometry import located_points, with_position, with_srid
 from haulmap.functions.polygons import area, centroid, perimeter
+from haulmap.functions.values import rounded_down_to
 from haulmap.operators.alpha_shapes import alpha_shapes
 from haulmap.operators.hulls import convex_hulls
 from haulmap.operators.overlay import PolygonIndex
@@ -58,7 +59,7 @@ def overlapping_catchments(outlines: DataFrame, min_overlap_m2: float) -> DataFr
     pairs = _index(outlines).overlaps().where(F.col("area") > min_overlap_m2)
     areas = outlines.select("hub_node", area())
     pairs = pairs.join(areas.toDF("a", "area_a"), "a").join(areas.toDF("b", "area_b"), "b")
-    return pairs.withColumn("overlap_m2", F.least("area", "area_a", "area_b")).selectExpr(
+    return pairs.withColumn("overlap_m2", rounded_down_to("area", "area_a", "area_b")).selectExpr(
         "a AS hub_a", "b AS hub_b", "overlap_m2", "overlap_m2 / area_a AS share_a", "overlap_m2 / area_b AS share_b"
     )
 
@@ -88,7 +89,7 @@ def supply_areas(outlines: DataFrame, routes: DataFrame) -> DataFrame:
     members = outlines.join(mills, "hub_node").selectExpr("group", "hub_node AS id", "geom")
     totals = members.groupBy("group").agg(F.count("*").alias("n_hubs"), F.sum(area()).alias("summed_area_m2"))
     merged = totals.join(PolygonIndex(members).unions(), "group").withColumnRenamed("group", "mill_node")
-    union_area = F.least(area(), "summed_area_m2").alias("area_m2")
+    union_area = rounded_down_to(area(), "summed_area_m2").alias("area_m2")
     return merged.select("mill_node", "n_hubs", "summed_area_m2", union_area, "geom")
 
 

@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulmap.functions.geometry import distance, is_located
-from haulmap.functions.values import first_fault, harvest_or_zero
+from haulmap.functions.values import first_fault, harvest_or_zero, rounded_down_to
+from haulmap.operators.lookup import salted_lookup
 from haulmap.operators.network import both_ways, cheapest_links
 from haulmap.operators.shortest_paths import OTHER_LABELS, cheapest_sources, cost_matrix
-from haulmap.operators.trees import walk_to_roots
+from haulmap.operators.trees import accumulate_flow, walk_to_roots
 from haulmap.plans.chain import SupplyChain
 from haulmap.plans.routing import chain_legs, route_legs, traced_legs
+from haulmap.runtime.scratch import measured, spill
 
 KG_PER_TONNE = 1000
+# The paths of one leg to one destination form a tree.
+TREE = ("leg", "destination")
 
 
 def exporter_costs(chain: SupplyChain) -> DataFrame:
@@ -45,7 +49,7 @@ def greedy_gap(chain: SupplyChain) -> DataFrame:
         found = cheapest_sources(chain.network, sources, keep=2, at=chain.nodes_of(stage).select("node"))
         best = found.selectExpr("node", f"inline(slice({OTHER_LABELS}, 1, 1))")
     greedy = chain.routes.selectExpr("farm_node AS node", "total_cost AS greedy_total")
-    compared = best.join(greedy, "node", "left").withColumn("best_total", F.least("cost", "greedy_total"))
+    compared = best.join(greedy, "node", "left").withColumn("best_total", rounded_down_to("cost", "greedy_total"))
     return compared.selectExpr(
         "node AS farm_node", "source AS best_hub_node", "best_total", "greedy_total", "greedy_total - best_total AS gap"
     )
@@ -66,8 +70,9 @@ def facility_throughput(chain: SupplyChain) -> DataFrame:
 
 def leg_paths(chain: SupplyChain) -> DataFrame:
     """``leg, origin, step, from_node, to_node, edge_id, running_cost`` along every cheapest leg."""
-    steps, pointers = _walk_legs(chain, lambda legs: legs.select("leg", "origin", "destination", "cost"))
-    return steps.join(pointers, ["leg", "destination", "node"]).selectExpr(
+    legs, used = _used_pointers(chain, lambda legs: legs.selectExpr(*TREE, "origin", "cost", "1L AS n_paths"))
+    steps = walk_to_roots(used, legs.selectExpr(*TREE, "origin", "cost", "origin AS node"), TREE)
+    return salted_lookup(steps, _with_edges(used, chain), *TREE, "node", spread_by="origin").selectExpr(
         "leg",
         "origin",
         "step + 1 AS step",
@@ -82,12 +87,9 @@ def road_loads(chain: SupplyChain) -> DataFrame:
     """``edge_id, n_passes, harvest_kg, spend`` of every road that a routed farm's harvest travels."""
 
     def loaded(legs: DataFrame) -> DataFrame:
-        return _leg_loads(chain, chain_legs(legs, chain.stages)).drop("to_stage", "cost")
+        return _leg_loads(chain, chain_legs(legs, chain.stages)).drop("to_stage")
 
-    steps, pointers = _walk_legs(chain, loaded)
-    place = ["leg", "destination", "node"]
-    passes = steps.groupBy(*place).agg(F.sum("n_farms").alias("n_farms"), F.sum("harvest_kg").alias("harvest_kg"))
-    by_edge = passes.join(pointers, place).groupBy("edge_id")
+    by_edge = _with_edges(_used_pointers(chain, loaded)[1], chain).groupBy("edge_id")
     return by_edge.agg(
         F.sum("n_farms").alias("n_passes"),
         F.sum("harvest_kg").alias("harvest_kg"),
@@ -121,15 +123,32 @@ def _leg_loads(chain: SupplyChain, routes: DataFrame) -> DataFrame:
     return legs.agg(F.sum("n_farms").alias("n_farms"), F.sum("harvest_kg").alias("harvest_kg"))
 
 
-def _walk_legs(chain: SupplyChain, chosen: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """Each ``node`` and ``step`` along the ``chosen`` legs, and the pointers with their edge and its cost."""
-    arcs = both_ways(cheapest_links(chain.roads))
-    arcs = arcs.selectExpr("from_node AS node", "to_node AS parent", "edge_id", "cost AS edge_cost")
-    keep = 2
+def _used_pointers(chain: SupplyChain, loaded: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The ``loaded`` legs, and the pointers along their paths with the sums of the loads that pass.
+
+    ``loaded`` turns all legs into those wanted, as ``leg, origin, destination, cost`` and their loads, of
+    which the first is positive.
+    """
+    keep, place = 2, [*TREE, "node"]
     while True:
         legs, pointers = traced_legs(chain.network, chain.terminals, chain.stages, keep)
-        steps = walk_to_roots(pointers, chosen(legs).selectExpr("*", "origin AS node"), ["leg", "destination"])
-        if steps.selectExpr("count_if(step = 0) = count_if(node = destination)").first()[0]:
-            return steps, pointers.join(arcs, ["node", "parent"])
+        legs = loaded(legs)
+        loads = legs.drop(*TREE, "origin", "cost").columns
+        legs, sent = measured(legs, spill, load=f"sum({loads[0]})")
+        longest = legs.groupBy(*TREE).agg(F.max("cost").alias("longest"))
+        near = salted_lookup(pointers, longest, *TREE, spread_by="node").where("remaining <= longest").drop("longest")
+        near = spill(near.join(legs.selectExpr(*TREE, "origin AS node", *loads), place, "left").fillna(0, loads))
+        passing = accumulate_flow(near.drop("remaining"), TREE, loads).where(F.col(loads[0]) > 0)
+        used = near.select(*place, "remaining").join(passing, place)
+        used, arrived = measured(used, spill, load=f"sum(if(parent = destination, {loads[0]}, NULL))")
+        if arrived == sent:
+            return legs, used
         # Rounding ranked near-ties differently along some path, so a node on it forgot the destination.
         keep *= 2
+
+
+def _with_edges(pointers: DataFrame, chain: SupplyChain) -> DataFrame:
+    """Add the ``edge_id`` and ``edge_cost`` of the cheapest road from each ``node`` to its ``parent``."""
+    arcs = both_ways(cheapest_links(chain.roads))
+    arcs = arcs.selectExpr("from_node AS node", "to_node AS parent", "edge_id", "cost AS edge_cost")
+    return pointers.join(arcs, ["node", "parent"])

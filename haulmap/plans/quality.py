@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from haulmap.functions.geometry import is_located, with_position
 from haulmap.functions.values import is_finite
 from haulmap.operators.network import cost_column
+from haulmap.operators.lookup import Salting
 from haulmap.runtime.scratch import spill
 from haulmap.runtime.threads import together
 
@@ -56,7 +57,7 @@ def _edge_failures(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     cost = cost_column(edges, "haul_cost")
     return _failures(
         "road_edges",
-        _flag_unknown(edges, vertices, "source_node", "target_node"),
+        _flag_unknown(edges, "edge_id", vertices, "source_node", "target_node"),
         "edge_id",
         null_end=F.isnull("source_node") | F.isnull("target_node"),
         unknown_end=F.col("unknown_source_node") | F.col("unknown_target_node"),
@@ -67,18 +68,18 @@ def _edge_failures(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 
 
 def _site_failures(name: str, sites: DataFrame, key: str, vertices: DataFrame) -> DataFrame:
-    checked = _flag_unknown(with_position(sites), vertices, "node")
+    checked = _flag_unknown(with_position(sites), key, vertices, "node")
     return _failures(
         name, checked, key, null_node=F.isnull("node"), unknown_node=F.col("unknown_node"), no_position=F.isnull("x")
     )
 
 
-def _flag_unknown(rows: DataFrame, vertices: DataFrame, *columns: str) -> DataFrame:
+def _flag_unknown(rows: DataFrame, key: str, vertices: DataFrame, *columns: str) -> DataFrame:
     """Add ``unknown_<column>`` per node column. Only the distinct unknown nodes are joined back to the rows."""
     used = rows.select(F.explode(F.array(*columns)).alias("vertex_id")).dropna().distinct()
     unknown = spill(used.join(vertices, "vertex_id", "left_anti").withColumn("unknown", F.lit(True)))
-    for column in columns:
-        rows = rows.join(unknown.toDF(column, f"unknown_{column}"), column, "left")
+    for column, salting in [(column, Salting.of(rows, column)) for column in columns]:
+        rows = salting.join(rows, unknown.toDF(column, f"unknown_{column}"), key, "left")
     return rows
 
 

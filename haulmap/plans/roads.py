@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from haulmap.functions.geometry import is_located
 from haulmap.operators.components import connected_components
+from haulmap.operators.lookup import salted_lookup
 from haulmap.operators.nearest import NeighbourIndex
 from haulmap.operators.network import Network, divide_links
 from haulmap.operators.shortest_paths import cheapest_sources
@@ -30,7 +31,8 @@ def road_components(roads: DataFrame, vertices: DataFrame) -> DataFrame:
     sizes = nodes.groupBy("component").agg(F.count("*").alias("n_nodes"))
     sizes, largest = measured(sizes, spill, component="min_by(component, (-n_nodes, component))")
     is_main = F.col("component") == F.lit(largest["component"])
-    return nodes.join(sizes, "component").select("node", "component", "n_nodes", is_main.alias("is_main"))
+    sized = salted_lookup(nodes, sizes, "component", spread_by="node")
+    return sized.select("node", "component", "n_nodes", is_main.alias("is_main"))
 
 
 def island_links(components: DataFrame, vertices: DataFrame, farms: DataFrame) -> DataFrame:

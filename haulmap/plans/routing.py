@@ -72,20 +72,20 @@ def traced_legs(
 ) -> tuple[DataFrame, DataFrame]:
     """The ``cheapest_legs``, and pointers toward each node's ``keep`` cheapest destinations.
 
-    A pointer is ``leg, destination, node, parent, remaining``: from ``node`` the path goes on to
+    A pointer is ``block, leg, destination, node, parent, remaining``: from ``node`` the path goes on to
     ``parent``, and costs ``remaining`` in all. Among equally cheap paths it follows the one with the
     fewest links, then the lowest next node.
     """
     origins, destinations = _leg_ends(terminals, stages)
     labels = spill(
         cheapest_sources(network, destinations, keep, trace=True)
-        .selectExpr("int(search) AS leg", "node", f"posexplode({OTHER_LABELS}) AS (choice, label)")
-        .selectExpr("leg", "node", "choice", "label.source AS destination", "label.via AS parent", "label.cost")
+        .selectExpr("block", "int(search) AS leg", "node", f"posexplode({OTHER_LABELS}) AS (choice, label)")
+        .selectExpr("* EXCEPT (label)", "label.source AS destination", "label.via AS parent", "label.cost")
     )
     best = labels.where("choice = 0").join(origins.toDF("leg", "node"), ["leg", "node"], "left_semi")
     return (
         best.selectExpr("0 AS scenario", "leg", "node AS origin", "destination", "cost"),
-        labels.selectExpr("leg", "destination", "node", "parent", "cost AS remaining"),
+        labels.selectExpr("block", "leg", "destination", "node", "parent", "cost AS remaining"),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from haulmap.cli import all_jobs
 from haulmap.jobs import network, routes
 from haulmap.plans.chain import SupplyChain
+from haulmap.plans.routing import STAGES
 from tests.support import graphs
 from tests.support.compare import assert_same_table, rows, stated_result
 from tests.support.inputs import frame, lattice, scattered_sites, write_inputs
@@ -130,3 +131,35 @@ def test_the_simplified_edge_table_keeps_all_costs_between_sites(spark, tmp_path
     for site in sites - {None}:
         before, after = (graphs.costs_from(graphs.neighbours(table), site) for table in (edges, stored))
         assert [before.get(other) for other in sites] == [after.get(other) for other in sites]
+
+
+def test_road_upgrades_equal_routing_again_for_each_road(spark, tmp_path, task_rows):
+    task_rows(150)
+    folder, edges, farms, facilities = ragged_inputs(tmp_path, seed=31)
+    later = [{node for _, own, node in facilities if own == stage and node} for stage in STAGES[1:]]
+
+    def totals(edges: list) -> dict:
+        graph, ends = graphs.neighbours(edges), {farm: (0, node) for farm, node, *_ in farms}
+        for nodes in later:
+            reach = {node: graphs.costs_from(graph, node) for node in nodes}
+            for farm, (total, at) in list(ends.items()):
+                legs = [(costs[at], node) for node, costs in reach.items() if node != at and at in costs]
+                ends[farm] = (total + min(legs)[0], min(legs)[1]) if legs else (0, None)
+        return {farm: total for farm, (total, at) in ends.items() if at}
+
+    before, expected = totals(edges), []
+    for edge_id, a, b, cost in graphs.usable(edges):
+        after = totals([*edges, (edge_id, a, b, cost / 2)])
+        saved = [before[farm] - after[farm] for farm in before.keys() & after.keys()]
+        expected.append((edge_id, sum(gain > 0 for gain in saved), sum(gain < 0 for gain in saved), sum(saved)))
+    assert any(n_dearer for _, _, n_dearer, _ in expected)
+    assert rows(network.road_upgrade_savings(spark, folder)) == expected
+
+
+def test_road_loads_across_blocks_add_up_to_the_farms_totals(spark, tmp_path, task_rows):
+    task_rows(60)
+    folder, *_ = ragged_inputs(tmp_path, seed=32)
+    loads, farms = routes.road_loads(spark, folder).toArrow(), stated_result("routed_farms", folder).to_pandas()
+    assert_same_table(loads, stated_result("road_loads", folder))
+    tonnes = farms.harvest_kg.fillna(0).clip(lower=0) / 1000
+    assert sum(loads["spend"].to_pylist()) == pytest.approx(tonnes @ farms.total_cost)

@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 
 from haulmap.operators.lookup import Salting, salted_lookup
 from haulmap.operators.ordered import OrderedGroups
+from haulmap.operators.spatial_blocks import SpatialBlocks
+from haulmap.plans.chain import SupplyChain
+from haulmap.plans.edge_costs import rejected_updates
+from haulmap.plans.sites import duplicate_farms
 from tests.support.compare import rows
 from tests.support.inputs import frame
 
@@ -46,3 +50,36 @@ def test_no_salt_keeps_much_of_a_crowded_or_null_key(spark):
     dealt = Salting.of(table, "key").deal(table, "id")
     assert dealt.count() == 3000
     assert dealt.groupBy("key", "_salt").count().agg(F.max("count")).first()[0] < 3000 / 8
+
+
+@pytest.fixture
+def without_broadcasts(spark, task_rows):
+    task_rows(1000)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def largest_share(table) -> float:
+    sizes = table.rdd.glom().map(len).collect()
+    return max(sizes) / 6000
+
+
+@pytest.mark.usefixtures("without_broadcasts")
+def test_no_partition_gets_the_third_of_rows_on_one_node_position_or_road(spark):
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END"
+    farms = spark.range(6000).selectExpr("id AS farm_id", f"{key} AS node", "'' AS farm_name")
+    farms = farms.withColumn("geom", F.expr("array((100D * node AS x, 0D AS y))"))
+    chain = SupplyChain(frame(spark, [], "road_edges"), farms, frame(spark, [], "facilities"))
+    assert largest_share(chain.join_farms(spark.range(6000).toDF("node"), how="left")) < 1 / 3
+    assert 0 < largest_share(duplicate_farms(farms, 5)) < 1 / 3
+    updates = farms.selectExpr("farm_id AS update_id", "node AS edge_id", "current_timestamp() AS changed_at")
+    assert largest_share(rejected_updates(updates, spark.range(3).toDF("edge_id"))) < 1 / 3
+
+
+def test_blocks_stay_even_when_leaves_are_split_again_in_tasks(spark, monkeypatch):
+    monkeypatch.setattr("haulmap.operators.spatial_blocks.LEVELS_AT_ONCE", 2)
+    monkeypatch.setattr("haulmap.operators.spatial_blocks.INLINE_DEPTH", 3)
+    points = spark.range(1920).selectExpr("exp(hash(id) / 1e9) AS x", "hash(id, 1) / 1e9 AS y")
+    sizes = points.groupBy(SpatialBlocks.fit(points, 1920, 32).block()).count()
+    assert rows(sizes) == [(block, 60) for block in range(32)]
