@@ -2,7 +2,7 @@
 
 The feed arrives in ``n_deliveries`` parts, and the stream stops and restarts from its checkpoint
 between them. To go on with new files, pass the same handler to ``haulmap.streaming.feeds.follow``.
-Each job needs an ``out_dir`` of its own.
+Each job needs an ``out_dir`` of its own; started again there, it goes on from where it stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulmap.functions.values import first_fault, open_cost
+from haulmap.operators.lookup import salted_lookup
 from haulmap.operators.ordered import OrderedGroups
 
 UPDATE_COLUMNS = ("changed_at", "update_id", "haul_cost")
@@ -37,8 +38,10 @@ def edges_after(edges: DataFrame, updates: DataFrame) -> DataFrame:
 
 def rejected_updates(updates: DataFrame, edges: DataFrame) -> DataFrame:
     """The updates that cannot be applied, with a ``reason``."""
-    judged = updates.join(edges.selectExpr("edge_id", "true AS known"), "edge_id", "left")
-    reason = first_fault(no_edge=F.isnull("edge_id"), no_time=F.isnull("changed_at"), unknown_edge=F.isnull("known"))
+    unknown = updates.select("edge_id").distinct().join(edges, "edge_id", "left_anti")
+    unknown = unknown.withColumn("unknown", F.lit(True))
+    judged = salted_lookup(updates, unknown, "edge_id", spread_by="update_id", how="left")
+    reason = first_fault(no_edge=F.isnull("edge_id"), no_time=F.isnull("changed_at"), unknown_edge=F.col("unknown"))
     return judged.select(*updates.columns, reason.alias("reason")).where("reason IS NOT NULL")
 
 

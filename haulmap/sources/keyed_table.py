@@ -1,76 +1,88 @@
-"""A plain Parquet table that takes updates, inserts and deletes by rewriting only the buckets they touch."""
+"""A Parquet table that takes updates, inserts and deletes at a cost in line with their number."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haulmap.runtime.scratch import measured
-from haulmap.runtime.tasks import task_count
+from haulmap.runtime.scratch import counted, release, spill
 from haulmap.sources import files
 from haulmap.sources.tables import Outputs
 
+# A segment is folded into the one before it unless that is this many times larger.
+GROWTH = 2
+
 
 class KeyedTable:
-    """A table partitioned by a hash of ``key``, for one writer at a time.
+    """A table with one row per non-null ``key``, for one writer at a time.
 
-    New buckets are written to a staging folder and recorded there before they replace the old ones.
-    A writer that stops in between leaves that record, and the next use of the table finishes the job.
+    It consists of segments. Each merge appends one with its new rows and deletions, and a later segment
+    overrides the earlier ones. Segments of similar size are folded together, so there are only a few, and a
+    row is rewritten only a few times. A manifest names the current segments. It is written last, in turn
+    to one of two files, so a writer that stops at any point leaves the table as it was.
     """
 
-    def __init__(self, outputs: Outputs, name: str, key: Sequence[str], initial: DataFrame, expected_rows: int = 0):
-        """Open the table, or create it from ``initial`` with buckets for its size or ``expected_rows``."""
-        self._spark, self._outputs, self._name, self._staging = outputs.spark, outputs, name, f"{name}_staging"
-        record_path = f"{outputs.path(name)}/_table.json"
-        stored = files.read_record(self._spark, record_path)
-        record = stored or {
-            "buckets": task_count(self._spark, expected_rows or initial.count()),
-            "schema": initial.schema.toNullable().jsonValue(),
-        }
-        self._schema = StructType.fromJson(record["schema"]).add("bucket", "integer")
-        self._bucket = F.pmod(F.hash(*key), F.lit(record["buckets"]))
-        if not stored:
-            outputs.replace(name, self._bucketed(initial), ["bucket"])
-            files.write_record(self._spark, record_path, record)
+    def __init__(self, outputs: Outputs, name: str, key: Sequence[str], initial: DataFrame):
+        """Open the table, or create it from ``initial``."""
+        self._spark, self._outputs, self._name, self._key = outputs.spark, outputs, name, list(key)
+        self._columns = [f"`{column}`" for column in initial.columns]
+        self._schema = StructType([*initial.schema.toNullable()]).add("_deleted", "boolean")
+        if not self._manifest():
+            self._publish(0, [self._write(initial.withColumn("_deleted", F.lit(False)), [])])
 
     def read(self) -> DataFrame:
         """The rows as they stand. The result is valid until the next merge."""
-        return self._stored().drop("bucket")
+        return self._overlaid(self._manifest()["segments"]).where("NOT _deleted").select(self._columns)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the buckets that hold keys of ``changes`` by ``combine(their rows, changes)``.
+        """Replace the rows that have a key of ``changes`` by ``combine(those rows, changes)``.
 
         A caller that may repeat a merge after a failure must pass a ``combine`` that is idempotent.
         """
-        changes, touched = measured(changes.withColumn("bucket", self._bucket), buckets="collect_set(bucket)")
-        buckets = list(touched["buckets"])
-        if not buckets:
+        changes, n_changes = counted(changes, spill)
+        if not n_changes:
             return
-        rows = self._stored().where(F.col("bucket").isin(buckets)).drop("bucket")
-        merged = self._bucketed(combine(rows, changes.drop("bucket")))
-        self._outputs.replace(self._staging, merged, ["bucket"])
-        files.write_record(self._spark, self._pending, {"buckets": buckets})
-        self._publish()
+        manifest, touched = self._manifest(), spill(self.read().join(changes, self._key, "left_semi"))
+        new = combine(touched, changes).withColumn("_deleted", F.lit(False))
+        delta = touched.select(self._key).join(new, self._key, "full").fillna(True, ["_deleted"])
+        segments = [segment for segment in manifest["segments"] if segment["rows"]]
+        segments.append(self._write(delta, manifest["segments"]))
+        release(changes, touched)
 
-    @property
-    def _pending(self) -> str:
-        return f"{self._outputs.path(self._staging)}/_pending.json"
+        first = len(segments) - 1
+        while first and segments[first - 1]["rows"] < GROWTH * sum(later["rows"] for later in segments[first:]):
+            first -= 1
+        if first < len(segments) - 1:
+            folded, in_use = self._overlaid(segments[first:]), manifest["segments"] + segments
+            segments[first:] = [self._write(folded if first else folded.where("NOT _deleted"), in_use)]
+        self._publish(manifest["version"] + 1, segments)
 
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("bucket", self._bucket).hint("rebalance", "bucket")
+    def _overlaid(self, segments: list[dict]) -> DataFrame:
+        paths = (self._outputs.path(f"{self._name}/segment-{segment['number']}") for segment in segments)
+        oldest, *later = (self._spark.read.schema(self._schema).parquet(path) for path in paths)
+        if not later:
+            return oldest
+        numbered = reduce(DataFrame.union, (rows.withColumn("_age", F.lit(-k)) for k, rows in enumerate(later)))
+        is_newest = F.col("_age") == F.min("_age").over(Window.partitionBy(self._key))
+        newest = numbered.withColumn("_newest", is_newest).where("_newest").drop("_age", "_newest")
+        return newest.unionByName(oldest.join(numbered, self._key, "left_anti"))
 
-    def _stored(self) -> DataFrame:
-        self._publish()
-        return self._spark.read.schema(self._schema).parquet(self._outputs.path(self._name))
+    def _write(self, rows: DataFrame, in_use: list[dict]) -> dict:
+        """Store a segment, in the place of a superseded one if there is such."""
+        number = next(number for number in count() if all(segment["number"] != number for segment in in_use))
+        folder = f"{self._name}/segment-{number}"
+        _, n_rows = counted(rows, lambda observed: self._outputs.replace(folder, observed))
+        return {"number": number, "rows": n_rows}
 
-    def _publish(self) -> None:
-        if not (pending := files.read_record(self._spark, self._pending)):
-            return
-        staging, table = self._outputs.path(self._staging), self._outputs.path(self._name)
-        staged = self._spark.read.schema(self._schema).parquet(staging)
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table)
-        filled = {int(folder.rpartition("=")[2]) for folder in files.matching(self._spark, f"{staging}/bucket=*")}
-        for emptied in set(pending["buckets"]) - filled:
-            self._outputs.replace(f"{self._name}/bucket={emptied}", staged.drop("bucket").limit(0))
-        files.write_record(self._spark, self._pending, {})
+    def _manifest(self) -> dict | None:
+        written = (files.read_record(self._spark, self._manifest_path(version)) for version in (0, 1))
+        return max(filter(None, written), key=lambda manifest: manifest["version"], default=None)
+
+    def _publish(self, version: int, segments: list[dict]) -> None:
+        files.write_record(self._spark, self._manifest_path(version), {"version": version, "segments": segments})
+
+    def _manifest_path(self, version: int) -> str:
+        return self._outputs.path(f"{self._name}/_manifest-{version % 2}.json")

@@ -35,20 +35,28 @@ def follow(
         with scratch_scope(spark):
             handle(batch, batch_id)
 
-    arrivals = spark.readStream.schema(declared_schema(feed)).option("maxFilesPerTrigger", max_files_per_batch)
+    arrivals = spark.readStream.schema(declared_schema(feed))
+    arrivals = arrivals.options(maxFilesPerTrigger=max_files_per_batch, recursiveFileLookup=True)
     writer = arrivals.parquet(inbox).writeStream.foreachBatch(handle_and_tidy).option("checkpointLocation", checkpoint)
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
 def replay(inputs: Inputs, feed: str, handle: BatchHandler, outputs: Outputs, n_deliveries: int) -> None:
-    """Deliver a recorded feed in order of arrival, starting the stream anew for each delivery."""
-    recorded, arrival = inputs.feed(feed), F.unix_micros("received_at")
-    shares = [number / n_deliveries for number in range(1, n_deliveries + 1)]
-    borders = recorded.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or [0]
+    """Deliver a recorded feed in order of arrival, starting the stream anew for each delivery.
+
+    The times that part the deliveries are stored, and each has a folder of its own. A replay that is started
+    again thus makes only the deliveries that are still missing.
+    """
+    spark, recorded, arrival = outputs.spark, inputs.feed(feed), F.unix_micros("received_at")
     inbox, checkpoint = outputs.path(f"{feed}_inbox"), outputs.path(f"{feed}_checkpoint")
-    for after, until in pairwise([-(2**63), *borders[:-1], 2**63 - 1]):
-        recorded.where((arrival > after) & (arrival <= until)).write.mode("append").parquet(inbox)
-        follow(recorded.sparkSession, feed, inbox, handle, checkpoint).awaitTermination()
+    if not (plan := files.read_record(spark, f"{inbox}/_deliveries.json")):
+        shares = [number / n_deliveries for number in range(1, n_deliveries + 1)]
+        plan = {"borders": (recorded.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or [])[:-1]}
+        files.write_record(spark, f"{inbox}/_deliveries.json", plan)
+    for number, (after, until) in enumerate(pairwise([-(2**63), *plan["borders"], 2**63 - 1])):
+        if not outputs.is_complete(delivery := f"{feed}_inbox/delivery-{number}"):
+            outputs.append(delivery, recorded.where((arrival > after) & (arrival <= until)))
+        follow(spark, feed, inbox, handle, checkpoint).awaitTermination()
 
 
 class BatchLog:

@@ -1,10 +1,12 @@
 """Handlers for the feed of road cost changes. Late, repeated and reordered updates all end alike."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from haulmap.operators.network import Network, divide_links, open_roads
 from haulmap.plans.chain import SupplyChain
 from haulmap.plans.edge_costs import latest_updates, merge_updates, rejected_updates, updatable
-from haulmap.runtime.scratch import spill
+from haulmap.runtime.scratch import materialize, spill
 from haulmap.sources.keyed_table import KeyedTable
 from haulmap.sources.schemas import declared_schema
 from haulmap.sources.tables import Outputs, empty_table
@@ -19,36 +21,44 @@ class CurrentEdges:
         self.rejected = BatchLog(outputs, "rejected_updates", f"{declared_schema('edge_cost_updates')}, reason string")
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        self.rejected.append(rejected_updates(updates, self.table.read()), batch_id)
+        rejected = rejected_updates(updates, self.table.read())
+        self.rejected.append(self.rejected.unseen(rejected, "update_id", batch_id), batch_id)
         self.table.merge(latest_updates(updates), merge_updates)
 
 
 class CurrentFarmCosts:
     """Keeps ``farm_id, farm_node, hub_node, exporter_node, total_cost`` true to the current roads.
 
-    One closed road can move a route anywhere, so the nodes are routed again after every batch. Only
-    the farms on nodes whose route changed are then updated, inserted or deleted.
+    One closed road can move a route anywhere, so the nodes are routed again after every batch, over blocks
+    that are laid out once. The routes are compared with the stored ones, and only the farms on nodes whose
+    route changed are updated, inserted or deleted.
     """
 
-    _FARM = "farm_id bigint, farm_node bigint, hub_node bigint, exporter_node bigint, total_cost double"
+    _ROUTE = "farm_node bigint, hub_node bigint, exporter_node bigint, total_cost double"
 
     def __init__(self, outputs: Outputs, chain: SupplyChain):
-        self._chain = chain
+        self._chain, spark = chain, outputs.spark
         self.edges = CurrentEdges(outputs, chain.edges)
-        empty = empty_table(outputs.spark, self._FARM)
-        self.table = KeyedTable(outputs, "current_farm_costs", ["farm_id"], empty, expected_rows=chain.farms.count())
+        no_farms = empty_table(spark, f"farm_id bigint, {self._ROUTE}")
+        self.table = KeyedTable(outputs, "current_farm_costs", ["farm_id"], no_farms)
+        self._routes = KeyedTable(outputs, "current_routes", ["farm_node"], empty_table(spark, self._ROUTE))
+        # Closed roads get a block too, since they may open.
+        links, self._n_blocks = divide_links(open_roads(chain.edges, F.lit(1)).where("a != b"), chain.positions)
+        self._blocks = materialize(links.select("edge_id", "block"))
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         self.edges(updates, batch_id)
+        edges = self.edges.table.read()
+        network = Network.from_blocks(open_roads(edges, self._chain.cost).join(self._blocks, "edge_id"), self._n_blocks)
         route = "(farm_node, hub_node, exporter_node, total_cost)"
-        rerouted = self._chain.with_edges(self.edges.table.read()).find_routes()
-        new = rerouted.selectExpr("farm_node AS node", f"{route} AS new")
-        old = self.table.read().selectExpr("farm_node AS node", f"{route} AS old").distinct()
-        changed = spill(new.join(old, "node", "full").where("NOT new <=> old").drop("old"))
-        self.table.merge(self._chain.join_farms(changed), _apply_changes)
+        new = self._chain.with_edges(edges, network).find_routes().selectExpr("farm_node", f"{route} AS new")
+        old = self._routes.read().selectExpr("farm_node", f"{route} AS old")
+        changed = spill(new.join(old, "farm_node", "full").where("NOT new <=> old").drop("old"))
+        # The routes go last, so that a batch which is repeated after a failure finds the same changes again.
+        self.table.merge(self._chain.join_farms(changed.toDF("node", "new")), lambda _, rows: _new(rows, "farm_id"))
+        self._routes.merge(changed, lambda _, rows: _new(rows))
 
 
-def _apply_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """A change replaces its farm's row by ``new``, or deletes it if that is null."""
-    untouched = stored.join(changes, "farm_id", "left_anti")
-    return untouched.unionByName(changes.where("new IS NOT NULL").select("farm_id", "new.*"))
+def _new(changes: DataFrame, *columns: str) -> DataFrame:
+    """A change replaces its row by ``new``, or deletes it if that is null."""
+    return changes.where("new IS NOT NULL").select(*columns, "new.*")

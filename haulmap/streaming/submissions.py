@@ -27,7 +27,7 @@ class SiteRegistry:
 
     def __call__(self, submissions: DataFrame, batch_id: int) -> None:
         accepted, rejected = validate_submissions(submissions)
-        self.rejected.append(rejected, batch_id)
+        self.rejected.append(self.rejected.unseen(rejected, "submission_id", batch_id), batch_id)
         new = self.sites.unseen(accepted, "submission_id", batch_id)
         self.sites.append(as_sites(new, self._snapper), batch_id)
 
@@ -63,7 +63,8 @@ class DailyCounts:
 
     def __init__(self, outputs: Outputs):
         self._counted = BatchLog(outputs, "counted_submissions", self._FACT)
-        self._table = KeyedTable(outputs, "daily_submissions", ["submitted_on"], empty_table(outputs.spark, self._DAY))
+        no_days = empty_table(outputs.spark, self._DAY)
+        self._table = KeyedTable(outputs, "daily_submissions", ["submitted_on", "stage"], no_days)
 
     def read(self) -> DataFrame:
         """``submitted_on, stage, n_submissions, n_no_position, n_late`` so far."""

@@ -6,6 +6,7 @@ import struct
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from haulmap.functions.geometry import POINTS
@@ -17,6 +18,8 @@ from haulmap.sources.tables import Outputs
 from tests.support.compare import rows
 from tests.support.inputs import frame
 
+KEYED = "key bigint, value bigint"
+
 
 def test_any_double_is_written_without_an_exponent_and_reads_back_exactly(spark):
     chance = random.Random(22)
@@ -77,22 +80,32 @@ def upsert(stored, changes):
     return stored.join(changes, "key", "left_anti").union(changes.dropna())
 
 
-def test_a_keyed_table_rewrites_only_touched_buckets_and_can_empty_them(spark, tmp_path, task_rows):
-    task_rows(5)
-    initial = frame(spark, [(n, n) for n in range(20)], "key bigint, value bigint")
-    table = KeyedTable(Outputs(spark, tmp_path), "table", ["key"], initial)
-    before = set(tmp_path.glob("table/*/*.parquet"))
-    table.merge(frame(spark, [(3, 33)], "key bigint, value bigint"), upsert)
-    assert (len(before), len(before - set(tmp_path.glob("table/*/*.parquet")))) == (4, 1)
-    assert dict(table.read().collect()) == {n: n for n in range(20)} | {3: 33}
-    table.merge(initial.selectExpr("key", "if(key = 5, 55L, NULL) AS value"), upsert)
-    assert rows(table.read()) == [(5, 55)]
+def test_a_keyed_table_writes_only_what_changes_and_folds_its_segments(spark, tmp_path):
+    expected = {n: n for n in range(20)}
+    table = KeyedTable(Outputs(spark, tmp_path), "table", ["key"], frame(spark, expected.items(), KEYED))
+
+    def merge(changes: dict) -> int:
+        """Returns the number of rows written."""
+        before = set(tmp_path.glob("table/*/*.parquet"))
+        table.merge(frame(spark, changes.items(), KEYED), upsert)
+        expected.update(changes)
+        assert rows(table.read()) == sorted((key, value) for key, value in expected.items() if value is not None)
+        return sum(pq.read_metadata(file).num_rows for file in set(tmp_path.glob("table/*/*.parquet")) - before)
+
+    assert merge({3: 33, 4: None, 5: 55, 40: 40}) == 4
+    assert merge({3: None}) == 1
+    assert merge({4: 44}) == 1 + 2
+    assert merge({key: None for key in expected if key != 5}) == 19 + 1
+
 
+def test_a_merge_that_stops_before_its_manifest_changes_nothing(spark, tmp_path, monkeypatch):
+    def open_table():
+        return KeyedTable(Outputs(spark, tmp_path), "table", ["key"], frame(spark, [(1, 1)], KEYED))
 
-def test_a_keyed_table_finishes_a_merge_that_stopped_after_staging(spark, tmp_path, monkeypatch):
-    initial = frame(spark, [(1, 1)], "key bigint, value bigint")
+    table = open_table()
     with monkeypatch.context() as patch:
-        patch.setattr(KeyedTable, "_publish", lambda table: None)
-        table = KeyedTable(Outputs(spark, tmp_path), "table", ["key"], initial)
-        table.merge(initial.selectExpr("2L AS key", "value"), upsert)
-    assert rows(KeyedTable(Outputs(spark, tmp_path), "table", ["key"], initial).read()) == [(1, 1), (2, 1)]
+        patch.setattr(KeyedTable, "_publish", lambda *_: (tmp_path / "table/_manifest-1.json").write_text('{"vers'))
+        table.merge(frame(spark, [(1, 7), (2, 7)], KEYED), upsert)
+    assert rows(open_table().read()) == [(1, 1)]
+    open_table().merge(frame(spark, [(2, 2)], KEYED), upsert)
+    assert rows(table.read()) == [(1, 1), (2, 2)]

@@ -1,11 +1,13 @@
 """Streams under repeated and late messages, with every batch failing once after its writes."""
 
 from datetime import UTC, date, datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from haulmap.jobs import streams
 from haulmap.plans.chain import SupplyChain
 from haulmap.sources.schemas import declared_schema
 from haulmap.sources.tables import Outputs
@@ -13,7 +15,7 @@ from haulmap.streaming.feeds import follow
 from haulmap.streaming.road_costs import CurrentEdges, CurrentFarmCosts
 from haulmap.streaming.submissions import DailyCounts, FarmQuotes, SiteRegistry
 from tests.support.compare import rows
-from tests.support.inputs import NAN, arrow_table, frame
+from tests.support.inputs import NAN, arrow_table, frame, write_inputs
 
 VERTICES = [(1, 0.0, 0.0), (9, 1.0, 0.0)]
 EDGES = [(n, n, n + 1, 1.0) for n in range(1, 5)] + [(9, 9, 2, -1.0)]
@@ -108,3 +110,28 @@ def test_farms_leave_enter_and_change_as_roads_close_and_open(spark, deliver):
     for number, (messages, expected) in enumerate(steps):
         costs = deliver("edge_cost_updates", messages, lambda out: CurrentFarmCosts(out, chain), fail=number == 1)
         assert rows(costs.table.read(), "farm_id", "total_cost") == expected
+
+
+@pytest.mark.parametrize(
+    ("job", "result", "rejects", "rejected_ids"),
+    [
+        (streams.stream_register_sites, [(1, 0), (3, 0), (5, 0)], "rejected_registrations", [2, 4]),
+        (streams.stream_refresh_farm_costs, [(100, 10), (900, 6)], "rejected_updates", [2, 3]),
+    ],
+    ids=["sites", "farm costs"],
+)
+def test_a_job_that_is_stopped_or_started_twice_ends_like_one_clean_run(
+    spark, tmp_path, monkeypatch, job, result, rejects, rejected_ids
+):
+    updates = [(1, 1, 7.0, at(1), at(1)), (2, 77, 1.0, at(1), at(2))]
+    updates += [(3, 1, 2.0, None, at(8)), (4, 9, 3.0, at(9), at(9))]
+    network = {"road_vertices": VERTICES, "road_edges": EDGES, "facilities": FACILITIES, "farms": [(100, 1), (900, 9)]}
+    feeds = {"site_submissions": SUBMISSIONS[0] + SUBMISSIONS[1], "edge_cost_updates": updates * 2}
+    start = partial(job, spark, write_inputs(tmp_path / "in", **network, **feeds), tmp_path, n_deliveries=2)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        only_once = iter([follow])
+        patch.setattr("haulmap.streaming.feeds.follow", lambda *arguments: next(only_once)(*arguments))
+        start()
+    for _ in range(2):
+        assert [(row[0], row[-1]) for row in rows(start())] == result
+        assert [row[0] for row in rows(spark.read.parquet(f"{tmp_path}/{rejects}"))] == rejected_ids
