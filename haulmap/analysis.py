@@ -4,11 +4,12 @@ import logging
 import re
 import uuid
 from collections.abc import Sequence
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from haulmap.functions.geometry import with_srid
+from haulmap.functions.geometry import DEFAULT_SRID, with_srid
 from haulmap.operators.grid import Grid
 from haulmap.operators.idw import Weighting, interpolate
 from haulmap.plans.catchments import outline_hubs, unoutlined_hubs, with_measures
@@ -20,6 +21,7 @@ from haulmap.runtime.threads import together
 from haulmap.sources import files
 from haulmap.sources.point_export import read_points, write_points
 from haulmap.sources.rasters import pack_tiles, unpack_tiles
+from haulmap.sources.schemas import set_aside
 from haulmap.sources.tables import Outputs
 
 log = logging.getLogger(__name__)
@@ -40,7 +42,9 @@ class AnalysisRun:
 
     A run replaces the point export, both farm tables and the raster. It adds its outlines to those of
     earlier runs, as a partition named after ``run_id``. Starting a run again with the same ``run_id``
-    reuses its routes and finished outputs and writes only the rest, so nothing is lost or doubled.
+    reuses its routes and finished outputs and writes only the rest, so nothing is lost or doubled. That is
+    refused if the settings or the content of the input tables have changed. A farm column that an output
+    needs for itself (``total_cost``, ``srid`` or ``wkt``) keeps its values there as ``input_<name>``.
 
     Args:
         chain: the input tables and the cost.
@@ -48,6 +52,7 @@ class AnalysisRun:
         run_id: letters, digits, ``-`` and ``_``; by default a new run.
         raster_size: the surface's number of columns and rows.
         weighting: how the surface is interpolated.
+        srid: the label of the coordinate system on all outputs. No coordinate moves.
     """
 
     def __init__(
@@ -57,6 +62,7 @@ class AnalysisRun:
         run_id: str | None = None,
         raster_size: tuple[int, int] = (256, 256),
         weighting: Weighting = Weighting(),
+        srid: int = DEFAULT_SRID,
     ):
         self.run_id = run_id or uuid.uuid4().hex
         if not re.fullmatch(r"[\w-]+", self.run_id):
@@ -65,20 +71,21 @@ class AnalysisRun:
             raise ValueError("the analysis needs a chain that starts with farm and hub")
         self.spark = chain.edges.sparkSession
         self.outputs = Outputs(self.spark, out_dir)
-        self._chain, self._raster_size, self._weighting = chain, raster_size, weighting
-        self._settings = repr((chain.cost, tuple(chain.stages), chain.same_node_legs, tuple(raster_size), weighting))
+        self._chain, self._raster_size, self._weighting, self._srid = chain, raster_size, weighting, srid
+        rules = chain.cost, tuple(chain.stages), chain.same_node_legs
+        self._settings = repr((*rules, tuple(raster_size), weighting, srid))
 
     def write(self, names: Sequence[str] = OUTPUTS) -> "AnalysisRun":
         """Write those of the named outputs that this run hasn't finished yet, side by side."""
+        check_outputs(names)
+        srid, replace = self._srid, self.outputs.replace
         writers = {
-            POINT_EXPORT: lambda chain: write_points(chain.farm_costs, self.outputs.path(POINT_EXPORT)),
-            FARM_COSTS: lambda chain: self.outputs.replace(FARM_COSTS, with_srid(chain.farm_costs)),
-            ASSIGNMENTS: lambda chain: self.outputs.replace(ASSIGNMENTS, with_srid(chain.assignments)),
+            POINT_EXPORT: lambda chain: write_points(chain.farm_costs, self.outputs.path(POINT_EXPORT), srid),
+            FARM_COSTS: lambda chain: replace(FARM_COSTS, with_srid(set_aside(chain.farm_costs, "srid"), srid)),
+            ASSIGNMENTS: lambda chain: replace(ASSIGNMENTS, with_srid(chain.assignments, srid)),
             CATCHMENTS: self._write_catchments,
             SURFACE: self._write_surface,
         }
-        if unknown := set(names) - set(writers):
-            raise ValueError(f"unknown outputs {sorted(unknown)}; the outputs are {list(OUTPUTS)}")
         if self._is_done(self._own_folder):
             return self
         routed = self._chain.with_routes(self.routes)
@@ -98,7 +105,8 @@ class AnalysisRun:
         table = f"{self._own_folder}/routes"
         if self._is_done(table):
             return self.outputs.read(table)
-        stored = self.outputs.replace(table, self._chain.find_routes())
+        routes, _ = together(self.spark, self._chain.find_routes, lambda: self._inputs)
+        stored = self.outputs.replace(table, routes)
         self._sign(table)
         return stored
 
@@ -123,7 +131,7 @@ class AnalysisRun:
         return self.outputs.read(f"{self._own_folder}/unoutlined_hubs")
 
     def _write_catchments(self, chain: SupplyChain) -> None:
-        outlines = materialize(outline_hubs(chain.assignments))
+        outlines = materialize(with_srid(outline_hubs(chain.assignments), self._srid))
         drawn = outlines.where("geom IS NOT NULL").select("hub_node", "n_points", "alpha", "geom", "srid")
         self.outputs.replace(self._folder(CATCHMENTS), with_measures(drawn))
         report = f"{self._own_folder}/unoutlined_hubs"
@@ -135,9 +143,19 @@ class AnalysisRun:
         samples = cost_samples(chain.farm_costs)
         grid = Grid(samples.extent, *self._raster_size)
         cells = interpolate(samples, grid, self._weighting).select("i", "j", "value")
-        origin = grid.extent.xmin, grid.extent.ymin
-        tiles = pack_tiles(cells, grid.width / grid.nx, grid.height / grid.ny, origin, nodata=self._weighting.nodata)
-        self.outputs.replace(SURFACE, tiles)
+        origin, cell_size = (grid.extent.xmin, grid.extent.ymin), (grid.width / grid.nx, grid.height / grid.ny)
+        self.outputs.replace(SURFACE, pack_tiles(cells, *cell_size, origin, self._srid, self._weighting.nodata))
+
+    @cached_property
+    def _inputs(self) -> str:
+        """A checksum of all rows of the input tables, in any order."""
+
+        def row_hashes(table: DataFrame) -> DataFrame:
+            columns = (f"string(`{name}`)" if "map<" in kind else f"`{name}`" for name, kind in table.dtypes)
+            return table.selectExpr(f"xxhash64({', '.join(columns)}) AS row")
+
+        rows = reduce(DataFrame.union, map(row_hashes, (self._chain.edges, self._chain.farms, self._chain.facilities)))
+        return str(rows.agg(F.sum(F.col("row").cast("decimal(38, 0)"))).first()[0])
 
     @property
     def _own_folder(self) -> str:
@@ -147,7 +165,7 @@ class AnalysisRun:
         return f"{name}/run_id={self.run_id}" if name == CATCHMENTS else name
 
     def _sign(self, folder: str) -> None:
-        receipt = {"run_id": self.run_id, "settings": self._settings}
+        receipt = {"run_id": self.run_id, "settings": self._settings, "inputs": self._inputs}
         files.write_record(self.spark, f"{self.outputs.path(folder)}/{_RECEIPT}", receipt)
 
     def _is_done(self, folder: str) -> bool:
@@ -156,4 +174,12 @@ class AnalysisRun:
             return False
         if receipt["settings"] != self._settings:
             raise ValueError(f"run {self.run_id} was started with other settings: {receipt['settings']}")
+        if receipt.get("inputs") != self._inputs:
+            raise ValueError(f"run {self.run_id} was started on other input tables; use a new run id")
         return True
+
+
+def check_outputs(names: Sequence[str]) -> None:
+    """Insist that ``names`` are among the ``OUTPUTS``."""
+    if unknown := set(names) - set(OUTPUTS):
+        raise ValueError(f"unknown outputs {sorted(unknown)}; the outputs are {list(OUTPUTS)}")

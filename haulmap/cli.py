@@ -16,6 +16,8 @@ from haulmap import jobs
 from haulmap.runtime.scratch import scratch_scope
 from haulmap.runtime.session import RECOMMENDED_SETTINGS
 
+REQUIRED_ARGUMENTS = {"data_dir": "the folder of input tables", "url": "the JDBC address of the database"}
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the modules in ``haulmap.jobs``, by name."""
@@ -48,9 +50,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in all_jobs().items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
-        command.add_argument("data_dir", help="the folder of input tables")
         command.add_argument("--result", help="a new Parquet folder for the result, instead of showing its first rows")
-        for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            if parameter.default is parameter.empty:
+                command.add_argument(parameter.name, help=REQUIRED_ARGUMENTS[parameter.name])
+                continue
             flag, reading = f"--{parameter.name.replace('_', '-')}", _reading(parameter.annotation)
             command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
     return parser

@@ -71,6 +71,12 @@ def points_from_text(text: Column | str, strict: bool = True) -> Column:
     return F.get(valid, 0)
 
 
+def first_point_of_text(text: Column | str) -> Column:
+    """The first point of what ``multipoint_text`` wrote for located points, without decoding the others."""
+    pair = F.split(F.regexp_extract(text, r"\(\(([^)]*)", 1), " ").try_cast("array<double>")
+    return make_point(F.get(pair, 0), F.get(pair, 1))
+
+
 def _coordinates(point: Column) -> Column:
     return F.concat_ws(" ", plain_decimal(point.x), plain_decimal(point.y))
 

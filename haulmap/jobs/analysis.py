@@ -1,6 +1,5 @@
 """The full analysis, each of its outputs alone, and the analysis over other sources."""
 
-from collections.abc import Mapping
 from dataclasses import replace
 from functools import reduce
 
@@ -8,54 +7,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulmap.analysis import ASSIGNMENTS, CATCHMENTS, FARM_COSTS, OUTPUTS, POINT_EXPORT, SURFACE, AnalysisRun
-from haulmap.database_analysis import DatabaseAnalysis
-from haulmap.functions.geometry import point_count, with_position
-from haulmap.functions.wkt import multipolygon_text, points_from_text
+from haulmap.functions.geometry import DEFAULT_SRID, point_count, with_position
+from haulmap.functions.wkt import first_point_of_text, multipolygon_text
 from haulmap.intake import import_features, register_submissions
 from haulmap.plans.chain import SupplyChain
 from haulmap.plans.sites import Snapper, split_layers
-from haulmap.sources.database import Database
 from haulmap.sources.tables import Inputs, Outputs
 
 
 def supply_chain_analysis(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cost: str = "haul_cost", run_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cost: str = "haul_cost",
+    run_id: str | None = None,
+    srid: int = DEFAULT_SRID,
 ) -> DataFrame:
     """Route every farm to an exporter, write all five outputs, and return one route per farm node.
 
     Give the ``run_id`` of a run that stopped to finish it.
     """
-    return AnalysisRun(SupplyChain.read(spark, data_dir, cost=cost), out_dir, run_id).write().routes
+    return AnalysisRun(SupplyChain.read(spark, data_dir, cost=cost), out_dir, run_id, srid=srid).write().routes
 
 
-def farm_cost_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def farm_cost_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cost: str = "haul_cost", srid: int = DEFAULT_SRID
+) -> DataFrame:
     """Replace the table of routed farms with all their attributes and their total cost; return its gist."""
-    stored = _write_one(spark, data_dir, out_dir, FARM_COSTS).withColumn("n_points", point_count())
+    stored = _write_one(spark, data_dir, out_dir, cost, srid, FARM_COSTS).withColumn("n_points", point_count())
     return stored.select("farm_id", "node", "farm_name", "district", "harvest_kg", "n_points", "total_cost")
 
 
-def farm_hub_assignments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def farm_hub_assignments(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cost: str = "haul_cost", srid: int = DEFAULT_SRID
+) -> DataFrame:
     """Replace the table that ties each routed farm and its geometry to its hub; return it with positions."""
-    stored = with_position(_write_one(spark, data_dir, out_dir, ASSIGNMENTS))
+    stored = with_position(_write_one(spark, data_dir, out_dir, cost, srid, ASSIGNMENTS))
     return stored.select("farm_id", "farm_node", "hub_node", "x", "y", "srid")
 
 
-def catchment_polygons(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def catchment_polygons(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cost: str = "haul_cost", srid: int = DEFAULT_SRID
+) -> DataFrame:
     """Append the tightest connected outline of each hub's farms to the catchment table, and return the table."""
-    stored = _write_one(spark, data_dir, out_dir, CATCHMENTS).withColumn("wkt", multipolygon_text())
+    stored = _write_one(spark, data_dir, out_dir, cost, srid, CATCHMENTS).withColumn("wkt", multipolygon_text())
     return stored.select("hub_node", "n_points", "alpha", "area_m2", "perimeter_m", "srid", "wkt")
 
 
-def cost_points_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cost_points_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cost: str = "haul_cost", srid: int = DEFAULT_SRID
+) -> DataFrame:
     """Export the costed farms as CSV with well-known text for mapping tools; return what reads back."""
-    stored = _write_one(spark, data_dir, out_dir, POINT_EXPORT).withColumn("geom", points_from_text("wkt"))
-    decoded = with_position(stored).withColumn("n_points", point_count())
-    return decoded.select("farm_id", "farm_name", "notes", "wkt", "n_points", "x", "y", "total_cost")
+    stored = _write_one(spark, data_dir, out_dir, cost, srid, POINT_EXPORT)
+    first, n_points = first_point_of_text("wkt"), F.regexp_count("wkt", F.lit(r"\d\)")).alias("n_points")
+    position = first.x.alias("x"), first.y.alias("y")
+    return stored.select("farm_id", "farm_name", "notes", "wkt", n_points, *position, "total_cost")
 
 
-def cost_surface(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cost_surface(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cost: str = "haul_cost", srid: int = DEFAULT_SRID
+) -> DataFrame:
     """Replace the 256 by 256 raster that weighs all farms' totals by inverse distance; return its cells."""
-    return _write_one(spark, data_dir, out_dir, SURFACE).selectExpr("int(i) AS i", "int(j) AS j", "x", "y", "value")
+    cells = _write_one(spark, data_dir, out_dir, cost, srid, SURFACE)
+    return cells.selectExpr("int(i) AS i", "int(j) AS j", "x", "y", "value")
 
 
 def analysis_rerun_by_time(
@@ -98,20 +112,6 @@ def analysis_resume(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return reduce(DataFrame.union, audits)
 
 
-def analysis_over_database(
-    spark: SparkSession, data_dir: str, url: str | None = None, options: Mapping[str, str] | None = None
-) -> DataFrame:
-    """Load the inputs into a database, analyse them from there, and return its two result tables joined.
-
-    Without a JDBC ``url`` the database is an embedded one, which only a local session can use.
-    """
-    analysis = DatabaseAnalysis(spark, Database(url, options or {}) if url else Database.embedded(spark))
-    analysis.load(Inputs(spark, data_dir))
-    farm_costs, assignments = analysis.run()
-    both = assignments.join(farm_costs, "farm_id")
-    return both.select("farm_id", "farm_node", "hub_node", "total_cost")
-
-
 def analysis_after_registration(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Register the submitted sites and route the enlarged layers; return each farm node's new and old total."""
     before, outputs = SupplyChain.read(spark, data_dir), Outputs(spark, out_dir)
@@ -135,5 +135,5 @@ def analysis_from_raw_layers(spark: SparkSession, data_dir: str, out_dir: str |
     return farms.selectExpr("farm_id AS feature_id", "farm_node", "hub_node", "exporter_node", "total_cost")
 
 
-def _write_one(spark: SparkSession, data_dir: str, out_dir: str | None, name: str) -> DataFrame:
-    return AnalysisRun(SupplyChain.read(spark, data_dir), out_dir).write([name]).read(name)
+def _write_one(spark: SparkSession, data_dir: str, out_dir: str | None, cost: str, srid: int, name: str) -> DataFrame:
+    return AnalysisRun(SupplyChain.read(spark, data_dir, cost=cost), out_dir, srid=srid).write([name]).read(name)

@@ -15,7 +15,7 @@ from haulmap.plans.routing import STAGES, chain_legs, cheapest_legs, check_stage
 from haulmap.runtime.scratch import measured, spill
 from haulmap.runtime.tasks import across_cores
 from haulmap.runtime.threads import together
-from haulmap.sources.schemas import conform
+from haulmap.sources.schemas import conform, set_aside
 from haulmap.sources.tables import Inputs
 
 
@@ -31,7 +31,8 @@ class SupplyChain:
         edges: two-way roads; those without both ends or a finite cost of 0 or more are ignored.
         farms: the first stage's sites. Columns beyond the required ones are carried through.
         facilities: the sites of the later stages, told apart by ``stage``.
-        positions: ``vertex_id, x, y``. Optional: it makes routing much faster but changes no result.
+        positions: ``vertex_id, x, y``. Optional: it saves deriving positions from the roads, but
+            changes no result.
         cost: a column of ``edges``, or a SQL formula or expression over its columns.
         stages: the stages to pass, in order.
         same_node_legs: whether a site may ship to a facility on its own node, at no cost.
@@ -102,9 +103,9 @@ class SupplyChain:
         """Other sites on this chain's network, which is laid out only once for both."""
         return replace(self, farms=farms, facilities=facilities)._knowing(network=self.network)
 
-    def with_edges(self, edges: DataFrame) -> "SupplyChain":
-        """Other roads under this chain's sites, which are counted only once for both."""
-        return replace(self, edges=edges)._knowing(_census=self._census)
+    def with_edges(self, edges: DataFrame, network: Network) -> "SupplyChain":
+        """Other roads, laid out as ``network``, under this chain's sites, which are counted only once for both."""
+        return replace(self, edges=edges)._knowing(network=network, _census=self._census)
 
     def routes_by_scenario(self, *edges: DataFrame) -> DataFrame:
         """The routes on each of several edge tables, numbered by ``scenario`` from 0, in one search."""
@@ -127,11 +128,10 @@ class SupplyChain:
 
     @property
     def farm_costs(self) -> DataFrame:
-        """Every column of the farms that have a route, and ``total_cost``."""
-        carried = [name for name in self.farms.columns if name != "total_cost"]
-        totals = self.routes.selectExpr("farm_node AS node", "total_cost")
-        costed = self.join_farms(totals, *(name for name in carried if name not in ("farm_id", "node")))
-        return across_cores(costed.select(*(f"`{name}`" for name in carried), "total_cost"), self._census.n_farms)
+        """Every column of the farms that have a route, and ``total_cost``; their own of that name is set aside."""
+        farms, totals = set_aside(self.farms, "total_cost"), self.routes.selectExpr("farm_node AS node", "total_cost")
+        costed = self._census.salting.join(farms, totals, "farm_id")
+        return across_cores(costed.select(*(f"`{name}`" for name in farms.columns), "total_cost"), self._census.n_farms)
 
     @property
     def assignments(self) -> DataFrame:

@@ -16,10 +16,11 @@ from haulmap.functions.geometry import (
 )
 from haulmap.functions.values import first_fault, folded
 from haulmap.functions.wkt import is_empty_point_text, points_from_text
+from haulmap.operators.lookup import salted_lookup
 from haulmap.operators.nearest import NeighbourIndex
 from haulmap.operators.proximity import proximity_groups
 from haulmap.plans.routing import STAGES
-from haulmap.runtime.scratch import materialize, spill
+from haulmap.runtime.scratch import materialize
 
 
 class Snapper:
@@ -83,7 +84,7 @@ def site_layers(farms: DataFrame, facilities: DataFrame) -> DataFrame:
 
 def split_layers(sites: DataFrame, key: str = "site_id") -> tuple[DataFrame, DataFrame]:
     """A table of all stages' sites as a table of farms and a table of facilities."""
-    farms = sites.where(F.col("stage") == STAGES[0]).drop("stage").withColumnRenamed(key, "farm_id")
+    farms = sites.where(F.col("stage") == STAGES[0]).drop("stage", "srid").withColumnRenamed(key, "farm_id")
     return farms, sites.where(F.col("stage") != STAGES[0]).withColumnRenamed(key, "facility_id")
 
 
@@ -164,5 +165,5 @@ def duplicate_farms(farms: DataFrame, radius: float) -> DataFrame:
     grouped = proximity_groups(placed, "farm_id", radius)
     members = materialize(grouped.selectExpr("farm_id", "group AS group_id", "name"))
     groups = members.groupBy("group_id").agg(F.count("*").alias("n_farms"), F.count_distinct("name").alias("n_names"))
-    duplicates = members.join(spill(groups.where("n_farms > 1")), "group_id")
+    duplicates = salted_lookup(members, groups.where("n_farms > 1"), "group_id", spread_by="farm_id")
     return duplicates.select("farm_id", "group_id", "n_farms", "n_names")

@@ -9,8 +9,11 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 from haulmap.functions.geometry import DEFAULT_SRID, located_points
 from haulmap.functions.wkt import multipoint_text
 from haulmap.sources import files
+from haulmap.sources.schemas import set_aside
 
 LAYER_RECORD = "_layer.json"
+# Texts may hold line breaks, so a file cannot be split among readers and must stay small.
+ROWS_PER_FILE = 500_000
 
 _TIME_FORMATS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
@@ -33,16 +36,17 @@ def write_points(layer: DataFrame, path: str, srid: int = DEFAULT_SRID) -> None:
     """Replace ``path`` with ``layer``, its ``geom`` turned into ``wkt`` of the finite members.
 
     Nested attributes are written as JSON and binary ones in hexadecimal. The column types and the
-    SRID go into ``LAYER_RECORD`` beside the files.
+    SRID go into ``LAYER_RECORD`` beside the files. An attribute named ``wkt`` is set aside.
     """
-    layer = layer.withColumn("geom", multipoint_text(located_points())).withColumnRenamed("geom", "wkt")
+    layer = set_aside(layer, "wkt").withColumn("geom", multipoint_text(located_points()))
+    layer = layer.withColumnRenamed("geom", "wkt")
     flat = {}
     for field in layer.schema:
         if isinstance(field.dataType, _NESTED):
             flat[field.name] = F.to_json(f"`{field.name}`", _TIME_FORMATS)
         elif isinstance(field.dataType, BinaryType):
             flat[field.name] = F.hex(f"`{field.name}`")
-    layer.withColumns(flat).write.mode("overwrite").options(**_DIALECT).csv(path)
+    layer.withColumns(flat).write.mode("overwrite").options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
     record = {"srid": srid, "geometry_column": "wkt", "schema": layer.schema.jsonValue()}
     files.write_record(layer.sparkSession, f"{path}/{LAYER_RECORD}", record)
 

@@ -55,3 +55,11 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     if problems:
         raise ValueError(f"{table}: {'; '.join(problems)}")
     return rows.withColumns(widened) if widened else rows
+
+
+def set_aside(rows: DataFrame, name: str) -> DataFrame:
+    """Free ``name`` for a new column: one that has it already keeps its values as ``input_<name>``."""
+    taken, spare = {column.lower() for column in rows.columns}, name
+    while spare in taken:
+        spare = f"input_{spare}"
+    return rows.withColumnRenamed(name, spare) if spare != name else rows

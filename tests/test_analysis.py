@@ -1,13 +1,16 @@
 """Runs of the whole analysis: their checks, restarts and sources."""
 
+import json
 from dataclasses import replace
+from functools import partial
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from haulmap import cli
-from haulmap.analysis import CATCHMENTS, FARM_COSTS, OUTPUTS, SURFACE, AnalysisRun
+from haulmap.analysis import ASSIGNMENTS, CATCHMENTS, FARM_COSTS, OUTPUTS, POINT_EXPORT, SURFACE, AnalysisRun
 from haulmap.database_analysis import DatabaseAnalysis
-from haulmap.jobs import analysis
+from haulmap.jobs import analysis, database
 from haulmap.plans.chain import SupplyChain
 from haulmap.sources.database import Database
 from haulmap.sources.tables import Inputs
@@ -99,7 +102,9 @@ def test_a_database_keeps_values_and_its_results_are_replaced(spark, folder, tas
     job = DatabaseAnalysis(spark, Database.embedded(spark), ["plots", "depots", "mills", "roasters", "ports"])
     job.load(Inputs(spark, folder))
     job.database.replace(job.cost_table, chain.edges)
-    farm_costs, assignments = job.run()
+    job.run(outputs=[FARM_COSTS, ASSIGNMENTS])
+    farm_costs, assignments = job.read(FARM_COSTS), job.read(ASSIGNMENTS)
+    assert not job.database.has(spark, job.catchment_table)
     assert rows(farm_costs.select(chain.farms.columns)) == rows(chain.farms.where("node IS NOT NULL"))
     assert rows(assignments, "farm_id", "hub_node") == [(BIG + n, BIG + 2) for n in range(1, 6)]
 
@@ -111,15 +116,53 @@ def test_a_database_keeps_values_and_its_results_are_replaced(spark, folder, tas
         job.run()
 
 
-def test_sites_registered_in_a_database_join_its_next_analysis(spark, folder):
-    job = DatabaseAnalysis(spark, Database.embedded(spark), vertex_table="vertices", catchment_table="catchments")
-    job.load(Inputs(spark, folder))
-    rejected = job.register(frame(spark, [(1, "farm", 7, 8.0, 6.0), (2, "port", 8, 0.0, 0.0)], "site_submissions"))
-    farm_costs, _ = job.run()
+def test_an_existing_database_gets_all_outputs_and_keeps_its_inputs(spark, folder, tmp_path):
+    store = Database.embedded(spark)
+    names = {"stage_tables": ["plots", "depots", "washers", "ovens", "ports"], "vertex_table": "junctions"}
+    database.load_database(spark, folder, store.url, edge_table="roads", **names)
+    feed = write_inputs(tmp_path / "feed", site_submissions=[(1, "farm", 7, 8.0, 6.0), (2, "port", 8, 0.0, 0.0)])
+    rejected = database.register_in_database(spark, feed, store.url, **names)
     assert rows(rejected, "submission_id", "reason") == [(2, "unknown_stage")]
-    assert rows(farm_costs.where("farm_id = 7"), "node", "geom", "total_cost") == [(BIG + 1, [(8, 6)], 4)]
+    as_text = store.read(spark, '(SELECT "geom" AS wkt FROM plots WHERE "farm_id" = 7) added')
+    assert rows(as_text) == [("SRID=32615;MULTIPOINT ((8.0 6.0))",)]
+
+    analyse = partial(database.analyse_database, spark, store.url, edge_table="roads", out_dir=tmp_path, **names)
+    plots = rows(store.read(spark, "plots"))
+    analyse(cost="2 * haul_cost", srid=26915)
+    analyse(outputs=[CATCHMENTS])
+    costs = store.read(spark, "farm_costs").where("farm_id = 7")
+    assert rows(costs, "node", "geom", "total_cost", "srid") == [(BIG + 1, [(8, 6)], 8, 26915)]
     outline = "MULTIPOLYGON (((0.0 0.0, 8.0 0.0, 8.0 6.0, 0.0 6.0, 0.0 0.0)))"
-    assert rows(job.database.read(spark, "catchments", "hub_node")) == [(BIG + 2, outline, 32615)]
+    outlines = rows(store.read(spark, "catchments"), "run_no", "hub_node", "area_m2", "wkt", "srid")
+    assert outlines == [(1, BIG + 2, 48, outline, 26915), (2, BIG + 2, 48, outline, 32615)]
+    assert json.loads((tmp_path / POINT_EXPORT / "_layer.json").read_text())["srid"] == 26915
+    assert rows(spark.read.parquet(f"{tmp_path}/{SURFACE}"), "srid") == [(26915,)]
+    assert rows(store.read(spark, "plots")) == plots
+
+    for wrong, message in (({"cost_table": "PLOTS"}, "overwrite"), ({"edge_table": "tracks"}, "tracks is missing")):
+        with pytest.raises(ValueError, match=message):
+            analyse(**wrong)
+
+
+def test_a_failed_replacement_leaves_the_table_and_no_staging(spark, monkeypatch):
+    store = Database.embedded(spark)
+    store.replace("numbers", spark.range(2))
+    monkeypatch.setattr(Database, "_renaming", lambda *_: "a made-up failure after the drop")
+    with pytest.raises(Py4JJavaError):
+        store.replace("numbers", spark.range(5))
+    assert rows(store.read(spark, "numbers")) == [(0,), (1,)]
+    assert store.read(spark, "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') own").count() == 1
+
+
+def test_farm_columns_that_outputs_need_keep_their_values(spark, folder):
+    chain = SupplyChain.read(spark, folder)
+    farms = chain.farms.selectExpr("*", "4326 AS srid", "'own' AS WKT", "-1 AS total_cost", "-2 AS input_total_cost")
+    run = AnalysisRun(replace(chain, farms=farms.limit(1)), srid=7).write([FARM_COSTS, POINT_EXPORT])
+    totals = ("total_cost", "input_input_total_cost", "input_total_cost")
+    assert rows(run.read(FARM_COSTS), *totals, "srid", "input_srid", "wkt") == [(5, -1, -2, 7, 4326, "own")]
+    assert rows(run.read(POINT_EXPORT), *totals, "srid", "input_wkt") == [(5, -1, -2, 4326, "own")]
+    with pytest.raises(ValueError, match="other input tables"):
+        AnalysisRun(replace(chain, farms=farms), run.outputs.folder, run.run_id, srid=7).write()
 
 
 def test_the_command_line_passes_options_to_the_job(spark, folder, tmp_path):
