@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from haulmap.operators.nearest import NeighbourIndex
 from haulmap.operators.point_tree import EVERYWHERE, Ellipse
 from haulmap.runtime.columns import Columns, arrays
 from haulmap.runtime.scratch import counted, measured
-from haulmap.runtime.tasks import map_batches, task_count
+from haulmap.runtime.tasks import map_batches, task_count, task_rows
 
 # Stand-ins per axis for distant samples: as good as summing them one by one, or within 0.1 percent.
 FULL_PRECISION = 16
@@ -132,14 +133,14 @@ def _weigh_all(samples: Samples, grid: Grid, weighting: Weighting, precision: in
     boxes = BoxLayout(precision * max(grid.width / grid.nx, grid.height / grid.ny), grid.extent, samples.extent)
     (xs, ys), lowest = grid.axes(), samples.lowest
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        sums = WeightSums(xs, ys, boxes, precision, weighting.power, weighting.smoothing)
+    def weigh(band: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        sums = WeightSums(xs, ys[band], boxes, precision, weighting.power, weighting.smoothing)
         for batch in batches:
             x, y, value = arrays(batch, "x", "y", "value")
             sums.add(x, y, value - lowest)
         sums.finish()
         rows = np.concatenate([sums.weighted, sums.coincident], axis=2)
-        yield {"j": np.arange(len(ys)), "sums": [row.tobytes() for row in rows]}
+        yield {"j": band, "sums": [row.tobytes() for row in rows]}
 
     def add_up(key: tuple, shares: pa.Table) -> pa.Table:
         sums = sum(np.frombuffer(share.as_buffer()) for share in shares["sums"]).reshape(len(xs), 2, 2)
@@ -148,7 +149,7 @@ def _weigh_all(samples: Samples, grid: Grid, weighting: Weighting, precision: in
         return pa.table({"i": i, "j": np.full_like(i, key[0].as_py()), "value": lowest + weighted / weight})
 
     spark = samples.rows.sparkSession
-    # A task streams its samples and holds only the grid, so one or a few per core are enough.
+    # A task streams its samples and holds only a band of the grid, so one or a few per core are enough.
     n_tasks = min(task_count(spark, samples.count + grid.nx * grid.ny), 4 * spark.sparkContext.defaultParallelism)
     strip = F.floor((F.col("x") - boxes.x0) / (4 * boxes.side))
     shares = (
@@ -157,8 +158,10 @@ def _weigh_all(samples: Samples, grid: Grid, weighting: Weighting, precision: in
         .drop("salt")
         .sortWithinPartitions(strip, "y")
     )
+    n_bands = min(grid.ny, math.ceil(grid.nx * grid.ny / (2 * task_rows(spark))))
+    bands = np.array_split(np.arange(grid.ny), n_bands)
     cells = (
-        map_batches(shares, weigh, "j int, sums binary")
+        reduce(DataFrame.union, (map_batches(shares, partial(weigh, band), "j int, sums binary") for band in bands))
         .groupBy("j")
         .applyInArrow(add_up, "i int, j int, value double")
         .select("i", "j", F.lit(samples.count).alias("n_used"), samples.clamp("value").alias("value"))
