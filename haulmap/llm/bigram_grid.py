@@ -4,6 +4,7 @@ A frequent word is thus spread over a whole row or column of cells. What is know
 as many shards as there are cells, and each cell talks only to the shards of its own row and column.
 """
 
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -14,7 +15,7 @@ import pyarrow as pa
 from haulmap.llm.parcels import Inbox, Parcel, as_columns, pack, read_parcels, unpack
 from haulmap.llm.texts import text_slices
 from haulmap.llm.words import Words, hashes, numbered, tallied
-from haulmap.runtime.columns import Columns, nested, runs
+from haulmap.runtime.columns import Columns, runs
 
 # The two roles of a word in a bigram. A cell signs its parcels with twice its number plus the role.
 CONTEXT, WORD = 0, 1
@@ -67,7 +68,10 @@ class Grid:
         return ((words >> 32) * self.side**2 >> 32).astype(np.min_scalar_type(self.side**2))
 
     def split_texts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        """``uses`` parcels for rows of ``tag, text``: how often each bigram occurs under each tag."""
+        """``uses`` parcels for rows of ``tag, text``: how often each bigram occurs under each tag.
+
+        The parcels of one run of texts have the same sender, under which answers find together again.
+        """
         tokens, lengths, tags = [], [], []
         for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
             words = Words.of(rows["text"])
@@ -112,14 +116,13 @@ class Grid:
         tags = tags.dictionary_encode(null_encoding="encode")
         tag_of, stripe = np.repeat(tags.indices.to_numpy(), lengths), self.shard_of(tokens) // self.side
         cell_of = np.roll(stripe, 1) * self.side + stripe
-        order, parcels = np.argsort(cell_of, kind="stable"), []
+        order, sender, parcels = np.argsort(cell_of, kind="stable"), zlib.crc32(tokens), []
         for own in (order[run] for run in runs(cell_of[order])):
             (contexts, context), (words, word) = numbered(tokens[own - 1]), numbered(tokens[own])
             present, tag = numbered(tag_of[own])
             data = pack(contexts, words, *tallied((context * len(words) + word) * len(present) + tag))
-            parcels.append(Parcel(int(cell_of[own[0]]), "uses", data=data, tags=tags.dictionary.take(present)))
-        listed = [parcel.tags for parcel in parcels]
-        return as_columns(parcels) | {"tags": nested(list(map(len, listed)), pa.concat_arrays(listed))}
+            parcels.append(Parcel(int(cell_of[own[0]]), "uses", sender, data, tags=tags.dictionary.take(present)))
+        return as_columns(parcels)
 
 
 def read_uses(parcel: Parcel) -> tuple[Cell, np.ndarray]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haulmap.runtime.columns import Columns
+from haulmap.runtime.columns import Columns, nested
 from haulmap.runtime.scratch import measured, spill
 from haulmap.runtime.tasks import map_batches
 
@@ -59,9 +59,12 @@ def unpack(parcel: Parcel) -> list[np.ndarray]:
 
 
 def as_columns(parcels: Iterable[Parcel]) -> Columns:
-    """Parcels as the columns of ``SCHEMA``."""
+    """Parcels as the columns of ``SCHEMA``, and ``tags`` if they have them."""
     parcels = list(parcels)
-    return {name: [getattr(parcel, name) for parcel in parcels] for name in Parcel._fields}
+    columns = {name: [getattr(parcel, name) for parcel in parcels] for name in Parcel._fields}
+    if parcels and parcels[0].tags is not None:
+        columns["tags"] = nested(list(map(len, columns["tags"])), pa.concat_arrays(columns["tags"]))
+    return columns
 
 
 def deliver(

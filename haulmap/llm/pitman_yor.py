@@ -19,30 +19,34 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StructField, StructType
 
 from haulmap.llm.bigram_grid import Cell, Grid, Routes, count_shard, from_shards, read_uses, to_shards, whole_sums
 from haulmap.llm.parcels import SCHEMA, Inbox, Parcel, as_columns, deliver, pack, store, unpack
 from haulmap.llm.seating import draw_tables
 from haulmap.llm.texts import whole_text
 from haulmap.operators.lookup import Salting
-from haulmap.runtime.columns import Columns
+from haulmap.runtime.columns import Columns, columns_of
 from haulmap.runtime.scratch import releasing_shuffles
 from haulmap.runtime.tasks import map_batches
 
 # The bigrams of this much text make one cell, of some two million tokens.
 CELL_BYTES = 14_000_000
 SMALLEST_SIDE = 3
-CELLS_PER_TASK = 4
+# A sweep touches only the repeated bigrams, so one task takes several cells.
+CELLS_PER_TASK = 8
 # Texts are scored against several copies of a cell that is used this many times more than the average one.
 CROWDED_CELL = 4
+ANSWERS_AT_ONCE = 64
 REPLIES = ("for_contexts", "for_words")
-PARTIAL_SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
+SCORES = "n_tokens bigint, n_known bigint, base_score double, score double"
 
 
 class Root(NamedTuple):
@@ -93,18 +97,18 @@ def score_documents(
     n_bytes = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     grid = Grid(max(SMALLEST_SIDE, math.ceil(math.sqrt(n_bytes / cell_bytes))))
     n_cells = grid.side**2
-    n_tasks = max(min(n_cells, spark.sparkContext.defaultParallelism), n_cells // CELLS_PER_TASK)
+    few_tasks = max(min(n_cells, spark.sparkContext.defaultParallelism), n_cells // CELLS_PER_TASK)
+    ids = docs.schema[doc_id].dataType
 
-    def uses(tag: Column) -> DataFrame:
-        tagged = docs.select(tag.alias("tag"), body)
-        schema = StructType.fromDDL(SCHEMA).add("tags", ArrayType(tagged.schema["tag"].dataType))
-        return map_batches(tagged, grid.split_texts, schema)
+    def uses(tag: Column, kind: DataType) -> DataFrame:
+        return map_batches(docs.select(tag.alias("tag"), body), grid.split_texts, _tagged(kind))
 
-    def step(work, *inputs: DataFrame, schema: StructType | str = SCHEMA) -> DataFrame:
+    def step(work, *inputs: DataFrame, n_tasks: int = few_tasks, schema: StructType | str = SCHEMA) -> DataFrame:
         return deliver(_union(inputs), work, n_tasks, schema, streamed="uses")
 
     with releasing_shuffles(spark):
-        cells, load = store(step(grid.count_cell, uses(is_training.eqNullSafe(True))), "cell", "repeated")
+        counted = step(grid.count_cell, uses(is_training.eqNullSafe(True), BooleanType()), n_tasks=n_cells)
+        cells, load = store(counted, "cell", "repeated")
         census = map_batches(cells["cell"], grid.report_words, SCHEMA)
         shards, totals = store(step(count_shard, census), "words", "tokens", "all_routes", "repeated_routes")
         sampler = _Sampler(model, totals["words"], totals["tokens"])
@@ -114,12 +118,13 @@ def score_documents(
     copies = F.ceil(F.col("amount") * n_cells / max(load["cell"], 1)).alias("_copies")
     salting = Salting(("block",), cells["cell"].select("block", copies).where(F.col("_copies") > CROWDED_CELL))
     learned = salting.repeat(_union([cells["cell"], estimates, *seatings]))
-    salted = _union([learned, salting.deal(uses(F.col(doc_id)), "data")])
+    salted = _union([learned, salting.deal(uses(F.col(doc_id), ids), "sender")])
     # Each further copy of a cell becomes a block of its own, in the next task.
-    salted = salted.withColumn("block", F.col("block") + F.col("_salt") * (n_cells * n_tasks + 1)).drop("_salt")
-    schema = StructType([StructField("doc_id", docs.schema[doc_id].dataType), *StructType.fromDDL(PARTIAL_SCORES)])
-    partial_scores = step(partial(sampler.score_cell, roots), salted, schema=schema)
-    scores = partial_scores.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in schema.names[1:]))
+    salted = salted.withColumn("block", F.col("block") + F.col("_salt") * (n_cells + 1)).drop("_salt")
+    answers = step(partial(sampler.score_cell, roots), salted, n_tasks=n_cells, schema=_tagged(ids))
+    schema = StructType([StructField("doc_id", ids), *StructType.fromDDL(SCORES)])
+    by_run = deliver(answers, _add_scores, few_tasks, schema, streamed="scores")
+    scores = by_run.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in schema.names[1:]))
     train_tokens = f"{int(totals['tokens'])}L AS train_tokens"
     perplexity = "power(10, -score / n_tokens) AS perplexity"
     return scores.selectExpr("doc_id", "n_tokens", "n_known", train_tokens, "base_score", "score", perplexity)
@@ -134,7 +139,8 @@ def _run_chain(sampler: "_Sampler", step, repeated: DataFrame, shards: dict[str,
         parcels, sums = store(drawn, *REPLIES, "root_seating", *Root._fields)
         return parcels, Root(*(sums[name] for name in Root._fields))
 
-    (drawn, root), samples = reseat_root(0, sampler.n_words), []
+    # The root has between one table per word and one per token, and its chain starts midway.
+    (drawn, root), samples = reseat_root(0, math.sqrt(sampler.n_words * sampler.n_tokens)), []
     for sweep in range(1, model.burn_in + model.n_samples + 1):
         reseat = partial(sampler.reseat_cell, sweep, root)
         seated, _ = store(step(reseat, repeated, *(drawn[kind] for kind in REPLIES)), "tally", "seating")
@@ -191,7 +197,7 @@ class _Sampler:
         yield as_columns(parcels)
 
     def score_cell(self, roots: Sequence[Root], _: int, inbox: Inbox, uses: Iterator[Parcel]) -> Iterator[Columns]:
-        """Each document's sums over those of its tokens that fall into this cell."""
+        """Answer each run of texts with its documents' sums over those tokens that fall into this cell."""
         cell, discount = Cell(*unpack(inbox["cell"][0])), self.model.discount
         context, word = cell.members
         (n_customers, *n_tables), (n_uses, *root_counts) = (from_shards(inbox[kind]) for kind in REPLIES)
@@ -203,16 +209,14 @@ class _Sampler:
             at_root += self.model.unseated(root.n_tables) / (self.n_words + 1)
             parent = at_root / (self.model.strength + root.n_customers)
             weight += cell.counts - discount * tables + self.model.unseated(n_tables[k])[context] * parent[word]
-        by_pair = {
-            "n_known": (n_uses > 0)[word],
-            "base_score": np.log10((n_uses + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))[word],
-            "score": np.log10(weight / len(roots) / (self.model.strength + n_customers)[context]),
-        }
+        base = np.log10((n_uses + 0.5) / (self.n_tokens + 0.5 * (self.n_words + 1)))
+        score = np.log10(weight / len(roots) / (self.model.strength + n_customers)[context])
         for parcel in uses:
             used, tag = read_uses(parcel)
             pair = np.searchsorted(cell.pairs, used.renumbered(cell.contexts, cell.words))
-            sums = {name: np.bincount(tag, used.counts * values[pair]) for name, values in by_pair.items()}
-            yield {"doc_id": parcel.tags, "n_tokens": np.bincount(tag, used.counts), **sums}
+            counts = whole_sums(tag, used.counts, used.counts * (n_uses[word[pair]] > 0))
+            logs = (np.bincount(tag, used.counts * values) for values in (base[word[pair]], score[pair]))
+            yield as_columns([Parcel(parcel.sender, "scores", data=pack(*counts, *logs), tags=parcel.tags)])
 
     def _chance(self, *stream: int) -> np.random.Generator:
         return np.random.default_rng([self.model.seed, *stream])
@@ -229,5 +233,18 @@ def _send_estimates(shard: int, inbox: Inbox, _) -> Iterator[Columns]:
     )
 
 
+def _add_scores(_: int, __: Inbox, answers: Iterator[Parcel]) -> Iterator[Columns]:
+    """Sum up what the cells say about one run of texts."""
+    names, tables = ["doc_id", "n_tokens", "n_known", "base_score", "score"], []
+    while more := [pa.table([parcel.tags, *unpack(parcel)], names) for parcel in islice(answers, ANSWERS_AT_ONCE)]:
+        by_document = pa.concat_tables(tables + more).group_by("doc_id", use_threads=False)
+        tables = [by_document.aggregate([(name, "sum") for name in names[1:]]).rename_columns(names)]
+    yield columns_of(tables[0])
+
+
+def _tagged(kind: DataType) -> StructType:
+    return StructType.fromDDL(SCHEMA).add("tags", ArrayType(kind))
+
+
 def _union(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), tables)
