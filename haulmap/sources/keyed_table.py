@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Sequence
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +29,7 @@ class KeyedTable:
         self._spark, self._outputs, self._name, self._key = outputs.spark, outputs, name, list(key)
         self._columns = [f"`{column}`" for column in initial.columns]
         self._schema = StructType([*initial.schema.toNullable()]).add("_deleted", "boolean")
+        self._written: set[int] = set()
         if not self._manifest():
             self._publish(0, [self._write(initial.withColumn("_deleted", F.lit(False)), [])])
 
@@ -71,8 +71,11 @@ class KeyedTable:
         return newest.unionByName(oldest.join(numbered, self._key, "left_anti"))
 
     def _write(self, rows: DataFrame, in_use: list[dict]) -> dict:
-        """Store a segment, in the place of a superseded one if there is such."""
-        number = next(number for number in count() if all(segment["number"] != number for segment in in_use))
+        """Store a segment in a new folder, or in that of a superseded one which this writer made itself."""
+        existing = files.matching(self._spark, self._outputs.path(f"{self._name}/segment-*"))
+        unused = max((int(path.rpartition("-")[2]) for path in existing), default=-1) + 1
+        number = min(self._written - {segment["number"] for segment in in_use}, default=unused)
+        self._written.add(number)
         folder = f"{self._name}/segment-{number}"
         _, n_rows = counted(rows, lambda observed: self._outputs.replace(folder, observed))
         return {"number": number, "rows": n_rows}
