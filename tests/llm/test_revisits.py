@@ -1,7 +1,9 @@
 """Revisit resolution, on archive records that are made up for the test."""
 
+import gzip
 from datetime import UTC, datetime
 
+from haulmap.llm.archives import archive_records
 from haulmap.llm.revisits import canonical_url, resolve_revisits
 from tests.llm.samples import with_clashes
 from tests.support.compare import rows
@@ -95,5 +97,25 @@ def test_a_url_with_most_of_the_rows_spans_many_tasks(spark, task_rows):
     assert rows(resolve_revisits(frame(spark, records, RECORDS)), "record_id", "payload") == expected
 
 
+def serialised(name, kind, url, date, profile, _, head, payload=b"") -> bytes:
+    block = head.encode() + b"\r\n\r\n" + payload
+    fields = {"Record-ID": name, "Type": kind, "Target-URI": url, "Date": f"{date:%FT%TZ}", "Profile": profile}
+    lines = ["WARC/1.1", *(f"WARC-{field}: {value}" for field, value in fields.items() if value)]
+    lines += ["Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}", "", ""]
+    return "\r\n".join(lines).encode() + block + b"\r\n\r\n"
+
+
+def test_revisits_are_resolved_across_plain_and_gzipped_files(spark, tmp_path):
+    payload = b"\xff\r\n\r\nWARC/1.1\r\n" * 200_000
+    first, *later = response("r", "http://a/", 1, payload=payload), *(revisit(n, "http://a/", 2) for n in "uvw")
+    (tmp_path / "first.warc").write_bytes(serialised(*first))
+    # The last record is cut off on purpose.
+    (tmp_path / "later.warc.gz").write_bytes(b"".join(gzip.compress(serialised(*record)) for record in later)[:-40])
+    records = archive_records(spark.read.format("binaryFile").load(str(tmp_path)))
+    assert rows(resolve_revisits(records), "record_id", "payload") == [("u", payload), ("v", payload)]
+    assert records.where("warc_type = 'damaged'").count() == 1
+    assert archive_records(frame(spark, [(None,), (b"",)], "content binary")).collect() == []
+
+
 def test_an_empty_archive(spark):
     assert resolve_revisits(frame(spark, [], RECORDS)).collect() == []
