@@ -7,6 +7,7 @@ as many shards as there are cells, and each cell talks only to the shards of its
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -59,9 +60,14 @@ class Routes(NamedTuple):
 
 @dataclass(frozen=True)
 class Grid:
-    """``side`` by ``side`` cells. Shards are ranges of hashes, and ``side`` of them make a row or column."""
+    """``side`` by ``side`` cells. Shards are ranges of hashes, and ``side`` of them make a row or column.
+
+    In a large grid a run of texts would have only a few bigrams for each cell. It is then ``relayed``: they go
+    to one of ``side`` relays of their row first, which gathers those of many runs and deals them to the columns.
+    """
 
     side: int
+    relayed: bool
 
     def shard_of(self, words: np.ndarray) -> np.ndarray:
         """The shard of each word hash; it rises with the hash."""
@@ -72,17 +78,27 @@ class Grid:
 
         The parcels of one run of texts have the same sender, under which answers find together again.
         """
-        tokens, lengths, tags = [], [], []
-        for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
+
+        def tokenised(rows: pa.RecordBatch) -> tuple:
             words = Words.of(rows["text"])
-            tokens.append(np.insert(hashes(words.distinct)[words.codes], words.offsets[1:], END))
-            lengths.append(words.counts + 1)
-            tags.append(pa.concat_arrays([rows["tag"]]))
-            if sum(map(len, tokens)) >= TOKENS_AT_ONCE:
-                yield self._uses(np.concatenate(tokens), np.concatenate(lengths), pa.concat_arrays(tags))
-                tokens, lengths, tags = [], [], []
-        if tokens:
-            yield self._uses(np.concatenate(tokens), np.concatenate(lengths), pa.concat_arrays(tags))
+            tokens = np.insert(hashes(words.distinct)[words.codes], words.offsets[1:], END)
+            return tokens, words.counts + 1, pa.concat_arrays([rows["tag"]])
+
+        parts = (batch[part] for batch in batches for part in text_slices(batch["text"]))
+        for tokens, lengths, tags in _gathered(map(tokenised, parts)):
+            tags = tags.dictionary_encode("encode").take(np.repeat(np.arange(len(tags), dtype=np.int32), lengths))
+            yield self._uses(np.roll(tokens, 1), tokens, None, tags, self.relayed)
+
+    def relay(self, _: int, __: Inbox, uses: Iterator[Parcel]) -> Iterator[Columns]:
+        """Pass the uses of one row on to its cells."""
+
+        def entries(parcel: Parcel) -> tuple:
+            used, tag = read_uses(parcel)
+            context, word = used.members
+            return used.contexts[context], used.words[word], used.counts, parcel.tags.take(tag)
+
+        for *columns, tags in _gathered(map(entries, uses)):
+            yield self._uses(*columns, tags.dictionary_encode("encode"), to_relay=False)
 
     def count_cell(self, number: int, _: Inbox, uses: Iterator[Parcel]) -> Iterator[Columns]:
         """Sum the uses whose tag is true into a ``cell``; other pairs are listed with a count of 0.
@@ -112,16 +128,21 @@ class Grid:
                 sums = whole_sums(member, cell.counts, cell.counts > 0, cell.counts > 1)
                 yield as_columns(to_shards(self.shard_of(keys), "census", 2 * parcel.block + role, keys, *sums))
 
-    def _uses(self, tokens: np.ndarray, lengths: np.ndarray, tags: pa.Array) -> Columns:
-        tags = tags.dictionary_encode(null_encoding="encode")
-        tag_of, stripe = np.repeat(tags.indices.to_numpy(), lengths), self.shard_of(tokens) // self.side
-        cell_of = np.roll(stripe, 1) * self.side + stripe
-        order, sender, parcels = np.argsort(cell_of, kind="stable"), zlib.crc32(tokens), []
-        for own in (order[run] for run in runs(cell_of[order])):
-            (contexts, context), (words, word) = numbered(tokens[own - 1]), numbered(tokens[own])
+    def _uses(
+        self, before: np.ndarray, after: np.ndarray, counts: np.ndarray | None, tags: pa.DictionaryArray, to_relay: bool
+    ) -> Columns:
+        """Parcels of the bigrams that occur under ``tags``, so many times or else once each."""
+        sender, tag_of, parcels = zlib.crc32(after, zlib.crc32(str(tags[0]).encode())), tags.indices.to_numpy(), []
+        column = sender % self.side if to_relay else self.shard_of(after) // self.side
+        block = self.shard_of(before) // self.side * self.side + column
+        order = np.argsort(block, kind="stable")
+        for own in (order[run] for run in runs(block[order])):
+            (contexts, context), (words, word) = numbered(before[own]), numbered(after[own])
             present, tag = numbered(tag_of[own])
-            data = pack(contexts, words, *tallied((context * len(words) + word) * len(present) + tag))
-            parcels.append(Parcel(int(cell_of[own[0]]), "uses", sender, data, tags=tags.dictionary.take(present)))
+            entries = (context * len(words) + word) * len(present) + tag
+            entries = tallied(entries) if counts is None else (np.sort(entries), counts[own][np.argsort(entries)])
+            data = pack(contexts, words, *entries)
+            parcels.append(Parcel(int(block[own[0]]), "uses", sender, data, tags=tags.dictionary.take(present)))
         return as_columns(parcels)
 
 
@@ -171,6 +192,19 @@ def whole_sums(groups: np.ndarray, *amounts: np.ndarray) -> list[np.ndarray]:
     return [np.bincount(groups, amount).astype(np.int64) for amount in amounts]
 
 
+def _gathered(parts: Iterable[tuple]) -> Iterator[tuple]:
+    """Join ``parts``, of NumPy arrays and last an Arrow array, until the first array has ``TOKENS_AT_ONCE`` rows."""
+    held, n_rows = [], 0
+    for part in chain(parts, [None]):
+        if part:
+            held.append(part)
+            n_rows += len(part[0])
+        if held and (not part or n_rows >= TOKENS_AT_ONCE):
+            joined = *map(np.concatenate, list(zip(*held))[:-1]), pa.concat_arrays([own[-1] for own in held])
+            held, n_rows = [], 0
+            yield joined
+
+
 def _merged(parts: Sequence[Cell]) -> Cell:
     contexts, words = (tallied(np.concatenate([part[role] for part in parts]))[0] for role in (CONTEXT, WORD))
     pairs = np.concatenate([part.renumbered(contexts, words) for part in parts])

@@ -35,11 +35,13 @@ from haulmap.llm.texts import whole_text
 from haulmap.operators.lookup import Salting
 from haulmap.runtime.columns import Columns, columns_of
 from haulmap.runtime.scratch import releasing_shuffles
-from haulmap.runtime.tasks import map_batches
+from haulmap.runtime.tasks import map_batches, shuffle_partitions
 
 # The bigrams of this much text make one cell, of some two million tokens.
 CELL_BYTES = 14_000_000
 SMALLEST_SIDE = 3
+# Beyond this side a run of texts has under a thousand tokens for each cell, and they are relayed.
+LARGEST_DIRECT_SIDE = 44
 # A sweep touches only the repeated bigrams, so one task takes several cells.
 CELLS_PER_TASK = 8
 # Texts are scored against several copies of a cell that is used this many times more than the average one.
@@ -95,19 +97,21 @@ def score_documents(
     """
     spark, body = docs.sparkSession, whole_text(text).alias("text")
     n_bytes = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    grid = Grid(max(SMALLEST_SIDE, math.ceil(math.sqrt(n_bytes / cell_bytes))))
-    n_cells = grid.side**2
-    few_tasks = max(min(n_cells, spark.sparkContext.defaultParallelism), n_cells // CELLS_PER_TASK)
+    side = max(SMALLEST_SIDE, math.ceil(math.sqrt(n_bytes / cell_bytes)))
+    grid, n_cells, n_cores = Grid(side, side > LARGEST_DIRECT_SIDE), side**2, spark.sparkContext.defaultParallelism
+    many_tasks = min(n_cells, max(n_cores, 2 * shuffle_partitions(spark)))
+    few_tasks = min(many_tasks, max(n_cores, n_cells // CELLS_PER_TASK))
     ids = docs.schema[doc_id].dataType
 
-    def uses(tag: Column, kind: DataType) -> DataFrame:
-        return map_batches(docs.select(tag.alias("tag"), body), grid.split_texts, _tagged(kind))
-
     def step(work, *inputs: DataFrame, n_tasks: int = few_tasks, schema: StructType | str = SCHEMA) -> DataFrame:
         return deliver(_union(inputs), work, n_tasks, schema, streamed="uses")
 
+    def uses(tag: Column, kind: DataType) -> DataFrame:
+        parcels = map_batches(docs.select(tag.alias("tag"), body), grid.split_texts, _tagged(kind))
+        return step(grid.relay, parcels, n_tasks=many_tasks, schema=_tagged(kind)) if grid.relayed else parcels
+
     with releasing_shuffles(spark):
-        counted = step(grid.count_cell, uses(is_training.eqNullSafe(True), BooleanType()), n_tasks=n_cells)
+        counted = step(grid.count_cell, uses(is_training.eqNullSafe(True), BooleanType()), n_tasks=many_tasks)
         cells, load = store(counted, "cell", "repeated")
         census = map_batches(cells["cell"], grid.report_words, SCHEMA)
         shards, totals = store(step(count_shard, census), "words", "tokens", "all_routes", "repeated_routes")
@@ -120,8 +124,8 @@ def score_documents(
     learned = salting.repeat(_union([cells["cell"], estimates, *seatings]))
     salted = _union([learned, salting.deal(uses(F.col(doc_id), ids), "sender")])
     # Each further copy of a cell becomes a block of its own, in the next task.
-    salted = salted.withColumn("block", F.col("block") + F.col("_salt") * (n_cells + 1)).drop("_salt")
-    answers = step(partial(sampler.score_cell, roots), salted, n_tasks=n_cells, schema=_tagged(ids))
+    salted = salted.withColumn("block", F.col("block") + F.col("_salt") * (n_cells * many_tasks + 1)).drop("_salt")
+    answers = step(partial(sampler.score_cell, roots), salted, n_tasks=many_tasks, schema=_tagged(ids))
     schema = StructType([StructField("doc_id", ids), *StructType.fromDDL(SCORES)])
     by_run = deliver(answers, _add_scores, few_tasks, schema, streamed="scores")
     scores = by_run.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in schema.names[1:]))

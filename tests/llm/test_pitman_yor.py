@@ -104,6 +104,14 @@ def test_unigram_scores_are_exact_for_odd_rows_and_a_crowded_bigram(spark):
         assert row.score < 0 and row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens))
 
 
+def test_relays_and_partitions_change_no_score(spark, monkeypatch):
+    docs = documents(spark, [*ODD_TEXTS, *(prose(seed, 300) for seed in range(20))], [None, *range(30)])
+    direct = rows(score_documents(docs, F.col("doc_id") < 25, model=ONE_SWEEP))
+    monkeypatch.setattr("haulmap.llm.pitman_yor.LARGEST_DIRECT_SIDE", 0)
+    relayed = rows(score_documents(docs.repartition(5), F.col("doc_id") < 25, model=ONE_SWEEP))
+    assert relayed == [pytest.approx(row, rel=1e-12) for row in direct]
+
+
 def test_without_training_rows_every_token_is_certain(spark):
     untrained = score_documents(documents(spark, ["a b", None]), F.lit(False), model=ONE_SWEEP)
     assert rows(untrained) == [(0, 3, 0, 0, 0, 0, 1), (1, 1, 0, 0, 0, 0, 1)]
