@@ -27,7 +27,7 @@ from haulmap.operators.components import connected_components, lowest_connected
 from haulmap.operators.lookup import salted_lookup
 from haulmap.runtime.columns import Columns, arrays, run_starts
 from haulmap.runtime.scratch import spill
-from haulmap.runtime.tasks import map_whole_groups, task_rows
+from haulmap.runtime.tasks import map_whole_groups, shuffle_partitions, task_rows
 
 SEED = 42
 CODE_LENGTH = 31
@@ -94,7 +94,8 @@ def hamming_components(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         (F.count_if(~F.col("resident")) * CROWD_SAMPLING / side + 1).cast("int").alias("n_columns"),
     )
     crowds = spill(crowds.where("n_rows * n_columns > 1"))
-    spread = fingerprints.repartition(spark.sparkContext.defaultParallelism, "fingerprint")
+    n_tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) // 4)
+    spread = fingerprints.repartition(n_tasks, "fingerprint")
     visits = _visits(spread, max_distance).join(crowds, "anchor", "left").fillna(1, ["n_rows", "n_columns"])
     tiled = visits.select("anchor", F.explode(_tiles()).alias("tile"), "resident", "fingerprint")
     compare = partial(_spanning_links, max_distance)
