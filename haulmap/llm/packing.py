@@ -9,12 +9,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulmap.llm.packing_plan import Pattern, plan_packing
 from haulmap.llm.texts import boxed, unboxed
-from haulmap.operators.ordered import OrderedGroups
+from haulmap.operators.lookup import Salting
 from haulmap.runtime.scratch import spill
 
 SLOT_COLUMNS = ("length", "first_rank", "n_pieces", "per_sequence", "first_sequence", "first_offset")
@@ -23,8 +23,8 @@ SLOT_COLUMNS = ("length", "first_rank", "n_pieces", "per_sequence", "first_seque
 def with_sequences(pieces: DataFrame, capacity: int, keys: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there; offsets run from 0 without gaps.
 
-    ``pieces`` has a ``length``. Pieces of equal length take their places in the order of ``keys``, nulls first,
-    and those with equal keys each get a place of their own.
+    ``pieces`` has a ``length``. Which of several pieces of equal length takes which place depends on ``keys``;
+    those with equal or null keys each get a place of their own. The pieces are stored once and shuffled once.
 
     Raises:
         ValueError: if a length is null, or not between 1 and ``capacity``.
@@ -37,9 +37,8 @@ def with_sequences(pieces: DataFrame, capacity: int, keys: Sequence[str] = ("doc
     # A pattern either uses up a length or splits another, so their number is bounded by the capacity.
     slots = np.array(list(_slots(plan_packing(counts, capacity))), np.int64).reshape(-1, len(SLOT_COLUMNS))
     slots = pieces.sparkSession.createDataFrame(pa.table(dict(zip(SLOT_COLUMNS, slots.T))))
-    ranked = OrderedGroups.of(stored, ["length"], ["key"]).with_totals(count=F.lit(1)).rows
-    place = "(running_count - 1 - first_rank)"
-    placed = ranked.join(F.broadcast(slots), "length").where(f"{place} BETWEEN 0 AND n_pieces - 1")
+    place = "(rank - first_rank)"
+    placed = _ranked(stored).join(F.broadcast(slots), "length").where(f"{place} BETWEEN 0 AND n_pieces - 1")
     return unboxed(
         placed,
         sequence_id=F.expr(f"first_sequence + {place} div per_sequence"),
@@ -55,6 +54,17 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     return sequences.select("sequence_id", ids.alias("ids"), F.col("parts.length").alias("lengths"))
 
 
+def _ranked(pieces: DataFrame) -> DataFrame:
+    """Add each piece's ``rank``, from 0, among those of its length. A crowded length is ranked in salted shares."""
+    salted = Salting.of(pieces, "length").deal(pieces, "key")
+    # One row per length, and for the crowded ones about one per task.
+    shares = salted.groupBy("length", "_salt").count()
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("_salt")) - F.col("count")
+    salted = salted.join(F.broadcast(shares.select("length", "_salt", before.alias("before"))), ["length", "_salt"])
+    within = F.row_number().over(Window.partitionBy("length", "_salt").orderBy("key"))
+    return salted.withColumn("rank", F.col("before") + within - 1)
+
+
 def _slots(patterns: Sequence[Pattern]) -> Iterator[tuple[int, ...]]:
     """For each length of each pattern, a row of ``SLOT_COLUMNS``: which pieces go there, and where they start."""
     next_rank, next_sequence = Counter(), 0
