@@ -76,7 +76,9 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     A null id counts as the smallest here. Of rows with the same id and text, any one stays.
     """
-    keyed = boxed(docs, doc_id=F.struct(doc_id, F.xxhash64(text).alias("text_hash")))
+    # The key gets the nullable type that it has once stored, or the join would shuffle the texts a second time.
+    stored_type = f"struct<id: {docs.schema[doc_id].dataType.simpleString()}, text_hash: bigint>"
+    keyed = boxed(docs, doc_id=F.struct(doc_id, F.xxhash64(text)).cast(stored_type))
     groups = near_duplicate_groups(keyed.select("doc_id", F.col("row")[text].alias("text")), **rules)
     kept = groups.where("doc_id = component_id").select("doc_id")
     return unboxed(keyed.dropDuplicates(["doc_id"]).join(kept.distinct(), "doc_id", "semi"))
