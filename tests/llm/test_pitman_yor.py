@@ -1,21 +1,24 @@
 import math
 import random
-from collections import Counter
-from itertools import pairwise
+from collections import Counter, defaultdict
+from functools import partial
+from itertools import chain, pairwise
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from haulmap.llm import jobs
-from haulmap.llm.parcels import Parcel, pack, unpack
+from haulmap.llm import jobs, pitman_yor
+from haulmap.llm.bigram_grid import Grid, count_shard
+from haulmap.llm.parcels import Parcel, as_columns, pack, read_parcels, unpack
 from haulmap.llm.pitman_yor import PitmanYor, score_documents
 from haulmap.llm.seating import draw_tables, log_stirling
 from tests.llm.samples import ODD_TEXTS, documents, prose, spaced_words, with_clashes
 from tests.support.compare import rows
 
-# With a vocabulary of 14 words the root has many tables per dish, and both samplers take this long to settle.
-BURN_IN = 10
+LONG_CHAIN = PitmanYor(burn_in=20, n_samples=200)
 ONE_SWEEP = PitmanYor(burn_in=0, n_samples=1)
 
 
@@ -40,9 +43,9 @@ def test_tables_follow_their_conditional_distribution(customers, weight):
     assert drawn.std() == pytest.approx(math.sqrt(chances @ (tables - chances @ tables) ** 2), rel=0.35, abs=0.02)
 
 
-def seated_one_by_one(texts: list[str], probes: list[str], d: float, strength: float) -> list[float]:
+def seated_one_by_one(texts: list[str], probes: list[str], model: PitmanYor) -> list[float]:
     """The probes' scores under a textbook Gibbs sampler that moves single customers between explicit tables."""
-    chance, restaurants = random.Random(0), {}
+    chance, restaurants, d, strength = random.Random(0), {}, model.discount, model.strength
     pairs = [pair for text in texts for pair in pairwise(["", *spaced_words(text), ""])]
     n_words = len({word for _, word in pairs})
 
@@ -74,20 +77,52 @@ def seated_one_by_one(texts: list[str], probes: list[str], d: float, strength: f
                 leave(None, word)
 
     asked, totals = [list(pairwise(["", *spaced_words(text), ""])) for text in probes], Counter()
-    for sweep in range(BURN_IN + 30):
+    for sweep in range(model.burn_in + model.n_samples):
         for pair in pairs:
             if sweep:
                 leave(*pair)
             enter(*pair)
-        totals.update({pair: probability(*pair) / 30 for own in asked for pair in own if sweep >= BURN_IN})
+        if sweep >= model.burn_in:
+            totals.update({pair: probability(*pair) / model.n_samples for pair in set().union(*asked)})
     return [sum(math.log10(totals[pair]) for pair in own) for own in asked]
 
 
-def test_scores_agree_with_seating_customers_one_by_one(spark):
+def scored_in_this_process(texts: list, n_training: int, model: PitmanYor) -> list[float]:
+    """The texts' scores from the blocks' own work, with parcels handed over directly, as long chains need."""
+
+    def opened(results) -> list[Parcel]:
+        filled = ({name: values for name, values in own.items() if values[0] is not None} for own in results)
+        return list(read_parcels(map(pa.record_batch, filled)))
+
+    def step(work, *inputs) -> list[Parcel]:
+        inboxes = defaultdict(lambda: defaultdict(list))
+        for parcel in sorted(chain(*inputs), key=lambda parcel: parcel.sender):
+            inboxes[parcel.block][parcel.kind].append(parcel)
+        return opened(chain(*(work(block, inbox, iter(inbox["uses"])) for block, inbox in inboxes.items())))
+
+    def store(parcels, *kinds):
+        by_kind = {kind: [parcel for parcel in parcels if parcel.kind == kind] for kind in kinds}
+        return by_kind, {kind: sum(parcel.amount for parcel in own) for kind, own in by_kind.items()}
+
+    def uses(tags) -> list[Parcel]:
+        return opened(grid.split_texts([pa.record_batch({"tag": tags, "text": [text or "" for text in texts]})]))
+
+    grid, numbers = Grid(pitman_yor.SMALLEST_SIDE, relayed=False), np.arange(len(texts))
+    cells, _ = store(step(grid.count_cell, uses(numbers < n_training)), "cell", "repeated")
+    census = opened(grid.report_words([pa.record_batch(as_columns(cells["cell"])).drop_columns("tags")]))
+    shards, totals = store(step(count_shard, census), "words", "tokens", "all_routes", "repeated_routes")
+    sampler = pitman_yor._Sampler(model, totals["words"], totals["tokens"])
+    with patch.object(pitman_yor, "store", store):
+        roots, seatings, root_seatings = pitman_yor._run_chain(sampler, step, cells["repeated"], shards)
+    estimates = step(pitman_yor._send_estimates, shards["words"], shards["all_routes"], *root_seatings)
+    answers = step(partial(sampler.score_cell, roots), cells["cell"], estimates, *seatings, uses(numbers))
+    return sum(np.bincount(parcel.tags, unpack(parcel)[-1], len(texts)) for parcel in answers).tolist()
+
+
+def test_a_long_chain_agrees_with_seating_customers_one_by_one():
     texts = [prose(seed, 40, "a b") for seed in range(25)] + ["a a unseen b"]
-    docs = documents(spark, texts).repartition(3)
-    found = rows(score_documents(docs, F.col("doc_id") < 20, model=PitmanYor(burn_in=BURN_IN)), "doc_id", "score")
-    assert [score for _, score in found] == pytest.approx(seated_one_by_one(texts[:20], texts, 0.8, 1), rel=0.03)
+    expected = seated_one_by_one(texts[:20], texts, LONG_CHAIN)
+    assert scored_in_this_process(texts, 20, LONG_CHAIN) == pytest.approx(expected, rel=0.01)
 
 
 def test_unigram_scores_are_exact_for_odd_rows_and_a_crowded_bigram(spark):
@@ -104,12 +139,13 @@ def test_unigram_scores_are_exact_for_odd_rows_and_a_crowded_bigram(spark):
         assert row.score < 0 and row.perplexity == pytest.approx(10 ** (-row.score / row.n_tokens))
 
 
-def test_relays_and_partitions_change_no_score(spark, monkeypatch):
-    docs = documents(spark, [*ODD_TEXTS, *(prose(seed, 300) for seed in range(20))], [None, *range(30)])
-    direct = rows(score_documents(docs, F.col("doc_id") < 25, model=ONE_SWEEP))
-    monkeypatch.setattr("haulmap.llm.pitman_yor.LARGEST_DIRECT_SIDE", 0)
-    relayed = rows(score_documents(docs.repartition(5), F.col("doc_id") < 25, model=ONE_SWEEP))
-    assert relayed == [pytest.approx(row, rel=1e-12) for row in direct]
+@pytest.mark.parametrize("largest_direct_side", [99, 0], ids=["direct", "relayed"])
+def test_shuffles_and_relays_change_no_score(spark, monkeypatch, largest_direct_side):
+    monkeypatch.setattr(pitman_yor, "LARGEST_DIRECT_SIDE", largest_direct_side)
+    texts, model = [*ODD_TEXTS, *(prose(seed, 300) for seed in range(20))], PitmanYor(burn_in=0, n_samples=2)
+    found = score_documents(documents(spark, texts).repartition(5), F.col("doc_id") < 25, model=model)
+    expected = scored_in_this_process(texts, 25, model)
+    assert [score for _, score in rows(found, "doc_id", "score")] == pytest.approx(expected, rel=1e-9)
 
 
 def test_without_training_rows_every_token_is_certain(spark):
