@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from haulmap.operators.ordered import OrderedGroups
 from haulmap.plans.chain import SupplyChain
 from haulmap.plans.hubs import hub_options, options_from
-from haulmap.plans.routing import FIRST_LEG, leg_choices
+from haulmap.plans.routing import FIRST_LEG, chain_legs, leg_choices
 from haulmap.runtime.scratch import counted, materialize, release, spill
 
+CLOSING_ORDER = ("stranded", "loss", "merit", "hub_node")
+
 
 def consolidate_hubs(chain: SupplyChain, keep_share: float) -> DataFrame:
     """Close hubs until ``keep_share`` of them remain, so that the farms' summed totals rise little.
 
     Each step routes the farms to their two cheapest open hubs, and ranks the hubs by the farms that closing
-    one would strand and then by the cost that it would add. Of as many of the best as still have to close,
-    those close that trade no farms with a better one. The others are judged again in the next step.
+    one would strand, then by the cost that it would add, and then with the dearest onward chain first. Among
+    the best, half as many as still have to close, those close that trade no farms with a better one. All
+    others are judged again in the next step.
 
     Returns:
         ``hub_node, is_kept``, and each hub's routed farms and their summed totals before and after:
@@ -27,13 +30,16 @@ def consolidate_hubs(chain: SupplyChain, keep_share: float) -> DataFrame:
         raise ValueError(f"the share of hubs to keep must be above 0 and at most 1, not {keep_share}")
     before, later_legs = hub_options(chain, 2)
     hubs, n_open = counted(chain.nodes_of("hub").selectExpr("node AS hub_node"))
-    n_to_keep, kept, options = math.ceil(n_open * keep_share), hubs, before.select("*")
+    onward = chain_legs(later_legs, chain.stages[1:], first_leg=2).selectExpr("hub_node", "-total_cost AS merit")
+    n_to_keep, kept, options = math.ceil(n_open * keep_share), hubs.join(onward, "hub_node", "left"), before.select("*")
+    farm_nodes = chain.nodes_of("farm").selectExpr("'farm' AS stage", "node")
     while n_open > n_to_keep:
-        ranked = OrderedGroups.of(_closing_harm(options, kept), [], ["stranded", "loss", "hub_node"])
-        staying = ranked.with_totals(hubs=F.lit(1)).rows.where(f"waits OR running_hubs > {n_open - n_to_keep}")
-        kept, n_open = counted(staying.select("hub_node"))
+        ranked = OrderedGroups.of(_closing_harm(options, kept), [], CLOSING_ORDER)
+        n_best = math.ceil((n_open - n_to_keep) / 2)
+        staying = ranked.with_totals(hubs=F.lit(1)).rows.where(f"waits OR running_hubs > {n_best}")
+        kept, n_open = counted(staying.select("hub_node", "merit"), spill)
         release(options)
-        terminals = chain.nodes_of("farm").selectExpr("'farm' AS stage", "node").union(kept.selectExpr("'hub'", "*"))
+        terminals = farm_nodes.union(kept.selectExpr("'hub'", "hub_node"))
         options = spill(options_from(chain, leg_choices(chain.network, terminals, FIRST_LEG, 2), later_legs))
     return (
         hubs.join(kept.withColumn("is_kept", F.lit(True)), "hub_node", "left")
@@ -45,25 +51,22 @@ def consolidate_hubs(chain: SupplyChain, keep_share: float) -> DataFrame:
 
 
 def _closing_harm(options: DataFrame, open_hubs: DataFrame) -> DataFrame:
-    """``hub_node, stranded, loss, waits``: what closing each open hub would do, and if a partner goes first."""
-    by_place, per_hub = Window.partitionBy("farm_node").orderBy("place"), Window.partitionBy("hub_node")
-    harm = F.struct(*(F.sum(name).over(per_hub).alias(name) for name in ("stranded", "loss")), "hub_node")
+    """Add ``stranded, loss, waits``: what closing each open hub would do, and if a partner goes first."""
+    by_place = Window.partitionBy("farm_node").orderBy("place")
     trades = materialize(
         options.withColumn("next", F.lead(F.struct("hub_node", "total_cost")).over(by_place))
         .where("place = 1")
         .groupBy("hub_node", F.col("next.hub_node").alias("partner"))
         .agg(
             F.expr("sum(if(total_cost IS NOT NULL AND next.total_cost IS NULL, n_farms, 0)) AS stranded"),
-            F.expr("nvl(sum(n_farms * (next.total_cost - total_cost)), 0) AS loss"),
+            F.expr("sum(n_farms * (next.total_cost - total_cost)) AS loss"),
         )
-        .select(harm.alias("harm"), "partner")
-    )
-    harms = open_hubs.join(trades.select("harm.*").distinct(), "hub_node", "left").fillna(0)
-    waiting = (
-        trades.join(harms.selectExpr("(stranded, loss, hub_node) AS other"), F.expr("partner = other.hub_node"))
-        .selectExpr("greatest(harm, other).hub_node AS hub_node", "true AS waits")
-        .distinct()
     )
+    sums = trades.groupBy("hub_node").agg(*(F.sum(name).alias(name) for name in ("stranded", "loss")))
+    harms = materialize(open_hubs.join(sums, "hub_node", "left").fillna(0, ["stranded", "loss"]))
+    ranks = harms.select("hub_node", F.struct(*CLOSING_ORDER))
+    pairs = trades.join(ranks.toDF("hub_node", "own"), "hub_node").join(ranks.toDF("partner", "other"), "partner")
+    waiting = pairs.selectExpr("greatest(own, other).hub_node AS hub_node", "true AS waits").distinct()
     return harms.join(waiting, "hub_node", "left").fillna(False)
 
 
