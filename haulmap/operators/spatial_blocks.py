@@ -1,7 +1,6 @@
 """Divide the plane into rectangles that hold about equally many rows, however the rows cluster."""
 
 from dataclasses import dataclass
-from functools import partial
 from math import ceil, log2
 
 import numpy as np
@@ -48,7 +47,7 @@ class SpatialBlocks:
             if done:
                 leaf = cls(done, axis[: 2**done], cut[: 2**done]).block() + 2**done
                 by_leaf = sample.withColumn("cell", leaf).groupBy("cell")
-                found = by_leaf.applyInArrow(partial(_median_cuts, n_levels), _CUTS).toArrow()
+                found = by_leaf.applyInArrow(lambda own: _median_cuts(n_levels, own), _CUTS).toArrow()
             else:
                 found = _median_cuts(n_levels, sample.withColumn("cell", F.lit(1)).toArrow())
             cells, axis_found, cut_found = arrays(found, "cell", "axis", "cut")
