@@ -7,7 +7,6 @@ from haulmap.functions.geometry import with_position
 from haulmap.intake import import_features, register_submissions
 from haulmap.plans import quality, sites
 from haulmap.plans.sites import Snapper
-from haulmap.sources.keyed_table import KeyedTable
 from haulmap.sources.tables import Inputs, Outputs
 
 
@@ -40,12 +39,12 @@ def merge_site_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Upsert each site's latest submitted position into one site table; return the table with outcomes."""
     inputs, outputs = Inputs(spark, data_dir), Outputs(spark, out_dir)
     snapper = Snapper(inputs["road_vertices"])
-    initial = sites.site_layers(inputs["farms"], inputs["facilities"]).withColumn("outcome", F.lit("kept"))
-    table = KeyedTable(outputs, "current_sites", ["stage", "site_id"], initial)
     latest, unusable = sites.latest_site_changes(inputs.feed("site_submissions"))
     outputs.replace("unusable_changes", unusable)
-    table.merge(sites.as_sites(latest, snapper, truncate=False), sites.upsert_sites)
-    return with_position(table.read()).select("stage", "site_id", "node", "x", "y", "outcome")
+    changes = sites.as_sites(latest, snapper, truncate=False)
+    initial = sites.site_layers(inputs["farms"], inputs["facilities"]).withColumn("outcome", F.lit("kept"))
+    stored = outputs.rewrite("current_sites", lambda current: sites.upsert_sites(current, changes), initial)
+    return with_position(stored).select("stage", "site_id", "node", "x", "y", "outcome")
 
 
 def resnap_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Folders of Parquet tables: the one that a job reads and the one that it writes."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -72,6 +72,17 @@ class Outputs:
         """Add ``rows`` to the table, and return the whole table as stored."""
         return self._write(table, rows, "append", partition_by)
 
+    def rewrite(self, table: str, change: Callable[[DataFrame], DataFrame], initial: DataFrame) -> DataFrame:
+        """Replace the table, which starts as ``initial``, by ``change`` of it; return it as stored.
+
+        The new rows are complete in a staging table before the old ones go. If a run stops in between, the next
+        goes on from there.
+        """
+        staging = f"{table}_staging"
+        if not self.is_complete(table):
+            return self.replace(table, change(self.read(staging) if self.is_complete(staging) else initial))
+        return self.replace(table, self.replace(staging, change(self.read(table))))
+
     def _write(self, table: str, rows: DataFrame, mode: str, partition_by: Sequence[str]) -> DataFrame:
         writer = rows.write.mode(mode).option("partitionOverwriteMode", "static")
         (writer.partitionBy(*partition_by) if partition_by else writer).parquet(self.path(table))
