@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,10 +37,12 @@ class Salting:
         spark, tally = counts.sparkSession, Observation()
         n_partitions, counts = shuffle_partitions(spark), counts.toDF(*keys, "_count")
         sizeable = counts.observe(tally, F.sum("_count").alias("n_rows")).where(F.col("_count") > crowd_size(spark, 0))
-        largest = sizeable.orderBy(F.desc("_count")).take(2 * n_partitions)
-        limit = crowd_size(spark, tally.get["n_rows"]) if largest else 0
-        crowded = [(*key, min(-(-2 * count // limit), 2 * n_partitions)) for *key, count in largest if count > limit]
-        return cls(keys, spark.createDataFrame(crowded, counts.schema).toDF(*keys, "_copies") if crowded else None)
+        largest = sizeable.orderBy(F.desc("_count")).limit(2 * n_partitions).toArrow()
+        limit = crowd_size(spark, tally.get["n_rows"]) if len(largest) else 0
+        if not len(crowded := largest.filter(pc.field("_count") > limit)):
+            return cls(keys)
+        copies = F.least(F.ceil(2 * F.col("_count") / limit), F.lit(2 * n_partitions))
+        return cls(keys, spark.createDataFrame(crowded, counts.schema).select(*keys, copies.alias("_copies")))
 
     def deal(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
         """Give each of ``rows`` a ``_salt``, by a hash of ``spread_by``."""
