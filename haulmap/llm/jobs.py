@@ -12,6 +12,7 @@ from haulmap.llm.pitman_yor import score_documents
 from haulmap.llm.quality import fit_quality
 from haulmap.llm.secrets import SHAPES, with_secrets
 from haulmap.llm.simhash import near_duplicate_groups
+from haulmap.llm.texts import limit_batches
 from haulmap.llm.tokens import token_pieces
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -24,6 +25,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``documents`` table, with the session set up for long texts."""
+    limit_batches(spark)
+    return read_table(spark, data_dir, "documents")
+
+
 def in_fold(fold: int, n_folds: int) -> Column:
     """Whether a document is in one of ``n_folds`` stable parts of the corpus. One without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
@@ -37,14 +44,14 @@ def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, holding a quarter of them out of training so that it can be measured."""
-    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, 4)
     labelled = fit_languages(docs.where(~held_out)).with_languages(docs)
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
 
 
 def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Score every document as ``labels.quality`` would, holding a fifth of the labels out of training."""
-    docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
+    docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
     held_out, predicted = in_fold(0, 5), (F.col("score") >= threshold).cast("int")
     scored = fit_quality(docs, labels.where(~held_out)).with_scores(docs)
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
@@ -52,7 +59,7 @@ def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3)
 
 def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Give every document its SimHash, in hexadecimal, and the smallest id in its group of near duplicates."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
@@ -66,7 +73,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda at: F.concat_ws(":", at["kind"], at["start"], at["end"])), ",")
 
-    return with_secrets(read_table(spark, data_dir, "documents")).select(
+    return with_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in SHAPES),
         F.sha2(listed(of_kinds(*SHAPES)), 256).alias("base_sha256"),
@@ -76,7 +83,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contamination_report(spark: SparkSession, data_dir: str, min_words: int = 10) -> DataFrame:
     """Tell for every document how many of its words repeat benchmark items, and which items."""
-    docs, benchmark = (read_table(spark, data_dir, table) for table in ("documents", "benchmark"))
+    docs, benchmark = read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark")
     return with_benchmark_overlap(docs, benchmark, min_words=min_words).select(
         "doc_id",
         "n_words",
@@ -90,12 +97,12 @@ def contamination_report(spark: SparkSession, data_dir: str, min_words: int = 10
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Place every piece of every document in a training sequence, with a checksum in place of its ids."""
-    pieces = document_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    pieces = document_pieces(read_documents(spark, data_dir), tokenizer_dir)
     return with_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
 def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document under a language model of the corpus, from which a fifth of them is held out."""
     held_out = in_fold(1, 5)
-    scores = score_documents(read_table(spark, data_dir, "documents"), ~held_out)
+    scores = score_documents(read_documents(spark, data_dir), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulmap.llm.scripts import N_SCRIPTS, ScriptWords
-from haulmap.llm.texts import SLICE_BYTES, per_text, text_slices, whole_text, with_fields
+from haulmap.llm.texts import per_text, text_slices, whole_text, with_fields
 from haulmap.llm.viterbi import best_spans
 from haulmap.runtime.columns import Columns, arrays, nested, run_starts
 from haulmap.runtime.scratch import measured, spill
@@ -28,6 +28,8 @@ MAX_WEIGHTS = 1 << 24
 SMOOTHING = 0.01
 # Scores are whole multiples of this many nats, which makes ties and the search for the best path exact.
 SCORE_UNIT = 1 / 64
+# Texts are worked on as arrays of code points, many times their size, and so in smaller slices than elsewhere.
+CHARACTERS_AT_ONCE = 1 << 20
 RESULT = "lang_pred string, score double, spans array<struct<start: int, end: int, lang: string>>"
 
 
@@ -54,7 +56,7 @@ class LanguageModel:
         language uses support none. A null text or one without letters is ``und`` with score 0 and no span,
         and so is every text if no language was learned.
         """
-        limit = SLICE_BYTES * 8 // max(8, len(self.languages))
+        limit = CHARACTERS_AT_ONCE * 8 // max(8, len(self.languages))
         return with_fields(docs, per_text(partial(self._label, switch_penalty), RESULT, text, limit))
 
     def _word_scores(self, words: ScriptWords, penalty: float) -> np.ndarray:
@@ -129,7 +131,7 @@ def _count_features(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterat
     for batch in batches:
         for lang in pc.unique(batch["lang"]):
             texts, counts = batch["text"].filter(pc.equal(batch["lang"], lang)), np.zeros(n_buckets + N_SCRIPTS)
-            for part in text_slices(texts):
+            for part in text_slices(texts, CHARACTERS_AT_ONCE):
                 words = ScriptWords.of(texts[part])
                 uses = np.bincount(words.codes, minlength=len(words.offsets))
                 counts[n_buckets:] += np.bincount(words.scripts, uses, N_SCRIPTS)

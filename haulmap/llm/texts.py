@@ -1,12 +1,12 @@
 """Handing a column of texts to NumPy in bounded slices, and adding the results to the table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,6 +16,16 @@ from haulmap.runtime.columns import Columns
 
 # The arrays derived from this much text stay within some tens of megabytes.
 SLICE_BYTES = 2 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python two slices at a time, unless its owner has chosen a size.
+
+    Spark's own batches hold ten thousand texts, of which each task keeps several copies outside the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, 2 * SLICE_BYTES)
 
 
 def whole_text(text: Column | str) -> Column:
@@ -30,9 +40,15 @@ def slices(sizes: np.ndarray, limit: int) -> list[slice]:
     return [slice(start, stop) for start, stop in pairwise(borders)]
 
 
-def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
-    """Runs of ``texts`` of about ``limit`` bytes. A longer text is never cut."""
-    return slices(pc.binary_length(texts).to_numpy(), limit)
+def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of ``texts`` of about ``limit`` bytes. A longer text is never cut.
+
+    A worker outlives its task, and each of its allocators would keep the most that it ever held. So Arrow is
+    made to share NumPy's, and what the work on the slices has freed goes back to the system afterwards.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    yield from slices(pc.binary_length(texts).to_numpy(), limit)
+    pa.system_memory_pool().release_unused()
 
 
 def per_text(work: Callable[[pa.Array], Columns], schema: str, text: Column | str, limit: int = SLICE_BYTES) -> Column:

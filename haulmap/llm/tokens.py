@@ -21,7 +21,7 @@ from haulmap.runtime.tasks import map_batches
 
 ID_BYTES = 4
 # A task remembers the ids of this many words at most.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 # Latin, Greek and Cyrillic letters, none of which combine with their neighbours when text is normalised.
 SIMPLE_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x250), *range(0x386, 0x3CF), *range(0x400, 0x482)])))
 PROBE = "It's  a Test,\tof ÜBER-words...\n\n 12 times!"
