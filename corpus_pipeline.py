@@ -14,7 +14,7 @@ from haulmap.llm.language import fit_languages
 from haulmap.llm.packing import with_sequences
 from haulmap.llm.secrets import redact_secrets
 from haulmap.llm.simhash import drop_near_duplicates
-from haulmap.llm.texts import boxed, unboxed
+from haulmap.llm.texts import boxed, limit_batches, unboxed
 from haulmap.runtime.scratch import releasing_shuffles, spill
 
 # A document that quotes other languages at length is still good text; one in which none holds half is not.
@@ -27,17 +27,20 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and texts without letters go. A null ``lang`` only keeps a document out of the training; if no
     document has one, no language is known and all go.
     """
+    limit_batches(spark)
     labelled = fit_languages(docs).with_languages(boxed(docs, text="text"))
     return unboxed(labelled.where(F.col("score") >= MIN_LANGUAGE_SCORE))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, and one of repeated rows."""
+    limit_batches(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out passages of the ``benchmark`` table, and drop documents that consist mostly of them."""
+    limit_batches(spark)
     return _recounted(decontaminate(docs, read_table(spark, sf_dir, "benchmark"), min_words=10))
 
 
@@ -48,6 +51,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a training sequence."""
+    limit_batches(spark)
     pieces = document_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
     placed = with_sequences(pieces, SEQUENCE_LENGTH)
     return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
