@@ -127,7 +127,7 @@ def score_documents(
     salted = salted.withColumn("block", F.col("block") + F.col("_salt") * (n_cells * many_tasks + 1)).drop("_salt")
     answers = step(partial(sampler.score_cell, roots), salted, n_tasks=many_tasks, schema=_tagged(ids))
     schema = StructType([StructField("doc_id", ids), *StructType.fromDDL(SCORES)])
-    by_run = deliver(answers, _add_scores, few_tasks, schema, streamed="scores")
+    by_run = deliver(answers, _add_scores, many_tasks, schema, streamed="scores")
     scores = by_run.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in schema.names[1:]))
     train_tokens = f"{int(totals['tokens'])}L AS train_tokens"
     perplexity = "power(10, -score / n_tokens) AS perplexity"
