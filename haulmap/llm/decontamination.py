@@ -20,7 +20,7 @@ from haulmap.llm.spans import replace_spans
 from haulmap.llm.texts import boxed, text_slices, unboxed, whole_text, with_fields
 from haulmap.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, Words
 from haulmap.operators.ordered import OrderedGroups
-from haulmap.runtime.scratch import spill
+from haulmap.runtime.scratch import release, spill
 
 # The words of LOWER_CASE_WITHOUT_PUNCTUATION, for finding their places in a text.
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
@@ -51,14 +51,16 @@ def with_benchmark_overlap(
     matches nothing, and a null ``item_id`` is reported as an empty string.
 
     A benchmark of more than ``block_bytes`` is matched block by block, in one pass over the documents for
-    each, with the same result.
+    each, with the same result. At most two copies of the documents are stored at a time.
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be positive, and min_coverage above 0 and at most 1")
-    known = F.lit(None).cast(f"struct<{OVERLAP}>")
+    known, superseded = F.lit(None).cast(f"struct<{OVERLAP}>"), []
     for number, items in enumerate(_blocks(benchmark, block_bytes)):
         if number:
             docs, known = spill(docs), F.when(F.col("n_hit") > 0, F.struct(*StructType.fromDDL(OVERLAP).names))
+            release(*superseded)
+            superseded = [docs]
         docs = with_fields(docs, _Matcher.of(items, min_words, min_coverage).overlap(whole_text(text), known))
     return docs
 

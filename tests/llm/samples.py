@@ -3,10 +3,14 @@
 import random
 import re
 import string
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulmap.runtime.scratch import shared_folder
 from tests.support.inputs import frame
 
 ODD_TEXTS = [
@@ -51,3 +55,9 @@ def documents(spark: SparkSession, texts, ids=None) -> DataFrame:
 def with_clashes(table: DataFrame, *names: str) -> DataFrame:
     """``table`` with further columns: ``names``, an awkward one, and some that operators use for themselves."""
     return table.withColumns({name: F.lit("kept") for name in (*names, "row", "_salt", "count", "odd.name")})
+
+
+def stored_corpora(spark: SparkSession) -> set[Path]:
+    """The session's scratch tables that hold documents."""
+    parts = Path(urlparse(shared_folder(spark)).path).glob("table-*/*.parquet")
+    return {part.parent for part in parts if {"doc_id", "text"} <= set(pq.read_schema(part).names)}

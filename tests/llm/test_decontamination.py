@@ -6,7 +6,7 @@ import pytest
 
 from haulmap.llm import jobs
 from haulmap.llm.decontamination import decontaminate, with_benchmark_overlap
-from tests.llm.samples import ODD_TEXTS, documents, plain_words, prose, with_clashes
+from tests.llm.samples import ODD_TEXTS, documents, plain_words, prose, stored_corpora, with_clashes
 from tests.support.compare import rows
 from tests.support.inputs import frame
 
@@ -54,6 +54,14 @@ def test_leaks_are_cut_out_and_mostly_leaked_documents_go(spark):
     assert rows(with_benchmark_overlap(docs, benchmark), "longest_match")[-3:] == [(0,), (15,), (15,)]
 
 
+def test_many_blocks_of_items_leave_one_stored_copy_of_the_documents(spark):
+    items, before = [(n, f"item number {n}") for n in range(4)], stored_corpora(spark)
+    docs = documents(spark, ["item number 0 and item number 3", "item number 1", "clean"])
+    found = with_benchmark_overlap(docs, frame(spark, items, ITEMS), block_bytes=15)
+    assert rows(found, "doc_id", "n_hit") == [(0, 6), (1, 3), (2, 0)]
+    assert len(stored_corpora(spark) - before) == 1
+
+
 def test_empty_tables(spark):
     assert rows(decontaminate(documents(spark, ["a", None]), frame(spark, [], ITEMS))) == [(0, "a"), (1, None)]
     assert decontaminate(documents(spark, []), frame(spark, [(1, "a")], ITEMS)).collect() == []
