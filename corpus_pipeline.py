@@ -15,7 +15,7 @@ from haulmap.llm.packing import with_sequences
 from haulmap.llm.secrets import redact_secrets
 from haulmap.llm.simhash import drop_near_duplicates
 from haulmap.llm.texts import boxed, limit_batches, unboxed
-from haulmap.runtime.scratch import releasing_shuffles, spill
+from haulmap.runtime.scratch import release, releasing_shuffles, spill
 
 # A document that quotes other languages at length is still good text; one in which none holds half is not.
 MIN_LANGUAGE_SCORE = 0.5
@@ -67,11 +67,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``; each one's result is stored in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's ``documents``.
+
+    Each one's result is stored in the shared folder, and stays there until the next one's is complete.
+    """
+    docs, superseded = read_table(spark, sf_dir, "documents"), []
     with releasing_shuffles(spark):
         for _, stage in STAGES:
             docs = spill(stage(spark, docs, sf_dir))
+            release(*superseded)
+            superseded = [docs]
     return docs
 
 
