@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.samples import prose, with_clashes
+from tests.llm.samples import prose, stored_corpora, with_clashes
 from tests.llm.test_packing import tokenizer_path
 from tests.support.compare import rows
 from tests.support.inputs import arrow_table
@@ -47,7 +47,9 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
 
 @pytest.mark.parametrize(("texts", "cleaned"), [(TEXTS, CLEANED), ({}, {})], ids=["documents", "empty"])
 def test_a_run_packs_the_cleaned_texts(spark, tmp_path, texts, cleaned):
+    before = stored_corpora(spark)
     packed = corpus_pipeline.run(spark, write_tables(tmp_path, texts)).collect()
+    assert stored_corpora(spark) == before and (tmp_path / "documents.parquet").exists()
     tokenizer = Tokenizer.from_file(tokenizer_path())
     expected = {doc_id: [*tokenizer.encode(text).ids, 1] for doc_id, text in cleaned.items()}
     assert {row.doc_id: np.frombuffer(row.ids, "<u4").tolist() for row in packed} == expected
