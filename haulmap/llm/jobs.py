@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulmap.llm.decontamination import with_benchmark_overlap
+from haulmap.llm.importance import fit_importance, with_draws
 from haulmap.llm.language import fit_languages
+from haulmap.llm.merkle import Manifest, build_manifest
+from haulmap.llm.ordered_packing import pack_in_order
 from haulmap.llm.packing import with_sequences
 from haulmap.llm.pitman_yor import score_documents
 from haulmap.llm.quality import fit_quality
@@ -14,10 +17,13 @@ from haulmap.llm.secrets import SHAPES, with_secrets
 from haulmap.llm.simhash import near_duplicate_groups
 from haulmap.llm.texts import limit_batches
 from haulmap.llm.tokens import token_pieces
+from haulmap.llm.window_cuts import CutRules
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SEQUENCE_LENGTH = 4096
+BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -106,3 +112,41 @@ def document_perplexities(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = in_fold(1, 5)
     scores = score_documents(read_documents(spark, data_dir), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def resampled_documents(
+    spark: SparkSession, data_dir: str, share: float = 0.25, min_words: int = 20, seed: int = 7
+) -> DataFrame:
+    """Weigh every document by its likeness to ``benchmark``, and rank the ``share`` drawn from those long enough."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    weighted = fit_importance(docs, read_table(spark, data_dir, "benchmark")).with_weights(docs).drop("text")
+    drawn = with_draws(weighted, share, F.col("n_words") >= min_words, seed)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def write_manifest(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """Store the Merkle manifest of ``documents`` in the new folder ``manifest_dir``, and return every proof."""
+    build_manifest(read_table(spark, data_dir, "documents"), MANIFEST_FIELDS).save(manifest_dir)
+    return Manifest.load(spark, manifest_dir).audit()
+
+
+def check_manifest(spark: SparkSession, data_dir: str, manifest_dir: str) -> DataFrame:
+    """Tell for every document of a stored manifest whether ``documents`` still holds it unchanged."""
+    return Manifest.load(spark, manifest_dir).audit(read_table(spark, data_dir, "documents"))
+
+
+def audit_report(original: DataFrame, copy: DataFrame) -> DataFrame:
+    """Audit a ``copy`` of the documents against the manifest of the ``original``, with a digest for each proof."""
+    audited = build_manifest(original, MANIFEST_FIELDS).audit(copy)
+    proof = F.sha2(F.array_join("proof", ""), 256).alias("proof_sha256")
+    return audited.select("doc_id", "leaf", "subroot", "root", proof, "folded_root", "verified")
+
+
+def pieces_in_order(
+    spark: SparkSession, data_dir: str, capacity: int = 2048, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack the documents in the order of their ids, cut between sentences, with a checksum for each piece's ids."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], BYTE_TOKENIZER_FILE)
+    pieces = pack_in_order(read_documents(spark, data_dir), path, END_OF_DOCUMENT, CutRules(capacity))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
