@@ -16,7 +16,11 @@ from haulmap import jobs
 from haulmap.runtime.scratch import scratch_scope
 from haulmap.runtime.session import RECOMMENDED_SETTINGS
 
-REQUIRED_ARGUMENTS = {"data_dir": "the folder of input tables", "url": "the JDBC address of the database"}
+REQUIRED_ARGUMENTS = {
+    "data_dir": "the folder of input tables",
+    "url": "the JDBC address of the database",
+    "dump": "a Parquet table with geometry in extended well-known binary, as bytes or in hexadecimal",
+}
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:

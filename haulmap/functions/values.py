@@ -1,7 +1,7 @@
 """Rules for cleaning single values."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,11 +16,28 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` evaluated once. Inside a lambda, Spark would evaluate it at every use."""
+    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+
+
 def array_literal(numbers: Iterable[float], element_type: str) -> str:
     """SQL for a long array of numbers that folds to one constant, without a plan node per element."""
     return f"cast(split('{','.join(map(repr, numbers))}', ',') AS array<{element_type}>)"
 
 
+def count_up_to(numbers: Sequence[int], limit: Column) -> Column:
+    """How many of the sorted whole ``numbers`` are at most ``limit``, by binary search; 0 for null."""
+    if not numbers:
+        return F.lit(0)
+    listed, strides = F.expr(array_literal(numbers, "bigint")), [2**k for k in range(len(numbers).bit_length())][::-1]
+
+    def advance(found: Column, stride: Column) -> Column:
+        return F.when(F.get(listed, found + stride - 1) <= limit, found + stride).otherwise(found)
+
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
 def is_finite(value: Column | str) -> Column:
     """False for null, NaN and both infinities. Spark sorts NaN above infinity."""
     value = as_column(value)

@@ -6,13 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from haulmap.functions.geometry import is_located, make_point
-from haulmap.functions.values import as_column
+from haulmap.functions.values import as_column, is_finite, let
 
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _PAIR = rf"\s*+{_NUMBER}\s++{_NUMBER}\s*+"
 _MEMBER = rf"\A(?:{_PAIR}|\s*+\({_PAIR}\)\s*+)\z"
 _BODY = rf"(?is)\A\s*+(?:MULTIPOINT\s*+\(|POINT\s*+\((?={_PAIR}\)))(.*)\)\s*+\z"
 _EMPTY = r"(?i)\A\s*+(?:MULTI)?POINT\s++EMPTY\s*+\z"
+_EMPTY_MEMBER = r"(?i)\A\s*+EMPTY\s*+\z"
 
 
 def plain_decimal(number: Column) -> Column:
@@ -53,22 +54,22 @@ def is_empty_point_text(text: Column | str) -> Column:
 def points_from_text(text: Column | str, strict: bool = True) -> Column:
     """The points of a two-dimensional ``POINT`` or ``MULTIPOINT``; null for any other text.
 
-    Unless ``strict``, a member that is ``EMPTY`` or unreadable keeps its place with null coordinates,
-    and an empty geometry has no members, which makes this the inverse of ``multipoint_text``.
+    Unless ``strict``, a member that is ``EMPTY`` keeps its place with null coordinates, and an empty
+    geometry has no members, which makes this the inverse of ``multipoint_text``.
     Members are matched one by one, so a geometry of any length cannot exhaust the matcher's stack.
     """
 
     def decode(member: Column) -> Column:
         numbers = F.regexp_extract_all(member, F.lit(_NUMBER), 0)
-        return F.when(member.rlike(_MEMBER), numbers.cast("array<double>"))
-
-    pairs = F.transform(F.split(F.regexp_extract(text, _BODY, 1), ","), decode)
-    points = F.transform(pairs, lambda pair: make_point(pair[0], pair[1]))
-    if not strict:
-        return F.when(is_empty_point_text(text), F.array()).otherwise(points)
-    # Filtering a one-element array tests the points without decoding them a second time.
-    valid = F.filter(F.array(points), lambda found: F.forall(found, lambda p: is_located(p.x, p.y)))
-    return F.get(valid, 0)
+        pair = F.when(member.rlike(_MEMBER), numbers.cast("array<double>"))
+        return pair if strict else pair.when(member.rlike(_EMPTY_MEMBER), F.array())
+
+    def as_points(pairs: Column) -> Column:
+        is_valid = F.forall(pairs, lambda pair: pair.isNotNull() & F.forall(pair, is_finite))
+        return F.when(is_valid, F.transform(pairs, lambda pair: make_point(F.get(pair, 0), F.get(pair, 1))))
+
+    points = let(F.transform(F.split(F.regexp_extract(text, _BODY, 1), ","), decode), as_points)
+    return points if strict else F.when(is_empty_point_text(text), F.array()).otherwise(points)
 
 
 def first_point_of_text(text: Column | str) -> Column:

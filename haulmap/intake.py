@@ -1,18 +1,30 @@
-"""The two ways in which new sites are stored: submitted coordinates and layers delivered as text."""
+"""The ways in which new sites are stored: submitted coordinates, and layers delivered as text or in binary."""
 
 import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulmap.functions.geometry import with_srid
-from haulmap.plans.sites import Snapper, as_sites, decode_features, site_layers, validate_submissions
+from haulmap.functions.geometry import DEFAULT_SRID, with_srid
+from haulmap.plans.sites import (
+    Snapper,
+    as_sites,
+    decode_binary_sites,
+    decode_features,
+    describe_points,
+    site_layers,
+    validate_submissions,
+)
 from haulmap.runtime.scratch import materialize
+from haulmap.runtime.threads import together
+from haulmap.sources.schemas import set_aside
 from haulmap.sources.tables import Inputs, Outputs
 
 SITE_LAYERS = "site_layers"
 REJECTED_SUBMISSIONS = "rejected_submissions"
 REJECTED_FEATURES = "rejected_features"
+IMPORTED_SITES = "imported_sites"
+REJECTED_SITES = "rejected_sites"
 
 
 def register_submissions(inputs: Inputs, outputs: Outputs) -> tuple[DataFrame, DataFrame]:
@@ -40,3 +52,23 @@ def import_features(inputs: Inputs, outputs: Outputs) -> tuple[DataFrame, DataFr
     decoded = materialize(decode_features(inputs.feed("layer_features")))
     rejected = outputs.replace(REJECTED_FEATURES, decoded.where("status != 'ok'").drop("geom"))
     return with_srid(decoded.where("status = 'ok'").select("feature_id", "stage", "geom")), rejected
+
+
+def import_binary_sites(dump: DataFrame, outputs: Outputs, encoded: str, srid: int = DEFAULT_SRID) -> DataFrame:
+    """Decode the binary geometry in the column ``encoded`` once, and store each row as accepted or as rejected.
+
+    Accepted rows get ``geom`` and ``srid`` in its place, and rejected ones keep it, with their ``status``. Returns
+    every row with its status and, if accepted, the number, the first and the mean of its points. A column that has
+    one of these names keeps its values as ``input_<name>``.
+    """
+    place = dump.columns.index(encoded)
+    for name in ("status", "geom", "srid", "n_points", "x", "y", "mean_x", "mean_y"):
+        dump = set_aside(dump, name)
+    decoded = materialize(decode_binary_sites(dump, dump.columns[place], srid))
+    accepted = with_srid(decoded.where("status = 'ok'").drop("status", dump.columns[place]), srid)
+    together(
+        outputs.spark,
+        lambda: outputs.replace(IMPORTED_SITES, accepted),
+        lambda: outputs.replace(REJECTED_SITES, decoded.where("status != 'ok'").drop("geom")),
+    )
+    return describe_points(decoded, *(f"`{name}`" for name in dump.columns), "status")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulmap.functions.geometry import with_position
-from haulmap.intake import import_features, register_submissions
+from haulmap.functions.geometry import DEFAULT_SRID, with_position
+from haulmap.intake import import_binary_sites, import_features, register_submissions
 from haulmap.plans import quality, sites
 from haulmap.plans.sites import Snapper
 from haulmap.sources.tables import Inputs, Outputs
@@ -72,6 +72,13 @@ def import_point_layers(spark: SparkSession, data_dir: str, out_dir: str | None
     return sites.describe_features(stored).unionByName(verdicts, allowMissingColumns=True)
 
 
+def import_geometry_dump(
+    spark: SparkSession, dump: str, encoded: str = "geom", srid: int = DEFAULT_SRID, out_dir: str | None = None
+) -> DataFrame:
+    """Decode a point layer dumped from a spatial database, store the good rows, and return each row's status."""
+    return import_binary_sites(spark.read.parquet(dump), Outputs(spark, out_dir), encoded, srid)
+
+
 def duplicate_farm_groups(spark: SparkSession, data_dir: str, radius_m: float = 5.0) -> DataFrame:
     """Group farms registered on practically the same spot, since appending never removes duplicates."""
     return sites.duplicate_farms(Inputs(spark, data_dir)["farms"], radius_m)

@@ -7,6 +7,7 @@ from haulmap.functions.geometry import (
     DEFAULT_SRID,
     distance,
     is_located,
+    located_points,
     make_point,
     single_point_geometry,
     squared_distance,
@@ -15,6 +16,7 @@ from haulmap.functions.geometry import (
     with_srid,
 )
 from haulmap.functions.values import first_fault, folded
+from haulmap.functions.wkb import from_hexadecimal, points_from_binary
 from haulmap.functions.wkt import is_empty_point_text, points_from_text
 from haulmap.operators.lookup import salted_lookup
 from haulmap.operators.nearest import NeighbourIndex
@@ -150,13 +152,39 @@ def decode_features(features: DataFrame, srid: int = DEFAULT_SRID) -> DataFrame:
     return decoded.withColumn("status", status).withColumn("geom", F.expr("if(status = 'ok', geom, NULL)"))
 
 
-def describe_features(features: DataFrame) -> DataFrame:
-    """``feature_id, stage, status``, the count, first and mean of the points in ``geom``, and ``srid``."""
-    described = with_position(features).withColumn("n_points", F.array_size("geom"))
+def decode_binary_sites(sites: DataFrame, encoded: str, srid: int = DEFAULT_SRID) -> DataFrame:
+    """Add ``status`` and, where it is ``ok``, ``geom``, from the bytes or hexadecimal text in ``encoded``.
+
+    The status is the first that applies of ``missing``, ``bad_geometry``, ``bad_srid``, ``empty`` and ``ok``. A
+    missing SRID is taken to be ``srid``. Members that are empty, which is two NaNs, are left out; any other
+    coordinate that is not finite makes the geometry bad.
+    """
+    value, is_text = F.col(f"`{encoded}`"), (encoded, "string") in sites.dtypes
+    found = F.explode(F.array(points_from_binary(from_hexadecimal(value) if is_text else value)))
+    points = F.col("_found.points")
+    is_sound = F.forall(points, lambda at: is_located(at.x, at.y) | (F.isnan(at.x) & F.isnan(at.y)))
+    fault = first_fault(
+        missing=value.isNull(),
+        bad_geometry=points.isNull() | ~is_sound,
+        bad_srid=F.col("_found.srid") != srid,
+        empty=F.size(located_points(points)) == 0,
+    )
+    judged = sites.withColumn("_found", found).withColumn("status", F.coalesce(fault, F.lit("ok")))
+    return judged.withColumn("geom", F.when(F.col("status") == "ok", located_points(points))).drop("_found")
+
+
+def describe_points(layer: DataFrame, *columns: str) -> DataFrame:
+    """``columns``, and the number, the first and the mean of the points in ``geom``."""
+    described = with_position(layer).withColumn("n_points", F.array_size("geom"))
     for axis in "xy":
         total = F.aggregate(f"geom.{axis}", F.lit(0.0), lambda so_far, value: so_far + value)
         described = described.withColumn(f"mean_{axis}", total / F.col("n_points"))
-    return described.select("feature_id", "stage", "status", "n_points", "x", "y", "mean_x", "mean_y", "srid")
+    return described.select(*columns, "n_points", "x", "y", "mean_x", "mean_y")
+
+
+def describe_features(features: DataFrame) -> DataFrame:
+    """``feature_id, stage, status``, the count, first and mean of the points in ``geom``, and ``srid``."""
+    return describe_points(features, "feature_id", "stage", "status", "srid").selectExpr("* EXCEPT (srid)", "srid")
 
 
 def duplicate_farms(farms: DataFrame, radius: float) -> DataFrame:
