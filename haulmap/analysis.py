@@ -4,10 +4,9 @@ import logging
 import re
 import uuid
 from collections.abc import Sequence
-from functools import cached_property, partial, reduce
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from haulmap.functions.geometry import DEFAULT_SRID, with_srid
 from haulmap.operators.grid import Grid
@@ -19,6 +18,7 @@ from haulmap.plans.surfaces import cost_samples
 from haulmap.runtime.scratch import counted, materialize
 from haulmap.runtime.threads import together
 from haulmap.sources import files
+from haulmap.sources.identity import identify
 from haulmap.sources.point_export import read_points, write_points
 from haulmap.sources.rasters import pack_tiles, unpack_tiles
 from haulmap.sources.schemas import set_aside
@@ -43,8 +43,8 @@ class AnalysisRun:
     A run replaces the point export, both farm tables and the raster. It adds its outlines to those of
     earlier runs, as a partition named after ``run_id``. Starting a run again with the same ``run_id``
     reuses its routes and finished outputs and writes only the rest, so nothing is lost or doubled. That is
-    refused if the settings or the content of the input tables have changed. A farm column that an output
-    needs for itself (``total_cost``, ``srid`` or ``wkt``) keeps its values there as ``input_<name>``.
+    refused if the settings have changed, or the names, sizes or times of the input files. A farm column that an
+    output needs for itself (``total_cost``, ``srid`` or ``wkt``) keeps its values there as ``input_<name>``.
 
     Args:
         chain: the input tables and the cost.
@@ -53,6 +53,8 @@ class AnalysisRun:
         raster_size: the surface's number of columns and rows.
         weighting: how the surface is interpolated.
         srid: the label of the coordinate system on all outputs. No coordinate moves.
+        inputs_version: the caller's own name for the state of the inputs, such as a snapshot's id. Only with
+            it can a run on tables that are not files be resumed.
     """
 
     def __init__(
@@ -63,6 +65,7 @@ class AnalysisRun:
         raster_size: tuple[int, int] = (256, 256),
         weighting: Weighting = Weighting(),
         srid: int = DEFAULT_SRID,
+        inputs_version: str | None = None,
     ):
         self.run_id = run_id or uuid.uuid4().hex
         if not re.fullmatch(r"[\w-]+", self.run_id):
@@ -74,6 +77,7 @@ class AnalysisRun:
         self._chain, self._raster_size, self._weighting, self._srid = chain, raster_size, weighting, srid
         rules = chain.cost, tuple(chain.stages), chain.same_node_legs
         self._settings = repr((*rules, tuple(raster_size), weighting, srid))
+        self._inputs_version = inputs_version
 
     def write(self, names: Sequence[str] = OUTPUTS) -> "AnalysisRun":
         """Write those of the named outputs that this run hasn't finished yet, side by side."""
@@ -148,14 +152,7 @@ class AnalysisRun:
 
     @cached_property
     def _inputs(self) -> str:
-        """A checksum of all rows of the input tables, in any order."""
-
-        def row_hashes(table: DataFrame) -> DataFrame:
-            columns = (f"string(`{name}`)" if "map<" in kind else f"`{name}`" for name, kind in table.dtypes)
-            return table.selectExpr(f"xxhash64({', '.join(columns)}) AS row")
-
-        rows = reduce(DataFrame.union, map(row_hashes, (self._chain.edges, self._chain.farms, self._chain.facilities)))
-        return str(rows.agg(F.sum(F.col("row").cast("decimal(38, 0)"))).first()[0])
+        return self._inputs_version or identify(self._chain.edges, self._chain.farms, self._chain.facilities)
 
     @property
     def _own_folder(self) -> str:
