@@ -38,7 +38,7 @@ def declared_schema(table: str) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in COLUMNS[table].items())
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
+def conform(rows: DataFrame, table: str, known_as: str | None = None) -> DataFrame:
     """``rows`` with the required columns of ``table`` widened to their types.
 
     Raises:
@@ -53,7 +53,7 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
         elif found[name] != kind:
             problems.append(f"{name} is {found[name]} instead of {kind}")
     if problems:
-        raise ValueError(f"{table}: {'; '.join(problems)}")
+        raise ValueError(f"{known_as or table}: {'; '.join(problems)}")
     return rows.withColumns(widened) if widened else rows
 
 

@@ -147,7 +147,7 @@ def test_an_existing_database_gets_all_outputs_and_keeps_its_inputs(spark, folde
 def test_a_failed_replacement_leaves_the_table_and_no_staging(spark, monkeypatch):
     store = Database.embedded(spark)
     store.replace("numbers", spark.range(2))
-    monkeypatch.setattr(Database, "_renaming", lambda *_: "a made-up failure after the drop")
+    monkeypatch.setattr(Database, "renaming", lambda *_: "a made-up failure after the drop")
     with pytest.raises(Py4JJavaError):
         store.replace("numbers", spark.range(5))
     assert rows(store.read(spark, "numbers")) == [(0,), (1,)]
