@@ -1,8 +1,8 @@
 """Outline groups of points by their alpha shapes (Edelsbrunner, Kirkpatrick and Seidel, 1983).
 
 Groups that fit in a task are outlined in one step, thousands at a time. A larger group is
-triangulated block by block, and its alpha is read off a spanning forest of the triangles. The task
-that traces its outline sees only the border: the sides that just one kept triangle has.
+triangulated block by block, and its alpha is read off a spanning forest of the triangles. Its border,
+the sides that just one kept triangle has, is put in order across tasks.
 """
 
 from functools import partial
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from haulmap.functions.geometry import MULTIPOLYGON
 from haulmap.operators import delaunay
-from haulmap.operators.components import merge_weights
+from haulmap.operators.borders import assemble, ordered_corners
+from haulmap.operators.components import connected_components, merge_weights
 from haulmap.operators.mesh import ALPHA_SLACK, Mesh
 from haulmap.operators.ordered import OrderedGroups
 from haulmap.operators.spatial_blocks import SpatialBlocks
@@ -91,9 +92,8 @@ def _outline_in_blocks(
         alphas = spill(triangles.select("group", F.lit(float(alpha)).alias("alpha")).distinct())
     is_kept = F.col("radius2") <= F.col("alpha") * (ALPHA_SLACK if alpha is None else 1)
     kept = sides.join(F.broadcast(alphas), "group").where(is_kept).drop("alpha")
-    border = kept.withColumn("n_owners", F.count("*").over(Window.partitionBy(*_undirected()))).where("n_owners = 1")
-    n_tasks = delaunay.merge_tasks(layout, 0, n_groups)
-    outlines = map_whole_groups(border, ["group"], _trace, f"group bigint, geom {MULTIPOLYGON}", n_tasks=n_tasks)
+    area = layout.block("x1", "y1")
+    outlines = assemble(ordered_corners(_border(kept, area, is_connected=alpha is None), area))
 
     counts = (
         triangles.selectExpr("group", "radius2", "true AS is_triangle")
@@ -143,5 +143,12 @@ def _undirected() -> list[Column]:
     return [F.col("group"), F.expr(f"least({ends})"), F.expr(f"greatest({ends})")]
 
 
-def _trace(border: pa.Table) -> Columns:
-    return {"group": np.unique(border["group"]), "geom": Mesh.from_sides(border).outline(np.inf)[2]}
+def _border(sides: DataFrame, area: Column, is_connected: bool) -> DataFrame:
+    """Those of the kept triangles' ``sides`` that only one has, with the ``part`` of the outline that it is in."""
+    owners = Window.partitionBy(*_undirected())
+    sides = sides.withColumns({"a": F.min("patch").over(owners), "b": F.max("patch").over(owners)})
+    if is_connected:
+        return sides.where("a = b").withColumn("part", F.col("group"))
+    sides = materialize(sides)
+    parts = connected_components(sides.where("patch = a").select("a", "b", area.alias("area")))
+    return sides.where("a = b").join(parts.toDF("patch", "part"), "patch")

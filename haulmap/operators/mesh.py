@@ -7,8 +7,8 @@ import pyarrow as pa
 
 from haulmap.operators.components import lowest_connected
 from haulmap.operators.delaunay import opposite_sides
-from haulmap.operators.rings import SIDE, multipolygons
-from haulmap.runtime.columns import arrays, dense_ids, paired
+from haulmap.operators.rings import multipolygons
+from haulmap.runtime.columns import paired
 
 # A chosen alpha also keeps triangles this much larger, so equal circles stand or fall together.
 ALPHA_SLACK = 1 + 1e-9
@@ -28,14 +28,6 @@ class Mesh:
         self.patch_group = np.empty(len(radius2), dtype=np.int64)
         self.patch_group[patch] = group[start]
 
-    @classmethod
-    def from_sides(cls, sides: pa.Table) -> "Mesh":
-        key, patch, radius2, x1, y1, x2, y2 = arrays(sides, "group", "patch", "radius2", *SIDE)
-        group, x, y = np.tile(dense_ids(key)[0], 2), np.append(x1, x2), np.append(y1, y2)
-        ends, first = dense_ids(group, x, y)
-        patch, a_side = dense_ids(patch)
-        return cls(paired(x[first], y[first]), group[first], *ends.reshape(2, -1), patch, radius2[a_side])
-
     def outline(self, alpha: float | None) -> tuple[np.ndarray, np.ndarray, pa.Array]:
         """Each group's alpha, whether each patch is kept, and each group's multipolygon."""
         alphas = self._smallest_alphas() if alpha is None else np.full(self.n_groups, float(alpha))

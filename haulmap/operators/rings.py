@@ -79,6 +79,7 @@ def _rings(start: np.ndarray, end: np.ndarray) -> Iterator[np.ndarray]:
 
 def _nest(rings: list[np.ndarray]) -> list[list[np.ndarray]]:
     """Give each hole to the smallest shell around it."""
+    rings = sorted(rings, key=lambda ring: (ring[0].real, ring[0].imag, ring[1].real, ring[1].imag))
     areas = [((ring[:-1] - ring[0]).conj() * (ring[1:] - ring[0])).imag.sum() for ring in rings]
     parts = [[rings[index]] for index in np.argsort(areas, kind="stable") if areas[index] >= 0]
     holes = [ring for ring, area in zip(rings, areas) if area < 0]
