@@ -42,3 +42,14 @@ def read_record(spark: SparkSession, path: str) -> dict[str, Any] | None:
         return None
     finally:
         stream.close()
+
+
+def write_manifest(spark: SparkSession, folder: str, version: int, **content: Any) -> None:
+    """Publish a folder's next ``version``. Two files take turns, so a writer that stops leaves the one before."""
+    write_record(spark, f"{folder}/_manifest-{version % 2}.json", {"version": version, **content})
+
+
+def read_manifest(spark: SparkSession, folder: str) -> dict[str, Any] | None:
+    """The latest version that was completely published, or ``None``."""
+    written = (read_record(spark, f"{folder}/_manifest-{turn}.json") for turn in (0, 1))
+    return max(filter(None, written), key=lambda manifest: manifest["version"], default=None)

@@ -81,11 +81,7 @@ class KeyedTable:
         return {"number": number, "rows": n_rows}
 
     def _manifest(self) -> dict | None:
-        written = (files.read_record(self._spark, self._manifest_path(version)) for version in (0, 1))
-        return max(filter(None, written), key=lambda manifest: manifest["version"], default=None)
+        return files.read_manifest(self._spark, self._outputs.path(self._name))
 
     def _publish(self, version: int, segments: list[dict]) -> None:
-        files.write_record(self._spark, self._manifest_path(version), {"version": version, "segments": segments})
-
-    def _manifest_path(self, version: int) -> str:
-        return self._outputs.path(f"{self._name}/_manifest-{version % 2}.json")
+        files.write_manifest(self._spark, self._outputs.path(self._name), version, segments=segments)

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from haulmap.runtime.scratch import measured, scratch_scope
+from haulmap.runtime.scratch import counted, scratch_scope
 from haulmap.sources import files
+from haulmap.sources.key_index import KeyIndex
 from haulmap.sources.schemas import declared_schema
 from haulmap.sources.tables import Inputs, Outputs, empty_table
 
 # Takes a micro-batch and its number. Spark repeats a batch that a failure cut short.
 BatchHandler = Callable[[DataFrame, int], None]
+# The keys of stored batches move into the index as soon as this many are waiting.
+BATCHES_PER_INDEXING = 2
 
 
 def follow(
@@ -64,7 +67,7 @@ class BatchLog:
 
     def __init__(self, outputs: Outputs, name: str, schema: str, partition_by: Sequence[str] = ()):
         self._outputs, self._name, self._partition_by = outputs, name, partition_by
-        self._schema = StructType.fromDDL(schema)
+        self._schema, self._index = StructType.fromDDL(schema), KeyIndex(outputs, f"{name}_keys")
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows of a batch, and return them as stored."""
@@ -82,9 +85,28 @@ class BatchLog:
     def unseen(self, messages: DataFrame, key: str, batch_id: int) -> DataFrame:
         """The ``messages`` that no earlier batch stored, once each; copies share their integer ``key``.
 
-        The stored table is the memory, so a copy is recognised however late it comes, and no state
-        grows inside the stream. Only row groups within the batch's range of keys are read.
+        The stored keys are the memory, so a copy is recognised however late it comes, and no state grows inside
+        the stream. Only the latest batch and the index files that could hold one of the keys are opened.
+
+        Raises:
+            ValueError: if later batches are stored, as when a stream is started with a new checkpoint.
         """
-        messages, keys = measured(messages.distinct(), low=f"min({key})", high=f"max({key})")
-        earlier = self.read().where(F.col("batch") < batch_id).where(F.col(key).between(keys["low"], keys["high"]))
-        return messages.join(earlier.select(key), key, "left_anti")
+        first_waiting = self._index.next_batch
+        if batch_id < first_waiting:
+            raise ValueError(f"{self._name} is already past batch {batch_id}; keep the stream's checkpoint with it")
+        # Spark starts a batch only after committing the one before, so earlier ones never change again.
+        waiting = self._keys(key, range(first_waiting, batch_id))
+        if batch_id - first_waiting >= BATCHES_PER_INDEXING:
+            self._index.add(waiting, waiting.count(), batch_id)
+            waiting = waiting.limit(0)
+        messages, n_messages = counted(messages.distinct())
+        if not n_messages:
+            return messages
+        return messages.join(waiting.union(self._index.candidates(messages, F.col(key))), key, "left_anti")
+
+    def _keys(self, key: str, batches: range) -> DataFrame:
+        spark, path, schema = self._outputs.spark, self._outputs.path(self._name), StructType([self._schema[key]])
+        folders = (f"{path}/batch={batch}" for batch in batches)
+        if not (stored := [folder for folder in folders if files.exists(spark, folder)]):
+            return empty_table(spark, schema)
+        return spark.read.schema(schema).option("basePath", path).parquet(*stored).select(key)
