@@ -22,12 +22,15 @@ def supply_chain_analysis(
     cost: str = "haul_cost",
     run_id: str | None = None,
     srid: int = DEFAULT_SRID,
+    farm_store: str | None = None,
 ) -> DataFrame:
     """Route every farm to an exporter, write all five outputs, and return one route per farm node.
 
-    Give the ``run_id`` of a run that stopped to finish it.
+    Give the ``run_id`` of a run that stopped to finish it. If the same farms are analysed more than once, name a
+    ``farm_store``: the first run buckets them there, and the later ones don't shuffle them.
     """
-    return AnalysisRun(SupplyChain.read(spark, data_dir, cost=cost), out_dir, run_id, srid=srid).write().routes
+    chain = SupplyChain.read(spark, data_dir, cost=cost, farm_store=farm_store)
+    return AnalysisRun(chain, out_dir, run_id, srid=srid).write().routes
 
 
 def farm_cost_table(
@@ -77,12 +80,14 @@ def analysis_rerun_by_time(
 ) -> DataFrame:
     """Analyse by haulage cost and then by ``cost`` into the same outputs; return per hub what is stored.
 
-    The second run replaces the farm tables, the export and the raster, while the outlines accumulate.
+    The second run replaces the farm tables, the export and the raster, while the outlines accumulate. Both
+    join the farms from one bucketed copy beside the outputs.
     """
-    by_haulage = SupplyChain.read(spark, data_dir)
+    outputs = Outputs(spark, out_dir)
+    by_haulage = SupplyChain.read(spark, data_dir, farm_store=outputs.path("farms_by_node"))
     by_time = replace(by_haulage, cost=cost)
-    first = AnalysisRun(by_haulage, out_dir).write()
-    run = AnalysisRun(by_time, first.outputs.folder).write()
+    AnalysisRun(by_haulage, outputs.folder).write()
+    run = AnalysisRun(by_time, outputs.folder).write()
     farms = run.read(ASSIGNMENTS).join(run.read(FARM_COSTS), "farm_id").groupBy("hub_node")
     farms = farms.agg(F.count("*").alias("n_farms"), F.sum("total_cost").alias("total_minutes"))
     outlines = run.read(CATCHMENTS).groupBy("hub_node").agg(F.count("*").cast("int").alias("n_outlines"))

@@ -21,12 +21,23 @@ def supply_chain_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return SupplyChain.read(spark, data_dir).find_routes()
 
 
-def cost_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the cheapest path cost from every site node to every exporter, ordered by origin and cost."""
-    matrix = materialize(flows.exporter_costs(SupplyChain.read(spark, data_dir)))
+def cost_matrix(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, overlay_dir: str | None = None
+) -> DataFrame:
+    """Store the cheapest path cost from every site node to every exporter, ordered by origin and cost.
+
+    With an ``overlay_dir``, the network's shortcuts are kept there, and later runs on the same roads reuse them.
+    """
+    matrix = materialize(flows.exporter_costs(SupplyChain.read(spark, data_dir), overlay_dir))
     return Outputs(spark, out_dir).replace("cost_matrix", matrix.orderBy("origin", "cost", "destination"))
 
 
+def vertex_export_options(spark: SparkSession, data_dir: str, overlay_dir: str | None = None) -> DataFrame:
+    """Give every junction its two cheapest exporters, to map which land depends on a single port."""
+    nodes = Inputs(spark, data_dir)["road_vertices"].selectExpr("vertex_id AS node")
+    return flows.export_options(SupplyChain.read(spark, data_dir), nodes, overlay_dir)
+
+
 def routes_by_cost_expression(
     spark: SparkSession, data_dir: str, cost: str = "haul_cost + 4 * travel_min"
 ) -> DataFrame:

@@ -1,11 +1,15 @@
 """Jobs that route the same sites on the network as it could be, or once was."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulmap.plans import scenarios
 from haulmap.plans.chain import SupplyChain
+from haulmap.plans.live_routes import closure_detours
+from haulmap.runtime.scratch import scratch_path
 from haulmap.sources.tables import Inputs
 
 
@@ -28,3 +32,24 @@ def quarterly_farm_costs(spark: SparkSession, data_dir: str, year: int = 2024) -
     updates = Inputs(spark, data_dir).feed("edge_cost_updates")
     routes = scenarios.routes_as_of(SupplyChain.read(spark, data_dir), updates, days)
     return routes.select("as_of", "farm_node", "hub_node", "exporter_node", "total_cost")
+
+
+def road_class_outages(spark: SparkSession, data_dir: str, classes: Sequence[str] = ("ferry", "rail")) -> DataFrame:
+    """List the farm nodes that pay more, change hub or are cut off when one class of roads stops running."""
+    chain = SupplyChain.read(spark, data_dir)
+    closures = {name: chain.edges.where(F.col("road_class") == name) for name in classes}
+    return closure_detours(chain, closures).withColumnRenamed("closure", "road_class")
+
+
+def farm_costs_by_measure(
+    spark: SparkSession,
+    data_dir: str,
+    costs: Sequence[str] = ("haul_cost", "travel_min", "length_m"),
+    farm_store: str | None = None,
+) -> DataFrame:
+    """Give every farm its hub and total under each of several costs, without shuffling the farms for any of them.
+
+    The farms are bucketed once in ``farm_store``, where later runs and other jobs find them again.
+    """
+    chain = SupplyChain.read(spark, data_dir, farm_store=farm_store or scratch_path(spark, "farms"))
+    return scenarios.farm_costs_by_measure(chain, costs)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, replace
 from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -39,15 +40,19 @@ def cost_column(edges: DataFrame, cost: Column | str) -> Column:
     return cost
 
 
-def open_roads(edges: DataFrame, cost: Column | str = "haul_cost") -> DataFrame:
-    """``edge_id, a, b, cost`` with ``a <= b``, for edges with both ends and a finite cost of 0 or more."""
-    roads = edges.where("source_node IS NOT NULL AND target_node IS NOT NULL").select(
+def all_roads(edges: DataFrame, cost: Column | str = "haul_cost") -> DataFrame:
+    """``edge_id, a, b, cost`` with ``a <= b``, for edges with both ends. The cost of a closed one is null."""
+    return edges.where("source_node IS NOT NULL AND target_node IS NOT NULL").select(
         "edge_id",
         F.expr("bigint(least(source_node, target_node)) AS a"),
         F.expr("bigint(greatest(source_node, target_node)) AS b"),
         open_cost(cost_column(edges, cost)).alias("cost"),
     )
-    return roads.where("cost IS NOT NULL")
+
+
+def open_roads(edges: DataFrame, cost: Column | str = "haul_cost") -> DataFrame:
+    """Those of ``all_roads`` that have a finite cost of 0 or more."""
+    return all_roads(edges, cost).where("cost IS NOT NULL")
 
 
 def cheapest_links(roads: DataFrame) -> DataFrame:
@@ -63,17 +68,21 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr(directions, "* EXCEPT (a, b)")
 
 
-def divide_links(links: DataFrame, positions: DataFrame | None, n_copies: int = 1) -> tuple[DataFrame, int]:
+def divide_links(
+    links: DataFrame, positions: DataFrame | None, n_copies: int = 1, fewest: bool = False
+) -> tuple[DataFrame, int]:
     """Add ``block`` to ``edge_id, a, b, cost`` so that blocks are compact and even; also returns their number.
 
     ``positions`` holds ``vertex_id, x, y``, once per vertex. It only decides which links are worked
     on together, never a result, so it may be rough, incomplete or absent. If it leaves too many links
     unplaced, all positions are derived from the links themselves. ``n_copies`` tells how many variants
-    of one network ``links`` holds.
+    of one network ``links`` holds. Unless the ``fewest`` blocks that fit in tasks are asked for, a modest
+    network is divided further, to use idle cores.
     """
     spark, tally = links.sparkSession, {"links": "count(*)", "unplaced": "count_if(x IS NULL)"}
     placed, counts = measured(_place_links(links, positions), **tally)
-    n_blocks = task_count(spark, counts["links"] // n_copies)
+    n_links = counts["links"] // n_copies
+    n_blocks = max(1, ceil(n_links / task_rows(spark))) if fewest else task_count(spark, n_links)
     tolerated = UNPLACED_SHARE * min(task_rows(spark), counts["links"]) if n_blocks > 1 else counts["links"]
     if tolerated < counts["unplaced"] < counts["links"]:
         placed, counts = measured(_borrow_positions(placed), **tally)

@@ -7,13 +7,13 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from haulmap.runtime.columns import arrays, runs
+from haulmap.runtime.columns import arrays, dense_ids, runs
 
 # Searches run side by side while their label table stays below this many entries.
 TABLE_ENTRIES = 2_000_000
 # Bounds only save work, so a block stores them for no more searches than this.
 MAX_BOUNDED_SEARCHES = 16
-_NO_SOURCE = np.iinfo(np.int64).max
+NO_SOURCE = np.iinfo(np.int64).max
 
 
 class Labels(NamedTuple):
@@ -39,6 +39,12 @@ class Labels(NamedTuple):
         repeated = pd.DataFrame(dict(enumerate([both.search, both.node, *both.rank]))).duplicated()
         return self.take(~repeated.to_numpy()[len(other.node) :])
 
+    def among(self, other: "Labels") -> np.ndarray:
+        """Which of these labels, distinct or not, are found in ``other``."""
+        both = Labels.concat([other, self])
+        theirs, mine = np.split(dense_ids(both.search, both.node, *both.rank)[0], [len(other.node)])
+        return np.isin(mine, theirs)
+
     def matches(self, keys: pa.Table) -> np.ndarray:
         """Which labels have their ``node``, and ``search`` if it is a column, among ``keys``."""
         mine, theirs = 0, 0
@@ -102,7 +108,7 @@ class BlockSearch:
             offered, place = np.unique(place, return_inverse=True)
             nodes, ceiling = nodes[offered], ceiling[offered]
         n_lanes = min(len(searches), max(1, TABLE_ENTRIES // (len(nodes) * self.keep)))
-        table = _LabelTable(np.tile(ceiling, n_lanes), self.keep, len(offers.rank))
+        table = LabelTable(np.tile(ceiling, n_lanes), self.keep, len(offers.rank))
         for first in range(0, len(searches), n_lanes):
             batch = (lane >= first) & (lane < first + n_lanes)
             slot, rank = (lane[batch] - first) * len(nodes) + place[batch], _take(offers.rank, batch)
@@ -126,7 +132,7 @@ class BlockSearch:
         return slot[label] + self.stride[arc], onward
 
 
-class _LabelTable:
+class LabelTable:
     """For every slot, a node in one search, its best ``keep`` labels from different sources.
 
     A vacant entry holds the slot's ceiling as its cost, so dearer labels never get in.
@@ -135,13 +141,20 @@ class _LabelTable:
     def __init__(self, ceiling: np.ndarray, keep: int, n_fields: int):
         self.ceiling, self.keep = ceiling, keep
         self.rank = [np.repeat(ceiling, keep)]
-        self.rank += [np.full(len(ceiling) * keep, _NO_SOURCE) for _ in range(n_fields - 1)]
+        self.rank += [np.full(len(ceiling) * keep, NO_SOURCE) for _ in range(n_fields - 1)]
         self.lowest = np.empty(len(ceiling))
         self.winner = np.empty(len(ceiling), dtype=np.int64)
         self.used = []
 
-    def offer(self, slot: np.ndarray, rank: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """Enter each slot's cheapest useful label. Returns those entered and the other useful ones."""
+    @classmethod
+    def holding(cls, rank: list[np.ndarray], keep: int) -> "LabelTable":
+        """A table without ceilings that works in place on the ``rank`` of an earlier one."""
+        table = cls(np.full(len(rank[0]) // keep, np.inf), keep, 1)
+        table.rank = rank
+        return table
+
+    def improvements(self, slot: np.ndarray, rank: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the labels would get in, and the entry that each would replace."""
         last = slot * self.keep + (self.keep - 1)
         useful = np.flatnonzero(rank[0] <= self.rank[0][last])
         last, source = last[useful], rank[1][useful]
@@ -149,8 +162,11 @@ class _LabelTable:
         for back in range(1, self.keep):
             entry = np.where(self.rank[1][last - back] == source, last - back, entry)
         better = _precedes(_take(rank, useful), _take(self.rank, entry))
-        useful, entry = useful[better], entry[better]
+        return useful[better], entry[better]
 
+    def offer(self, slot: np.ndarray, rank: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Enter each slot's cheapest useful label. Returns those entered and the other useful ones."""
+        useful, entry = self.improvements(slot, rank)
         slot, cost = slot[useful], rank[0][useful]
         self.lowest[slot] = cost
         np.minimum.at(self.lowest, slot, cost)
@@ -162,7 +178,7 @@ class _LabelTable:
 
     def _enter(self, slot: np.ndarray, entry: np.ndarray, rank: list[np.ndarray]) -> None:
         """Overwrite ``entry``, then move the new label forward until its slot is in order again."""
-        self.used.append(slot[self.rank[1][slot * self.keep] == _NO_SOURCE])
+        self.used.append(slot[self.rank[1][slot * self.keep] == NO_SOURCE])
         for stored, value in zip(self.rank, rank):
             stored[entry] = value
         for _ in range(self.keep - 1):
@@ -176,9 +192,9 @@ class _LabelTable:
         """Remove and return all labels, at a cost in line with their number, not the table's size."""
         slots, self.used = np.sort(np.concatenate(self.used)), []
         entry = (slots[:, None] * self.keep + np.arange(self.keep)).ravel()
-        entry = entry[self.rank[1][entry] != _NO_SOURCE]
+        entry = entry[self.rank[1][entry] != NO_SOURCE]
         slot, rank = entry // self.keep, _take(self.rank, entry)
-        self.rank[0][entry], self.rank[1][entry] = self.ceiling[slot], _NO_SOURCE
+        self.rank[0][entry], self.rank[1][entry] = self.ceiling[slot], NO_SOURCE
         return slot, rank
 
 

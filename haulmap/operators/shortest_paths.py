@@ -48,6 +48,7 @@ def cheapest_sources(
     ceilings: DataFrame | None = None,
     trace: bool = False,
     batch_size: int | None = None,
+    n_batches: int | None = None,
 ) -> DataFrame:
     """Label nodes with their ``keep`` cheapest sources, ties to the lowest source.
 
@@ -62,13 +63,16 @@ def cheapest_sources(
         trace: also record each path's ``hops`` and its next node toward the source, ``via``. Among
             equally cheap paths the one with the fewest hops wins, then the lowest ``via``.
         batch_size: where every source is a search of its own, the most searches that share a task.
+        n_batches: in place of that, the number of batches that ``sources`` assigns itself, as ``batch`` from 0.
 
     Returns:
         ``scenario, search, node, labels``, the labels being ``struct<cost, source>``, best first, and
         with ``trace`` also the node's lowest ``block``. Nodes that no link touches have no row.
     """
     fields = ("cost", "source", "hops", "via") if trace else ("cost", "source")
-    rules, (sources, n_batches) = _Rules(keep, budget, fields, network.n_blocks), _batched(network, sources, batch_size)
+    rules = _Rules(keep, budget, fields, network.n_blocks)
+    if n_batches is None:
+        sources, n_batches = _batched(network, sources, batch_size)
     tables = {"packed": network.blocks}
     if ceilings is not None:
         tables["ceilings"] = BlockTable.of(network.locate(ceilings), network.n_blocks)

@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from haulmap.operators.lookup import Salting, crowd_size
 from haulmap.operators.network import Network, cost_column, open_roads
+from haulmap.operators.shortcuts import Overlay
 from haulmap.plans.routing import STAGES, chain_legs, cheapest_legs, check_stages
-from haulmap.runtime.scratch import measured, spill
+from haulmap.runtime.scratch import materialize, measured, spill
 from haulmap.runtime.tasks import across_cores
 from haulmap.runtime.threads import together
+from haulmap.sources.bucketed_table import BucketedTable
+from haulmap.sources.identity import identify
 from haulmap.sources.schemas import conform, set_aside
 from haulmap.sources.tables import Inputs
 
@@ -36,6 +39,8 @@ class SupplyChain:
         cost: a column of ``edges``, or a SQL formula or expression over its columns.
         stages: the stages to pass, in order.
         same_node_legs: whether a site may ship to a facility on its own node, at no cost.
+        farm_store: a folder for a copy of the farms, bucketed by node. The first analysis of these farms makes
+            it, and later ones neither count nor shuffle them again.
 
     Raises:
         ValueError: if a required column, the cost or the stages are wrong. Nothing has run by then.
@@ -48,6 +53,7 @@ class SupplyChain:
     cost: Column | str = "haul_cost"
     stages: Sequence[str] = STAGES
     same_node_legs: bool = False
+    farm_store: str | None = None
 
     def __post_init__(self):
         for name, table in (("edges", "road_edges"), ("farms", "farms"), ("facilities", "facilities")):
@@ -103,9 +109,19 @@ class SupplyChain:
         """Other sites on this chain's network, which is laid out only once for both."""
         return replace(self, farms=farms, facilities=facilities)._knowing(network=self.network)
 
-    def with_edges(self, edges: DataFrame, network: Network) -> "SupplyChain":
-        """Other roads, laid out as ``network``, under this chain's sites, which are counted only once for both."""
-        return replace(self, edges=edges)._knowing(network=network, _census=self._census)
+    def with_edges(self, edges: DataFrame) -> "SupplyChain":
+        """Other roads under this chain's sites, which are counted only once for both."""
+        return replace(self, edges=edges)._knowing(_census=self._census)
+
+    def overlay(self, folder: str | None = None) -> Overlay:
+        """The network's shortcuts. They are kept in ``folder``, if given, and built only for roads or costs new to it."""
+        if folder is None:
+            return Overlay.build(self.network)
+        path = f"{folder}/overlay-{identify(self.roads)[:16]}"
+        if not (overlay := Overlay.load(self.edges.sparkSession, path)):
+            overlay = Overlay.build(self.network)
+            overlay.save(path)
+        return overlay
 
     def routes_by_scenario(self, *edges: DataFrame) -> DataFrame:
         """The routes on each of several edge tables, numbered by ``scenario`` from 0, in one search."""
@@ -114,8 +130,7 @@ class SupplyChain:
 
     def join_farms(self, by_node: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
         """``farm_id``, ``node`` and ``columns`` of each farm, with the row of ``by_node`` for its ``node``."""
-        farms = self.farms.select("farm_id", "node", *(f"`{name}`" for name in columns))
-        return self._census.salting.join(farms, by_node, "farm_id", how)
+        return self._joined(by_node, ["farm_id", "node", *(f"`{name}`" for name in columns)], how)
 
     def routed_farms(self, *columns: str) -> DataFrame:
         """``farm_id`` and ``columns`` of each farm that has a route, with the route's columns."""
@@ -129,9 +144,11 @@ class SupplyChain:
     @property
     def farm_costs(self) -> DataFrame:
         """Every column of the farms that have a route, and ``total_cost``; their own of that name is set aside."""
-        farms, totals = set_aside(self.farms, "total_cost"), self.routes.selectExpr("farm_node AS node", "total_cost")
-        costed = self._census.salting.join(farms, totals, "farm_id")
-        return across_cores(costed.select(*(f"`{name}`" for name in farms.columns), "total_cost"), self._census.n_farms)
+        names = set_aside(self.farms, "total_cost").columns
+        renamed = [F.col(f"`{old}`").alias(new) for old, new in zip(self.farms.columns, names)]
+        costed = self._joined(self.routes.selectExpr("farm_node AS node", "total_cost"), renamed)
+        costed = costed.select(*(f"`{name}`" for name in names), "total_cost")
+        return costed if self.farm_store else across_cores(costed, self._census.n_farms)
 
     @property
     def assignments(self) -> DataFrame:
@@ -143,6 +160,11 @@ class SupplyChain:
         """The routes with ``n_farms``, for results that need the farms' number but not their rows."""
         return self.routes.join(self.nodes_of("farm").toDF("farm_node", "n_farms"), "farm_node")
 
+    def _joined(self, by_node: DataFrame, columns: Sequence[Column | str], how: str = "inner") -> DataFrame:
+        if self._census.buckets:
+            return self._census.buckets.join(by_node, columns, how)
+        return self._census.salting.join(self.farms.select(*columns), by_node, "farm_id", how)
+
     def _knowing(self, **results) -> "SupplyChain":
         """Fill in cached results of this new chain that are already at hand."""
         vars(self).update(results)
@@ -155,6 +177,11 @@ class SupplyChain:
 
     @cached_property
     def _census(self) -> "_Census":
+        if self.farm_store:
+            stored = BucketedTable.of(self.farms, self.farm_store, "node", spread_by="farm_id")
+            later = _site_counts(self.farms.limit(0), self.facilities)
+            counts = later.union(stored.counts.selectExpr("'farm'", "node", "n_rows")).where("node IS NOT NULL")
+            return _Census(materialize(counts), stored.n_rows, stored.salting, stored)
         of_farms = "if(stage = 'farm', n_sites, 0)"
         tally = {"farms": f"coalesce(sum({of_farms}), 0)", "most": f"coalesce(max({of_farms}), 0)"}
         counts, found = measured(_site_counts(self.farms, self.facilities), **tally)
@@ -168,6 +195,7 @@ class _Census(NamedTuple):
     terminals: DataFrame
     n_farms: int
     salting: Salting
+    buckets: BucketedTable | None = None
 
 
 def stage_nodes(farms: DataFrame, facilities: DataFrame) -> DataFrame:

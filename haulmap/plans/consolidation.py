@@ -2,14 +2,15 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulmap.operators.ordered import OrderedGroups
 from haulmap.plans.chain import SupplyChain
-from haulmap.plans.hubs import hub_options, options_from
-from haulmap.plans.routing import FIRST_LEG, chain_legs, leg_choices
-from haulmap.runtime.scratch import counted, materialize, release, spill
+from haulmap.plans.live_routes import LiveRoutes
+from haulmap.plans.routing import FIRST_LEG, chain_legs, cheapest_legs
+from haulmap.runtime.scratch import counted, materialize, measured, spill
+from haulmap.runtime.threads import together
 
 CLOSING_ORDER = ("stranded", "loss", "merit", "hub_node")
 
@@ -20,7 +21,7 @@ def consolidate_hubs(chain: SupplyChain, keep_share: float) -> DataFrame:
     Each step routes the farms to their two cheapest open hubs, and ranks the hubs by the farms that closing
     one would strand, then by the cost that it would add, and then with the dearest onward chain first. Among
     the best, half as many as still have to close, those close that trade no farms with a better one. All
-    others are judged again in the next step.
+    others are judged again in the next step, after the paths have been repaired around the closed hubs.
 
     Returns:
         ``hub_node, is_kept``, and each hub's routed farms and their summed totals before and after:
@@ -28,41 +29,55 @@ def consolidate_hubs(chain: SupplyChain, keep_share: float) -> DataFrame:
     """
     if not 0 < keep_share <= 1:
         raise ValueError(f"the share of hubs to keep must be above 0 and at most 1, not {keep_share}")
-    before, later_legs = hub_options(chain, 2)
-    hubs, n_open = counted(chain.nodes_of("hub").selectExpr("node AS hub_node"))
-    onward = chain_legs(later_legs, chain.stages[1:], first_leg=2).selectExpr("hub_node", "-total_cost AS merit")
-    n_to_keep, kept, options = math.ceil(n_open * keep_share), hubs.join(onward, "hub_node", "left"), before.select("*")
-    farm_nodes = chain.nodes_of("farm").selectExpr("'farm' AS stage", "node")
+    spark, later_stages = chain.terminals.sparkSession, chain.stages[1:]
+
+    def with_merits() -> tuple[DataFrame, int]:
+        onward = chain_legs(spill(cheapest_legs(chain.network, chain.terminals, later_stages)), later_stages)
+        merits = onward.selectExpr("hub_node", "-total_cost AS merit")
+        return counted(chain.nodes_of("hub").selectExpr("node AS hub_node").join(merits, "hub_node", "left"), spill)
+
+    (hubs, n_open), first_leg = together(spark, with_merits, lambda: LiveRoutes.grow(chain, FIRST_LEG, 2))
+    n_to_keep, kept = math.ceil(n_open * keep_share), hubs
+    before = trades = _trades(first_leg, hubs)
     while n_open > n_to_keep:
-        ranked = OrderedGroups.of(_closing_harm(options, kept), [], CLOSING_ORDER)
-        n_best = math.ceil((n_open - n_to_keep) / 2)
-        staying = ranked.with_totals(hubs=F.lit(1)).rows.where(f"waits OR running_hubs > {n_best}")
-        kept, n_open = counted(staying.select("hub_node", "merit"), spill)
-        release(options)
-        terminals = farm_nodes.union(kept.selectExpr("'hub'", "hub_node"))
-        options = spill(options_from(chain, leg_choices(chain.network, terminals, FIRST_LEG, 2), later_legs))
+        ranked = OrderedGroups.of(_closing_harm(trades, kept), [], CLOSING_ORDER).with_totals(hubs=F.lit(1)).rows
+        stays = f"waits OR running_hubs > {math.ceil((n_open - n_to_keep) / 2)} AS stays"
+        verdicts, found = measured(ranked.selectExpr("hub_node", "merit", stays), spill, n_open="count_if(stays)")
+        kept, n_open = verdicts.where("stays").drop("stays"), found["n_open"]
+        first_leg.change_facilities("hub", verdicts.where("NOT stays").selectExpr("hub_node AS node"), is_open=False)
+        trades = _trades(first_leg, hubs)
     return (
-        hubs.join(kept.withColumn("is_kept", F.lit(True)), "hub_node", "left")
+        hubs.select("hub_node")
+        .join(kept.select("hub_node", F.lit(True).alias("is_kept")), "hub_node", "left")
         .join(_hub_loads(before, "before"), "hub_node", "left")
-        .join(_hub_loads(options, "after"), "hub_node", "left")
+        .join(_hub_loads(trades, "after"), "hub_node", "left")
         .fillna(False)
         .fillna(0)
     )
 
 
-def _closing_harm(options: DataFrame, open_hubs: DataFrame) -> DataFrame:
+def _trades(first_leg: LiveRoutes, hubs: DataFrame) -> DataFrame:
+    """``hub_node, partner, n_farms, total, next_total``: the farms by their first and second choice of hub.
+
+    The two totals sum their whole chains through either, and are null where that hub's own chain breaks.
+    """
+    choices = first_leg.choices.selectExpr("origin AS node", "get(choices, 0) AS best", "get(choices, 1) AS next")
+    farms = choices.where("best IS NOT NULL").join(first_leg.chain.nodes_of("farm"), "node")
+    pairs = farms.groupBy(F.col("best.source").alias("hub_node"), F.col("next.source").alias("partner")).agg(
+        F.sum("n_sites").alias("n_farms"),
+        *(F.sum(F.col("n_sites") * F.col(f"{choice}.cost")).alias(choice) for choice in ("best", "next")),
+    )
+    priced = pairs.join(hubs, "hub_node").join(hubs.toDF("partner", "next_merit"), "partner", "left")
+    totals = ("best - n_farms * merit AS total", "next - n_farms * next_merit AS next_total")
+    return materialize(priced.selectExpr("hub_node", "partner", "n_farms", *totals))
+
+
+def _closing_harm(trades: DataFrame, open_hubs: DataFrame) -> DataFrame:
     """Add ``stranded, loss, waits``: what closing each open hub would do, and if a partner goes first."""
-    by_place = Window.partitionBy("farm_node").orderBy("place")
-    trades = materialize(
-        options.withColumn("next", F.lead(F.struct("hub_node", "total_cost")).over(by_place))
-        .where("place = 1")
-        .groupBy("hub_node", F.col("next.hub_node").alias("partner"))
-        .agg(
-            F.expr("sum(if(total_cost IS NOT NULL AND next.total_cost IS NULL, n_farms, 0)) AS stranded"),
-            F.expr("sum(n_farms * (next.total_cost - total_cost)) AS loss"),
-        )
+    sums = trades.groupBy("hub_node").agg(
+        F.expr("sum(if(total IS NOT NULL AND next_total IS NULL, n_farms, 0)) AS stranded"),
+        F.expr("sum(next_total - total) AS loss"),
     )
-    sums = trades.groupBy("hub_node").agg(*(F.sum(name).alias(name) for name in ("stranded", "loss")))
     harms = materialize(open_hubs.join(sums, "hub_node", "left").fillna(0, ["stranded", "loss"]))
     ranks = harms.select("hub_node", F.struct(*CLOSING_ORDER))
     pairs = trades.join(ranks.toDF("hub_node", "own"), "hub_node").join(ranks.toDF("partner", "other"), "partner")
@@ -70,6 +85,6 @@ def _closing_harm(options: DataFrame, open_hubs: DataFrame) -> DataFrame:
     return harms.join(waiting, "hub_node", "left").fillna(False)
 
 
-def _hub_loads(options: DataFrame, state: str) -> DataFrame:
-    by_hub = options.where("place = 1 AND total_cost IS NOT NULL").groupBy("hub_node")
-    return by_hub.agg(F.expr(f"sum(n_farms) AS n_farms_{state}"), F.expr(f"sum(n_farms * total_cost) AS cost_{state}"))
+def _hub_loads(trades: DataFrame, state: str) -> DataFrame:
+    by_hub = trades.where("total IS NOT NULL").groupBy("hub_node")
+    return by_hub.agg(F.sum("n_farms").alias(f"n_farms_{state}"), F.sum("total").alias(f"cost_{state}"))

@@ -9,7 +9,7 @@ from haulmap.functions.geometry import distance, is_located
 from haulmap.functions.values import first_fault, harvest_or_zero, rounded_down_to
 from haulmap.operators.lookup import salted_lookup
 from haulmap.operators.network import both_ways, cheapest_links
-from haulmap.operators.shortest_paths import OTHER_LABELS, cheapest_sources, cost_matrix
+from haulmap.operators.shortest_paths import OTHER_LABELS, cheapest_sources
 from haulmap.operators.trees import accumulate_flow, walk_to_roots
 from haulmap.plans.chain import SupplyChain
 from haulmap.plans.routing import chain_legs, route_legs, traced_legs
@@ -20,13 +20,26 @@ KG_PER_TONNE = 1000
 TREE = ("leg", "destination")
 
 
-def exporter_costs(chain: SupplyChain) -> DataFrame:
+def exporter_costs(chain: SupplyChain, overlay_dir: str | None = None) -> DataFrame:
     """``origin, destination, cost, place`` from every site's node to every exporter node it reaches."""
     origins = chain.farms.select("node").union(chain.facilities.select("node")).distinct()
-    matrix = cost_matrix(chain.network, origins, chain.nodes_of("exporter"))
+    matrix = chain.overlay(overlay_dir).cost_matrix(origins, chain.nodes_of("exporter"))
     return matrix.withColumn("place", F.row_number().over(Window.partitionBy("origin").orderBy("cost", "destination")))
 
 
+def export_options(chain: SupplyChain, nodes: DataFrame, overlay_dir: str | None = None) -> DataFrame:
+    """For each ``node`` that reaches an exporter on another node: the cheapest, its cost, and the runner-up's."""
+    matrix = chain.overlay(overlay_dir).cost_matrix(nodes, chain.nodes_of("exporter"))
+    place = F.row_number().over(Window.partitionBy("origin").orderBy("cost", "destination"))
+    best = matrix.withColumn("place", place).where("place <= 2").groupBy(F.col("origin").alias("node"))
+    return best.agg(
+        F.expr("max(if(place = 1, destination, NULL)) AS exporter_node"),
+        F.expr("max(if(place = 1, cost, NULL)) AS cost"),
+        F.expr("max(if(place = 2, destination, NULL)) AS second_node"),
+        F.expr("max(if(place = 2, cost, NULL)) AS second_cost"),
+    )
+
+
 def unrouted_farms(chain: SupplyChain) -> DataFrame:
     """``farm_id, node, reason, last_node``: the first stage that a farm misses, and where it is stuck."""
     chains = chain_legs(chain.legs, chain.stages, keep_broken=True).withColumnRenamed("farm_node", "node")

@@ -34,7 +34,7 @@ def leg_choices(
     their destinations, so the work doesn't depend on the number of origins. Unless ``same_node``,
     one more label is kept to stand in where an origin is itself a destination.
     """
-    origins, destinations = _leg_ends(terminals, stages)
+    origins, destinations = leg_ends(terminals, stages)
     found = cheapest_sources(network, destinations, n_choices if same_node else n_choices + 1, origins)
     choices = "labels" if same_node else f"slice({OTHER_LABELS}, 1, {n_choices})"
     return found.selectExpr("scenario", "int(search) AS leg", "node AS origin", f"{choices} AS choices")
@@ -52,11 +52,14 @@ def cheapest_legs(network: Network, terminals: DataFrame, stages: Sequence[str],
     With ``same_node`` an origin may use its own node at no cost, even where no road touches it.
     """
     legs = first_choices(leg_choices(network, terminals, stages, 1, same_node))
-    if not same_node:
-        return legs
-    origins, destinations = _leg_ends(terminals, stages)
+    return with_staying_legs(legs, terminals, stages, network.n_scenarios) if same_node else legs
+
+
+def with_staying_legs(legs: DataFrame, terminals: DataFrame, stages: Sequence[str], n_scenarios: int = 1) -> DataFrame:
+    """The better of each of ``legs`` and a free leg to a destination on the origin's own node."""
+    origins, destinations = leg_ends(terminals, stages)
     staying = origins.intersect(destinations).selectExpr(
-        f"explode(sequence(0, {network.n_scenarios - 1})) AS scenario",
+        f"explode(sequence(0, {n_scenarios - 1})) AS scenario",
         "int(search) AS leg",
         "node AS origin",
         "node AS destination",
@@ -76,7 +79,7 @@ def traced_legs(
     ``parent``, and costs ``remaining`` in all. Among equally cheap paths it follows the one with the
     fewest links, then the lowest next node.
     """
-    origins, destinations = _leg_ends(terminals, stages)
+    origins, destinations = leg_ends(terminals, stages)
     labels = spill(
         cheapest_sources(network, destinations, keep, trace=True)
         .selectExpr("block", "int(search) AS leg", "node", f"posexplode({OTHER_LABELS}) AS (choice, label)")
@@ -120,7 +123,7 @@ def route_legs(routes: DataFrame, stages: Sequence[str]) -> DataFrame:
     return routes.selectExpr("*", f"inline(array({', '.join(legs)}))")
 
 
-def _leg_ends(terminals: DataFrame, stages: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def leg_ends(terminals: DataFrame, stages: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The origins and the destinations of all legs as ``search, node``, the search being the leg's number."""
     leaving = F.array_position(F.lit(list(stages)), F.col("stage"))
     origins = terminals.where(F.col("stage").isin(*stages[:-1])).select(leaving.alias("search"), "node")

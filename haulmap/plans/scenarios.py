@@ -7,9 +7,11 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulmap.operators.network import cost_column
 from haulmap.plans.chain import SupplyChain
 from haulmap.plans.edge_costs import edges_after
 from haulmap.plans.tracks import TrackTopology
+from haulmap.runtime.scratch import spill
 
 
 def wet_season_edges(edges: DataFrame, dirt_factor: float = 2.0) -> DataFrame:
@@ -52,3 +54,12 @@ def routes_as_of(chain: SupplyChain, updates: DataFrame, days: Sequence[date]) -
     networks = (edges_after(chain.edges, updates.where(F.col("changed_at") < start)) for start in starts)
     as_of = F.get(F.lit(list(days)), "scenario")
     return chain.routes_by_scenario(*networks).withColumn("as_of", as_of).drop("scenario")
+
+
+def farm_costs_by_measure(chain: SupplyChain, costs: Sequence[str]) -> DataFrame:
+    """``measure, farm_id, hub_node, exporter_node, total_cost`` of the farms routed by each of ``costs``."""
+    priced = [chain.edges.withColumn("_cost", cost_column(chain.edges, cost)) for cost in costs]
+    routes = replace(chain, edges=priced[0], cost="_cost").routes_by_scenario(*priced)
+    measure = F.get(F.lit(list(costs)), "scenario").alias("measure")
+    by_node = spill(routes.select(F.col("farm_node").alias("node"), measure, "hub_node", "exporter_node", "total_cost"))
+    return chain.join_farms(by_node).select("measure", "farm_id", "hub_node", "exporter_node", "total_cost")

@@ -1,17 +1,22 @@
 """Handlers for the feed of road cost changes. Late, repeated and reordered updates all end alike."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulmap.operators.network import Network, divide_links, open_roads
 from haulmap.plans.chain import SupplyChain
 from haulmap.plans.edge_costs import latest_updates, merge_updates, rejected_updates, updatable
-from haulmap.runtime.scratch import materialize, spill
+from haulmap.plans.live_routes import LiveRoutes, chain_identity
+from haulmap.runtime.threads import together
 from haulmap.sources.keyed_table import KeyedTable
 from haulmap.sources.schemas import declared_schema
 from haulmap.sources.tables import Outputs, empty_table
 from haulmap.streaming.feeds import BatchLog
 
+FARM_COST = "farm_id bigint, farm_node bigint, hub_node bigint, exporter_node bigint, total_cost double"
+ROUTE = ("farm_node", "hub_node", "exporter_node", "total_cost")
+
 
 class CurrentEdges:
     """Merges each batch of updates into a stored edge table that starts as ``edges``."""
@@ -19,46 +24,47 @@ class CurrentEdges:
     def __init__(self, outputs: Outputs, edges: DataFrame):
         self.table = KeyedTable(outputs, "current_edges", ["edge_id"], updatable(edges))
         self.rejected = BatchLog(outputs, "rejected_updates", f"{declared_schema('edge_cost_updates')}, reason string")
+        self._edge_ids = edges.select("edge_id")
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        rejected = rejected_updates(updates, self.table.read())
-        self.rejected.append(self.rejected.unseen(rejected, "update_id", batch_id), batch_id)
-        self.table.merge(latest_updates(updates), merge_updates)
+        def set_rejects_aside() -> None:
+            rejected = rejected_updates(updates, self._edge_ids)
+            self.rejected.append(self.rejected.unseen(rejected, "update_id", batch_id), batch_id)
+
+        merge = partial(self.table.merge, latest_updates(updates), merge_updates)
+        together(self._edge_ids.sparkSession, set_rejects_aside, merge)
 
 
 class CurrentFarmCosts:
     """Keeps ``farm_id, farm_node, hub_node, exporter_node, total_cost`` true to the current roads.
 
-    One closed road can move a route anywhere, so the nodes are routed again after every batch, over blocks
-    that are laid out once. The routes are compared with the stored ones, and only the farms on nodes whose
-    route changed are updated, inserted or deleted.
+    The shortest-path trees of all legs are stored beside it. A batch repairs them from the roads whose cost has
+    changed, and writes only the blocks that this reaches. Only the farms on nodes whose route then differs are
+    updated, inserted or deleted. The trees are published last, so a repeated batch finds the same changes again.
     """
 
-    _ROUTE = "farm_node bigint, hub_node bigint, exporter_node bigint, total_cost double"
-
     def __init__(self, outputs: Outputs, chain: SupplyChain):
-        self._chain, spark = chain, outputs.spark
-        self.edges = CurrentEdges(outputs, chain.edges)
-        no_farms = empty_table(spark, f"farm_id bigint, {self._ROUTE}")
-        self.table = KeyedTable(outputs, "current_farm_costs", ["farm_id"], no_farms)
-        self._routes = KeyedTable(outputs, "current_routes", ["farm_node"], empty_table(spark, self._ROUTE))
-        # Closed roads get a block too, since they may open.
-        links, self._n_blocks = divide_links(open_roads(chain.edges, F.lit(1)).where("a != b"), chain.positions)
-        self._blocks = materialize(links.select("edge_id", "block"))
+        self._spark, self._chain, self._trees_path = outputs.spark, chain, outputs.path("route_trees")
+        self.edges, self.table, self._made_from = together(
+            self._spark,
+            lambda: CurrentEdges(outputs, chain.edges),
+            lambda: KeyedTable(outputs, "current_farm_costs", ["farm_id"], empty_table(self._spark, FARM_COST)),
+            lambda: chain_identity(chain),
+        )
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        self.edges(updates, batch_id)
+        live = LiveRoutes.load(self._chain, self._trees_path, self._made_from)
+        before, _ = together(self._spark, lambda: live and live.find_routes(), lambda: self.edges(updates, batch_id))
         edges = self.edges.table.read()
-        network = Network.from_blocks(open_roads(edges, self._chain.cost).join(self._blocks, "edge_id"), self._n_blocks)
-        route = "(farm_node, hub_node, exporter_node, total_cost)"
-        new = self._chain.with_edges(edges, network).find_routes().selectExpr("farm_node", f"{route} AS new")
-        old = self._routes.read().selectExpr("farm_node", f"{route} AS old")
-        changed = spill(new.join(old, "farm_node", "full").where("NOT new <=> old").drop("old"))
-        # The routes go last, so that a batch which is repeated after a failure finds the same changes again.
-        self.table.merge(self._chain.join_farms(changed.toDF("node", "new")), lambda _, rows: _new(rows, "farm_id"))
-        self._routes.merge(changed, lambda _, rows: _new(rows))
-
+        if live:
+            matters = live.change_roads(edges.join(updates, "edge_id", "left_semi"))
+        else:
+            before = self.table.read().select(*ROUTE).distinct()
+            live, matters = LiveRoutes.grow(self._chain.with_edges(edges)), True
+        live.trees.save(self._trees_path, self._made_from, lambda: matters and self._merge(before, live.find_routes()))
 
-def _new(changes: DataFrame, *columns: str) -> DataFrame:
-    """A change replaces its row by ``new``, or deletes it if that is null."""
-    return changes.where("new IS NOT NULL").select(*columns, "new.*")
+    def _merge(self, before: DataFrame, after: DataFrame) -> None:
+        old, new = (routes.select("farm_node", F.struct(*ROUTE)) for routes in (before, after))
+        changed = old.toDF("node", "old").join(new.toDF("node", "new"), "node", "full").where("NOT new <=> old")
+        farms = self._chain.join_farms(changed.drop("old"))
+        self.table.merge(farms, lambda _, rows: rows.where("new IS NOT NULL").select("farm_id", "new.*"))
