@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulmap.llm.spans import let
+from haulmap.functions.values import let
 from haulmap.llm.texts import boxed, per_text, text_slices, unboxed, whole_text, with_fields
 from haulmap.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, Words, hashes, mixed, tallied
 from haulmap.operators.lookup import salted_lookup
@@ -65,16 +65,14 @@ def with_fingerprints(
     lexicon: Lexicon,
     texts: dict[str, str] | None = None,
     shares: Sequence[float] = SUBSET_SHARES,
-    min_terms: int = 5,
     max_sent_terms: int = MAX_SENT_TERMS,
 ) -> DataFrame:
     """Add a fingerprint for each of ``texts``, which maps new columns to text columns: ``fingerprint`` of ``text``.
 
     A fingerprint is its signatures in hexadecimal, joined by dashes; that of a subset without any of the
-    text's terms is empty, as are all of a null or empty text. A text with fewer than ``min_terms`` lexicon
-    terms is described by all its terms, so that short texts don't all look alike.
+    text's terms is empty, as are all of a text without lexicon terms, such as a null or empty one.
     """
-    texts, sign = texts or {"fingerprint": "text"}, partial(_fingerprints, shares, min_terms)
+    texts, sign = texts or {"fingerprint": "text"}, partial(_fingerprints, shares)
     if lexicon.size > max_sent_terms:
         return _by_join(docs, lexicon, texts, sign)
     members = np.sort(lexicon.terms.toArrow()["term"].to_numpy())
@@ -93,6 +91,8 @@ def likeness(one: Column | str, other: Column | str, shares: Sequence[float] = S
 
     Subsets in which neither text has a term don't count. The others count in inverse proportion to their
     size, so that the result follows the share of common terms instead of dropping to 0 at the first edits.
+    Two texts without lexicon terms agree in all that a fingerprint knows, so look at ``is_blank`` before dropping
+    one as a copy. The result is null if either fingerprint is.
     """
     weights = F.lit([1 / share for share in shares])
 
@@ -101,10 +101,16 @@ def likeness(one: Column | str, other: Column | str, shares: Sequence[float] = S
         return F.aggregate(weighted, F.lit(0.0), lambda total, weight: total + weight)
 
     def share(agree: Column) -> Column:
-        return F.try_divide(weight_of(agree), weight_of(F.transform(agree, lambda flag: flag.isNotNull())))
+        compared = weight_of(F.transform(agree, lambda flag: flag.isNotNull()))
+        return F.when(agree.isNotNull(), F.coalesce(F.try_divide(weight_of(agree), compared), F.lit(1.0)))
 
     sides = (F.split(side, SEPARATOR) for side in (one, other))
-    return F.coalesce(let(F.zip_with(*sides, lambda a, b: F.when((a != "") | (b != ""), a == b)), share), F.lit(1.0))
+    return let(F.zip_with(*sides, lambda a, b: F.when((a != "") | (b != ""), a == b)), share)
+
+
+def is_blank(fingerprint: Column | str) -> Column:
+    """Whether the text has no lexicon term, so that its fingerprint tells nothing about it."""
+    return F.btrim(fingerprint, F.lit(SEPARATOR)) == ""
 
 
 def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,15 +123,13 @@ def _distinct_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 def _fingerprints(
     shares: Sequence[float],
-    min_terms: int,
     n_texts: int,
     owners: np.ndarray,
     codes: np.ndarray,
     terms: np.ndarray,
     in_lexicon: np.ndarray,
 ) -> list[str]:
-    used = in_lexicon | (np.bincount(owners[in_lexicon], minlength=n_texts) < min_terms)[owners]
-    codes, text_starts, signatures = codes[used], np.searchsorted(owners[used], np.arange(n_texts + 1)), []
+    codes, text_starts, signatures = codes[in_lexicon], np.searchsorted(owners[in_lexicon], np.arange(n_texts + 1)), []
     for subset, share in enumerate(shares):
         members = np.flatnonzero((mixed(terms.view(np.uint64), subset) >> 11 < round(share * 2**53))[codes])
         data, borders = terms[codes[members]].astype("<i8").tobytes(), 8 * np.searchsorted(members, text_starts)

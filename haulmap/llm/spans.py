@@ -10,10 +10,7 @@ from operator import add
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` evaluated once. Spark would evaluate it anew in each step of a lambda."""
-    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+from haulmap.functions.values import let
 
 
 def running(numbers: Column, combine: Callable[[Column, Column], Column] = add) -> Column:

@@ -6,7 +6,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from haulmap.llm.imatch import SUBSET_SHARES, build_lexicon, likeness, with_fingerprints
+from haulmap.llm.imatch import build_lexicon, is_blank, likeness, with_fingerprints
 from tests.llm.samples import ODD_TEXTS, documents, plain_words, prose, with_clashes
 from tests.support.compare import rows
 from tests.support.inputs import frame
@@ -23,18 +23,42 @@ def lexicon(spark):
     return build_lexicon(with_clashes(documents(spark, TEXTS), "term"), max_idf=3.5)
 
 
-def test_the_first_signature_is_the_hash_of_the_sorted_terms_in_the_band(spark, lexicon):
+def plain_signatures(terms: set[str]) -> list[str]:
+    """A term is in a subset if the SplitMix64 of its hash and the subset's number, as a fraction, is below the share."""
+
+    def lot(term: int, subset: int) -> float:
+        state = (term * 0x9E3779B97F4A7C15 + subset) % 2**64
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+            state = (state ^ state >> shift) * factor % 2**64
+        return state / 2**64
+
+    hashed = sorted(map(term_hash, terms))
+    subsets = ([term for term in hashed if lot(term, k) < 2 ** (-k / 3)] for k in range(32))
+    return [xxhash.xxh3_64_hexdigest(struct.pack(f"<{len(own)}q", *own)) if own else "" for own in subsets]
+
+
+def plain_likeness(one: list[str], other: list[str]) -> float:
+    compared = [(2 ** (k / 3), a == b) for k, (a, b) in enumerate(zip(one, other)) if a or b]
+    return sum(weight for weight, agree in compared if agree) / sum(weight for weight, _ in compared) if compared else 1
+
+
+def test_all_signatures_and_their_likeness_come_from_the_terms_in_the_band_alone(spark, lexicon):
     n_docs = Counter(term for text in TEXTS for term in set(plain_words(text)))
     band = {term for term, count in n_docs.items() if 2 <= math.log(len(TEXTS) / count) <= 3.5}
     assert rows(lexicon.terms) == sorted((term_hash(term),) for term in band)
 
-    found = with_fingerprints(with_clashes(documents(spark, TEXTS), "fingerprint"), lexicon)
-    for text, (_, fingerprint) in zip(TEXTS, rows(found, "doc_id", "fingerprint"), strict=True):
-        terms = set(plain_words(text))
-        terms = sorted(map(term_hash, terms & band if len(terms & band) >= 5 else terms))
-        first, *others = fingerprint.split("-")
-        assert first == (xxhash.xxh3_64_hexdigest(struct.pack(f"<{len(terms)}q", *terms)) if terms else "")
-        assert len(others) + 1 == len(SUBSET_SHARES)
+    texts = [*TEXTS, f"ta {min(band)} unheard-of"]
+    docs = with_clashes(documents(spark, texts), "fingerprint").withColumn("cut", F.expr("substring(text, 5 * doc_id + 1)"))
+    found = with_fingerprints(docs, lexicon, {"fingerprint": "text", "other": "cut"})
+    found = rows(found, "doc_id", "fingerprint", is_blank("fingerprint"), likeness("fingerprint", "other"))
+    for (n, *results), text in zip(found, texts, strict=True):
+        whole, cut = (plain_signatures(band.intersection(plain_words(own))) for own in (text, (text or "")[5 * n :]))
+        assert results == ["-".join(whole), not any(whole), pytest.approx(plain_likeness(whole, cut))]
+
+
+def test_a_null_fingerprint_has_no_likeness(spark):
+    pairs = frame(spark, [(None, "ab-"), ("-", None), (None, None)], "a string, b string")
+    assert set(rows(pairs.select(likeness("a", "b")))) == {(None,)}
 
 
 def test_a_joined_lexicon_gives_the_same_fingerprints_as_a_sent_one(spark, lexicon):
@@ -57,5 +81,4 @@ def test_likeness_falls_with_the_size_of_the_edit(spark, lexicon):
 def test_empty_tables(spark):
     nothing = build_lexicon(documents(spark, []))
     assert with_fingerprints(documents(spark, []), nothing).collect() == []
-    assert with_fingerprints(documents(spark, ["a", "b", "A."]), nothing).select("fingerprint").distinct().count() == 2
-    assert with_fingerprints(documents(spark, [None]), nothing).first().fingerprint.strip("-") == ""
+    assert rows(with_fingerprints(documents(spark, ["a", None]), nothing), "fingerprint") == [("-" * 31,)] * 2
