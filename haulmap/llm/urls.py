@@ -5,18 +5,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulmap.functions.values import array_literal
-from haulmap.llm.spans import let
+from haulmap.functions.values import array_literal, let
+from haulmap.llm.quasi_newton import minimise
 from haulmap.llm.texts import whole_text, with_fields
 from haulmap.runtime.scratch import counted
 
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 N_GRAM_SIZES = (3, 4, 5)
 N_BUCKETS = 1 << 14
-MOMENTUM = 0.9
 
 
 class Rule(NamedTuple):
@@ -61,35 +61,38 @@ class UrlModel:
         return with_fields(scored, F.coalesce(*decisions, _decision(None, learned)))
 
     def _block_score(self, buckets: Column) -> Column:
-        weights = F.expr(array_literal((round(weight, 6) or 0 for weight in self.weights), "double"))
+        return 1 / (1 + F.exp(-self._log_odds(buckets)))
+
+    def _log_odds(self, buckets: Column) -> Column:
+        weights = F.expr(array_literal((weight or 0 for weight in self.weights), "double"))
         total = F.aggregate(buckets, F.lit(0.0), lambda total, bucket: total + F.get(weights, bucket))
-        return 1 / (1 + F.exp(-self.weights[-1] - total * _feature_value(buckets)))
+        return self.weights[-1] + total * _feature_value(buckets)
 
 
 def fit_urls(
-    labelled: DataFrame,
-    url: str = "url",
-    blocked: str = "blocked",
-    n_steps: int = 20,
-    step_size: float = 4.0,
-    l2: float = 1e-4,
+    labelled: DataFrame, url: str = "url", blocked: str = "blocked", l2: float = 1e-4, tolerance: float = 1e-7
 ) -> UrlModel:
-    """Fit by accelerated gradient descent on all rows of ``labelled``; each step is one aggregation.
+    """Fit on all rows of ``labelled``, until the gradient is shorter than ``tolerance``; a step is one aggregation.
 
-    Rows whose boolean ``blocked`` is null are ignored, and repeated rows count repeatedly. Without any row
-    every score is one half.
+    The mean log loss plus ``l2`` times half the squared weights has one minimum, and the weights end within
+    ``tolerance / l2`` of it. Rows whose boolean ``blocked`` is null are ignored, and repeated rows count repeatedly.
+    Without any row every score is one half.
     """
     parts = labelled.select(F.inline(F.array(host_and_path(url))), F.col(blocked).cast("int").alias("label"))
     examples, n_examples = counted(parts.where("label IS NOT NULL").select(_buckets().alias("buckets"), "label"))
-    weights = ahead = [0.0] * (N_BUCKETS + 1)
-    for _ in range(n_steps if n_examples else 0):
-        error = (UrlModel(tuple(ahead))._block_score(F.col("buckets")) - F.col("label")) / n_examples
-        errors = examples.select("buckets", error.alias("error"), _feature_value(F.col("buckets")).alias("value"))
-        terms = errors.select("error", "value", F.explode(F.array_append("buckets", N_BUCKETS)).alias("bucket"))
-        slopes = dict(terms.groupBy("bucket").agg(F.expr(f"sum(error * if(bucket < {N_BUCKETS}, value, 1))")).collect())
-        moved = [weight - step_size * (slopes.get(bucket, 0) + l2 * weight) for bucket, weight in enumerate(ahead)]
-        weights, ahead = moved, [new + MOMENTUM * (new - old) for new, old in zip(moved, weights)]
-    return UrlModel(tuple(weights))
+
+    def loss_and_gradient(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        odds, buckets = UrlModel(tuple(weights.tolist()))._log_odds(F.col("buckets")), F.col("buckets")
+        judged = examples.select("*", odds.alias("odds"), _feature_value(buckets).alias("value"))
+        # The bias and the loss are summed as two further buckets.
+        terms = judged.withColumn("bucket", F.explode(F.concat(buckets, F.lit([N_BUCKETS, N_BUCKETS + 1]))))
+        slope = f"(1 / (1 + exp(-odds)) - label) * if(bucket < {N_BUCKETS}, value, 1)"
+        loss = "greatest(odds, 0) - label * odds + log1p(exp(-abs(odds)))"
+        sums = dict(terms.groupBy("bucket").agg(F.expr(f"sum(if(bucket > {N_BUCKETS}, {loss}, {slope}))")).collect())
+        means = np.array([sums.get(bucket, 0) for bucket in range(N_BUCKETS + 2)]) / max(n_examples, 1)
+        return means[-1] + l2 * (weights @ weights) / 2, means[:-1] + l2 * weights
+
+    return UrlModel(tuple(minimise(loss_and_gradient, np.zeros(N_BUCKETS + 1), tolerance).tolist()))
 
 
 def _buckets() -> Column:

@@ -1,7 +1,9 @@
 """URL filters. The addresses and their labels are made up for the test."""
 
 import re
+from itertools import batched
 
+import numpy as np
 import pytest
 
 from haulmap.llm.urls import Rule, fit_urls
@@ -18,10 +20,54 @@ def address(seed: int, blocked: bool) -> str:
     return f"https://{host}.example.com/{path}" if blocked else f"https://{name}.example.com/{page}"
 
 
+TRAINING = [(address(seed, seed % 3 == 0), seed % 3 == 0) for seed in range(90)] + [(None, False), ("x", None)] * 2
+
+
+def spark_hash(*texts: str) -> int:
+    """MurmurHash3 as Spark chains it over strings, where each byte after the last whole word counts as a word."""
+
+    def turned(value: int, bits: int) -> int:
+        return (value << bits | value % 2**32 >> 32 - bits) % 2**32
+
+    state = 42
+    for data in map(str.encode, texts):
+        for word in (own for four in batched(data, 4) for own in ([four] if len(four) == 4 else batched(four, 1))):
+            word = turned(int.from_bytes(bytes(word), "little", signed=True) * 0xCC9E2D51, 15) * 0x1B873593
+            state = (turned(state ^ word, 13) * 5 + 0xE6546B64) % 2**32
+        state ^= len(data)
+        for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
+            state = (state ^ state >> shift) * factor % 2**32
+    return state
+
+
+def plain_features(url: str | None) -> np.ndarray:
+    host, path = re.search("://([^/?#]*)([^?#]*)", f"{url}#://").groups()
+    counts = np.zeros(2**14)
+    for name, part in (("host", f" {host.lower()} "), ("path", f" {path} ")):
+        for size in (3, 4, 5):
+            for at in range(max(1, len(part) - size + 1)):
+                counts[spark_hash(name, *part[at : at + size]) % 2**14] += 1
+    return np.append(counts / np.sqrt(counts.sum()), 1)
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    labelled = [(address(seed, seed % 3 == 0), seed % 3 == 0) for seed in range(90)] + [(None, False), ("x", None)] * 2
-    return fit_urls(with_clashes(frame(spark, labelled, LABELLED), "host", "label"))
+    return fit_urls(with_clashes(frame(spark, TRAINING, LABELLED).coalesce(2), "host", "label"))
+
+
+def test_scores_are_those_of_the_exact_optimum_on_plain_features(spark, model):
+    known = [(plain_features(url), label) for url, label in TRAINING if label is not None]
+    features, labels = map(np.array, zip(*known))
+    # The optimal weights are a mix of the examples, which Newton's method finds.
+    products, mix = features @ features.T, np.zeros(len(labels))
+    for _ in range(30):
+        chances, penalty = 1 / (1 + np.exp(-products @ mix)), 1e-4 * len(labels)
+        curvature = (chances * (1 - chances))[:, None] * products + penalty * np.eye(len(labels))
+        mix -= np.linalg.solve(curvature, chances - labels + penalty * mix)
+    urls = [None, "http://A.b/é?x", *(address(seed, seed % 2 == 0) for seed in range(80, 120))]
+    expected = {url: 1 / (1 + np.exp(-mix @ features @ plain_features(url))) for url in urls}
+    found = model.with_verdicts(frame(spark, [(url,) for url in urls], "url string"))
+    assert dict(rows(found, "url", "block_score")) == pytest.approx(expected, abs=1e-4)
 
 
 def test_held_out_urls_are_judged_by_host_and_by_path(spark, model, capsys):
