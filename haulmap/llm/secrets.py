@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulmap.llm.spans import let, match_spans, replace_spans
+from haulmap.functions.values import let
+from haulmap.llm.spans import match_spans, replace_spans
 from haulmap.llm.texts import boxed, unboxed, whole_text, with_fields
 
 # The known shapes: a value assigned to a telling name, a cloud access key, and a long hexadecimal number.
@@ -24,8 +25,9 @@ ALLOW_LIST = (
     r"[0-9+/_-]+",  # numbers and dates
     r"(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z])|[0-9]*+[+/_-][0-9]*+)++[0-9]{0,4}",  # words, identifiers and paths
     r"sha(1|256|384|512)-.*",  # integrity hashes
-    r"(?i).*(example|placeholder|abcdefgh|01234567|12345678).*",  # samples and alphabets
 )
+# Samples and alphabets. They excuse only their own part of a candidate, between slashes.
+SAMPLE_MARKS = "(?i)example|placeholder|abcdefgh|01234567|12345678"
 
 # Sums of c * log2(c) are kept as whole multiples of this, so that adding and removing a term cancel exactly.
 UNIT = 2.0**-32
@@ -43,6 +45,8 @@ class CharacterClass(NamedTuple):
 CLASSES = (
     CharacterClass("entropy_hex", string.hexdigits, 20, 3.0),
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 20, 3.9),
+    CharacterClass("entropy_base36", string.ascii_lowercase + string.digits, 24, 3.8),
+    CharacterClass("entropy_base32", string.ascii_uppercase + "234567", 24, 3.75),
 )
 
 
@@ -55,8 +59,8 @@ def with_secrets(
     """Add ``secrets``: an array of ``kind, start, end``, ordered by start and then by kind as listed here.
 
     The kinds are ``SHAPES`` and those of ``classes``. Spans of different kinds may overlap. A candidate for
-    the entropy test is a longest run of characters of any class; ``allow_list`` suppresses candidates, but
-    never a known shape. A null or empty text has an empty array.
+    the entropy test is a longest run of characters of any class; ``allow_list`` suppresses whole candidates and
+    runs, and ``SAMPLE_MARKS`` parts of them, but never a known shape. A null or empty text has an empty array.
     """
     body, kinds = whole_text(text), [*SHAPES, *(members.kind for members in classes)]
 
@@ -82,54 +86,70 @@ def redact_secrets(docs: DataFrame, text: str = "text", marker: str = "[SECRET]"
     return unboxed(scanned, **{text: replace_spans(F.col("text"), F.col("secrets"), marker)})
 
 
-def peak_entropy(run: Column, members: CharacterClass) -> Column:
+def peak_entropy(run: Column, members: CharacterClass, enough: float = math.inf) -> Column:
     """The highest Shannon entropy, in bits, of any window of a run that is at least one window long.
 
     With counts c the entropy is log2(window) - sum(c * log2(c)) / window. A step changes two counts, and
-    so two terms of that sum.
+    so two terms of that sum. The scan rests from the first window on that has ``enough``.
     """
+    if not 0 < members.window < 128:
+        raise ValueError(f"a window holds 1 to 127 characters, not {members.window}")
     weights = [round(count * math.log2(count or 1) / UNIT) for count in range(members.window + 1)]
     gains = F.array(*(F.lit(more - less).cast("bigint") for less, more in zip(weights, weights[1:])))
 
+    def bits(total: Column) -> Column:
+        return math.log2(members.window) - total * UNIT / members.window
+
     def state(counts: Column, total: Column, lowest: Column) -> Column:
         return F.struct(counts.alias("counts"), total.alias("total"), lowest.alias("lowest"))
 
+    # The counts are bytes, so that changing one is a copy of memory and no loop over the alphabet.
+    def count_of(counts: Column, symbol: Column) -> Column:
+        return F.ascii(F.substring(counts, symbol, 1).cast("string"))
+
+    def with_count(counts: Column, symbol: Column, count: Column) -> Column:
+        return F.overlay(counts, F.char(count).cast("binary"), symbol)
+
     def slide(symbols: Column) -> Column:
         def step(before: Column, i: Column) -> Column:
-            entering, leaving = F.get(symbols, i), F.get(symbols, i - members.window)
-            loss = F.coalesce(F.get(gains, F.get(before["counts"], leaving) - 1), F.lit(0))
-            gain = F.get(gains, F.get(before["counts"], entering) - entering.eqNullSafe(leaving).cast("int"))
-            total = before["total"] - loss + gain
-            counts = F.transform(
-                before["counts"], lambda n, k: n + (k == entering).cast("int") - k.eqNullSafe(leaving).cast("int")
-            )
-            return state(counts, total, F.least(before["lowest"], F.when(i >= members.window - 1, total)))
-
-        nothing = F.array_repeat(F.lit(0), len(members.alphabet))
-        empty = state(nothing, F.lit(0).cast("bigint"), F.lit(None).cast("bigint"))
+            counts, entering, leaving = before["counts"], F.get(symbols, i), F.get(symbols, i - members.window)
+            n_left = count_of(counts, leaving) - 1
+            n_met = count_of(counts, entering) - entering.eqNullSafe(leaving).cast("int")
+            total = before["total"] - F.coalesce(F.get(gains, n_left), F.lit(0)) + F.get(gains, n_met)
+            counts = with_count(F.coalesce(with_count(counts, leaving, n_left), counts), entering, n_met + 1)
+            after = state(counts, total, F.least(before["lowest"], F.when(i >= members.window - 1, total)))
+            return F.when(bits(before["lowest"]) >= enough, before).otherwise(after)
+
+        empty = state(F.lit(bytes(len(members.alphabet))), F.lit(0).cast("bigint"), F.lit(None).cast("bigint"))
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, step, lambda last: last["lowest"])
 
-    symbols = F.transform(F.split(run, ""), lambda character: F.instr(F.lit(members.alphabet), character) - 1)
-    return math.log2(members.window) - let(symbols, slide) * UNIT / members.window
+    return bits(let(F.transform(F.split(run, ""), lambda character: F.instr(F.lit(members.alphabet), character)), slide))
 
 
 def _random_runs(body: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> Column:
     """``start, rank, end`` of the runs of each class, within candidates, that reach the class's entropy."""
     alphabet = "".join(members.alphabet for members in classes)
     candidates = match_spans(body, _run_pattern(alphabet, min(members.window for members in classes)))
-    if allow_list:
-        allowed = "|".join(f"^(?:{pattern})$" for pattern in allow_list)
-        candidates = F.filter(candidates, lambda candidate: ~candidate["value"].rlike(allowed))
+    allowed = "|".join(f"^(?:{pattern})$" for pattern in allow_list) or "(?!)"
+
+    def suspects(spans: Column) -> Column:
+        return F.filter(spans, lambda span: ~span["value"].rlike(allowed))
+
+    def without_samples(candidate: Column) -> Column:
+        def blanked(part: Column) -> Column:
+            return F.when(part.rlike(SAMPLE_MARKS), F.repeat(F.lit(" "), F.length(part))).otherwise(part)
+
+        return candidate.withField("value", F.array_join(F.transform(F.split(candidate["value"], "/"), blanked), "/"))
 
     def of_class(candidate: Column, rank: int, members: CharacterClass) -> Column:
-        runs = match_spans(candidate["value"], _run_pattern(members.alphabet, members.window))
-        random = F.filter(runs, lambda run: peak_entropy(run["value"], members) >= members.min_bits)
+        runs = suspects(match_spans(candidate["value"], _run_pattern(members.alphabet, members.window)))
+        random = F.filter(runs, lambda run: peak_entropy(run["value"], members, members.min_bits) >= members.min_bits)
         return _ranked(random, rank, candidate["start"])
 
     def of_all_classes(candidate: Column) -> Column:
         return F.concat(*(of_class(candidate, *ranked) for ranked in enumerate(classes, len(SHAPES))))
 
-    return F.flatten(F.transform(candidates, of_all_classes))
+    return F.flatten(F.transform(F.transform(suspects(candidates), without_samples), of_all_classes))
 
 
 def _run_pattern(alphabet: str, shortest: int) -> str:

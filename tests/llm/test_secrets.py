@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulmap.llm import jobs
-from haulmap.llm.secrets import CLASSES, SHAPES, peak_entropy, redact_secrets, with_secrets
+from haulmap.llm.secrets import ALLOW_LIST, CLASSES, SAMPLE_MARKS, SHAPES, peak_entropy, redact_secrets, with_secrets
 from tests.llm.samples import ODD_TEXTS, documents, with_clashes
 from tests.support.compare import rows
 
@@ -32,6 +32,26 @@ def plain_shapes(text: str | None) -> list[tuple]:
     return [(SHAPES[rank], start, end) for start, rank, end in sorted(found)]
 
 
+def plain_peak(run: str, size: int) -> float:
+    windows = (Counter(run[at : at + size]).values() for at in range(len(run) - size + 1))
+    return max(-sum(count / size * math.log2(count / size) for count in counts) for counts in windows)
+
+
+def plain_random_runs(text: str) -> list[tuple]:
+    def blanked(match: re.Match, patterns) -> str:
+        return " " * len(match[0]) if any(re.fullmatch(pattern, match[0]) for pattern in patterns) else match[0]
+
+    text = re.sub("[A-Za-z0-9+/_-]+", lambda match: blanked(match, ALLOW_LIST), text)
+    text = re.sub("[A-Za-z0-9+_-]+", lambda match: blanked(match, [".*"] * bool(re.search(SAMPLE_MARKS, match[0]))), text)
+    found = [
+        (run.start(), rank, run.end())
+        for rank, (_, alphabet, size, min_bits) in enumerate(CLASSES)
+        for run in re.finditer(f"[{re.escape(alphabet)}]{{{size},}}", text)
+        if blanked(run, ALLOW_LIST).strip() and plain_peak(run[0], size) >= min_bits
+    ]
+    return [(CLASSES[rank].kind, start, end) for start, rank, end in sorted(found)]
+
+
 def test_known_shapes_equal_plain_pattern_matching(spark):
     chance = random.Random(5)
     parts = ["token", "API_Key", "paſſwd", "=", ":", " ", '"', "\n", "abc", "😀é", "AKIA", ACCESS, HEX, HEX[:-1]]
@@ -45,11 +65,7 @@ def test_known_shapes_equal_plain_pattern_matching(spark):
 def test_incremental_entropy_equals_counting_each_window(spark, members):
     chance, size = random.Random(1), members.window
     runs = ["".join(chance.choices(members.alphabet[: 1 + 2 * n], k=size + n)) for n in range(40)]
-
-    def entropy(window: str) -> float:
-        return -sum(count / size * math.log2(count / size) for count in Counter(window).values())
-
-    expected = [max(entropy(run[at : at + size]) for at in range(len(run) - size + 1)) for run in runs]
+    expected = [plain_peak(run, size) for run in runs]
     found = rows(documents(spark, runs), "doc_id", peak_entropy(F.col("text"), members))
     assert [bits for _, bits in found] == pytest.approx(expected, abs=1e-8)
 
@@ -70,6 +86,31 @@ def test_entropy_adds_random_strings_but_not_allowed_ones(spark):
     assert with_secrets(docs, allow_list=()).where("size(secrets) > 0").count() > 4
 
 
+def test_random_runs_and_their_offsets_equal_a_plain_scan(spark):
+    chance = random.Random(9)
+
+    def part() -> str:
+        key = "".join(chance.choices(chance.choice(CLASSES).alphabet[-chance.randint(6, 66) :], k=chance.randint(15, 40)))
+        return chance.choice([key, key, " ", "😀.", "/", "/docs/", "Example", "-2024-", "sha256-"])
+
+    texts = [f"https://a.test/examples/hook/{BASE64}", *("".join(part() for _ in range(12)) for _ in range(300))]
+    spans = F.filter("secrets", lambda span: ~span["kind"].isin(*SHAPES))
+    found = [own for _, own in rows(with_secrets(documents(spark, texts)), "doc_id", spans)]
+    assert found == list(map(plain_random_runs, texts)) and found[0] == [("entropy_base64", 23, 55)]
+
+
+def test_nearly_all_random_keys_of_every_class_are_found(spark):
+    chance = random.Random(2)
+    keys = ["".join(chance.choices(members.alphabet, k=32)) for members in CLASSES for _ in range(400)]
+    found = with_secrets(documents(spark, keys)).groupBy(F.expr("doc_id div 400")).agg(F.expr("avg(sign(size(secrets)))"))
+    assert min(recall for _, recall in rows(found)) > 0.93
+
+
+def test_a_very_long_random_run_is_one_span(spark):
+    image = "".join(random.Random(3).choices(CLASSES[1].alphabet, k=1_000_000))
+    assert ("entropy_base64", 2, 1_000_002) in with_secrets(documents(spark, [f"é,{image}"])).first().secrets
+
+
 def test_redaction_merges_overlaps_and_touches_nothing_else(spark):
     texts = [f"\ufeff😀 token = '{HEX}' é {ACCESS}{HEX}", f"{BASE64}\ufeff {BASE64}", *ODD_TEXTS, *ODD_TEXTS]
     docs = with_clashes(documents(spark, texts), "secrets")
