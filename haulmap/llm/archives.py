@@ -1,10 +1,10 @@
 """WARC files as the table of records that ``resolve_revisits`` takes."""
 
-import gzip
+import re
 import zlib
+from collections import deque
 from collections.abc import Iterator
-from io import BufferedReader
-from typing import BinaryIO
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,7 +14,6 @@ from haulmap.llm.texts import SLICE_BYTES
 from haulmap.runtime.columns import Columns
 from haulmap.runtime.tasks import map_batches
 
-GZIP_MAGIC = b"\x1f\x8b"
 # The columns that come straight from a record's header, and the fields that hold them.
 HEADER_FIELDS = {
     "record_id": "warc-record-id",
@@ -24,51 +23,135 @@ HEADER_FIELDS = {
     "profile": "warc-profile",
     "truncated": "warc-truncated",
 }
-COLUMNS = (*HEADER_FIELDS, "http_head", "payload")
+COLUMNS = dict.fromkeys([*HEADER_FIELDS, "http_head", "file"], "string") | {"offset": "bigint", "payload": "binary"}
 
+# How a gzip member and a record start, what ends a head, and what follows a record's block.
+MEMBER_START = re.compile(rb"\x1f\x8b\x08")
+RECORD_START = re.compile(rb"WARC/\d\.\d\d?\r?\n")
+BLANK_LINE = re.compile(rb"\n\r?\n")
+RECORD_END = re.compile(rb"(\r?\n){2}|[\r\n]*\Z")
+NOT_BLANK = re.compile(rb"\S")
+LONGEST_MARK = 16
+COMPRESSED_CHUNK = 1 << 14
 
-def archive_records(archives: DataFrame, content: str = "content") -> DataFrame:
+
+def archive_records(archives: DataFrame, content: str = "content", path: str = "path") -> DataFrame:
     """One row of ``COLUMNS`` per record of the plain or gzipped files that the ``binaryFile`` source gives.
 
-    A file is decompressed record by record. A null or empty one has no rows, and one that is damaged gives the
-    records before the damage and then one row of the ``warc_type`` ``damaged``. An unreadable date is null.
+    ``file`` is the ``path``, if there is such a column, and ``offset`` where the record, or its gzip member, starts. A
+    file is decompressed record by record; a null or empty one has no rows. Each damaged stretch gives one row of the
+    ``warc_type`` ``damaged``, and reading goes on at the next record or member. Lines may end in a bare line feed. An
+    unreadable date is null.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         held, n_bytes = [], 0
-        for file in (file for batch in batches for file in batch[0].drop_null()):
-            for record in _records(file.as_buffer()):
-                held.append(record)
-                n_bytes += sum(map(len, filter(None, record.values())))
+        for name, file in (pair for batch in batches for pair in zip(batch[0].to_pylist(), batch[1])):
+            for record in _file_records(memoryview(file.as_buffer())):
+                held.append(record | {"file": name})
+                n_bytes += record.get("size", 0)
                 if n_bytes > SLICE_BYTES:
-                    yield {name: [own.get(name) for own in held] for name in COLUMNS}
+                    yield {column: [own.get(column) for own in held] for column in COLUMNS}
                     held, n_bytes = [], 0
-        yield {name: [own.get(name) for own in held] for name in COLUMNS}
+        yield {column: [own.get(column) for own in held] for column in COLUMNS}
 
-    schema = ", ".join(f"{name} string" for name in COLUMNS[:-1]) + ", payload binary"
-    records = map_batches(archives.select(content), split, schema)
+    name = (F.col(path) if path in archives.columns else F.lit(None)).cast("string")
+    files = archives.where(F.col(content).isNotNull()).select(name.alias("name"), F.col(content).alias("content"))
+    records = map_batches(files, split, ", ".join(map(" ".join, COLUMNS.items())))
     return records.withColumn("warc_date", F.col("warc_date").try_cast("timestamp"))
 
 
-def _records(content: pa.Buffer) -> Iterator[dict]:
-    stream = BufferedReader(pa.BufferReader(content))
-    if stream.peek().startswith(GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
-    try:
-        for line in filter(bytes.strip, stream):
-            yield _record(line, stream)
-    except (EOFError, ValueError, gzip.BadGzipFile, zlib.error):
-        yield {"warc_type": "damaged"}
+class _Stream:
+    """The bytes of a file from ``offset`` on, decompressed only as far as they are asked for.
+
+    Attributes:
+        held: the bytes that have been read but not dropped.
+        broken_at: the offset of the gzip member at which the stream ended too early, if it did.
+    """
+
+    def __init__(self, content: memoryview, offset: int, is_gzipped: bool):
+        self.held, self.broken_at, self._is_gzipped, self._n_dropped = bytearray(), None, is_gzipped, 0
+        self._members = deque([(0, offset)])
+        plain = (content[at : at + SLICE_BYTES] for at in range(offset, len(content), SLICE_BYTES))
+        self._chunks = self._inflated(content, offset) if is_gzipped else plain
+
+    @property
+    def offset(self) -> int:
+        """Where in the file the first held byte is, or its gzip member starts."""
+        while len(self._members) > 1 and self._members[1][0] <= self._n_dropped:
+            self._members.popleft()
+        return self._members[0][1] if self._is_gzipped else self._n_dropped
+
+    def hold(self, n_bytes: int) -> bool:
+        """Read until ``n_bytes`` are held; false if the stream ends before."""
+        while len(self.held) < n_bytes and (chunk := next(self._chunks, None)) is not None:
+            self.held += chunk
+        return len(self.held) >= n_bytes
+
+    def drop(self, n_bytes: int) -> None:
+        del self.held[:n_bytes]
+        self._n_dropped += n_bytes
+
+    def find(self, mark: re.Pattern, start: int = 0) -> tuple[int, int] | None:
+        """Where ``mark`` next starts and ends among the held bytes, after reading as far as that takes."""
+        while not (match := mark.search(self.held, start)):
+            start = max(start, len(self.held) - LONGEST_MARK)
+            if not self.hold(len(self.held) + 1):
+                return None
+        return match.span()
+
+    def _inflated(self, content: memoryview, offset: int) -> Iterator[bytes]:
+        while offset < len(content):
+            member, start = zlib.decompressobj(wbits=31), offset
+            self._members.append((self._n_dropped + len(self.held), start))
+            with suppress(zlib.error):
+                while not member.eof and len(chunk := content[offset : offset + COMPRESSED_CHUNK]):
+                    yield member.decompress(chunk)
+                    offset += len(chunk) - len(member.unused_data)
+            if not member.eof:
+                self.broken_at = start
+                return
+
+
+def _file_records(content: memoryview) -> Iterator[dict]:
+    was_damaged = False
+    for offset, record in _readings(content):
+        if record or not was_damaged:
+            yield (record or {"warc_type": "damaged"}) | {"offset": offset}
+        was_damaged = not record
+
+
+def _readings(content: memoryview) -> Iterator[tuple[int, dict | None]]:
+    """Each offset at which a record should start, with the record or ``None``."""
+    is_gzipped, start = bool(MEMBER_START.match(content) or not RECORD_START.search(content)), 0
+    while True:
+        stream = _Stream(content, start, is_gzipped)
+        mark = stream.find(NOT_BLANK)
+        while mark:
+            stream.drop(mark[0])
+            yield stream.offset, (record := _record(stream))
+            mark = stream.find(NOT_BLANK, record["size"]) if record else stream.find(RECORD_START, 1)
+        if stream.broken_at is None:
+            return
+        yield stream.broken_at, None
+        if not (member := MEMBER_START.search(content, stream.broken_at + 1)):
+            return
+        start = member.start()
 
 
-def _record(first_line: bytes, stream: BinaryIO) -> dict:
-    lines = (line.decode(errors="replace").partition(":") for line in iter(lambda: stream.readline().strip(), b""))
+def _record(stream: _Stream) -> dict | None:
+    """The record at the start of ``stream``, with its ``size``, if it is whole and ends where it says."""
+    if not (blank := stream.find(BLANK_LINE)) or not RECORD_START.match(stream.held):
+        return None
+    lines = (line.partition(":") for line in stream.held[: blank[0]].decode(errors="replace").split("\n"))
     fields = {name.lower(): value.strip() for name, _, value in lines}
-    size = fields.get("content-length", "")
-    if not first_line.startswith(b"WARC/") or not size.isdigit() or len(block := stream.read(int(size))) < int(size):
-        raise ValueError("not a whole record")
-    record = {column: fields.get(field) for column, field in HEADER_FIELDS.items()}
-    if not fields.get("content-type", "").startswith("application/http"):
-        return record | {"payload": block}
-    head, _, payload = block.partition(b"\r\n\r\n")
-    return record | {"http_head": head.decode("latin-1"), "payload": payload}
+    if not re.fullmatch("[0-9]{1,18}", length := fields.get("content-length", "")):
+        return None
+    stream.hold((end := blank[1] + int(length)) + len(b"\r\n\r\n"))
+    if len(stream.held) < end or not RECORD_END.match(stream.held, end):
+        return None
+    record, start = {column: fields.get(field) for column, field in HEADER_FIELDS.items()}, blank[1]
+    if fields.get("content-type", "").startswith("application/http"):
+        start = gap.end() if (gap := BLANK_LINE.search(stream.held, start, end)) else end
+        record["http_head"] = stream.held[blank[1] : start].rstrip(b"\r\n").decode("latin-1")
+    return record | {"payload": bytes(stream.held[start:end]), "size": end}

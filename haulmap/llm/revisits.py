@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulmap.functions.values import let
 from haulmap.llm.texts import whole_text, with_fields
 from haulmap.llm.urls import ascii_lower
 from haulmap.operators.lookup import Salting
@@ -24,21 +25,50 @@ URL_PARTS = (
     r"^[\s<]*([A-Za-z][A-Za-z0-9+.-]*)://(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s>]+)(?::(\d*))?([^?#>]*)\??([^#>]*)"
 )
 TRACKING_PARAMETER = r"(?i)^(utm_\w+|fbclid|gclid)(=|$)"
+ESCAPE = "%[0-9A-Fa-f]{2}"
+# The escapes of letters, digits and - . _ ~
+UNRESERVED_ESCAPE = "%(2[DE]|3[0-9]|[46][1-9A-F]|5[0-9AF]|7[0-9AE])"
+# The needed payloads are marked in this many of Spark's bitmaps, of 32,768 bits each: 4 MB however many they are.
+N_BITMAPS, BITMAP_BITS = 1024, 32_768
 
 
 def canonical_url(url: Column | str) -> Column:
     """One spelling for the addresses of a resource, or null for what is no URL.
 
     Scheme and host are put in lower case, an empty path becomes ``/``, and query parameters are sorted. User
-    names, default ports, fragments and tracking parameters go.
+    names, default ports, fragments and tracking parameters go. Escapes and dot segments are normalised as in RFC 3986.
     """
     scheme, host, port, path, query = (F.regexp_extract(F.rtrim(url), URL_PARTS, group) for group in range(1, 6))
-    scheme = ascii_lower(scheme)
+    scheme, path, query = ascii_lower(scheme), let(let(path, _plain_escapes), _resolved_path), let(query, _plain_escapes)
     port = F.when(~F.concat(scheme, port).isin("http80", "https443"), F.nullif(port, F.lit("")))
     parameters = F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETER))
-    path, query = F.when(path == "", "/").otherwise(path), F.array_join(F.sort_array(parameters), "&")
+    query = F.array_join(F.sort_array(parameters), "&")
     place = F.concat(scheme, F.lit("://"), F.concat_ws(":", ascii_lower(host), port), path)
-    return F.when(host != "", F.concat_ws("?", place, F.nullif(query, F.lit(""))))
+    return F.when(host != "", F.concat_ws("?", place, let(query, lambda own: F.when(own != "", own))))
+
+
+def _plain_escapes(text: Column) -> Column:
+    """Unreserved characters lose their escapes, and the other escapes are put in upper case."""
+
+    def normalised(piece: Column) -> Column:
+        escape = F.upper(F.substring(piece, 1, 3))
+        spelled = F.when(escape.rlike(UNRESERVED_ESCAPE), F.unhex(F.substring(piece, 2, 2)).cast("string"))
+        return F.when(piece.rlike(f"^{ESCAPE}"), F.overlay(piece, spelled.otherwise(escape), 1, 3)).otherwise(piece)
+
+    pieces = F.transform(F.split(text, f"(?={ESCAPE})"), normalised)
+    return F.when(text.contains("%"), F.array_join(pieces, "")).otherwise(text)
+
+
+def _resolved_path(path: Column) -> Column:
+    """The path from its first slash on, without ``.`` and ``..``; one that ends in either names a folder."""
+
+    def follow(kept: Column, segment: Column) -> Column:
+        upward = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
+        return F.when(segment == "..", upward).when(segment == ".", kept).otherwise(F.array_append(kept, segment))
+
+    segments = F.split(F.regexp_replace(path, r"/\.\.?$", "$0/"), "/")
+    resolved = F.array_join(F.aggregate(segments, F.array().cast("array<string>"), follow), "/")
+    return F.when(path == "", "/").when(path.contains("/."), resolved).otherwise(path)
 
 
 def parse_headers(head: Column | str) -> Column:
@@ -76,11 +106,22 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
     judged = spill(_judged(_with_latest_response(captures), permitted))
 
     salting = Salting.of(judged, "digest")
-    payloads = salting.repeat(records.where(is_full).select(digest, "payload")).dropDuplicates(["digest", "_salt"])
+    payloads = _sifted(with_fields(records.where(is_full).select("payload"), F.struct(digest)), judged)
+    payloads = salting.repeat(payloads).dropDuplicates(["digest", "_salt"])
     revisits = salting.deal(judged, F.struct("record_id", "warc_date"))
     return revisits.join(payloads, ["digest", "_salt"], "left").drop("digest", "_salt")
 
 
+def _sifted(payloads: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``payloads`` whose ``digest`` is ``wanted``, and the few others that share a bit with one, unshuffled."""
+    slot = F.pmod(F.xxhash64("digest"), N_BITMAPS * BITMAP_BITS)
+    number, bit = F.floor(slot / BITMAP_BITS).alias("bitmap"), (slot % BITMAP_BITS).cast("int")
+    sieve = wanted.where("digest IS NOT NULL").groupBy(number).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    marked = payloads.select("*", number).join(F.broadcast(sieve), "bitmap")
+    return marked.where(F.getbit(byte, bit % 8) == 1).select(payloads.columns)
+
+
 def _with_latest_response(captures: DataFrame) -> DataFrame:
     """The revisits, each with the struct ``stored`` of its URL's latest earlier full response."""
     usable = F.col("url").isNotNull() & F.col("warc_date").isNotNull()

@@ -1,7 +1,9 @@
 """Revisit resolution, on archive records that are made up for the test."""
 
 import gzip
+import random
 from datetime import UTC, datetime
+from itertools import accumulate
 
 from haulmap.llm.archives import archive_records
 from haulmap.llm.revisits import canonical_url, resolve_revisits
@@ -32,6 +34,9 @@ def test_canonical_urls(spark):
         "HTTP://User@Example.COM:80?b=2&utm_source=x&a=1#top": "http://example.com/?a=1&b=2",
         "<https://example.com:443/A/b>": "https://example.com/A/b",
         "https://[::1]:8443/?utm_medium=y": "https://[::1]:8443/",
+        **dict.fromkeys(["http://a/~u/x", "http://a/%7Eu/x", "http://a/%7eu/./x", "http://a/~u/y/../x"], "http://a/~u/x"),
+        "http://a/../b//c/%2e%2E": "http://a/b//",
+        "http://a/.well/%2f%c3%a9%zz%?%61=%3d": "http://a/.well/%2F%C3%A9%zz%?a=%3D",
         "example.com/page": None,
         "": None,
         None: None,
@@ -81,6 +86,33 @@ def test_each_revisit_gets_the_latest_earlier_full_response_if_validators_agree(
         assert row.payload == ((row.refers_to or "c" * 3_000_000).encode() if row.outcome == "resolved" else None)
 
 
+def test_random_histories_equal_a_plain_as_of_join(spark):
+    chance, history, records, expected = random.Random(4), [], [], []
+    for n in range(600):
+        page, second, is_response = chance.choice([0, 0, chance.randrange(30)]), chance.randrange(90), n % 2 == 0
+        offered = {"etag": ['"1"', '"2"', 'W/"1"'], "last-modified": ["May", "June"], "age": [str(n)], "server": [str(n)]}
+        headers = {name: chance.choice(values) for name, values in offered.items() if chance.random() < 0.5}
+        status, truncated = chance.choice([(200, None)] * 4 + [(404, None), (200, "time")])
+        url = chance.choice(["http://a/{}", "HTTP://A:80/./{}#top"]).format(page)
+        given = (f"{n:03}", url, second, *map(": ".join, headers.items()))
+        records.append(response(*given, status=status, truncated=truncated) if is_response else revisit(*given))
+        history.append((second, f"{n:03}", page, headers, is_response, (status, truncated) == (200, None)))
+
+    for second, name, page, new, _, _ in (event for event in history if not event[4]):
+        earlier = [event for event in history if event[0] < second and event[2] == page and all(event[4:])]
+        _, source, _, old, _, _ = max(earlier, default=[None] * 6)
+        if old is None:
+            outcome = "no_earlier_response"
+        elif shared := [validator for validator in ("etag", "last-modified") if validator in old.keys() & new]:
+            outcome = "resolved" if new[shared[0]] in (old[shared[0]], f"W/{old[shared[0]]}") else "validator_mismatch"
+        else:
+            outcome = "unvalidated" if {"etag", "last-modified"} & {*old, *new} else "resolved"
+        updates = {header: value for header, value in new.items() if header != "server"}
+        expected.append((name, outcome, source, *((old | updates, source.encode()) if outcome == "resolved" else ({}, None))))
+    found = rows(resolve_revisits(frame(spark, records, RECORDS)), "record_id", "outcome", "refers_to", "headers", "payload")
+    assert [(*row[:3], dict(row[3] or []), row[4]) for row in found] == expected
+
+
 def test_only_permitted_headers_are_updated(spark):
     old = ("Content-Length: 5", "Vary: a", "Vary: b", 'ETag: "1"', "Link: one,\r\n two")
     new = ("Content-Length: 0", "VARY: c", 'ETag: "1"', "Connection: close", "Date: 12:30")
@@ -117,5 +149,32 @@ def test_revisits_are_resolved_across_plain_and_gzipped_files(spark, tmp_path):
     assert archive_records(frame(spark, [(None,), (b"",)], "content binary")).collect() == []
 
 
+def test_one_damaged_record_loses_no_other_and_is_reported_by_file_and_offset(spark):
+    plain = [serialised(*response(f"{n:02}", "http://a/", n, payload=b"x" * 50)) for n in range(100)]
+    packed, files = list(map(gzip.compress, plain)), {}
+    # All of this damage is made up for the test.
+    for length in (b"9", b"90", b"9999", b"999999", b"many"):
+        wrong = plain[2].replace(b"Length: 75", b"Length: " + length)
+        files |= {f"plain {length}": (plain, 2, wrong), f"packed {length}": (packed, 2, gzip.compress(wrong))}
+    files |= {"cut": (packed, 2, packed[2][:-30]), "checksum": (packed, 2, packed[2][:-8] + bytes(8))}
+    files |= {"no magic": (packed, 0, packed[0][1:]), "no version": (plain, 0, plain[0][1:]), "end": (plain, 99, b"WA")}
+    table, expected = [], []
+    for name, (parts, place, damaged) in files.items():
+        parts = [*parts[:place], damaged, *parts[place + 1 :]]
+        table.append((name, b"".join(parts)))
+        offsets = enumerate(accumulate(map(len, parts[:-1]), initial=0))
+        expected += [(name, at, *(("damaged", None) if n == place else ("response", b"x" * 50))) for n, at in offsets]
+    records = archive_records(frame(spark, table, "path string, content binary"))
+    assert rows(records, "file", "offset", "warc_type", "payload") == sorted(expected)
+
+
+def test_lines_may_end_in_bare_line_feeds_and_records_may_span_gzip_members(spark):
+    block = b"HTTP/1.1 200 OK\nAge: 1\n\nfirst\r\n\r\nsecond"
+    bare = b"WARC/1.0\nContent-Type: application/http\nContent-Length: %d\n\n%b\n\n" % (len(block), block) * 2
+    chopped = b"".join(gzip.compress(bare[at : at + 7]) for at in range(0, len(bare), 7))
+    records = archive_records(frame(spark, [(bare,), (gzip.compress(bare),), (chopped,)], "content binary"))
+    assert rows(records, "http_head", "payload") == [("HTTP/1.1 200 OK\nAge: 1", b"first\r\n\r\nsecond")] * 6
+
+
 def test_an_empty_archive(spark):
     assert resolve_revisits(frame(spark, [], RECORDS)).collect() == []
