@@ -6,6 +6,7 @@ The items go to every task as a suffix automaton and the documents stream throug
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from haulmap.llm.automaton import SuffixAutomaton
 from haulmap.llm.spans import replace_spans
 from haulmap.llm.texts import boxed, text_slices, unboxed, whole_text, with_fields
 from haulmap.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, Words
+from haulmap.operators.lookup import salted_lookup
 from haulmap.operators.ordered import OrderedGroups
 from haulmap.runtime.scratch import release, spill
 
@@ -51,18 +53,26 @@ def with_benchmark_overlap(
     matches nothing, and a null ``item_id`` is reported as an empty string.
 
     A benchmark of more than ``block_bytes`` is matched block by block, in one pass over the documents for
-    each, with the same result. At most two copies of the documents are stored at a time.
+    each, with the same result. Only the hits of a pass are stored, and the last pass merges them.
     """
     if min_words < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_words must be positive, and min_coverage above 0 and at most 1")
-    known, superseded = F.lit(None).cast(f"struct<{OVERLAP}>"), []
-    for number, items in enumerate(_blocks(benchmark, block_bytes)):
-        if number:
-            docs, known = spill(docs), F.when(F.col("n_hit") > 0, F.struct(*StructType.fromDDL(OVERLAP).names))
-            release(*superseded)
-            superseded = [docs]
-        docs = with_fields(docs, _Matcher.of(items, min_words, min_coverage).overlap(whole_text(text), known))
-    return docs
+    matchers = (_Matcher.of(items, min_words, min_coverage) for items in _blocks(benchmark, block_bytes))
+    body, nothing, matcher, hits = whole_text(text), F.lit(None).cast(f"struct<{OVERLAP}>"), next(matchers), []
+    digest = F.unhex(F.sha2(body, 256))
+    for following in matchers:
+        scanned = docs.select(digest.alias("digest"), F.inline(F.array(matcher.overlap(body, nothing))))
+        hits.append(spill(scanned.where("n_hit > 0").distinct()))
+        matcher = following
+    if not hits:
+        return with_fields(docs, matcher.overlap(body, nothing))
+    sizes = (F.max(name).alias(name) for name in ("n_words", "n_hit", "longest_match"))
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "spans"))
+    known = spill(reduce(DataFrame.union, hits).groupBy("digest").agg(F.struct(*sizes, *lists).alias("known")))
+    release(*hits)
+    marked = salted_lookup(boxed(docs, digest=digest), known, "digest", spread_by=F.col("row").cast("string"), how="left")
+    merged = with_fields(marked, matcher.overlap(whole_text(F.col("row")[text]), F.col("known")))
+    return unboxed(merged, **{name: F.col(name) for name in StructType.fromDDL(OVERLAP).names})
 
 
 def decontaminate(
@@ -127,8 +137,8 @@ class _Matcher:
         matches = self._long_matches(words)
         for number, n_words in enumerate(words.counts.tolist()):
             overlap = known[number] or NOTHING_FOUND
-            if number in matches:
-                overlap = self._merged(overlap, texts[number].as_py(), matches[number])
+            if number in matches or known[number]:
+                overlap = self._merged(overlap, texts[number].as_py(), matches.get(number, []))
             yield overlap | {"n_words": n_words}
 
     def _long_matches(self, words: Words) -> dict[int, list[tuple[int, int, int]]]:
@@ -160,7 +170,7 @@ class _Matcher:
             if size := widest[state, length]:
                 hits.append(slice(place + 1 - size, place + 1))
                 longest = max(longest, length)
-        if not hits:
+        if not hits and not known["spans"]:
             return known
         starts, ends = np.array([word.span() for word in WORD.finditer(text)]).T
         is_hit = np.zeros(len(starts), dtype=np.int8)

@@ -54,12 +54,13 @@ def test_leaks_are_cut_out_and_mostly_leaked_documents_go(spark):
     assert rows(with_benchmark_overlap(docs, benchmark), "longest_match")[-3:] == [(0,), (15,), (15,)]
 
 
-def test_many_blocks_of_items_leave_one_stored_copy_of_the_documents(spark):
+def test_many_blocks_of_items_store_no_copy_of_the_documents(spark, monkeypatch):
+    monkeypatch.setattr("haulmap.llm.decontamination.release", lambda *_: None)
     items, before = [(n, f"item number {n}") for n in range(4)], stored_corpora(spark)
     docs = documents(spark, ["item number 0 and item number 3", "item number 1", "clean"])
     found = with_benchmark_overlap(docs, frame(spark, items, ITEMS), block_bytes=15)
     assert rows(found, "doc_id", "n_hit") == [(0, 6), (1, 3), (2, 0)]
-    assert len(stored_corpora(spark) - before) == 1
+    assert stored_corpora(spark) == before
 
 
 def test_empty_tables(spark):
