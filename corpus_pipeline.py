@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulmap.llm.decontamination import decontaminate
-from haulmap.llm.jobs import SEQUENCE_LENGTH, document_pieces, read_table
-from haulmap.llm.language import fit_languages
+from haulmap.llm.jobs import SEQUENCE_LENGTH, document_pieces, in_known_languages, read_table
 from haulmap.llm.packing import with_sequences
 from haulmap.llm.secrets import redact_secrets
 from haulmap.llm.simhash import drop_near_duplicates
-from haulmap.llm.texts import boxed, limit_batches, unboxed
+from haulmap.llm.texts import limit_batches
 from haulmap.runtime.scratch import release, releasing_shuffles, spill
 
 # A document that quotes other languages at length is still good text; one in which none holds half is not.
@@ -22,14 +21,9 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn languages from the documents' own ``lang``, and drop those that are not mainly in one of them.
-
-    Null texts and texts without letters go. A null ``lang`` only keeps a document out of the training; if no
-    document has one, no language is known and all go.
-    """
+    """Drop the documents that are not mainly in one language, as ``in_known_languages`` tells."""
     limit_batches(spark)
-    labelled = fit_languages(docs).with_languages(boxed(docs, text="text"))
-    return unboxed(labelled.where(F.col("score") >= MIN_LANGUAGE_SCORE))
+    return in_known_languages(docs, sf_dir, MIN_LANGUAGE_SCORE)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,11 +1,15 @@
 """Jobs that run the corpus operators over a folder of tables, and report one row per document or piece."""
 
+import logging
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulmap.llm.archives import archive_records
 from haulmap.llm.decontamination import with_benchmark_overlap
+from haulmap.llm.imatch import build_lexicon, is_blank, with_fingerprints
 from haulmap.llm.importance import fit_importance, with_draws
 from haulmap.llm.language import fit_languages
 from haulmap.llm.merkle import Manifest, build_manifest
@@ -13,16 +17,22 @@ from haulmap.llm.ordered_packing import pack_in_order
 from haulmap.llm.packing import with_sequences
 from haulmap.llm.pitman_yor import score_documents
 from haulmap.llm.quality import fit_quality
+from haulmap.llm.revisits import resolve_revisits
 from haulmap.llm.secrets import SHAPES, with_secrets
 from haulmap.llm.simhash import near_duplicate_groups
-from haulmap.llm.texts import limit_batches
+from haulmap.llm.texts import boxed, limit_batches, unboxed
 from haulmap.llm.tokens import token_pieces
+from haulmap.llm.urls import Rule, fit_urls
 from haulmap.llm.window_cuts import CutRules
+from haulmap.sources.tables import Inputs
+
+log = logging.getLogger(__name__)
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 SEQUENCE_LENGTH = 4096
 BYTE_TOKENIZER_FILE = "byte_bpe_50k.json"
+LANGUAGE_SAMPLES = "language_samples"
 MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
@@ -55,6 +65,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("spans").alias("n_spans"))
 
 
+def in_known_languages(docs: DataFrame, data_dir: str, min_score: float) -> DataFrame:
+    """The ``docs`` that are mainly in one language; null texts and texts without letters go.
+
+    Languages are learned from the folder's ``language_samples`` (``text, lang``) if it has them, and else from the
+    documents' own ``lang``, where a null only keeps a row out of the training. If that teaches no language, as in
+    a raw crawl, no text can be judged by one: all that have a letter stay, and a warning says so.
+    """
+    spark, samples = docs.sparkSession, docs if "lang" in docs.columns else docs.withColumn("lang", F.lit(None))
+    if Inputs(spark, data_dir).has(LANGUAGE_SAMPLES):
+        samples = read_table(spark, data_dir, LANGUAGE_SAMPLES)
+    if not (model := fit_languages(samples)).languages:
+        log.warning("no language could be learned, so none is filtered; add the table %s", LANGUAGE_SAMPLES)
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return unboxed(model.with_languages(boxed(docs, text="text")).where(F.col("score") >= min_score))
+
+
 def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
     """Score every document as ``labels.quality`` would, holding a fifth of the labels out of training."""
     docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")
@@ -63,6 +89,30 @@ def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.3)
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
+def archive_revisits(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Restore the "not modified" revisits of all WARC files, plain or gzipped, in and below a folder."""
+    return revisits_in(spark.read.load(archive_dir, "binaryFile", recursiveFileLookup=True))
+
+
+def revisits_in(archives: DataFrame) -> DataFrame:
+    """The same for a table with the bytes of WARC files in ``content``."""
+    limit_batches(archives.sparkSession)
+    return resolve_revisits(archive_records(archives))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its I-Match fingerprint under the corpus's own lexicon, and tell if that is blank."""
+    docs = read_documents(spark, data_dir)
+    signed = with_fingerprints(docs, build_lexicon(docs))
+    return signed.select("doc_id", "fingerprint", is_blank("fingerprint").alias("is_blank"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
+    """Allow or block each of ``pages``: by the longest fitting rule, and else as ``url, blocked`` are ``labelled``."""
+    judged = fit_urls(labelled).with_verdicts(read_table(spark, data_dir, "pages"), rules=rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Give every document its SimHash, in hexadecimal, and the smallest id in its group of near duplicates."""
     docs = read_documents(spark, data_dir)

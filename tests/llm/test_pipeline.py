@@ -9,7 +9,7 @@ import corpus_pipeline
 from tests.llm.samples import prose, stored_corpora, with_clashes
 from tests.llm.test_packing import tokenizer_path
 from tests.support.compare import rows
-from tests.support.inputs import arrow_table
+from tests.support.inputs import arrow_table, frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM = prose(99, 20)
@@ -21,8 +21,10 @@ TEXTS = {
     5: f"{prose(5, 80)} {ITEM}",
     6: ITEM,
     7: f"{prose(7, 80)} password = hunter22",
+    8: "",
+    None: prose(9, 200_000),
 }
-CLEANED = {1: TEXTS[1], 5: f"{prose(5, 80)} [REMOVED]", 7: f"{prose(7, 80)} [SECRET]"}
+CLEANED = {None: TEXTS[None], 1: TEXTS[1], 5: f"{prose(5, 80)} [REMOVED]", 7: f"{prose(7, 80)} [SECRET]"}
 
 
 def write_tables(folder, texts: dict) -> str:
@@ -41,15 +43,24 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
         docs = spark.read.parquet(stored)
         kept.append([doc_id for (doc_id,) in rows(docs, "doc_id")])
         assert docs.dtypes == columns
-    assert kept == [[1, 1, 2, 2, 5, 5, 6, 6, 7, 7], [1, 5, 6, 7], [1, 5, 7], [1, 5, 7]]
+    assert kept == [[None, None, 1, 1, 2, 2, 5, 5, 6, 6, 7, 7], [None, 1, 5, 6, 7], [None, 1, 5, 7], [None, 1, 5, 7]]
     assert rows(docs, "doc_id", "text", "n_chars") == [(doc_id, text, len(text)) for doc_id, text in CLEANED.items()]
 
 
 @pytest.mark.parametrize(("texts", "cleaned"), [(TEXTS, CLEANED), ({}, {})], ids=["documents", "empty"])
 def test_a_run_packs_the_cleaned_texts(spark, tmp_path, texts, cleaned):
     before = stored_corpora(spark)
-    packed = corpus_pipeline.run(spark, write_tables(tmp_path, texts)).collect()
+    packed = corpus_pipeline.run(spark, write_tables(tmp_path, texts)).orderBy("piece").collect()
     assert stored_corpora(spark) == before and (tmp_path / "documents.parquet").exists()
     tokenizer = Tokenizer.from_file(tokenizer_path())
     expected = {doc_id: [*tokenizer.encode(text).ids, 1] for doc_id, text in cleaned.items()}
-    assert {row.doc_id: np.frombuffer(row.ids, "<u4").tolist() for row in packed} == expected
+    found = {row.doc_id: b"".join(piece.ids for piece in packed if piece.doc_id == row.doc_id) for row in packed}
+    assert {doc_id: np.frombuffer(ids, "<u4").tolist() for doc_id, ids in found.items()} == expected
+
+
+def test_a_corpus_without_language_labels_uses_samples_or_keeps_its_texts(spark, tmp_path, caplog):
+    docs = frame(spark, enumerate([prose(1, 50), "только кириллица", "12 345", None]), DOCUMENTS)
+    assert rows(corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)), "doc_id") == [(0,), (1,)]
+    assert "no language could be learned" in caplog.text
+    pq.write_table(arrow_table([(prose(2, 500), "aa")], "text string, lang string"), tmp_path / "language_samples.parquet")
+    assert rows(corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)), "doc_id") == [(0,)]
