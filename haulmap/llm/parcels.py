@@ -17,6 +17,7 @@ from haulmap.runtime.columns import Columns, nested
 from haulmap.runtime.scratch import measured, spill
 from haulmap.runtime.tasks import map_batches
 
+WHOLE = "*"
 SCHEMA = "block bigint, kind string, sender bigint, data binary, amount double"
 
 
@@ -105,7 +106,8 @@ def read_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[Parcel]:
 def store(parcels: DataFrame, *kinds: str) -> tuple[dict[str, DataFrame], dict[str, float]]:
     """Compute ``parcels`` into the shared folder: for each of ``kinds``, its parcels and the sum of their amounts.
 
-    Each kind's data gets a column of its own, so that reading one kind skips the others.
+    Each kind's data gets a column of its own, so that reading one kind skips the others. The entry ``WHOLE`` is
+    the stored table itself, to be released when none of them is needed any more.
     """
     apart = (F.when(F.col("kind") == kind, F.col("data")).alias(kind) for kind in kinds)
     amounts = {kind: f"coalesce(sum(if(kind = '{kind}', amount, 0)), 0)" for kind in kinds}
@@ -114,4 +116,4 @@ def store(parcels: DataFrame, *kinds: str) -> tuple[dict[str, DataFrame], dict[s
         kind: stored.where(F.col("kind") == kind).select("block", "kind", "sender", F.col(kind).alias("data"), "amount")
         for kind in kinds
     }
-    return tables, sums
+    return tables | {WHOLE: stored}, sums

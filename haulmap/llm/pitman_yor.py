@@ -29,12 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StructField, StructType
 
 from haulmap.llm.bigram_grid import Cell, Grid, Routes, count_shard, from_shards, read_uses, to_shards, whole_sums
-from haulmap.llm.parcels import SCHEMA, Inbox, Parcel, as_columns, deliver, pack, store, unpack
+from haulmap.llm.parcels import SCHEMA, WHOLE, Inbox, Parcel, as_columns, deliver, pack, store, unpack
 from haulmap.llm.seating import draw_tables
 from haulmap.llm.texts import whole_text
 from haulmap.operators.lookup import Salting
 from haulmap.runtime.columns import Columns, columns_of
-from haulmap.runtime.scratch import releasing_shuffles
+from haulmap.runtime.scratch import release, releasing_shuffles
 from haulmap.runtime.tasks import map_batches, shuffle_partitions
 
 # The bigrams of this much text make one cell, of some two million tokens.
@@ -148,7 +148,11 @@ def _run_chain(sampler: "_Sampler", step, repeated: DataFrame, shards: dict[str,
     for sweep in range(1, model.burn_in + model.n_samples + 1):
         reseat = partial(sampler.reseat_cell, sweep, root)
         seated, _ = store(step(reseat, repeated, *(drawn[kind] for kind in REPLIES)), "tally", "seating")
+        if sweep <= model.burn_in + 1:
+            release(drawn[WHOLE])
         drawn, root = reseat_root(sweep, root.n_tables, seated["tally"])
+        if sweep <= model.burn_in:
+            release(seated[WHOLE])
         samples.append((root, seated["seating"], drawn["root_seating"]))
     return list(zip(*samples[model.burn_in :]))
 

@@ -1,10 +1,18 @@
-"""Drawing at how many tables the customers of one dish sit, in a Pitman-Yor restaurant."""
+"""Drawing at how many tables the customers of one dish sit, in a Pitman-Yor restaurant.
+
+The draw follows the Gibbs conditional at every size. Only the way to its generalised Stirling numbers differs:
+a table for small dishes, and for large ones an integral, whose cost does not grow with the customers.
+"""
+
+import math
 
 import numpy as np
 
-# Up to this many customers the draw is exact. Beyond, a saddle-point approximation is within a table or so.
-EXACT_CUSTOMERS = 128
-BISECTIONS = 50
+TABULATED_CUSTOMERS = 128
+BISECTIONS = 40
+# With this many points on a contour, this far apart, an integral is right to about nine digits.
+CONTOUR_POINTS, CONTOUR_STEP = 56, 0.08
+DISHES_AT_ONCE = 4096
 
 
 def log_stirling(discount: float, size: int) -> np.ndarray:
@@ -18,15 +26,49 @@ def log_stirling(discount: float, size: int) -> np.ndarray:
     return table
 
 
+def integrated_stirling(customers: np.ndarray, tables: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray]:
+    """log(S(c, t) / (c - 1)!) and S(c, t + 1) / S(c, t), for more than ``TABULATED_CUSTOMERS``.
+
+    With h = (1 - (1 - z) ** discount) / discount, S(c, t) * (t - 1)! / (c - 1)! is the coefficient of z ** (c - 1) in
+    h ** (t - 1) * (1 - z) ** (discount - 1). That is Cauchy's integral, here over s = -log(z). The contour passes
+    near the saddle point, but clear of z = 1, and bends away as a hyperbola, on which the trapezoidal rule converges
+    geometrically (Weideman and Trefethen, 2007). Where the peak is too wide for that, it is the whole circle.
+    """
+    n, k = customers - 1.0, tables - 1.0
+
+    def log_integrand(s: np.ndarray, n: np.ndarray, k: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        log_rest, far = np.log(-np.expm1(-s)), s.real > 1
+        log_rest[far] = -2 * np.arctanh(1 / (2 * np.exp(s[far]) - 1))
+        h = -np.expm1(discount * log_rest) / discount
+        return n * s + k * np.log(h) + (discount - 1) * log_rest, h
+
+    def expected_customers(s: np.ndarray) -> np.ndarray:
+        # The constant keeps the contour several of its own widths away from z = 1.
+        return (5 + k * discount / np.expm1(-discount * np.log(-np.expm1(-s)))) / np.expm1(s)
+
+    centre = _solve(expected_customers, customers)
+    width = np.sqrt(0.02 * centre / (expected_customers(0.99 * centre) - expected_customers(1.01 * centre)))[:, None]
+    is_narrow, along = width < 0.2, np.arange(CONTOUR_POINTS) + 0.5
+    sinh, cosh, arc = np.sinh(CONTOUR_STEP * along), np.cosh(CONTOUR_STEP * along), np.pi / CONTOUR_POINTS
+    offset = np.where(is_narrow, 2 * width * (1j * sinh - 0.6 * (cosh - 1)), 1j * arc * along)
+    step = np.where(is_narrow, 2 * width * CONTOUR_STEP * (cosh + 0.6j * sinh), arc) * (offset.imag < np.pi)
+    peak, _ = log_integrand(centre, n, k)
+    logs, h = log_integrand(centre[:, None] + offset * (offset.imag < np.pi), n[:, None], k[:, None])
+    terms = np.exp(logs - peak[:, None]) * step
+    total, log_orders = terms.real.sum(axis=1), np.fromiter(map(math.lgamma, tables.tolist()), float)
+    return peak + np.log(total / np.pi) - log_orders, (terms * h).real.sum(axis=1) / total / tables
+
+
 def draw_tables(customers: np.ndarray, weight: np.ndarray, discount: float, chance: np.random.Generator) -> np.ndarray:
     """For each dish, a number of tables t with a probability in proportion to S(customers, t) * weight ** t."""
     tables, log_weight = np.minimum(customers, 1), np.log(np.maximum(weight, 1e-300))
-    stirling = log_stirling(discount, EXACT_CUSTOMERS)
-    capped = np.minimum(customers, EXACT_CUSTOMERS + 1).astype(np.uint8)
+    stirling = log_stirling(discount, TABULATED_CUSTOMERS)
+    capped = np.minimum(customers, TABULATED_CUSTOMERS + 1).astype(np.uint8)
     by_size = np.split(np.argsort(capped, kind="stable"), np.cumsum(np.bincount(capped))[:-1])
     for size, dishes in enumerate(by_size[2:], 2):
-        if size > EXACT_CUSTOMERS:
-            tables[dishes] += _further_tables(customers[dishes] - 1, log_weight[dishes], discount, chance)
+        if size > TABULATED_CUSTOMERS:
+            for own in np.array_split(dishes, 1 + len(dishes) // DISHES_AT_ONCE):
+                tables[own] = _draw_by_rejection(customers[own].astype(float), log_weight[own], discount, chance)
         elif len(dishes):
             logs = stirling[size, 1 : size + 1, None] + np.arange(size)[:, None] * log_weight[dishes]
             below = np.cumsum(np.exp(logs - logs.max(axis=0)), axis=0)
@@ -34,16 +76,55 @@ def draw_tables(customers: np.ndarray, weight: np.ndarray, discount: float, chan
     return tables
 
 
-def _further_tables(others: np.ndarray, log_weight: np.ndarray, discount: float, chance: np.random.Generator):
-    """How many of the ``others``, who follow the first customer, open a table.
+def _draw_by_rejection(customers: np.ndarray, log_weight: np.ndarray, discount: float, chance: np.random.Generator):
+    """The log of the probability is concave in t, so the line through any two neighbouring values lies above it.
 
-    With table sizes tilted by z ** size, the expected customers are weight * z * (1 - z) ** (discount - 1)
-    and the expected tables weight * (1 - (1 - z) ** discount) / discount. The search is for log(1 - z).
+    One line on each side of the middle gives two geometric proposals, of which about three in four are accepted.
     """
-    low, high = np.full(len(others), -700.0), np.zeros(len(others))
+
+    def log_chance(dishes: np.ndarray, tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        logs, ratio = integrated_stirling(customers[dishes], tables, discount)
+        return logs + tables * log_weight[dishes], ratio
+
+    waiting, (middle, spread) = np.arange(len(customers)), _rough_moments(customers, np.exp(log_weight), discount)
+    touch = np.clip(np.floor([middle - spread, middle + spread]), 1, customers - 1)
+    height, ratio = np.swapaxes([log_chance(waiting, own) for own in touch], 0, 1)
+    slope, split = np.log(ratio) + log_weight, np.clip(np.floor(middle), 1, customers - 1)
+    lowest, highest = np.array([np.ones_like(split), split + 1]), np.array([split, customers])
+    top, decay = np.where(slope > 0, highest, lowest), np.maximum(np.abs(slope), 1e-200)
+    covered = -np.expm1(-decay * (highest - lowest + 1))
+    log_mass = height + slope * (top - touch) + np.log(covered / -np.expm1(-decay))
+
+    drawn = np.empty_like(customers)
+    while len(waiting):
+        at = (np.argmax(log_mass[:, waiting] + chance.gumbel(size=(2, len(waiting))), axis=0), waiting)
+        steps = np.floor(-np.log1p(-chance.random(len(waiting)) * covered[at]) / decay[at])
+        drawn[waiting] = tables = np.clip(top[at] + np.where(slope[at] > 0, -steps, steps), lowest[at], highest[at])
+        shortfall = height[at] + slope[at] * (tables - touch[at]) - log_chance(waiting, tables)[0]
+        waiting = waiting[chance.exponential(size=len(waiting)) < shortfall]
+    return drawn
+
+
+def _rough_moments(customers: np.ndarray, weight: np.ndarray, discount: float) -> tuple[np.ndarray, np.ndarray]:
+    """About the mean and the deviation of the tables. They place the proposals, and affect only the speed."""
+
+    def beyond_first_table(s: np.ndarray) -> np.ndarray:
+        return weight * (-np.expm1(-s)) ** discount / np.expm1(s)
+
+    def others(s: np.ndarray) -> np.ndarray:
+        return beyond_first_table(s) + (1 - discount) / np.expm1(s)
+
+    s = _solve(others, customers - 1)
+    further = -weight * np.expm1(discount * np.log1p(-np.exp(-s))) / discount
+    variance = (beyond_first_table(s) * (1 - discount * np.exp(-s)) + (1 - discount) / np.expm1(s)) / -np.expm1(-s)
+    return 1 + further, np.sqrt(np.maximum(further - beyond_first_table(s) ** 2 / variance, 0) + 0.5)
+
+
+def _solve(falling, value: np.ndarray) -> np.ndarray:
+    """The positive numbers at which the function ``falling`` has ``value``, by bisecting their logarithm."""
+    low, high = np.full(len(value), -36.0), np.full(len(value), 3.4)
     for _ in range(BISECTIONS):
         middle = (low + high) / 2
-        too_many = log_weight + np.log(-np.expm1(middle)) + (discount - 1) * middle > np.log(others)
-        low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
-    expected = -np.exp(log_weight) * np.expm1(discount * middle) / discount
-    return chance.binomial(others, np.minimum(expected / others, 1))
+        is_above = falling(np.exp(middle)) > value
+        low, high = np.where(is_above, middle, low), np.where(is_above, high, middle)
+    return np.exp(middle)

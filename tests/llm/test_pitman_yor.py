@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from haulmap.llm import jobs, pitman_yor
 from haulmap.llm.bigram_grid import Grid, count_shard
-from haulmap.llm.parcels import Parcel, as_columns, pack, read_parcels, unpack
+from haulmap.llm.parcels import WHOLE, Parcel, as_columns, pack, read_parcels, unpack
 from haulmap.llm.pitman_yor import PitmanYor, score_documents
-from haulmap.llm.seating import draw_tables, log_stirling
+from haulmap.llm.seating import draw_tables, integrated_stirling, log_stirling
 from tests.llm.samples import ODD_TEXTS, documents, prose, spaced_words, with_clashes
 from tests.support.compare import rows
 
@@ -32,15 +32,26 @@ def test_stirling_numbers_weigh_the_seatings_of_three_customers():
     assert np.exp(log_stirling(0.25, 3)[3]) == pytest.approx([0, 0.75 * 1.75, 3 * 0.75, 1])
 
 
-@pytest.mark.parametrize("weight", [0.01, 3, 400])
+@pytest.mark.parametrize("weight", [1e-300, 0.01, 3, 20, 400, 1e9])
 @pytest.mark.parametrize("customers", [2, 30, 128, 129, 900])
 def test_tables_follow_their_conditional_distribution(customers, weight):
     tables = np.arange(customers + 1)
     logs = log_stirling(0.8, customers)[customers] + tables * math.log(weight)
     chances = np.exp(logs - logs.max()) / np.exp(logs - logs.max()).sum()
     drawn = draw_tables(np.full(20_000, customers), np.full(20_000, weight), 0.8, np.random.default_rng(1))
-    assert drawn.mean() == pytest.approx(chances @ tables, rel=0.03)
-    assert drawn.std() == pytest.approx(math.sqrt(chances @ (tables - chances @ tables) ** 2), rel=0.35, abs=0.02)
+    # By chance alone, the two cumulative distributions are this far apart less than once in a thousand times.
+    assert np.abs(np.cumsum(np.bincount(drawn, minlength=customers + 1) / 20_000 - chances)).max() < 0.014
+
+
+@pytest.mark.parametrize("discount", [0.05, 0.5, 0.8, 0.97])
+def test_integrated_stirling_numbers_equal_the_table_and_obey_its_rule_at_any_size(discount):
+    for customers in (129, 900):
+        logs, _ = integrated_stirling(np.full(customers, customers), np.arange(1, customers + 1), discount)
+        assert logs + math.lgamma(customers) == pytest.approx(log_stirling(discount, customers)[-1, 1:], abs=1e-7)
+    tables, many = np.unique(np.geomspace(1, 999_999, 300).round()), 1_000_000
+    logs, ratio = integrated_stirling(np.full(len(tables), many), tables, discount)
+    following, _ = integrated_stirling(np.full(len(tables), many + 1), tables + 1, discount)
+    assert following == pytest.approx(logs + np.log((1 + (many - discount * (tables + 1)) * ratio) / many), abs=1e-6)
 
 
 def seated_one_by_one(texts: list[str], probes: list[str], model: PitmanYor) -> list[float]:
@@ -102,7 +113,7 @@ def scored_in_this_process(texts: list, n_training: int, model: PitmanYor) -> li
 
     def store(parcels, *kinds):
         by_kind = {kind: [parcel for parcel in parcels if parcel.kind == kind] for kind in kinds}
-        return by_kind, {kind: sum(parcel.amount for parcel in own) for kind, own in by_kind.items()}
+        return by_kind | {WHOLE: by_kind}, {kind: sum(parcel.amount for parcel in own) for kind, own in by_kind.items()}
 
     def uses(tags) -> list[Parcel]:
         return opened(grid.split_texts([pa.record_batch({"tag": tags, "text": [text or "" for text in texts]})]))
@@ -112,7 +123,7 @@ def scored_in_this_process(texts: list, n_training: int, model: PitmanYor) -> li
     census = opened(grid.report_words([pa.record_batch(as_columns(cells["cell"])).drop_columns("tags")]))
     shards, totals = store(step(count_shard, census), "words", "tokens", "all_routes", "repeated_routes")
     sampler = pitman_yor._Sampler(model, totals["words"], totals["tokens"])
-    with patch.object(pitman_yor, "store", store):
+    with patch.multiple(pitman_yor, store=store, release=lambda table: [own.clear() for own in table.values()]):
         roots, seatings, root_seatings = pitman_yor._run_chain(sampler, step, cells["repeated"], shards)
     estimates = step(pitman_yor._send_estimates, shards["words"], shards["all_routes"], *root_seatings)
     answers = step(partial(sampler.score_cell, roots), cells["cell"], estimates, *seatings, uses(numbers))
