@@ -4,6 +4,7 @@ The items go to every task as a suffix automaton and the documents stream throug
 """
 
 import re
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -70,9 +71,10 @@ def with_benchmark_overlap(
     lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "spans"))
     known = spill(reduce(DataFrame.union, hits).groupBy("digest").agg(F.struct(*sizes, *lists).alias("known")))
     release(*hits)
-    marked = salted_lookup(boxed(docs, digest=digest), known, "digest", spread_by=F.col("row").cast("string"), how="left")
-    merged = with_fields(marked, matcher.overlap(whole_text(F.col("row")[text]), F.col("known")))
-    return unboxed(merged, **{name: F.col(name) for name in StructType.fromDDL(OVERLAP).names})
+    marked = salted_lookup(boxed(docs, digest=digest), known, "digest", spread_by=F.expr("string(row)"), how="left")
+    spare = f"known_{uuid.uuid4().hex}"
+    marked = marked.select("row.*", F.col("known").alias(spare))
+    return with_fields(marked, matcher.overlap(body, F.col(spare))).drop(spare)
 
 
 def decontaminate(

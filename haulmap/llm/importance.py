@@ -12,7 +12,6 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulmap.llm.quickselect import kth_key
-from haulmap.llm.texts import boxed, per_text, text_slices, unboxed, whole_text, with_fields
+from haulmap.llm.texts import boxed, per_text, text_slices, whole_text, with_fields
 from haulmap.llm.words import LOWER_CASE_WITHOUT_PUNCTUATION, Words
 from haulmap.operators.ordered import OrderedGroups
 from haulmap.runtime.columns import Columns, arrays
@@ -135,7 +134,8 @@ def with_draws(
         is_drawn = key.isNotNull() & (key <= kth_key(stored.where(key.isNotNull()), key, n_drawn, n_eligible))
         winners = OrderedGroups.of(stored.where(is_drawn), [], ["key"]).with_totals(draws=F.lit(1)).rows
         ranked = ranked.where(~is_drawn).union(winners.select(*stored.columns, "running_draws"))
-    return unboxed(ranked, score=F.col("score"), rank=F.col("rank"))
+    row = F.col("row").withField("score", F.col("score")).withField("rank", F.col("rank"))
+    return ranked.select(row.alias("row")).select("row.*")
 
 
 def resample(docs: DataFrame, target: DataFrame, share: float, min_words: int = 20, seed: int = 0) -> DataFrame:
@@ -157,7 +157,6 @@ def _shifted(checksums: np.ndarray, sizes: np.ndarray, which: np.ndarray | slice
     return shifted
 
 
-@lru_cache(maxsize=1024)
 def _shift_table(size: int) -> np.ndarray:
     """``_shifted`` for every value of each of a checksum's four bytes."""
     zeros = bytes(size)

@@ -14,10 +14,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulmap.functions.values import array_literal
+from haulmap.functions.values import count_up_to
 from haulmap.llm.byte_tokens import SentenceMarks, encoder_for
 from haulmap.llm.packing import assemble_sequences
 from haulmap.llm.texts import text_slices, whole_text
@@ -61,7 +61,7 @@ def pack_in_order(
     texts = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), place, whole_text(text).alias("text"))
     borders = _range_borders(texts, max_ranges or shuffle_partitions(docs.sparkSession))
     # The rows of an id that holds whole ranges by itself are dealt out over them.
-    lowest, highest = (_count_borders(borders, comparison) for comparison in ("<", "<="))
+    lowest, highest = (count_up_to(borders, F.try_subtract("place", F.lit(less))) for less in (1, 0))
     own_range = F.when(highest - lowest > 1, lowest + F.pmod(F.hash("text"), highest - lowest)).otherwise(lowest)
     dealt = texts.withColumn("range", own_range).repartitionById(len(borders) + 1, "range")
     in_order = dealt.sortWithinPartitions("doc_id", F.xxhash64("text")).drop("place")
@@ -89,20 +89,12 @@ def _range_borders(texts: DataFrame, max_ranges: int) -> list[int]:
         each = math.ceil((found["total"] + 1) / n_ranges)
         summed = OrderedGroups.of(sizes, [], ["place"]).with_totals(size=F.col("size")).rows
         n_crossed = f"int(running_size div {each} - (running_size - size) div {each})"
-        borders = sorted(place for (place,) in summed.selectExpr(f"explode(array_repeat(place, {n_crossed}))").collect())
+        crossings = summed.selectExpr(f"explode(array_repeat(place, {n_crossed}))")
+        borders = sorted(place for (place,) in crossings.collect())
     release(sizes)
     return borders
 
 
-def _count_borders(borders: list[int], comparison: str) -> Column:
-    """How many of the sorted ``borders`` stand in ``comparison`` to ``place``, by binary search."""
-    if not borders:
-        return F.lit(0)
-    strides = array_literal((2**k for k in reversed(range(len(borders).bit_length()))), "int")
-    passes = f"get({array_literal(borders, 'bigint')}, found + stride - 1) {comparison} place"
-    return F.expr(f"aggregate({strides}, 0, (found, stride) -> if({passes}, found + stride, found))")
-
-
 class _Stretch(NamedTuple):
     """Consecutive documents: their ``doc_ids`` and ``sizes``, and per token its id and whether it ends a sentence."""
 

@@ -39,7 +39,8 @@ def canonical_url(url: Column | str) -> Column:
     names, default ports, fragments and tracking parameters go. Escapes and dot segments are normalised as in RFC 3986.
     """
     scheme, host, port, path, query = (F.regexp_extract(F.rtrim(url), URL_PARTS, group) for group in range(1, 6))
-    scheme, path, query = ascii_lower(scheme), let(let(path, _plain_escapes), _resolved_path), let(query, _plain_escapes)
+    path, query = let(let(path, _plain_escapes), _resolved_path), let(query, _plain_escapes)
+    scheme = ascii_lower(scheme)
     port = F.when(~F.concat(scheme, port).isin("http80", "https443"), F.nullif(port, F.lit("")))
     parameters = F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETER))
     query = F.array_join(F.sort_array(parameters), "&")

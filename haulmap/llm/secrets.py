@@ -123,7 +123,8 @@ def peak_entropy(run: Column, members: CharacterClass, enough: float = math.inf)
         empty = state(F.lit(bytes(len(members.alphabet))), F.lit(0).cast("bigint"), F.lit(None).cast("bigint"))
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, step, lambda last: last["lowest"])
 
-    return bits(let(F.transform(F.split(run, ""), lambda character: F.instr(F.lit(members.alphabet), character)), slide))
+    symbols = F.transform(F.split(run, ""), lambda character: F.instr(F.lit(members.alphabet), character))
+    return bits(let(symbols, slide))
 
 
 def _random_runs(body: Column, classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> Column:

@@ -41,6 +41,14 @@ def plain_words(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", ascii_lower(text))
 
 
+def split_mix(first: int, second: int) -> int:
+    """The SplitMix64 hash of two numbers."""
+    state = (first * 0x9E3779B97F4A7C15 + second) % 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        state = (state ^ state >> shift) * factor % 2**64
+    return state
+
+
 def prose(seed: int, n_words: int, syllables: str = "ta ko mi ren sul do ve ni pa lor") -> str:
     """Words of one to three random syllables."""
     chance = random.Random(seed)

@@ -7,7 +7,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from haulmap.llm.imatch import build_lexicon, is_blank, likeness, with_fingerprints
-from tests.llm.samples import ODD_TEXTS, documents, plain_words, prose, with_clashes
+from tests.llm.samples import ODD_TEXTS, documents, plain_words, prose, split_mix, with_clashes
 from tests.support.compare import rows
 from tests.support.inputs import frame
 
@@ -24,16 +24,8 @@ def lexicon(spark):
 
 
 def plain_signatures(terms: set[str]) -> list[str]:
-    """A term is in a subset if the SplitMix64 of its hash and the subset's number, as a fraction, is below the share."""
-
-    def lot(term: int, subset: int) -> float:
-        state = (term * 0x9E3779B97F4A7C15 + subset) % 2**64
-        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
-            state = (state ^ state >> shift) * factor % 2**64
-        return state / 2**64
-
     hashed = sorted(map(term_hash, terms))
-    subsets = ([term for term in hashed if lot(term, k) < 2 ** (-k / 3)] for k in range(32))
+    subsets = ([term for term in hashed if split_mix(term, k) < 2 ** (64 - k / 3)] for k in range(32))
     return [xxhash.xxh3_64_hexdigest(struct.pack(f"<{len(own)}q", *own)) if own else "" for own in subsets]
 
 
@@ -48,7 +40,7 @@ def test_all_signatures_and_their_likeness_come_from_the_terms_in_the_band_alone
     assert rows(lexicon.terms) == sorted((term_hash(term),) for term in band)
 
     texts = [*TEXTS, f"ta {min(band)} unheard-of"]
-    docs = with_clashes(documents(spark, texts), "fingerprint").withColumn("cut", F.expr("substring(text, 5 * doc_id + 1)"))
+    docs = with_clashes(documents(spark, texts), "fingerprint").selectExpr("*", "substr(text, 5 * doc_id + 1) AS cut")
     found = with_fingerprints(docs, lexicon, {"fingerprint": "text", "other": "cut"})
     found = rows(found, "doc_id", "fingerprint", is_blank("fingerprint"), likeness("fingerprint", "other"))
     for (n, *results), text in zip(found, texts, strict=True):

@@ -38,7 +38,8 @@ def plain_draws(docs, targets, percent=25, min_words=20):
         uniform = (int(hashlib.sha256(f"7:{doc_id}".encode()).hexdigest()[:8], 16) + 0.5) / 2**32
         scored.append([doc_id, len(buckets), weight, weight + math.floor(-1000 * math.log(-math.log(uniform))), None])
     eligible = [row for row, (_, text) in zip(scored, docs) if len(plain_words(text)) >= min_words]
-    for rank, row in enumerate(sorted(eligible, key=lambda row: (-row[3], row[0]))[: percent * len(eligible) // 100], 1):
+    eligible.sort(key=lambda row: (-row[3], row[0]))
+    for rank, row in enumerate(eligible[: percent * len(eligible) // 100], 1):
         row[4] = rank
     return Counter(map(tuple, scored))
 

@@ -1,3 +1,8 @@
+import math
+import re
+from collections import Counter
+from itertools import groupby
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -5,7 +10,7 @@ from pyspark.sql import functions as F
 from haulmap.llm import jobs
 from haulmap.llm.language import fit_languages
 from haulmap.llm.viterbi import best_spans
-from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.samples import ODD_TEXTS, documents, prose, split_mix, with_clashes
 from tests.support.compare import rows
 from tests.support.inputs import frame
 
@@ -34,6 +39,45 @@ def test_the_spans_score_as_well_as_a_plain_viterbi_search(spread):
     assert scores[np.arange(3000), path].sum() - penalty * (~is_first[starts]).sum() == best.max()
 
 
+def plain_grams(word: str) -> list[int]:
+    points = [ord(character) for character in f" {word.lower()} "]
+    grams = ((b, b | a << 21, b | a << 21 | c << 42) for a, b, c in zip(points, points[1:], points[2:]))
+    return [split_mix(gram, 0) % 2**16 for own in grams for gram in own]
+
+
+def test_labels_spans_and_scores_equal_those_of_a_plain_model(spark):
+    # These made-up languages are alike, so that words are in doubt. They are listed from the largest sample down.
+    syllables = {"aa": "ta ko mi ren", "bb": "ta ko mi jeç", "cc": "да не жу"}
+    samples = {lang: prose(n, 400 - 100 * n, own) for n, (lang, own) in enumerate(syllables.items())}
+    counts = [Counter(gram for word in sample.split() for gram in plain_grams(word)) for sample in samples.values()]
+
+    def word_scores(word: str) -> list[int]:
+        candidates = [2] if re.match("[а-я]", word.lower()) else [0, 1]
+        grams = plain_grams(word)
+        logs = [sum(math.log(0.99 * own[gram] / own.total() + 0.01 / 2**16) for gram in grams) for own in counts]
+        best = max(logs[k] for k in candidates)
+        return [round(64 * (max((logs[k] - best) / 3, -12) if k in candidates else -25)) for k in range(3)]
+
+    def label(text: str) -> tuple:
+        words, paths, support, spans = list(re.finditer(r"(?i)[a-zç]+|[а-я]+", text)), [(0, [])] * 3, [0.0] * 3, []
+        for word in words:
+            total, path = max(paths, key=lambda own: own[0])
+            paths = [own if own[0] >= total - 12 * 64 else (total - 12 * 64, path) for own in paths]
+            paths = [(own[0] + score, [*own[1], k]) for k, (own, score) in enumerate(zip(paths, word_scores(word[0])))]
+        for k, run in groupby(zip(max(paths, key=lambda own: own[0])[1], words), key=lambda own: own[0]):
+            run = [word for _, word in run]
+            odds = np.exp(np.sum([word_scores(word[0]) for word in run], axis=0) / 64)
+            support[k] += odds[k] / odds.sum() * sum(len(word[0]) for word in run) / sum(len(word[0]) for word in words)
+            spans.append((run[0].start(), run[-1].end(), list(samples)[k]))
+        return list(samples)[np.argmax(support)], pytest.approx(max(support)), spans
+
+    sizes = [(seed * 7 % 5 * 9, 1 + seed * 3 % 4 * 14, seed % 3 // 2) for seed in range(30)]
+    texts = [", 4".join(prose(n, *own).title() for own in zip(at, syllables.values())) for n, at in enumerate(sizes)]
+    model = fit_languages(frame(spark, samples.items(), "lang string, text string"))
+    found = model.with_languages(documents(spark, texts))
+    assert [row[1:] for row in rows(found, "doc_id", "lang_pred", "score", "spans")] == list(map(label, texts))
+
+
 def test_a_mixed_text_is_cut_where_its_language_changes(spark, model):
     parts = [(lang, prose(9, n, SYLLABLES[lang])) for lang, n in (("aa", 30), ("bb", 90), ("cc", 1), ("aa", 20))]
     text = "😀 " + " - ".join(part for _, part in parts).upper()

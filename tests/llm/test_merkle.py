@@ -71,7 +71,7 @@ def test_proofs_and_folded_roots_equal_those_of_the_plain_tree(spark, task_rows,
 
 
 def test_repeated_rows_and_repeated_and_null_ids_are_leaves_of_their_own(spark):
-    docs = [(1, "s", "en", 1, "a")] * 300 + [(1, "s", "en", 1, "b"), (None, None, None, None, None), (None,) * 4 + ("",)]
+    docs = [(1, "s", "en", 1, "a")] * 300 + [(1, "s", "en", 1, "b"), (None,) * 5, (None,) * 4 + ("",)]
     docs += [(3, "s", "en", 1, "c")] * 2
     manifest = build_manifest(frame(spark, docs, DOCUMENT), MANIFEST_FIELDS)
     assert rows(manifest.audit(frame(spark, map(shouted, docs), DOCUMENT)), *AUDIT) == plain_audit(docs, shouted)

@@ -28,7 +28,7 @@ CLEANED = {None: TEXTS[None], 1: TEXTS[1], 5: f"{prose(5, 80)} [REMOVED]", 7: f"
 
 
 def write_tables(folder, texts: dict) -> str:
-    docs = [(doc_id, text, "aa" if doc_id != 7 else None, None, text and len(text)) for doc_id, text in texts.items()]
+    docs = [(n, text, "aa" if n != 7 else None, None, len(text) if text else None) for n, text in texts.items()]
     pq.write_table(arrow_table(docs * 2, DOCUMENTS), folder / "documents.parquet")
     pq.write_table(arrow_table([(1, ITEM)], "item_id bigint, text string"), folder / "benchmark.parquet")
     return str(folder)
@@ -62,5 +62,6 @@ def test_a_corpus_without_language_labels_uses_samples_or_keeps_its_texts(spark,
     docs = frame(spark, enumerate([prose(1, 50), "только кириллица", "12 345", None]), DOCUMENTS)
     assert rows(corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)), "doc_id") == [(0,), (1,)]
     assert "no language could be learned" in caplog.text
-    pq.write_table(arrow_table([(prose(2, 500), "aa")], "text string, lang string"), tmp_path / "language_samples.parquet")
+    samples = arrow_table([(prose(2, 500), "aa")], "text string, lang string")
+    pq.write_table(samples, tmp_path / "language_samples.parquet")
     assert rows(corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)), "doc_id") == [(0,)]

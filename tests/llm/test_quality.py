@@ -1,16 +1,20 @@
 import math
+import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from haulmap.llm import jobs, quality
 from haulmap.llm.quality import Ftrl, fit_quality, sparse_features
-from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
+from tests.llm.samples import ODD_TEXTS, documents, prose, split_mix, with_clashes
 from tests.support.compare import rows
 from tests.support.inputs import frame
 
 LABELS = "doc_id bigint, quality int"
+SIGN = r"[^0-9A-Za-z\x80-\U0010ffff]"
 
 
 def junk(seed: int, n_words: int = 60) -> str:
@@ -19,6 +23,42 @@ def junk(seed: int, n_words: int = 60) -> str:
     return ["!! ".join(words).upper(), " | ".join(words), " ".join(words[:1] * n_words)][seed % 3]
 
 
+def plain_features(text: str | None) -> dict[int, float]:
+    def shape(word: str, before: str) -> int:
+        kinds = sum(1 << k for k, kind in enumerate(["[a-z]", "[A-Z]", "[0-9]", SIGN]) if re.search(kind, word))
+        ending = ord(word[-1]) if re.match(SIGN, word[-1]) else 0
+        return 2 * ((len(word.encode()).bit_length() - 1 << 4 | kinds) << 8 | ending) + (word.lower() == before.lower())
+
+    words, counts = re.findall(r"[^\x20\x09-\x0d]+", text or ""), Counter()
+    spelled = [xxhash.xxh3_64_intdigest(word.lower().encode()) for word in words]
+    for family, tokens in enumerate((spelled, list(map(shape, words, ["", *words])))):
+        alone = [split_mix(family, token) for token in tokens]
+        counts.update(max(1, gram >> 46) for gram in [*alone, *map(split_mix, alone, tokens[1:])])
+    return {0: 1.0} | {bucket: math.sqrt(count / len(words)) for bucket, count in counts.items()}
+
+
+def test_scores_equal_those_of_plain_features_and_plain_training(spark):
+    texts = [junk(seed, 20) if seed % 2 else prose(seed, 20) for seed in range(30)] + [None, "", "École, école 42!"]
+    z, n, labels = Counter(), Counter(), [(doc_id, 1 - doc_id % 2) for doc_id in range(10, len(texts))]
+
+    def weight(bucket: int) -> float:
+        return -math.copysign(max(0, abs(z[bucket]) - 0.05), z[bucket]) / ((0.1 + math.sqrt(n[bucket])) / 0.5 + 0.05)
+
+    def score(text: str | None) -> float:
+        return 1 / (1 + math.exp(-sum(weight(bucket) * value for bucket, value in plain_features(text).items())))
+
+    labels.sort(key=lambda own: xxhash.xxh64_intdigest(own[0].to_bytes(8, "little"), 42) ^ 2**63)
+    for doc_id, label in 3 * labels:
+        error = score(texts[doc_id]) - label
+        for bucket, value in plain_features(texts[doc_id]).items():
+            grown = n[bucket] + (error * value) ** 2
+            z[bucket] += error * value - (math.sqrt(grown) - math.sqrt(n[bucket])) / 0.5 * weight(bucket)
+            n[bucket] = grown
+    docs = documents(spark, texts)
+    found = rows(fit_quality(docs, frame(spark, labels, LABELS)).with_scores(docs), "doc_id", "score")
+    assert [own for _, own in found] == pytest.approx(list(map(score, texts)))
+
+
 def test_an_update_is_the_textbook_one():
     ftrl, z, n = Ftrl(alpha=0.5, beta=1, l1=0.1, l2=0.2), np.array([0.05, -0.7, 9]), np.array([1.0, 4, 9])
     weight = (0.7 - 0.1) / ((1 + 2) / 0.5 + 0.2)

@@ -34,7 +34,7 @@ def test_canonical_urls(spark):
         "HTTP://User@Example.COM:80?b=2&utm_source=x&a=1#top": "http://example.com/?a=1&b=2",
         "<https://example.com:443/A/b>": "https://example.com/A/b",
         "https://[::1]:8443/?utm_medium=y": "https://[::1]:8443/",
-        **dict.fromkeys(["http://a/~u/x", "http://a/%7Eu/x", "http://a/%7eu/./x", "http://a/~u/y/../x"], "http://a/~u/x"),
+        **{f"http://a/{path}": "http://a/~u/x" for path in ("~u/x", "%7Eu/x", "%7eu/./x", "~u/y/../x")},
         "http://a/../b//c/%2e%2E": "http://a/b//",
         "http://a/.well/%2f%c3%a9%zz%?%61=%3d": "http://a/.well/%2F%C3%A9%zz%?a=%3D",
         "example.com/page": None,
@@ -90,7 +90,8 @@ def test_random_histories_equal_a_plain_as_of_join(spark):
     chance, history, records, expected = random.Random(4), [], [], []
     for n in range(600):
         page, second, is_response = chance.choice([0, 0, chance.randrange(30)]), chance.randrange(90), n % 2 == 0
-        offered = {"etag": ['"1"', '"2"', 'W/"1"'], "last-modified": ["May", "June"], "age": [str(n)], "server": [str(n)]}
+        offered = {"etag": ['"1"', '"2"', 'W/"1"'], "last-modified": ["May", "June"]}
+        offered |= dict.fromkeys(["age", "server"], [str(n)])
         headers = {name: chance.choice(values) for name, values in offered.items() if chance.random() < 0.5}
         status, truncated = chance.choice([(200, None)] * 4 + [(404, None), (200, "time")])
         url = chance.choice(["http://a/{}", "HTTP://A:80/./{}#top"]).format(page)
@@ -108,8 +109,10 @@ def test_random_histories_equal_a_plain_as_of_join(spark):
         else:
             outcome = "unvalidated" if {"etag", "last-modified"} & {*old, *new} else "resolved"
         updates = {header: value for header, value in new.items() if header != "server"}
-        expected.append((name, outcome, source, *((old | updates, source.encode()) if outcome == "resolved" else ({}, None))))
-    found = rows(resolve_revisits(frame(spark, records, RECORDS)), "record_id", "outcome", "refers_to", "headers", "payload")
+        restored = (old | updates, source.encode()) if outcome == "resolved" else ({}, None)
+        expected.append((name, outcome, source, *restored))
+    resolved = resolve_revisits(frame(spark, records, RECORDS))
+    found = rows(resolved, "record_id", "outcome", "refers_to", "headers", "payload")
     assert [(*row[:3], dict(row[3] or []), row[4]) for row in found] == expected
 
 

@@ -42,7 +42,7 @@ def plain_random_runs(text: str) -> list[tuple]:
         return " " * len(match[0]) if any(re.fullmatch(pattern, match[0]) for pattern in patterns) else match[0]
 
     text = re.sub("[A-Za-z0-9+/_-]+", lambda match: blanked(match, ALLOW_LIST), text)
-    text = re.sub("[A-Za-z0-9+_-]+", lambda match: blanked(match, [".*"] * bool(re.search(SAMPLE_MARKS, match[0]))), text)
+    text = re.sub("[A-Za-z0-9+_-]+", lambda at: blanked(at, [".*"] if re.search(SAMPLE_MARKS, at[0]) else []), text)
     found = [
         (run.start(), rank, run.end())
         for rank, (_, alphabet, size, min_bits) in enumerate(CLASSES)
@@ -90,7 +90,8 @@ def test_random_runs_and_their_offsets_equal_a_plain_scan(spark):
     chance = random.Random(9)
 
     def part() -> str:
-        key = "".join(chance.choices(chance.choice(CLASSES).alphabet[-chance.randint(6, 66) :], k=chance.randint(15, 40)))
+        alphabet = chance.choice(CLASSES).alphabet[-chance.randint(6, 66) :]
+        key = "".join(chance.choices(alphabet, k=chance.randint(15, 40)))
         return chance.choice([key, key, " ", "😀.", "/", "/docs/", "Example", "-2024-", "sha256-"])
 
     texts = [f"https://a.test/examples/hook/{BASE64}", *("".join(part() for _ in range(12)) for _ in range(300))]
@@ -102,7 +103,8 @@ def test_random_runs_and_their_offsets_equal_a_plain_scan(spark):
 def test_nearly_all_random_keys_of_every_class_are_found(spark):
     chance = random.Random(2)
     keys = ["".join(chance.choices(members.alphabet, k=32)) for members in CLASSES for _ in range(400)]
-    found = with_secrets(documents(spark, keys)).groupBy(F.expr("doc_id div 400")).agg(F.expr("avg(sign(size(secrets)))"))
+    by_class = with_secrets(documents(spark, keys)).groupBy(F.expr("doc_id div 400"))
+    found = by_class.agg(F.expr("avg(sign(size(secrets)))"))
     assert min(recall for _, recall in rows(found)) > 0.93
 
 
