@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulmap.functions.geometry import DEFAULT_SRID, with_position
-from haulmap.intake import import_binary_sites, import_features, register_submissions
+from haulmap.functions.geometry import DEFAULT_SRID, with_position, with_srid
+from haulmap.functions.projection import UtmZone
+from haulmap.intake import REJECTED_FEATURES, import_binary_sites, import_features, register_submissions
 from haulmap.plans import quality, sites
+from haulmap.plans.reprojection import feature_points, reproject_features
 from haulmap.plans.sites import Snapper
 from haulmap.sources.tables import Inputs, Outputs
 
@@ -72,6 +74,16 @@ def import_point_layers(spark: SparkSession, data_dir: str, out_dir: str | None
     return sites.describe_features(stored).unionByName(verdicts, allowMissingColumns=True)
 
 
+def reproject_point_layers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, srid: int = DEFAULT_SRID
+) -> DataFrame:
+    """Store layers surveyed in degrees or metres in the UTM zone ``srid``; return every point in both."""
+    outputs = Outputs(spark, out_dir)
+    accepted, rejected = reproject_features(Inputs(spark, data_dir).feed("layer_features"), UtmZone(srid))
+    outputs.replace(REJECTED_FEATURES, rejected)
+    return feature_points(outputs.replace("projected_features", with_srid(accepted, srid), ["stage"]))
+
+
 def import_geometry_dump(
     spark: SparkSession, dump: str, encoded: str = "geom", srid: int = DEFAULT_SRID, out_dir: str | None = None
 ) -> DataFrame:
