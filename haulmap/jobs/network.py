@@ -7,7 +7,7 @@ from haulmap.operators.pruning import contract_network
 from haulmap.plans import roads, scenarios, upgrades
 from haulmap.plans.chain import SupplyChain, stage_nodes
 from haulmap.plans.edge_costs import cost_history
-from haulmap.plans.tracks import TrackTopology, highest_id, tie_tracks
+from haulmap.plans.tracks import TrackTopology, highest_id, split_tracks, tie_tracks, validate_tracks
 from haulmap.sources.tables import Inputs, Outputs
 
 # Every column in which a node id can occur; a new node must differ from all of them.
@@ -67,6 +67,17 @@ def build_track_topology(spark: SparkSession, data_dir: str, out_dir: str | None
     return topology.tracks.select("track_id", *ends, "length_m")
 
 
+def split_tracks_at_crossings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, spacing_m: float = 1.0
+) -> DataFrame:
+    """Cut newly mapped road lines where they cross or touch, so that routes can turn there, and store the pieces."""
+    (usable, rejected), outputs = validate_tracks(Inputs(spark, data_dir)["road_tracks"]), Outputs(spark, out_dir)
+    outputs.replace("rejected_tracks", rejected)
+    pieces = outputs.replace("track_pieces", split_tracks(usable, spacing_m))
+    ends = (f"element_at(geom, {n}).{axis} AS {end}_{axis}" for n, end in ((1, "start"), (-1, "end")) for axis in "xy")
+    return pieces.selectExpr("track_id", "piece", *ends, "length_m", "haul_cost")
+
+
 def new_track_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the newly mapped roads to the network, and show what each farm node saves or gains."""
     return scenarios.track_savings(SupplyChain.read(spark, data_dir), _track_topology(Inputs(spark, data_dir)))

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulmap.functions.geometry import line_length, located_points, nth_point, point_count
+from haulmap.functions.values import open_cost
+from haulmap.operators.crossings import split_lines
 from haulmap.operators.nearest import NeighbourIndex
 from haulmap.operators.ordered import OrderedGroups
 from haulmap.operators.point_tree import Ellipse
@@ -36,14 +38,29 @@ class TrackTopology:
         return self.tracks.selectExpr("track_id AS edge_id", "source_node", "target_node", "haul_cost", "length_m")
 
 
+def validate_tracks(tracks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The tracks of two or more points, all finite, and the others with a ``reason``."""
+    has_invalid_point = F.size(located_points()) < F.size("geom")
+    return split_rejects(tracks, too_few_points=point_count() < 2, invalid_point=has_invalid_point)
+
+
+def split_tracks(tracks: DataFrame, spacing: float = 1.0) -> DataFrame:
+    """``track_id, piece, geom, length_m, haul_cost``: valid tracks, cut by ``split_lines``.
+
+    A track's cost is shared among its pieces by length. Those of a closed track have none.
+    """
+    pieces = split_lines(tracks.selectExpr("track_id AS id", "geom"), spacing)
+    priced = pieces.join(tracks.select(F.col("track_id").alias("id"), open_cost("haul_cost").alias("cost")), "id")
+    return priced.selectExpr("id AS track_id", "piece", "geom", "length AS length_m", "cost * share AS haul_cost")
+
+
 def tie_tracks(tracks: DataFrame, vertices: DataFrame, last_used_id: int, tolerance: float = 1.0) -> TrackTopology:
     """Tie track ends within ``tolerance`` into junctions, and junctions to vertices that near.
 
     A junction lies at its end with the lowest x, then y. Crossings elsewhere tie nothing. New nodes are
     numbered upward from ``last_used_id``.
     """
-    has_invalid_point = F.size(located_points()) < F.size("geom")
-    usable, rejected = split_rejects(tracks, too_few_points=point_count() < 2, invalid_point=has_invalid_point)
+    usable, rejected = validate_tracks(tracks)
     both_ends = F.posexplode(F.array(nth_point("geom", 1), nth_point("geom", -1))).alias("end", "point")
     ends = usable.select("track_id", both_ends).select("track_id", "end", "point.*")
     ends = materialize(ends.withColumn("end_id", F.monotonically_increasing_id()))
