@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from haulmap.operators.network import Network, open_roads
+from haulmap.operators.transport import LAST_WIDTH
 from haulmap.plans import balancing, consolidation, hubs, new_hubs
 from haulmap.plans.chain import SupplyChain
 from haulmap.plans.sites import Snapper, submitted_points
@@ -42,9 +43,14 @@ def new_hub_selection(spark: SparkSession, data_dir: str, max_picks: int = 10) -
     return new_hubs.pick_new_hubs(_candidates_and_gains(spark, data_dir)[1], max_picks)
 
 
-def balanced_hub_assignment(spark: SparkSession, data_dir: str, headroom: int = 2, tolerance: float = 0.1) -> DataFrame:
-    """Spread the farms so that no hub has over ``headroom`` times its share, at nearly the lowest cost."""
-    return balancing.balance_hubs(SupplyChain.read(spark, data_dir), headroom, tolerance)
+def balanced_hub_assignment(
+    spark: SparkSession, data_dir: str, headroom: int = 2, tolerance: float = 0.1, max_width: int = LAST_WIDTH
+) -> DataFrame:
+    """Spread the farms so that no hub has over ``headroom`` times its share, at nearly the lowest cost.
+
+    If the job cannot prove its ``tolerance``, it fails; a greater ``max_width`` lets it try with larger tasks.
+    """
+    return balancing.balance_hubs(SupplyChain.read(spark, data_dir), headroom, tolerance, max_width)
 
 
 def hub_consolidation(spark: SparkSession, data_dir: str, keep_share: float = 0.5) -> DataFrame:

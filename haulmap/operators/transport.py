@@ -28,7 +28,7 @@ from haulmap.runtime.tasks import apply_per_block
 
 log = logging.getLogger(__name__)
 
-# How many options each node gets per pass, and how many blocks make a region: at first, and at the most.
+# How many options each node gets per pass, and how many blocks make a region: at first, and by default at most.
 FIRST_WIDTH, LAST_WIDTH = 4, 64
 # The width doubles once this many complete plans in a row together close less than this share of the gap.
 PATIENCE, MIN_PROGRESS = 2, 0.1
@@ -45,12 +45,14 @@ class _Plan:
     cost: float = math.inf
 
 
-def share_out(network: Network, supply: DataFrame, depots: DataFrame, tolerance: float) -> DataFrame:
+def share_out(
+    network: Network, supply: DataFrame, depots: DataFrame, tolerance: float, max_width: int = LAST_WIDTH
+) -> DataFrame:
     """``node, depot, units, cost``: where each node's units go, and the path cost per unit.
 
     ``supply`` holds ``node, units`` and ``depots`` holds ``node, capacity``. All their nodes must be on
     the network, and each connected piece must have room for its units. The summed cost is at most
-    ``1 + tolerance`` times the lowest possible.
+    ``1 + tolerance`` times the lowest possible. ``max_width`` bounds the blocks of a region, and so a task's memory.
 
     Raises:
         RuntimeError: if even the widest search cannot prove that. The message gives what was proven.
@@ -77,7 +79,7 @@ def share_out(network: Network, supply: DataFrame, depots: DataFrame, tolerance:
         if plan.cost < math.inf:
             gaps.append(plan.cost - (1 + tolerance) * bound)
         if len(gaps) > PATIENCE and gaps[-1] > (1 - MIN_PROGRESS) * gaps[-1 - PATIENCE]:
-            if width >= min(LAST_WIDTH, max(network.n_blocks, typical["n_depots"])):
+            if width >= min(max_width, max(network.n_blocks, typical["n_depots"])):
                 raise RuntimeError(f"the best plan costs {plan.cost}, but only a lower bound of {bound} is proven")
             width, gaps = 2 * width, gaps[-1:]
         regions = _regroup(plan, best, depots, network.n_blocks, width)

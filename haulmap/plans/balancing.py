@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from haulmap.operators.components import connected_components
 from haulmap.operators.lookup import salted_lookup
 from haulmap.operators.ordered import OrderedGroups
-from haulmap.operators.transport import share_out
+from haulmap.operators.transport import LAST_WIDTH, share_out
 from haulmap.plans.chain import SupplyChain
 from haulmap.plans.routing import FIRST_LEG
 from haulmap.runtime.scratch import spill
 
 
-def balance_hubs(chain: SupplyChain, headroom: int = 2, tolerance: float = 0.1) -> DataFrame:
+def balance_hubs(
+    chain: SupplyChain, headroom: int = 2, tolerance: float = 0.1, max_width: int = LAST_WIDTH
+) -> DataFrame:
     """``farm_id, hub_limit, hub_node, cost`` with no hub over its limit, within ``tolerance`` of the best.
 
     In each connected piece of the network, the limit is ``headroom`` times the farms per hub node,
@@ -27,6 +29,7 @@ def balance_hubs(chain: SupplyChain, headroom: int = 2, tolerance: float = 0.1)
         farm_nodes.where("on_road").selectExpr("node", "n_sites AS units"),
         hub_nodes.where("on_road").selectExpr("node", "hub_limit AS capacity"),
         tolerance,
+        max_width,
     )
     staying = farm_nodes.where("NOT on_road").selectExpr("node", "node AS depot", "n_sites AS units", "0D AS cost")
     shares = spill(travelling.unionByName(staying).join(farm_nodes.select("node", "n_sites", "hub_limit"), "node"))

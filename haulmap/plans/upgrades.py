@@ -13,9 +13,12 @@ from haulmap.plans.chain import SupplyChain
 from haulmap.runtime.scratch import spill
 from haulmap.runtime.tasks import task_rows
 from haulmap.runtime.threads import together
+from haulmap.sources.tables import empty_table
 
 # About how many nodes the search from one origin reaches; this sets how many searches share a task.
 CORRIDOR_NODES = 50
+# How far rounding may move a leg of this ``cost``. As a power of two, it adds no rounding of its own.
+SLACK = f"nvl(pow(2, ceil(log2({ROUNDING}D * cost))), 0)"
 
 
 def upgrade_savings(chain: SupplyChain, factor: float) -> DataFrame:
@@ -33,13 +36,13 @@ def upgrade_savings(chain: SupplyChain, factor: float) -> DataFrame:
     by_leg = [legs.where(F.col("leg") == leg).drop("scenario", "leg") for leg in range(1, len(chain.stages))]
     changes = together(spark, *(partial(_changed_legs, chain, arcs, *leg) for leg in zip(by_leg, chain.stages[1:])))
 
-    groups = routes.selectExpr(*(f"0L AS {name}" for name in ("edge_id", "old", "new", "n")), "0D AS saved").limit(0)
+    groups = empty_table(spark, "edge_id bigint, old bigint, new bigint, n bigint, saved double, paid double")
     for stage, old_legs, changed in zip(chain.stages, by_leg, changes):
         passing = routes.groupBy(F.col(f"{stage}_node").alias("origin")).agg(F.sum("n_farms").alias("n"))
         groups = _advance(groups, passing, old_legs, changed)
     effects = groups.where("new IS NOT NULL").groupBy("edge_id").agg(
-        F.expr(f"sum(if(saved > {ROUNDING}D, n, 0)) AS n_cheaper"),
-        F.expr(f"sum(if(saved < -{ROUNDING}D, n, 0)) AS n_dearer"),
+        F.expr(f"sum(if(saved > {ROUNDING}D * paid, n, 0)) AS n_cheaper"),
+        F.expr(f"sum(if(saved < -{ROUNDING}D * paid, n, 0)) AS n_dearer"),
         F.expr("sum(n * saved) AS saving"),
     )
     return roads.select("edge_id").join(effects, "edge_id", "left").fillna(0)
@@ -57,16 +60,16 @@ def _changed_legs(chain: SupplyChain, arcs: DataFrame, legs: DataFrame, to_stage
     onward = spill(onward.selectExpr("from_node AS node", "edge_id", "cost AS upgraded", "labels"))
     starts = onward.groupBy("node").agg(F.expr("min(upgraded + labels[0].cost) AS cost"))
     # Each origin starts at minus its present cost, so that one ceiling per node serves them all.
-    ceilings = cheapest_sources(network, starts).selectExpr("node", f"{ROUNDING}D - labels[0].cost AS ceiling")
-    origins = legs.selectExpr("origin AS search", "origin AS node", "-cost AS cost")
+    ceilings = cheapest_sources(network, starts).selectExpr("node", "-labels[0].cost AS ceiling")
+    origins = legs.selectExpr("origin AS search", "origin AS node", f"-cost - {SLACK} AS cost")
     batch_size = max(CORRIDOR_NODES, task_rows(legs.sparkSession) // CORRIDOR_NODES)
     corridors = cheapest_sources(network, origins, ceilings=ceilings, batch_size=batch_size)
     corridors = spill(corridors.selectExpr("search AS origin", "node", "labels[0].cost AS spent").join(legs, "origin"))
 
     tried = salted_lookup(corridors, onward, "node", spread_by="origin")
     tried = tried.withColumn("rest", F.expr("get(filter(labels, label -> label.source != origin), 0)"))
-    tried = tried.selectExpr("*", "spent + upgraded + rest.cost AS difference")
-    better = f"difference < -{ROUNDING}D OR difference <= {ROUNDING}D AND rest.source < destination"
+    tried = tried.selectExpr("*", f"spent + {SLACK} + upgraded + rest.cost AS difference")
+    better = f"difference < -{SLACK} OR difference <= {SLACK} AND rest.source < destination"
     change = "(cost + difference AS cost, rest.source AS destination) AS change"
     return spill(tried.where(better).selectExpr("edge_id", "origin", change))
 
@@ -80,7 +83,7 @@ def _advance(groups: DataFrame, passing: DataFrame, legs: DataFrame, changed: Da
     starts = salted_lookup(changed.select("edge_id", "origin"), passing, "origin", spread_by="edge_id")
     grouped = groups.groupBy("edge_id", F.col("old").alias("origin")).agg(F.sum("n").alias("grouped"))
     fresh = starts.join(grouped, ["edge_id", "origin"], "left").selectExpr(
-        "edge_id", "origin AS old", "origin AS new", "n - nvl(grouped, 0) AS n", "0D AS saved"
+        "edge_id", "origin AS old", "origin AS new", "n - nvl(grouped, 0) AS n", "0D AS saved", "0D AS paid"
     )
     moving = spill(groups.unionByName(fresh.where("n > 0")))
     plain = legs.selectExpr("origin", "(cost, destination) AS leg")
@@ -89,4 +92,5 @@ def _advance(groups: DataFrame, passing: DataFrame, legs: DataFrame, changed: Da
         moved = Salting.of(moving, node).join(moved, plain.toDF(node, f"{node}_leg"), "edge_id", "left")
     moved = moved.withColumn("new_leg", F.coalesce("change", "new_leg"))
     ends = "old_leg.destination AS old", "new_leg.destination AS new", "saved + (old_leg.cost - new_leg.cost) AS saved"
-    return spill(moved.groupBy("edge_id", *map(F.expr, ends)).agg(F.sum("n").alias("n")))
+    paid = F.expr("max(paid + old_leg.cost) AS paid")
+    return spill(moved.groupBy("edge_id", *map(F.expr, ends)).agg(F.sum("n").alias("n"), paid))

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from haulmap.functions.geometry import POINTS, is_located, single_point_geometry
 from haulmap.functions.values import MICROSECONDS_PER_DAY, utc_date
+from haulmap.operators.lookup import salted_lookup
 from haulmap.plans.chain import SupplyChain
 from haulmap.plans.sites import Snapper, as_sites, has_known_stage, validate_submissions
+from haulmap.runtime.scratch import materialize
 from haulmap.sources.keyed_table import KeyedTable
 from haulmap.sources.schemas import declared_schema
 from haulmap.sources.tables import Outputs, empty_table
@@ -51,7 +53,9 @@ class FarmQuotes:
     def __call__(self, submissions: DataFrame, batch_id: int) -> None:
         farms = submissions.where("stage = 'farm'").where(is_located()).select("submission_id", "x", "y")
         new = self.quotes.unseen(farms, "submission_id", batch_id)
-        self.quotes.append(self._snapper.snap(new).join(self._prices, "node", "left"), batch_id)
+        snapped = materialize(self._snapper.snap(new))
+        priced = salted_lookup(snapped, self._prices, "node", spread_by="submission_id", how="left")
+        self.quotes.append(priced, batch_id)
 
 
 class DailyCounts:
