@@ -71,7 +71,8 @@ def multipolygon_from_binary(binary: Column | str) -> Column:
         """Pass a count and so many items, of which ``step`` tells each one's ``end`` and ``value``."""
 
         def advance(before: Column, _: Column) -> Column:
-            return let(step(before["end"]), lambda own: _span(own["end"], F.array_append(before["value"], own["value"])))
+            item, earlier = step(before["end"]), before["value"]
+            return let(item, lambda own: _span(own["end"], F.array_append(earlier, own["value"])))
 
         n_items = _whole_number(data, at, little)
         turns = F.array_repeat(F.lit(0), F.when(n_items * COUNT_BYTES < F.length(data), n_items).cast("int"))
@@ -89,7 +90,8 @@ def multipolygon_from_binary(binary: Column | str) -> Column:
             return F.when(_has_header(data, at, POLYGON), rings)
 
         def corners(place: Column) -> Column:
-            return F.transform(_places(place["at"], place["n"], POINT_BYTES), lambda at: _point(data, at, place["little"]))
+            starts = _places(place["at"], place["n"], POINT_BYTES)
+            return F.transform(starts, lambda at: _point(data, at, place["little"]))
 
         def labelled(layout: Column) -> Column:
             parts = F.transform(layout["value"], lambda rings: F.transform(rings, corners)).alias("parts")

@@ -42,7 +42,7 @@ def assemble(corners: DataFrame) -> DataFrame:
 
     This only lists what is already in order, and holds no more than the row that it returns.
     """
-    points = F.expr("transform(sort_array(collect_list((position, (x, y) AS point))), corner -> corner.point) AS points")
+    points = F.expr("sort_array(collect_list((position, (x, y) AS point))).point AS points")
     rings = corners.groupBy("group", "part", "ring").agg(points, F.sum("swept").alias("swept"))
     closed = "(swept < 0 AS is_hole, array_append(points, points[0]) AS points)"
     parts = rings.groupBy("group", "part").agg(F.expr(f"sort_array(collect_list({closed})).points"), F.max("swept"))

@@ -42,7 +42,7 @@ class Arcs(NamedTuple):
 
 
 class Ramps(NamedTuple):
-    """The ``arcs`` up from the nodes taken out. Those of one step share no node as tail and head, and ascend by tail."""
+    """The ``arcs`` up from the nodes taken out. Within a step they ascend by tail, and no tail is a head."""
 
     arcs: Arcs
     step_sizes: np.ndarray

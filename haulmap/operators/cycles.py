@@ -50,7 +50,8 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     """Each item's head and distance from it. The head of a path that leaves the share also stands for that path."""
     if not (share := list(batches)):
         return
-    item, following, weight, area = arrays(pa.Table.from_batches(share).sort_by("item"), "item", "next", "weight", "area")
+    items = pa.Table.from_batches(share).sort_by("item")
+    item, following, weight, area = arrays(items, "item", "next", "weight", "area")
     own, successor = np.arange(len(item)), np.searchsorted(item, following) % len(item)
     stays = item[successor] == following
     head = own.copy()

@@ -7,7 +7,6 @@ or with better offers fill in, until none has news. A block that nothing reaches
 """
 
 import json
-import math
 from collections import defaultdict
 from collections.abc import Callable, Collection
 from functools import partial, reduce
@@ -149,7 +148,7 @@ class PathTrees:
             reached, n_changed[name] = reached.union(found["blocks"]), found["n_rows"]
         if not reached:
             return False
-        afresh = reached == self._stored.keys() and n_changed.get("costs", 0) > math.ceil(SWEEPING_SHARE * self._n_links)
+        afresh = reached == self._stored.keys() and n_changed.get("costs", 0) > 1 + SWEEPING_SHARE * self._n_links
         return self._settle(self._visit(reached, may_spread=True, afresh=afresh, **changes)) or afresh
 
     def _settle(self, visited: DataFrame) -> bool:

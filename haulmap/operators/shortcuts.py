@@ -73,7 +73,8 @@ class Overlay:
             reduced = apply_per_block(_reduce, _CELL, network.n_blocks, **tables)
             cells, found = measured(reduced, blocks="collect_list(block)", sizes="collect_list(size(shortcuts))")
             levels.append(Level(cells, network.n_blocks))
-            network = levels[-1].merged(_fewest_blocks(dict(zip(found["blocks"], found["sizes"])), network.n_blocks, limit))
+            n_shortcuts = dict(zip(found["blocks"], found["sizes"]))
+            network = levels[-1].merged(_fewest_blocks(n_shortcuts, network.n_blocks, limit))
             if network.n_blocks in (1, levels[-1].n_blocks):
                 return cls(tuple(levels), network)
 
@@ -114,7 +115,8 @@ class Overlay:
         for level, own_starts in reversed(list(zip(self.levels, starts))):
             wanted = (lowest if level is ground else level.homes()).withColumn("batch", every_batch)
             known = {"starts": own_starts, "final": final.join(level.homes("kept"), "node"), "wanted": wanted}
-            final = _swept(level.n_blocks, n_batches, level.cells.withColumn("batch", every_batch), **known).drop("block")
+            cells = level.cells.withColumn("batch", every_batch)
+            final = _swept(level.n_blocks, n_batches, cells, **known).drop("block")
         return final.selectExpr("node AS origin", "search AS destination", "cost").where("origin != destination")
 
 

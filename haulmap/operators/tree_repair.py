@@ -144,7 +144,8 @@ class _Block:
         vacated, fields = [suspects[:0]], [field.reshape(-1, self.keep) for field in self.table.rank]
         while len(suspects := suspects[fields[1][suspects, 0] != NO_SOURCE]):
             slot, offered = self._offers_to(suspects)
-            (cost, source, hops), (at_cost, of_source, in_hops) = (f[slot] for f in fields), (o[:, None] for o in offered)
+            cost, source, hops = (field[slot] for field in fields)
+            at_cost, of_source, in_hops = (field[:, None] for field in offered)
             backs = (of_source == source) & ((at_cost < cost) | ((at_cost == cost) & (in_hops <= hops)))
             offer, place = np.nonzero(backs)
             is_backed = np.zeros((len(suspects), self.keep), bool)
@@ -176,7 +177,8 @@ class _Block:
         which, near, step = self._arcs(slots)
         arc, (cost, source, hops) = self._labels_at(near)
         is_asked = slots[np.searchsorted(slots, self.root_slot) % len(slots)] == self.root_slot
-        rank = [np.append(own, root[is_asked]) for own, root in zip((cost + step[arc], source, hops + 1), self.root_rank)]
+        over_links = cost + step[arc], source, hops + 1
+        rank = [np.append(own, root[is_asked]) for own, root in zip(over_links, self.root_rank)]
         return np.append(slots[which[arc]], self.root_slot[is_asked]), rank
 
     def _arcs(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

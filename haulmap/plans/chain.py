@@ -114,7 +114,7 @@ class SupplyChain:
         return replace(self, edges=edges)._knowing(_census=self._census)
 
     def overlay(self, folder: str | None = None) -> Overlay:
-        """The network's shortcuts. They are kept in ``folder``, if given, and built only for roads or costs new to it."""
+        """The network's shortcuts. With a ``folder`` to keep them in, they are built only for new roads or costs."""
         if folder is None:
             return Overlay.build(self.network)
         path = f"{folder}/overlay-{identify(self.roads)[:16]}"

@@ -29,7 +29,8 @@ class LiveRoutes:
     def grow(cls, chain: SupplyChain, stages: Sequence[str] | None = None, n_choices: int = 1) -> "LiveRoutes":
         """Route the chain from scratch, by default through all its stages."""
         stages, keep = stages or chain.stages, n_choices + (not chain.same_node_legs)
-        origins, destinations = (own.selectExpr("search - 1 AS search", "node") for own in leg_ends(chain.terminals, stages))
+        ends = leg_ends(chain.terminals, stages)
+        origins, destinations = (own.selectExpr("search - 1 AS search", "node") for own in ends)
         roads = all_roads(chain.edges, chain.cost)
         trees = PathTrees.grow(roads, destinations, origins, len(stages) - 1, keep, chain.positions)
         return cls(chain, stages, n_choices, trees)
@@ -81,7 +82,8 @@ def closure_detours(chain: SupplyChain, closures: dict[str, DataFrame]) -> DataF
     """
     live, reopened, parts = LiveRoutes.grow(chain), chain.edges.limit(0), []
     gist = ("farm_node", "hub_node", "total_cost")
-    before = spill(live.find_routes().select(*gist).join(chain.nodes_of("farm").toDF("farm_node", "n_farms"), "farm_node"))
+    farm_nodes = chain.nodes_of("farm").toDF("farm_node", "n_farms")
+    before = spill(live.find_routes().select(*gist).join(farm_nodes, "farm_node"))
     for name, edges in closures.items():
         closed = edges.selectExpr("edge_id", "double(NULL) AS cost").distinct()
         restored = all_roads(reopened, chain.cost).select("edge_id", "cost").join(closed, "edge_id", "left_anti")

@@ -32,7 +32,9 @@ class BucketedTable:
     salting: Salting
 
     @classmethod
-    def of(cls, rows: DataFrame, folder: str, key: str, spread_by: str, n_buckets: int | None = None) -> "BucketedTable":
+    def of(
+        cls, rows: DataFrame, folder: str, key: str, spread_by: str, n_buckets: int | None = None
+    ) -> "BucketedTable":
         """Open the copy of ``rows`` in ``folder``, after making it if there is none of their present state.
 
         Each state has a subfolder of its own, so a job that still reads an older copy is not disturbed.

@@ -46,7 +46,8 @@ class KeyIndex:
             spare = self._written - {run["name"] for run in manifest["runs"]}
             name = min(spare, default=f"run-{manifest['version'] + 1}")
             runs.append(self._write(name, reduce(DataFrame.union, parts), n_keys))
-        files.write_manifest(self._spark, self._folder.folder, manifest["version"] + 1, next_batch=next_batch, runs=runs)
+        state = {"next_batch": next_batch, "runs": runs}
+        files.write_manifest(self._spark, self._folder.folder, manifest["version"] + 1, **state)
 
     def candidates(self, rows: DataFrame, key: Column) -> DataFrame:
         """The column ``key`` of just those files whose range holds the ``key`` of one of ``rows``.
@@ -64,7 +65,8 @@ class KeyIndex:
     def _write(self, name: str, keys: DataFrame, n_keys: int) -> dict:
         self._written.add(name)
         n_files = ceil(n_keys / (TASKS_PER_FILE * task_rows(self._spark)))
-        stored = self._folder.replace(name, keys.dropna().repartitionByRange(n_files, "key").sortWithinPartitions("key"))
+        in_order = keys.dropna().repartitionByRange(n_files, "key").sortWithinPartitions("key")
+        stored = self._folder.replace(name, in_order)
         ranges = stored.groupBy("_metadata.file_name").agg(F.min("key"), F.max("key")).collect()
         return {"name": name, "n_keys": n_keys, "files": [(f"{name}/{file}", low, high) for file, low, high in ranges]}
 

@@ -17,8 +17,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from haulmap.cli import all_jobs
+from haulmap.plans.surfaces import overviews
 from tests.support.compare import rows
-from tests.support.inputs import write_inputs
+from tests.support.inputs import frame, write_inputs
 
 JOBS = all_jobs()
 FEBRUARY, MAY, JULY = (datetime(2024, month, 1, tzinfo=UTC) for month in (2, 5, 7))
@@ -211,3 +212,51 @@ def test_the_stored_contour_passes_between_two_farms(spark, tmp_path):
     assert sum(math.dist(ends[:2], ends[2:]) for ends in stored("x1", "y1", "x2", "y2")) == pytest.approx(length)
     # The cells 200 and 300 metres from the first farm hold 175 / 13 and 150 / 13.
     assert [x for x, y in stored("x1", "y1") if y == 50 and 50 < x < 550] == [pytest.approx(326)]
+
+
+def test_the_main_component_is_the_largest_and_of_equal_ones_the_lowest(spark, tmp_path):
+    edges = [(1, 7, 8, 1), (2, 4, 3, 0), (3, 3, 7, -1)]
+    folder = write_inputs(tmp_path, road_edges=edges, road_vertices=[(1, 0, 0)])
+    assert rows(JOBS["network_components"](spark, folder)) == [
+        (1, 1, 1, False), (3, 3, 2, True), (4, 3, 2, True), (7, 7, 2, False), (8, 7, 2, False)
+    ]
+
+
+def test_names_of_duplicate_farms_differ_only_beyond_case_and_outer_spaces(spark, tmp_path):
+    farms = [(n, 1, [(4 * n, 0)], 0, name) for n, name in enumerate([" El Sol", "EL SOL ", "El Sól", None])]
+    folder = write_inputs(tmp_path, farms=[*farms, (9, 1, [(99, 0)], 0, "El Sol")])
+    assert rows(JOBS["duplicate_farm_groups"](spark, folder)) == [(n, 0, 4, 2) for n in range(4)]
+
+
+def test_each_hub_counts_the_mill_nodes_within_its_budget(spark, tmp_path):
+    mills = [(20, "mill", 2), (21, "mill", 4), (22, "mill", 4)]
+    folder = write_inputs(tmp_path, **VALLEY | {"facilities": VALLEY["facilities"] + mills})
+    assert rows(JOBS["hub_mill_costs_in_budget"](spark, folder, 3)) == [(3, 2, 1, 2), (3, 4, 3, 2), (5, 6, 1, 1)]
+
+
+def test_a_features_mean_counts_repeated_points(spark, tmp_path):
+    folder = write_inputs(tmp_path, layer_features=[(1, "hub", "MULTIPOINT (9 0, 0 3, 0 3)")])
+    assert rows(JOBS["import_point_layers"](spark, folder)) == [(1, "hub", "ok", 3, 9, 0, 3, 2, 32615)]
+
+
+def test_an_overview_cell_is_the_mean_of_the_finest_cells_not_of_those_one_level_down(spark):
+    raster = frame(spark, [(0, 0, 1), (1, 1, 2), (3, 0, 9), (-1, 0, 5)], "i bigint, j bigint, value double")
+    assert rows(overviews(raster, 2).where("level > 0")) == [
+        (1, -1, 0, 5), (1, 0, 0, 1.5), (1, 1, 0, 9), (2, -1, 0, 5), (2, 0, 0, 4)
+    ]
+
+
+def test_outages_are_judged_one_by_one(spark, tmp_path):
+    """Without the ferry, node 1 is cut off. Without dirt roads hub 3 reaches no mill, and node 4 turns to hub 5."""
+    assert rows(JOBS["road_class_outages"](spark, write_inputs(tmp_path, **VALLEY), ["dirt", "ferry", "rail"])) == [
+        ("dirt", 1, 2, 3, 15, None, None),
+        ("dirt", 3, 1, 5, 10, None, None),
+        ("dirt", 4, 1, 3, 13, 5, 7),
+        ("ferry", 1, 2, 3, 15, None, None),
+    ]
+
+
+def test_export_options_leave_out_a_junctions_own_exporter(spark, tmp_path):
+    folder = write_inputs(tmp_path, **VALLEY | {"facilities": [(1, "exporter", 1), (2, "exporter", 8)]})
+    options = JOBS["vertex_export_options"](spark, folder).where("node IN (1, 3, 4, 9)")
+    assert rows(options) == [(1, 8, 15, None, None), (3, 1, 5, 8, 10), (4, 8, 7, 1, 8)]

@@ -1,6 +1,7 @@
 """The overlay of shortcuts against Dijkstra's algorithm."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from haulmap.operators.contraction import Arcs, contract
 from haulmap.operators.network import Network, open_roads
 from haulmap.operators.shortcuts import Overlay
 from haulmap.plans.chain import SupplyChain
+from haulmap.runtime.tasks import apply_per_block
 from tests.support.compare import rows
 from tests.support.graphs import costs_from, neighbours
 from tests.support.inputs import frame, lattice, write_inputs
@@ -48,7 +50,8 @@ def test_sweeping_ramps_and_shortcuts_gives_every_cost(seed):
 def test_the_matrix_equals_dijkstras_for_several_batches_of_destinations(spark, task_rows, cell_links, core_is_whole):
     task_rows(60)
     vertices, edges = lattice(22, seed=8)
-    network = Network.build(open_roads(frame(spark, edges, "road_edges")), positions=frame(spark, vertices, "road_vertices"))
+    roads = open_roads(frame(spark, edges, "road_edges"))
+    network = Network.build(roads, positions=frame(spark, vertices, "road_vertices"))
     overlay = Overlay.build(network, cell_links)
     assert (overlay.levels[0].n_blocks, overlay.core.n_blocks == 1) == (16, core_is_whole)
     ids = [node for node, _, _ in vertices]
@@ -59,14 +62,13 @@ def test_the_matrix_equals_dijkstras_for_several_batches_of_destinations(spark,
 
 def test_passes_do_not_grow_with_the_blocks_that_a_path_crosses(spark, monkeypatch):
     edges = [(n, n, n + step, float(1 + n % 3)) for n in range(640) for step in (1, 2)]
-    links = frame(spark, [(a // 20, a, b, cost) for _, a, b, cost in edges], "block int, a bigint, b bigint, cost double")
-    overlay, passes = Overlay.build(Network.from_blocks(links, 32), cell_links=50), []
+    links = open_roads(frame(spark, edges, "road_edges")).selectExpr("*", "int(a div 20) AS block")
+    overlay, passes = Overlay.build(Network.from_blocks(links, 32), cell_links=50), Mock(wraps=apply_per_block)
     for module in (shortcuts, shortest_paths):
-        run = module.apply_per_block
-        monkeypatch.setattr(module, "apply_per_block", lambda *own, run=run, **tables: passes.append(1) or run(*own, **tables))
+        monkeypatch.setattr(module, "apply_per_block", passes)
     found = overlay.cost_matrix(nodes(spark, range(642)), nodes(spark, [0]))
     assert rows(found) == plain_matrix(edges, range(642), [0])
-    assert ([level.n_blocks for level in overlay.levels], len(passes)) == ([32, 4], 5)
+    assert ([level.n_blocks for level in overlay.levels], passes.call_count) == ([32, 4], 5)
 
 
 def test_a_stored_overlay_serves_until_the_roads_or_the_cost_change(spark, tmp_path, monkeypatch):

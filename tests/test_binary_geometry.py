@@ -61,7 +61,8 @@ def test_members_without_a_position_become_two_nans_and_null_stays_null(spark):
 @pytest.mark.parametrize("order", "<>")
 def test_outlines_survive_and_damaged_ones_do_not_decode(spark, order):
     shapes = [[[SQUARE, HOLE], [HOLE]], []]
-    table = frame(spark, [(shape, multipolygon(shape, 9, order)) for shape in shapes], f"geom {MULTIPOLYGON}, own binary")
+    packed = [multipolygon(shape, 9, order) for shape in shapes]
+    table = frame(spark, zip(shapes, packed), f"geom {MULTIPOLYGON}, own binary")
     found = table.select(wkb.multipolygon_binary("geom", 9, order == "<"), wkb.multipolygon_from_binary("own"))
     assert list(map(tuple, found.collect())) == [(multipolygon(shape, 9, order), (9, shape)) for shape in shapes]
 
@@ -100,7 +101,8 @@ def test_a_dump_is_stored_as_accepted_or_as_rejected_with_its_value(spark, tmp_p
     frame(spark, given, f"id int, geom {kind}, Status string").write.parquet(f"{tmp_path}/dump")
     report = import_geometry_dump(spark, f"{tmp_path}/dump", out_dir=tmp_path)
     assert rows(report, "id", "status") == [(n, status) for n, (_, status) in enumerate(dump)]
-    assert rows(report.dropna(), "n_points", "x", "y", "mean_x", "mean_y") == [(1, 0.1, 0.2, 0.1, 0.2), (2, 1, 2, 2.5, 5)]
+    summaries = rows(report.dropna(), "n_points", "x", "y", "mean_x", "mean_y")
+    assert summaries == [(1, 0.1, 0.2, 0.1, 0.2), (2, 1, 2, 2.5, 5)]
     accepted, rejected = (spark.read.parquet(f"{tmp_path}/{name}") for name in (IMPORTED_SITES, REJECTED_SITES))
     assert rows(accepted) == [(0, "own", [(1, 2), (4, 8)], 32615), (1, "own", [(0.1, 0.2)], 32615)]
     assert rows(rejected) == [(*row, status) for row, (_, status) in zip(given[2:], dump[2:])]

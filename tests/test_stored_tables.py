@@ -93,7 +93,8 @@ def test_a_second_analysis_joins_bucketed_farms_without_moving_them(spark, folde
 
     assert SupplyChain.read(spark, folder, farm_store=str(store)).terminals.count()
     first = written()
-    plain, second = (SupplyChain.read(spark, folder, cost="2 * haul_cost", farm_store=own) for own in (None, str(store)))
+    plain = SupplyChain.read(spark, folder, cost="2 * haul_cost")
+    second = SupplyChain.read(spark, folder, cost="2 * haul_cost", farm_store=str(store))
     assert repr(rows(second.farm_costs)) == repr(rows(plain.farm_costs)) != "[]"
     assert rows(second.farms_with_totals()) == rows(plain.farms_with_totals())
     assert written() == first and not spark.catalog.listTables()
