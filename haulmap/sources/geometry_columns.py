@@ -1,8 +1,8 @@
-"""The forms in which a database column holds geometry."""
+"""The forms in which a column of a database or a file holds geometry."""
 
 from enum import StrEnum
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulmap.functions import wkb, wkt
@@ -54,5 +54,14 @@ def stored_points(value: Column, column_type: str) -> Column:
     return F.coalesce(wkb.points_from_binary(wkb.from_hexadecimal(value)), from_text)
 
 
+def with_decoded_points(rows: DataFrame, column: str | None, table: str, key: str | None = None) -> DataFrame:
+    """``rows`` with ``column`` decoded, if it is bytes or text. A value that cannot be read fails the job."""
+    if (kind := dict(rows.dtypes).get(column)) not in COLUMN_TYPES:
+        return rows
+    refusal = F.raise_error(F.concat_ws(" ", F.lit(f"unreadable geometry in {table}"), *([key] if key else [])))
+    decoded = F.coalesce(stored_points(rows[column], kind)["points"], refusal)
+    return rows.withColumn(column, F.when(rows[column].isNotNull(), decoded))
+
+
 def _labelled(text: Column, srid: int | None) -> Column:
     return text if srid is None else F.concat(F.lit(f"SRID={srid};"), text)

@@ -7,8 +7,11 @@ from pyspark.sql.types import StructType
 
 from haulmap.runtime.scratch import scratch_path
 from haulmap.sources import files
+from haulmap.sources.geometry_columns import with_decoded_points
 from haulmap.sources.schemas import COLUMNS, conform, declared_schema
 
+SITE_KEYS = {"farms": "farm_id", "facilities": "facility_id"}
+
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table that the planner knows to be empty, so that using it starts no task."""
@@ -27,9 +30,12 @@ class Inputs:
         return f"{self.folder}/{table}.parquet"
 
     def __getitem__(self, table: str) -> DataFrame:
-        """The table with all its columns, after a check of the required ones."""
+        """The table with all its columns, after a check of the required ones. Sites may have encoded geometry."""
         if table not in self._opened:
-            self._opened[table] = conform(self.spark.read.parquet(self.path(table)), table)
+            rows = self.spark.read.parquet(self.path(table))
+            if (key := SITE_KEYS.get(table)) in rows.columns:
+                rows = with_decoded_points(rows, "geom", table, key)
+            self._opened[table] = conform(rows, table)
         return self._opened[table]
 
     def has(self, table: str) -> bool:

@@ -5,6 +5,7 @@ import random
 import struct
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from haulmap.functions import wkb
@@ -12,6 +13,7 @@ from haulmap.functions.geometry import MULTIPOLYGON, POINTS
 from haulmap.intake import IMPORTED_SITES, REJECTED_SITES
 from haulmap.jobs.sites import import_geometry_dump
 from haulmap.sources.geometry_columns import stored_points
+from haulmap.sources.tables import Inputs
 from tests.support.binary import counted, header, multipoint, multipolygon, point
 from tests.support.compare import rows
 from tests.support.inputs import INF, NAN, frame
@@ -85,6 +87,15 @@ def test_a_text_column_may_mix_hexadecimal_and_well_known_text(spark):
     assert dict(table.select("geom", stored_points(F.col("geom"), "string")).collect()) == expected
 
 
+def test_a_folders_sites_may_have_binary_geometry_but_no_unreadable_one(spark, tmp_path):
+    farms = [(1, 7, multipoint([(1, 2), (3, 4)], None, ">")), (2, 7, None), (3, 7, point((1, 2))[:-1])]
+    frame(spark, farms, "farm_id bigint, node bigint, geom binary").write.parquet(f"{tmp_path}/farms.parquet")
+    decoded = Inputs(spark, tmp_path)["farms"]
+    assert rows(decoded.where("farm_id < 3")) == [(1, 7, [(1, 2), (3, 4)]), (2, 7, None)]
+    with pytest.raises(PySparkException, match="unreadable geometry in farms 3"):
+        decoded.collect()
+
+
 @pytest.mark.parametrize("kind", ["binary", "string"])
 def test_a_dump_is_stored_as_accepted_or_as_rejected_with_its_value(spark, tmp_path, kind):
     dump = [
