@@ -17,31 +17,53 @@ from haulmap.plans.sites import (
 )
 from haulmap.runtime.scratch import materialize
 from haulmap.runtime.threads import together
+from haulmap.sources.deliveries import Delivery
 from haulmap.sources.schemas import set_aside
 from haulmap.sources.tables import Inputs, Outputs
 
 SITE_LAYERS = "site_layers"
+DELIVERIES = "deliveries"
 REJECTED_SUBMISSIONS = "rejected_submissions"
 REJECTED_FEATURES = "rejected_features"
 IMPORTED_SITES = "imported_sites"
 REJECTED_SITES = "rejected_sites"
 
 
-def register_submissions(inputs: Inputs, outputs: Outputs) -> tuple[DataFrame, DataFrame]:
+def register_submissions(
+    inputs: Inputs, outputs: Outputs, delivery_id: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Append the valid submissions to the stage layers, and set the others aside with a reason.
 
     The layers, one folder per stage, start as the farms and facilities. Nothing in them is replaced or
-    de-duplicated. Returns the whole layers and the rows that this call added, both as stored.
+    de-duplicated. All stages are appended by one write, and every row names its ``registration``. Given as
+    ``delivery_id``, that lets a retry or a replay leave out what is stored already. Returns the whole layers and
+    the rows of this delivery, both as stored.
+
+    Raises:
+        ValueError: if other rows have been sent under ``delivery_id``.
     """
-    snapper, registration = Snapper(inputs["road_vertices"]), uuid.uuid4().hex
+    snapper, submissions = Snapper(inputs["road_vertices"]), inputs.feed("site_submissions")
+    if delivery_id:
+        submissions = Delivery.of(delivery_id, submissions).recorded_in(outputs.path(DELIVERIES))
+    registration = F.lit(delivery_id or uuid.uuid4().hex)
+    is_own = F.col("registration") == registration
+
+    def append_once(table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
+        rows = rows.withColumn("registration", registration)
+        if delivery_id and outputs.is_complete(table):
+            stored = outputs.spark.read.schema(rows.schema).parquet(outputs.path(table))
+            if not stored.where(is_own).isEmpty():
+                return stored
+        return outputs.append(table, rows, partition_by)
+
     existing = site_layers(inputs["farms"], inputs["facilities"]).selectExpr("*", "string(NULL) AS registration")
     if not outputs.is_complete(SITE_LAYERS):
         outputs.append(SITE_LAYERS, existing, ["stage"])
-    accepted, rejected = validate_submissions(inputs.feed("site_submissions"))
-    outputs.append(REJECTED_SUBMISSIONS, rejected)
-    new = as_sites(accepted, snapper).withColumn("registration", F.lit(registration))
-    layers = outputs.append(SITE_LAYERS, existing.limit(0).unionByName(new, allowMissingColumns=True), ["stage"])
-    return layers, layers.where(F.col("registration") == registration)
+    accepted, rejected = validate_submissions(submissions)
+    append_once(REJECTED_SUBMISSIONS, rejected)
+    new = existing.limit(0).unionByName(as_sites(accepted, snapper), allowMissingColumns=True)
+    layers = append_once(SITE_LAYERS, new, "stage")
+    return layers, layers.where(is_own)
 
 
 def import_features(inputs: Inputs, outputs: Outputs) -> tuple[DataFrame, DataFrame]:

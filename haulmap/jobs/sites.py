@@ -31,9 +31,14 @@ def snap_truncation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.truncation_shifts(points, Snapper(inputs["road_vertices"]))
 
 
-def register_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append every valid submission to its stage's layer, repeats included; return the appended rows."""
-    _, appended = register_submissions(Inputs(spark, data_dir), Outputs(spark, out_dir))
+def register_sites(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery_id: str | None = None
+) -> DataFrame:
+    """Append every valid submission to its stage's layer, repeats included; return the appended rows.
+
+    With a ``delivery_id`` the job is safe to retry and to replay.
+    """
+    _, appended = register_submissions(Inputs(spark, data_dir), Outputs(spark, out_dir), delivery_id)
     return with_position(appended).select("submission_id", "stage", "site_id", "node", "x", "y", "srid")
 
 

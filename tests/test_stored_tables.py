@@ -1,4 +1,4 @@
-"""Knowing tables again by their files, bucketed copies, and the index of a stream's keys."""
+"""Knowing tables again by their files, bucketed copies, the index of a stream's keys, and repeated deliveries."""
 
 import os
 import random
@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from haulmap.analysis import SURFACE, AnalysisRun
+from haulmap.jobs.sites import register_sites
 from haulmap.plans.chain import SupplyChain
 from haulmap.sources import files
 from haulmap.sources.database import Database
@@ -139,3 +140,20 @@ def test_late_copies_are_caught_without_opening_earlier_batches(spark, tmp_path,
     assert {path.parts[0] for path in opened} == {"log_keys"} and len(opened) <= 3
     with pytest.raises(ValueError, match="already past batch 0"):
         deliver(0, [1])
+
+
+def test_a_delivery_to_files_is_stored_once_through_a_failure_a_retry_and_a_replay(spark, tmp_path, monkeypatch):
+    def register(*submissions):
+        folder = write_inputs(tmp_path / "in", road_vertices=[(5, 0, 0)], site_submissions=submissions)
+        return register_sites(spark, folder, tmp_path, delivery_id="2024/07")
+
+    delivery = [(1, "farm", 7, 1, 1), (1, "farm", 7, 1, 1), (2, "mill", 8, 1, 1), (3, "port", 9, 1, 1)]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        # A made-up failure after the rejected rows are stored.
+        patch.setattr("haulmap.intake.as_sites", lambda *_: 1 / 0)
+        register(*delivery)
+    for _ in range(2):
+        assert rows(register(*delivery), "submission_id", "node") == [(1, 5), (1, 5), (2, 5)]
+    assert rows(spark.read.parquet(f"{tmp_path}/rejected_submissions"), "submission_id") == [(3,)]
+    with pytest.raises(ValueError, match="registered with other rows"):
+        register(*delivery[1:])
