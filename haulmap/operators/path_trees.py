@@ -102,13 +102,13 @@ class PathTrees:
         trees._open(path, manifest["blocks"])
         return trees
 
-    def save(self, path: str, made_from: str = "", meanwhile: Callable[[], None] = lambda: None) -> None:
-        """Write the ``unsaved`` blocks while ``meanwhile`` runs, and publish them once both have succeeded.
+    def save(self, path: str, made_from: str = "", *meanwhile: Callable[[], None]) -> None:
+        """Write the ``unsaved`` blocks while the steps ``meanwhile`` run, and publish them once all have succeeded.
 
         Whatever stops before that leaves the trees as they were last saved.
         """
-        if not self.unsaved:
-            return meanwhile()
+        if not self.unsaved and not meanwhile:
+            return
         earlier = files.read_manifest(self._spark, path) or {"version": -1, "blocks": []}
         copy_of = {block: copy for block, copy, _ in earlier["blocks"]}
         copy_of |= {block: 1 - copy_of.get(block, 1) for block in self.unsaved}
@@ -118,7 +118,7 @@ class PathTrees:
                 writer = self._rows(blocks).write.option("partitionOverwriteMode", "dynamic").partitionBy("block")
                 writer.parquet(f"{path}/copy-{copy}", mode="overwrite")
 
-        together(self._spark, meanwhile, *(partial(write, copy) for copy in COPIES))
+        together(self._spark, *meanwhile, *(partial(write, copy) for copy in COPIES))
         blocks = [(block, copy_of[block], neighbours) for block, neighbours in self._neighbours.items()]
         settings = {"keep": self._keep, "n_blocks": self._n_blocks, "n_links": self._n_links, "made_from": made_from}
         files.write_manifest(self._spark, path, earlier["version"] + 1, **settings, blocks=blocks)

@@ -1,5 +1,6 @@
 """Handlers for the feed of road cost changes. Late, repeated and reordered updates all end alike."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -53,18 +54,20 @@ class CurrentFarmCosts:
         )
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        live = LiveRoutes.load(self._chain, self._trees_path, self._made_from)
-        before, _ = together(self._spark, lambda: live and live.find_routes(), lambda: self.edges(updates, batch_id))
-        edges = self.edges.table.read()
-        if live:
+        self.edges(updates, batch_id)
+        edges, saved = self.edges.table.read(), (self._chain, self._trees_path, self._made_from)
+        if live := LiveRoutes.load(*saved):
+            # Repaired blocks are written beside the saved ones, which thus still tell the routes as they were.
+            before = LiveRoutes.load(*saved).find_routes
             matters = live.change_roads(edges.join(updates, "edge_id", "left_semi"))
         else:
-            before = self.table.read().select(*ROUTE).distinct()
+            before = self.table.read().select(*ROUTE).distinct
             live, matters = LiveRoutes.grow(self._chain.with_edges(edges)), True
-        live.trees.save(self._trees_path, self._made_from, lambda: matters and self._merge(before, live.find_routes()))
+        merge = partial(self._merge, before, live.find_routes)
+        live.trees.save(self._trees_path, self._made_from, *([merge] if matters else []))
 
-    def _merge(self, before: DataFrame, after: DataFrame) -> None:
-        old, new = (routes.select("farm_node", F.struct(*ROUTE)) for routes in (before, after))
+    def _merge(self, before: Callable[[], DataFrame], after: Callable[[], DataFrame]) -> None:
+        old, new = (routes.select("farm_node", F.struct(*ROUTE)) for routes in together(self._spark, before, after))
         changed = old.toDF("node", "old").join(new.toDF("node", "new"), "node", "full").where("NOT new <=> old")
         farms = self._chain.join_farms(changed.drop("old"))
         self.table.merge(farms, lambda _, rows: rows.where("new IS NOT NULL").select("farm_id", "new.*"))

@@ -135,3 +135,26 @@ def test_a_job_that_is_stopped_or_started_twice_ends_like_one_clean_run(
     for _ in range(2):
         assert [(row[0], row[-1]) for row in rows(start())] == result
         assert [row[0] for row in rows(spark.read.parquet(f"{tmp_path}/{rejects}"))] == rejected_ids
+
+
+def test_a_batch_writes_only_the_trees_that_it_affects_and_ends_like_routing_anew(spark, deliver, task_rows, tmp_path):
+    task_rows(10)
+    edges, sites = [(n, n, n + 1, 1.0) for n in range(40)], [(n, n) for n in range(41)]
+    facilities = [(n + node, stage, n + node) for n in range(0, 40, 5) for node, stage, _ in FACILITIES]
+    tables = {"farms": sites, "facilities": facilities, "road_vertices": [(n, n, 0) for n in range(41)]}
+
+    def chain_of(roads: list) -> SupplyChain:
+        return SupplyChain(*(frame(spark, own, name) for name, own in ({"road_edges": roads} | tables).items()))
+
+    def blocks_written(*messages) -> set[str]:
+        before = set(tmp_path.glob("route_trees/*/*/*.parquet"))
+        deliver("edge_cost_updates", messages, lambda _: costs, fail=False)
+        return {file.parent.name for file in set(tmp_path.glob("route_trees/*/*/*.parquet")) - before}
+
+    costs = CurrentFarmCosts(Outputs(spark, tmp_path), chain_of(edges))
+    assert len(blocks_written((1, 20, 2.0, at(1), at(1)))) == 4
+    assert blocks_written((2, 20, 2.0, at(2), at(2)), (3, 77, 5.0, at(2), at(2))) == set()
+    assert blocks_written((4, 0, 9.0, at(3), at(3))) == {"block=0"}
+    edges[0], edges[20] = (0, 0, 1, 9.0), (20, 20, 21, 2.0)
+    task_rows(1_000)
+    assert rows(costs.table.read()) == rows(chain_of(edges).routed_farms(), *costs.table.read().columns)
