@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulmap.operators.lookup import salted_lookup
 from haulmap.operators.nearest import NeighbourIndex
 from haulmap.runtime.columns import Columns, arrays, paired
 from haulmap.runtime.scratch import materialize, spill
@@ -52,7 +53,7 @@ def _nearby_spots(spots: DataFrame, reach: float) -> DataFrame:
     spots = spots.selectExpr(f"floor(x / {reach}D) AS i", f"floor(y / {reach}D) AS j", "struct(*) AS spot")
     cells = spill(spots.groupBy("i", "j").agg(F.ceil(F.count("*") / CHUNK_POSITIONS).alias("n_chunks")))
     chunks = materialize(
-        spots.join(cells, ["i", "j"])
+        salted_lookup(spots, cells, "i", "j", spread_by="spot")
         .groupBy("i", "j", F.expr("pmod(hash(spot.x, spot.y), n_chunks) AS chunk"))
         .agg(F.collect_list("spot").alias("spots"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from haulmap.functions.geometry import line_length, located_points, nth_point, point_count
 from haulmap.functions.values import open_cost
 from haulmap.operators.crossings import split_lines
+from haulmap.operators.lookup import Salting
 from haulmap.operators.nearest import NeighbourIndex
 from haulmap.operators.ordered import OrderedGroups
 from haulmap.operators.point_tree import Ellipse
@@ -68,8 +69,10 @@ def tie_tracks(tracks: DataFrame, vertices: DataFrame, last_used_id: int, tolera
     junctions = materialize(_junctions(ends, vertices, last_used_id, tolerance))
 
     tied = usable.select("track_id", "haul_cost", line_length().alias("length_m"))
+    salting = Salting.of(ends, "group")
     for number, end in enumerate(("source", "target")):
-        at_end = ends.where(F.col("end") == number).select("track_id", "group").join(junctions, "group")
+        at_end = ends.where(F.col("end") == number).select("track_id", "group")
+        at_end = salting.join(at_end, junctions, spread_by="track_id")
         columns = (f"{name} AS {end}_{name}" for name in ("x", "y", "vertex", "node"))
         tied = tied.join(at_end.selectExpr("track_id", *columns), "track_id")
     new_vertices = junctions.where("vertex IS NULL").selectExpr("node AS vertex_id", "x", "y")
