@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,21 +37,33 @@ class KeyedTable:
         """The rows as they stand. The result is valid until the next merge."""
         return self._overlaid(self._manifest()["segments"]).where("NOT _deleted").select(self._columns)
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the rows that have a key of ``changes`` by ``combine(those rows, changes)``.
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        """Replace the rows that have a key of ``changes`` by ``combine(those rows, changes)``, and return the new ones.
 
         A caller that may repeat a merge after a failure must pass a ``combine`` that is idempotent.
         """
         changes, n_changes = counted(changes, spill)
         if not n_changes:
-            return
-        manifest, touched = self._manifest(), spill(self.read().join(changes, self._key, "left_semi"))
-        new = combine(touched, changes).withColumn("_deleted", F.lit(False))
-        delta = touched.select(self._key).join(new, self._key, "full").fillna(True, ["_deleted"])
-        segments = [segment for segment in manifest["segments"] if segment["rows"]]
-        segments.append(self._write(delta, manifest["segments"]))
+            return self.read().limit(0)
+        touched = spill(self.read().join(changes, self._key, "left_semi"))
+        new = combine(touched, changes).withColumn("_kept", F.lit(True))
+        stored = self.upsert(touched.select(self._key).join(new, self._key, "full"), deleted=F.isnull("_kept"))
         release(changes, touched)
+        return stored
 
+    def upsert(self, rows: DataFrame, deleted: Column) -> DataFrame:
+        """Store ``rows``, or remove the keys of those that are ``deleted``, without looking at the table.
+
+        Returns the rows that were stored. Like ``read``, they are valid until the next change.
+        """
+        manifest = self._manifest()
+        delta = self._write(rows.select(*self._columns, deleted.alias("_deleted")), manifest["segments"])
+        if delta["rows"]:
+            self._add(delta, manifest)
+        return self._overlaid([delta]).where("NOT _deleted").select(self._columns)
+
+    def _add(self, delta: dict, manifest: dict) -> None:
+        segments = [segment for segment in manifest["segments"] if segment["rows"]] + [delta]
         first = len(segments) - 1
         while first and segments[first - 1]["rows"] < GROWTH * sum(later["rows"] for later in segments[first:]):
             first -= 1

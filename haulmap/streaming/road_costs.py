@@ -27,13 +27,15 @@ class CurrentEdges:
         self.rejected = BatchLog(outputs, "rejected_updates", f"{declared_schema('edge_cost_updates')}, reason string")
         self._edge_ids = edges.select("edge_id")
 
-    def __call__(self, updates: DataFrame, batch_id: int) -> None:
+    def __call__(self, updates: DataFrame, batch_id: int) -> DataFrame:
+        """Returns the edges that the batch names, as they now are."""
+
         def set_rejects_aside() -> None:
             rejected = rejected_updates(updates, self._edge_ids)
             self.rejected.append(self.rejected.unseen(rejected, "update_id", batch_id), batch_id)
 
         merge = partial(self.table.merge, latest_updates(updates), merge_updates)
-        together(self._edge_ids.sparkSession, set_rejects_aside, merge)
+        return together(self._edge_ids.sparkSession, merge, set_rejects_aside)[0]
 
 
 class CurrentFarmCosts:
@@ -54,15 +56,14 @@ class CurrentFarmCosts:
         )
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
-        self.edges(updates, batch_id)
-        edges, saved = self.edges.table.read(), (self._chain, self._trees_path, self._made_from)
+        named, saved = self.edges(updates, batch_id), (self._chain, self._trees_path, self._made_from)
         if live := LiveRoutes.load(*saved):
             # Repaired blocks are written beside the saved ones, which thus still tell the routes as they were.
             before = LiveRoutes.load(*saved).find_routes
-            matters = live.change_roads(edges.join(updates, "edge_id", "left_semi"))
+            matters = live.change_roads(named)
         else:
             before = self.table.read().select(*ROUTE).distinct
-            live, matters = LiveRoutes.grow(self._chain.with_edges(edges)), True
+            live, matters = LiveRoutes.grow(self._chain.with_edges(self.edges.table.read())), True
         merge = partial(self._merge, before, live.find_routes)
         live.trees.save(self._trees_path, self._made_from, *([merge] if matters else []))
 
@@ -70,4 +71,4 @@ class CurrentFarmCosts:
         old, new = (routes.select("farm_node", F.struct(*ROUTE)) for routes in together(self._spark, before, after))
         changed = old.toDF("node", "old").join(new.toDF("node", "new"), "node", "full").where("NOT new <=> old")
         farms = self._chain.join_farms(changed.drop("old"))
-        self.table.merge(farms, lambda _, rows: rows.where("new IS NOT NULL").select("farm_id", "new.*"))
+        self.table.upsert(farms.select("farm_id", "new.*"), deleted=F.isnull("farm_node"))
