@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haulmap.runtime.scratch import materialize
+from haulmap.runtime.tasks import task_rows
 
 
 @dataclass(frozen=True)
@@ -80,3 +81,11 @@ class OrderedGroups:
         within = shift(value).over(Window.partitionBy(*keys).orderBy(*self.order))
         joined = self.sliced.join(carried.where("_edge IS NOT NULL"), keys, "left")
         return replace(self, sliced=joined.withColumn(name, F.coalesce(within, "_edge")).drop("_edge"))
+
+
+def first_rows(rows: DataFrame, order: Sequence[str], n_rows: int) -> DataFrame:
+    """The first ``n_rows`` in a strict ``order``. A plain limit gathers them in one task, so it serves only for few."""
+    if n_rows <= task_rows(rows.sparkSession):
+        return rows.orderBy(*order).limit(n_rows)
+    numbered = OrderedGroups.of(rows, [], order).with_totals(rows=F.lit(1)).rows
+    return numbered.where(F.col("running_rows") <= n_rows).select(rows.columns)

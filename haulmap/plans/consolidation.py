@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haulmap.operators.ordered import OrderedGroups
+from haulmap.operators.ordered import first_rows
 from haulmap.plans.chain import SupplyChain
 from haulmap.plans.live_routes import LiveRoutes
 from haulmap.plans.routing import FIRST_LEG, chain_legs, cheapest_legs
@@ -40,9 +40,8 @@ def consolidate_hubs(chain: SupplyChain, keep_share: float) -> DataFrame:
     n_to_keep, kept = math.ceil(n_open * keep_share), hubs
     before = trades = _trades(first_leg, hubs)
     while n_open > n_to_keep:
-        ranked = OrderedGroups.of(_closing_harm(trades, kept), [], CLOSING_ORDER).with_totals(hubs=F.lit(1)).rows
-        stays = f"waits OR running_hubs > {math.ceil((n_open - n_to_keep) / 2)} AS stays"
-        verdicts, found = measured(ranked.selectExpr("hub_node", "merit", stays), spill, n_open="count_if(stays)")
+        verdicts = _verdicts(trades, kept, n_best=math.ceil((n_open - n_to_keep) / 2))
+        verdicts, found = measured(verdicts, spill, n_open="count_if(stays)")
         kept, n_open = verdicts.where("stays").drop("stays"), found["n_open"]
         first_leg.change_facilities("hub", verdicts.where("NOT stays").selectExpr("hub_node AS node"), is_open=False)
         trades = _trades(first_leg, hubs)
@@ -72,8 +71,8 @@ def _trades(first_leg: LiveRoutes, hubs: DataFrame) -> DataFrame:
     return materialize(priced.selectExpr("hub_node", "partner", "n_farms", *totals))
 
 
-def _closing_harm(trades: DataFrame, open_hubs: DataFrame) -> DataFrame:
-    """Add ``stranded, loss, waits``: what closing each open hub would do, and if a partner goes first."""
+def _verdicts(trades: DataFrame, open_hubs: DataFrame, n_best: int) -> DataFrame:
+    """Add ``stays``, which is false for those of the ``n_best`` hubs to close that have no partner to go first."""
     sums = trades.groupBy("hub_node").agg(
         F.expr("sum(if(total IS NOT NULL AND next_total IS NULL, n_farms, 0)) AS stranded"),
         F.expr("sum(next_total - total) AS loss"),
@@ -81,8 +80,9 @@ def _closing_harm(trades: DataFrame, open_hubs: DataFrame) -> DataFrame:
     harms = materialize(open_hubs.join(sums, "hub_node", "left").fillna(0, ["stranded", "loss"]))
     ranks = harms.select("hub_node", F.struct(*CLOSING_ORDER))
     pairs = trades.join(ranks.toDF("hub_node", "own"), "hub_node").join(ranks.toDF("partner", "other"), "partner")
-    waiting = pairs.selectExpr("greatest(own, other).hub_node AS hub_node", "true AS waits").distinct()
-    return harms.join(waiting, "hub_node", "left").fillna(False)
+    waiting = pairs.selectExpr("greatest(own, other).hub_node AS hub_node")
+    closing = first_rows(harms, CLOSING_ORDER, n_best).join(waiting, "hub_node", "left_anti")
+    return open_hubs.join(closing.selectExpr("hub_node", "false AS stays"), "hub_node", "left").fillna(True)
 
 
 def _hub_loads(trades: DataFrame, state: str) -> DataFrame:

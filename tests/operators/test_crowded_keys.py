@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from haulmap.operators.lookup import Salting, salted_lookup
-from haulmap.operators.ordered import OrderedGroups
+from haulmap.operators.ordered import OrderedGroups, first_rows
 from haulmap.operators.spatial_blocks import SpatialBlocks
 from haulmap.plans.chain import SupplyChain
 from haulmap.plans.edge_costs import rejected_updates
@@ -83,3 +83,10 @@ def test_blocks_stay_even_when_leaves_are_split_again_in_tasks(spark, monkeypatc
     points = spark.range(1920).selectExpr("exp(hash(id) / 1e9) AS x", "hash(id, 1) / 1e9 AS y")
     sizes = points.groupBy(SpatialBlocks.fit(points, 1920, 32).block()).count()
     assert rows(sizes) == [(block, 60) for block in range(32)]
+
+
+@pytest.mark.parametrize("n_task_rows", [None, 10])
+def test_the_first_rows_are_the_same_whether_or_not_they_fit_in_a_task(spark, task_rows, n_task_rows):
+    task_rows(n_task_rows)
+    table = [(n % 3, n * 37 % 101) for n in range(100)]
+    assert rows(first_rows(frame(spark, table, "a int, b int"), ["a", "b"], 40)) == sorted(table)[:40]
