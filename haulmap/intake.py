@@ -35,7 +35,7 @@ def register_submissions(
     """Append the valid submissions to the stage layers, and set the others aside with a reason.
 
     The layers, one folder per stage, start as the farms and facilities. Nothing in them is replaced or
-    de-duplicated. All stages are appended by one write, and every row names its ``registration``. Given as
+    de-duplicated. All stages are appended by one write, and every site names its ``registration``. Given as
     ``delivery_id``, that lets a retry or a replay leave out what is stored already. Returns the whole layers and
     the rows of this delivery, both as stored.
 
@@ -49,7 +49,6 @@ def register_submissions(
     is_own = F.col("registration") == registration
 
     def append_once(table: str, rows: DataFrame, *partition_by: str) -> DataFrame:
-        rows = rows.withColumn("registration", registration)
         if delivery_id and outputs.is_complete(table):
             stored = outputs.spark.read.schema(rows.schema).parquet(outputs.path(table))
             if not stored.where(is_own).isEmpty():
@@ -60,9 +59,9 @@ def register_submissions(
     if not outputs.is_complete(SITE_LAYERS):
         outputs.append(SITE_LAYERS, existing, ["stage"])
     accepted, rejected = validate_submissions(submissions)
-    append_once(REJECTED_SUBMISSIONS, rejected)
+    append_once(REJECTED_SUBMISSIONS, rejected.withColumn("registration", F.lit(delivery_id).cast("string")))
     new = existing.limit(0).unionByName(as_sites(accepted, snapper), allowMissingColumns=True)
-    layers = append_once(SITE_LAYERS, new, "stage")
+    layers = append_once(SITE_LAYERS, new.withColumn("registration", registration), "stage")
     return layers, layers.where(is_own)
 
 
