@@ -27,6 +27,9 @@ MAX_LEVELS = 64
 # key of the climb's join holds more than a band.
 BAND_LEAVES = 512
 ROW_LIMIT_SETTING = "spark.sql.cteRecursionRowLimit"
+PARTITION_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+# The rows of all steps of a climb take about this many times the room of those that it starts from.
+CLIMB_GROWTH = 16
 RECORD = "_manifest.json"
 
 _NODE = ("node", "parent", "slot", "digest", "children", "first_leaf", "last_leaf", "key")
@@ -110,7 +113,7 @@ class Manifest:
         with releasing_shuffles(spark):
             claims = leaves.withColumn("claimed", F.col("digest")) if rows is None else self._claims(leaves, rows)
             rungs = spill(rungs)
-        with _unlimited_recursion(spark):
+        with _set_for_climbing(spark):
             proofs = spill(_gathered(spark.sql(CLIMB, claims=claims, rungs=rungs)))
         release(claims, rungs)
         root = F.lit(self.root).cast("string")
@@ -251,11 +254,17 @@ def _wrapped(name: str) -> Column:
 
 
 @contextmanager
-def _unlimited_recursion(spark: SparkSession) -> Iterator[None]:
-    """Lift Spark's guard against endless queries, which would stop this one at a million rows."""
-    before = spark.conf.get(ROW_LIMIT_SETTING)
+def _set_for_climbing(spark: SparkSession) -> Iterator[None]:
+    """Lift Spark's guard against endless queries, which would stop this one at a million rows.
+
+    Spark also returns all steps in as many partitions as the first had, so those are made smaller.
+    """
+    before = {name: spark.conf.get(name) for name in (ROW_LIMIT_SETTING, PARTITION_SETTING)}
+    n_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(before[PARTITION_SETTING])
     spark.conf.set(ROW_LIMIT_SETTING, -1)
+    spark.conf.set(PARTITION_SETTING, 1 + n_bytes // CLIMB_GROWTH)
     try:
         yield
     finally:
-        spark.conf.set(ROW_LIMIT_SETTING, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
