@@ -1,6 +1,5 @@
 """Handlers for the feed of road cost changes. Late, repeated and reordered updates all end alike."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from haulmap.plans.chain import SupplyChain
 from haulmap.plans.edge_costs import latest_updates, merge_updates, rejected_updates, updatable
 from haulmap.plans.live_routes import LiveRoutes, chain_identity
+from haulmap.runtime.scratch import spill
 from haulmap.runtime.threads import together
 from haulmap.sources.keyed_table import KeyedTable
 from haulmap.sources.schemas import declared_schema
@@ -57,18 +57,30 @@ class CurrentFarmCosts:
 
     def __call__(self, updates: DataFrame, batch_id: int) -> None:
         named, saved = self.edges(updates, batch_id), (self._chain, self._trees_path, self._made_from)
-        if live := LiveRoutes.load(*saved):
+        if not (live := LiveRoutes.load(*saved)):
+            live = LiveRoutes.grow(self._chain.with_edges(self.edges.table.read()))
+            steps = [partial(self._refresh_all_farms, live)]
+        elif live.change_roads(named):
             # Repaired blocks are written beside the saved ones, which thus still tell the routes as they were.
-            before = LiveRoutes.load(*saved).find_routes
-            matters = live.change_roads(named)
+            steps = [partial(self._refresh_changed_nodes, LiveRoutes.load(*saved), live)]
         else:
-            before = self.table.read().select(*ROUTE).distinct
-            live, matters = LiveRoutes.grow(self._chain.with_edges(self.edges.table.read())), True
-        merge = partial(self._merge, before, live.find_routes)
-        live.trees.save(self._trees_path, self._made_from, *([merge] if matters else []))
-
-    def _merge(self, before: Callable[[], DataFrame], after: Callable[[], DataFrame]) -> None:
-        old, new = (routes.select("farm_node", F.struct(*ROUTE)) for routes in together(self._spark, before, after))
-        changed = old.toDF("node", "old").join(new.toDF("node", "new"), "node", "full").where("NOT new <=> old")
-        farms = self._chain.join_farms(changed.drop("old"))
+            steps = []
+        live.trees.save(self._trees_path, self._made_from, *steps)
+
+    def _refresh_all_farms(self, live: LiveRoutes) -> None:
+        """For the first batch, and the first after a restart on other sites."""
+        routes = spill(live.find_routes().select(F.col("farm_node").alias("node"), *ROUTE))
+        self._store(_differences(self.table.read(), self._chain.join_farms(routes), "farm_id"))
+
+    def _refresh_changed_nodes(self, before: LiveRoutes, after: LiveRoutes) -> None:
+        changed = _differences(*together(self._spark, before.find_routes, after.find_routes), "farm_node")
+        self._store(self._chain.join_farms(changed.withColumnRenamed("farm_node", "node")))
+
+    def _store(self, farms: DataFrame) -> None:
         self.table.upsert(farms.select("farm_id", "new.*"), deleted=F.isnull("farm_node"))
+
+
+def _differences(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """``key`` and the ``new`` route, which is null if there is none now, wherever the route is not what it was."""
+    old, new = (routes.select(key, F.struct(*ROUTE)) for routes in (before, after))
+    return old.toDF(key, "old").join(new.toDF(key, "new"), key, "full").where("NOT new <=> old").drop("old")

@@ -111,6 +111,10 @@ def test_farms_leave_enter_and_change_as_roads_close_and_open(spark, deliver):
         costs = deliver("edge_cost_updates", messages, lambda out: CurrentFarmCosts(out, chain), fail=number == 1)
         assert rows(costs.table.read(), "farm_id", "total_cost") == expected
 
+    resold = SupplyChain(chain.edges, frame(spark, [(901, 9)], "farms"), chain.facilities)
+    costs = deliver("edge_cost_updates", messages, lambda out: CurrentFarmCosts(out, resold), fail=False)
+    assert rows(costs.table.read(), "farm_id", "total_cost") == [(901, 6.0)]
+
 
 @pytest.mark.parametrize(
     ("job", "result", "rejects", "rejected_ids"),
