@@ -4,17 +4,18 @@ import json
 import re
 import string
 from dataclasses import dataclass
-from struct import pack
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from haulmap.llm.tokens import ID_BYTES, REMEMBERED_WORDS, Encoder
+from haulmap.llm.tokens import ID_BYTES, SIMPLE_LETTERS, Encoder
 from haulmap.llm.words import buffers
 
-# How byte-level vocabularies spell a space.
-SPACE_MARK = "Ġ"
+# A task remembers the ids of this much distinct text at most.
+REMEMBERED_BYTES = 4 << 20
 # A sentence ends at one of the first marks if white space follows, and at one of the second in any case.
 STOP_BEFORE_SPACE = re.compile(r"""[.!?…]["')\]”’»]*\s*\Z""")
 STOP = re.compile(r"[\n。！？]\Z")
@@ -22,6 +23,10 @@ STOP = re.compile(r"[\n。！？]\Z")
 _OTHER, _LETTER, _SIGN, _SPACE, _BREAK = range(5)
 _MEMBERS = {_LETTER: string.ascii_letters, _SIGN: string.digits + string.punctuation, _SPACE: " ", _BREAK: "\t\n\r"}
 _KIND_OF_BYTE = bytes(next((kind for kind, own in _MEMBERS.items() if chr(byte) in own), _OTHER) for byte in range(256))
+_IS_SIMPLE_LETTER = np.isin(np.arange(0x800), list(map(ord, SIMPLE_LETTERS)))
+# A byte-level vocabulary spells a byte as in Latin-1 if that is visible, and the others in turn from U+0100 on.
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_SPELLING = np.array([256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)], "<u2")
 
 
 def encoder_for(definition: str) -> "ChunkEncoder | Encoder":
@@ -35,16 +40,16 @@ def encoder_for(definition: str) -> "ChunkEncoder | Encoder":
 class ChunkEncoder:
     """A byte-level tokenizer that encodes each distinct chunk of text once.
 
-    Whatever surrounds them, such a tokenizer always parts an ASCII letter from a following digit, sign or
-    white space, and a space from what precedes it if an ASCII letter, digit or sign comes next. Chunks are what
-    lies between those places. Texts that hold a special token are encoded whole.
+    Whatever surrounds them, such a tokenizer always parts a letter from a following ASCII digit, sign or
+    white space, and a space from what precedes it if a letter or an ASCII digit or sign comes next. Chunks are what
+    lies between such places. Texts that hold a special token are encoded whole.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        self._model, self._known = tokenizer.model, {}
+        self._known = self._ids = pa.array([], pa.binary())
         special = (re.escape(token.content.encode()) for token in tokenizer.get_added_tokens_decoder().values())
         self._special = re.compile(b"|".join(special) or b"(?!)")
 
@@ -52,17 +57,15 @@ class ChunkEncoder:
         """The ids of all ``texts`` end to end, and how many each text has."""
         offsets, data = buffers(texts)
         borders = self._borders(offsets, data)
-        parts = [None, pa.py_buffer(borders), pa.py_buffer(data)]
-        chunks = pa.Array.from_buffers(pa.binary(), len(borders) - 1, parts).dictionary_encode()
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        known, learn = self._known.get, self._learn
-        ids = pa.array([known(chunk) or learn(chunk) for chunk in chunks.dictionary.to_numpy(False)], pa.binary())
-        ends, packed = buffers(ids.take(chunks.indices))
+        chunks = _binary(borders, data).dictionary_encode()
+        ends, packed = buffers(self._ids_of(chunks.dictionary).take(chunks.indices))
         return np.frombuffer(packed, "<u4"), np.diff(ends[np.searchsorted(borders, offsets)]) // ID_BYTES
 
     def _borders(self, offsets: np.ndarray, data: bytes) -> np.ndarray:
-        kind, is_border = np.frombuffer(data.translate(_KIND_OF_BYTE), np.uint8), np.zeros(len(data) + 1, bool)
+        raw, kind = np.frombuffer(data, np.uint8), np.frombuffer(data.translate(_KIND_OF_BYTE), np.uint8).copy()
+        lead, is_border = np.flatnonzero(raw >> 5 == 0b110), np.zeros(len(data) + 1, bool)
+        lead = lead[_IS_SIMPLE_LETTER[(raw[lead] & 31).astype(np.int16) << 6 | raw[lead + 1] & 63]]
+        kind[lead] = kind[lead + 1] = _LETTER
         is_letter = kind == _LETTER
         is_border[1:-1] = is_letter[:-1] & (kind[1:] > _LETTER)
         is_border[:-2] |= (kind[:-1] == _SPACE) & (is_letter[1:] | (kind[1:] == _SIGN))
@@ -72,16 +75,31 @@ class ChunkEncoder:
         is_border[offsets] = True
         return np.flatnonzero(is_border).astype(np.int32)
 
-    def _learn(self, chunk: bytes) -> bytes:
-        if is_word := chunk.removeprefix(b" ").isalpha():
-            # A plain word needs none of the tokenizer's bookkeeping, which takes most of its time.
-            ids = [token.id for token in self._model.tokenize(chunk.decode().replace(" ", SPACE_MARK))]
-        else:
-            ids = self._tokenizer.encode(chunk.decode(), add_special_tokens=False).ids
-        packed = pack(f"<{len(ids)}I", *ids)
-        if len(chunk) <= (64 if is_word else 32):
-            self._known[chunk] = packed
-        return packed
+    def _ids_of(self, chunks: pa.BinaryArray) -> pa.BinaryArray:
+        if self._known.nbytes > REMEMBERED_BYTES:
+            self._known = self._ids = pa.array([], pa.binary())
+        place = pc.index_in(chunks, self._known).fill_null(-1).to_numpy().copy()
+        new = chunks.filter(place < 0)
+        place[place < 0] = len(self._known) + np.arange(len(new))
+        self._known, self._ids = pa.concat_arrays([self._known, new]), pa.concat_arrays([self._ids, self._encoded(new)])
+        return self._ids.take(place)
+
+    def _encoded(self, chunks: pa.BinaryArray) -> pa.BinaryArray:
+        """A plain word goes straight to the model, past the tokenizer's bookkeeping, which takes most of its time."""
+        (offsets, data), tokenize, ids, ends = buffers(chunks), self._tokenizer.model.tokenize, [], [0]
+        spelled = _SPELLING[np.frombuffer(data, np.uint8)].tobytes().decode("utf-16-le")
+        are_words = pc.match_substring_regex(chunks.cast(pa.string()), f"^ ?[{SIMPLE_LETTERS}]+$").to_numpy(False)
+        for (start, end), is_word in zip(pairwise(offsets.tolist()), are_words.tolist()):
+            if is_word:
+                ids += [token.id for token in tokenize(spelled[start:end])]
+            else:
+                ids += self._tokenizer.encode(data[start:end].decode(), add_special_tokens=False).ids
+            ends.append(len(ids))
+        return _binary(ID_BYTES * np.array(ends, np.int32), np.array(ids, "<u4"))
+
+
+def _binary(offsets: np.ndarray, data: bytes | np.ndarray) -> pa.BinaryArray:
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
 
 
 @dataclass(frozen=True)

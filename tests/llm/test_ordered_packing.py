@@ -22,7 +22,8 @@ from haulmap.llm.window_cuts import CutRules, cheapest_cuts
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
 from tests.support.compare import rows
 
-FRAGMENTS = ["a", "Zq", "s", "re", "'", "'ll", " ", "  ", "\n", "\t", "\r", ".", "7", "é", "漢", "\xa0", "\x1c", " "]
+FRAGMENTS = ["a", "Zq", "s", "re", "'", "'ll", " ", "  ", "\n", "\t", "\r", ".", "7"]
+FRAGMENTS += ["é", "àí", "ßŒ", "×", "ª", "Жλ", "漢", "́", "·", "\xa0", "\x1c", " "]
 
 
 def vocabulary(name=BYTE_TOKENIZER_FILE):
