@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from haulmap.operators.network import Network, open_roads
+from haulmap.operators.tours import STRETCH
 from haulmap.operators.transport import LAST_WIDTH
-from haulmap.plans import balancing, consolidation, hubs, new_hubs
+from haulmap.plans import balancing, collection, consolidation, hubs, new_hubs
 from haulmap.plans.chain import SupplyChain
 from haulmap.plans.sites import Snapper, submitted_points
 from haulmap.runtime.scratch import materialize
@@ -58,6 +59,14 @@ def hub_consolidation(spark: SparkSession, data_dir: str, keep_share: float = 0.
     return consolidation.consolidate_hubs(SupplyChain.read(spark, data_dir), keep_share)
 
 
+def hub_collection_rounds(spark: SparkSession, data_dir: str, stretch: int = STRETCH) -> DataFrame:
+    """Plan for every hub one cheap round trip that collects the crop of all its farms; one row per hop.
+
+    A hub may have any number of stops; at most ``stretch`` of them are put in order together.
+    """
+    return collection.collection_rounds(SupplyChain.read(spark, data_dir), stretch)
+
+
 def _network_and_facilities(spark: SparkSession, data_dir: str) -> tuple[Network, DataFrame]:
     inputs = Inputs(spark, data_dir)
     return Network.build(open_roads(inputs["road_edges"]), positions=inputs.get("road_vertices")), inputs["facilities"]

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,24 +38,34 @@ def connected_components(links: DataFrame) -> DataFrame:
 def merge_weights(links: DataFrame) -> DataFrame:
     """``group, weight`` once for each link of a minimum spanning forest: where two pieces merge as weights rise.
 
-    ``links`` holds ``a``, ``b`` and ``area`` as for ``connected_components``, a ``weight``, and the ``group`` of its
-    ends. Each task settles the merges of pieces that lie within its share. What remains is a forest over the
-    nodes that several shares have, and it is solved in the same way by fewer tasks.
+    ``links`` is as for ``spanning_forest``, with the ``group`` of its ends.
+    """
+    return spanning_forest(links.selectExpr("bigint(`group`)", "a", "b", "weight", "area")).select("group", "weight")
+
+
+def spanning_forest(links: DataFrame) -> DataFrame:
+    """The ``weight`` and any further columns of the links of a minimum spanning forest.
+
+    ``links`` holds ``a``, ``b`` and ``area`` as for ``connected_components``, and a ``weight``. The ends are used
+    up; further columns that identify a link break ties and tell which were chosen. Each task settles the merges
+    of pieces that lie within its share. What remains is a forest over the nodes that several shares have, and it
+    is solved in the same way by fewer tasks.
     """
     settled, n_tasks, spark = [], math.inf, links.sparkSession
-    links, n_links = counted(links.select("group", "a", "b", "weight", "area"))
+    rank = ["weight", *links.drop("a", "b", "weight", "area").columns]
+    links, n_links = counted(links.selectExpr("bigint(a)", "bigint(b)", "bigint(area)", "double(weight)", *rank[1:]))
+    schema = links.schema.toNullable()
     while n_links:
         n_tasks = min(task_count(spark, n_links), n_tasks)
         shares = links.repartitionByRange(n_tasks, "area", "a", "b").withColumn("block", F.spark_partition_id())
         shares = materialize(shares)
         holders = shares.selectExpr("explode(array(a, b)) AS node", "block").groupBy("node").agg(F.collect_set("block"))
         seams = holders.toDF("node", "blocks").where("size(blocks) > 1").selectExpr("node", "explode(blocks) AS block")
-        schema = "group bigint, a bigint, b bigint, weight double, area bigint"
-        forest = apply_per_block(_span, schema, n_tasks, links=shares, seams=seams)
+        forest = apply_per_block(partial(_span, rank), schema, n_tasks, links=shares, seams=seams)
         forest, left = measured(forest, links="count(a)")
         settled.append(forest.where("a IS NULL"))
         links, n_links, n_tasks = forest.where("a IS NOT NULL"), left["links"], max(1, n_tasks // 2)
-    return reduce(DataFrame.union, settled, links).select("group", "weight")
+    return reduce(DataFrame.union, settled, links).select(rank)
 
 
 def lowest_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -78,9 +88,10 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": nodes, "piece": piece, "area": area[seen_at % len(a)]})
 
 
-def _span(_: int, links: pa.Table, seams: pa.Table) -> Columns:
+def _span(rank: list[str], _: int, links: pa.Table, seams: pa.Table) -> Columns:
     """Kruskal's algorithm. A merge of two pieces that both touch a seam stays open, as a link between those seams."""
-    links, on_seam, parent, taken, ends = links.sort_by("weight"), set(seams["node"].to_pylist()), {}, [], []
+    links = links.sort_by([(name, "ascending") for name in rank])
+    on_seam, parent, taken, ends = set(seams["node"].to_pylist()), {}, [], []
 
     def find(node: int) -> int:
         while node in parent:

@@ -28,7 +28,7 @@ from haulmap.operators.ordered import OrderedGroups
 from haulmap.operators.relaxation import BlockSearch, Labels
 from haulmap.runtime.block_table import BlockTable
 from haulmap.runtime.columns import Columns, arrays, nested, run_starts, stacked
-from haulmap.runtime.scratch import counted, measured
+from haulmap.runtime.scratch import counted, measured, spill
 from haulmap.runtime.tasks import apply_per_block, task_rows
 
 # SQL for the labels of a result row without the node's own.
@@ -124,6 +124,22 @@ def cost_matrix(
     return pairs.where("origin != destination")
 
 
+def pair_costs(network: Network, pairs: DataFrame) -> DataFrame:
+    """Add the ``cost`` of the cheapest path to ``pairs``, which hold ``origin, destination`` and a finite ``bound``.
+
+    Each pair is a search of its own that goes little further than its bound, so the work follows the pairs'
+    distances and not the size of the network. A pair that costs over 1 percent more than its bound has no row.
+    """
+    # A search starts in debt by its allowance and ends at zero. With few binary digits, round costs stay exact.
+    unit = "pow(2, floor(log2(bound)) - 8)"
+    allowance = f"if(bound > 0, (floor(bound / {unit}) + 2) * {unit}, 0D) AS _allowance"
+    pairs = spill(pairs.selectExpr("*", "monotonically_increasing_id() AS _pair", allowance))
+    sources = pairs.selectExpr("_pair AS search", "origin AS node", "0 - _allowance AS cost")
+    found = cheapest_sources(network, sources, at=pairs.selectExpr("_pair AS search", "destination AS node"), budget=0)
+    priced = pairs.join(found.selectExpr("search AS _pair", "labels[0].cost AS _balance"), "_pair")
+    return priced.withColumn("cost", F.expr("_allowance + _balance")).drop("_pair", "_allowance", "_balance")
+
+
 def _batched(network: Network, sources: DataFrame, batch_size: int | None) -> tuple[DataFrame, int]:
     """Add ``batch``, and count the batches. Sources of one block go together, as they tend to reach the same ones."""
     if batch_size:
