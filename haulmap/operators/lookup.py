@@ -44,6 +44,10 @@ class Salting:
         copies = F.least(F.ceil(2 * F.col("_count") / limit), F.lit(2 * n_partitions))
         return cls(keys, spark.createDataFrame(crowded, counts.schema).select(*keys, copies.alias("_copies")))
 
+    def on(self, *keys: str) -> "Salting":
+        """The same salting for a table that holds the keys under other names."""
+        return Salting(keys, self.crowded)
+
     def deal(self, rows: DataFrame, spread_by: Column | str) -> DataFrame:
         """Give each of ``rows`` a ``_salt``, by a hash of ``spread_by``."""
         return self._with_copies(rows).withColumn("_salt", F.pmod(F.xxhash64(spread_by), "_copies")).drop("_copies")

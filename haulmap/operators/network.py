@@ -14,6 +14,7 @@ from pyspark.sql.types import NumericType
 from haulmap.functions.geometry import is_located
 from haulmap.functions.values import open_cost
 from haulmap.operators.graph_layout import graph_positions
+from haulmap.operators.lookup import Salting
 from haulmap.operators.spatial_blocks import SpatialBlocks
 from haulmap.runtime.block_table import BlockTable
 from haulmap.runtime.columns import Columns, arrays, nested
@@ -68,6 +69,14 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr(directions, "* EXCEPT (a, b)")
 
 
+def with_end_values(links: DataFrame, values: DataFrame) -> DataFrame:
+    """Add ``at_a`` and ``at_b`` from ``values``, a node and its value per row. Crowded junctions are salted."""
+    salting = Salting.of(links.selectExpr("explode(array(a, b)) AS node"), "node")
+    for end, other in ("ab", "ba"):
+        links = salting.on(end).join(links, values.toDF(end, f"at_{end}"), F.struct("edge_id", other), "left")
+    return links
+
+
 def divide_links(
     links: DataFrame, positions: DataFrame | None, n_copies: int = 1, fewest: bool = False
 ) -> tuple[DataFrame, int]:
@@ -99,14 +108,10 @@ def _place_links(links: DataFrame, positions: DataFrame | None) -> DataFrame:
     if positions is None:
         return links.selectExpr("*", "double(NULL) AS x", "double(NULL) AS y")
     known = positions.where(is_located()).selectExpr("vertex_id", "(x, y) AS point")
-    return (
-        links.join(known.toDF("a", "at_a"), "a", "left")
-        .join(known.toDF("b", "at_b"), "b", "left")
-        .selectExpr(
-            *links.columns,
-            "coalesce(at_a.x / 2 + at_b.x / 2, at_a.x, at_b.x) AS x",
-            "coalesce(at_a.y / 2 + at_b.y / 2, at_a.y, at_b.y) AS y",
-        )
+    return with_end_values(links, known).selectExpr(
+        *links.columns,
+        "coalesce(at_a.x / 2 + at_b.x / 2, at_a.x, at_b.x) AS x",
+        "coalesce(at_a.y / 2 + at_b.y / 2, at_a.y, at_b.y) AS y",
     )
 
 
@@ -114,11 +119,8 @@ def _borrow_positions(links: DataFrame) -> DataFrame:
     placed = links.where("x IS NOT NULL")
     ends = placed.selectExpr("explode(array(a, b)) AS node", "(cost, x, y) AS link")
     known = ends.groupBy("node").agg(F.min("link"))
-    borrowed = (
-        links.where("x IS NULL")
-        .join(known.toDF("a", "at_a"), "a", "left")
-        .join(known.toDF("b", "at_b"), "b", "left")
-        .withColumns({"x": F.expr("coalesce(at_a, at_b).x"), "y": F.expr("coalesce(at_a, at_b).y")})
+    borrowed = with_end_values(links.where("x IS NULL"), known).withColumns(
+        {axis: F.expr(f"coalesce(at_a, at_b).{axis}") for axis in "xy"}
     )
     return placed.unionByName(borrowed.select(links.columns))
 

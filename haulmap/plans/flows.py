@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulmap.functions.geometry import distance, is_located
 from haulmap.functions.values import first_fault, harvest_or_zero, rounded_down_to
-from haulmap.operators.lookup import salted_lookup
+from haulmap.operators.lookup import Salting, salted_lookup
 from haulmap.operators.network import both_ways, cheapest_links
 from haulmap.operators.shortest_paths import OTHER_LABELS, cheapest_sources
 from haulmap.operators.trees import accumulate_flow, walk_to_roots
@@ -114,7 +114,7 @@ def detour_ratios(first_legs: DataFrame, vertices: DataFrame) -> DataFrame:
     """``farm_node, hub_node, road_m, straight_m, detour`` for legs whose cost is their length."""
     points = vertices.where(is_located()).selectExpr("vertex_id", "(x, y) AS point")
     placed = first_legs.join(points.toDF("origin", "start"), "origin", "left")
-    placed = placed.join(points.toDF("destination", "end"), "destination", "left")
+    placed = Salting.of(first_legs, "destination").join(placed, points.toDF("destination", "end"), "origin", "left")
     return placed.withColumn("straight_m", distance(F.col("start"), F.col("end"))).selectExpr(
         "origin AS farm_node",
         "destination AS hub_node",

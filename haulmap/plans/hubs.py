@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulmap.operators.lookup import Salting
 from haulmap.operators.network import Network
 from haulmap.operators.shortest_paths import cheapest_sources, cost_matrix
 from haulmap.plans.chain import SupplyChain
@@ -58,18 +59,15 @@ def hub_options(chain: SupplyChain, n_choices: int) -> tuple[DataFrame, DataFram
 def options_from(chain: SupplyChain, choices: DataFrame, later_legs: DataFrame) -> DataFrame:
     """The first table of ``hub_options`` for given ``leg_choices``."""
     tails = chain_legs(later_legs, chain.stages[1:], first_leg=2).selectExpr("hub_node", "total_cost AS tail")
-    return (
-        choices.where("leg = 1")
-        .join(chain.nodes_of("farm"), F.expr("origin = node"))
+    first_legs = choices.where("leg = 1")
+    options = (
+        first_legs.join(chain.nodes_of("farm"), F.expr("origin = node"))
         .selectExpr("node", "n_sites", "posexplode(choices) AS (rank, choice)")
-        .join(tails, F.expr("choice.source = hub_node"), "left")
-        .selectExpr(
-            "node AS farm_node",
-            "n_sites AS n_farms",
-            "rank + 1 AS place",
-            "choice.source AS hub_node",
-            "choice.cost + tail AS total_cost",
-        )
+        .withColumn("hub_node", F.col("choice.source"))
+    )
+    salting = Salting.of(first_legs.selectExpr("explode(choices.source) AS hub_node"), "hub_node")
+    return salting.join(options, tails, "node", "left").selectExpr(
+        "node AS farm_node", "n_sites AS n_farms", "rank + 1 AS place", "hub_node", "choice.cost + tail AS total_cost"
     )
 
 

@@ -8,6 +8,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulmap.operators.lookup import Salting
 from haulmap.operators.network import Network
 from haulmap.operators.shortest_paths import OTHER_LABELS, cheapest_sources
 from haulmap.runtime.scratch import spill
@@ -97,16 +98,16 @@ def chain_legs(legs: DataFrame, stages: Sequence[str], first_leg: int = 1, keep_
 
     Returns ``scenario``, ``<stage>_node`` per stage, ``cost_<from>_<to>`` per leg and ``total_cost``.
     A chain that breaks has no row, or with ``keep_broken`` nulls from the break on. The joins start
-    at the far end, so the many first legs are joined only once.
+    at the far end, so the many first legs are joined only once. A facility that many legs lead to is salted.
     """
     costs = [f"cost_{start}_{end}" for start, end in pairwise(stages)]
-    routes = None
+    routes, salting = None, Salting.of(legs, "scenario", "destination") if len(stages) > 2 else None
     for number, (start, end) in reversed(list(enumerate(pairwise(stages)))):
         leg = legs.where(f"leg = {first_leg + number}").selectExpr(
             "scenario", f"origin AS {start}_node", f"destination AS {end}_node", f"cost AS {costs[number]}"
         )
-        how = "left" if keep_broken else "inner"
-        routes = leg if routes is None else leg.join(routes, ["scenario", f"{end}_node"], how)
+        how, keys = "left" if keep_broken else "inner", ("scenario", f"{end}_node")
+        routes = leg if routes is None else salting.on(*keys).join(leg, routes, f"{start}_node", how)
     total = reduce(operator.add, map(F.col, costs))
     return routes.select("scenario", *(f"{stage}_node" for stage in stages), *costs, total.alias("total_cost"))
 

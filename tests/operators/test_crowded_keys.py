@@ -5,10 +5,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from haulmap.operators.lookup import Salting, salted_lookup
+from haulmap.operators.network import with_end_values
 from haulmap.operators.ordered import OrderedGroups, first_rows
 from haulmap.operators.spatial_blocks import SpatialBlocks
 from haulmap.plans.chain import SupplyChain
 from haulmap.plans.edge_costs import rejected_updates
+from haulmap.plans.flows import detour_ratios
+from haulmap.plans.hubs import options_from
+from haulmap.plans.routing import chain_legs
 from haulmap.plans.sites import duplicate_farms
 from tests.support.compare import rows
 from tests.support.inputs import frame
@@ -77,6 +81,27 @@ def test_no_partition_gets_the_third_of_rows_on_one_node_position_or_road(spark)
     assert largest_share(rejected_updates(updates, spark.range(3).toDF("edge_id"))) < 1 / 3
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+def test_no_partition_gets_the_third_of_legs_or_roads_that_lead_to_one_node(spark):
+    first = spark.range(6000).selectExpr(
+        "0 AS scenario", "1 AS leg", "id AS origin", "if(id % 3 = 0, 7, id) AS destination", "1D AS cost"
+    )
+    second, stages = first.withColumn("leg", F.lit(2)), ("farm", "hub", "mill")
+    vertices = spark.range(6000).selectExpr("id AS vertex_id", "double(id) AS x", "0D AS y")
+    farms = spark.range(6000).selectExpr("id AS farm_id", "id AS node", "array((0D AS x, 0D AS y)) AS geom")
+    chain = SupplyChain(frame(spark, [], "road_edges"), farms, frame(spark, [], "facilities"), stages=stages)
+    choices = first.selectExpr("leg", "origin", "array((cost, destination AS source)) AS choices")
+    roads = first.selectExpr("origin AS edge_id", "origin AS a", "destination AS b")
+    for joined in (
+        chain_legs(first.union(second), stages),
+        options_from(chain, choices, second),
+        detour_ratios(first, vertices),
+        with_end_values(roads, vertices.drop("y")),
+    ):
+        assert joined.count() == 6000
+        assert largest_share(joined) < 1 / 3
+
+
 def test_blocks_stay_even_when_leaves_are_split_again_in_tasks(spark, monkeypatch):
     monkeypatch.setattr("haulmap.operators.spatial_blocks.LEVELS_AT_ONCE", 2)
     monkeypatch.setattr("haulmap.operators.spatial_blocks.INLINE_DEPTH", 3)
