@@ -11,7 +11,7 @@ stop closing the gap, nodes get more options and regions more blocks.
 import logging
 import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +52,8 @@ def share_out(
 
     ``supply`` holds ``node, units`` and ``depots`` holds ``node, capacity``. All their nodes must be on
     the network, and each connected piece must have room for its units. The summed cost is at most
-    ``1 + tolerance`` times the lowest possible. ``max_width`` bounds the blocks of a region, and so a task's memory.
+    ``1 + tolerance`` times the lowest possible. ``max_width`` bounds the blocks of a region and the labels that a
+    search keeps per node, and so a task's memory.
 
     Raises:
         RuntimeError: if even the widest search cannot prove that. The message gives what was proven.
@@ -61,7 +62,8 @@ def share_out(
     depots, typical = measured(homes, spill, capacity="avg(capacity)", n_depots="count(*)")
     crowded, free = supply.where(F.col("units") > F.lit(typical["capacity"])), depots.selectExpr("depot", "0D AS price")
     width = queue = FIRST_WIDTH
-    options, best, bound = _find_options(network, supply, depots.join(free, "depot"), crowded, width, queue)
+    find_options = partial(_find_options, network, supply, max_labels=max_width)
+    options, best, bound = find_options(depots.join(free, "depot"), crowded, width, queue)
     plan, gaps = _Plan(best.join(crowded, "node", "left_anti").drop("charge"), crowded, free), []
     regions, superseded = depots, []
     while True:
@@ -71,7 +73,7 @@ def share_out(
         if plan.cost > (1 + tolerance) * bound:
             queue = 2 * queue if plan.cost == math.inf else width
             priced = depots.join(plan.prices, "depot")
-            found, best, proven = _find_options(network, supply, priced, plan.waiting, width, queue)
+            found, best, proven = find_options(priced, plan.waiting, width, queue)
             options, bound = options.union(found), max(bound, proven)
         log.info("the plan costs %s, and the lowest possible cost is at least %s", plan.cost, bound)
         if plan.cost <= (1 + tolerance) * bound:
@@ -86,26 +88,31 @@ def share_out(
 
 
 def _find_options(
-    network: Network, supply: DataFrame, depots: DataFrame, waiting: DataFrame, width: int, queue: int
+    network: Network, supply: DataFrame, depots: DataFrame, waiting: DataFrame, width: int, queue: int, max_labels: int
 ) -> tuple[DataFrame, DataFrame, float]:
     """Promising ``node, depot, cost``; each node's best with ``units`` and ``charge``; and the lower bound.
 
     The options are each node's ``width`` best depots at these prices, and each depot's ``queue`` nearest
     waiting nodes. The latter give a crowded node as many options as it could need in one search, and only
-    they grow while units wait.
+    they grow while units wait. For a queue of over ``max_labels``, the waiting nodes are dealt to several
+    searches with tasks of their own, and each depot hears from the nearest in each.
     """
     priced_depots = depots.selectExpr("0 AS search", "depot AS node", "price AS cost")
-    offers = priced_depots, supply.selectExpr("0 AS search", "node")
-    calls = waiting.selectExpr("1 AS search", "node", "0D AS cost"), depots.selectExpr("1 AS search", "depot AS node")
-    searches = {width: offers, queue: calls} if width != queue else {width: map(DataFrame.union, offers, calls)}
-    found = (cheapest_sources(network, sources, keep, wanted) for keep, (sources, wanted) in searches.items())
-    found = spill(reduce(DataFrame.union, found))
+    senders, hearers = supply.selectExpr("0 AS search", "node"), depots.selectExpr("1 AS search", "depot AS node")
+    if width == queue:
+        sources = priced_depots.union(waiting.selectExpr("1 AS search", "node", "0D AS cost"))
+        found = spill(cheapest_sources(network, sources, width, senders.union(hearers)))
+    else:
+        n_batches = math.ceil(queue / max_labels)
+        callers = waiting.selectExpr("node", f"pmod(xxhash64(node), {n_batches}) AS batch", "batch + 1 AS search")
+        heard = cheapest_sources(network, callers, min(queue, max_labels), hearers.drop("search"), n_batches=n_batches)
+        found = spill(cheapest_sources(network, priced_depots, width, senders).union(heard))
     priced = found.where("search = 0").selectExpr("node", "posexplode(labels) AS (rank, label)")
     priced = priced.join(depots, F.expr("label.source = depot"))
     priced = priced.selectExpr("node", "depot", "label.cost - price AS cost", "label.cost AS charge", "rank")
     best = priced.where("rank = 0").drop("rank").join(supply, "node")
     balance = best.selectExpr("units * charge AS amount").union(depots.selectExpr("-price * capacity"))
-    nearby = found.where("search = 1").selectExpr("node", "inline(labels)").select("source", "node", "cost")
+    nearby = found.where("search > 0").selectExpr("node", "inline(labels)").select("source", "node", "cost")
     return priced.select("node", "depot", "cost").union(nearby), best, balance.agg(F.sum("amount")).first()[0] or 0.0
 
 
@@ -130,7 +137,10 @@ def _regroup(plan: _Plan, best: DataFrame, depots: DataFrame, n_blocks: int, wid
 def _improve(plan: _Plan, options: DataFrame, depots: DataFrame, n_blocks: int) -> _Plan:
     blocks = depots.drop("capacity")
     loads = plan.placed.select("node", "depot", "units").union(_applications(plan, options, depots))
-    tables = {"depots": depots, "options": options.join(blocks, "depot"), "loads": loads.join(blocks, "depot")}
+    loads = loads.join(blocks, "depot")
+    # A region needs only the options of the nodes that send it units, however long the queues have grown.
+    options = options.join(blocks, "depot").join(loads, ["block", "node"], "semi")
+    tables = {"depots": depots, "options": options, "loads": loads}
     # A row without a node carries a depot's price; one without a depot holds units that still wait.
     schema = "node bigint, depot bigint, units bigint, cost double, price double"
     result = apply_per_block(_share_region, schema, n_blocks, **tables)
@@ -160,7 +170,6 @@ def _share_region(_: int, depots: pa.Table, options: pa.Table, loads: pa.Table)
     depot_ids, capacity = arrays(depots.sort_by("depot"), "depot", "capacity")
     load_node, load_depot, load_units = arrays(loads, "node", "depot", "units")
     node_ids, load_node = np.unique(load_node, return_inverse=True)
-    options = options.filter(np.isin(*arrays(options, "node"), node_ids))
     options = options.sort_by([("node", "ascending"), ("depot", "ascending")])
     node, depot, cost = arrays(options, "node", "depot", "cost")
     node, depot = node_ids.searchsorted(node), depot_ids.searchsorted(depot)

@@ -8,6 +8,7 @@ import pytest
 from haulmap.operators.components import connected_components, merge_weights
 from haulmap.operators.network import Network, cheapest_links, open_roads
 from haulmap.operators.pruning import contract_network
+from haulmap.operators.shortest_paths import cheapest_sources
 from haulmap.operators.transport import share_out
 from haulmap.operators.trees import subtree_totals, walk_to_roots
 from tests.support import graphs
@@ -108,6 +109,28 @@ def test_sharing_out_respects_capacities_and_is_near_the_optimum(spark, task_row
     assert plan.units @ plan.cost <= 1.1 * graphs.cheapest_transport(matrix, np.array([*supply.values()]), capacity)
 
 
+def test_a_long_queue_is_split_into_searches_with_few_labels_each(spark, monkeypatch):
+    searches = []
+
+    def recorded(network, sources, keep, wanted, n_batches=None):
+        searches.append((keep, n_batches or 1))
+        return cheapest_sources(network, sources, keep, wanted, n_batches=n_batches)
+
+    monkeypatch.setattr("haulmap.operators.transport.cheapest_sources", recorded)
+    plan = share_out(
+        Network.build(open_roads(frame(spark, [(n, n, n + 1, 1.0) for n in range(50)], "road_edges"))),
+        frame(spark, [(node, 1) for node in range(30)], "node bigint, units bigint"),
+        frame(spark, [(node, 2) for node in range(30, 50)], "node bigint, capacity bigint"),
+        tolerance=1.0,
+        max_width=4,
+    ).toPandas()
+    assert sorted(plan.node) == list(range(30))
+    assert plan.groupby("depot").units.sum().max() == 2
+    assert (plan.cost == plan.depot - plan.node).all()
+    most_labels, most_batches = np.max(searches, axis=0)
+    assert most_labels == 4 and most_batches > 1
+
+
 def test_sharing_out_moves_a_near_unit_aside_for_one_without_an_alternative(spark):
     edges = [(1, 1, 10, 1.0), (2, 1, 20, 2.0), (3, 2, 10, 1.5)]
     plan = share_out(
