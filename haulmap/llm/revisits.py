@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulmap.functions.values import let
+from haulmap.llm.sieve import Sieve
 from haulmap.llm.texts import whole_text, with_fields
 from haulmap.llm.urls import ascii_lower
 from haulmap.operators.lookup import Salting
@@ -28,8 +29,6 @@ TRACKING_PARAMETER = r"(?i)^(utm_\w+|fbclid|gclid)(=|$)"
 ESCAPE = "%[0-9A-Fa-f]{2}"
 # The escapes of letters, digits and - . _ ~
 UNRESERVED_ESCAPE = "%(2[DE]|3[0-9]|[46][1-9A-F]|5[0-9AF]|7[0-9AE])"
-# The needed payloads are marked in this many of Spark's bitmaps, of 32,768 bits each: 4 MB however many they are.
-N_BITMAPS, BITMAP_BITS = 1024, 32_768
 
 
 def canonical_url(url: Column | str) -> Column:
@@ -107,22 +106,13 @@ def resolve_revisits(records: DataFrame, permitted: Sequence[str] = PERMITTED_HE
     judged = spill(_judged(_with_latest_response(captures), permitted))
 
     salting = Salting.of(judged, "digest")
-    payloads = _sifted(with_fields(records.where(is_full).select("payload"), F.struct(digest)), judged)
+    payloads = with_fields(records.where(is_full).select("payload"), F.struct(digest))
+    payloads = Sieve.of(judged, "digest").caught(payloads)
     payloads = salting.repeat(payloads).dropDuplicates(["digest", "_salt"])
     revisits = salting.deal(judged, F.struct("record_id", "warc_date"))
     return revisits.join(payloads, ["digest", "_salt"], "left").drop("digest", "_salt")
 
 
-def _sifted(payloads: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``payloads`` whose ``digest`` is ``wanted``, and the few others that share a bit with one, unshuffled."""
-    slot = F.pmod(F.xxhash64("digest"), N_BITMAPS * BITMAP_BITS)
-    number, bit = F.floor(slot / BITMAP_BITS).alias("bitmap"), (slot % BITMAP_BITS).cast("int")
-    sieve = wanted.where("digest IS NOT NULL").groupBy(number).agg(F.bitmap_construct_agg(bit).alias("bits"))
-    byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
-    marked = payloads.select("*", number).join(F.broadcast(sieve), "bitmap")
-    return marked.where(F.getbit(byte, bit % 8) == 1).select(payloads.columns)
-
-
 def _with_latest_response(captures: DataFrame) -> DataFrame:
     """The revisits, each with the struct ``stored`` of its URL's latest earlier full response."""
     usable = F.col("url").isNotNull() & F.col("warc_date").isNotNull()
