@@ -29,7 +29,8 @@ def with_sequences(pieces: DataFrame, capacity: int, keys: Sequence[str] = ("doc
     Raises:
         ValueError: if a length is null, or not between 1 and ``capacity``.
     """
-    stored = spill(boxed(pieces, length=F.col("length").cast("bigint"), key=F.struct(*keys)))
+    length, serial = F.col("length").cast("bigint"), F.monotonically_increasing_id()
+    stored = spill(boxed(pieces, length=length, key=F.struct(*keys), serial=serial))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     counts = dict(stored.groupBy(fitting).count().collect())
     if None in counts:
@@ -56,7 +57,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 def _ranked(pieces: DataFrame) -> DataFrame:
     """Add each piece's ``rank``, from 0, among those of its length. A crowded length is ranked in salted shares."""
-    salted = Salting.of(pieces, "length").deal(pieces, "key")
+    salted = _salted(pieces)
     # One row per length, and for the crowded ones about one per task.
     shares = salted.groupBy("length", "_salt").count()
     before = F.sum("count").over(Window.partitionBy("length").orderBy("_salt")) - F.col("count")
@@ -65,6 +66,15 @@ def _ranked(pieces: DataFrame) -> DataFrame:
     return salted.withColumn("rank", F.col("before") + within - 1)
 
 
+def _salted(pieces: DataFrame) -> DataFrame:
+    """Deal a crowded length to salts by ``key``, and a key that is itself crowded by the stored ``serial``."""
+    by_length = Salting.of(pieces, "length")
+    if by_length.crowded is None:
+        return by_length.deal(pieces, "key")
+    told_apart = Salting.of(pieces, "length", "key").deal(pieces, "serial").withColumnRenamed("_salt", "copy")
+    return by_length.deal(told_apart, F.struct("key", "copy"))
+
+
 def _slots(patterns: Sequence[Pattern]) -> Iterator[tuple[int, ...]]:
     """For each length of each pattern, a row of ``SLOT_COLUMNS``: which pieces go there, and where they start."""
     next_rank, next_sequence = Counter(), 0

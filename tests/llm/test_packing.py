@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from haulmap.llm import jobs
-from haulmap.llm.packing import assemble_sequences, with_sequences
+from haulmap.llm.packing import _salted, assemble_sequences, with_sequences
 from haulmap.llm.packing_plan import best_fit, plan_packing
 from haulmap.llm.tokens import SIMPLE_LETTERS, Encoder, token_pieces
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
@@ -96,6 +96,13 @@ def test_repeated_rows_and_null_ids_each_get_a_place(spark):
     assert assert_gapless(with_sequences(pieces, 4), 4) == 3
 
 
+def test_a_crowd_of_pieces_without_ids_is_ranked_in_shares(spark):
+    pieces = spark.range(3000).selectExpr("if(id % 3 = 0, id, NULL) AS doc_id", "0 AS piece", "4L AS length", "id")
+    shares = _salted(pieces.selectExpr("length", "(doc_id, piece) AS key", "id AS serial")).groupBy("_salt").count()
+    assert max(rows(shares, "count"))[0] < 1000
+    assert rows(with_sequences(pieces, 8), "sequence_id", "offset") == [(n // 2, n % 2 * 4) for n in range(3000)]
+
+
 def test_empty_tables_pack_and_impossible_lengths_are_refused(spark):
     assert with_sequences(token_pieces(documents(spark, []), tokenizer_path(), 1, 4), 4).collect() == []
     assert rows(token_pieces(documents(spark, [None]), tokenizer_path(), 1, 4)) == [(0, 0, 0, 1, b"\1\0\0\0")]
