@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from haulmap.llm.sieve import Sieve
 from haulmap.llm.texts import boxed, per_text, slices, unboxed
 from haulmap.llm.words import Words, buffers, ranges
 from haulmap.operators.components import connected_components, lowest_connected
@@ -74,14 +75,18 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **rules) -> DataFrame:
     """One row of each group of ``near_duplicate_groups``, with all its columns: that with the smallest id.
 
-    A null id counts as the smallest here. Of rows with the same id and text, any one stays.
+    A null id counts as the smallest here. Of rows with the same id and text, any one stays. Only the texts of rows
+    that go or are repeated are shuffled, and those that a ``Sieve`` cannot tell from them.
     """
     # The key gets the nullable type that it has once stored, or the join would shuffle the texts a second time.
     stored_type = f"struct<id: {docs.schema[doc_id].dataType.simpleString()}, text_hash: bigint>"
     keyed = boxed(docs, doc_id=F.struct(doc_id, F.xxhash64(text)).cast(stored_type))
     groups = near_duplicate_groups(keyed.select("doc_id", F.col("row")[text].alias("text")), **rules)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    return unboxed(keyed.dropDuplicates(["doc_id"]).join(kept.distinct(), "doc_id", "semi"))
+    verdicts = groups.groupBy("doc_id").agg(F.expr("count(*) AS n_rows"), F.expr("any(doc_id = component_id) AS stays"))
+    contested = spill(verdicts.where("n_rows > 1 OR NOT stays"))
+    sieve = Sieve.of(contested, "doc_id")
+    winners = sieve.caught(keyed).dropDuplicates(["doc_id"]).join(contested.where("NOT stays"), "doc_id", "anti")
+    return unboxed(sieve.passed(keyed).unionByName(winners))
 
 
 def hamming_components(fingerprints: DataFrame, max_distance: int) -> DataFrame:

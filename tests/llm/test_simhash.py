@@ -65,6 +65,13 @@ def test_one_row_of_each_group_stays(spark, task_rows):
     assert rows(kept, "doc_id", "text") == [(None, "no id"), (1, ""), (5, "a copy"), (5, "same id")]
 
 
+def test_rows_that_the_sieve_catches_by_chance_stay(spark, monkeypatch):
+    monkeypatch.setattr("haulmap.llm.sieve.N_BITMAPS", 2)
+    monkeypatch.setattr("haulmap.llm.sieve.BITMAP_BITS", 8)
+    texts = [prose(seed % 30, 40) for seed in range(40)]
+    assert rows(drop_near_duplicates(documents(spark, texts)), "doc_id", "text") == list(enumerate(texts[:30]))
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
 
