@@ -82,9 +82,9 @@ class ExponentialVariogram:
         return self.nugget - self.sill * np.expm1(-distance / self.scale)
 
     @classmethod
-    def fit(cls, variogram: DataFrame) -> "ExponentialVariogram":
-        """Fit the few rows of an ``empirical_variogram``, trusting short and well-filled lags most."""
-        bins = variogram.where("mean_distance_m > 0").select("n_pairs", "mean_distance_m", "semivariance").collect()
+    def fit(cls, variogram: DataFrame, at: str = "mean_distance_m") -> "ExponentialVariogram":
+        """Fit the few lags of a measured variogram, each ``at`` its distance, trusting short and full ones most."""
+        bins = variogram.where(F.col(at) > 0).select("n_pairs", at, "semivariance").collect()
         if not bins:
             raise ValueError("no two sample positions are close enough to fit a variogram")
         n_pairs, distance, observed = np.array(bins, dtype=float).T

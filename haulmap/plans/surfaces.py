@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from haulmap.functions.geometry import is_located, with_position
 from haulmap.operators.components import connected_components
+from haulmap.operators.dense_variogram import dense_variogram
 from haulmap.operators.grid import Grid
 from haulmap.operators.idw import Samples, Weighting, cells_near, nearest_weighted, weighted_means
-from haulmap.operators.kriging import ExponentialVariogram, empirical_variogram, krige
+from haulmap.operators.kriging import ExponentialVariogram, krige
 from haulmap.operators.nearest import NeighbourIndex
 from haulmap.operators.point_tree import Ellipse
 from haulmap.runtime.columns import Columns
@@ -126,5 +127,5 @@ def kriged_costs(
     their pairs within ``n_lags`` steps of ``lag_m``, so neither it nor an estimate depends on distant plots.
     """
     spots = materialize(plots.groupBy("x", "y").agg(F.avg("value").alias("value")))
-    model = ExponentialVariogram.fit(empirical_variogram(spots, lag_m, n_lags))
+    model = ExponentialVariogram.fit(dense_variogram(spots, lag_m, n_lags), at="rms_distance_m")
     return krige(spots, places, model, n_neighbours), model
