@@ -3,9 +3,45 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from haulmap.operators.components import connected_components
 from haulmap.operators.cycles import rank_cycles
-from haulmap.operators.lookup import Salting
-from haulmap.runtime.scratch import materialize, spill
+from haulmap.operators.lookup import Salting, salted_lookup
+from haulmap.operators.rings import SIDE, polygonize
+from haulmap.operators.spatial_blocks import SpatialBlocks
+from haulmap.runtime.scratch import counted, materialize, measured, spill
+from haulmap.runtime.tasks import task_count, task_rows
+
+
+def regions_within(sides: DataFrame) -> DataFrame:
+    """``group, geom`` from ``group`` and ``SIDE``, each side having its region on the left.
+
+    Borders that fit in a task are traced there, many at a time. A longer one is ordered across tasks, to the same
+    shape. Only if rounding has torn it, so that its sides don't follow each other one to one, does it go to a single
+    task, which closes the gap.
+    """
+    spark, (sides, n_sides) = sides.sparkSession, counted(sides.select(F.col("group").cast("bigint"), *SIDE))
+    if n_sides <= task_rows(spark):
+        return polygonize(sides, ["group"])
+    measures = ("count(*) AS n_sides", "avg(y1) AS middle", "avg(abs(y1 - y2)) AS slab_height")
+    sizes = sides.groupBy("group").agg(*map(F.expr, measures))
+    huge, found = measured(sizes.where(F.col("n_sides") > task_rows(spark)), spill, n_sides="sum(n_sides)")
+    if not found["n_sides"]:
+        return polygonize(sides, ["group"])
+
+    # There is at most one huge border per task, which bounds every table of them that is broadcast.
+    in_huge = sides.join(F.broadcast(huge), "group", "left_semi")
+    area = SpatialBlocks.fit(
+        in_huge.selectExpr("x1 AS x", "y1 AS y"), found["n_sides"], task_count(spark, found["n_sides"])
+    ).block("x1", "y1")
+    numbered = _numbered(in_huge.withColumn("area", area))
+    # Where parts meet in a corner, the sharpest left turn stays on the same part.
+    steps = materialize(_followers(numbered, ["group"], "max_by"))
+    followed = steps.groupBy("group").agg(F.count_distinct("next").alias("n_sides"))
+    whole = F.broadcast(spill(huge.join(followed, ["group", "n_sides"])))
+    walks = rank_cycles(steps.join(whole, "group", "left_semi")).selectExpr("item", "cycle AS walk")
+    in_parts = _with_parts(materialize(numbered.join(walks, "item").join(whole, "group")))
+    others = polygonize(sides.join(whole, "group", "left_anti"), ["group"])
+    return others.unionByName(assemble(ordered_corners(in_parts, F.col("area"))))
 
 
 def ordered_corners(sides: DataFrame, area: Column) -> DataFrame:
@@ -15,13 +51,9 @@ def ordered_corners(sides: DataFrame, area: Column) -> DataFrame:
     of its own. ``area`` is a number that nearby sides share. ``swept`` adds up to twice a ring's area, which is
     positive for a part's shell and negative for its holes.
     """
-    numbered = sides.select("group", "part", "x1", "y1", "x2", "y2", area.alias("area"))
-    numbered = materialize(numbered.withColumn("item", F.monotonically_increasing_id()))
-    leaving = numbered.selectExpr("group", "part", "x1 AS x2", "y1 AS y2", "x2 AS x3", "y2 AS y3", "item AS next")
+    numbered = _numbered(sides.select("group", "part", *SIDE, area.alias("area")))
     # Where rings of one part touch, the sharpest right turn keeps to the same gap, so no ring touches itself.
-    turn = "atan2((x2 - x1) * (y3 - y2) - (y2 - y1) * (x3 - x2), (x2 - x1) * (x3 - x2) + (y2 - y1) * (y3 - y2))"
-    choices = numbered.join(leaving, ["group", "part", "x2", "y2"]).groupBy("item", "area")
-    ranks = rank_cycles(choices.agg(F.expr(f"min_by(next, {turn}) AS next"))).withColumnRenamed("cycle", "ring")
+    ranks = rank_cycles(_followers(numbered, ["group", "part"], "min_by")).withColumnRenamed("cycle", "ring")
 
     ranked = materialize(numbered.join(ranks, "item"))
     rings = spill(ranked.groupBy("ring").agg(F.expr("min((x1, y1, position)) AS start"), F.count("*").alias("n_sides")))
@@ -48,3 +80,39 @@ def assemble(corners: DataFrame) -> DataFrame:
     parts = rings.groupBy("group", "part").agg(F.expr(f"sort_array(collect_list({closed})).points"), F.max("swept"))
     largest_first = F.expr("sort_array(collect_list((swept, rings)), false).rings AS geom")
     return parts.toDF("group", "part", "rings", "swept").groupBy("group").agg(largest_first)
+
+
+def _numbered(sides: DataFrame) -> DataFrame:
+    return materialize(sides.withColumn("item", F.monotonically_increasing_id()))
+
+
+def _followers(numbered: DataFrame, within: list[str], choice: str) -> DataFrame:
+    """``group, item, area, next``: of the sides that leave a side's end, the aggregate ``choice`` by leftward turn."""
+    leaving = numbered.selectExpr(*within, "x1 AS x2", "y1 AS y2", "x2 AS x3", "y2 AS y3", "item AS next")
+    turn = "atan2((x2 - x1) * (y3 - y2) - (y2 - y1) * (x3 - x2), (x2 - x1) * (x3 - x2) + (y2 - y1) * (y3 - y2))"
+    choices = numbered.join(leaving, [*within, "x2", "y2"]).groupBy("group", "item", "area")
+    return choices.agg(F.expr(f"{choice}(next, {turn}) AS next"))
+
+
+def _with_parts(sides: DataFrame) -> DataFrame:
+    """Add the ``part`` that each side's closed ``walk`` borders.
+
+    A clockwise walk goes around holes only. A ray toward lower x from its lowest corner runs through its part, and
+    so first hits another walk of that part. Following these hits leads every hole to its shell, with no test of
+    what contains what. A ray meets only the sides in its own horizontal slab, which is as high as an average side.
+    """
+    swept = F.expr("sum((x1 - x2) * ((y1 - middle) + (y2 - middle))) AS swept")
+    walks = sides.groupBy("group", "walk", "slab_height").agg(swept, F.expr("min((x1 AS x, y1 AS y, area)) AS start"))
+    rays = walks.where("swept < 0").selectExpr("group", "walk AS a", "start.*", "floor(start.y / slab_height) AS slab")
+    slabs = "explode(sequence(floor(y2 / slab_height), floor(y1 / slab_height))) AS slab"
+    facing = sides.where("y2 < y1").selectExpr("group", "walk", "item", *SIDE, slabs)
+    # A ray passes just above its corner. Of the sides that end in one point, it thus hits the one leaning toward it.
+    hits = (
+        salted_lookup(facing, spill(rays), "group", "slab", spread_by="item")
+        .where("y2 <= y AND y < y1 AND NOT (x2 = x AND y2 = y)")
+        .selectExpr("a", "area", "walk", "x", "(x1 - x2) / (y1 - y2) AS lean", "x2 + lean * (y - y2) AS crossing")
+        .where("crossing <= x")
+    )
+    first_hits = hits.groupBy("a", "area").agg(F.expr("max_by(walk, (crossing, lean)) AS b"))
+    parts = connected_components(first_hits).toDF("walk", "part")
+    return salted_lookup(sides, parts, "walk", spread_by="item", how="left").withColumn("part", F.nvl("part", "walk"))

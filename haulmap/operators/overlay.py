@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from haulmap.functions.geometry import POINT
 from haulmap.functions.polygons import corner_count, sides_of
+from haulmap.operators.borders import regions_within
 from haulmap.operators.lookup import salted_lookup
 from haulmap.operators.predicates import orientation
-from haulmap.operators.rings import SIDE, polygonize
+from haulmap.operators.rings import SIDE
 from haulmap.runtime.columns import paired
 from haulmap.runtime.scratch import materialize, measured, spill
 
@@ -107,7 +108,7 @@ class PolygonIndex:
             .selectExpr("group", "if(rising[0], low, high) AS p", "if(rising[0], high, low) AS q")
             .select("group", "p.*", "q.*")
         )
-        return polygonize(border.toDF("group", *SIDE), ["group"])
+        return regions_within(border.toDF("group", *SIDE))
 
     def _cut_sides(self) -> DataFrame:
         """``group, id, p, q``: all sides, cut into pieces that no other border crosses."""

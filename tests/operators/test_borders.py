@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from haulmap.operators.borders import assemble, ordered_corners
+from haulmap.operators import borders
+from haulmap.operators.borders import assemble, ordered_corners, regions_within
 from haulmap.operators.cycles import rank_cycles
-from haulmap.operators.rings import multipolygons
+from haulmap.operators.rings import multipolygons, polygonize
 from tests.support.compare import rows
 from tests.support.graphs import costs_from
 from tests.support.inputs import frame
@@ -56,3 +57,52 @@ def test_a_border_with_touching_parts_holes_and_islands_equals_that_traced_in_on
     table = frame(spark, table, "group bigint, part bigint, x1 double, y1 double, x2 double, y2 double")
     outlines = assemble(ordered_corners(table, F.expr("int(x1 / 10) * 3 + int(y1 / 10)")))
     assert outlines.toArrow()["geom"].to_pylist() == [expected, expected]
+
+
+def ring_sides(*corners: complex) -> list[tuple[complex, complex]]:
+    return list(zip(corners, corners[1:] + corners[:1]))
+
+
+def square(low: complex, size: float, turning: int = 1) -> list[tuple[complex, complex]]:
+    return ring_sides(*[low + size * corner for corner in (0, 1, 1 + 1j, 1j)][::turning])
+
+
+def ragged_border(seed: int, width: int) -> list[tuple[complex, complex]]:
+    """The border of randomly kept halves of squares, far from the origin as on a map."""
+    chance, sides = random.Random(seed), set()
+    for low in (complex(250_000 + x, 1_250_000 + y) for x in range(width) for y in range(width)):
+        for half in chance.choice([((0, 1, 1j), (1, 1 + 1j, 1j)), ((0, 1, 1 + 1j), (0, 1 + 1j, 1j))]):
+            if chance.random() < 0.82:
+                sides.update(ring_sides(*(low + corner for corner in half)))
+    return [(a, b) for a, b in sides if (b, a) not in sides]
+
+
+def test_only_short_and_torn_borders_go_to_one_task_and_all_keep_their_shape(spark, task_rows, monkeypatch):
+    task_rows(24)
+    monkeypatch.setattr("haulmap.operators.cycles.task_count", lambda _, n_items: 1 + n_items // 300)
+    lake_with_island = square(0j, 30) + square(2 + 2j, 20, -1) + square(4 + 4j, 12) + square(6 + 6j, 2, -1)
+    holes_in_a_row = square(10 + 6j, 1, -1) + square(24 + 6j, 1, -1) + square(26 + 6j, 3, -1)
+    regions = {
+        1: ragged_border(3, 22),
+        2: ragged_border(4, 12),
+        3: lake_with_island + holes_in_a_row + square(30 + 30j, 5) + ring_sides(2 + 2j, 3.5 + 3j, 3 + 3.5j),
+        4: square(0j, 1),
+        5: [side for k in range(8) for side in square(20.0 * k + 0j, 1 + k)][1:] + [(0j, 1 + 1e-12j)],
+    }
+    traced_alone = []
+
+    def watched(sides, keys):
+        traced_alone.extend(rows(sides.select(keys).distinct()))
+        return polygonize(sides, keys)
+
+    monkeypatch.setattr(borders, "polygonize", watched)
+    table = [(group, a.real, a.imag, b.real, b.imag) for group, sides in regions.items() for a, b in sides]
+    found = regions_within(frame(spark, table, "group bigint, x1 double, y1 double, x2 double, y2 double")).toArrow()
+    assert traced_alone == [(4,), (5,)] and sorted(found["group"].to_pylist()) == list(regions)
+    for region in found.to_pylist():
+        (expected,) = multipolygons(*np.array(regions[region["group"]]).T, [slice(None)]).to_pylist()
+        assert region["geom"] == expected
+
+
+def test_no_sides_give_no_regions(spark):
+    assert rows(regions_within(frame(spark, [], "group bigint, x1 double, y1 double, x2 double, y2 double"))) == []
