@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from haulmap.runtime.scratch import counted, scratch_scope
+from haulmap.runtime.tasks import task_rows
 from haulmap.sources import files
 from haulmap.sources.key_index import KeyIndex
 from haulmap.sources.schemas import declared_schema
@@ -86,7 +87,8 @@ class BatchLog:
         """The ``messages`` that no earlier batch stored, once each; copies share their integer ``key``.
 
         The stored keys are the memory, so a copy is recognised however late it comes, and no state grows inside
-        the stream. Only the latest batch and the index files that could hold one of the keys are opened.
+        the stream. Only the latest batch and the index files that could hold one of the keys are opened. Keys in no
+        order fall into every file; so a batch that fits in a task is sent to the scan, and only its copies leave it.
 
         Raises:
             ValueError: if later batches are stored, as when a stream is started with a new checkpoint.
@@ -102,7 +104,10 @@ class BatchLog:
         messages, n_messages = counted(messages.distinct())
         if not n_messages:
             return messages
-        return messages.join(waiting.union(self._index.candidates(messages, F.col(key))), key, "left_anti")
+        stored = waiting.union(self._index.candidates(messages, F.col(key)))
+        if n_messages <= task_rows(messages.sparkSession):
+            stored = stored.join(F.broadcast(messages.select(key)), key, "left_semi")
+        return messages.join(stored, key, "left_anti")
 
     def _keys(self, key: str, batches: range) -> DataFrame:
         spark, path, schema = self._outputs.spark, self._outputs.path(self._name), StructType([self._schema[key]])

@@ -142,6 +142,19 @@ def test_late_copies_are_caught_without_opening_earlier_batches(spark, tmp_path,
         deliver(0, [1])
 
 
+def test_random_keys_are_sifted_in_the_scan_unless_the_batch_outgrows_a_task(spark, tmp_path, task_rows):
+    keys = random.Random(6).sample(range(-(2**61), 2**61), 300)
+    log = BatchLog(Outputs(spark, tmp_path), "log", "id bigint")
+    for batch_id in range(2):
+        log.append(frame(spark, zip(keys[batch_id:200:2]), "id bigint"), batch_id)
+    for rows_per_task, is_sifted in ((150, True), (149, False)):
+        task_rows(rows_per_task)
+        new = log.unseen(frame(spark, zip(keys[150:] * 2), "id bigint"), "id", 2)
+        assert rows(new) == sorted(zip(keys[200:]))
+        plan = new._jdf.queryExecution().sparkPlan().toString()
+        assert bool(re.search("BroadcastHashJoin.*LeftSemi", plan)) == is_sifted
+
+
 def test_a_delivery_to_files_is_stored_once_through_a_failure_a_retry_and_a_replay(spark, tmp_path, monkeypatch):
     def register(*submissions):
         folder = write_inputs(tmp_path / "in", road_vertices=[(5, 0, 0)], site_submissions=submissions)
