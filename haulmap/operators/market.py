@@ -6,6 +6,8 @@ from haulmap.runtime.columns import run_starts
 
 # How sharply units prefer their best option, relative to the dearest one, from the first step to the last.
 _SOFTNESS = np.geomspace(0.25, 0.0005, 300)
+# A node with more options than this is flexible: it yields to the others, and moves many units at a time.
+MANY_OPTIONS = 64
 
 
 class Market:
@@ -14,6 +16,8 @@ class Market:
     def __init__(self, node: np.ndarray, depot: np.ndarray, cost: np.ndarray, units: np.ndarray, capacity: np.ndarray):
         self.node, self.depot, self.cost, self.units, self.capacity = node, depot, cost, units, capacity
         self.first = np.flatnonzero(run_starts(node))
+        self.n_options = np.diff(self.first, append=len(node))
+        self.flexible = self.n_options > MANY_OPTIONS
         self.scale = cost.max(initial=0) or 1.0
 
     def clear(self) -> tuple[np.ndarray, np.ndarray]:
@@ -35,15 +39,18 @@ class Market:
 
     def settle(self, wishes: np.ndarray, prices: np.ndarray) -> np.ndarray:
         """Whole units per option: the ``wishes`` as far as they fit, then as many others as there is room for."""
-        plan = np.floor(wishes + 0.5 / np.bincount(self.node)[self.node])
-        excess = self._booked(plan) - self.capacity
-        for option in sorted(np.flatnonzero((excess[self.depot] > 0) & (plan > 0)), key=lambda at: -self.cost[at]):
-            evicted = min(plan[option], excess[self.depot[option]])
-            plan[option] -= evicted
-            excess[self.depot[option]] -= evicted
+        plan = np.floor(wishes + 0.5 / self.n_options[self.node])
+        self._evict(plan, plan > 0)
         charge = self.cost + prices[self.depot]
         regret = charge - np.minimum.reduceat(charge, self.first)[self.node] + 1e-9 * self.scale
-        while self._place_waiting(plan, regret):
+        # If the region is short of room, those should wait who are likely to know of some elsewhere.
+        yielded = plan * self.flexible[self.node]
+        plan -= yielded
+        while self._place_waiting(plan, regret, ~self.flexible):
+            pass
+        plan += yielded
+        self._evict(plan, yielded > 0)
+        while self._place_waiting(plan, regret, self.flexible):
             pass
         return plan
 
@@ -55,9 +62,19 @@ class Market:
         """The units per node that ``plan`` doesn't place."""
         return self.units - np.bincount(self.node, plan)
 
-    def _place_waiting(self, plan: np.ndarray, regret: np.ndarray) -> bool:
-        """Send waiting units toward vacancies, each displacing others where that is regretted least."""
-        waiting, room, held = self.waiting(plan), self.capacity - self._booked(plan), np.flatnonzero(plan)
+    def _evict(self, plan: np.ndarray, among: np.ndarray) -> None:
+        """Take the excess of overbooked depots off the options ``among``, the dearest first."""
+        excess = self._booked(plan) - self.capacity
+        for option in sorted(np.flatnonzero((excess[self.depot] > 0) & among), key=lambda at: -self.cost[at]):
+            evicted = min(plan[option], excess[self.depot[option]])
+            plan[option] -= evicted
+            excess[self.depot[option]] -= evicted
+
+    def _place_waiting(self, plan: np.ndarray, regret: np.ndarray, nodes: np.ndarray) -> bool:
+        """Send waiting units of ``nodes`` toward vacancies, each displacing others where that is regretted least."""
+        waiting, room, held = self.waiting(plan) * nodes, self.capacity - self._booked(plan), np.flatnonzero(plan)
+        if not waiting.any():
+            return False
         detour, previous = np.where(room > 0, 0, np.inf), None
         while not np.array_equal(detour, previous):
             by_option, previous = regret + detour[self.depot], detour.copy()
@@ -70,14 +87,21 @@ class Market:
 
         hopeful = np.flatnonzero((waiting > 0) & (by_node < np.inf))
         for node in hopeful:
-            gains, losses = [entered[node]], []
-            while detour[last := self.depot[gains[-1]]]:
-                losses.append(vacated[last])
-                gains.append(entered[self.node[losses[-1]]])
-            moved = min(waiting[node], room[last], *plan[losses])
-            plan[gains] += moved
-            plan[losses] -= moved
-            room[last] -= moved
+            ways, enough = [entered[node]], waiting[node] // 2
+            if self.flexible[node]:
+                ways = self.first[node] + np.argsort(by_option[self.first[node] :][: self.n_options[node]])
+            for way in ways:
+                if waiting[node] <= enough or by_option[way] == np.inf:
+                    break
+                gains, losses = [way], []
+                while detour[last := self.depot[gains[-1]]]:
+                    losses.append(vacated[last])
+                    gains.append(entered[self.node[losses[-1]]])
+                if moved := min(waiting[node], room[last], *plan[losses]):
+                    plan[gains] += moved
+                    plan[losses] -= moved
+                    room[last] -= moved
+                    waiting[node] -= moved
         return len(hopeful) > 0
 
     def _booked(self, plan: np.ndarray) -> np.ndarray:

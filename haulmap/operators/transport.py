@@ -6,6 +6,9 @@ worth considering per node; by duality its labels also give a lower bound on the
 Then each region of the network shares its own depots out among the units that were sent to it, which
 sets new prices. The passes end when the cost is proven to be close enough to the bound. Whenever they
 stop closing the gap, nodes get more options and regions more blocks.
+
+A node with units for very many depots fills whole regions, whose own prices then say little. Prices that fall
+with the distance from such nodes give a second bound, which needs no region to hold all those depots.
 """
 
 import logging
@@ -18,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulmap.operators.lookup import salted_lookup
 from haulmap.operators.market import Market
 from haulmap.operators.network import Network
 from haulmap.operators.ordered import OrderedGroups
@@ -32,6 +36,8 @@ log = logging.getLogger(__name__)
 FIRST_WIDTH, LAST_WIDTH = 4, 64
 # The width doubles once this many complete plans in a row together close less than this share of the gap.
 PATIENCE, MIN_PROGRESS = 2, 0.1
+# Waiting nodes compete for a depot's attention only with those whose units are within about this factor of theirs.
+SIZE_RATIO = 8
 
 
 @dataclass(frozen=True)
@@ -43,6 +49,7 @@ class _Plan:
     prices: DataFrame
     # Infinite while any unit waits or any depot is overbooked.
     cost: float = math.inf
+    n_waiting: float = math.inf
 
 
 def share_out(
@@ -63,16 +70,26 @@ def share_out(
     crowded, free = supply.where(F.col("units") > F.lit(typical["capacity"])), depots.selectExpr("depot", "0D AS price")
     width = queue = FIRST_WIDTH
     find_options = partial(_find_options, network, supply, max_labels=max_width)
-    options, best, bound = find_options(depots.join(free, "depot"), crowded, width, queue)
+    overflowing = crowded.where(F.col("units") > width * F.lit(typical["capacity"]))
+    options, best, bound = find_options(depots.join(free, "depot"), overflowing, width, queue)
     plan, gaps = _Plan(best.join(crowded, "node", "left_anti").drop("charge"), crowded, free), []
     regions, superseded = depots, []
     while True:
         options = spill(options.groupBy("node", "depot").agg(F.min("cost").alias("cost")))
         release(*superseded)
+        waited = plan.n_waiting
         plan, superseded = _improve(plan, options, regions, network.n_blocks), [options]
+        priced = depots.join(plan.prices, "depot")
+        if 0 < plan.n_waiting <= waited / 2:
+            log.info("%s units still wait", plan.n_waiting)
+            found = _best_depots(network, plan.waiting, priced, width)
+            options = options.union(found.select("node", "depot", "cost"))
+            continue
+        if not gaps and (1 + tolerance) * bound < plan.cost < math.inf and not overflowing.isEmpty():
+            far_reaching = options.join(overflowing, "node", "semi")
+            bound = max(bound, _bound_by_reach(network, supply, depots, plan, far_reaching))
         if plan.cost > (1 + tolerance) * bound:
             queue = 2 * queue if plan.cost == math.inf else width
-            priced = depots.join(plan.prices, "depot")
             found, best, proven = find_options(priced, plan.waiting, width, queue)
             options, bound = options.union(found), max(bound, proven)
         log.info("the plan costs %s, and the lowest possible cost is at least %s", plan.cost, bound)
@@ -95,25 +112,52 @@ def _find_options(
     The options are each node's ``width`` best depots at these prices, and each depot's ``queue`` nearest
     waiting nodes. The latter give a crowded node as many options as it could need in one search, and only
     they grow while units wait. For a queue of over ``max_labels``, the waiting nodes are dealt to several
-    searches with tasks of their own, and each depot hears from the nearest in each.
+    searches with tasks of their own, and each depot hears from the nearest in each. Until the queue grows, there is
+    one per order of size, so that small nodes nearby cannot hide a large and remote one.
     """
     priced_depots = depots.selectExpr("0 AS search", "depot AS node", "price AS cost")
     senders, hearers = supply.selectExpr("0 AS search", "node"), depots.selectExpr("1 AS search", "depot AS node")
     if width == queue:
-        sources = priced_depots.union(waiting.selectExpr("1 AS search", "node", "0D AS cost"))
-        found = spill(cheapest_sources(network, sources, width, senders.union(hearers)))
+        callers = waiting.selectExpr(f"1 + floor(log({SIZE_RATIO}, units)) AS search", "node", "0D AS cost")
+        hearers = F.broadcast(callers.select("search").distinct()).crossJoin(hearers.drop("search"))
+        found = spill(cheapest_sources(network, priced_depots.union(callers), width, senders.union(hearers)))
     else:
         n_batches = math.ceil(queue / max_labels)
         callers = waiting.selectExpr("node", f"pmod(xxhash64(node), {n_batches}) AS batch", "batch + 1 AS search")
         heard = cheapest_sources(network, callers, min(queue, max_labels), hearers.drop("search"), n_batches=n_batches)
         found = spill(cheapest_sources(network, priced_depots, width, senders).union(heard))
-    priced = found.where("search = 0").selectExpr("node", "posexplode(labels) AS (rank, label)")
-    priced = priced.join(depots, F.expr("label.source = depot"))
-    priced = priced.selectExpr("node", "depot", "label.cost - price AS cost", "label.cost AS charge", "rank")
+    priced = _priced_options(found.where("search = 0"), depots)
     best = priced.where("rank = 0").drop("rank").join(supply, "node")
-    balance = best.selectExpr("units * charge AS amount").union(depots.selectExpr("-price * capacity"))
     nearby = found.where("search > 0").selectExpr("node", "inline(labels)").select("source", "node", "cost")
-    return priced.select("node", "depot", "cost").union(nearby), best, balance.agg(F.sum("amount")).first()[0] or 0.0
+    return priced.select("node", "depot", "cost").union(nearby), best, _lower_bound(best, depots)
+
+
+def _best_depots(network: Network, nodes: DataFrame, depots: DataFrame, width: int) -> DataFrame:
+    """The ``_priced_options`` of ``nodes`` alone, ``width`` for each."""
+    sources = depots.selectExpr("depot AS node", "price AS cost")
+    return _priced_options(spill(cheapest_sources(network, sources, width, nodes.select("node"))), depots)
+
+
+def _priced_options(found: DataFrame, depots: DataFrame) -> DataFrame:
+    """``node, depot, cost, charge, rank`` from the labels of a search in which ``depots`` started at their prices."""
+    priced = found.selectExpr("node", "posexplode(labels) AS (rank, label)")
+    priced = priced.join(depots, F.expr("label.source = depot"))
+    return priced.selectExpr("node", "depot", "label.cost - price AS cost", "label.cost AS charge", "rank")
+
+
+def _lower_bound(best: DataFrame, depots: DataFrame) -> float:
+    """What all units are charged at best, less what full depots would earn. This holds for any prices of 0 or more."""
+    balance = best.selectExpr("units * charge AS amount").union(depots.selectExpr("-price * capacity"))
+    return balance.agg(F.sum("amount")).first()[0] or 0.0
+
+
+def _bound_by_reach(network: Network, supply: DataFrame, depots: DataFrame, plan: _Plan, options: DataFrame) -> float:
+    """The lower bound at prices that make each of ``options`` as dear as the furthest depot that its node uses."""
+    reaches = plan.placed.join(options, "node", "semi").groupBy("node").agg(F.max("cost").alias("reach"))
+    margins = salted_lookup(options, spill(reaches), "node", spread_by="depot")
+    margins = margins.groupBy("depot").agg(F.expr("max(reach - cost) AS margin"))
+    priced = spill(depots.join(margins, "depot", "left").withColumn("price", F.expr("greatest(margin, 0D)")))
+    return _lower_bound(_best_depots(network, supply, priced, 1).join(supply, "node"), priced)
 
 
 def _regroup(plan: _Plan, best: DataFrame, depots: DataFrame, n_blocks: int, width: int) -> DataFrame:
@@ -140,16 +184,18 @@ def _improve(plan: _Plan, options: DataFrame, depots: DataFrame, n_blocks: int)
     loads = loads.join(blocks, "depot")
     # A region needs only the options of the nodes that send it units, however long the queues have grown.
     options = options.join(blocks, "depot").join(loads, ["block", "node"], "semi")
-    tables = {"depots": depots, "options": options, "loads": loads}
+    tables = {"depots": depots.join(plan.prices, "depot"), "options": options, "loads": loads}
     # A row without a node carries a depot's price; one without a depot holds units that still wait.
     schema = "node bigint, depot bigint, units bigint, cost double, price double"
-    result = apply_per_block(_share_region, schema, n_blocks, **tables)
-    result, totals = measured(result, spill, cost="coalesce(sum(units * cost), 0)", waiting="count_if(depot IS NULL)")
+    share = partial(_share_region, only_if_overbooked=0 < plan.n_waiting < math.inf)
+    tally = {"cost": "coalesce(sum(units * cost), 0)", "waiting": "coalesce(sum(if(depot IS NULL, units, 0)), 0)"}
+    result, totals = measured(apply_per_block(share, schema, n_blocks, **tables), spill, **tally)
     return _Plan(
         result.where("cost IS NOT NULL").drop("price"),
         result.where("depot IS NULL").groupBy("node").agg(F.sum("units").alias("units")),
         result.where("node IS NULL").select("depot", "price"),
         math.inf if totals["waiting"] else totals["cost"],
+        totals["waiting"],
     )
 
 
@@ -165,9 +211,9 @@ def _applications(plan: _Plan, options: DataFrame, depots: DataFrame) -> DataFra
     return applications.where("units > 0")
 
 
-def _share_region(_: int, depots: pa.Table, options: pa.Table, loads: pa.Table) -> Columns:
+def _share_region(_: int, depots: pa.Table, options: pa.Table, loads: pa.Table, only_if_overbooked: bool) -> Columns:
     """Assign a region's units afresh, or keep them where they are if that is better, so no pass does harm."""
-    depot_ids, capacity = arrays(depots.sort_by("depot"), "depot", "capacity")
+    depot_ids, capacity, prices = arrays(depots.sort_by("depot"), "depot", "capacity", "price")
     load_node, load_depot, load_units = arrays(loads, "node", "depot", "units")
     node_ids, load_node = np.unique(load_node, return_inverse=True)
     options = options.sort_by([("node", "ascending"), ("depot", "ascending")])
@@ -176,9 +222,10 @@ def _share_region(_: int, depots: pa.Table, options: pa.Table, loads: pa.Table)
     market = Market(node, depot, cost, np.bincount(load_node, load_units), capacity)
 
     loaded = np.searchsorted(node * len(depots) + depot, load_node * len(depots) + depot_ids.searchsorted(load_depot))
-    prices, wishes = market.clear()
-    plans = np.bincount(loaded, load_units, len(cost)), market.settle(wishes, prices)
-    units = min(filter(market.fits, plans), key=lambda plan: plan @ cost)
+    units = np.bincount(loaded, load_units, len(cost))
+    if not (only_if_overbooked and market.fits(units)):
+        prices, wishes = market.clear()
+        units = min(filter(market.fits, (units, market.settle(wishes, prices))), key=lambda plan: plan @ cost)
     waiting = market.waiting(units)
     return stacked(
         columns_of(options.filter(units > 0)) | {"units": units[units > 0]},
