@@ -11,6 +11,8 @@ from haulmap.runtime.columns import arrays, dense_ids, runs
 
 # Searches run side by side while their label table stays below this many entries.
 TABLE_ENTRIES = 2_000_000
+# Searches that reach few nodes share a hashed table instead, as many as are expected to fill this share of it.
+HASHED_LOAD = 0.1
 # Bounds only save work, so a block stores them for no more searches than this.
 MAX_BOUNDED_SEARCHES = 16
 NO_SOURCE = np.iinfo(np.int64).max
@@ -84,7 +86,16 @@ class BlockSearch:
 
     def best_of(self, offers: Labels) -> Labels:
         """The ``offers`` that win at their own nodes, without travelling."""
-        return Labels.concat(self._settle(offers, self.ceiling, travel=False))
+        if not len(offers.node):
+            return offers
+        slot, first = dense_ids(offers.search, offers.node)
+        search, node, rank = offers.search[first], offers.node[first], offers.rank
+        table = LabelTable(self.ceiling[self.nodes.searchsorted(node)], self.keep, len(rank))
+        while len(slot):
+            _, waiting = table.offer(slot, rank)
+            slot, rank = slot[waiting], _take(rank, waiting)
+        slot, rank = table.drain()
+        return Labels(search[slot], node[slot], rank)
 
     def tightened(self, bounds: Mapping[int, np.ndarray], spread: Labels) -> dict[int, np.ndarray]:
         """``bounds`` lowered to the last label of every full node, for searches that cover much of the block."""
@@ -98,27 +109,58 @@ class BlockSearch:
                 bounds[search] = np.minimum(bound, bounds.get(search, bound))
         return bounds
 
-    def _settle(self, offers: Labels, ceiling: np.ndarray, travel: bool = True) -> Iterator[Labels]:
+    def _settle(self, offers: Labels, ceiling: np.ndarray) -> Iterator[Labels]:
+        """Each search has a lane of its own, and a ``spot`` numbers a node in a lane.
+
+        A table with room for whole lanes holds only a few of a large block. If these stay nearly empty, many more
+        go together in a hashed table, so that the work follows the nodes reached and not the size of the block.
+        """
         if not len(offers.node):
             yield offers
             return
+        offers, n_nodes = offers.take(np.argsort(offers.search, kind="stable")), len(self.nodes)
         searches, lane = np.unique(offers.search, return_inverse=True)
-        nodes, place = self.nodes, np.searchsorted(self.nodes, offers.node)
-        if not travel:
-            offered, place = np.unique(place, return_inverse=True)
-            nodes, ceiling = nodes[offered], ceiling[offered]
-        n_lanes = min(len(searches), max(1, TABLE_ENTRIES // (len(nodes) * self.keep)))
-        table = LabelTable(np.tile(ceiling, n_lanes), self.keep, len(offers.rank))
-        for first in range(0, len(searches), n_lanes):
-            batch = (lane >= first) & (lane < first + n_lanes)
-            slot, rank = (lane[batch] - first) * len(nodes) + place[batch], _take(offers.rank, batch)
-            while len(slot):
-                taken, waiting = table.offer(slot, rank)
-                onward_slot, onward = self._extend(slot, rank, taken if travel else taken[:0])
-                slot = np.concatenate([slot[waiting], onward_slot])
-                rank = [np.concatenate(pair) for pair in zip(_take(rank, waiting), onward)]
-            slot, rank = table.drain()
-            yield Labels(searches[first + slot // len(nodes)], nodes[slot % len(nodes)], rank)
+        place = np.searchsorted(self.nodes, offers.node)
+        n_lanes = n_whole = min(len(searches), max(1, TABLE_ENTRIES // (n_nodes * self.keep)))
+        first, n_slots = 0, n_whole * n_nodes
+        table = LabelTable(np.full(n_slots, np.inf), self.keep, len(offers.rank))
+        while first < len(searches):
+            batch = slice(*lane.searchsorted([first, first + n_lanes]))
+            hashed = _HashedSlots(n_slots) if n_lanes > n_whole else None
+            spot = (lane[batch] - first) * n_nodes + place[batch]
+            is_complete = self._relax(table, hashed, spot, _take(offers.rank, batch), ceiling)
+            spot, rank = table.drain()
+            if not is_complete:
+                n_lanes = max(n_whole, n_lanes // 8)
+                continue
+            if hashed:
+                order = np.argsort(hashed.spots[spot], kind="stable")
+                spot, rank = hashed.spots[spot[order]], _take(rank, order)
+            yield Labels(searches[first + spot // n_nodes], self.nodes[spot % n_nodes], rank)
+            first += n_lanes
+            n_lanes = max(n_whole, int(n_lanes * min(4, HASHED_LOAD * n_slots * self.keep / max(1, len(spot)))))
+
+    def _relax(
+        self,
+        table: "LabelTable",
+        hashed: "_HashedSlots | None",
+        spot: np.ndarray,
+        rank: list[np.ndarray],
+        ceiling: np.ndarray,
+    ) -> bool:
+        """Spread the labels until none improves. Returns false if ``hashed`` runs out of room before that."""
+        is_limited = ceiling.min() < np.inf
+        while len(spot):
+            if is_limited:
+                allowed = np.flatnonzero(rank[0] <= ceiling[spot % len(self.nodes)])
+                spot, rank = spot[allowed], _take(rank, allowed)
+            if hashed and len(spot) > hashed.room:
+                return False
+            taken, waiting = table.offer(hashed.slots_of(spot) if hashed else spot, rank)
+            onward_spot, onward = self._extend(spot, rank, taken)
+            spot = np.concatenate([spot[waiting], onward_spot])
+            rank = [np.concatenate(pair) for pair in zip(_take(rank, waiting), onward)]
+        return True
 
     def _extend(self, slot: np.ndarray, rank: list[np.ndarray], which: np.ndarray):
         """Carry the chosen labels over every link at their nodes."""
@@ -132,6 +174,26 @@ class BlockSearch:
         return slot[label] + self.stride[arc], onward
 
 
+class _HashedSlots:
+    """Gives each of the ``spots`` that are reached one of a fixed number of slots, by linear probing."""
+
+    def __init__(self, n_slots: int):
+        self.spots = np.full(n_slots, -1)
+        self.room = 3 * n_slots // 4
+
+    def slots_of(self, spot: np.ndarray) -> np.ndarray:
+        """The slot of each ``spot``, of which there must be no more than ``room``."""
+        slot = (pd.util.hash_array(spot) % len(self.spots)).astype(np.int64)
+        homeless = np.flatnonzero(self.spots[slot] != spot)
+        while len(homeless):
+            moving_in = homeless[self.spots[slot[homeless]] < 0]
+            self.spots[slot[moving_in]] = spot[moving_in]
+            self.room -= len(pd.unique(slot[moving_in]))
+            homeless = homeless[self.spots[slot[homeless]] != spot[homeless]]
+            slot[homeless] = (slot[homeless] + 1) % len(self.spots)
+        return slot
+
+
 class LabelTable:
     """For every slot, a node in one search, its best ``keep`` labels from different sources.
 
@@ -144,7 +206,7 @@ class LabelTable:
         self.rank += [np.full(len(ceiling) * keep, NO_SOURCE) for _ in range(n_fields - 1)]
         self.lowest = np.empty(len(ceiling))
         self.winner = np.empty(len(ceiling), dtype=np.int64)
-        self.used = []
+        self.used = [np.zeros(0, dtype=np.int64)]
 
     @classmethod
     def holding(cls, rank: list[np.ndarray], keep: int) -> "LabelTable":
@@ -190,7 +252,7 @@ class LabelTable:
 
     def drain(self) -> tuple[np.ndarray, list[np.ndarray]]:
         """Remove and return all labels, at a cost in line with their number, not the table's size."""
-        slots, self.used = np.sort(np.concatenate(self.used)), []
+        slots, self.used = np.sort(np.concatenate(self.used)), [np.zeros(0, dtype=np.int64)]
         entry = (slots[:, None] * self.keep + np.arange(self.keep)).ravel()
         entry = entry[self.rank[1][entry] != NO_SOURCE]
         slot, rank = entry // self.keep, _take(self.rank, entry)

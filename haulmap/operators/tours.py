@@ -74,13 +74,11 @@ def plan_tours(
         calls = calls.unionByName(_plan_long_tours(network, long_members, long_hops, stretch, n_tasks))
 
     calls = spill(calls)
-    before = calls.selectExpr("depot", "step + 1 AS step", "node AS origin")
-    chosen = calls.withColumnRenamed("node", "destination").join(before, ["depot", "step"])
-    priced, n_priced = counted(pair_costs(network, chosen), spill)
+    priced, n_priced = counted(pair_costs(network, _chosen_hops(calls)), spill)
     release(stops, hops, calls)
     if n_priced != found["n_hops"]:
         raise ValueError("some stops cannot be reached from their depots")
-    return priced.selectExpr("depot", "step", "origin AS from_node", "destination AS to_node", "cost")
+    return priced.select("depot", "step", "from_node", "to_node", "cost")
 
 
 def neighbouring_stops(network: Network, members: DataFrame, ceilings: DataFrame | None = None) -> DataFrame:
@@ -107,6 +105,22 @@ def neighbouring_stops(network: Network, members: DataFrame, ceilings: DataFrame
     return by_ends.agg(F.min("cost").alias("cost"))
 
 
+def _chosen_hops(calls: DataFrame) -> DataFrame:
+    """``depot, step, from_node, to_node, bound``, and the two ends again as ``origin, destination`` of a search.
+
+    The search starts at the end whose other hop is dearer. From a remote stop it spends its bound on the way in,
+    whereas toward that stop it would cover all the land within the bound.
+    """
+    before = calls.selectExpr("depot", "step + 1 AS step", "node AS from_node", "bound AS before")
+    after = calls.selectExpr("depot", "step - 1 AS step", "bound AS after")
+    hops = calls.withColumnRenamed("node", "to_node").join(before, ["depot", "step"])
+    return hops.join(after, ["depot", "step"], "left").selectExpr(
+        "* EXCEPT (before, after)",
+        "if(after > before, to_node, from_node) AS origin",
+        "if(after > before, from_node, to_node) AS destination",
+    )
+
+
 def _plan_long_tours(network: Network, members: DataFrame, hops: DataFrame, stretch: int, n_tasks: int) -> DataFrame:
     """Walk around each depot's spanning tree, then shorten the walk stretch by stretch."""
     # A stop beside a crowded junction neighbours very many others.
