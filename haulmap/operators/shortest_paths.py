@@ -28,7 +28,7 @@ from haulmap.operators.ordered import OrderedGroups
 from haulmap.operators.relaxation import BlockSearch, Labels
 from haulmap.runtime.block_table import BlockTable
 from haulmap.runtime.columns import Columns, arrays, nested, run_starts, stacked
-from haulmap.runtime.scratch import counted, measured, spill
+from haulmap.runtime.scratch import counted, materialize, measured, spill
 from haulmap.runtime.tasks import apply_per_block, task_rows
 
 # SQL for the labels of a result row without the node's own.
@@ -62,7 +62,9 @@ def cheapest_sources(
         ceilings: ``node, ceiling``; paths that reach that node at a higher cost are not followed.
         trace: also record each path's ``hops`` and its next node toward the source, ``via``. Among
             equally cheap paths the one with the fewest hops wins, then the lowest ``via``.
-        batch_size: where every source is a search of its own, the most searches that share a task.
+        batch_size: where every source is a search of its own, the most searches that share a task. If
+            ``sources`` has an ``area``, never null, this holds per area: searches of different areas are taken to
+            overlap little, and share the copies of the blocks.
         n_batches: in place of that, the number of batches that ``sources`` assigns itself, as ``batch`` from 0.
 
     Returns:
@@ -75,7 +77,7 @@ def cheapest_sources(
         sources, n_batches = _batched(network, sources, batch_size)
     tables = {"packed": network.blocks}
     if ceilings is not None:
-        tables["ceilings"] = BlockTable.of(network.locate(ceilings), network.n_blocks)
+        tables["ceilings"] = _packed_ceilings(network, ceilings)
     if network.gates is not None:
         tables["gates"] = network.gates
     copies = _Copies(tables, network.n_blocks, n_batches)
@@ -114,9 +116,10 @@ def cost_matrix(
     """``origin, destination, cost`` of the cheapest path between connected nodes that differ.
 
     ``origins`` and ``destinations`` hold ``node``. One search runs per destination, so pass the
-    smaller set there; roads are two-way, and the costs are the same in both directions.
+    smaller set there; roads are two-way, and the costs are the same in both directions. Destinations
+    may have an ``area``, as the sources of ``cheapest_sources`` do.
     """
-    sources = destinations.selectExpr("node AS search", "node")
+    sources = destinations.selectExpr("node AS search", "node", *{"area"}.intersection(destinations.columns))
     # A block has about the square root of its size in gates, and each search labels them all at worst.
     limits = {"budget": budget, "ceilings": ceilings, "batch_size": math.isqrt(task_rows(origins.sparkSession))}
     found = cheapest_sources(network, sources, at=origins.select("node"), **limits)
@@ -140,16 +143,26 @@ def pair_costs(network: Network, pairs: DataFrame) -> DataFrame:
     return priced.withColumn("cost", F.expr("_allowance + _balance")).drop("_pair", "_allowance", "_balance")
 
 
+def _packed_ceilings(network: Network, ceilings: DataFrame) -> BlockTable:
+    """One row per block, with the arrays ``node`` and ``ceiling``, which is cheap to move in every pass."""
+    listed = network.locate(ceilings).repartitionById(network.n_blocks, "block").groupBy("block")
+    listed = listed.agg(F.expr("collect_list((node, ceiling)) AS limits"))
+    return BlockTable.of(listed.select("block", "limits.node", "limits.ceiling"), network.n_blocks, grouped=True)
+
+
 def _batched(network: Network, sources: DataFrame, batch_size: int | None) -> tuple[DataFrame, int]:
     """Add ``batch``, and count the batches. Sources of one block go together, as they tend to reach the same ones."""
     if batch_size:
-        sources, n_sources = counted(sources)
-        if n_sources > batch_size:
-            homes = network.locate(sources).groupBy(sources.columns).agg(F.min("block").alias("home"))
-            homes, n_sources = counted(homes)
-            ranked = OrderedGroups.of(homes, [], ["home", "search"]).with_totals(sources=F.lit(1)).rows
+        area = ["area"] if "area" in sources.columns else []
+        sources, most = counted(sources)
+        if area and most > batch_size:
+            most = sources.groupBy(area).count().agg(F.max("count")).first()[0]
+        if most > batch_size:
+            homes = materialize(network.locate(sources).groupBy(sources.columns).agg(F.min("block").alias("home")))
+            ranked = OrderedGroups.of(homes, area, ["home", "search"]).with_totals(sources=F.lit(1)).rows
             batch = f"(running_sources - 1) div {batch_size} AS batch"
-            return ranked.selectExpr(*sources.columns, batch), max(1, math.ceil(n_sources / batch_size))
+            batched, found = measured(ranked.selectExpr(*sources.columns, batch), last="nvl(max(batch), 0)")
+            return batched, found["last"] + 1
     return sources.withColumn("batch", F.lit(0)), 1
 
 
@@ -223,7 +236,7 @@ class _Rules:
         self, block: int, packed: pa.Table, gates: pa.Table, known: pa.Table, ceilings: pa.Table | None = None
     ) -> Columns:
         """Take in the fresh labels; return what the block must remember and what it offers to others."""
-        graph, gates = BlockSearch(packed, self.keep, self.budget, ceilings), gates.sort_by("node")
+        graph, gates = self._graph(packed, ceilings), gates.sort_by("node")
         bounds, merged = _bounds(known), graph.best_of(self._labels(known))
         gains = merged.without(self._labels(known.filter(pc.invert(known["fresh"]))))
         contenders = [merged]
@@ -263,7 +276,7 @@ class _Rules:
                 labels = labels.take(~labels.matches(foreign.select(["node"])))
             return labels
 
-        graph = BlockSearch(packed, self.keep, self.budget, ceilings)
+        graph = self._graph(packed, ceilings)
         for settled in map(reported, graph.spread(self._labels(known), _bounds(known))):
             first = np.flatnonzero(run_starts(settled.search, settled.node))
             yield {
@@ -273,6 +286,11 @@ class _Rules:
                 "labels": nested(np.diff(first, append=len(settled.node)), dict(zip(self.fields, settled.rank))),
             }
 
+    def _graph(self, packed: pa.Table, ceilings: pa.Table | None) -> BlockSearch:
+        if ceilings is not None:
+            ceilings = pa.table({name: pc.list_flatten(ceilings[name]) for name in ("node", "ceiling")})
+        return BlockSearch(packed, self.keep, self.budget, ceilings)
+
     def _labels(self, known: pa.Table) -> Labels:
         labels = known.filter(known["node"].is_valid())
         return Labels(*arrays(labels, "search", "node"), arrays(labels, *self.fields))

@@ -15,7 +15,7 @@ from haulmap.runtime.tasks import task_rows
 from haulmap.runtime.threads import together
 from haulmap.sources.tables import empty_table
 
-# About how many nodes the search from one origin reaches; this sets how many searches share a task.
+# About how many nodes the search from one origin reaches; this sets how many toward one facility share a task.
 CORRIDOR_NODES = 50
 # How far rounding may move a leg of this ``cost``. As a power of two, it adds no rounding of its own.
 SLACK = f"nvl(pow(2, ceil(log2({ROUNDING}D * cost))), 0)"
@@ -61,7 +61,8 @@ def _changed_legs(chain: SupplyChain, arcs: DataFrame, legs: DataFrame, to_stage
     starts = onward.groupBy("node").agg(F.expr("min(upgraded + labels[0].cost) AS cost"))
     # Each origin starts at minus its present cost, so that one ceiling per node serves them all.
     ceilings = cheapest_sources(network, starts).selectExpr("node", "-labels[0].cost AS ceiling")
-    origins = legs.selectExpr("origin AS search", "origin AS node", f"-cost - {SLACK} AS cost")
+    # Corridors crowd together only where they lead to the same facility.
+    origins = legs.selectExpr("origin AS search", "origin AS node", f"-cost - {SLACK} AS cost", "destination AS area")
     batch_size = max(CORRIDOR_NODES, task_rows(legs.sparkSession) // CORRIDOR_NODES)
     corridors = cheapest_sources(network, origins, ceilings=ceilings, batch_size=batch_size)
     corridors = spill(corridors.selectExpr("search AS origin", "node", "labels[0].cost AS spent").join(legs, "origin"))
