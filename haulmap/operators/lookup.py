@@ -57,11 +57,20 @@ class Salting:
         salts = F.explode(F.sequence(F.lit(0), F.col("_copies") - 1))
         return self._with_copies(lookup).withColumn("_salt", salts).drop("_copies")
 
-    def join(self, rows: DataFrame, lookup: DataFrame, spread_by: Column | str, how: str = "inner") -> DataFrame:
-        """``rows.join(lookup, keys, how)``, for a ``how`` of ``inner``, ``left``, ``semi`` or ``anti``."""
-        if self.crowded is None:
-            return rows.join(lookup, list(self.keys), how)
-        return self.deal(rows, spread_by).join(self.repeat(lookup), [*self.keys, "_salt"], how).drop("_salt")
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, spread_by: Column | str, how: str = "inner", n_tasks: int = 0
+    ) -> DataFrame:
+        """``rows.join(lookup, keys, how)``, for a ``how`` of ``inner``, ``left``, ``semi`` or ``anti``.
+
+        Unless ``n_tasks`` is given, Spark sizes the tasks by their compressed bytes.
+        """
+        keys = list(self.keys)
+        if self.crowded is not None:
+            rows, lookup, keys = self.deal(rows, spread_by), self.repeat(lookup), [*keys, "_salt"]
+        if n_tasks:
+            rows, lookup = rows.repartition(n_tasks, *keys), lookup.repartition(n_tasks, *keys)
+        joined = rows.join(lookup, keys, how)
+        return joined if self.crowded is None else joined.drop("_salt")
 
     def _with_copies(self, rows: DataFrame) -> DataFrame:
         if self.crowded is None:

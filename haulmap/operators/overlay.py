@@ -6,6 +6,7 @@ compared with a small share of a long border.
 """
 
 from fractions import Fraction
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,12 @@ from pyspark.sql import functions as F
 from haulmap.functions.geometry import POINT
 from haulmap.functions.polygons import corner_count, sides_of
 from haulmap.operators.borders import regions_within
-from haulmap.operators.lookup import salted_lookup
+from haulmap.operators.lookup import Salting, salted_lookup
 from haulmap.operators.predicates import orientation
 from haulmap.operators.rings import SIDE
 from haulmap.runtime.columns import paired
-from haulmap.runtime.scratch import materialize, measured, spill
+from haulmap.runtime.scratch import counted, materialize, measured, spill
+from haulmap.runtime.tasks import task_count, task_rows
 
 
 class PolygonIndex:
@@ -51,23 +53,41 @@ class PolygonIndex:
         turn = "(f.x1 - x) * (f.y2 - y) - (f.y1 - y) * (f.x2 - x)"
         on_side = f"{turn} = 0 AND y BETWEEN least(f.y1, f.y2) AND greatest(f.y1, f.y2)"
         passes_above = f"(f.x1 <= x) != (f.x2 <= x) AND ({turn} > 0) = (f.x2 <= x)"
-        # Many points may crowd into one cell, and then into one slab.
-        row, filed = F.struct(*points.columns), materialize(points).withColumn("scale", F.explode(self._scales))
-        boxes = _with_cells(self._boxes, "box")
-        boxed = materialize(
-            salted_lookup(filed.withColumns(cell), boxes, *self._group, "scale", *cell, spread_by=row)
-            .where("x BETWEEN box.xmin AND box.xmax AND y BETWEEN box.ymin AND box.ymax")
-            .selectExpr(*points.columns, "box.id", f"{_slab('x', 'box')} AS slab")
-        )
+        row, points, keys = F.struct(*points.columns), materialize(points), [*self._group, "scale", *cell]
+
+        def filed(scales: list[float]) -> tuple[DataFrame, DataFrame]:
+            repeated = points.withColumn("scale", F.explode(F.lit(scales).cast("array<double>")))
+            return repeated.withColumns(cell), _with_cells(self._boxes.where(F.col("scale").isin(scales)), "box")
+
+        rare, common = self._scales_by_use
+        repeated, boxes = filed(rare)
+        met = repeated.join(F.broadcast(boxes), keys)
+        if common:
+            # Many points may crowd into one cell, and then into one slab.
+            met = met.unionByName(salted_lookup(*filed(common), *keys, spread_by=row))
+        met = met.where("x BETWEEN box.xmin AND box.xmax AND y BETWEEN box.ymin AND box.ymax")
+        boxed, n_boxed = counted(met.selectExpr(*points.columns, "box.id", f"{_slab('x', 'box')} AS slab"))
+        n_tasks = task_count(points.sparkSession, n_boxed) if n_boxed > task_rows(points.sparkSession) else 0
         return (
-            salted_lookup(boxed, self._slabs, "id", "slab", spread_by=row)
+            Salting.of(boxed, "id", "slab")
+            .join(boxed, self._slabs, row, n_tasks=n_tasks)
             .where("x BETWEEN least(f.x1, f.x2) AND greatest(f.x1, f.x2)")
-            .groupBy(*points.columns, "id")
+            .groupBy(*points.columns, "id", "slab")
             .agg(F.expr(f"count_if({passes_above}) % 2 = 1 OR bool_or({on_side}) AS covered"))
             .where("covered")
-            .drop("covered")
+            .drop("slab", "covered")
         )
 
+    @cached_property
+    def _scales_by_use(self) -> tuple[list[float], list[float]]:
+        """The rarest scales, whose boxes together fit in a task, and the others, for which points are shuffled."""
+        rare, common, room = [], [], task_rows(self._boxes.sparkSession)
+        counts = _with_cells(self._boxes.dropna(subset="scale"), "box").groupBy("scale").count()
+        for n_cells, scale in sorted(counts.select("count", "scale").collect()):
+            room -= n_cells
+            (rare if room >= 0 else common).append(scale)
+        return rare, common
+
     def overlaps(self) -> DataFrame:
         """``a, b, area`` for each pair of shapes, lower id first, whose bounding boxes overlap.
 
