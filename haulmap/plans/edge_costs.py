@@ -1,11 +1,16 @@
 """Road costs over time. Per edge the latest ``changed_at`` wins, ties to the highest ``update_id``."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulmap.functions.values import first_fault, open_cost
 from haulmap.operators.lookup import salted_lookup
 from haulmap.operators.ordered import OrderedGroups
+from haulmap.runtime.scratch import spill
+from haulmap.runtime.tasks import task_count
 
 UPDATE_COLUMNS = ("changed_at", "update_id", "haul_cost")
 
@@ -25,6 +30,10 @@ def updatable(edges: DataFrame) -> DataFrame:
 def merge_updates(edges: DataFrame, latest: DataFrame) -> DataFrame:
     """Apply ``latest_updates`` to ``updatable`` edges, unless an edge already holds a later update."""
     joined = edges.join(latest.select("edge_id", F.struct(*UPDATE_COLUMNS).alias("_new")), "edge_id", "left")
+    return _with_later_update(joined)
+
+
+def _with_later_update(joined: DataFrame) -> DataFrame:
     is_later = F.expr("(_new.changed_at, _new.update_id) > (changed_at, update_id)")
     winner = F.when(is_later, F.col("_new")).otherwise(F.struct(*UPDATE_COLUMNS))
     merged = {"haul_cost": open_cost(winner.haul_cost), "update_id": winner.update_id, "changed_at": winner.changed_at}
@@ -36,6 +45,16 @@ def edges_after(edges: DataFrame, updates: DataFrame) -> DataFrame:
     return merge_updates(updatable(edges), latest_updates(updates))
 
 
+def edges_as_of(edges: DataFrame, updates: DataFrame, moments: Sequence[datetime]) -> list[DataFrame]:
+    """The edge table as it stood just before each of ``moments``. One join, in tasks of bounded size, serves all."""
+    update, n_tasks = F.struct(*UPDATE_COLUMNS), task_count(edges.sparkSession, edges.count())
+    winners = (F.max(F.when(F.col("changed_at") < moment, update)).alias(f"at_{n}") for n, moment in enumerate(moments))
+    latest = updates.where("edge_id IS NOT NULL").groupBy("edge_id").agg(F.struct(*winners).alias("_new"))
+    edges, latest = (side.repartition(n_tasks, "edge_id") for side in (updatable(edges), latest))
+    joined = spill(edges.join(latest, "edge_id", "left"))
+    return [_with_later_update(joined.withColumn("_new", F.col(f"_new.at_{n}"))) for n in range(len(moments))]
+
+
 def rejected_updates(updates: DataFrame, edges: DataFrame) -> DataFrame:
     """The updates that cannot be applied, with a ``reason``."""
     unknown = updates.select("edge_id").distinct().join(edges, "edge_id", "left_anti")

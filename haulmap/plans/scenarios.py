@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from haulmap.operators.network import cost_column
 from haulmap.plans.chain import SupplyChain
-from haulmap.plans.edge_costs import edges_after
+from haulmap.plans.edge_costs import edges_as_of
 from haulmap.plans.tracks import TrackTopology
 from haulmap.runtime.scratch import spill
 
@@ -50,8 +50,7 @@ def track_savings(chain: SupplyChain, topology: TrackTopology) -> DataFrame:
 
 def routes_as_of(chain: SupplyChain, updates: DataFrame, days: Sequence[date]) -> DataFrame:
     """The routes with ``as_of``: on the network as it stood at the start of each UTC day."""
-    starts = (datetime.combine(day, time(), UTC) for day in days)
-    networks = (edges_after(chain.edges, updates.where(F.col("changed_at") < start)) for start in starts)
+    networks = edges_as_of(chain.edges, updates, [datetime.combine(day, time(), UTC) for day in days])
     as_of = F.get(F.lit(list(days)), "scenario")
     return chain.routes_by_scenario(*networks).withColumn("as_of", as_of).drop("scenario")
 
