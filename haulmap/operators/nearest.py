@@ -24,6 +24,8 @@ from haulmap.runtime.tasks import apply_per_block, map_batches, task_count, task
 
 # Takes some queries and the list of neighbours of each, and returns new columns for those queries.
 Summary = Callable[[pa.Table | pa.RecordBatch, pa.ListArray], Columns]
+# A task holds the neighbours of at most this many queries at a time.
+QUERIES_PER_BATCH = 10_000
 
 
 class NeighbourIndex:
@@ -98,14 +100,18 @@ class NeighbourIndex:
     def _join_by_blocks(self, queries: DataFrame, summary: Summary, added: StructType) -> DataFrame:
         search, boxes = self._search, self._boxes
 
-        def look_at_home(_: int, points: pa.Table, queries: pa.Table) -> Columns:
-            found, bound = _Finder(points, search).neighbours(queries)
-            rivals = _blocks_within(boxes, *arrays(queries, "_x", "_y", "_home"), bound)
-            provisional = found.take(pa.array(np.arange(len(found)), mask=rivals.value_lengths().to_numpy() == 0))
-            return columns_of(queries) | summary(queries, found) | {"_found": provisional, "_rivals": rivals}
+        def look_at_home(_: int, points: pa.Table, queries: pa.Table) -> Iterator[Columns]:
+            finder = _Finder(points, search)
+            for batch in queries.to_batches(QUERIES_PER_BATCH):
+                found, bound = finder.neighbours(batch)
+                rivals = _blocks_within(boxes, *arrays(batch, "_x", "_y", "_home"), bound)
+                provisional = found.take(pa.array(np.arange(len(found)), mask=rivals.value_lengths().to_numpy() == 0))
+                yield columns_of(batch) | summary(batch, found) | {"_found": provisional, "_rivals": rivals}
 
-        def look_abroad(_: int, points: pa.Table, queries: pa.Table) -> Columns:
-            return {"_query": queries["_query"], "_found": _Finder(points, search).neighbours(queries)[0]}
+        def look_abroad(_: int, points: pa.Table, queries: pa.Table) -> Iterator[Columns]:
+            finder = _Finder(points, search)
+            for batch in queries.to_batches(QUERIES_PER_BATCH):
+                yield {"_query": batch["_query"], "_found": finder.neighbours(batch)[0]}
 
         def conclude(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             return (columns_of(batch) | summary(batch, batch["_found"]) for batch in batches)
@@ -125,7 +131,7 @@ class NeighbourIndex:
         contested = map_batches(contested.drop("_rivals", "_abroad", *added.names), conclude, result)
         return at_home.where("size(_rivals) = 0").drop("_found", "_rivals").union(contested)
 
-    def _visit(self, queries: DataFrame, look: Callable[..., Columns], schema: StructType) -> DataFrame:
+    def _visit(self, queries: DataFrame, look: Callable[..., Iterator[Columns]], schema: StructType) -> DataFrame:
         """Run ``look`` block by block. A block with too many queries is copied and shares them out."""
         copies = np.zeros(self._layout.n_blocks, dtype=int)
         # One row per block, and so about as many as a stage has tasks.
