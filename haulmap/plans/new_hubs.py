@@ -19,8 +19,10 @@ def candidate_gains(chain: SupplyChain, candidates: DataFrame) -> DataFrame:
     farm_nodes = chain.nodes_of("farm")
     nearest_hubs = spill(cheapest_sources(chain.network, chain.nodes_of("hub"), keep=2))
     ceilings = nearest_hubs.selectExpr("node", "element_at(labels, -1).cost AS ceiling")
+    # Searches crowd together only around the same existing hub.
+    candidates = candidates.join(nearest_hubs, "node").selectExpr("node", "labels[0].source AS area")
     return (
-        cost_matrix(chain.network, farm_nodes, candidates.join(nearest_hubs, "node", "left_semi"), ceilings=ceilings)
+        cost_matrix(chain.network, farm_nodes, candidates, ceilings=ceilings)
         .join(nearest_hubs.join(farm_nodes, "node"), F.expr("origin = node"))
         .selectExpr(
             "destination AS candidate_node",

@@ -3,7 +3,7 @@
 import pytest
 
 from haulmap.operators import shortest_paths
-from haulmap.plans import upgrades
+from haulmap.plans import new_hubs, upgrades
 from haulmap.plans.chain import SupplyChain
 from tests.support.compare import rows
 from tests.support.inputs import frame
@@ -35,6 +35,12 @@ def test_upgrades_need_one_copy_of_each_block(chain, batch_counts):
     assert set(batch_counts) == {1}
 
 
+def test_candidates_need_one_copy_of_each_block(spark, chain, batch_counts):
+    gains = new_hubs.candidate_gains(chain, frame(spark, [(n + 4,) for n in range(0, 600, 10)], "node bigint"))
+    assert rows(gains) == [(n + 4, n + 3, 1, 2.0) for n in range(0, 600, 10)]
+    assert set(batch_counts) == {1}
+
+
 def test_a_crowded_area_is_still_divided_into_batches(spark, chain, batch_counts):
     destinations = frame(spark, [(n, n // 50) for n in range(70)], "node bigint, area bigint")
     found = shortest_paths.cost_matrix(chain.network, frame(spark, [(400,)], "node bigint"), destinations)
