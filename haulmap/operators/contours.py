@@ -6,6 +6,7 @@ The raster is ``i, j, value``, with the centre of cell ``(i, j)`` at ``(i + 0.5,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulmap.operators.grid import TILE, WORK_TILE_CELLS, in_own_tile, tiled
 from haulmap.operators.rings import SIDE, polygonize
 from haulmap.runtime.scratch import counted
 from haulmap.runtime.tasks import task_count
@@ -16,7 +17,8 @@ _CORNERS = ((0, 0), (1, 0), (1, 1), (0, 1))
 
 def contour_segments(raster: DataFrame, cell_size: float, interval: int) -> DataFrame:
     """``level, x1, y1, x2, y2`` for all multiples of ``interval``, with the higher ground on the left."""
-    segments = _segments(_squares(raster, cell_size), interval)
+    squares, _ = _squares(raster, cell_size, WORK_TILE_CELLS)
+    segments = _segments(squares, interval)
     return segments.selectExpr(f"step * {interval} AS level", "p.*", "q.*").toDF("level", *SIDE)
 
 
@@ -26,13 +28,12 @@ def filled_bands(raster: DataFrame, cell_size: float, interval: int, tile_cells:
     Bands are cut at the borders of tiles ``tile_cells`` wide, which bounds the size of each shape.
     They follow the contour lines, so together they cover all squares without gaps or overlaps.
     """
-    tile = {f"tile_{index}": F.expr(f"floor({index} / {tile_cells})") for index in "ij"}
-    squares, n_squares = counted(_squares(raster, cell_size).withColumns(tile))
+    squares, n_tasks = _squares(raster, cell_size, tile_cells)
     both_banks = "inline(array((step AS band, p, q), (step - 1 AS band, q AS p, p AS q)))"
-    along_contours = _segments(squares, interval).selectExpr(*tile, both_banks)
+    along_contours = _segments(squares, interval).selectExpr(*TILE, both_banks)
 
     sides = ", ".join(f"(corner[{k}] AS p, corner[{(k + 1) % 4}] AS q)" for k in range(4))
-    rim = _uncancelled(squares.selectExpr(*tile, f"inline(array({sides}))"))
+    rim = _uncancelled(squares.selectExpr(*TILE, f"inline(array({sides}))"))
     bands = f"explode(sequence(floor(p.value / {interval}), floor(q.value / {interval}))) AS band"
 
     def clipped(end: str, other: str) -> str:
@@ -41,22 +42,28 @@ def filled_bands(raster: DataFrame, cell_size: float, interval: int, tile_cells:
             WHEN {end}.value >= {ceiling} THEN {_crossing(end, other, ceiling)}
             ELSE ({end}.x AS x, {end}.y AS y) END AS {end}"""
 
-    along_rim = rim.selectExpr("*", bands).selectExpr(*tile, "band", clipped("p", "q"), clipped("q", "p"))
-    border = _uncancelled(along_contours.union(along_rim).where("p != q"))
-    border = border.select("band", *tile, "p.*", "q.*").toDF("band", *tile, *SIDE)
-    return polygonize(border, ["band", *tile], task_count(raster.sparkSession, n_squares))
+    along_rim = rim.selectExpr("*", bands).selectExpr(*TILE, "band", clipped("p", "q"), clipped("q", "p"))
+    border = _uncancelled(along_contours.union(along_rim).where("p != q").repartition(n_tasks, *TILE))
+    border = border.select("band", *TILE, "p.*", "q.*").toDF("band", *TILE, *SIDE)
+    return polygonize(border, ["band", *TILE], n_tasks)
 
 
-def _squares(raster: DataFrame, cell_size: float) -> DataFrame:
-    """``i, j`` of the lower left cell and the four ``corner`` structs, where all four cells exist."""
+def _squares(raster: DataFrame, cell_size: float, tile_cells: int) -> tuple[DataFrame, int]:
+    """The tile and ``i, j`` of the lower left cell and the four ``corner`` structs, where all four cells exist.
+
+    Each task holds a bounded number of squares, in whole tiles. The number of tasks is returned too.
+    """
+    raster, n_cells = counted(raster.select("i", "j", "value"))
+    n_tasks = task_count(raster.sparkSession, n_cells)
     roles = ", ".join(f"(i - {di} AS i, j - {dj} AS j, {k} AS k)" for k, (di, dj) in enumerate(_CORNERS))
     values = [F.expr(f"max(if(k = {k}, value, NULL)) AS v{k}") for k in range(4)]
-    squares = raster.selectExpr(f"inline(array({roles}))", "value").groupBy("i", "j").agg(*values).dropna()
+    cells = tiled(raster, n_tasks, tile_cells).selectExpr(*TILE, f"inline(array({roles}))", "value")
+    squares = cells.where(in_own_tile(tile_cells)).groupBy(*TILE, "i", "j").agg(*values).dropna()
     corners = ", ".join(
         f"((i + {di}.5D) * {cell_size}D AS x, (j + {dj}.5D) * {cell_size}D AS y, v{k} AS value)"
         for k, (di, dj) in enumerate(_CORNERS)
     )
-    return squares.selectExpr("i", "j", f"array({corners}) AS corner")
+    return squares.selectExpr(*TILE, "i", "j", f"array({corners}) AS corner"), n_tasks
 
 
 def _segments(squares: DataFrame, interval: int) -> DataFrame:

@@ -9,6 +9,25 @@ from pyspark.sql import functions as F
 from haulmap.runtime.scratch import spill
 from haulmap.runtime.tasks import task_count
 
+TILE = ("tile_i", "tile_j")
+WORK_TILE_CELLS = 64
+
+
+def tiled(raster: DataFrame, n_tasks: int, tile_cells: int = WORK_TILE_CELLS) -> DataFrame:
+    """Deal the cells ``i, j`` to tasks by ``tile_i, tile_j``, each tile with a copy of the cells that touch it.
+
+    Work on neighbouring cells that is grouped by tile then needs no further shuffle.
+    """
+    for index in "ij":
+        tiles = f"sequence(floor(({index} - 1) / {tile_cells}), floor(({index} + 1) / {tile_cells}))"
+        raster = raster.withColumn(f"tile_{index}", F.explode(F.expr(tiles)))
+    return raster.repartition(n_tasks, *TILE)
+
+
+def in_own_tile(tile_cells: int = WORK_TILE_CELLS) -> Column:
+    """Whether a cell of a ``tiled`` raster lies inside its tile."""
+    return F.expr(f"floor(i / {tile_cells}) = tile_i AND floor(j / {tile_cells}) = tile_j")
+
 
 @dataclass(frozen=True)
 class Extent:

@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from haulmap.functions.geometry import is_located, with_position
 from haulmap.operators.components import connected_components
 from haulmap.operators.dense_variogram import dense_variogram
-from haulmap.operators.grid import Grid
+from haulmap.operators.grid import TILE, Grid, in_own_tile, tiled
 from haulmap.operators.idw import Samples, Weighting, cells_near, nearest_weighted, weighted_means
 from haulmap.operators.kriging import ExponentialVariogram, krige
 from haulmap.operators.nearest import NeighbourIndex
 from haulmap.operators.point_tree import Ellipse
 from haulmap.runtime.columns import Columns
-from haulmap.runtime.scratch import materialize, measured
+from haulmap.runtime.scratch import counted, materialize, measured
+from haulmap.runtime.tasks import task_count
 
 # Equally near samples rank by farm, then by their place in its geometry.
 SAMPLE_ORDER = ("farm_id", "member")
@@ -67,13 +68,15 @@ def overviews(raster: DataFrame, top_level: int) -> DataFrame:
 
 def smoothed(raster: DataFrame) -> DataFrame:
     """``i, j, value`` after a 3 by 3 binomial filter over the cells that exist."""
+    raster, n_cells = counted(raster.select("i", "j", "value"))
     return (
-        raster.selectExpr("i", "j", "value", "explode(array(-1, 0, 1)) AS di", "explode(array(-1, 0, 1)) AS dj")
+        tiled(raster, task_count(raster.sparkSession, n_cells))
+        .selectExpr("*", "explode(array(-1, 0, 1)) AS di", "explode(array(-1, 0, 1)) AS dj")
         .withColumn("weight", F.expr("(2 - abs(di)) * (2 - abs(dj))"))
-        .groupBy(F.expr("i + di AS i"), F.expr("j + dj AS j"))
+        .groupBy(*TILE, F.expr("i + di AS i"), F.expr("j + dj AS j"))
         .agg(F.expr("sum(weight * value) / sum(weight) AS value"), F.expr("bool_or(di = 0 AND dj = 0) AS is_cell"))
-        .where("is_cell")
-        .drop("is_cell")
+        .where(F.col("is_cell") & in_own_tile())
+        .select("i", "j", "value")
     )
 
 
