@@ -4,6 +4,7 @@ Every block keeps the labels of all its nodes, and what it offers to its neighbo
 visits the blocks that hold it. If a gate has become dearer, the blocks beyond it are alarmed, and only withdraw
 labels until no alarm is left; otherwise outdated labels would keep feeding each other. Then the blocks with gaps
 or with better offers fill in, until none has news. A block that nothing reaches is neither shuffled nor written.
+Closing a source needs no alarms: its labels bear its name, so all blocks drop them in the first pass.
 """
 
 import json
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 
 from haulmap.operators import tree_repair
 from haulmap.operators.network import divide_links
-from haulmap.operators.tree_repair import STORED_BLOCK
+from haulmap.operators.tree_repair import FOUND, PACKED_BLOCK
 from haulmap.runtime.block_table import BlockTable
+from haulmap.runtime.packing import explode_packed
 from haulmap.runtime.scratch import counted, materialize, measured
 from haulmap.runtime.tasks import apply_per_block
 from haulmap.runtime.threads import together
@@ -28,6 +30,8 @@ from haulmap.sources.tables import empty_table
 SWEEPING_SHARE = 0.1
 # A block is saved to these folders in turn, so that its last complete version is never overwritten.
 COPIES = (0, 1)
+# Trees that were saved with their blocks in another layout are grown anew.
+LAYOUT = 2
 
 _COST = "nvl(double(cost), double('inf')) AS cost"
 
@@ -90,13 +94,14 @@ class PathTrees:
         # A gate is reported by the lowest of its blocks.
         ends = {"sources": sources.drop("blocks"), "wanted": at.where("block = array_min(blocks)").drop("blocks")}
         trees, work = cls(links.sparkSession, keep, n_blocks, n_links), partial(tree_repair.plant, keep, n_searches)
-        trees._settle(apply_per_block(work, STORED_BLOCK, n_blocks, links=links, gates=gates, **ends))
+        trees._settle(_per_block(work, n_blocks, links=links, gates=gates, **ends))
         return trees
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, made_from: str = "") -> "PathTrees | None":
         """The trees that were last saved at ``path``, unless there are none or they were ``made_from`` other inputs."""
-        if not (manifest := files.read_manifest(spark, path)) or manifest["made_from"] != made_from:
+        manifest = files.read_manifest(spark, path)
+        if not manifest or manifest["made_from"] != made_from or manifest.get("layout") != LAYOUT:
             return None
         trees = cls(spark, manifest["keep"], manifest["n_blocks"], manifest["n_links"])
         trees._open(path, manifest["blocks"])
@@ -121,13 +126,13 @@ class PathTrees:
         together(self._spark, *meanwhile, *(partial(write, copy) for copy in COPIES))
         blocks = [(block, copy_of[block], neighbours) for block, neighbours in self._neighbours.items()]
         settings = {"keep": self._keep, "n_blocks": self._n_blocks, "n_links": self._n_links, "made_from": made_from}
-        files.write_manifest(self._spark, path, earlier["version"] + 1, **settings, blocks=blocks)
+        files.write_manifest(self._spark, path, earlier["version"] + 1, **settings, layout=LAYOUT, blocks=blocks)
         self._open(path, blocks)
 
     @property
     def labels(self) -> DataFrame:
         """``search, node, labels`` of the wanted nodes that a source reaches. It is valid until the next change."""
-        return self._rows(self._stored).selectExpr("inline(found)")
+        return explode_packed(self._rows(self._stored), "block", "found", FOUND).select("found.*")
 
     def update(self, costs: DataFrame | None = None, sources: DataFrame | None = None) -> bool:
         """Repair the trees, and tell whether any wanted node's labels may have changed.
@@ -138,10 +143,10 @@ class PathTrees:
         """
         blocks, changes, reached, n_changed = self._rows(self._stored), {}, set(), {}
         if costs is not None:
-            homes = blocks.selectExpr("block", "explode(edge_id) AS edge_id")
+            homes = explode_packed(blocks, "block", "edge_id", "bigint")
             changes["costs"] = costs.selectExpr("edge_id", _COST).join(homes, "edge_id")
         if sources is not None:
-            homes = blocks.selectExpr("block", "explode(nodes) AS node")
+            homes = explode_packed(blocks, "block", "nodes", "bigint").toDF("block", "node")
             changes["sources"] = sources.selectExpr("bigint(search)", "node", "is_open").join(homes, "node")
         for name, located in changes.items():
             changes[name], found = measured(located, blocks="collect_set(block)", n_rows="count(*)")
@@ -151,6 +156,15 @@ class PathTrees:
         afresh = reached == self._stored.keys() and n_changed.get("costs", 0) > 1 + SWEEPING_SHARE * self._n_links
         return self._settle(self._visit(reached, may_spread=True, afresh=afresh, **changes)) or afresh
 
+    def close(self, sources: DataFrame) -> bool:
+        """Like an ``update`` that removes the sources ``search, node``, but in fewer passes."""
+        blocks = self._rows(self._stored)
+        offered = blocks.selectExpr("inline(offers)").select("block", "search", "source")
+        holders = blocks.selectExpr("block", "inline(held)").union(offered)
+        closed = sources.selectExpr("bigint(search)", "bigint(node)").join(holders, ["search", "node"])
+        closed, found = measured(closed, blocks="collect_set(block)")
+        return bool(found["blocks"]) and self._settle(self._visit(set(found["blocks"]), may_spread=True, closed=closed))
+
     def _settle(self, visited: DataFrame) -> bool:
         """Store what a first pass has ``visited``, and go on until no block has news."""
         store, agenda, matters = partial(BlockTable.of, n_blocks=self._n_blocks, grouped=True), Agenda(), False
@@ -170,17 +184,17 @@ class PathTrees:
         if not afresh and (senders := set().union(*(self._neighbours[block] for block in blocks))):
             tables["offers"] = self._rows(senders).selectExpr("inline(offers)")
         work, n_tasks = partial(tree_repair.visit, self._keep, may_spread, afresh), min(self._n_blocks, 4 * len(blocks))
-        return apply_per_block(work, STORED_BLOCK, n_tasks, stored=self._rows(blocks), **tables)
+        return _per_block(work, n_tasks, stored=self._rows(blocks).drop("held", "found", "news"), **tables)
 
     def _rows(self, blocks: Collection[int]) -> DataFrame:
         by_table = defaultdict(list)
         for block in blocks:
             by_table[self._stored[block]].append(block)
         parts = [table.only(own) for table, own in by_table.items()]
-        return reduce(DataFrame.unionByName, parts or [empty_table(self._spark, STORED_BLOCK)])
+        return reduce(DataFrame.unionByName, parts or [empty_table(self._spark, PACKED_BLOCK)])
 
     def _open(self, path: str, blocks: list) -> None:
-        outline, present = empty_table(self._spark, STORED_BLOCK), frozenset(block for block, _, _ in blocks)
+        outline, present = empty_table(self._spark, PACKED_BLOCK), frozenset(block for block, _, _ in blocks)
         copies = [BlockTable(outline, "block", f"{path}/copy-{copy}", present) for copy in COPIES]
         self._replace({block: copies[copy] for block, copy, _ in blocks})
         self._neighbours, self.unsaved = {block: neighbours for block, _, neighbours in blocks}, set()
@@ -191,3 +205,7 @@ class PathTrees:
         self._stored |= newer
         for superseded in earlier.difference(self._stored.values()):
             superseded.release()
+
+
+def _per_block(work: Callable, n_tasks: int, **tables: DataFrame) -> DataFrame:
+    return apply_per_block(partial(tree_repair.on_packed, work), PACKED_BLOCK, n_tasks, **tables)

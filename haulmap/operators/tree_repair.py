@@ -6,13 +6,14 @@ circle, not even over free roads. After a change, labels that have lost their ba
 are filled from around them (Ramalingam and Reps, 1996). The work is in line with the labels that change.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 from haulmap.operators.relaxation import NO_SOURCE, Labels, LabelTable
-from haulmap.runtime.columns import Columns, arrays, nested
+from haulmap.runtime.columns import Columns, arrays, nested, run_starts
+from haulmap.runtime.packing import pack, unpack
 
 _LABEL = "cost: double, source: bigint"
 # What a block remembers, as arrays. A slot is a node in one search: ``search * len(nodes)`` plus its position.
@@ -21,11 +22,27 @@ _ARRAYS = {
     **{"gate": "int", "sharer": "int", "source_slots": "bigint", "wanted_slots": "bigint", "open_slots": "bigint"},
     **{"label_cost": "double", "label_source": "bigint", "label_hops": "bigint"},
 }
+_FIXED = ("nodes", "edge_id", "a", "b", "gate", "sharer", "wanted_slots")
 _OFFER = ("search", "node", "cost", "source", "hops", "block")
-STORED_BLOCK = f"""block int, {", ".join(f"{name} array<{kind}>" for name, kind in _ARRAYS.items())},
+FOUND = f"struct<search: bigint, node: bigint, labels: array<struct<{_LABEL}>>>"
+_BULK = _ARRAYS | {"found": FOUND}
+# ``held`` lists the sources that lie in the block or label any of its nodes.
+_HEADING = f"""block int, held array<struct<search: bigint, node: bigint>>,
     offers array<struct<search: bigint, node: bigint, {_LABEL}, hops: bigint, block: int>>,
-    found array<struct<search: bigint, node: bigint, labels: array<struct<{_LABEL}>>>>,
     news struct<neighbours: array<int>, woken: array<int>, alarmed: array<int>, is_open: boolean, matters: boolean>"""
+STORED_BLOCK = ", ".join([_HEADING, *(f"{name} array<{kind}>" for name, kind in _BULK.items())])
+PACKED_BLOCK = ", ".join([_HEADING, *(f"{name} binary" for name in _BULK)])
+
+
+def on_packed(work: Callable[..., Iterator[Columns]], block: int, **tables: pa.Table) -> Iterator[Columns]:
+    """Run ``plant`` or ``visit``, which take and give a ``STORED_BLOCK``, on a ``PACKED_BLOCK``."""
+    fixed = {}
+    if stored := tables.get("stored"):
+        fixed, opened = {name: stored[name] for name in _FIXED}, {name: unpack(stored[name][0]) for name in _ARRAYS}
+        state = {name: nested([len(values)], values) for name, values in opened.items()}
+        tables["stored"] = pa.table(state | {"offers": stored["offers"]})
+    for row in work(block, **tables):
+        yield row | {name: fixed.get(name) or [pack(row[name].values)] for name in _BULK}
 
 
 def plant(
@@ -41,7 +58,7 @@ def plant(
     edge_id, a, b, cost = arrays(links.sort_by("edge_id"), "edge_id", "a", "b", "cost")
     nodes, ends = np.unique([a, b], return_inverse=True)
     gate, sharer = arrays(gates, "node", "sharer")
-    state = {"nodes": nodes, "edge_id": edge_id, "a": ends[0], "b": ends[1], "cost": cost}
+    state = {"nodes": nodes, "edge_id": edge_id, "a": np.int32(ends[0]), "b": np.int32(ends[1]), "cost": cost}
     state |= {"gate": np.searchsorted(nodes, gate), "sharer": sharer}
     state |= {"source_slots": _slots(nodes, sources), "wanted_slots": _slots(nodes, wanted)}
     return _Block(_without_labels(state, keep, n_searches), keep).mend(block, may_spread=True, is_changed=True)
@@ -56,10 +73,12 @@ def visit(
     offers: pa.Table | None = None,
     costs: pa.Table | None = None,
     sources: pa.Table | None = None,
+    closed: pa.Table | None = None,
 ) -> Iterator[Columns]:
     """The block after new ``costs`` and ``sources`` and under its neighbours' ``offers``; nothing if it is unchanged.
 
     Unless it ``may_spread``, it only withdraws labels and leaves their slots open. ``afresh`` discards all labels.
+    Sources that are ``closed`` go without an alarm, so all blocks that hold or are offered them must be told at once.
     """
     if not len(stored):
         return iter(())
@@ -77,11 +96,11 @@ def visit(
         before, state["source_slots"] = state["source_slots"], np.union1d(remaining, opened)
         touched.append(np.setxor1d(before, state["source_slots"]))
     touched = np.concatenate(touched)
-    state["open_slots"] = np.union1d(state["open_slots"], touched)
+    state["open_slots"] = _union(state["open_slots"], touched)
     if afresh:
         return _Block(_without_labels(state, keep, n_searches), keep).mend(block, may_spread=True, is_changed=True)
     earlier = pa.Table.from_struct_array(stored["offers"][0].values)
-    return _Block(state, keep, offers, earlier).mend(block, may_spread, is_changed=len(touched) > 0)
+    return _Block(state, keep, offers, earlier).mend(block, may_spread, len(touched) > 0, closed)
 
 
 class _Block:
@@ -100,27 +119,31 @@ class _Block:
         self.table = LabelTable.holding([state[f"label_{field}"] for field in ("cost", "source", "hops")], keep)
         self.searches = np.arange(len(self.table.ceiling) // len(self.nodes))
         self.received, self.made = _as_labels(received), _as_labels(made)
-        own = state["source_slots"]
+        self._find_roots()
+
+    def _find_roots(self) -> None:
+        own = self.state["source_slots"]
         at_home = [np.zeros(len(own)), self.nodes[own % len(self.nodes)], np.zeros_like(own)]
         self.root_slot = np.concatenate([own, self._slot_of(self.received)])
         self.root_rank = [np.concatenate(pair) for pair in zip(at_home, self.received.rank)]
 
-    def mend(self, block: int, may_spread: bool, is_changed: bool) -> Iterator[Columns]:
+    def mend(self, block: int, may_spread: bool, is_changed: bool, closed: pa.Table | None = None) -> Iterator[Columns]:
         """Bring the labels in line with the links, sources and offers, and yield the block if it has changed."""
         gate_slots = (self.searches[:, None] * len(self.nodes) + self.state["gate"]).ravel()
         before, was_open = [field.copy() for field in self.table.rank], self.state["open_slots"]
-        gaps = np.union1d(was_open, self._withdraw(np.union1d(was_open, gate_slots)))
-        withdrawn = gaps
+        vacated = self._forget(closed) if closed else was_open[:0]
+        withdrawn = _union(was_open, self._withdraw(_union(was_open, gate_slots)))
+        gaps = _union(withdrawn, vacated)
         if may_spread:
-            gaps = np.union1d(gaps, self.root_slot)
+            gaps = _union(gaps, self.root_slot)
             # Only rounding lets a label outlast the one that backed it, so a second turn is rare.
             while len(gaps):
-                gaps = self._withdraw(np.unique(self._arcs(self._fill(gaps))[1]))
-                withdrawn = np.union1d(withdrawn, gaps)
+                gaps = self._withdraw(_union(self._arcs(self._fill(gaps))[1]))
+                withdrawn = _union(withdrawn, gaps)
         self.state["open_slots"] = gaps
 
         differs = [(old != new).reshape(-1, self.keep).any(axis=1) for old, new in zip(before, self.table.rank)]
-        if is_changed or np.any(differs) or len(gaps) != len(was_open):
+        if is_changed or closed or np.any(differs) or len(gaps) != len(was_open):
             offers = self._offers(gate_slots)
             gone = self.made.without(offers)
             lost = gone.take(np.isin(self._slot_of(gone), withdrawn))
@@ -134,11 +157,36 @@ class _Block:
             matters = (differs[0] | differs[1])[self.state["wanted_slots"]].any()
             yield {name: nested([len(self.state[name])], self.state[name]) for name in _ARRAYS} | {
                 "block": [block],
+                "held": self._held(),
                 "offers": nested([len(offers.node)], dict(zip(_OFFER, [offers.search, offers.node, *offers.rank]))),
                 "found": self._found(),
                 "news": pa.array([news | {"is_open": len(gaps) > 0, "matters": bool(matters)}]),
             }
 
+    def _forget(self, closed: pa.Table) -> np.ndarray:
+        """Remove the sources ``search, node`` with all their labels and offers; returns the slots that lost a label."""
+        search, node = arrays(closed, "search", "node")
+
+        def is_closed(in_search: np.ndarray, source: np.ndarray) -> np.ndarray:
+            return np.any([(in_search == own) & np.isin(source, node[search == own]) for own in set(search)], axis=0)
+
+        own, n_nodes = self.state["source_slots"], len(self.nodes)
+        self.state["source_slots"] = own[~is_closed(own // n_nodes, self.nodes[own % n_nodes])]
+        self.received, self.made = (
+            offers.take(~is_closed(offers.search, offers.rank[1])) for offers in (self.received, self.made)
+        )
+        self._find_roots()
+        is_lost = is_closed(np.repeat(self.searches, n_nodes)[:, None], self.table.rank[1].reshape(-1, self.keep))
+        losers = np.flatnonzero(is_lost.any(axis=1))
+        self._keep_only(losers, ~is_lost[losers])
+        return losers
+
+    def _keep_only(self, slots: np.ndarray, is_kept: np.ndarray) -> None:
+        kept_first = np.argsort(~is_kept, axis=1, kind="stable")
+        for field, vacant in zip(self.table.rank, (np.inf, NO_SOURCE, NO_SOURCE)):
+            field = field.reshape(-1, self.keep)
+            field[slots] = np.take_along_axis(np.where(is_kept, field[slots], vacant), kept_first, axis=1)
+
     def _withdraw(self, suspects: np.ndarray) -> np.ndarray:
         """Remove the unbacked labels of the sorted ``suspects``, and all that rested on them; returns their slots."""
         vacated, fields = [suspects[:0]], [field.reshape(-1, self.keep) for field in self.table.rank]
@@ -152,13 +200,10 @@ class _Block:
             is_backed[np.searchsorted(suspects, slot[offer]), place] = True
 
             has_lost = (~is_backed & (fields[1][suspects] != NO_SOURCE)).any(axis=1)
-            losers, is_backed = suspects[has_lost], is_backed[has_lost]
-            backed_first = np.argsort(~is_backed, axis=1, kind="stable")
-            for field, vacant in zip(fields, (np.inf, NO_SOURCE, NO_SOURCE)):
-                field[losers] = np.take_along_axis(np.where(is_backed, field[losers], vacant), backed_first, axis=1)
+            self._keep_only(losers := suspects[has_lost], is_backed[has_lost])
             vacated.append(losers)
-            suspects = np.unique(self._arcs(losers)[1])
-        return np.unique(np.concatenate(vacated))
+            suspects = _union(self._arcs(losers)[1])
+        return _union(*vacated)
 
     def _fill(self, slots: np.ndarray) -> np.ndarray:
         """Give the sorted ``slots`` what they are offered, and pass on what they take; returns the slots changed."""
@@ -170,7 +215,7 @@ class _Block:
             cost, source, hops = (field[taken[which]] for field in rank)
             slot = np.concatenate([slot[waiting], beyond])
             rank = [np.concatenate([old[waiting], new]) for old, new in zip(rank, (cost + step, source, hops + 1))]
-        return np.unique(np.concatenate(changed))
+        return _union(*changed)
 
     def _offers_to(self, slots: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """All that ``slots`` can get: over their links, from other blocks, and as sources."""
@@ -203,6 +248,13 @@ class _Block:
         sharer = np.tile(self.state["sharer"], len(self.searches))[which]
         return held._replace(rank=[cost, source, hops + 1, sharer]).take(is_own)
 
+    def _held(self) -> pa.Array:
+        search, place = np.divmod(self.state["source_slots"], len(self.nodes))
+        by_search = enumerate(self.table.rank[1].reshape(len(self.searches), -1))
+        held = [_union(source[source != NO_SOURCE], self.nodes[place[search == own]]) for own, source in by_search]
+        search = np.repeat(self.searches, [*map(len, held)])
+        return nested([len(search)], {"search": search, "node": np.concatenate(held)})
+
     def _found(self) -> pa.Array:
         which, (cost, source, _) = self._labels_at(self.state["wanted_slots"])
         reached, n_labels = np.unique(self.state["wanted_slots"][which], return_counts=True)
@@ -214,6 +266,12 @@ class _Block:
         return labels.search * len(self.nodes) + np.searchsorted(self.nodes, labels.node)
 
 
+def _union(*parts: np.ndarray) -> np.ndarray:
+    """The distinct numbers of ``parts`` in order. Sorting them is much quicker than the hashing of ``np.unique``."""
+    numbers = np.sort(np.concatenate(parts))
+    return numbers[run_starts(numbers)]
+
+
 def _without_labels(state: dict, keep: int, n_searches: int) -> dict:
     vacant = LabelTable(np.full(n_searches * len(state["nodes"]), np.inf), keep, 3).rank
     return state | dict(zip(("label_cost", "label_source", "label_hops"), vacant), open_slots=state["source_slots"])

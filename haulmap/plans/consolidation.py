@@ -78,10 +78,12 @@ def _verdicts(trades: DataFrame, open_hubs: DataFrame, n_best: int) -> DataFrame
         F.expr("sum(next_total - total) AS loss"),
     )
     harms = materialize(open_hubs.join(sums, "hub_node", "left").fillna(0, ["stranded", "loss"]))
-    ranks = harms.select("hub_node", F.struct(*CLOSING_ORDER))
+    best = materialize(first_rows(harms, CLOSING_ORDER, n_best))
+    # A partner that goes before one of the best is among them too.
+    ranks = best.select("hub_node", F.struct(*CLOSING_ORDER))
     pairs = trades.join(ranks.toDF("hub_node", "own"), "hub_node").join(ranks.toDF("partner", "other"), "partner")
     waiting = pairs.selectExpr("greatest(own, other).hub_node AS hub_node")
-    closing = first_rows(harms, CLOSING_ORDER, n_best).join(waiting, "hub_node", "left_anti")
+    closing = best.join(waiting, "hub_node", "left_anti")
     return open_hubs.join(closing.selectExpr("hub_node", "false AS stays"), "hub_node", "left").fillna(True)
 
 

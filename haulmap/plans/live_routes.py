@@ -48,7 +48,9 @@ class LiveRoutes:
     def change_facilities(self, stage: str, nodes: DataFrame, is_open: bool) -> bool:
         """The same for opening or closing ``stage`` as a destination at each ``node``."""
         search = F.lit(list(self.stages)[1:].index(stage)).alias("search")
-        return self.trees.update(sources=nodes.select(search, "node", F.lit(is_open).alias("is_open")))
+        if not is_open:
+            return self.trees.close(nodes.select(search, "node"))
+        return self.trees.update(sources=nodes.select(search, "node", F.lit(True).alias("is_open")))
 
     @property
     def choices(self) -> DataFrame:
