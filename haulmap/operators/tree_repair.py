@@ -206,16 +206,25 @@ class _Block:
         return _union(*vacated)
 
     def _fill(self, slots: np.ndarray) -> np.ndarray:
-        """Give the sorted ``slots`` what they are offered, and pass on what they take; returns the slots changed."""
-        (slot, rank), changed = self._offers_to(slots), [slots[:0]]
+        """Give the sorted ``slots`` what they are offered, and pass on what they take.
+
+        Returns the slots where a label has won so narrowly that rounding may turn it into a tie at the next node.
+        Elsewhere, the labels that rested on the loser are outdone too, and need no check.
+        """
+        (slot, rank), narrow = self._offers_to(slots), [slots[:0]]
+        costs, longest = self.table.rank[0].reshape(-1, self.keep), self.arc_cost.max(initial=0)
+        earlier = costs.copy()
         while len(slot):
             taken, waiting = self.table.offer(slot, rank)
-            changed.append(slot[taken])
-            which, beyond, step = self._arcs(slot[taken])
+            changed = slot[taken]
+            contested = changed[earlier[changed, 0] < np.inf]
+            narrow.append(contested[_nearly_ties(earlier[contested], costs[contested], longest)])
+            earlier[changed] = costs[changed]
+            which, beyond, step = self._arcs(changed)
             cost, source, hops = (field[taken[which]] for field in rank)
             slot = np.concatenate([slot[waiting], beyond])
             rank = [np.concatenate([old[waiting], new]) for old, new in zip(rank, (cost + step, source, hops + 1))]
-        return _union(*changed)
+        return _union(*narrow)
 
     def _offers_to(self, slots: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """All that ``slots`` can get: over their links, from other blocks, and as sources."""
@@ -266,6 +275,13 @@ class _Block:
         return labels.search * len(self.nodes) + np.searchsorted(self.nodes, labels.node)
 
 
+def _nearly_ties(earlier: np.ndarray, present: np.ndarray, longest: float) -> np.ndarray:
+    """Per row, whether a ``present`` cost is below an ``earlier`` one by so little that a link may round it away."""
+    with np.errstate(invalid="ignore", over="ignore"):
+        limits = [(old, old - 2 * np.spacing(old + longest)) for old in earlier.T]
+    return np.any([(new < old) & (old < np.inf) & ~(new < low) for old, low in limits for new in present.T], axis=0)
+
+
 def _union(*parts: np.ndarray) -> np.ndarray:
     """The distinct numbers of ``parts`` in order. Sorting them is much quicker than the hashing of ``np.unique``."""
     numbers = np.sort(np.concatenate(parts))
