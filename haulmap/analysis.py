@@ -3,7 +3,7 @@
 import logging
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
@@ -80,25 +80,42 @@ class AnalysisRun:
         self._inputs_version = inputs_version
 
     def write(self, names: Sequence[str] = OUTPUTS) -> "AnalysisRun":
-        """Write those of the named outputs that this run hasn't finished yet, side by side."""
+        """Write those of the named outputs that this run hasn't finished yet.
+
+        Outputs that are written with a farm table read from it, instead of joining farms and routes again.
+        """
         check_outputs(names)
         srid, replace = self._srid, self.outputs.replace
         writers = {
-            POINT_EXPORT: lambda chain: write_points(chain.farm_costs, self.outputs.path(POINT_EXPORT), srid),
-            FARM_COSTS: lambda chain: replace(FARM_COSTS, with_srid(set_aside(chain.farm_costs, "srid"), srid)),
-            ASSIGNMENTS: lambda chain: replace(ASSIGNMENTS, with_srid(chain.assignments, srid)),
+            POINT_EXPORT: lambda farms: write_points(farms, self.outputs.path(POINT_EXPORT), srid),
+            FARM_COSTS: lambda farms: replace(FARM_COSTS, with_srid(set_aside(farms, "srid"), srid)),
+            ASSIGNMENTS: lambda farms: replace(ASSIGNMENTS, with_srid(farms, srid)),
             CATCHMENTS: self._write_catchments,
             SURFACE: self._write_surface,
         }
         if self._is_done(self._own_folder):
             return self
         routed = self._chain.with_routes(self.routes)
+        missing = {name for name in names if not self._is_done(self._folder(name))}
 
-        def finish(name: str) -> None:
-            writers[name](routed)
+        def finish(name: str, farms: DataFrame) -> DataFrame | None:
+            stored = writers[name](farms)
             self._sign(self._folder(name))
-
-        together(self.spark, *(partial(finish, name) for name in set(names) if not self._is_done(self._folder(name))))
+            return stored
+
+        def finish_from(join: Callable[[], DataFrame], table: str, *derived: str) -> None:
+            if missing.isdisjoint([table, *derived]):
+                return
+            farms = join()
+            if table in missing:
+                farms = finish(table, farms).drop("srid").toDF(*farms.columns)
+            together(self.spark, *(partial(finish, name, farms) for name in derived if name in missing))
+
+        together(
+            self.spark,
+            partial(finish_from, lambda: routed.assignments, ASSIGNMENTS, CATCHMENTS),
+            partial(finish_from, lambda: routed.farm_costs, FARM_COSTS, SURFACE, POINT_EXPORT),
+        )
         if all(self._is_done(self._folder(name)) for name in OUTPUTS):
             self._sign(self._own_folder)
         return self
@@ -134,17 +151,17 @@ class AnalysisRun:
         """``hub_node, n_points, status`` of the hubs that this run could not outline."""
         return self.outputs.read(f"{self._own_folder}/unoutlined_hubs")
 
-    def _write_catchments(self, chain: SupplyChain) -> None:
-        outlines = materialize(with_srid(outline_hubs(chain.assignments), self._srid))
+    def _write_catchments(self, assignments: DataFrame) -> None:
+        outlines = materialize(with_srid(outline_hubs(assignments), self._srid))
         drawn = outlines.where("geom IS NOT NULL").select("hub_node", "n_points", "alpha", "geom", "srid")
         self.outputs.replace(self._folder(CATCHMENTS), with_measures(drawn))
         report = f"{self._own_folder}/unoutlined_hubs"
-        _, n_skipped = counted(unoutlined_hubs(chain.routes, outlines), lambda hubs: self.outputs.replace(report, hubs))
+        _, n_skipped = counted(unoutlined_hubs(self.routes, outlines), lambda hubs: self.outputs.replace(report, hubs))
         if n_skipped:
             log.warning("hubs without an outline: %d, listed in %s", n_skipped, self.outputs.path(report))
 
-    def _write_surface(self, chain: SupplyChain) -> None:
-        samples = cost_samples(chain.farm_costs)
+    def _write_surface(self, farm_costs: DataFrame) -> None:
+        samples = cost_samples(farm_costs)
         grid = Grid(samples.extent, *self._raster_size)
         cells = interpolate(samples, grid, self._weighting).select("i", "j", "value")
         origin, cell_size = (grid.extent.xmin, grid.extent.ymin), (grid.width / grid.nx, grid.height / grid.ny)

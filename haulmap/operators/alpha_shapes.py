@@ -1,10 +1,12 @@
 """Outline groups of points by their alpha shapes (Edelsbrunner, Kirkpatrick and Seidel, 1983).
 
 Groups that fit in a task are outlined in one step, thousands at a time. A larger group is
-triangulated block by block, and its alpha is read off a spanning forest of the triangles. Its border,
-the sides that just one kept triangle has, is put in order across tasks.
+triangulated block by block. Each task merges the triangles that are sure to be kept into patches, and
+the alpha is read off a spanning forest of the patches. The border, the sides that just one kept patch
+has, is put in order across tasks.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -15,16 +17,17 @@ from pyspark.sql import functions as F
 from haulmap.functions.geometry import MULTIPOLYGON
 from haulmap.operators import delaunay
 from haulmap.operators.borders import assemble, ordered_corners
-from haulmap.operators.components import connected_components, merge_weights
+from haulmap.operators.components import connected_components, lowest_connected, merge_weights
 from haulmap.operators.mesh import ALPHA_SLACK, Mesh
 from haulmap.operators.ordered import OrderedGroups
 from haulmap.operators.spatial_blocks import SpatialBlocks
-from haulmap.runtime.columns import Columns, arrays, paired
+from haulmap.runtime.columns import Columns, arrays, dense_ids, paired
 from haulmap.runtime.scratch import counted, materialize, measured, spill
-from haulmap.runtime.tasks import map_whole_groups, task_count, task_rows
+from haulmap.runtime.tasks import map_batches, map_whole_groups, task_count, task_rows
 
 _OUTLINE = f"group bigint, alpha double, geom {MULTIPOLYGON}"
 _COUNTS = "n_points bigint, n_triangles bigint, n_outside bigint"
+_SIDES = "group bigint, patch bigint, radius2 double, x1 double, y1 double, x2 double, y2 double"
 
 
 def alpha_shapes(points: DataFrame, alpha: float | None = None) -> DataFrame:
@@ -83,13 +86,14 @@ def _outline_in_blocks(
     points: DataFrame, layout: SpatialBlocks, sizes: DataFrame, n_groups: int, alpha: float | None
 ) -> DataFrame:
     triangles = delaunay.triangulate_in_blocks(points, layout, n_groups)
-    ends = ", ".join(f"(x{a} AS x1, y{a} AS y1, x{b} AS x2, y{b} AS y2)" for a, b in ((1, 2), (2, 3), (3, 1)))
-    sides = triangles.selectExpr("group", "triangle AS patch", "radius2", f"inline(array({ends}))")
-    corners = materialize(sides.groupBy("group", "x1", "y1").agg(F.min("radius2").alias("radius2")).drop("x1", "y1"))
-    if alpha is None:
-        alphas = spill(_smallest_alphas(triangles, sides, corners, layout))
-    else:
-        alphas = spill(triangles.select("group", F.lit(float(alpha)).alias("alpha")).distinct())
+    ends = ", ".join(f"(x{corner} AS x, y{corner} AS y)" for corner in (1, 2, 3))
+    corners = triangles.selectExpr("group", "radius2", f"inline(array({ends}))")
+    corners = materialize(corners.groupBy("group", "x", "y").agg(F.min("radius2").alias("radius2")).drop("x", "y"))
+    floor = F.max("radius2") if alpha is None else F.lit(float(alpha))
+    floors = F.broadcast(spill(corners.groupBy("group").agg(floor.alias("floor"))))
+    merge = partial(_merge_in_shares, task_rows(points.sparkSession))
+    sides = materialize(map_batches(triangles.join(floors, "group"), merge, _SIDES))
+    alphas = spill(_smallest_alphas(sides, floors, layout)) if alpha is None else floors.toDF("group", "alpha")
     is_kept = F.col("radius2") <= F.col("alpha") * (ALPHA_SLACK if alpha is None else 1)
     kept = sides.join(F.broadcast(alphas), "group").where(is_kept).drop("alpha")
     area = layout.block("x1", "y1")
@@ -114,12 +118,37 @@ def _outline_in_blocks(
     return sizes.join(spill(outlines), "group", "left").join(counts, "group", "left").withColumns(filled)
 
 
-def _smallest_alphas(triangles: DataFrame, sides: DataFrame, corners: DataFrame, layout: SpatialBlocks) -> DataFrame:
+def _merge_in_shares(n_points: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """``_patch_sides`` for as many triangles at a time as ``n_points`` have."""
+    share = []
+    for batch in batches:
+        share.append(batch)
+        if sum(map(len, share)) >= 2 * n_points:
+            yield _patch_sides(pa.Table.from_batches(share))
+            share = []
+    if share:
+        yield _patch_sides(pa.Table.from_batches(share))
+
+
+def _patch_sides(triangles: pa.Table) -> Columns:
+    """The sides that are left once neighbours up to their group's ``floor`` are merged. One stands for each patch."""
+    group, number, radius2, floor = arrays(triangles, "group", "triangle", "radius2", "floor")
+    x, y = (np.column_stack(arrays(triangles, *delaunay.CORNERS[axis::2])).ravel() for axis in (0, 1))
+    owner, place = np.divmod(np.arange(len(x)), 3)
+    corner, following = dense_ids(group[owner], x, y)[0], 3 * owner + (place + 1) % 3
+    opposite, is_sure = delaunay.opposite_sides(corner, corner[following]), (radius2 <= floor)[owner]
+    is_inner = (opposite >= 0) & is_sure & is_sure[opposite]
+    start, end = np.flatnonzero(~is_inner), following[~is_inner]
+    patch = lowest_connected(len(group), owner[is_inner], owner[opposite[is_inner]])[owner[start]]
+    ends = {"x1": x[start], "y1": y[start], "x2": x[end], "y2": y[end]}
+    return {"group": group[patch], "patch": number[patch], "radius2": radius2[patch]} | ends
+
+
+def _smallest_alphas(sides: DataFrame, floors: DataFrame, layout: SpatialBlocks) -> DataFrame:
     """``group, alpha``: the lowest level, from that which touches every point on, at which one piece is left.
 
-    As the level rises, each triangle adds a piece, and each link of the spanning forest takes one away.
+    As the level rises, each patch adds a piece, and each link of the spanning forest takes one away.
     """
-    floors = F.broadcast(spill(corners.groupBy("group").agg(F.max("radius2").alias("floor"))))
     neighbours = sides.groupBy(*_undirected()).agg(
         F.min("patch").alias("a"),
         F.max("patch").alias("b"),
@@ -127,7 +156,8 @@ def _smallest_alphas(triangles: DataFrame, sides: DataFrame, corners: DataFrame,
         F.min(layout.block("x1", "y1")).cast("bigint").alias("area"),
     )
     merges = merge_weights(neighbours.where("a != b")).selectExpr("group", "weight AS radius2", "-1 AS change")
-    events = triangles.selectExpr("group", "radius2", "1 AS change").union(merges).join(floors, "group")
+    patches = sides.select("group", "patch", "radius2").distinct()
+    events = patches.selectExpr("group", "radius2", "1 AS change").union(merges).join(floors, "group")
     levels = events.groupBy("group", F.greatest("radius2", "floor").alias("alpha")).agg(F.sum("change").alias("change"))
     # The pieces of each level are counted a little above it, where its alpha really cuts.
     count = f"(alpha * {ALPHA_SLACK}D AS level, true AS is_count, 0L AS change)"
@@ -144,7 +174,7 @@ def _undirected() -> list[Column]:
 
 
 def _border(sides: DataFrame, area: Column, is_connected: bool) -> DataFrame:
-    """Those of the kept triangles' ``sides`` that only one has, with the ``part`` of the outline that it is in."""
+    """Those of the kept patches' ``sides`` that only one has, with the ``part`` of the outline that it is in."""
     owners = Window.partitionBy(*_undirected())
     sides = sides.withColumns({"a": F.min("patch").over(owners), "b": F.max("patch").over(owners)})
     if is_connected:

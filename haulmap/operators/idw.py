@@ -127,10 +127,22 @@ def cells_near(points: DataFrame, cell_size: float, reach: float) -> DataFrame:
     return cells.selectExpr("i", "j", f"(i + 0.5D) * {cell_size}D AS x", f"(j + 0.5D) * {cell_size}D AS y")
 
 
+def _box_cells(precision: int, samples_per_cell: float) -> float:
+    """The side of the smallest boxes, in cells.
+
+    A box with as many cells as stand-ins balances the work on near and on distant samples. Dense samples get smaller
+    boxes, of four samples per stand-in, so that each is weighed one by one for fewer cells. A draft keeps its boxes,
+    as its values depend on them.
+    """
+    if precision < FULL_PRECISION:
+        return precision
+    return min(precision, max(2, 2 * precision / math.sqrt(samples_per_cell)))
+
+
 def _weigh_all(samples: Samples, grid: Grid, weighting: Weighting, precision: int) -> DataFrame:
     """Each task sums the weights of a compact share of the samples; the shares are then added up by row."""
-    # A box with as many cells as stand-ins balances the work on near and on distant samples.
-    boxes = BoxLayout(precision * max(grid.width / grid.nx, grid.height / grid.ny), grid.extent, samples.extent)
+    box_cells = _box_cells(precision, samples.count / (grid.nx * grid.ny))
+    boxes = BoxLayout(box_cells * max(grid.width / grid.nx, grid.height / grid.ny), grid.extent, samples.extent)
     (xs, ys), lowest = grid.axes(), samples.lowest
 
     def weigh(band: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
