@@ -1,6 +1,5 @@
 """The full analysis, each of its outputs alone, and the analysis over other sources."""
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ from haulmap.functions.wkt import first_point_of_text, multipolygon_text
 from haulmap.intake import import_features, register_submissions
 from haulmap.plans.chain import SupplyChain
 from haulmap.plans.sites import Snapper, split_layers
+from haulmap.runtime.threads import together
 from haulmap.sources.tables import Inputs, Outputs
 
 
@@ -81,13 +81,15 @@ def analysis_rerun_by_time(
     """Analyse by haulage cost and then by ``cost`` into the same outputs; return per hub what is stored.
 
     The second run replaces the farm tables, the export and the raster, while the outlines accumulate. Both
-    join the farms from one bucketed copy beside the outputs.
+    join the farms from one bucketed copy beside the outputs. The second finds its routes while the first is at work,
+    and writes no output until that has finished.
     """
     outputs = Outputs(spark, out_dir)
     by_haulage = SupplyChain.read(spark, data_dir, farm_store=outputs.path("farms_by_node"))
-    by_time = replace(by_haulage, cost=cost)
-    AnalysisRun(by_haulage, outputs.folder).write()
-    run = AnalysisRun(by_time, outputs.folder).write()
+    by_time = by_haulage.with_cost(cost)
+    first, run = AnalysisRun(by_haulage, outputs.folder), AnalysisRun(by_time, outputs.folder)
+    together(spark, first.write, lambda: run.routes)
+    run.write()
     farms = run.read(ASSIGNMENTS).join(run.read(FARM_COSTS), "farm_id").groupBy("hub_node")
     farms = farms.agg(F.count("*").alias("n_farms"), F.sum("total_cost").alias("total_minutes"))
     outlines = run.read(CATCHMENTS).groupBy("hub_node").agg(F.count("*").cast("int").alias("n_outlines"))

@@ -113,6 +113,10 @@ class SupplyChain:
         """Other roads under this chain's sites, which are counted only once for both."""
         return replace(self, edges=edges)._knowing(_census=self._census)
 
+    def with_cost(self, cost: Column | str) -> "SupplyChain":
+        """Another cost on this chain's roads. The sites are counted, and the farms stored, only once for both."""
+        return replace(self, cost=cost)._knowing(_census=self._census)
+
     def overlay(self, folder: str | None = None) -> Overlay:
         """The network's shortcuts. With a ``folder`` to keep them in, they are built only for new roads or costs."""
         if folder is None:
